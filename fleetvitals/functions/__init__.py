@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and none needs a shuffle."""
+"""Column expressions. None needs a shuffle, and all but the CSV readers run in the JVM."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import bind
 from fleetvitals.functions.text import full_match
-from fleetvitals.functions.values import BOOLEAN, to_big_integer, to_integer, to_number
+from fleetvitals.functions.values import BOOLEAN, INTEGER, NUMBER, to_big_integer, to_integer, to_number
 
 NULL_TEXT = "nan"
 
@@ -20,13 +20,19 @@ _TYPE_BITS = {"long": 1, "decimal": 2, "double": 4, "boolean": 8}
 def fitting_types(text: Column) -> Column:
     """The bit set of the types that can hold ``text``; null for null."""
     long, decimal, double, boolean = _TYPE_BITS.values()
-    return (
-        F.when(text.isNull(), None)
-        .when(to_integer(text).isNotNull(), long | decimal | double)
+    by_spelling = F.when(full_match(text, INTEGER), long | decimal | double).when(full_match(text, NUMBER), double)
+    by_value = (
+        F.when(to_integer(text).isNotNull(), long | decimal | double)
         .when(to_big_integer(text).isNotNull(), decimal | double)
         .when(to_number(text).isNotNull(), double)
-        .when(full_match(text, BOOLEAN), boolean)
-        .otherwise(0)
+    )
+    # This runs on every cell, so cheap tests go first: no number sorts after the digits,
+    # and none of up to 18 characters is too large for a type.
+    size = F.octet_length(text)
+    return (
+        F.when(text > ":", F.when((size <= len("false")) & full_match(text, BOOLEAN), boolean).otherwise(0))
+        .when(size <= 18, by_spelling.otherwise(0))
+        .when(size > 18, by_value.otherwise(0))
     )
 
 

@@ -1,17 +1,27 @@
-"""Split CSV text into records and fields.
+"""Check and read CSV files that are held in a binary column.
 
-Spark's CSV reader needs one schema per scan, aligns files by position and cannot tell a short record
-from a long one. Exports each bring their own header, so they are split with these expressions instead.
+Spark's CSV reader needs one schema per scan, aligns files by position, and notices neither invalid
+UTF-8 nor a file cut off inside quotes. Exports each bring their own header and must be judged as a
+whole, so tasks read them in Arrow batches with Python's CSV tokenizer.
 
 A field that begins with a quote runs to its closing quote, and ``""`` inside it is one quote. Other
-quotes and backslashes are ordinary. LF, CRLF and CR end a record. Every quantifier is possessive,
-which keeps matching linear and off the stack for fields of any length.
+quotes and backslashes are ordinary. LF, CRLF and CR end a record, and blank lines are no records.
 """
 
+import csv
+import io
+import sys
+from itertools import chain, count
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetvitals.functions.arrays import bind
+# The functions below travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The whole-field spellings that mean "no value"; these are the defaults of pandas' CSV reader.
 NULL_TOKENS = (
@@ -19,74 +29,99 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"\G(?:\A\ufeff)?+(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
-
-# Captures the content of a simply quoted field and any other field as written, so a capture
-# starts with a quote only if it still needs unescaping.
-_NEXT_FIELD = rf'\G(?:"(?=[^"]*+",))?+((?<=")[^"]*+|{_FIELD})"?+,'
-
-
-def split_records(text: Column) -> Column:
-    """The raw records of a file, without byte-order mark, line ends and blank lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
-
-
-def ends_inside_quotes(record: Column) -> Column:
-    """Whether the record's last field opens a quote and never closes it."""
-    return record.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
-
-
-def first_longer_record(records: Column, width: Column) -> Column:
-    """The 0-based index of the first record with more than ``width`` fields; null if there is none."""
-
-    def search(too_long: Column) -> Column:
-        return F.array_position(F.transform(records, lambda record: F.rlike(record, too_long)), True)
-
-    pattern = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), width.cast("string"), F.lit("}+"))
-    return bind(bind(pattern, search), lambda position: F.when(position > 0, position - 1))
-
-
-def header_names(record: Column) -> Column:
-    """Unique column names: an empty one is ``Unnamed: <index>``, a repeat takes the first free ``.<n>``."""
-    names = F.transform(
-        _raw_fields(record),
-        lambda field, index: F.when(field == "", F.concat(F.lit("Unnamed: "), index.cast("string")))
-        .when(field.startswith('"'), _unescaped(field))
-        .otherwise(field),
-    )
-    return bind(names, _made_unique)
-
-
-def record_cells(record: Column) -> Column:
-    """The fields of a data record, with null for the ``NULL_TOKENS``."""
-
-    def value(text: Column) -> Column:
-        return F.when(~text.isin(*NULL_TOKENS), text)
-
-    return F.transform(
-        _raw_fields(record),
-        lambda field: F.when(field.startswith('"'), value(_unescaped(field))).otherwise(value(field)),
-    )
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-
-
-def _unescaped(field: Column) -> Column:
-    """The quoted part with single quotes for doubled ones, then whatever follows the closing quote."""
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.regexp_extract(field, parts, 2))
-
-
-def _made_unique(names: Column) -> Column:
-    def rename(name: Column, index: Column) -> Column:
-        repeat_no = F.size(F.filter(F.slice(names, 1, index), lambda earlier: earlier == name))
-        suffixes = F.sequence(F.lit(1), F.size(names)).cast("array<string>")
-        free = F.array_except(F.transform(suffixes, lambda suffix: F.concat_ws(".", name, suffix)), names)
-        return F.when(repeat_no == 0, name).otherwise(F.get(free, repeat_no - 1))
-
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.transform(names, rename)).otherwise(names)
+_VERDICT = pa.struct(
+    {"reason": pa.string(), "first_bad_record": pa.int64(), "header": pa.list_(pa.string()), "n_rows": pa.int64()}
+)
+_CONTENT = pa.struct([*_VERDICT, ("records", pa.list_(pa.list_(pa.string())))])
+
+
+def check_csv(file_bytes: Column) -> Column:
+    """The struct (reason, first_bad_record, header, n_rows).
+
+    ``reason`` is null for a readable file, else 'encoding', 'empty', 'open_quote' or 'long_record'.
+    In ``header`` an empty name is ``Unnamed: <index>``, and a repeated one takes the first free ``.<n>``.
+    """
+    return _call_once(_check_batch, _VERDICT, file_bytes)
+
+
+def read_csv(file_bytes: Column, columns: Column | None = None) -> Column:
+    """What ``check_csv`` gives, and the data ``records`` as arrays of text; none for an unreadable file.
+
+    Each record has one cell per name in ``columns``, by default the file's own header. A cell is null
+    for the ``NULL_TOKENS``, past the end of a short record, and in a column that the file lacks.
+    """
+    return _call_once(_read_batch, _CONTENT, file_bytes, *([] if columns is None else [columns]))
+
+
+def _call_once(function, result_type: pa.DataType, *arguments: Column) -> Column:
+    # Catalyst copies a deterministic call into every filter on its result, which would parse files repeatedly.
+    return F.arrow_udf(function, from_arrow_type(result_type)).asNondeterministic()(*arguments)
+
+
+def _check_batch(files: pa.Array) -> pa.Array:
+    return pa.array([_parse(content)[0] for content in files.to_pylist()], _VERDICT)
+
+
+def _read_batch(files: pa.Array, *columns: pa.Array) -> pa.Array:
+    verdicts, fields, record_ends, file_ends = [], [], [0], [0]
+    wanted_names = columns[0].to_numpy(zero_copy_only=False) if columns else [None] * len(files)
+    for content, wanted in zip(files.to_pylist(), wanted_names, strict=True):
+        verdict, records = _parse(content)
+        verdicts.append(verdict)
+        file_ends.append(file_ends[-1] + len(records))
+        if records:
+            names = verdict["header"] if wanted is None else list(wanted)
+            fields.extend(chain.from_iterable(_aligned(records, verdict["header"], names)))
+            record_ends.extend(range(record_ends[-1] + len(names), len(fields) + 1, len(names)))
+    texts = pa.array(fields, pa.string())
+    cells = pc.if_else(pc.is_in(texts, pa.array(NULL_TOKENS)), None, texts)
+    nested = pa.ListArray.from_arrays(file_ends, pa.ListArray.from_arrays(record_ends, cells))
+    return pa.StructArray.from_arrays([*pa.array(verdicts, _VERDICT).flatten(), nested], fields=list(_CONTENT))
+
+
+def _parse(content: bytes | None) -> tuple[dict, list[list[str]]]:
+    def unreadable(reason: str, first_bad_record: int | None = None):
+        return {"reason": reason, "first_bad_record": first_bad_record, "n_rows": 0}, []
+
+    try:
+        text = (content or b"").decode().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    except UnicodeDecodeError:
+        return unreadable("encoding")
+    # The added empty line comes back as an empty record, unless a quote is still open and swallows it.
+    lines = [*io.StringIO(text, newline=""), "\n"]
+    csv.field_size_limit(sys.maxsize)
+    reader = csv.reader(lines)
+    records = []
+    for fields in reader:
+        if len(fields) > 1 or lines[reader.line_num - 1].strip(" \t\r\n"):
+            records.append(fields)
+    if fields:
+        return unreadable("open_quote")
+    if not records:
+        return unreadable("empty")
+    width = len(records[0])
+    if max(map(len, records)) > width:
+        return unreadable("long_record", next(number for number, fields in enumerate(records) if len(fields) > width))
+    return {"header": _column_names(records[0]), "n_rows": len(records) - 1}, records[1:]
+
+
+def _column_names(fields: list[str]) -> list[str]:
+    names = [field or f"Unnamed: {index}" for index, field in enumerate(fields)]
+    taken = set(names)
+    if len(taken) < len(names):
+        suffixes = {}
+        for index, name in enumerate(names):
+            if name in suffixes:
+                names[index] = next(free for suffix in suffixes[name] if (free := f"{name}.{suffix}") not in taken)
+            suffixes.setdefault(name, count(1))
+    return names
+
+
+def _aligned(records: list[list[str]], header: list[str], names: list[str]) -> list[list[str]]:
+    """The records with one field per name. Missing fields are empty, which reads as null."""
+    width = len(header)
+    if names == header and min(map(len, records)) == width:
+        return records
+    positions = {name: index for index, name in enumerate(header)}
+    indexes = [positions.get(name, width) for name in names]
+    return [[fields[index] if index < len(fields) else "" for index in indexes] for fields in records]

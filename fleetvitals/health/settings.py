@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import workbook_name
 from fleetvitals.functions.values import to_integer
-from fleetvitals.ingest.exports import named_fields, parse_exports
+from fleetvitals.ingest.exports import named_fields
 from fleetvitals.operators.sheets import named_columns
 from fleetvitals.sources.storage import stage
 
@@ -29,7 +29,7 @@ def changed_settings(exports: DataFrame, workbook_files: DataFrame, sheet_rows:
 
     An instance is compared only if it has settings on both sides, so a missing file is not taken for a change.
     """
-    exported = named_fields(parse_exports(exports.where(F.col("section") == _SECTION)), "instance_name", **_FIELDS)
+    exported = named_fields(exports.where(F.col("section") == _SECTION), "instance_name", **_FIELDS)
     new = stage(_distinct_settings(exported, "instance_name"), "new-settings")
     old = stage(_distinct_settings(named_columns(sheet_rows, _SECTION, **_FIELDS), "workbook_id"), "old-settings")
     compared = (

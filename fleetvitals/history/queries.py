@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.times import start_of_day
 from fleetvitals.history import backups, cpu, files, index_advice, statements
 from fleetvitals.history.backup_history import BackupHistory
-from fleetvitals.operators.evaluation import spread
 from fleetvitals.sources.storage import scratch_folder
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import read_spread, read_table
 
 SECOND_LOAD_FROM = date(2024, 4, 1)
 
 
-def _texts_to_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "query_stats"))
-
-
 def io_latency_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's activity and latency between collections, allowing for server restarts."""
     return files.io_between_collections(read_table(spark, data_dir, "file_io_stats"))
@@ -36,18 +31,18 @@ def costly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that became at least twice as costly per run as they used to be."""
-    return statements.regressions(_texts_to_fingerprint(spark, data_dir))
+    return statements.regressions(read_spread(spark, data_dir, "query_stats"))
 
 
 def frequent_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that make up at least 0.5% of the fleet's costly ones, where one fix helps many servers."""
-    frequent = statements.most_frequent(_texts_to_fingerprint(spark, data_dir))
+    frequent = statements.most_frequent(read_spread(spark, data_dir, "query_stats"))
     return frequent.withColumnsRenamed({"n_rows": "approx_rows", "n_servers": "approx_servers"})
 
 
 def similar_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of statements that share at least 80% of their words, so that tuning one carries over."""
-    return statements.near_duplicates(_texts_to_fingerprint(spark, data_dir))
+    return statements.near_duplicates(read_spread(spark, data_dir, "query_stats"))
 
 
 def approx_elapsed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

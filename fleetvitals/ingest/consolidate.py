@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetvitals.ingest.exports import FILE, SECTION, list_exports
 from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports, rows_moved
 from fleetvitals.ingest.store import DatasetStore
+from fleetvitals.operators.evaluation import spread
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.folder_tree import read_export_tree
 from fleetvitals.sources.storage import stage
@@ -23,11 +24,13 @@ def consolidate(files: DataFrame, output_folder: str) -> DatasetStore:
 
 
 def consolidate_tree(spark: SparkSession, root_folder: str, output_folder: str) -> DatasetStore:
-    """``consolidate`` for a folder with one subfolder per instance.
+    """``consolidate`` for a folder with one subfolder per instance."""
+    return consolidate(pack_tree(spark, root_folder), output_folder)
 
-    The small files are packed into a table first, so each is opened once and cannot change midway.
-    """
-    return consolidate(stage(read_export_tree(spark, root_folder), "exports"), output_folder)
+
+def pack_tree(spark: SparkSession, root_folder: str) -> DataFrame:
+    """A tree's small files as one scratch table, so that each is opened once and cannot change during a job."""
+    return spread(stage(read_export_tree(spark, root_folder), "exports"))
 
 
 def refresh(store: DatasetStore, changes: DataFrame) -> bool:
@@ -42,21 +45,13 @@ def refresh(store: DatasetStore, changes: DataFrame) -> bool:
     if news.isEmpty():
         return False
 
-    def of_affected_instances(table: DataFrame) -> DataFrame:
-        return table.join(news.select("instance_name").distinct(), "instance_name", "left_semi")
-
-    kept_files = of_affected_instances(store.files()).join(news, FILE, "left_anti")
-    kept_rows = of_affected_instances(store.rows()).join(news, FILE, "left_anti")
-    stored_columns = store.sections().select(*SECTION, F.col("catalog.col_name").alias("stored_columns"))
+    affected = store.files().join(news.select("instance_name").distinct(), "instance_name", "left_semi")
+    kept_files = affected.join(news, FILE, "left_anti")
 
     def build_rows(manifest: DataFrame) -> DataFrame:
-        sources = (
-            manifest.join(news.select(*FILE, F.lit(True).alias("is_new")), FILE, "left")
-            .join(stored_columns, SECTION, "left")
-            .withColumn("source", F.when(F.col("is_new"), F.col("header")).otherwise(F.col("stored_columns")))
-        )
-        placement = stage(place_files(sources, "source"), "placement")
-        return rows_from_exports(news, placement).unionByName(rows_moved(kept_rows, placement))
+        placement = stage(place_files(manifest), "placement")
+        kept_rows = rows_moved(store.rows(), store.sections(), placement.join(news, FILE, "left_anti"))
+        return rows_from_exports(news, placement).unionByName(kept_rows)
 
     store.replace_instances(build_manifest(news).unionByName(kept_files), build_rows)
     return True

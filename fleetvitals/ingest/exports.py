@@ -1,16 +1,15 @@
 """Find the exports in a tree of files, check that they can be read, and read their records.
 
-``files`` has the columns of the ``export_files`` table. ``list_exports``, ``parse_exports`` and the
-record readers work row by row, so they need no shuffle and apply to streams as well.
+``files`` has the columns of the ``export_files`` table. Listing, checking and reading
+work file by file, so they need no shuffle and apply to streams as well.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions import csv
-from fleetvitals.functions.arrays import index_of
+from fleetvitals.functions.arrays import string_array
+from fleetvitals.functions.csv import check_csv, read_csv
 from fleetvitals.functions.file_names import dataset_name, is_export, section_name
-from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.operators.ordering import running_totals, text_slices
 
 SECTION = ["instance_name", "section"]
@@ -50,50 +49,27 @@ def number_exports(exports: DataFrame) -> DataFrame:
     return numbered.select("file_id", "instance_name", "file_name", "file_pos", "section")
 
 
-def raw_records(file_bytes: Column) -> Column:
-    """A file's records as written, the header first; null if the bytes are not UTF-8."""
-    return csv.split_records(F.try_validate_utf8(file_bytes.cast("string")))
+def check_exports(exports: DataFrame) -> DataFrame:
+    """Add each export's ``header`` and ``n_rows``, or the ``reason`` and ``first_bad_record`` if it is unreadable.
 
+    An unreadable file counts as a whole: it has no header and no rows.
+    """
+    return exports.withColumn("csv", check_csv(F.col("file_bytes"))).select(*exports.columns, "csv.*")
 
-def parse_exports(exports: DataFrame) -> DataFrame:
-    """Check every export and add ``records``, ``header``, ``n_rows``, ``reason`` and ``first_bad_record``.
 
-    ``reason`` says why a file is unreadable and is null otherwise. An unreadable file counts as a
-    whole: it has no header, no records and no rows.
-    """
-    records, header, first_long = F.col("records"), F.col("header"), F.col("first_bad_record")
-    parsed = compute_once(exports, records=raw_records(F.col("file_bytes")))
-    parsed = compute_once(
-        parsed,
-        header=csv.header_names(F.get(records, 0)),
-        is_cut_off=csv.ends_inside_quotes(F.try_element_at(records, F.lit(-1))),
-    )
-    parsed = compute_once(parsed, first_bad_record=csv.first_longer_record(records, F.size(header)))
-    reason = (
-        F.when(records.isNull(), "encoding")
-        .when(F.size(records) == 0, "empty")
-        .when(F.col("is_cut_off"), "open_quote")
-        .when(first_long.isNotNull(), "long_record")
-    )
-    return parsed.withColumns(
-        {
-            "reason": reason,
-            "first_bad_record": F.when(reason == "long_record", first_long),
-            "records": F.when(reason.isNull(), records),
-            "header": F.when(reason.isNull(), header),
-            "n_rows": F.when(reason.isNull(), F.size(records) - 1).otherwise(0).cast("long"),
-        }
-    ).drop("is_cut_off")
-
-
-def readable(parsed: DataFrame) -> DataFrame:
+def read_exports(exports: DataFrame, columns: Column | None = None) -> DataFrame:
+    """Like ``check_exports``, with the data ``records`` too, in the order of ``columns`` or of the file's header."""
+    return exports.withColumn("csv", read_csv(F.col("file_bytes"), columns)).select(*exports.columns, "csv.*")
+
+
+def readable(checked: DataFrame) -> DataFrame:
     """The files that can be read."""
-    return parsed.where(F.col("reason").isNull())
+    return checked.where(F.col("reason").isNull())
 
 
-def unreadable(parsed: DataFrame, *keep: str) -> DataFrame:
+def unreadable(checked: DataFrame, *keep: str) -> DataFrame:
     """The files that cannot be read, with their bytes and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(
+    return checked.where(F.col("reason").isNotNull()).select(
         "file_id",
         *FILE,
         *keep,
@@ -104,27 +80,19 @@ def unreadable(parsed: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def all_records(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row (``keep``, record_no, cells) per record. Record 0 is the header; short records end in nulls."""
-    width = F.size("header")
-    padding = F.array_repeat(F.lit(None).cast("string"), width)
-    padded = F.slice(F.concat(csv.record_cells(F.col("record")), padding), 1, width)
-    return parsed.select(*keep, "header", F.posexplode("records").alias("record_no", "record")).select(
-        *keep,
-        F.col("record_no").cast("long"),
-        F.when(F.col("record_no") == 0, F.col("header")).otherwise(padded).alias("cells"),
-    )
+def all_records(read: DataFrame, *keep: str) -> DataFrame:
+    """One row (``keep``, record_no, cells) per record from ``read_exports``. Record 0 is the header."""
+    records = F.posexplode(F.array_prepend("records", F.col("header"))).alias("record_no", "cells")
+    return readable(read).select(*keep, records).withColumn("record_no", F.col("record_no").cast("long"))
 
 
-def data_records(files: DataFrame, *keep: str) -> DataFrame:
-    """One row (``keep``, record_no, cells) per data record in the column ``records``. Cells are not padded."""
-    numbered = files.select(*keep, F.posexplode_outer("records").alias("record_no", "record"))
-    split = compute_once(numbered.where(F.col("record_no") > 0), cells=csv.record_cells(F.col("record")))
-    return split.select(*keep, F.col("record_no").cast("long"), "cells")
+def data_records(read: DataFrame, *keep: str) -> DataFrame:
+    """One row (``keep``, record_no, cells) per data record from ``read_exports``, counted from 1."""
+    numbered = read.select(*keep, F.posexplode("records").alias("index", "cells"))
+    return numbered.select(*keep, (F.col("index") + 1).cast("long").alias("record_no"), "cells")
 
 
-def named_fields(parsed: DataFrame, *keep: str, **fields: str) -> DataFrame:
-    """The data records with each ``alias=header name`` as a text column, null where a file lacks it."""
-    located = parsed.withColumns({alias: index_of(F.col("header"), name) for alias, name in fields.items()})
-    cells = [F.get("cells", F.col(alias)).alias(alias) for alias in fields]
-    return data_records(located, *keep, *fields).select(*keep, "record_no", *cells)
+def named_fields(exports: DataFrame, *keep: str, **fields: str) -> DataFrame:
+    """The data records of readable exports with each ``alias=header name`` as a text column, null if a file lacks it."""
+    records = data_records(read_exports(exports, string_array(list(fields.values()))), *keep)
+    return records.select(*keep, *(F.get("cells", index).alias(alias) for index, alias in enumerate(fields)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import export_origin, is_standard_export_name
 from fleetvitals.functions.times import packed_time
-from fleetvitals.ingest.exports import named_fields, parse_exports
+from fleetvitals.ingest.exports import named_fields
 from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.operators.ordering import top_rows
 
@@ -34,7 +34,7 @@ def latest_records(exports: DataFrame, title: str, **fields: str) -> DataFrame:
     """
     candidates = exports.where(F.col("file_name").contains(f"-{title}-"))
     latest = _latest(_with_origin(candidates).where(F.col("title") == title))
-    return named_fields(parse_exports(latest), *DATABASE, **fields)
+    return named_fields(latest, *DATABASE, **fields)
 
 
 def _with_origin(exports: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, pick
-from fleetvitals.ingest.exports import FILE, SECTION, data_records, parse_exports, raw_records, readable
+from fleetvitals.ingest.exports import FILE, SECTION, check_exports, data_records, read_exports, readable
+from fleetvitals.operators.evaluation import spread_by
 from fleetvitals.operators.ordering import running_totals, text_slices
 
 DELETED = "deleted"
@@ -21,7 +22,7 @@ def build_manifest(exports: DataFrame) -> DataFrame:
     Exports that stem from change notices bring a ``change_id``; those without bytes get the reason 'deleted'.
     """
     change_id = F.col("change_id") if "change_id" in exports.columns else F.lit(None).cast("long")
-    return parse_exports(exports).select(
+    return check_exports(exports).select(
         *FILE,
         "section",
         "modified_at",
@@ -50,42 +51,32 @@ def section_layouts(manifest: DataFrame) -> DataFrame:
     )
 
 
-def place_files(manifest: DataFrame, source_columns: str = "header") -> DataFrame:
-    """Per readable file: how many rows of its section precede it, and where it holds each merged column.
-
-    ``source_columns`` is the manifest column that names the cells of the records to be placed.
-    """
-    files = readable(manifest).select(*FILE, "section", "n_rows", source_columns)
+def place_files(manifest: DataFrame) -> DataFrame:
+    """Per readable file: how many rows of its section precede it, and that section's merged ``columns``."""
+    files = readable(manifest).select(*FILE, "section", "n_rows")
     slices = text_slices(manifest, "file_name")
     return (
         running_totals(files, SECTION, ["file_name"], slices, {"rows_so_far": F.col("n_rows")})
         .join(section_layouts(manifest).select(*SECTION, "columns"), SECTION)
-        .select(
-            *FILE,
-            "section",
-            (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"),
-            F.transform("columns", lambda name: index_of(F.col(source_columns), name)).alias("source_indexes"),
-        )
+        .select(*FILE, "section", (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"), "columns")
     )
 
 
 def rows_from_exports(exports: DataFrame, placement: DataFrame) -> DataFrame:
     """The section rows that the placed exports contribute."""
-    placed = exports.select(*FILE, "file_bytes").join(placement, FILE)
-    split = placed.withColumn("records", raw_records(F.col("file_bytes")))
-    return _aligned(data_records(split, *placement.columns))
+    placed = exports.select(*FILE, "file_bytes").join(spread_by(placement, *FILE), FILE)
+    return _section_rows(data_records(read_exports(placed, F.col("columns")), *FILE, "section", "rows_before"))
 
 
-def rows_moved(rows: DataFrame, placement: DataFrame) -> DataFrame:
-    """Stored section rows under a new placement of their files."""
-    return _aligned(rows.select(*FILE, "record_no", "cells").join(placement, FILE))
+def rows_moved(rows: DataFrame, sections: DataFrame, placement: DataFrame) -> DataFrame:
+    """The stored ``rows`` of stored ``sections`` under a new placement of their files."""
+    before, after = F.col("catalog.col_name"), F.col("columns")
+    indexes = F.when(before != after, F.transform(after, lambda name: index_of(before, name))).alias("indexes")
+    moves = placement.join(sections, SECTION).select(*FILE, "rows_before", indexes)
+    cells = F.coalesce(pick(F.col("cells"), F.col("indexes")), "cells")
+    return _section_rows(rows.join(moves, FILE).withColumn("cells", cells))
 
 
-def _aligned(records: DataFrame) -> DataFrame:
-    return records.select(
-        *SECTION,
-        (F.col("rows_before") + F.col("record_no")).alias("row_pos"),
-        "file_name",
-        "record_no",
-        pick(F.col("cells"), F.col("source_indexes")).alias("cells"),
-    )
+def _section_rows(records: DataFrame) -> DataFrame:
+    row_pos = F.col("rows_before") + F.col("record_no")
+    return records.select(*SECTION, row_pos.alias("row_pos"), "file_name", "record_no", "cells")

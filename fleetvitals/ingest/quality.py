@@ -1,6 +1,6 @@
 """Checks on what arrived: counts, missing sections, drifting headers and repeated records.
 
-Except for ``repetition`` these take one row per export, from ``parse_exports`` or a stored manifest.
+Except for ``repetition`` these take one row per export, from ``check_exports`` or a stored manifest.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
-from fleetvitals.ingest.exports import SECTION, parse_exports, readable
+from fleetvitals.ingest.exports import SECTION, check_exports, readable
 from fleetvitals.operators.ordering import with_group_totals
 
 _GRAINS = {0b000: "file", 0b001: "section", 0b011: "instance", 0b111: "fleet"}
@@ -19,10 +19,10 @@ def _file_counts() -> list:
     return [F.count("*").alias("n_files"), F.count("reason").alias("n_unreadable"), F.sum("n_rows").alias("n_rows")]
 
 
-def reconcile_counts(parsed: DataFrame) -> DataFrame:
+def reconcile_counts(checked: DataFrame) -> DataFrame:
     """Files, unreadable files and data rows per file, section and instance, and for the fleet."""
     grain = F.coalesce(*(F.when(F.grouping_id() == rolled_up, name) for rolled_up, name in _GRAINS.items()))
-    counts = parsed.rollup(*SECTION, "file_name").agg(grain.alias("grain"), *_file_counts())
+    counts = checked.rollup(*SECTION, "file_name").agg(grain.alias("grain"), *_file_counts())
     return counts.select("grain", *SECTION, "file_name", "n_files", "n_unreadable", "n_rows")
 
 
@@ -31,7 +31,7 @@ def coverage(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     expected = (
         exports.select("instance_name").distinct().withColumn("section", F.explode(string_array(required)))
     )
-    found = parse_exports(exports.where(F.col("section").isin(list(required)))).groupBy(*SECTION).agg(*_file_counts())
+    found = check_exports(exports.where(F.col("section").isin(list(required)))).groupBy(*SECTION).agg(*_file_counts())
     status = (
         F.when(F.col("n_files") == 0, "missing")
         .when(F.col("n_unreadable") == F.col("n_files"), "unreadable")
@@ -42,10 +42,10 @@ def coverage(exports: DataFrame, required: Sequence[str]) -> DataFrame:
     return expected.join(found, SECTION, "left").fillna(0).withColumn("status", status)
 
 
-def header_layouts(parsed: DataFrame) -> DataFrame:
+def header_layouts(checked: DataFrame) -> DataFrame:
     """The distinct headers of each section, and how they differ from the one that most files have."""
     layouts = (
-        readable(parsed)
+        readable(checked)
         .groupBy("section", "header")
         .agg(
             F.count("*").alias("n_files"),

@@ -8,24 +8,22 @@ from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instanc
 from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.ingest.typed_sections import BACKUP_FIELDS, BACKUP_SECTION, load_section
-from fleetvitals.operators.evaluation import spread
 from fleetvitals.plans.shipped import ROW_CAP
 from fleetvitals.plans.specs import load_specs, sheets_used
 from fleetvitals.sources.storage import scratch_folder, stage, write_table
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import read_spread, read_table
 
 
-def files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``export_files`` table, split so that every core takes part in parsing it."""
-    return spread(read_table(spark, data_dir, "export_files"))
+def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.list_exports(read_spread(spark, data_dir, "export_files"))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.parse_exports(exports.list_exports(files_to_parse(spark, data_dir)))
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.check_exports(_listed(spark, data_dir))
 
 
 def _consolidated(spark: SparkSession, data_dir: str) -> DatasetStore:
-    return consolidate(files_to_parse(spark, data_dir), scratch_folder(spark, "datasets"))
+    return consolidate(read_spread(spark, data_dir, "export_files"), scratch_folder(spark, "datasets"))
 
 
 def discover_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +43,12 @@ def export_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and data records of every readable export, in order."""
-    return exports.all_records(_parsed(spark, data_dir), "file_id")
+    return exports.all_records(exports.read_exports(_listed(spark, data_dir)), "file_id")
 
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the unreadable exports with their bytes, and list them with the reason."""
-    quarantine = write_table(exports.unreadable(_parsed(spark, data_dir)), scratch_folder(spark, "quarantine"))
+    quarantine = write_table(exports.unreadable(_checked(spark, data_dir)), scratch_folder(spark, "quarantine"))
     return quarantine.drop("file_bytes")
 
 
@@ -82,28 +80,28 @@ def display_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_backup_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the recent full backups into a typed table and a reject table, and return both with their faults."""
-    files = files_to_parse(spark, data_dir)
+    files = read_spread(spark, data_dir, "export_files")
     return load_section(files, BACKUP_SECTION, BACKUP_FIELDS, scratch_folder(spark, "backups")).all_records()
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows per file, section, instance and fleet, to reconcile a run."""
-    return quality.reconcile_counts(_parsed(spark, data_dir))
+    return quality.reconcile_counts(_checked(spark, data_dir))
 
 
 def section_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sections of the full report each instance lacks, cannot read or has empty."""
     required = sheets_used(load_specs(read_table(spark, data_dir, "report_specs"), "full"))
-    return quality.coverage(exports.list_exports(files_to_parse(spark, data_dir)), required)
+    return quality.coverage(_listed(spark, data_dir), required)
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts that each section arrives in, compared with the usual one."""
-    return quality.header_layouts(_parsed(spark, data_dir))
+    return quality.header_layouts(_checked(spark, data_dir))
 
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each merged section is repetition, and how much of a report's row cap that wastes."""
-    listed = exports.list_exports(files_to_parse(spark, data_dir))
+    listed = _listed(spark, data_dir)
     placement = place_files(stage(build_manifest(listed), "manifest"))
     return quality.repetition(rows_from_exports(listed, placement), ROW_CAP)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of
 from fleetvitals.functions.values import READERS, read_as
-from fleetvitals.ingest.exports import data_records, list_exports, parse_exports
+from fleetvitals.ingest.exports import data_records, list_exports, read_exports
 from fleetvitals.sources.storage import stage, write_table
 
 _ORIGIN = ["file_id", "record_no", "instance_name"]
@@ -65,13 +65,12 @@ def load_section(files: DataFrame, section: str, fields: Sequence[Field], output
 
 
 def _typed_records(files: DataFrame, section: str, fields: Sequence[Field]) -> DataFrame:
-    exports = parse_exports(list_exports(files).where(F.col("section") == section))
-    located = exports.withColumn("indexes", F.array(*(index_of(F.col("header"), field.header) for field in fields)))
-    records = data_records(located, "file_id", "instance_name", "header", "indexes")
+    exports = list_exports(files).where(F.col("section") == section)
+    records = data_records(read_exports(exports), "file_id", "instance_name", "header")
 
     values, faults = {}, []
-    for number, field in enumerate(fields):
-        index = F.col("indexes")[number]
+    for field in fields:
+        index = index_of(F.col("header"), field.header)
         text = F.get("cells", index)
         values[field.name] = read_as(text, field.value_type)
         faults.append(F.when((index < 0) | (text.isNotNull() & F.col(field.name).isNull()), field.name))

@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.ingest.exports import list_exports, parse_exports
-from fleetvitals.ingest.queries import files_to_parse
+from fleetvitals.ingest.exports import check_exports, list_exports
 from fleetvitals.models import backup_duration, cpu_baseline, growth, missing_index, section_guess, wait_profiles
 from fleetvitals.sources.storage import stage
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import read_spread, read_table
 
 TRAIN_BEFORE = date(2024, 5, 1)
 
@@ -41,4 +40,4 @@ def wait_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_from_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where renamed exports belong, going by their headers."""
-    return section_guess.guess_sections(parse_exports(list_exports(files_to_parse(spark, data_dir))))
+    return section_guess.guess_sections(check_exports(list_exports(read_spread(spark, data_dir, "export_files"))))

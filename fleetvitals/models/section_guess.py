@@ -8,14 +8,14 @@ from fleetvitals.ingest.exports import readable
 from fleetvitals.sources.storage import stage
 
 
-def guess_sections(parsed: DataFrame) -> DataFrame:
+def guess_sections(checked: DataFrame) -> DataFrame:
     """For each readable export without a standard name: the section its name implies, and the one its header does.
 
     A set of header names that was seen in training gets its most frequent section. For any other set, each
     name votes for its own most frequent section, as strongly as it is tied to that section.
     """
     labelled = is_standard_export_name(F.col("file_name")).alias("is_labelled")
-    files = stage(readable(parsed).select("file_id", "section", F.sort_array("header").alias("names"), labelled), "headers")
+    files = stage(readable(checked).select("file_id", "section", F.sort_array("header").alias("names"), labelled), "headers")
     seen = files.where("is_labelled").groupBy("names", "section").agg(F.count("*").alias("weight"))
     renamed = files.where("NOT is_labelled")
 

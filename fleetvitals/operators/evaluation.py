@@ -1,6 +1,10 @@
-"""Control over where, and how often, costly expressions are computed."""
+"""Control over where, when and how often costly work is done."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,3 +21,17 @@ def spread(scan: DataFrame) -> DataFrame:
     """Let every core share CPU-heavy work on a scan with few splits. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that are not merged again, for rows that are small but cause much work."""
+    spark = rows.sparkSession
+    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_partitions, *keys)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run steps that do not depend on each other as concurrent Spark jobs, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -24,8 +24,8 @@ _RANK_STEPS_PER_JOB = 5
 class Graph:
     """Distinct edges without self-loops: ``edges`` (source, target, weight), plus those through bundles.
 
-    ``members`` (source, bundle) and ``bundle_edges`` (bundle, target) are None without crowded keys.
-    A weight is 1, or -1 to cancel the self-loop that a bundle would give one of its members.
+    ``members`` (source, bundle, weight) and ``bundle_edges`` (bundle, target, weight) are None without
+    crowded keys. An edge of negative weight cancels the self-loop that a bundle would give a member.
     """
 
     edges: DataFrame
@@ -37,20 +37,20 @@ class Graph:
         """Build the graph from ``offers`` (source, key) and ``uses`` (target, key)."""
         offers = stage(offers.distinct(), "offers")
         crowded = offers.groupBy("key").count().where(F.col("count") > CROWDED_ABOVE)
+        unit = F.lit(1).alias("weight")
 
         def pairs(some_offers: DataFrame) -> DataFrame:
-            linked = some_offers.join(uses, "key").where("source != target").select("source", "target")
-            return linked.distinct().withColumn("weight", F.lit(1))
+            return some_offers.join(uses, "key").where("source != target").select("source", "target", unit).distinct()
 
         if crowded.isEmpty():
             return cls(stage(pairs(offers), "edges"))
 
         crowded_offers = offers.join(crowded, "key", "left_semi")
         key_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("high", "low")))
-        members = stage(crowded_offers.groupBy("source").agg(key_set.alias("bundle")), "bundles")
+        members = stage(crowded_offers.groupBy("source").agg(key_set.alias("bundle"), unit), "bundles")
         bundle_keys = crowded_offers.join(members, "source").select("bundle", "key").distinct()
-        bundle_edges = stage(bundle_keys.join(uses, "key").select("bundle", "target").distinct(), "bundle-edges")
-        direct = pairs(offers.join(crowded, "key", "left_anti")).join(members, "source", "left")
+        bundle_edges = stage(bundle_keys.join(uses, "key").select("bundle", "target", unit).distinct(), "bundle-edges")
+        direct = pairs(offers.join(crowded, "key", "left_anti")).join(members.drop("weight"), "source", "left")
         not_implied = direct.join(bundle_edges, ["bundle", "target"], "left_anti")
         to_self = members.withColumns({"target": F.col("source"), "weight": F.lit(-1)})
         self_loops = to_self.join(bundle_edges, ["bundle", "target"], "left_semi")
@@ -58,24 +58,35 @@ class Graph:
 
     def sum_from_sources(self, values: DataFrame) -> DataFrame:
         """For each node, the sum of ``values`` (node, value) over the nodes with an edge to it."""
-        return self._gather(values, "source", "target", F.sum, F.col("value") * F.col("weight"))
+        return self._gather(values, "source", "target", "sum(value * weight)")
 
     def sum_from_targets(self, values: DataFrame) -> DataFrame:
         """For each node, the sum of ``values`` over the nodes that it has an edge to."""
-        return self._gather(values, "target", "source", F.sum, F.col("value") * F.col("weight"))
+        return self._gather(values, "target", "source", "sum(value * weight)")
 
     def least_from_targets(self, values: DataFrame) -> DataFrame:
         """For each node, the least of ``values`` over the nodes that it has an edge to, perhaps itself too."""
-        return self._gather(values, "target", "source", F.min, F.col("value"))
+        return self._gather(values, "target", "source", "min(value)")
 
-    def _gather(self, values: DataFrame, sender: str, receiver: str, combine: Callable, along_edge) -> DataFrame:
-        sent = values.withColumnRenamed("node", sender)
-        messages = sent.join(self.edges, sender).select(receiver, along_edge.alias("value"))
+    def normalised(self, nodes: DataFrame, total: float) -> "Graph":
+        """The graph in which the weights of each node's outgoing edges add up to ``total``."""
+        degrees = self.sum_from_targets(nodes.withColumn("value", F.lit(1))).where("value > 0").toDF("source", "degree")
+
+        def scaled(links: DataFrame) -> DataFrame:
+            weight = F.col("weight") * total / F.col("degree")
+            return stage(links.join(degrees, "source").withColumn("weight", weight).drop("degree"), "edges")
+
+        return Graph(scaled(self.edges), None if self.members is None else scaled(self.members), self.bundle_edges)
+
+    def _gather(self, values: DataFrame, sender: str, receiver: str, aggregate: str) -> DataFrame:
+        combined = F.expr(f"{aggregate} AS value")
+        sent = values.toDF(sender, "value")
+        messages = sent.join(self.edges, sender)
         if self.members is not None:
             legs = {"source": self.members, "target": self.bundle_edges}
-            bundled = sent.join(legs[sender], sender).groupBy("bundle").agg(combine("value").alias("value"))
-            messages = messages.union(bundled.join(legs[receiver], "bundle").select(receiver, "value"))
-        return messages.groupBy(F.col(receiver).alias("node")).agg(combine("value").alias("value"))
+            bundled = sent.join(legs[sender], sender).groupBy("bundle").agg(combined).join(legs[receiver], "bundle")
+            messages = messages.drop(sender).unionByName(bundled.drop("bundle"))
+        return messages.groupBy(receiver).agg(combined).toDF("node", "value")
 
 
 def nearest_goal(graph: Graph, goals: DataFrame) -> DataFrame:
@@ -105,13 +116,7 @@ def page_rank(graph: Graph, nodes: DataFrame, iterations: int, damping: float) -
     The steps run without waiting for any total, and their totals then give the weights.
     """
     nodes = stage(nodes.distinct(), "nodes")
-    ones = nodes.withColumn("value", F.lit(1))
-    out_degrees = stage(graph.sum_from_targets(ones).where("value > 0").toDF("node", "out_degree"), "degrees")
-
-    def pass_on(values: DataFrame) -> DataFrame:
-        portion = damping * F.col("value") / F.col("out_degree")
-        return graph.sum_from_sources(values.join(out_degrees, "node").select("node", portion.alias("value")))
-
+    pass_on = graph.normalised(nodes, damping).sum_from_sources
     steps = [nodes.select("node", F.lit(0).alias("step"), F.lit(1.0).alias("value"))]
     for done in range(0, iterations, _RANK_STEPS_PER_JOB):
         latest = steps[-1].where(F.col("step") == done).drop("step")
@@ -125,7 +130,7 @@ def page_rank(graph: Graph, nodes: DataFrame, iterations: int, damping: float) -
         added.insert(0, (1 - still_there) / totals.get(0, 1.0))
 
     scores = spread.groupBy("node").agg(F.sum(F.col("value") * F.lit(added)[F.col("step")]).alias("score"))
-    in_degrees = graph.sum_from_sources(ones).toDF("node", "in_degree")
+    in_degrees = graph.sum_from_sources(nodes.withColumn("value", F.lit(1))).toDF("node", "in_degree")
     return scores.join(in_degrees, "node", "left").fillna({"in_degree": 0}).select("node", "in_degree", "score")
 
 

@@ -20,8 +20,9 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.evaluation import side_by_side
 from fleetvitals.operators.joins import fan_out_join
-from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, tables_in
+from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, charts_in, tables_in
 from fleetvitals.reports import pairing, placement
 from fleetvitals.reports.charts import pie_slices
 from fleetvitals.reports.resolution import ITEM, resolve
@@ -66,6 +67,21 @@ class Workbooks:
         return cls(read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "sheet_rows"))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Reports whose tables have been placed and whose charts have been worked out."""
+
+    specs: Sequence[Spec]
+    templates: DataFrame
+    resolved: DataFrame
+    blocks: DataFrame
+    slices: DataFrame
+
+    def finished_blocks(self) -> DataFrame:
+        """The blocks with the charts placed as well."""
+        return placement.place_charts(self.blocks, self.slices, self.specs) if charts_in(self.specs) else self.blocks
+
+
 @dataclass(frozen=True)
 class StoredReports:
     """The tables of one run. Filter any of the views by ``report_name`` for a single report."""
@@ -124,34 +140,56 @@ def build_reports(
     ``only`` names one template and one workbook to pair instead. A spec that fails for a workbook is
     recorded in the outcomes and stops neither the other specs nor the other reports.
     """
+    spark = templates.files.sparkSession
+    draft = draft_reports(templates, workbooks, specs, run_date, output_folder, layout, only)
+
+    def write_text() -> tuple[DataFrame, DataFrame]:
+        in_document_order = draft.finished_blocks().sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
+        blocks = write_table(in_document_order, f"{output_folder}/blocks")
+        return blocks, write_table(_outcomes(draft, blocks), f"{output_folder}/outcomes")
+
+    def write_cells() -> DataFrame:
+        shown = draft.resolved.join(draft.blocks.select("workbook_id", "table.spec_id").distinct(), ITEM, "left_semi")
+        cells = table_grids(workbooks.sheet_rows, shown, draft.specs)
+        if layout is Layout.REPLACE:
+            cells = cells.withColumn("cell_text", placement.with_date(F.col("cell_text"), run_date))
+        return write_table(cells, f"{output_folder}/cells")
+
+    (blocks, outcomes), cells = side_by_side(spark, write_text, write_cells)
+    touch(spark, f"{output_folder}/{_COMPLETION_MARK}")
+    return StoredReports(draft.templates, blocks, cells, draft.slices, outcomes)
+
+
+def draft_reports(
+    templates: Templates,
+    workbooks: Workbooks,
+    specs: Sequence[Spec],
+    run_date: date,
+    output_folder: str,
+    layout: Layout = Layout.REPLACE,
+    only: tuple[str, str] | None = None,
+) -> Draft:
+    """The first half of ``build_reports``: it settles what goes where, without shaping any table."""
+    spark = templates.files.sparkSession
     specs = sorted(specs if layout is Layout.REPLACE else tables_in(specs), key=lambda spec: spec.spec_id)
-    if only:
-        pairs = pairing.pair_by_name(templates.files, workbooks.files, *only)
-    else:
-        pairs = pairing.pair_templates(templates.files, workbooks.files)
+    listings = templates.files, workbooks.files
+    pairs = pairing.pair_by_name(*listings, *only) if only else pairing.pair_templates(*listings)
     pairs = write_table(pairs, f"{output_folder}/templates")
     reports = pairing.paired(pairs)
-
     resolved = stage(resolve(reports.select("workbook_id").distinct(), workbooks.sheet_rows, specs), "resolved")
-    slices = write_table(pie_slices(workbooks.sheet_rows, resolved, specs), f"{output_folder}/slices")
-    if layout is Layout.REPLACE:
-        blocks = placement.replace_paragraphs(templates.runs, reports, resolved, slices, specs, run_date)
-    else:
-        blocks = placement.append_tables(templates.runs, reports, resolved, specs)
-    in_document_order = blocks.sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
-    blocks = write_table(in_document_order, f"{output_folder}/blocks")
-
-    shown = resolved.join(blocks.select("workbook_id", "table.spec_id").distinct(), ITEM, "left_semi")
-    cells = table_grids(workbooks.sheet_rows, shown, specs)
-    if layout is Layout.REPLACE:
-        cells = cells.withColumn("cell_text", placement.with_date(F.col("cell_text"), run_date))
-    cells = write_table(cells, f"{output_folder}/cells")
-    outcomes = write_table(_outcomes(reports, resolved, slices, blocks), f"{output_folder}/outcomes")
-    touch(pairs.sparkSession, f"{output_folder}/{_COMPLETION_MARK}")
-    return StoredReports(pairs, blocks, cells, slices, outcomes)
-
-
-def _outcomes(reports: DataFrame, resolved: DataFrame, slices: DataFrame, blocks: DataFrame) -> DataFrame:
+
+    def place_tables() -> DataFrame:
+        if layout is Layout.REPLACE:
+            return stage(placement.replace_with_tables(templates.runs, reports, resolved, specs, run_date), "blocks")
+        return stage(placement.append_tables(templates.runs, reports, resolved, specs), "blocks")
+
+    def write_slices() -> DataFrame:
+        return write_table(pie_slices(workbooks.sheet_rows, resolved, specs), f"{output_folder}/slices")
+
+    return Draft(specs, pairs, resolved, *side_by_side(spark, place_tables, write_slices))
+
+
+def _outcomes(draft: Draft, blocks: DataFrame) -> DataFrame:
     placed = F.array_compact(F.array_append("charts.spec_id", F.col("table.spec_id")))
     uses = (
         blocks.select("template_id", placed.alias("placed"), "mentions")
@@ -159,7 +197,7 @@ def _outcomes(reports: DataFrame, resolved: DataFrame, slices: DataFrame, blocks
         .groupBy("template_id", "spec_id")
         .agg(F.count_if(F.array_contains("placed", F.col("spec_id"))).alias("n_placed"))
     )
-    drawn = slices.where(F.col("pos") == 1).select(*ITEM, F.lit(True).alias("is_drawn"))
+    drawn = draft.slices.where(F.col("pos") == 1).select(*ITEM, F.lit(True).alias("is_drawn"))
     outcome = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when((F.col("shape") == "chart") & F.col("is_drawn").isNull(), "empty_chart")
@@ -168,9 +206,9 @@ def _outcomes(reports: DataFrame, resolved: DataFrame, slices: DataFrame, blocks
         .otherwise("no_token")
     )
     return (
-        resolved.where(F.col("placeholder") != DATE_PLACEHOLDER)
+        draft.resolved.where(F.col("placeholder") != DATE_PLACEHOLDER)
         .join(drawn, ITEM, "left")
-        .join(reports, "workbook_id")
+        .join(pairing.paired(draft.templates), "workbook_id")
         .join(uses, ["template_id", "spec_id"], "left")
         .select(
             "template_id",

@@ -18,8 +18,7 @@ from fleetvitals.functions.arrays import bind
 from fleetvitals.functions.text import occurrences
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, charts_in, specs_literal
-from fleetvitals.reports.resolution import ITEM, working
-from fleetvitals.sources.storage import stage
+from fleetvitals.reports.resolution import working
 
 PARAGRAPH = ["template_id", "doc_region", "block_pos"]
 BODY = "body"
@@ -40,21 +39,14 @@ def stamp_date(template_runs: DataFrame, run_date: date) -> DataFrame:
     return template_runs.withColumns({"run_text": _dated_text(run_date), "n_replaced": replaced})
 
 
-def replace_paragraphs(
-    template_runs: DataFrame,
-    reports: DataFrame,
-    resolved: DataFrame,
-    slices: DataFrame,
-    specs: Sequence[Spec],
-    run_date: date,
+def replace_with_tables(
+    template_runs: DataFrame, reports: DataFrame, resolved: DataFrame, specs: Sequence[Spec], run_date: date
 ) -> DataFrame:
-    """The full layout: a table takes the place of its paragraph, then the date and the charts are put in."""
+    """The full layout: the first working table that a paragraph mentions takes its place. Other text gets the date."""
     held = F.filter("tables", lambda table: F.array_contains("mentions", table["spec_id"]))
     paragraphs = _paragraphs(template_runs, reports, resolved, specs, _dated_text(run_date))
-    paragraphs = stage(paragraphs.withColumn("table", F.get(held, 0)).drop("tables"), "paragraphs")
-    text = F.when(F.col("table").isNull(), F.coalesce("text_left", "text"))
-    charted = paragraphs.join(_place_charts(paragraphs, slices, specs), PARAGRAPH, "left")
-    return _blocks(charted, F.lit(0), text, F.col("table"), F.coalesce("charts", F.array()))
+    text = F.when(F.col("table").isNull(), F.col("text"))
+    return _blocks(paragraphs.withColumns({"table": F.get(held, 0), "sub_pos": F.lit(0)}), text)
 
 
 def append_tables(template_runs: DataFrame, reports: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
@@ -76,8 +68,36 @@ def append_tables(template_runs: DataFrame, reports: DataFrame, resolved: DataFr
         .withColumn("filled", F.coalesce(F.aggregate("tables", untouched, insert), untouched))
         .select("*", F.posexplode(F.array_prepend("filled.tables", F.lit(None).cast(_TABLE))).alias("sub_pos", "table"))
     )
-    text = F.when(F.col("sub_pos") == 0, F.col("filled.text"))
-    return _blocks(blocks, F.col("sub_pos"), text, F.col("table"), F.array())
+    return _blocks(blocks, F.when(F.col("sub_pos") == 0, F.col("filled.text")))
+
+
+def place_charts(blocks: DataFrame, slices: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+    """Give each chart with slices to the first paragraph that still holds its placeholder, in spec order.
+
+    Removing one placeholder can destroy or complete another, so the charts of a report go in one
+    after the other. Each changes a single paragraph; with n charts, only the first n paragraphs that
+    hold a placeholder can ever receive it. Those few are folded over, however long the template is.
+    """
+    charts, n_charts = specs_literal(charts_in(specs)), len(charts_in(specs))
+    candidates = (
+        blocks.where(_in_body())
+        .select("template_id", "workbook_id", "block_pos", "block_text", "charts", F.inline(charts))
+        .where(F.col("block_text").contains(F.col("placeholder")))
+    )
+    holders = (
+        top_rows(candidates, ["template_id", "spec_id"], ["block_pos"], n_charts, "place")
+        .groupBy("template_id", "workbook_id")
+        .agg(F.sort_array(F.collect_set(F.struct("block_pos", "block_text", "charts"))).alias("holders"))
+    )
+    drawn = slices.where(F.col("pos") == 1).groupBy("workbook_id").agg(F.collect_list("spec_id").alias("drawn"))
+    to_place = F.filter(charts, lambda chart: F.array_contains("drawn", chart["spec_id"]))
+    changed = (
+        holders.join(drawn, "workbook_id")
+        .select("template_id", F.explode(F.aggregate(to_place, F.col("holders"), _place_chart)).alias("changed"))
+        .select("template_id", F.lit(BODY).alias("doc_region"), "changed.block_pos", "changed")
+    )
+    updates = {name: F.coalesce(f"changed.{name}", name) for name in ("block_text", "charts")}
+    return blocks.join(changed, PARAGRAPH, "left").withColumns(updates).select(*blocks.columns)
 
 
 def _in_body() -> Column:
@@ -112,59 +132,29 @@ def _paragraphs(
     )
 
 
-def _place_charts(paragraphs: DataFrame, slices: DataFrame, specs: Sequence[Spec]) -> DataFrame:
-    """Give each chart with slices to the first paragraph that still holds its placeholder, in spec order.
+def _place_chart(holders: Column, chart: Column) -> Column:
+    token = chart["placeholder"]
+    entry = F.struct(chart["spec_id"].alias("spec_id"), token.alias("placeholder"))
 
-    Removing one placeholder can destroy or complete another, so the charts of a report go in one
-    after the other. Each changes a single paragraph; with n charts, only the first n paragraphs that
-    hold a placeholder can ever receive it. Those few are folded over, however long the template is.
-    """
-    charts = charts_in(specs)
-    candidates = (
-        paragraphs.where(_in_body() & F.col("table").isNull())
-        .select("template_id", "workbook_id", "block_pos", "text", F.explode(specs_literal(charts)).alias("chart"))
-        .where(F.col("text").contains(F.col("chart.placeholder")))
-        .withColumn("spec_id", F.col("chart.spec_id"))
-    )
-    no_charts = F.array().cast(_CHARTS)
-    holders = (
-        top_rows(candidates, ["template_id", "spec_id"], ["block_pos"], len(charts), "place")
-        .groupBy("template_id", "workbook_id")
-        .agg(F.sort_array(F.collect_set(F.struct("block_pos", "text", no_charts.alias("charts")))).alias("holders"))
-    )
-    drawn = slices.where(F.col("pos") == 1).select(*ITEM).groupBy("workbook_id").agg(F.collect_list("spec_id").alias("drawn"))
-
-    def place(current: Column, chart: Column) -> Column:
-        token = chart["placeholder"]
-
-        def received(holder: Column) -> Column:
-            entry = F.struct(chart["spec_id"].alias("spec_id"), token.alias("placeholder"))
-            without_token = holder.withField("text", F.replace(holder["text"], token))
-            return without_token.withField("charts", F.array_append(holder["charts"], entry))
-
-        def give_to(block_pos: Column) -> Column:
-            return F.transform(current, lambda holder: F.when(holder["block_pos"] == block_pos, received(holder)).otherwise(holder))
+    def updated(holder: Column, receiver: Column) -> Column:
+        without_token = holder.withField("block_text", F.replace(holder["block_text"], token))
+        with_chart = without_token.withField("charts", F.array_append(holder["charts"], entry))
+        return F.when(holder["block_pos"] == receiver["block_pos"], with_chart).otherwise(holder)
 
-        return bind(F.get(F.filter(current, lambda holder: holder["text"].contains(token)), 0)["block_pos"], give_to)
-
-    to_place = F.filter(specs_literal(charts), lambda chart: F.array_contains("drawn", chart["spec_id"]))
-    return (
-        holders.join(drawn, "workbook_id")
-        .select("template_id", F.lit(BODY).alias("doc_region"), F.inline(F.aggregate(to_place, F.col("holders"), place)))
-        .withColumnRenamed("text", "text_left")
-    )
+    first_holder = F.get(F.filter(holders, lambda holder: holder["block_text"].contains(token)), 0)
+    return bind(first_holder, lambda receiver: F.transform(holders, lambda holder: updated(holder, receiver)))
 
 
-def _blocks(rows: DataFrame, sub_pos: Column, text: Column, table: Column, charts: Column) -> DataFrame:
+def _blocks(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select(
         "template_id",
         "report_name",
         "workbook_id",
         "doc_region",
         "block_pos",
-        sub_pos.cast("long").alias("sub_pos"),
+        F.col("sub_pos").cast("long"),
         text.alias("block_text"),
-        table.alias("table"),
-        charts.cast(_CHARTS).alias("charts"),
+        "table",
+        F.array().cast(_CHARTS).alias("charts"),
         "mentions",
     )

@@ -6,17 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest.queries import files_to_parse
 from fleetvitals.plans import shipped
 from fleetvitals.plans.specs import Spec, charts_in, load_specs, tables_in
 from fleetvitals.reports import audit, charts, pairing, placement, tables
-from fleetvitals.reports.build import Layout, StoredReports, Templates, Workbooks, build_reports
+from fleetvitals.reports.build import Layout, StoredReports, Templates, Workbooks, build_reports, draft_reports
 from fleetvitals.reports.end_to_end import run_health_check
 from fleetvitals.reports.placement import PARAGRAPH
 from fleetvitals.reports.resolution import ITEM, resolve
 from fleetvitals.reports.typed_views import capped_chart, capped_table, volume_properties
 from fleetvitals.sources.storage import scratch_folder, stage
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import read_spread, read_table
 
 # Queries give the same result whenever they run. The jobs they call take the run time as an argument.
 RUN_TIME = datetime(2024, 8, 6, 9, 30)
@@ -71,7 +70,7 @@ def custom_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw exports to full reports, and return every table cell that they show."""
-    inputs = files_to_parse(spark, data_dir), Templates.read(spark, data_dir), _specs(spark, data_dir, "full")
+    inputs = read_spread(spark, data_dir, "export_files"), Templates.read(spark, data_dir), _specs(spark, data_dir, "full")
     cells = run_health_check(*inputs, RUN_TIME, scratch_folder(spark, "health-check")).shown_cells()
     instance = F.col("workbook_id").alias("instance_name")
     return cells.select("template_id", "block_pos", "row_pos", "col_pos", instance, "placeholder", "cell_text")
@@ -80,7 +79,9 @@ def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def unfilled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placeholders still visible in the full reports, with the cause."""
     specs = _specs(spark, data_dir, "full")
-    return audit.leftover_tokens(_reports(spark, data_dir, specs).blocks, specs)
+    inputs = Templates.read(spark, data_dir), Workbooks.read(spark, data_dir)
+    draft = draft_reports(*inputs, specs, RUN_TIME, scratch_folder(spark, "draft"))
+    return audit.leftover_tokens(stage(draft.finished_blocks(), "blocks"), specs)
 
 
 def misplaced_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import is_export
 from fleetvitals.functions.times import from_epoch_seconds
+from fleetvitals.operators.evaluation import spread_by
 from fleetvitals.sources.storage import qualified
 
 _FILES_PER_BATCH = 10_000
@@ -37,7 +38,6 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
     is in UTC. Storage errors fail the task, which Spark then retries.
     """
     file_system, base = open_folder(spark, root)
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def children(path: str, kind: fs.FileType) -> list[fs.FileInfo]:
         return [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.type == kind]
@@ -73,10 +73,10 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.range(1, numPartitions=1)
         .mapInArrow(list_folders, "folder string")
-        .repartition(tasks, "folder")
+        .transform(spread_by, "folder")
         .mapInArrow(list_files, listing)
         .where(is_export(F.col("folder"), F.col("file_name")))
-        .repartition(tasks, "folder", "file_name")
+        .transform(spread_by, "folder", "file_name")
         .mapInArrow(read_files, f"{listing}, file_bytes binary")
         .select(
             F.xxhash64("folder", "file_name").alias("file_id"),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetvitals.operators.evaluation import spread
+
 _COLLECTION = "instance_name string, server_name string, collected_at timestamp_ntz"
 
 SCHEMAS = {
@@ -47,3 +49,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` of a data folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for CPU-heavy work: every core gets a share even if the table has few splits."""
+    return spread(read_table(spark, data_dir, name))

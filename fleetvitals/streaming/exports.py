@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
-from fleetvitals.ingest.exports import FILE, SECTION, all_records, list_exports, parse_exports, unreadable
-from fleetvitals.operators.evaluation import spread
+from fleetvitals.ingest.exports import FILE, SECTION, all_records, check_exports, list_exports, read_exports, unreadable
+from fleetvitals.operators.evaluation import side_by_side, spread
 from fleetvitals.sources.revisions import KeyedTable, RevisionLog
 from fleetvitals.streaming.jobs import AggregatingJob, StreamJob
 
@@ -30,7 +30,7 @@ _COUNTS = ["n_files", "n_quarantined", "n_rows", "n_values"]
 class ExportIngestion(StreamJob):
     """Appends the records of arriving exports to ``records/`` and unreadable files to ``quarantine/``.
 
-    ``totals/`` gets each batch's counts, taken from what it stored, so running totals never scan the records.
+    ``totals/`` gets each batch's counts, so the running totals never have to scan the records.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,26 +43,26 @@ class ExportIngestion(StreamJob):
         return source
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_exports(list_exports(spread(batch))).persist()
-        try:
-            records = all_records(parsed, "file_id", *FILE, "section", "modified_at")
-            records = self._records.append(batch_id, records.sortWithinPartitions("section", *FILE, "record_no"))
-            set_aside = self._quarantine.append(batch_id, unreadable(parsed, "section", "modified_at"))
-        finally:
-            parsed.unpersist()
-        is_header = F.col("record_no") == 0
-        counted = records.select(
+        files = read_exports(list_exports(spread(batch))).persist()
+        records = all_records(files, "file_id", *FILE, "section", "modified_at")
+        counts = files.select(
             *SECTION,
-            is_header.cast("long").alias("n_files"),
-            (~is_header).cast("long").alias("n_rows"),
-            F.when(~is_header, F.size(F.array_compact("cells"))).alias("n_values"),
-            F.when(is_header, F.sort_array("cells")).alias("column_names"),
+            F.col("reason").isNull().cast("long").alias("n_files"),
+            F.col("reason").isNotNull().cast("long").alias("n_quarantined"),
+            "n_rows",
+            F.size(F.array_compact(F.flatten("records"))).alias("n_values"),
+            F.sort_array("header").alias("column_names"),
             F.col("modified_at").alias("newest_file"),
-        ).unionByName(
-            set_aside.select(*SECTION, F.lit(1).alias("n_quarantined"), F.col("modified_at").alias("newest_file")),
-            allowMissingColumns=True,
         )
-        self._totals.append(batch_id, _summed(counted))
+        try:
+            side_by_side(
+                files.sparkSession,
+                lambda: self._records.append(batch_id, records.sortWithinPartitions("section", *FILE, "record_no")),
+                lambda: self._quarantine.append(batch_id, unreadable(files, "section", "modified_at")),
+            )
+            self._totals.append(batch_id, _summed(counts))
+        finally:
+            files.unpersist()
 
     def result(self) -> DataFrame:
         """The running totals per instance and section."""
@@ -113,12 +113,12 @@ class ReportReadiness(AggregatingJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         only_required = F.when(F.col("section").isin(self._required), F.col("file_bytes"))
-        parsed = parse_exports(list_exports(source).withColumn("file_bytes", only_required))
+        checked = check_exports(list_exports(source).withColumn("file_bytes", only_required))
         readable_at = F.when(F.col("reason").isNull(), F.col("modified_at"))
         arrivals = F.array(*(F.min(F.when(F.col("section") == name, F.col("readable_at"))) for name in self._required))
         lacking = F.filter(string_array(self._required), lambda _, index: F.get("arrivals", index).isNull())
         return (
-            parsed.withColumn("readable_at", readable_at)
+            checked.withColumn("readable_at", readable_at)
             .groupBy("instance_name")
             .agg(F.min("modified_at").alias("first_file_at"), arrivals.cast("array<timestamp_ntz>").alias("arrivals"))
             .withColumn("waiting_for", lacking)
