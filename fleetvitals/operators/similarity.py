@@ -15,8 +15,8 @@ from fleetvitals.functions.arrays import string_array
 from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.sources.storage import stage
 
-# A pair is found through triples if its smaller set has this many words.
-_TRIPLE_SIZES = (3, 40)
+# A pair is found through triples if its smaller set has at most this many words.
+_MAX_TRIPLE_SIZE = 40
 
 # This many of the most frequent words go last in the order; the rest are ordered by hash.
 _COMMON_WORDS = 256
@@ -30,9 +30,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     sets = stage(sets.select("words").distinct().withColumn("id", F.monotonically_increasing_id()), "word-sets")
     ordered = compute_once(sets, tokens=_rarest_first(sets)).select("id", "tokens", F.size("tokens").alias("size"))
 
-    size = F.col("size")
-    smaller = _signatures(ordered, _share_of(size, 2 * threshold / (1 + threshold)), size)
-    larger = _signatures(ordered, _share_of(size, threshold), _share_of(size, threshold))
+    size, of_smaller = F.col("size"), 2 * threshold / (1 + threshold)
+    shares_three_from = 2 // of_smaller + 1
+    smaller = _signatures(ordered, _share_of(size, of_smaller), size, shares_three_from)
+    larger = _signatures(ordered, _share_of(size, threshold), _share_of(size, threshold), shares_three_from)
     candidates = (
         smaller.toDF("signature", "id_a", "size_a")
         .join(larger.toDF("signature", "id_b", "size_b"), "signature")
@@ -66,20 +67,20 @@ def _rarest_first(sets: DataFrame) -> Column:
     return F.sort_array(F.transform("words", sort_key))["token"]
 
 
-def _signatures(ordered: DataFrame, least_shared: Column, least_smaller_size: Column) -> DataFrame:
+def _signatures(ordered: DataFrame, least_shared: Column, least_smaller_size: Column, min_triple_size: int) -> DataFrame:
     """(signature, id, size) for pairs whose smaller set has from ``least_smaller_size`` to ``size`` words."""
-    size, (low, high) = F.col("size"), _TRIPLE_SIZES
+    size = F.col("size")
     spare = (size - least_shared).cast("int")
 
     def token(place: str) -> Column:
         return F.get("tokens", F.col(place))
 
     triples = (
-        ordered.where((size >= low) & (least_smaller_size <= high))
+        ordered.where((size >= min_triple_size) & (least_smaller_size <= _MAX_TRIPLE_SIZE))
         .withColumn("third", F.explode(F.sequence(F.lit(2), F.least(spare + 2, size - 1))))
         .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("third") - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
         .select(F.xxhash64(token("first"), token("second"), token("third")), "id", "size")
     )
-    singles = ordered.where((least_smaller_size < low) | (size > high))
+    singles = ordered.where((least_smaller_size < min_triple_size) | (size > _MAX_TRIPLE_SIZE))
     return triples.union(singles.select(F.explode(F.slice("tokens", 1, spare + 1)), "id", "size"))
