@@ -1,5 +1,6 @@
 """Array helpers that Spark lacks."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -30,6 +31,11 @@ def index_of(array: Column, value: Column | str) -> Column:
     return (F.array_position(array, value) - 1).cast("int")
 
 
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A constant array, typed even when empty. It goes to the JVM as one text and is folded there."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def string_array(values: Sequence[str]) -> Column:
-    """A literal ``array<string>``, typed even when empty."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant ``array<string>``."""
+    return literal_array(values, "string")

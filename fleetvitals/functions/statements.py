@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import ascii_lower
 
 # A quoted string, perhaps cut off by the export, or digits that are not part of an identifier.
-_LITERAL = r"'[^']*+(?:''[^']*+)*+'?|(?<![A-Za-z0-9_])[0-9]++"
+_LITERAL = r"'[^']*+(?:''[^']*+)*+'?|[0-9](?<!\w.)[0-9]*+"
 
 
 def fingerprint(query_text: Column) -> Column:
     """The text shared by statements that differ only in literals, ASCII case or spacing."""
-    masked = F.regexp_replace(query_text, _LITERAL, "?")
-    return ascii_lower(F.trim(F.regexp_replace(masked, r"\s++", " ")))
+    # On pure ASCII, Spark's own lower-casing gives the same result many times faster.
+    is_ascii = F.octet_length(query_text) == F.length(query_text)
+    lowered = F.when(is_ascii, F.lower(query_text)).otherwise(ascii_lower(query_text))
+    return F.trim(F.regexp_replace(F.regexp_replace(lowered, _LITERAL, "?"), r"\s++", " "))
 
 
 def distinct_words(text: Column) -> Column:

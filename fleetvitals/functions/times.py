@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -31,11 +30,6 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * seconds
 
 
-def period_start(time: Column, period_seconds: int) -> Column:
-    """The start of the clock period, such as the quarter hour, that ``time`` lies in."""
-    return from_epoch_seconds(F.floor(epoch_seconds(time) / period_seconds) * period_seconds)
-
-
 def month_start(time: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(time.cast("date"), "month")

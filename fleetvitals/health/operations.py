@@ -7,6 +7,7 @@ from fleetvitals.functions.times import SECONDS_PER_DAY, packed_time, seconds_be
 from fleetvitals.functions.values import to_big_integer, to_boolean, to_clock_time, to_integer
 from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.operators.sheets import named_columns
+from fleetvitals.sources.storage import stage
 
 # One digit less than a decimal can hold, so that the difference of two log positions always fits.
 _LOG_POSITION_DIGITS = 37
@@ -93,6 +94,7 @@ def lagging_replicas(sheet_rows: DataFrame) -> DataFrame:
             "committed_at": to_clock_time(F.col("committed_at")),
         }
     )
+    replicas = stage(replicas, "replicas")
     primaries = (
         replicas.where("is_primary")
         .groupBy(*database)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import workbook_name
 from fleetvitals.functions.values import to_integer
-from fleetvitals.ingest.exports import named_fields
+from fleetvitals.ingest.exports import named_fields, of_section
+from fleetvitals.operators.evaluation import side_by_side
 from fleetvitals.operators.sheets import named_columns
 from fleetvitals.sources.storage import stage
 
@@ -15,7 +16,7 @@ _FIELDS = {"setting_name": "name", "setting_value": "value_in_use"}
 
 def unusual_settings(sheet_rows: DataFrame) -> DataFrame:
     """Each workbook's values that differ from the one that most workbooks hold for that setting."""
-    held = stage(_distinct_settings(named_columns(sheet_rows, _SECTION, **_FIELDS), "workbook_id"), "settings")
+    held = _distinct_settings(named_columns(sheet_rows, _SECTION, **_FIELDS), "workbook_id")
     values = held.groupBy(*_FIELDS).agg(F.count("*").alias("n_same"))
     most_held = F.min_by("setting_value", F.struct(-F.col("n_same"), "setting_value"))
     usual = values.groupBy("setting_name").agg(most_held.alias("usual_value"))
@@ -29,9 +30,12 @@ def changed_settings(exports: DataFrame, workbook_files: DataFrame, sheet_rows:
 
     An instance is compared only if it has settings on both sides, so a missing file is not taken for a change.
     """
-    exported = named_fields(exports.where(F.col("section") == _SECTION), "instance_name", **_FIELDS)
-    new = stage(_distinct_settings(exported, "instance_name"), "new-settings")
-    old = stage(_distinct_settings(named_columns(sheet_rows, _SECTION, **_FIELDS), "workbook_id"), "old-settings")
+    exported = named_fields(of_section(exports, _SECTION), "instance_name", **_FIELDS)
+    new, old = side_by_side(
+        exports.sparkSession,
+        lambda: _distinct_settings(exported, "instance_name"),
+        lambda: _distinct_settings(named_columns(sheet_rows, _SECTION, **_FIELDS), "workbook_id"),
+    )
     compared = (
         new.select("instance_name", workbook_name(F.col("instance_name")).alias("file_name"))
         .distinct()
@@ -53,4 +57,4 @@ def changed_settings(exports: DataFrame, workbook_files: DataFrame, sheet_rows:
 
 def _distinct_settings(records: DataFrame, owner: str) -> DataFrame:
     value = to_integer(F.col("setting_value")).alias("setting_value")
-    return records.select(owner, "setting_name", value).dropna().distinct()
+    return stage(records.select(owner, "setting_name", value).dropna().distinct(), "settings")

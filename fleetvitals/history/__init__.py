@@ -1,6 +1,4 @@
 """Trends over past collections.
 
-Collections overlap, come late and get loaded twice, so every job first reduces its table to one row per
-measurement. After that a series of one file, database or statement has at most one row per instant: its
-length depends on the time span and not on the size of the fleet, and only such series go through windows.
+Collections overlap, come late and get loaded twice, so every job first reduces its table to one row per measurement.
 """

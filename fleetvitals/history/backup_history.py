@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.history.backups import BACKUP
+from fleetvitals.operators.evaluation import side_by_side
 from fleetvitals.sources.revisions import KeyedTable, RevisionLog
 from fleetvitals.sources.storage import stage
 from fleetvitals.sources.tables import SCHEMAS
@@ -29,8 +30,11 @@ class BackupHistory:
     def load(self, backup_sets: DataFrame) -> None:
         """Update known backups and insert new ones. A load that brings nothing new writes nothing."""
         names_backup = F.col("database_name").isNotNull() & F.col("finished_at").isNotNull()
-        self._set_aside(backup_sets.where(~names_backup).distinct())
-        self._upsert(_sightings(backup_sets.where(names_backup)))
+        side_by_side(
+            backup_sets.sparkSession,
+            lambda: self._upsert(_sightings(backup_sets.where(names_backup))),
+            lambda: self._set_aside(backup_sets.where(~names_backup)),
+        )
 
     def read(self) -> DataFrame:
         """The backups, when they were first and last listed, and their latest known values."""

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds, seconds_between
 from fleetvitals.operators.joins import as_of_join
-from fleetvitals.operators.ordering import number_slices, running_totals
-from fleetvitals.sources.storage import stage
+from fleetvitals.operators.ordering import running_totals, with_group_totals, with_previous
+from fleetvitals.operators.slicing import number_slices, time_slices
 
 DATABASE = ["server_name", "database_name"]
 BACKUP = [*DATABASE, "finished_at"]
@@ -28,17 +28,17 @@ def backup_runs(backup_sets: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def long_gaps(backup_sets: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Periods between two backups of a database that are more than ``factor`` times its median gap."""
-    database = Window.partitionBy(*DATABASE)
-    return (
-        backup_sets.select(*DATABASE, F.col("finished_at").alias("gap_end"))
-        .dropna()
-        .distinct()
-        .select(*DATABASE, F.lag("gap_end").over(database.orderBy("gap_end")).alias("gap_start"), "gap_end")
-        .withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
-        .withColumn("usual_seconds", F.percentile("gap_seconds", 0.5).over(database))
-        .where(F.col("gap_seconds") > factor * F.col("usual_seconds"))
+    """Periods between two backups of a database that are more than ``factor`` times its median gap.
+
+    The exact median keeps a count per distinct gap. Gaps add up to the time span, so these are few.
+    """
+    finishes = backup_sets.select(*DATABASE, F.col("finished_at").alias("gap_end")).dropna()
+    slicing, start, end = time_slices(finishes, DATABASE, "gap_end"), F.col("gap_start"), F.col("gap_end")
+    gaps = with_previous(finishes.distinct(), DATABASE, [end], slicing, "gap_start", end).select(
+        *DATABASE, start, end, seconds_between(start, end).alias("gap_seconds")
     )
+    compared = with_group_totals(gaps, DATABASE, usual_seconds=F.percentile("gap_seconds", 0.5))
+    return compared.where(F.col("gap_seconds") > factor * F.col("usual_seconds"))
 
 
 def concurrency(backup_sets: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def concurrency(backup_sets: DataFrame) -> DataFrame:
         return F.struct(epoch_seconds(F.col(time)).alias("second"), F.lit(change).alias("change"))
 
     second, change, running = F.col("second"), F.col("change"), F.col("running")
-    changes = stage(
+    slicing = number_slices(backup_sets, ["instance_name"], second)
+    changes = (
         backup_runs(backup_sets, ["instance_name", *BACKUP])
         .select("instance_name", F.inline(F.array(event("started_at", 1), event("finished_at", -1))))
         .groupBy("instance_name", "second")
-        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("n_started")),
-        "backup-events",
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("n_started"))
     )
 
     def seconds_with_at_least(level: int) -> Column:
@@ -65,7 +65,7 @@ def concurrency(backup_sets: DataFrame) -> DataFrame:
         return F.sum(second * ((running - change >= level).cast("int") - (running >= level).cast("int")))
 
     return (
-        running_totals(changes, ["instance_name"], ["second"], number_slices(second), {"running": change})
+        running_totals(changes, ["instance_name"], ["second"], slicing, {"running": change})
         .groupBy("instance_name")
         .agg(
             F.sum("n_started").alias("n_backups"),
@@ -87,6 +87,8 @@ def size_against_data(backup_sets: DataFrame, file_io_stats: DataFrame) -> DataF
         .agg(F.max("size_mb").alias("size_mb"))
         .groupBy(*DATABASE, "measured_at")
         .agg(F.sum("size_mb").alias("data_mb"))
+        .withColumn("finished_at", F.col("measured_at"))
     )
+    slicing = time_slices(backup_sets.select(*DATABASE).union(file_io_stats.select(*DATABASE)), DATABASE, "finished_at")
     fill_ratio = F.when(F.col("data_mb") > 0, F.col("backup_mb") / F.col("data_mb"))
-    return as_of_join(backups, sizes, DATABASE, "finished_at", "measured_at").withColumn("fill_ratio", fill_ratio)
+    return as_of_join(backups, sizes, DATABASE, "finished_at", slicing).withColumn("fill_ratio", fill_ratio)

@@ -3,29 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.times import SECONDS_PER_HOUR
 from fleetvitals.history.backups import BACKUP, backup_runs
+from fleetvitals.history.readings import QUARTER_HOUR, reading_summary, readings, valid_samples
 from fleetvitals.operators.joins import interval_join
 from fleetvitals.sources.storage import stage
 
 _PERCENTILES = (50, 95, 99)
 
 
-def valid_samples(cpu_samples: DataFrame) -> DataFrame:
-    """The samples that have a time and a possible percentage."""
-    return cpu_samples.where(F.col("event_time").isNotNull() & F.col("sql_cpu").between(0, 100))
-
-
-def readings(samples: DataFrame, *keys: str) -> DataFrame:
-    """One reading per ``keys`` and ``event_time``. Where overlapping collections disagree, the greatest counts."""
-    return samples.groupBy(*keys, "event_time").agg(F.max("sql_cpu").alias("sql_cpu"))
-
-
-def reading_summary() -> list[Column]:
-    """The aggregates ``n_readings``, ``mean_cpu`` and ``max_cpu``."""
-    return [F.count("*").alias("n_readings"), F.avg("sql_cpu").alias("mean_cpu"), F.max("sql_cpu").alias("max_cpu")]
-
-
 def exact_percentiles(cpu_samples: DataFrame) -> DataFrame:
     """Mean and nearest-rank percentiles per instance.
 
@@ -58,7 +43,7 @@ def during_backups(cpu_samples: DataFrame, backup_sets: DataFrame) -> DataFrame:
     """CPU use while each backup ran, beside its server's mean while none did."""
     measured = readings(valid_samples(cpu_samples), "server_name")
     runs = backup_runs(backup_sets, BACKUP)
-    matched = interval_join(measured, runs, ["server_name"], "event_time", "started_at", "finished_at", SECONDS_PER_HOUR)
+    matched = interval_join(measured, runs, ["server_name"], "event_time", "started_at", "finished_at", QUARTER_HOUR)
     summaries = stage(matched.groupBy(*BACKUP).agg(*reading_summary()), "backup-cpu")
     is_quiet = F.col("finished_at").isNull()
     quiet = summaries.where(is_quiet).select("server_name", F.col("mean_cpu").alias("quiet_cpu"))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import month_start
+from fleetvitals.operators.ordering import with_previous
+from fleetvitals.operators.slicing import time_slices
 
 DATABASE_FILE = ["server_name", "database_name", "file_no"]
 
@@ -19,12 +21,13 @@ def io_between_collections(file_io_stats: DataFrame) -> DataFrame:
     The counters run since the server started. If any has fallen, the server was restarted in between
     and the new counters are themselves the amounts.
     """
-    in_time_order = Window.partitionBy(*DATABASE_FILE).orderBy("collected_at")
+    slicing = time_slices(file_io_stats, DATABASE_FILE, "collected_at")
+    snapshot = F.struct("collected_at", *_COUNTERS)
     intervals = (
         file_io_stats.dropna(subset=[*DATABASE_FILE, *_COUNTERS])
         .groupBy(*DATABASE_FILE, "collected_at")
         .agg(*(F.max(name).alias(name) for name in _COUNTERS))
-        .withColumn("previous", F.lag(F.struct("collected_at", *_COUNTERS)).over(in_time_order))
+        .transform(with_previous, DATABASE_FILE, ["collected_at"], slicing, "previous", snapshot)
         .where(F.col("previous").isNotNull())
         .withColumn("restarted", reduce(or_, (F.col(name) < F.col("previous")[name] for name in _COUNTERS)))
     )
@@ -57,14 +60,16 @@ def monthly_storage(file_io_stats: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("type_desc") == file_type, F.col("size_mb")).otherwise(0.0))
 
     month = month_start(F.col("collected_at"))
-    replaced_in = F.lead(month).over(Window.partitionBy(*server).orderBy("collected_at"))
+    replaced_in = F.lead("since").over(Window.partitionBy(*server).orderBy("since"))
     last_month = kept.agg(F.max(month)).scalar()
     server_months = (
         kept.groupBy(*server, "collected_at", "database_name", "file_no", "type_desc")
         .agg(F.max("size_mb").alias("size_mb"))
         .groupBy(*server, "collected_at")
         .agg(size_of("ROWS").alias("data_mb"), size_of("LOG").alias("log_mb"))
-        .withColumns({"since": month, "replaced_in": replaced_in})
+        .groupBy(*server, month.alias("since"))
+        .agg(*(F.max_by(name, "collected_at").alias(name) for name in ("data_mb", "log_mb")))
+        .withColumn("replaced_in", replaced_in)
         .withColumn("until", F.coalesce(F.add_months("replaced_in", -1), last_month))
         .where("since <= until")
         .withColumn("month_start", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))

@@ -2,11 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.statements import distinct_words, fingerprint
 from fleetvitals.functions.times import month_start
+from fleetvitals.operators.medians import with_earlier_median
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.operators.similarity import similar_sets
 from fleetvitals.sources.storage import stage
@@ -37,12 +38,12 @@ def costliest(query_stats: DataFrame, per_instance: int = 10) -> DataFrame:
 def regressions(query_stats: DataFrame, factor: float = 2.0, min_earlier: int = 2) -> DataFrame:
     """Collections in which a statement cost ``factor`` times the median of its earlier collections, or more."""
     statement = ["server_name", "database_name", "fingerprint"]
-    earlier = Window.partitionBy(*statement).orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
     return (
         _fingerprinted(query_stats.where(F.col("avg_worker_time") > 0))
         .groupBy(*statement, "collected_at")
         .agg(F.min("avg_worker_time").alias("cost"))
-        .withColumns({"n_earlier": F.count("*").over(earlier), "baseline": F.percentile("cost", 0.5).over(earlier)})
+        .transform(with_earlier_median, statement, "collected_at", "cost")
+        .withColumnRenamed("earlier_median", "baseline")
         .where((F.col("n_earlier") >= min_earlier) & (F.col("cost") >= factor * F.col("baseline")))
         .withColumn("slowdown", F.col("cost") / F.col("baseline"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.csv import check_csv, read_csv
 from fleetvitals.functions.file_names import dataset_name, is_export, section_name
-from fleetvitals.operators.ordering import running_totals, text_slices
+from fleetvitals.operators.ordering import running_totals
+from fleetvitals.operators.slicing import text_slices
 
 SECTION = ["instance_name", "section"]
 FILE = ["instance_name", "file_name"]
@@ -41,10 +42,15 @@ def list_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def of_section(exports: DataFrame, section: str) -> DataFrame:
+    """The exports of one section. The plain test on the name goes first, since it reaches the scan."""
+    return exports.where(F.col("file_name").contains(section) & (F.col("section") == section))
+
+
 def number_exports(exports: DataFrame) -> DataFrame:
     """The manifest of exports, with ``file_pos`` counting each instance's files from 1 by name."""
     names = exports.select("file_id", "instance_name", "file_name", "section")
-    slices = text_slices(names, "file_name")
+    slices = text_slices(names, ["instance_name"], "file_name")
     numbered = running_totals(names, ["instance_name"], ["file_name"], slices, {"file_pos": F.lit(1)})
     return numbered.select("file_id", "instance_name", "file_name", "file_pos", "section")
 

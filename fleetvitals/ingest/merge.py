@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import index_of, pick
 from fleetvitals.ingest.exports import FILE, SECTION, check_exports, data_records, read_exports, readable
 from fleetvitals.operators.evaluation import spread_by
-from fleetvitals.operators.ordering import running_totals, text_slices
+from fleetvitals.operators.ordering import running_totals
+from fleetvitals.operators.slicing import text_slices
 
 DELETED = "deleted"
 
@@ -54,7 +55,7 @@ def section_layouts(manifest: DataFrame) -> DataFrame:
 def place_files(manifest: DataFrame) -> DataFrame:
     """Per readable file: how many rows of its section precede it, and that section's merged ``columns``."""
     files = readable(manifest).select(*FILE, "section", "n_rows")
-    slices = text_slices(manifest, "file_name")
+    slices = text_slices(manifest, SECTION, "file_name")
     return (
         running_totals(files, SECTION, ["file_name"], slices, {"rows_so_far": F.col("n_rows")})
         .join(section_layouts(manifest).select(*SECTION, "columns"), SECTION)

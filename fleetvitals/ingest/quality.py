@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.ingest.exports import SECTION, check_exports, readable
 from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.sources.storage import stage
 
 _GRAINS = {0b000: "file", 0b001: "section", 0b011: "instance", 0b111: "fleet"}
 
@@ -44,14 +45,15 @@ def coverage(exports: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def header_layouts(checked: DataFrame) -> DataFrame:
     """The distinct headers of each section, and how they differ from the one that most files have."""
-    layouts = (
+    layouts = stage(
         readable(checked)
         .groupBy("section", "header")
         .agg(
             F.count("*").alias("n_files"),
             F.count_distinct("instance_name").alias("n_instances"),
             F.min("file_id").alias("first_file_id"),
-        )
+        ),
+        "layouts",
     )
     most_common = F.min_by("header", F.struct(-F.col("n_files"), "first_file_id"))
     header, usual = F.col("header"), F.col("usual")

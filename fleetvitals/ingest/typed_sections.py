@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of
 from fleetvitals.functions.values import READERS, read_as
-from fleetvitals.ingest.exports import data_records, list_exports, read_exports
+from fleetvitals.ingest.exports import data_records, list_exports, of_section, read_exports
 from fleetvitals.sources.storage import stage, write_table
 
 _ORIGIN = ["file_id", "record_no", "instance_name"]
@@ -65,7 +65,7 @@ def load_section(files: DataFrame, section: str, fields: Sequence[Field], output
 
 
 def _typed_records(files: DataFrame, section: str, fields: Sequence[Field]) -> DataFrame:
-    exports = list_exports(files).where(F.col("section") == section)
+    exports = of_section(list_exports(files), section)
     records = data_records(read_exports(exports), "file_id", "instance_name", "header")
 
     values, faults = {}, []

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.history.cpu import readings, valid_samples
+from fleetvitals.history.readings import readings, valid_samples
 from fleetvitals.sources.storage import stage
 
 # Scales a median absolute deviation to the standard deviation of normally distributed data.
@@ -37,5 +37,5 @@ def flag_anomalies(cpu_samples: DataFrame, baselines: DataFrame, max_score: floa
     score = (F.col("sql_cpu") - F.col("usual_cpu")) / F.col("spread")
     # The score rises with the value, so normal samples can be dropped before repeats are merged.
     high = valid_samples(cpu_samples).join(baselines, "server_name").where("event_time > trained_until").where(score > max_score)
-    merged = readings(high, "server_name", "usual_cpu", "spread")
+    merged = high.groupBy("server_name", "event_time", "usual_cpu", "spread").agg(F.max("sql_cpu").alias("sql_cpu"))
     return merged.select("server_name", "event_time", "sql_cpu", "usual_cpu", "spread", score.alias("score"))

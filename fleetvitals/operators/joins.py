@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import epoch_seconds
+from fleetvitals.operators.ordering import with_previous
+from fleetvitals.operators.slicing import Slicing
 
 OUTPUT_ROWS_PER_SALT = 500_000
 
@@ -26,20 +28,19 @@ def fan_out_join(rows: DataFrame, uses: DataFrame, keys: Sequence[str], row_id:
     return salted_rows.drop("_salts").join(salted_uses.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 
-def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_time: str) -> DataFrame:
-    """Add to each event the other columns of its key's latest state at or before it, or nulls.
+def as_of_join(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, slicing: Slicing
+) -> DataFrame:
+    """Add to each event the other columns of its key's latest state at or before its ``time``, or nulls.
 
     Both sides are merged into one time line per key, so no event is compared with more than one state.
     States must be unique per key and time.
     """
-    state = F.struct(*(name for name in states.columns if name not in keys))
-    time_line = events.withColumn("_time", F.col(event_time)).unionByName(
-        states.select(*keys, F.col(state_time).alias("_time"), state.alias("_state")), allowMissingColumns=True
-    )
+    state = F.struct(*(name for name in states.columns if name not in (*keys, time))).alias("_state")
+    time_line = events.unionByName(states.select(*keys, time, state), allowMissingColumns=True)
     is_event = F.col("_state").isNull()
-    so_far = Window.partitionBy(*keys).orderBy("_time", is_event).rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last("_state", ignorenulls=True).over(so_far)
-    return time_line.withColumn("_latest", latest).where(is_event).select(*events.columns, "_latest.*")
+    matched = with_previous(time_line, keys, [time, is_event], slicing, "_latest", F.col("_state"))
+    return matched.where(is_event).select(*events.columns, "_latest.*")
 
 
 def interval_join(
@@ -50,7 +51,7 @@ def interval_join(
     Intervals are copied to the time buckets they touch, so only rows close in time are compared.
     """
 
-    def bucket(column: str):
+    def bucket(column: str) -> Column:
         return F.floor(epoch_seconds(F.col(column)) / bucket_seconds)
 
     left = points.withColumn("_bucket", bucket(time)).alias("point")

@@ -1,0 +1,37 @@
+"""The running median of a series."""
+
+from collections.abc import Iterator, Sequence
+from heapq import heappush, heappushpop
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+
+def with_earlier_median(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add ``n_earlier`` and ``earlier_median``: the number and the exact median of the group's earlier values.
+
+    As a window function, ``percentile`` sorts all earlier values again for every row. Here the ordered
+    rows stream past two heaps, which hold the lower and the upper half of the present group's values.
+    """
+
+    def add_medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        negated_lower, upper = [], []
+        for batch in batches:
+            medians = []
+            for n_earlier, number in zip(batch["n_earlier"].to_pylist(), batch[value].to_pylist(), strict=True):
+                if n_earlier == 0:
+                    medians.append(None)
+                    negated_lower, upper = [], [number]
+                elif n_earlier % 2:
+                    medians.append(float(upper[0]))
+                    heappush(negated_lower, -heappushpop(upper, number))
+                else:
+                    medians.append((upper[0] - negated_lower[0]) / 2)
+                    heappush(upper, -heappushpop(negated_lower, -number))
+            yield batch.append_column("earlier_median", pa.array(medians, pa.float64()))
+
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    ordered = rows.withColumn("n_earlier", position.cast("long") - 1).sortWithinPartitions(*keys, order)
+    return ordered.mapInArrow(add_medians, StructType([*ordered.schema, StructField("earlier_median", DoubleType())]))

@@ -1,22 +1,25 @@
-"""Ranks, running totals and group totals that never put a whole group into one task."""
+"""Ranks, running totals and group totals that never put a large group into one task.
+
+The windowed operators take a ``Slicing``. Each slice is worked on by itself, and what the other slices of
+its group contribute is joined in from a table with one row per slice. Their keys must not be null.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.arrays import string_array
-
-ROWS_PER_SLICE = 50_000
-MAX_SLICES = 4096
+from fleetvitals.operators.slicing import Slicing
 
 # Up to this rank Spark applies a limit per group in each task before it shuffles
 # (the default of spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_PUSHED_RANK = 1000
 
+Order = Sequence[Column | str]
+
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str, keep_ties: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str, keep_ties: bool = False
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``."""
     if limit > MAX_PUSHED_RANK:
@@ -41,86 +44,63 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    slice_no: Column | None,
+    order: Order,
+    slicing: Slicing,
     running: Mapping[str, Column],
     overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add exact sums over ordered groups of any size.
-
-    ``running`` names amounts to sum up to and including each row, and ``overall`` amounts to sum
-    over the whole group. Amounts and keys must not be null. ``slice_no`` cuts a group into stretches
-    that fit a task, and must never fall along ``order``; None says that every group is known to be small.
-
-    Each slice is summed on its own. What the other slices contribute comes from a table with one row
-    per slice, which is empty unless some group really spans several slices.
-    """
+    """Add exact sums of non-null amounts: ``running`` up to and including each row, ``overall`` over its group."""
     overall = overall or {}
-    if slice_no is None:
-        return _window_sums(rows, keys, order, running, overall)
-
-    rows = rows.withColumn("_slice", slice_no)
-    slice_keys = [*keys, "_slice"]
-    amounts = {**running, **overall}
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    if slicing is None:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.select(
+            "*",
+            *(F.sum(amount).over(so_far).alias(name) for name, amount in running.items()),
+            *(F.sum(amount).over(whole).alias(name) for name, amount in overall.items()),
+        )
+
+    rows, slice_keys, amounts = rows.withColumn("_slice", slicing), [*keys, "_slice"], {**running, **overall}
     carries = (
-        rows.groupBy(*slice_keys)
+        rows.where(F.col("_slice").isNotNull())
+        .groupBy(*slice_keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             *slice_keys,
-            F.count("*").over(group).alias("_slices"),
-            *(F.sum(name).over(earlier).alias(f"_carry_{name}") for name in running),
-            *((F.sum(name).over(group) - F.col(name)).alias(f"_carry_{name}") for name in overall),
+            *(F.sum(name).over(_earlier(keys, ["_slice"])).alias(f"_{name}") for name in running),
+            *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"_{name}") for name in overall),
         )
-        .where(F.col("_slices") > 1)
     )
     return (
-        _window_sums(rows, slice_keys, order, running, overall)
+        running_totals(rows, slice_keys, order, None, running, overall)
         .join(carries, slice_keys, "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in amounts})
-        .drop("_slice", "_slices", *(f"_carry_{name}" for name in amounts))
+        .withColumns({name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in running})
+        .withColumns({name: F.coalesce(f"_{name}", name) for name in overall})
+        .select(*rows.columns[:-1], *amounts)
     )
 
 
-def number_slices(position: Column) -> Column:
-    """Slice numbers for an order given by integers that are unique within a group."""
-    return F.floor(position / ROWS_PER_SLICE)
-
-
-def text_slices(rows: DataFrame, column: str) -> Column | None:
-    """Slice numbers for an order given by text that is unique within a group; None for a small table.
-
-    The cuts come from a sample of at most ``MAX_SLICES`` values and become literals, so a retried
-    task slices the same way. A poor sample only makes slices uneven; it cannot change a result.
-    """
-    n_rows = rows.count()
-    n_cuts = min(n_rows // ROWS_PER_SLICE * 4, MAX_SLICES)
-    if n_cuts == 0:
-        return None
-    sample = rows.select(column).sample(min(n_cuts / n_rows, 1.0), seed=0)
-    cuts = sorted({row[0] for row in sample.orderBy(F.xxhash64(column)).limit(MAX_SLICES).collect()})
-    strides = [1 << power for power in reversed(range(len(cuts).bit_length() + 1))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        cut = F.get(string_array(cuts), passed + stride - 1)
-        return F.when(cut <= F.col(column), passed + stride).otherwise(passed)
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Order, slicing: Slicing, name: str, value: Column
+) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of each row's group."""
+    if slicing is None:
+        return rows.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(keys, order)))
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    rows, slice_keys = rows.withColumn("_slice", slicing), [*keys, "_slice"]
+    carries = (
+        rows.where(F.col("_slice").isNotNull())
+        .groupBy(*slice_keys)
+        .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_last"))
+        .transform(with_previous, keys, ["_slice"], None, "_carried", F.col("_last"))
+    )
+    return (
+        with_previous(rows, slice_keys, order, None, name, value)
+        .join(carries, slice_keys, "left")
+        .select(*rows.columns[:-1], F.coalesce(name, "_carried").alias(name))
+    )
 
 
-def _window_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    running: Mapping[str, Column],
-    overall: Mapping[str, Column],
-) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        "*",
-        *(F.sum(amount).over(so_far).alias(name) for name, amount in running.items()),
-        *(F.sum(amount).over(whole).alias(name) for name, amount in overall.items()),
-    )
+def _earlier(keys: Sequence[str], order: Order):
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,13 +5,13 @@ a sheet without one does not exist. Data rows have higher numbers, with gaps.
 """
 
 from collections.abc import Collection, Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of
-from fleetvitals.operators.ordering import MAX_PUSHED_RANK, number_slices, running_totals, top_rows
+from fleetvitals.operators.ordering import MAX_PUSHED_RANK, running_totals, top_rows
+from fleetvitals.operators.slicing import Slicing, number_slices
 
 SHEET = ["workbook_id", "sheet_name"]
 
@@ -23,8 +23,20 @@ def sheets_named(sheet_rows: DataFrame, names: Collection[str]) -> DataFrame:
 
 def headers(sheet_rows: DataFrame) -> DataFrame:
     """One row (workbook_id, sheet_name, header) per sheet. An empty header cell is the empty name."""
-    names = F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
-    return sheet_rows.where(F.col("row_no") == 0).select(*SHEET, names.alias("header"))
+    return sheet_rows.where(F.col("row_no") == 0).select(*SHEET, _column_names().alias("header"))
+
+
+def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
+    """Like ``headers``, with each sheet's ``n_data_rows`` from the same pass."""
+    # Grouping by the header first keeps the pass over all rows a hash aggregation.
+    return (
+        sheet_rows.groupBy(*SHEET, F.when(F.col("row_no") == 0, F.col("cells")).alias("cells"))
+        .agg(F.count_if(F.col("row_no") > 0).alias("n_data_rows"))
+        .groupBy(*SHEET)
+        .agg(F.max("cells").alias("cells"), F.sum("n_data_rows").alias("n_data_rows"))
+        .where(F.col("cells").isNotNull())
+        .select(*SHEET, _column_names().alias("header"), "n_data_rows")
+    )
 
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -45,7 +57,7 @@ def named_columns_of_sheets(sheet_rows: DataFrame, sheets: Mapping[str, Mapping[
     aliases = list(dict.fromkeys(alias for columns in sheets.values() for alias in columns))
     rows = sheets_named(sheet_rows, sheets)
 
-    def index(alias: str):
+    def index(alias: str) -> Column:
         names = [F.when(F.col("sheet_name") == sheet, cols[alias]) for sheet, cols in sheets.items() if alias in cols]
         return index_of(F.col("header"), F.coalesce(*names)).alias(alias)
 
@@ -54,6 +66,11 @@ def named_columns_of_sheets(sheet_rows: DataFrame, sheets: Mapping[str, Mapping[
     return data_rows(rows).join(indexes, SHEET).select(*SHEET, "row_no", *cells)
 
 
+def row_slices(sheet_rows: DataFrame, names: Collection[str]) -> Slicing:
+    """The slicing by ``row_no`` of the sheets with these names."""
+    return number_slices(sheets_named(sheet_rows, names), SHEET, F.col("row_no")) if names else None
+
+
 def leading_rows(sheet_rows: DataFrame, limit: int) -> DataFrame:
     """Each sheet's first ``limit`` data rows, numbered from 1 in ``pos``, with cells cut to the sheet's width."""
     header_width = F.when(F.col("row_no") == 0, F.size("cells"))
@@ -65,20 +82,23 @@ def leading_rows(sheet_rows: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def numbered_rows(sheet_rows: DataFrame, limits: Mapping[str, int | None]) -> DataFrame:
-    """The header (``pos`` 0) and the data rows (``pos`` from 1, without gaps) of the sheets in ``limits``.
+def numbered_rows(sheet_rows: DataFrame, limits: Mapping[str, int | None]) -> tuple[DataFrame, Slicing]:
+    """The header (``pos`` 0) and data rows (``pos`` from 1, without gaps) of the sheets in ``limits``, and their slicing.
 
     A limit says how many data rows are needed at least, and None that all are. Sheets with a low limit
     are cut before the shuffle; the others are numbered in slices.
     """
     capped = {name: limit for name, limit in limits.items() if limit is not None and limit < MAX_PUSHED_RANK}
     whole = limits.keys() - capped.keys()
-    parts = [_header_and_first(sheets_named(sheet_rows, capped), max(capped.values(), default=0))]
-    if whole:
-        rows = sheets_named(sheet_rows, whole).where(F.col("row_no") >= 0)
-        is_data = (F.col("row_no") > 0).cast("long")
-        parts.append(running_totals(rows, SHEET, ["row_no"], number_slices(F.col("row_no")), {"pos": is_data}))
-    return reduce(DataFrame.unionByName, parts).drop("row_no")
+    slicing = row_slices(sheet_rows, whole)
+    first_rows = _header_and_first(sheets_named(sheet_rows, capped), max(capped.values(), default=0))
+    all_rows = sheets_named(sheet_rows, whole).where(F.col("row_no") >= 0)
+    is_data = (F.col("row_no") > 0).cast("long")
+    return first_rows.unionByName(running_totals(all_rows, SHEET, ["row_no"], slicing, {"pos": is_data})), slicing
+
+
+def _column_names() -> Column:
+    return F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
 
 
 def _header_and_first(sheet_rows: DataFrame, limit: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """Table and chart specs. A mapping is the list of specs that one kind of report uses."""
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.arrays import literal_array
+
 # Specs are configuration and become literals in the query plan, so their number is checked.
 MAX_SPECS = 10_000
 
@@ -106,10 +107,10 @@ def specs_literal(specs: Iterable[Spec]) -> Column:
         shape = "transposed" if spec.transposed else "plain"
         return {**common, "shape": shape, "wanted": spec.columns, "row_limit": spec.max_rows or None}
 
-    return F.from_json(
-        F.lit(json.dumps([fields(spec) for spec in specs])),
-        "array<struct<spec_id: bigint, placeholder: string, sheet_name: string, shape: string, "
-        "wanted: array<int>, row_limit: bigint, title: string>>",
+    return literal_array(
+        [fields(spec) for spec in specs],
+        "struct<spec_id: bigint, placeholder: string, sheet_name: string, shape: string, "
+        "wanted: array<int>, row_limit: bigint, title: string>",
     )
 
 

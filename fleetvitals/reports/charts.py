@@ -4,15 +4,16 @@ A chart takes its sheet's first rows and only then drops those that cannot be dr
 not replaced, equal labels stay apart and there is no "Other" slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import full_match, has_text
 from fleetvitals.functions.values import to_number
-from fleetvitals.operators.ordering import MAX_PUSHED_RANK, number_slices, running_totals
+from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.sheets import SHEET, numbered_rows
+from fleetvitals.operators.slicing import Slicing
 from fleetvitals.plans.specs import Spec, charts_in, rows_needed, sheets_used
 from fleetvitals.reports.resolution import ITEM, working
 
@@ -23,13 +24,13 @@ def is_drawable() -> Column:
     return (F.col("slice_value") > 0) & has_text(label) & ~full_match(label, "(?i)nan|none")
 
 
-def pie(points: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+def pie(points: DataFrame, keys: Sequence[str], slicing: Slicing) -> DataFrame:
     """Turn each chart's rows (pos, title, label, slice_value) into slices, numbered anew, with their shares."""
     slices = running_totals(
         points.where(is_drawable()),
         keys,
         ["pos"],
-        None if is_small else number_slices(F.col("pos")),
+        slicing,
         running={"slice_pos": F.lit(1)},
         overall={"total": F.col("slice_value")},
     )
@@ -39,19 +40,19 @@ def pie(points: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
 
 def pie_slices(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
     """The slices of all working chart specs in ``resolved``."""
-    limits = rows_needed(charts_in(specs))
-    points = _points(sheet_rows, resolved, limits).where(F.col("is_shown")).drop("is_shown")
-    return pie(points, ITEM, is_small=all(limit is not None and limit < MAX_PUSHED_RANK for limit in limits.values()))
+    rows, slicing = numbered_rows(sheet_rows, rows_needed(charts_in(specs)))
+    return pie(_points(rows, resolved).where("is_shown"), ITEM, slicing)
 
 
 def pie_coverage(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
     """Per working chart: whether it comes out empty, and what share of its sheet's drawable data it shows."""
-    points = _points(sheet_rows, resolved, dict.fromkeys(sheets_used(charts_in(specs))))
+    rows, _ = numbered_rows(sheet_rows, dict.fromkeys(sheets_used(charts_in(specs))))
     is_data = F.col("pos") > 0
     value = F.when(is_data & is_drawable(), F.col("slice_value"))
     shown = F.when(F.col("is_shown"), F.col("value"))
     return (
-        points.withColumn("value", value)
+        _points(rows, resolved)
+        .withColumn("value", value)
         .groupBy(*ITEM)
         .agg(
             F.count_if(is_data).alias("n_rows"),
@@ -63,18 +64,16 @@ def pie_coverage(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spe
     )
 
 
-def _points(sheet_rows: DataFrame, resolved: DataFrame, limits: Mapping[str, int | None]) -> DataFrame:
+def _points(numbered: DataFrame, resolved: DataFrame) -> DataFrame:
     charts = working(resolved, "chart").select(*SHEET, "spec_id", "title", "indexes", "n_rows")
     label, value = (F.get("cells", F.get("indexes", place)) for place in (0, 1))
-    return (
-        numbered_rows(sheet_rows, limits)
-        .join(charts, SHEET)
-        .select(
-            *ITEM,
-            "pos",
-            "title",
-            label.alias("label"),
-            to_number(value).alias("slice_value"),
-            F.col("pos").between(1, F.col("n_rows")).alias("is_shown"),
-        )
+    return numbered.join(charts, SHEET).select(
+        *SHEET,
+        "spec_id",
+        "row_no",
+        "pos",
+        "title",
+        label.alias("label"),
+        to_number(value).alias("slice_value"),
+        F.col("pos").between(1, F.col("n_rows")).alias("is_shown"),
     )

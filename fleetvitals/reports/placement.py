@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import bind
 from fleetvitals.functions.text import occurrences
+from fleetvitals.operators.evaluation import spread_by
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, charts_in, specs_literal
 from fleetvitals.reports.resolution import working
@@ -118,7 +119,8 @@ def _paragraphs(
     """Each report's paragraphs with their ``text``, ``mentions`` and the ``tables`` that work for its workbook."""
     runs = F.sort_array(F.collect_list(F.struct("run_pos", F.col("run_text").alias("before"), run_text.alias("after"))))
     texts = (
-        template_runs.groupBy(*PARAGRAPH)
+        spread_by(template_runs, *PARAGRAPH)
+        .groupBy(*PARAGRAPH)
         .agg(F.array_join(runs["before"], "").alias("original"), F.array_join(runs["after"], "").alias("text"))
     )
     tables = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import indexes_of, pick
-from fleetvitals.operators.sheets import SHEET, data_rows, headers, sheets_named
+from fleetvitals.operators.sheets import SHEET, sheet_outlines, sheets_named
 from fleetvitals.plans.specs import Spec, sheets_used, specs_literal
 
 ITEM = ["workbook_id", "spec_id"]
@@ -17,15 +17,12 @@ def resolve(workbooks: DataFrame, sheet_rows: DataFrame, specs: Sequence[Spec])
 
     ``status`` is 'empty_spec', 'no_sheet', 'bad_index' or 'ok'. If it is 'ok', ``indexes`` and
     ``column_names`` give the selection, ``n_rows`` the rows that the result shows below its header, and
-    ``n_data_rows`` the rows of the sheet. Only headers and row counts are read for this.
+    ``n_data_rows`` the rows of the sheet. Only headers and row counts are shuffled for this.
     """
-    rows = sheets_named(sheet_rows, sheets_used(specs))
-    counts = data_rows(rows).groupBy(*SHEET).agg(F.count("*").alias("n_data_rows"))
     items = (
         workbooks.select("workbook_id", F.inline(specs_literal(specs)))
-        .join(headers(rows), SHEET, "left")
-        .join(counts, SHEET, "left")
-        .withColumns({"n_data_rows": F.coalesce("n_data_rows", F.lit(0)), "indexes": _selected_indexes()})
+        .join(sheet_outlines(sheets_named(sheet_rows, sheets_used(specs))), SHEET, "left")
+        .withColumn("indexes", _selected_indexes())
         .withColumn("status", _status())
     )
     is_ok = F.col("status") == "ok"

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.column_types import NULL_TEXT
 from fleetvitals.functions.text import has_text
-from fleetvitals.operators.ordering import number_slices, running_totals
-from fleetvitals.operators.sheets import SHEET, numbered_rows, sheets_named
+from fleetvitals.operators.ordering import running_totals
+from fleetvitals.operators.sheets import SHEET, numbered_rows, row_slices, sheets_named
 from fleetvitals.plans.specs import Spec, rows_needed, sheets_used, tables_in
 from fleetvitals.reports.resolution import ITEM, working
 
@@ -32,7 +32,7 @@ def table_grids(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec
 
 def plain_grids(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
     """Pick columns by position and keep the first rows."""
-    rows = numbered_rows(sheet_rows, rows_needed([spec for spec in tables_in(specs) if not spec.transposed]))
+    rows, _ = numbered_rows(sheet_rows, rows_needed([spec for spec in tables_in(specs) if not spec.transposed]))
     tables = working(resolved, "plain").select(*SHEET, "spec_id", "indexes", "n_rows")
     return (
         rows.join(tables, SHEET)
@@ -52,18 +52,19 @@ def transposed_grids(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence
 
     Each sheet row becomes one column of the result on its own, so flipping needs no pivot.
     """
-    rows = sheets_named(sheet_rows, sheets_used(spec for spec in tables_in(specs) if spec.transposed))
+    names = sheets_used(spec for spec in tables_in(specs) if spec.transposed)
     tables = working(resolved, "transposed").select(*SHEET, "spec_id", "indexes", "n_rows", "n_data_rows")
     texts = F.transform("indexes", lambda index: _cell_text(index, F.col("row_no") == 0))
     column = F.when(F.col("n_data_rows") == 0, F.array_prepend(texts, EMPTY_TRANSPOSE_HEADING)).otherwise(texts)
     columns = (
-        rows.where(F.col("row_no") >= 0)
+        sheets_named(sheet_rows, names)
+        .where(F.col("row_no") >= 0)
         .join(tables, SHEET)
-        .select(*ITEM, "row_no", F.slice(column, 1, F.col("n_rows").cast("int") + 1).alias("column"))
+        .select(*SHEET, "spec_id", "row_no", F.slice(column, 1, F.col("n_rows").cast("int") + 1).alias("column"))
         .where(is_usable_heading(F.get("column", 0)))
     )
     return (
-        running_totals(columns, ITEM, ["row_no"], number_slices(F.col("row_no")), {"col_pos": F.lit(1)})
+        running_totals(columns, ITEM, ["row_no"], row_slices(sheet_rows, names), {"col_pos": F.lit(1)})
         .select(*ITEM, "col_pos", F.posexplode("column").alias("row_pos", "cell_text"))
         .select(*ITEM, F.col("row_pos").cast("long"), "col_pos", "cell_text")
     )

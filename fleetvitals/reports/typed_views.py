@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.column_types import NULL_TEXT
 from fleetvitals.functions.values import read_as, to_number
-from fleetvitals.operators.ordering import number_slices, running_totals
-from fleetvitals.operators.sheets import SHEET, data_rows, headers, leading_rows, sheets_named
+from fleetvitals.operators.ordering import running_totals
+from fleetvitals.operators.sheets import SHEET, data_rows, headers, leading_rows, row_slices, sheets_named
 from fleetvitals.plans.specs import ChartSpec, TableSpec
 from fleetvitals.reports.charts import pie
 from fleetvitals.reports.tables import is_usable_heading
@@ -31,7 +31,7 @@ def capped_chart(sheet_rows: DataFrame, spec: ChartSpec) -> DataFrame:
         _cell(spec.label_col).alias("label"),
         to_number(_cell(spec.value_col)).alias("slice_value"),
     )
-    return pie(points, SHEET, is_small=True).drop("sheet_name")
+    return pie(points, SHEET, slicing=None).drop("sheet_name")
 
 
 def volume_properties(sheet_rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -41,7 +41,7 @@ def volume_properties(sheet_rows: DataFrame, spec: TableSpec) -> DataFrame:
     volumes = data_rows(sheet).where(is_usable_heading(_cell(name_position)))
     position = F.col("property_pos")
     return (
-        running_totals(volumes, SHEET, ["row_no"], number_slices(F.col("row_no")), {"volume_pos": F.lit(1)})
+        running_totals(volumes, SHEET, ["row_no"], row_slices(sheet_rows, [spec.sheet_name]), {"volume_pos": F.lit(1)})
         .join(headers(sheet), SHEET)
         .withColumn("property_pos", F.explode(F.lit(property_positions)))
         .where(position < F.size("header"))

@@ -9,35 +9,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.times import period_start, seconds_between
-from fleetvitals.history.cpu import reading_summary, readings, valid_samples
+from fleetvitals.functions.times import from_epoch_seconds, seconds_between
+from fleetvitals.history.readings import QUARTER_HOUR, merge_packed, pack, reading_summary, unpack, valid_samples
 from fleetvitals.sources.revisions import KeyedTable
 from fleetvitals.streaming.jobs import StreamJob
 
 _SUMMARY = "n_readings bigint, mean_cpu double, max_cpu int"
 _WINDOWS = f"instance_name string, window_start timestamp_ntz, n_servers bigint, {_SUMMARY}"
 _EPISODES = f"server_name string, started_at timestamp_ntz, ended_at timestamp_ntz, {_SUMMARY}"
+_WINDOW = ["instance_name", "window_start"]
 
 
 class CpuWindows(StreamJob):
-    """Keeps ``windows/`` at each instance's CPU figures per clock period, corrected when late samples come."""
+    """Keeps ``windows/`` at each instance's CPU figures per quarter hour, corrected when late samples come."""
 
-    _WINDOW = ("instance_name", "window_start")
-
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 900):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, self._WINDOW)
-        self._window_seconds = window_seconds
+        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, _WINDOW)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        start = period_start(F.col("event_time"), self._window_seconds)
-        samples = valid_samples(source).select("instance_name", "server_name", "event_time", "sql_cpu")
-        return samples.withColumns({"window_start": start, "day": start.cast("date")})
+        return valid_samples(source).select("instance_name", "server_name", "event_time", "sql_cpu")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        samples = _remember(self, batch, self._WINDOW).where(F.col("day").isin(days))
-        windows = readings(samples, *self._WINDOW, "server_name").groupBy(*self._WINDOW)
+        start = from_epoch_seconds(F.floor(F.col("origin") / QUARTER_HOUR) * QUARTER_HOUR)
+        packed = pack(batch, "instance_name", "server_name").withColumn("window_start", start)
+        days = [day for (day,) in batch.select(F.col("event_time").cast("date")).distinct().collect()]
+        stored = _remember(self, packed, batch_id, "window_start").where(F.col("day").isin(days))
+        touched = _sharing_keys_with_batch(stored, batch_id, _WINDOW)
+        windows = unpack(merge_packed(touched, *_WINDOW, "server_name"), *_WINDOW, "server_name").groupBy(*_WINDOW)
         n_servers = F.count_distinct("server_name").alias("n_servers")
         self._windows.upsert(batch_id, windows.agg(n_servers, *reading_summary()))
 
@@ -63,31 +62,54 @@ class CpuAlerts(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         high = valid_samples(source).where(F.col("sql_cpu") >= self._high_from)
-        return high.select("server_name", "event_time", "sql_cpu", F.col("event_time").cast("date").alias("day"))
+        return high.select("server_name", "event_time", "sql_cpu")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        in_time_order = Window.partitionBy("server_name").orderBy("event_time")
-        gap = seconds_between(F.lag("event_time").over(in_time_order), F.col("event_time"))
-        episodes = (
-            readings(_remember(self, batch, ["server_name"]), "server_name")
-            .withColumn("follows_pause", gap > self._max_gap_seconds)
-            .withColumn("episode_no", F.count_if("follows_pause").over(in_time_order))
-            .groupBy("server_name", "episode_no")
-            .agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), *reading_summary())
-            .where(F.col("n_readings") >= self._min_readings)
+        stored = _remember(self, batch, batch_id, "event_time")
+        cpu = F.max("sql_cpu")
+        single_readings = (
+            _sharing_keys_with_batch(stored, batch_id, ["server_name"])
+            .groupBy("server_name", "day", F.col("event_time").alias("started_at"))
+            .agg(F.lit(1).alias("n_readings"), cpu.alias("cpu_sum"), cpu.alias("max_cpu"))
+            .withColumn("ended_at", F.col("started_at"))
+        )
+        # Each day is reduced to its runs first, so no task sorts all of a server's readings.
+        episodes = self._joined(self._joined(single_readings, ["server_name", "day"]), ["server_name"])
+        mean_cpu = (F.col("cpu_sum") / F.col("n_readings")).alias("mean_cpu")
+        sustained = episodes.where(F.col("n_readings") >= self._min_readings)
+        self._episodes.upsert(
+            batch_id, sustained.select("server_name", "started_at", "ended_at", "n_readings", mean_cpu, "max_cpu")
         )
-        self._episodes.upsert(batch_id, episodes.drop("episode_no"))
 
     def result(self) -> DataFrame:
         return self._episodes.read()
 
+    def _joined(self, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_time_order = Window.partitionBy(*keys).orderBy("started_at")
+        pause = seconds_between(F.lag("ended_at").over(in_time_order), F.col("started_at"))
+        return (
+            runs.withColumn("follows_pause", pause > self._max_gap_seconds)
+            .withColumn("run_no", F.count_if("follows_pause").over(in_time_order))
+            .groupBy(*keys, "run_no")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                *(F.max(name).alias(name) for name in ("ended_at", "max_cpu")),
+                *(F.sum(name).alias(name) for name in ("n_readings", "cpu_sum")),
+            )
+        )
+
 
-def _remember(job: StreamJob, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append a batch to the job's samples, and return all stored samples that share ``keys`` with it.
+def _remember(job: StreamJob, rows: DataFrame, batch_id: int, time: str) -> DataFrame:
+    """Append a batch to the job's readings, which are stored by day, and return all of them.
 
-    A repeated batch appends its samples twice, which is harmless because only the greatest per instant counts.
+    A repeated batch appends its rows twice, which is harmless because only the greatest per instant counts.
     """
-    path = f"{job.folder}/samples"
-    batch.write.mode("append").partitionBy("day").parquet(path)
-    stored = job.spark.read.schema(batch.schema).parquet(path)
+    path = f"{job.folder}/readings"
+    rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": F.col(time).cast("date")})
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    return job.spark.read.schema(rows.schema).parquet(path)
+
+
+def _sharing_keys_with_batch(stored: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+    batch = stored.where(F.col("batch_id") == batch_id)
     return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")

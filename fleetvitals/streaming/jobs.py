@@ -22,11 +22,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     A file source never splits a file, so a table of too few files is first copied into more of them.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files < max(n_batches, 2):
-        n_files, folder = n_batches * max(rows.rdd.getNumPartitions(), 1), scratch_folder(spark, "replay")
-        rows.repartition(n_files).write.mode("append").parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(n_files / n_batches))
+    if len(rows.inputFiles()) < max(n_batches, 2):
+        folder = scratch_folder(spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (n_batches * max(rows.rdd.getNumPartitions(), 1)))
+        rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
 class StreamJob(ABC):

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetvitals.operators import graph, joins, ordering
+from fleetvitals.operators import graph, joins, slicing
 from tests.awkward_fleet import write_awkward_fleet
 from tests.tables import TableMaker
 
@@ -49,6 +49,6 @@ def make(spark, tmp_path_factory) -> TableMaker:
 @pytest.fixture
 def everything_is_hot(monkeypatch):
     """Lower the limits so that a few rows take the paths meant for very large groups."""
-    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
+    monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(joins, "OUTPUT_ROWS_PER_SALT", 7)
     monkeypatch.setattr(graph, "CROWDED_ABOVE", 2)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetvitals.operators.components import connected_components
 from fleetvitals.operators.graph import Graph, nearest_goal, page_rank
 from fleetvitals.operators.joins import fan_out_join
-from fleetvitals.operators.ordering import running_totals, text_slices, top_rows
+from fleetvitals.operators.ordering import running_totals, top_rows
 from fleetvitals.operators.similarity import similar_sets
+from fleetvitals.operators.slicing import text_slices
 from fleetvitals.sql_definitions import definition
 from fleetvitals.topology.queries import dependency_rank
 from tests import brute_force
@@ -34,7 +35,7 @@ def test_a_large_group_is_summed_in_slices(spark, everything_is_hot):
     rows = spark.createDataFrame(
         [("hot", *row) for row in zip(names, amounts, strict=True)] + [("cold", "a", 9)], "key string, name string, amount long"
     )
-    slices = text_slices(rows, "name")
+    slices = text_slices(rows, ["key"], "name")
     assert rows.groupBy(slices).count().agg(F.max("count")).first()[0] < 20
 
     summed = running_totals(rows, ["key"], ["name"], slices, {"so_far": F.col("amount")}, {"size": F.lit(1)})
