@@ -14,10 +14,14 @@ from fleetvitals.ingest.typed_sections import Field, load_section
 from fleetvitals.plans.shipped import MAPPINGS
 from fleetvitals.plans.specs import Spec, load_specs, sheets_used
 from fleetvitals.queries import all_queries
-from fleetvitals.reports.build import Layout, StoredReports, Templates, Workbooks, build_reports
+from fleetvitals.reports.build import Layout, ReportJob
 from fleetvitals.reports.end_to_end import as_workbooks, run_health_check
+from fleetvitals.reports.inputs import Templates, Workbooks
+from fleetvitals.reports.stored import StoredReports
 from fleetvitals.session import job_session
-from fleetvitals.sources.tables import SCHEMAS
+from fleetvitals.sources.storage import write_table
+from fleetvitals.sources.tables import SCHEMAS, table_path
+from fleetvitals.sources.word_documents import read_template_folder
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
 from fleetvitals.streaming.exports import ExportIngestion, FileState, ReportReadiness
 from fleetvitals.streaming.jobs import watch_folder
@@ -56,6 +60,15 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     _summarise_datasets(store)
 
 
+def _import_templates(spark: SparkSession, arguments: Arguments) -> None:
+    """Turn a folder of Word templates into the template_files and template_runs tables."""
+    files, runs = read_template_folder(spark, arguments.folder)
+    write_table(files.where("is_readable").drop("is_readable"), table_path(arguments.output, "template_files"))
+    write_table(runs, table_path(arguments.output, "template_runs"))
+    damaged = write_table(files.where("NOT is_readable"), table_path(arguments.output, "unreadable_templates"))
+    print(f"{files.count()} templates, of which {damaged.count()} could not be read")
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Fill the templates from workbooks or stored datasets."""
     specs = _specs(spark, arguments)
@@ -64,8 +77,8 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
     else:
         workbooks = Workbooks.read(spark, arguments.workbooks)
     layout = Layout(arguments.layout or ("append" if arguments.mapping == "basic" else "replace"))
-    templates = Templates.read(spark, arguments.templates)
-    _summarise_reports(build_reports(templates, workbooks, specs, arguments.date, arguments.output, layout, arguments.only))
+    job = ReportJob(Templates.read(spark, arguments.templates), workbooks, specs, arguments.date, layout)
+    _summarise_reports(job.run_one(*arguments.only, arguments.output) if arguments.only else job.run(arguments.output))
 
 
 def _health_check(spark: SparkSession, arguments: Arguments) -> None:
@@ -127,7 +140,8 @@ def _specs(spark: SparkSession, arguments: Arguments) -> Sequence[Spec]:
 
 
 def _summarise_datasets(store: DatasetStore) -> None:
-    datasets, sections, rows = store.sections().agg(F.count_distinct("dataset_name"), F.count("*"), F.sum("n_rows")).first()
+    totals = store.sections().agg(F.count_distinct("dataset_name"), F.count("*"), F.sum("n_rows"))
+    datasets, sections, rows = totals.first()
     print(f"{datasets} datasets, {sections} sections, {rows or 0} rows, {store.quarantine().count()} files set aside")
 
 
@@ -164,6 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     command("consolidate", _consolidate, exports, output)
     command("refresh", _refresh, output).add_argument("--changes", required=True, help="an export_changes table")
 
+    word_folder = command("import-templates", _import_templates, output)
+    word_folder.add_argument("--folder", required=True, help="folder of .docx files")
+
     report = command("report", _report, templates, output)
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--datasets", help="output folder of a consolidation")

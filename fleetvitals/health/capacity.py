@@ -13,6 +13,31 @@ PAGES_PER_MB = 128
 REBUILD_FROM_PERCENT = 30
 REBUILD_FROM_PAGES = 1000
 
+_VOLUME_FIELDS = {
+    "Volume Info": {"mount": "volume_mount_point", "free_gb": "Available Size (GB)"},
+    "File Sizes and Space": {
+        "path": "Physical Name",
+        "size_mb": "Total Size in MB",
+        "growth": "growth",
+        "is_percent": "is_percent_growth",
+    },
+}
+_TABLE_FIELDS = {"Table Sizes": {"schema_name": "Schema Name", "table_name": "ObjectName", "row_count": "RowCount"}}
+_INDEX_FIELDS = {
+    "Index Fragmentation": {
+        "object_name": "Object Name",
+        "index_no": "index_id",
+        "fragmentation": "avg_fragmentation_in_percent",
+        "n_pages": "page_count",
+    },
+    "Overall Index Usage - Writes": {
+        "object_name": "ObjectName",
+        "index_no": "index_id",
+        "n_writes": "Writes",
+        "n_reads": "Total Reads",
+    },
+}
+
 
 def volume_needs(exports: DataFrame) -> DataFrame:
     """Per disk volume: its free space, the database files on it and what their next growth needs.
@@ -21,16 +46,15 @@ def volume_needs(exports: DataFrame) -> DataFrame:
     length that a mount point of that server has, which turns the prefix search into an equi-join.
     """
     volume = [*SERVER, "mount_point"]
-    volumes = stage(
-        latest_records(exports, "Volume Info", mount="volume_mount_point", free_gb="Available Size (GB)")
-        .where(has_text(F.col("mount")))
+    records = stage(latest_records(exports, _VOLUME_FIELDS), "volume-records")
+    volumes = (
+        records.where(has_text(F.col("mount")))
         .groupBy(*SERVER, ascii_upper(F.col("mount")).alias("mount_point"))
-        .agg((F.min(to_number(F.col("free_gb"))) * 1024).alias("free_mb")),
-        "volumes",
+        .agg((F.min(to_number(F.col("free_gb"))) * 1024).alias("free_mb"))
     )
     lengths = volumes.select(*SERVER, F.length("mount_point").alias("length")).distinct()
     on_volumes = (
-        _database_files(exports)
+        _database_files(records)
         .join(lengths, SERVER)
         .where(F.col("length") <= F.length("path"))
         .withColumn("mount_point", F.substring("path", 1, F.col("length")))
@@ -45,9 +69,8 @@ def volume_needs(exports: DataFrame) -> DataFrame:
 def biggest_tables(exports: DataFrame, per_instance: int = 10) -> DataFrame:
     """Each instance's tables with the most rows, and their share of all its rows."""
     table = ["server_name", "database_name", "schema_name", "table_name"]
-    fields = {"schema_name": "Schema Name", "table_name": "ObjectName", "row_count": "RowCount"}
     tables = stage(
-        latest_records(exports, "Table Sizes", **fields)
+        latest_records(exports, _TABLE_FIELDS)
         .dropna(subset=table)
         .groupBy("instance_name", *table)
         .agg(F.max(to_integer(F.col("row_count"))).alias("row_count"))
@@ -64,28 +87,12 @@ def biggest_tables(exports: DataFrame, per_instance: int = 10) -> DataFrame:
 
 def index_actions(exports: DataFrame) -> DataFrame:
     """Indexes to drop, because they are written but never read, or to rebuild, because they are fragmented."""
-    fragmentation = latest_records(
-        exports,
-        "Index Fragmentation",
-        object_name="Object Name",
-        index_no="index_id",
-        fragmentation="avg_fragmentation_in_percent",
-        n_pages="page_count",
-    )
-    usage = latest_records(
-        exports,
-        "Overall Index Usage - Writes",
-        object_name="ObjectName",
-        index_no="index_id",
-        n_writes="Writes",
-        n_reads="Total Reads",
-    )
     index = [*DATABASE, "object_name", "index_no"]
     # Numbers 0 and 1 are the heap and the clustered index, which hold the table itself.
     is_unused = (F.col("index_no") > 1) & (F.col("n_reads") == 0) & (F.col("n_writes") > 0)
     is_fragmented = (F.col("fragmentation") >= REBUILD_FROM_PERCENT) & (F.col("n_pages") >= REBUILD_FROM_PAGES)
     return (
-        fragmentation.unionByName(usage, allowMissingColumns=True)
+        latest_records(exports, _INDEX_FIELDS)
         .withColumn("index_no", to_integer(F.col("index_no")))
         .groupBy(*index)
         .agg(
@@ -97,13 +104,11 @@ def index_actions(exports: DataFrame) -> DataFrame:
     )
 
 
-def _database_files(exports: DataFrame) -> DataFrame:
-    fields = {"path": "Physical Name", "size_mb": "Total Size in MB", "growth": "growth", "unit": "is_percent_growth"}
+def _database_files(records: DataFrame) -> DataFrame:
     size_mb, growth = F.col("size_mb"), F.coalesce(to_number(F.col("growth")), F.lit(0.0))
-    next_growth = F.when(to_boolean(F.col("unit")), size_mb * growth / 100).otherwise(growth / PAGES_PER_MB)
+    next_growth = F.when(to_boolean(F.col("is_percent")), size_mb * growth / 100).otherwise(growth / PAGES_PER_MB)
     return (
-        latest_records(exports, "File Sizes and Space", **fields)
-        .withColumn("size_mb", to_number(size_mb))
+        records.withColumn("size_mb", to_number(size_mb))
         .where(size_mb.isNotNull())
         .groupBy(*SERVER, ascii_upper(F.col("path")).alias("path"))
         .agg(

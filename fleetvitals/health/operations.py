@@ -12,6 +12,8 @@ from fleetvitals.sources.storage import stage
 # One digit less than a decimal can hold, so that the difference of two log positions always fits.
 _LOG_POSITION_DIGITS = 37
 
+_FIRST_FOUR_DIGIT_YEAR = 1000
+
 
 def late_backups(
     workbook_files: DataFrame,
@@ -63,9 +65,11 @@ def simultaneous_jobs(sheet_rows: DataFrame) -> DataFrame:
         day="next_run_date",
         time="next_run_time",
     )
-    enabled = jobs.where((to_integer(F.col("job_enabled")) == 1) & (to_integer(F.col("schedule_enabled")) == 1))
+    integers = {name: to_integer(F.col(name)) for name in ("job_enabled", "schedule_enabled", "day", "time")}
+    enabled = jobs.withColumns(integers).where("job_enabled = 1 AND schedule_enabled = 1")
     return (
-        compute_once(enabled, starts_at=packed_time(to_integer(F.col("day")), to_integer(F.col("time"))))
+        compute_once(enabled, starts_at=packed_time(F.col("day"), F.col("time")))
+        .where(F.year("starts_at") >= _FIRST_FOUR_DIGIT_YEAR)
         .select("workbook_id", "starts_at", "job")
         .dropna()
         .distinct()

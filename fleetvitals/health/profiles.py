@@ -40,10 +40,11 @@ def _cells(sheet_rows: DataFrame) -> DataFrame:
     header = F.col("header")
     first_uses = F.transform(header, lambda name, index: F.when(index_of(header, name) == index, name))
     is_header = F.col("row_no") == 0
+    cell = F.when(~is_header, F.get("cells", F.col("index")))
     return (
         sheet_rows.where(F.col("row_no") >= 0)
         .join(headers(sheet_rows).select(*SHEET, first_uses.alias("names")), SHEET)
         .select("sheet_name", "row_no", "cells", F.posexplode_outer("names").alias("index", "col_name"))
         .where(F.col("col_name").isNotNull())
-        .select(*_COLUMN, is_header.alias("is_header"), F.when(~is_header, F.get("cells", F.col("index"))).alias("cell"))
+        .select(*_COLUMN, is_header.alias("is_header"), cell.alias("cell"))
     )

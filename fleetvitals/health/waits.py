@@ -40,5 +40,5 @@ def rank_waits(sheet_rows: DataFrame) -> DataFrame:
     )
     magnitude = -F.floor(F.log2(without_rounding_noise(seconds)) * _SLICES_PER_DOUBLING)
     ranked = running_totals(types, [], longest_first, magnitude, {"so_far": seconds}, {"total": seconds})
-    total = F.col("total")
-    return ranked.select(*types.columns, (seconds / total).alias("share"), (F.col("so_far") / total).alias("cumulative_share"))
+    share, cumulative_share = seconds / F.col("total"), F.col("so_far") / F.col("total")
+    return ranked.select(*types.columns, share.alias("share"), cumulative_share.alias("cumulative_share"))

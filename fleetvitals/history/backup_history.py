@@ -1,6 +1,6 @@
 """A lasting history of backups, merged from collections that each list only the recent ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.history.backups import BACKUP
@@ -63,8 +63,11 @@ class BackupHistory:
 
 def _sightings(backup_sets: DataFrame) -> DataFrame:
     seen = F.col("collected_at")
-    values = (F.when(F.col(name).isNotNull(), F.struct(seen, F.col(name).alias("value"))).alias(name) for name in _TRACKED)
-    return backup_sets.select(*BACKUP, seen.alias("first_seen"), seen.alias("last_seen"), *values)
+
+    def dated(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(seen, F.col(name).alias("value"))).alias(name)
+
+    return backup_sets.select(*BACKUP, seen.alias("first_seen"), seen.alias("last_seen"), *map(dated, _TRACKED))
 
 
 def _merged(sightings: DataFrame) -> DataFrame:

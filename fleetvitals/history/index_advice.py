@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.statements import column_set
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.storage import stage
@@ -37,30 +38,20 @@ def without_overlap(index_advice: DataFrame) -> DataFrame:
         .agg(F.collect_set("column").alias("included")),
         "index-candidates",
     ).where(F.size("equality_set") + F.size("inequality_set") > 0)
+    coverings = stage(_coverings(candidates).select(*candidate, "narrow_set", "narrow_included"), "index-coverings")
 
-    def fact(key_sets: list, included, covers: int, is_covered: bool):
-        named_sets = (key_set.alias(name) for key_set, name in zip(key_sets, _KEY_SETS, strict=True))
-        flags = F.lit(covers).alias("covers"), F.lit(is_covered).alias("is_covered")
-        return F.struct(*named_sets, included.alias("included"), *flags)
-
-    own_sets, nothing = [F.col(name) for name in _KEY_SETS], F.array().cast("array<string>")
-    about_itself = F.array(fact(own_sets, F.col("included"), 0, False))
-    about_both = F.array(
-        fact(own_sets, F.col("narrow_included"), 1, False), fact([F.col("narrow_set"), nothing], nothing, 0, True)
+    no_columns = string_array([])
+    covered = coverings.select(*_TABLE, "narrow_set", no_columns).toDF(*candidate).distinct()
+    taken_over = (
+        coverings.select(*candidate, F.posexplode_outer("narrow_included").alias("place", "column"))
+        .groupBy(*candidate)
+        .agg(F.collect_set("column").alias("inherited"), F.count_if(F.zeroifnull("place") == 0).alias("n_covered"))
     )
-    included = F.array_except(F.collect_set("column"), F.concat(*_KEY_SETS))
+    included = F.array_except(F.concat("included", F.coalesce("inherited", no_columns)), F.concat(*_KEY_SETS))
     return (
-        candidates.select(*_TABLE, F.inline(about_itself))
-        .union(_coverings(candidates).select(*_TABLE, F.inline(about_both)))
-        .select("*", F.posexplode_outer("included").alias("place", "column"))
-        .groupBy(*candidate)
-        .agg(
-            F.sort_array(included).alias("included_set"),
-            F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("covers"))).alias("n_covered"),
-            F.max("is_covered").alias("is_covered"),
-        )
-        .where("NOT is_covered")
-        .drop("is_covered")
+        candidates.join(covered, candidate, "left_anti")
+        .join(taken_over, candidate, "left")
+        .select(*candidate, F.sort_array(included).alias("included_set"), F.zeroifnull("n_covered").alias("n_covered"))
     )
 
 
@@ -81,5 +72,8 @@ def _coverings(candidates: DataFrame) -> DataFrame:
 
 
 def _with_key_sets(index_advice: DataFrame) -> DataFrame:
-    sets = {"equality_set": column_set(F.col("equality_columns")), "inequality_set": column_set(F.col("inequality_columns"))}
-    return index_advice.where(F.col("table_path").isNotNull()).withColumns(sets)
+    return index_advice.where(F.col("table_path").isNotNull()).select(
+        "*",
+        column_set(F.col("equality_columns")).alias("equality_set"),
+        column_set(F.col("inequality_columns")).alias("inequality_set"),
+    )

@@ -74,7 +74,8 @@ def near_duplicates(query_stats: DataFrame, threshold: Fraction = Fraction(4, 5)
         .join(texts.toDF("first", "words_a"), "words_a")
         .join(texts.toDF("second", "words_b"), "words_b")
         .where((F.col("similarity") < 1) | (first < second))
-        .select(F.least(first, second).alias("fingerprint_a"), F.greatest(first, second).alias("fingerprint_b"), "similarity")
+        .select(F.least(first, second), F.greatest(first, second), "similarity")
+        .toDF("fingerprint_a", "fingerprint_b", "similarity")
     )
 
 

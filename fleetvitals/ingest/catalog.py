@@ -1,12 +1,14 @@
 """Column types of merged sections, inferred from every value, and the report text that follows from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.column_types import display, fitting_types, type_name
 from fleetvitals.functions.file_names import dataset_name
-from fleetvitals.ingest.exports import SECTION
+from fleetvitals.ingest.exports import SECTION, check_exports, data_records, read_exports
+from fleetvitals.ingest.merge import section_layouts
 from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.sources.storage import stage
 
 
 def describe_sections(layouts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -14,12 +16,12 @@ def describe_sections(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     profiles = (
         rows.select(*SECTION, F.posexplode("cells").alias("index", "cell"))
         .groupBy(*SECTION, "index")
-        .agg(F.count("cell").alias("n_values"), F.bit_and(fitting_types(F.col("cell"))).alias("fitting"))
+        .agg(*_profile())
         .groupBy(*SECTION)
         .agg(F.sort_array(F.collect_list(F.struct("index", "n_values", "fitting"))).alias("profiles"))
     )
 
-    def entry(name, profile):
+    def entry(name: Column, profile: Column) -> Column:
         return F.struct(
             name.alias("col_name"),
             type_name(profile["fitting"]).alias("col_type"),
@@ -37,16 +39,35 @@ def describe_sections(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def column_catalog(sections: DataFrame) -> DataFrame:
-    """One row per column of each section, with its type there and across all instances."""
-    columns = sections.select(*SECTION, F.posexplode("catalog").alias("index", "entry")).select(
-        *SECTION, (F.col("index") + 1).cast("long").alias("col_pos"), "entry.*"
+def column_catalog(exports: DataFrame) -> DataFrame:
+    """One row per merged column of each section, with its type there and across all instances.
+
+    Values are profiled under their own file's header, so no rows have to be merged or stored for this.
+    """
+    layouts = section_layouts(check_exports(exports))
+    positions = layouts.select(*SECTION, F.posexplode("columns").alias("index", "col_name"))
+    profiles = (
+        data_records(read_exports(exports), *SECTION, "header")
+        .select(*SECTION, "header", F.posexplode("cells").alias("place", "cell"))
+        .groupBy(*SECTION, F.get("header", F.col("place")).alias("col_name"))
+        .agg(*_profile())
+    )
+    columns = stage(positions.join(profiles, [*SECTION, "col_name"], "left").fillna({"n_values": 0}), "columns")
+    return with_group_totals(columns, ["section", "col_name"], fleet_type=type_name(F.bit_and("fitting"))).select(
+        *SECTION,
+        (F.col("index") + 1).cast("long").alias("col_pos"),
+        "col_name",
+        "n_values",
+        type_name(F.col("fitting")).alias("col_type"),
+        "fleet_type",
     )
-    typed = with_group_totals(columns, ["section", "col_name"], fleet_type=type_name(F.bit_and("fitting")))
-    return typed.select(*SECTION, "col_pos", "col_name", "n_values", "col_type", "fleet_type")
 
 
 def displayed_rows(rows: DataFrame, sections: DataFrame) -> DataFrame:
     """Section rows with ``texts``: every cell as a report shows it, given its column's type."""
     types = sections.select(*SECTION, F.col("catalog.col_type").alias("types"))
     return rows.join(types, SECTION).select(*SECTION, "row_pos", F.zip_with("cells", "types", display).alias("texts"))
+
+
+def _profile() -> list[Column]:
+    return [F.count("cell").alias("n_values"), F.bit_and(fitting_types(F.col("cell"))).alias("fitting")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest.exports import FILE, SECTION, list_exports
+from fleetvitals.ingest.exports import FILE, list_exports
 from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports, rows_moved
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.operators.evaluation import spread

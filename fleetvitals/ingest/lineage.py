@@ -1,11 +1,16 @@
 """The server, database and collection time behind an export, which a merged section no longer shows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.file_names import export_origin, is_standard_export_name
 from fleetvitals.functions.times import packed_time
-from fleetvitals.ingest.exports import named_fields
+from fleetvitals.ingest.exports import data_records, read_exports
 from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.operators.ordering import top_rows
 
@@ -27,14 +32,23 @@ def trace_exports(exports: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(exports: DataFrame, title: str, **fields: str) -> DataFrame:
-    """The records of each server's or database's latest export of one title, with ``alias=header name``.
+def latest_records(exports: DataFrame, titles: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """The records of each server's or database's latest export of these titles, in one pass.
 
+    Each title maps aliases to its header names; an alias is null for the titles that lack it.
     If the latest export is unreadable it gives nothing; an older one does not stand in for it.
     """
-    candidates = exports.where(F.col("file_name").contains(f"-{title}-"))
-    latest = _latest(_with_origin(candidates).where(F.col("title") == title))
-    return named_fields(latest, *DATABASE, **fields)
+    aliases = list(dict.fromkeys(alias for fields in titles.values() for alias in fields))
+    candidates = exports.where(reduce(or_, (F.col("file_name").contains(f"-{title}-") for title in titles)))
+    latest = _latest(_with_origin(candidates).where(F.col("title").isin(list(titles))))
+
+    def wanted(title: str) -> Column:
+        # No column has the empty name, so asking for it gives null.
+        return F.when(F.col("title") == title, string_array([titles[title].get(alias, "") for alias in aliases]))
+
+    records = data_records(read_exports(latest, F.coalesce(*map(wanted, titles))), *DATABASE, "title")
+    cells = (F.get("cells", index).alias(alias) for index, alias in enumerate(aliases))
+    return records.select(*DATABASE, "title", *cells)
 
 
 def _with_origin(exports: DataFrame) -> DataFrame:

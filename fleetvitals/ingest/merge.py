@@ -52,6 +52,12 @@ def section_layouts(manifest: DataFrame) -> DataFrame:
     )
 
 
+def in_sheet_order(sections: DataFrame) -> DataFrame:
+    """Stored section layouts with ``section_pos``, which counts an instance's sections from 1 by their first file."""
+    slices = text_slices(sections, ["instance_name"], "first_file")
+    return running_totals(sections, ["instance_name"], ["first_file"], slices, {"section_pos": F.lit(1)})
+
+
 def place_files(manifest: DataFrame) -> DataFrame:
     """Per readable file: how many rows of its section precede it, and that section's merged ``columns``."""
     files = readable(manifest).select(*FILE, "section", "n_rows")
@@ -59,7 +65,7 @@ def place_files(manifest: DataFrame) -> DataFrame:
     return (
         running_totals(files, SECTION, ["file_name"], slices, {"rows_so_far": F.col("n_rows")})
         .join(section_layouts(manifest).select(*SECTION, "columns"), SECTION)
-        .select(*FILE, "section", (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"), "columns")
+        .select(*FILE, "section", (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"), "n_rows", "columns")
     )
 
 

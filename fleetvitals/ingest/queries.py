@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.ingest import catalog, exports, lineage, quality
 from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instances
-from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports
+from fleetvitals.ingest.merge import build_manifest, in_sheet_order, place_files, rows_from_exports, section_layouts
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.ingest.typed_sections import BACKUP_FIELDS, BACKUP_SECTION, load_section
 from fleetvitals.plans.shipped import ROW_CAP
@@ -52,6 +52,19 @@ def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.drop("file_bytes")
 
 
+def group_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the consolidation: each instance's sections in order, with their files, rows and columns."""
+    sections = in_sheet_order(stage(section_layouts(_checked(spark, data_dir)), "sections"))
+    return sections.select(*exports.SECTION, "section_pos", "n_files", "n_rows", F.col("columns").alias("column_names"))
+
+
+def row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each export takes up in its merged section, to trace a row of a report back to its file."""
+    placement = place_files(stage(build_manifest(_listed(spark, data_dir)), "manifest")).where("n_rows > 0")
+    first, last = F.col("rows_before") + 1, F.col("rows_before") + F.col("n_rows")
+    return placement.select(*exports.SECTION, "file_name", first.alias("first_row_pos"), last.alias("last_row_pos"))
+
+
 def consolidate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the whole fleet, and return the stored sections with their header rows."""
     return _consolidated(spark, data_dir).grid()
@@ -68,7 +81,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the catalog of merged columns, typed per instance and across the fleet."""
-    columns = catalog.column_catalog(_consolidated(spark, data_dir).sections())
+    columns = catalog.column_catalog(_listed(spark, data_dir))
     return write_table(columns, scratch_folder(spark, "column-catalog"))
 
 

@@ -20,9 +20,7 @@ from fleetvitals.functions.file_names import DATASET_SUFFIX
 from fleetvitals.functions.values import read_as
 from fleetvitals.ingest.catalog import describe_sections
 from fleetvitals.ingest.exports import FILE, SECTION
-from fleetvitals.ingest.merge import DELETED, section_layouts
-from fleetvitals.operators.ordering import running_totals
-from fleetvitals.operators.slicing import text_slices
+from fleetvitals.ingest.merge import DELETED, in_sheet_order, section_layouts
 from fleetvitals.sources.revisions import RevisionLog, without_superseded
 
 # A typed section becomes a DataFrame schema, so its width is checked. No spreadsheet has more columns.
@@ -83,9 +81,7 @@ class DatasetStore:
 
     def contents(self) -> DataFrame:
         """The table of contents: each dataset's sections in the order of their first file, with their sizes."""
-        sections = self.sections()
-        slices = text_slices(sections, ["instance_name"], "first_file")
-        numbered = running_totals(sections, ["instance_name"], ["first_file"], slices, {"section_pos": F.lit(1)})
+        numbered = in_sheet_order(self.sections())
         sizes = self.rows().groupBy(*SECTION).agg(F.sum(F.length(F.array_join("cells", ""))).alias("n_chars"))
         return numbered.join(sizes, SECTION, "left").select(
             "dataset_name",

@@ -35,7 +35,8 @@ def learn_baselines(cpu_samples: DataFrame, min_readings: int = 30) -> DataFrame
 def flag_anomalies(cpu_samples: DataFrame, baselines: DataFrame, max_score: float = 6.0) -> DataFrame:
     """The later readings that lie more than ``max_score`` spreads above their server's usual level."""
     score = (F.col("sql_cpu") - F.col("usual_cpu")) / F.col("spread")
+    later = valid_samples(cpu_samples).join(baselines, "server_name").where("event_time > trained_until")
     # The score rises with the value, so normal samples can be dropped before repeats are merged.
-    high = valid_samples(cpu_samples).join(baselines, "server_name").where("event_time > trained_until").where(score > max_score)
+    high = later.where(score > max_score)
     merged = high.groupBy("server_name", "event_time", "usual_cpu", "spread").agg(F.max("sql_cpu").alias("sql_cpu"))
     return merged.select("server_name", "event_time", "sql_cpu", "usual_cpu", "spread", score.alias("score"))

@@ -1,9 +1,10 @@
 """Suggest the section of a renamed export from its header, as learned from exports with standard names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import is_standard_export_name
+from fleetvitals.functions.values import without_rounding_noise
 from fleetvitals.ingest.exports import readable
 from fleetvitals.sources.storage import stage
 
@@ -11,30 +12,37 @@ from fleetvitals.sources.storage import stage
 def guess_sections(checked: DataFrame) -> DataFrame:
     """For each readable export without a standard name: the section its name implies, and the one its header does.
 
-    A set of header names that was seen in training gets its most frequent section. For any other set, each
-    name votes for its own most frequent section, as strongly as it is tied to that section.
+    A set of header names that was seen in training gets its most frequent section. Any other set is voted on.
     """
-    labelled = is_standard_export_name(F.col("file_name")).alias("is_labelled")
-    files = stage(readable(checked).select("file_id", "section", F.sort_array("header").alias("names"), labelled), "headers")
+    names, is_labelled = F.sort_array("header").alias("names"), is_standard_export_name(F.col("file_name"))
+    files = stage(readable(checked).select("file_id", "section", names, is_labelled.alias("is_labelled")), "headers")
     seen = files.where("is_labelled").groupBy("names", "section").agg(F.count("*").alias("weight"))
-    renamed = files.where("NOT is_labelled")
-
-    weightiest = F.min_by("section", F.struct(-F.col("weight"), "section"))
-    name_uses = seen.withColumn("name", F.explode("names")).groupBy("name", "section").agg(F.sum("weight").alias("weight"))
-    votes = name_uses.groupBy("name").agg(weightiest.alias("section"), (F.max("weight") / F.sum("weight")).alias("vote"))
-    by_vote = (
-        renamed.select("names")
-        .distinct()
-        .withColumn("name", F.explode("names"))
+    renamed = files.where("NOT is_labelled").withColumnRenamed("section", "named_section")
+    return (
+        renamed.join(seen.groupBy("names").agg(_weightiest_section().alias("by_set")), "names", "left")
+        .join(_vote(seen, renamed.select("names").distinct()), "names", "left")
+        .select("file_id", "named_section", F.coalesce("by_set", "by_vote").alias("guessed_section"))
+    )
+
+
+def _vote(seen: DataFrame, name_sets: DataFrame) -> DataFrame:
+    """Each name votes for its most frequent section, with the share of its files that this section has."""
+    votes = (
+        seen.withColumn("name", F.explode("names"))
+        .groupBy("name", "section")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("name")
+        .agg(_weightiest_section().alias("section"), (F.max("weight") / F.sum("weight")).alias("vote"))
+    )
+    return (
+        name_sets.withColumn("name", F.explode("names"))
         .join(votes, "name")
         .groupBy("names", "section")
-        .agg(F.round(F.sum("vote"), 9).alias("weight"))
+        .agg(without_rounding_noise(F.sum("vote")).alias("weight"))
         .groupBy("names")
-        .agg(weightiest.alias("by_vote"))
-    )
-    by_set = seen.groupBy("names").agg(weightiest.alias("by_set"))
-    return (
-        renamed.join(by_set, "names", "left")
-        .join(by_vote, "names", "left")
-        .select("file_id", F.col("section").alias("named_section"), F.coalesce("by_set", "by_vote").alias("guessed_section"))
+        .agg(_weightiest_section().alias("by_vote"))
     )
+
+
+def _weightiest_section() -> Column:
+    return F.min_by("section", F.struct(-F.col("weight"), "section"))

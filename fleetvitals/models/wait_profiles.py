@@ -20,7 +20,7 @@ _FEATURE_TYPES = 128
 
 
 def cluster_workbooks(sheet_rows: DataFrame, n_clusters: int = 4, seed: int = 7) -> DataFrame:
-    """Each workbook's ``cluster_id``, the smallest workbook in its cluster, and its ``distance`` to the mean profile."""
+    """Each workbook's ``cluster_id``, the smallest workbook in its cluster, and ``distance`` to the cluster's mean."""
     waits = with_group_totals(wait_times(sheet_rows), ["workbook_id"], total=F.sum("wait_seconds"))
     share = F.col("wait_seconds") / F.col("total")
     shares = stage(waits.select("workbook_id", "wait_type", share.alias("share")), "wait-shares")
@@ -56,7 +56,8 @@ def _assign(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
 
     # K-means may leave a cluster empty. Giving it a profile from the largest never increases the squared error.
     for unused in range(n_clusters, 2 * n_clusters):
-        clusters = assigned.groupBy("cluster").agg(F.count("*").alias("size"), F.min("profile").alias("member")).collect()
+        sizes = assigned.groupBy("cluster").agg(F.count("*").alias("size"), F.min("profile").alias("member"))
+        clusters = sizes.collect()
         if len(clusters) == n_clusters:
             break
         moves = F.col("profile") == max(clusters, key=lambda cluster: cluster.size).member

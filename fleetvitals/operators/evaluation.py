@@ -1,7 +1,8 @@
 """Control over where, when and how often costly work is done."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Their lineage stays, so lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Let every core share CPU-heavy work on a scan with few splits. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.arrays import literal_array
 from fleetvitals.sources.storage import stage
 
 CROWDED_ABOVE = 8
@@ -34,8 +35,7 @@ class Graph:
 
     @classmethod
     def through_keys(cls, offers: DataFrame, uses: DataFrame) -> "Graph":
-        """Build the graph from ``offers`` (source, key) and ``uses`` (target, key)."""
-        offers = stage(offers.distinct(), "offers")
+        """Build the graph from stored, distinct ``offers`` (source, key) and ``uses`` (target, key)."""
         crowded = offers.groupBy("key").count().where(F.col("count") > CROWDED_ABOVE)
         unit = F.lit(1).alias("weight")
 
@@ -129,7 +129,8 @@ def page_rank(graph: Graph, nodes: DataFrame, iterations: int, damping: float) -
         still_there = sum(amount * totals.get(age, 0.0) for age, amount in enumerate(added, start=1))
         added.insert(0, (1 - still_there) / totals.get(0, 1.0))
 
-    scores = spread.groupBy("node").agg(F.sum(F.col("value") * F.lit(added)[F.col("step")]).alias("score"))
+    weight = literal_array(added, "double")[F.col("step")]
+    scores = spread.groupBy("node").agg(F.sum(F.col("value") * weight).alias("score"))
     in_degrees = graph.sum_from_sources(nodes.withColumn("value", F.lit(1))).toDF("node", "in_degree")
     return scores.join(in_degrees, "node", "left").fillna({"in_degree": 0}).select("node", "in_degree", "score")
 

@@ -83,7 +83,7 @@ def leading_rows(sheet_rows: DataFrame, limit: int) -> DataFrame:
 
 
 def numbered_rows(sheet_rows: DataFrame, limits: Mapping[str, int | None]) -> tuple[DataFrame, Slicing]:
-    """The header (``pos`` 0) and data rows (``pos`` from 1, without gaps) of the sheets in ``limits``, and their slicing.
+    """The sheets in ``limits`` with ``pos``, which is 0 for the header and has no gaps, and their slicing.
 
     A limit says how many data rows are needed at least, and None that all are. Sheets with a low limit
     are cut before the shuffle; the others are numbered in slices.

@@ -54,7 +54,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _share_of(count: Column, share: Fraction) -> Column:
     """``count * share`` rounded up, in integer arithmetic."""
-    return F.call_function("div", count.cast("long") * share.numerator + share.denominator - 1, F.lit(share.denominator))
+    numerator = count.cast("long") * share.numerator + share.denominator - 1
+    return F.call_function("div", numerator, F.lit(share.denominator))
 
 
 def _rarest_first(sets: DataFrame) -> Column:
@@ -67,7 +68,9 @@ def _rarest_first(sets: DataFrame) -> Column:
     return F.sort_array(F.transform("words", sort_key))["token"]
 
 
-def _signatures(ordered: DataFrame, least_shared: Column, least_smaller_size: Column, min_triple_size: int) -> DataFrame:
+def _signatures(
+    ordered: DataFrame, least_shared: Column, least_smaller_size: Column, min_triple_size: int
+) -> DataFrame:
     """(signature, id, size) for pairs whose smaller set has from ``least_smaller_size`` to ``size`` words."""
     size = F.col("size")
     spare = (size - least_shared).cast("int")

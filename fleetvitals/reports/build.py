@@ -1,195 +1,120 @@
-"""The report job: fill every template that has a workbook, and store the results.
-
-A run stores five tables in its output folder, replacing those of an earlier run:
-
-    templates/  every template with its report name and workbook, or the reason it was skipped
-    blocks/     each report's paragraphs and tables in document order, with the charts they hold
-    cells/      the text grid of every table that some report shows
-    slices/     the slices of every chart
-    outcomes/   what became of each spec in each report
-
-Many templates can share a workbook, so cells and slices are stored once per workbook and spec.
-``StoredReports`` joins them to the blocks that show them.
-"""
+"""The report job: fill templates with the tables and charts of their workbooks, and store the results."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.evaluation import side_by_side
-from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, charts_in, tables_in
 from fleetvitals.reports import pairing, placement
 from fleetvitals.reports.charts import pie_slices
+from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.resolution import ITEM, resolve
+from fleetvitals.reports.stored import COMPLETION_MARK, StoredReports
 from fleetvitals.reports.tables import table_grids
-from fleetvitals.sources.storage import exists, stage, touch, write_table
-from fleetvitals.sources.tables import read_table
-
-# Lies in the table that a run replaces first, so it vanishes as soon as a new run starts.
-_COMPLETION_MARK = "templates/_COMPLETE"
+from fleetvitals.sources.storage import scratch_folder, stage, touch, write_table
 
 
 class Layout(Enum):
-    """How tables enter the text."""
+    """How tables enter the text: in place of their paragraph, with charts and date, or just appended to it."""
 
     REPLACE = "replace"
     APPEND = "append"
 
 
 @dataclass(frozen=True)
-class Templates:
-    """A folder of templates: the ``template_files`` listing and their ``template_runs``."""
-
-    files: DataFrame
-    runs: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Templates":
-        """The two tables of a data folder."""
-        return cls(read_table(spark, data_dir, "template_files"), read_table(spark, data_dir, "template_runs"))
-
-
-@dataclass(frozen=True)
-class Workbooks:
-    """A folder of workbooks: the ``workbook_files`` listing and their ``sheet_rows``."""
-
-    files: DataFrame
-    sheet_rows: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Workbooks":
-        """The two tables of a data folder."""
-        return cls(read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "sheet_rows"))
-
-
-@dataclass(frozen=True)
-class Draft:
+class _Draft:
     """Reports whose tables have been placed and whose charts have been worked out."""
 
-    specs: Sequence[Spec]
-    templates: DataFrame
     resolved: DataFrame
     blocks: DataFrame
     slices: DataFrame
 
-    def finished_blocks(self) -> DataFrame:
-        """The blocks with the charts placed as well."""
-        return placement.place_charts(self.blocks, self.slices, self.specs) if charts_in(self.specs) else self.blocks
-
 
 @dataclass(frozen=True)
-class StoredReports:
-    """The tables of one run. Filter any of the views by ``report_name`` for a single report."""
+class ReportJob:
+    """One mapping applied to templates and workbooks on a given day.
 
-    templates: DataFrame
-    blocks: DataFrame
-    cells: DataFrame
-    slices: DataFrame
-    outcomes: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "StoredReports":
-        """Open the output of a finished run."""
-        if not exists(spark, f"{folder}/{_COMPLETION_MARK}"):
-            raise FileNotFoundError(f"{folder} holds no complete reports; run the report job.")
-        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
-
-    def skipped_templates(self) -> DataFrame:
-        """The templates that got no report, with the reason."""
-        return pairing.skipped(self.templates)
-
-    def failed_specs(self) -> DataFrame:
-        """The specs that did not work for a report's workbook."""
-        return self.outcomes.where(F.col("outcome").isin("empty_spec", "no_sheet", "bad_index"))
-
-    def shown_cells(self) -> DataFrame:
-        """Every cell of every table at each place where a report shows it."""
-        places = self.blocks.where(F.col("table").isNotNull()).select(
-            "template_id", "report_name", "block_pos", "sub_pos", "workbook_id", "table.spec_id", "table.placeholder"
-        )
-        return fan_out_join(self.cells, places, ITEM, ["row_pos", "col_pos"])
-
-    def shown_slices(self) -> DataFrame:
-        """Every slice of every chart at the paragraph where a report shows it."""
-        places = self.blocks.select("template_id", "report_name", "block_pos", "workbook_id", F.inline("charts"))
-        return fan_out_join(self.slices, places, ITEM, ["pos"])
-
-    def outcome_sizes(self) -> DataFrame:
-        """The outcomes with ``n_items``, the number of cells or slices that the spec put into the report."""
-        sizes = self.cells.select(*ITEM).union(self.slices.select(*ITEM)).groupBy(*ITEM).count()
-        n_items = F.col("n_placed") * F.coalesce("count", F.lit(0))
-        return self.outcomes.join(sizes, ITEM, "left").withColumn("n_items", n_items).drop("count")
-
-
-def build_reports(
-    templates: Templates,
-    workbooks: Workbooks,
-    specs: Sequence[Spec],
-    run_date: date,
-    output_folder: str,
-    layout: Layout = Layout.REPLACE,
-    only: tuple[str, str] | None = None,
-) -> StoredReports:
-    """Build a report for every template whose name points to a workbook.
-
-    ``only`` names one template and one workbook to pair instead. A spec that fails for a workbook is
-    recorded in the outcomes and stops neither the other specs nor the other reports.
+    A run replaces the reports of an earlier one in the same folder. A spec that fails for a workbook
+    is recorded in the outcomes, and stops neither the other specs nor the other reports.
     """
-    spark = templates.files.sparkSession
-    draft = draft_reports(templates, workbooks, specs, run_date, output_folder, layout, only)
-
-    def write_text() -> tuple[DataFrame, DataFrame]:
-        in_document_order = draft.finished_blocks().sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
-        blocks = write_table(in_document_order, f"{output_folder}/blocks")
-        return blocks, write_table(_outcomes(draft, blocks), f"{output_folder}/outcomes")
-
-    def write_cells() -> DataFrame:
-        shown = draft.resolved.join(draft.blocks.select("workbook_id", "table.spec_id").distinct(), ITEM, "left_semi")
-        cells = table_grids(workbooks.sheet_rows, shown, draft.specs)
-        if layout is Layout.REPLACE:
-            cells = cells.withColumn("cell_text", placement.with_date(F.col("cell_text"), run_date))
-        return write_table(cells, f"{output_folder}/cells")
-
-    (blocks, outcomes), cells = side_by_side(spark, write_text, write_cells)
-    touch(spark, f"{output_folder}/{_COMPLETION_MARK}")
-    return StoredReports(draft.templates, blocks, cells, draft.slices, outcomes)
-
-
-def draft_reports(
-    templates: Templates,
-    workbooks: Workbooks,
-    specs: Sequence[Spec],
-    run_date: date,
-    output_folder: str,
-    layout: Layout = Layout.REPLACE,
-    only: tuple[str, str] | None = None,
-) -> Draft:
-    """The first half of ``build_reports``: it settles what goes where, without shaping any table."""
-    spark = templates.files.sparkSession
-    specs = sorted(specs if layout is Layout.REPLACE else tables_in(specs), key=lambda spec: spec.spec_id)
-    listings = templates.files, workbooks.files
-    pairs = pairing.pair_by_name(*listings, *only) if only else pairing.pair_templates(*listings)
-    pairs = write_table(pairs, f"{output_folder}/templates")
-    reports = pairing.paired(pairs)
-    resolved = stage(resolve(reports.select("workbook_id").distinct(), workbooks.sheet_rows, specs), "resolved")
-
-    def place_tables() -> DataFrame:
-        if layout is Layout.REPLACE:
-            return stage(placement.replace_with_tables(templates.runs, reports, resolved, specs, run_date), "blocks")
-        return stage(placement.append_tables(templates.runs, reports, resolved, specs), "blocks")
-
-    def write_slices() -> DataFrame:
-        return write_table(pie_slices(workbooks.sheet_rows, resolved, specs), f"{output_folder}/slices")
-
-    return Draft(specs, pairs, resolved, *side_by_side(spark, place_tables, write_slices))
-
-
-def _outcomes(draft: Draft, blocks: DataFrame) -> DataFrame:
+
+    templates: Templates
+    workbooks: Workbooks
+    specs: Sequence[Spec]
+    run_date: date
+    layout: Layout = Layout.REPLACE
+
+    def run(self, output_folder: str) -> StoredReports:
+        """Build a report for every template whose name points to a workbook."""
+        return self._store(pairing.pair_templates(self.templates.files, self.workbooks.files), output_folder)
+
+    def run_one(self, template_name: str, workbook_name: str, output_folder: str) -> StoredReports:
+        """Build the report of one template from one workbook, whatever their names."""
+        templates, workbooks = self.templates.named(template_name), self.workbooks.named(workbook_name)
+        narrowed = replace(self, templates=templates, workbooks=workbooks)
+        return narrowed._store(pairing.pair_directly(templates.files, workbooks.files), output_folder)
+
+    def preview(self) -> DataFrame:
+        """The blocks that ``run`` would store, without shaping any table."""
+        pairs = stage(pairing.pair_templates(self.templates.files, self.workbooks.files), "pairs")
+        draft = self._draft(pairing.paired(pairs), scratch_folder(pairs.sparkSession, "slices"))
+        return stage(self._with_charts(draft), "blocks")
+
+    @property
+    def _specs(self) -> list[Spec]:
+        used = self.specs if self.layout is Layout.REPLACE else tables_in(self.specs)
+        return sorted(used, key=lambda spec: spec.spec_id)
+
+    def _store(self, pairs: DataFrame, folder: str) -> StoredReports:
+        pairs = write_table(pairs, f"{folder}/templates")
+        reports = pairing.paired(pairs)
+        draft = self._draft(reports, f"{folder}/slices")
+
+        def write_text() -> tuple[DataFrame, DataFrame]:
+            blocks = self._with_charts(draft).sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
+            blocks = write_table(blocks, f"{folder}/blocks")
+            return blocks, write_table(_outcomes(reports, draft, blocks), f"{folder}/outcomes")
+
+        def write_cells() -> DataFrame:
+            return write_table(self._cells(draft), f"{folder}/cells")
+
+        (blocks, outcomes), cells = side_by_side(pairs.sparkSession, write_text, write_cells)
+        touch(pairs.sparkSession, f"{folder}/{COMPLETION_MARK}")
+        return StoredReports(pairs, blocks, cells, draft.slices, outcomes)
+
+    def _draft(self, reports: DataFrame, slices_path: str) -> _Draft:
+        sheet_rows = self.workbooks.sheet_rows
+        resolved = stage(resolve(reports.select("workbook_id").distinct(), sheet_rows, self._specs), "resolved")
+
+        def place_tables() -> DataFrame:
+            inputs = self.templates.runs, reports, resolved, self._specs
+            if self.layout is Layout.REPLACE:
+                return stage(placement.replace_with_tables(*inputs, self.run_date), "blocks")
+            return stage(placement.append_tables(*inputs), "blocks")
+
+        def write_slices() -> DataFrame:
+            return write_table(pie_slices(sheet_rows, resolved, self._specs), slices_path)
+
+        return _Draft(resolved, *side_by_side(reports.sparkSession, place_tables, write_slices))
+
+    def _with_charts(self, draft: _Draft) -> DataFrame:
+        charts = charts_in(self._specs)
+        return placement.place_charts(draft.blocks, draft.slices, charts) if charts else draft.blocks
+
+    def _cells(self, draft: _Draft) -> DataFrame:
+        placed = draft.blocks.select("workbook_id", "table.spec_id").distinct()
+        cells = table_grids(self.workbooks.sheet_rows, draft.resolved.join(placed, ITEM, "left_semi"), self._specs)
+        if self.layout is Layout.APPEND:
+            return cells
+        return cells.withColumn("cell_text", placement.with_date(F.col("cell_text"), self.run_date))
+
+
+def _outcomes(reports: DataFrame, draft: _Draft, blocks: DataFrame) -> DataFrame:
     placed = F.array_compact(F.array_append("charts.spec_id", F.col("table.spec_id")))
     uses = (
         blocks.select("template_id", placed.alias("placed"), "mentions")
@@ -208,7 +133,7 @@ def _outcomes(draft: Draft, blocks: DataFrame) -> DataFrame:
     return (
         draft.resolved.where(F.col("placeholder") != DATE_PLACEHOLDER)
         .join(drawn, ITEM, "left")
-        .join(pairing.paired(draft.templates), "workbook_id")
+        .join(reports, "workbook_id")
         .join(uses, ["template_id", "spec_id"], "left")
         .select(
             "template_id",

@@ -44,6 +44,14 @@ def pie_slices(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]
     return pie(_points(rows, resolved).where("is_shown"), ITEM, slicing)
 
 
+def pie_inputs(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+    """The label and value of every row within a chart's limit, and whether it is drawn. Junk values count as 0."""
+    rows, _ = numbered_rows(sheet_rows, rows_needed(charts_in(specs)))
+    verdict = F.when(is_drawable(), "drawn").when(F.col("slice_value") > 0, "no_label").otherwise("not_positive")
+    value = F.coalesce("slice_value", F.lit(0.0)).alias("slice_value")
+    return _points(rows, resolved).where("is_shown").select(*ITEM, "pos", "label", value, verdict.alias("verdict"))
+
+
 def pie_coverage(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
     """Per working chart: whether it comes out empty, and what share of its sheet's drawable data it shows."""
     rows, _ = numbered_rows(sheet_rows, dict.fromkeys(sheets_used(charts_in(specs))))

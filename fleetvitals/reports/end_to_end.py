@@ -12,7 +12,9 @@ from fleetvitals.ingest.consolidate import consolidate
 from fleetvitals.ingest.exports import SECTION
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.plans.specs import Spec, rows_needed
-from fleetvitals.reports.build import StoredReports, Templates, Workbooks, build_reports
+from fleetvitals.reports.build import ReportJob
+from fleetvitals.reports.inputs import Templates, Workbooks
+from fleetvitals.reports.stored import StoredReports
 from fleetvitals.sources.storage import stage
 
 
@@ -31,7 +33,7 @@ def run_health_check(
     store = DatasetStore(files.sparkSession, f"{output_folder}/datasets")
     if not resume or store.revision() < 0:
         consolidate(files, store.folder)
-    return build_reports(templates, as_workbooks(store, specs), specs, run_date, f"{output_folder}/reports")
+    return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(f"{output_folder}/reports")
 
 
 def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:

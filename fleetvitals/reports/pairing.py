@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import (
+    LOCK_FILE_PREFIX,
     TEMPLATE_EXTENSION,
     WORKBOOK_EXTENSION,
     contained_keywords,
@@ -51,25 +52,41 @@ def pair_templates(template_files: DataFrame, workbook_files: DataFrame) -> Data
     return templates.join(offers, "keyword", "left").withColumn("reason", reason)
 
 
-def pair_by_name(template_files: DataFrame, workbook_files: DataFrame, template: str, workbook: str) -> DataFrame:
-    """The pairing of one named template with one named workbook, in the shape that ``pair_templates`` gives."""
-    key = F.lit(None).cast("string").alias("keyword")
-    named_template = template_files.where(F.col("file_name") == template)
-    named_workbook = workbook_files.where(F.col("file_name") == workbook).select("workbook_id")
-    for name, listing in ((template, named_template), (workbook, named_workbook)):
-        if listing.isEmpty():
-            raise FileNotFoundError(f"No file named {name!r}.")
-    return named_template.select(
-        key,
+def pair_directly(template_file: DataFrame, workbook_file: DataFrame) -> DataFrame:
+    """Pair listings of one file each, whatever their names, in the shape that ``pair_templates`` gives."""
+    nothing = F.lit(None).cast("string")
+    return template_file.select(
+        nothing.alias("keyword"),
         "template_id",
         F.col("file_name").alias("report_name"),
-        named_workbook.scalar().alias("workbook_id"),
-        F.lit(workbook).alias("workbook_name"),
+        workbook_file.select("workbook_id").scalar().alias("workbook_id"),
+        workbook_file.select("file_name").scalar().alias("workbook_name"),
         F.lit(1).cast("long").alias("n_candidates"),
-        F.lit(None).cast("string").alias("reason"),
+        nothing.alias("reason"),
     )
 
 
+def file_usage(template_files: DataFrame, workbook_files: DataFrame) -> DataFrame:
+    """Every file of both listings with its ``status`` and the number of reports that it goes into.
+
+    An eligible workbook without reports belongs to an instance that nobody is told about.
+    """
+    reports = paired(pair_templates(template_files, workbook_files))
+
+    def usage(files: DataFrame, kind: str, extension: str) -> DataFrame:
+        name, key = F.col("file_name"), f"{kind}_id"
+        status = F.when(is_document(name, extension), "eligible").when(name.startswith(LOCK_FILE_PREFIX), "lock_file")
+        return files.join(reports.groupBy(key).count(), key, "left").select(
+            F.lit(kind).alias("kind"),
+            name,
+            status.otherwise("other_extension").alias("status"),
+            F.coalesce("count", F.lit(0)).alias("n_reports"),
+        )
+
+    templates = usage(template_files, "template", TEMPLATE_EXTENSION)
+    return templates.union(usage(workbook_files, "workbook", WORKBOOK_EXTENSION))
+
+
 def paired(pairing: DataFrame) -> DataFrame:
     """The templates that get a report: (template_id, report_name, workbook_id)."""
     return pairing.where(F.col("reason").isNull()).select("template_id", "report_name", "workbook_id")

@@ -18,7 +18,7 @@ from fleetvitals.functions.arrays import bind
 from fleetvitals.functions.text import occurrences
 from fleetvitals.operators.evaluation import spread_by
 from fleetvitals.operators.ordering import top_rows
-from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, charts_in, specs_literal
+from fleetvitals.plans.specs import DATE_PLACEHOLDER, ChartSpec, Spec, specs_literal
 from fleetvitals.reports.resolution import working
 
 PARAGRAPH = ["template_id", "doc_region", "block_pos"]
@@ -50,7 +50,9 @@ def replace_with_tables(
     return _blocks(paragraphs.withColumns({"table": F.get(held, 0), "sub_pos": F.lit(0)}), text)
 
 
-def append_tables(template_runs: DataFrame, reports: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+def append_tables(
+    template_runs: DataFrame, reports: DataFrame, resolved: DataFrame, specs: Sequence[Spec]
+) -> DataFrame:
     """The basic layout: a paragraph loses the placeholder and the table follows it. No charts, no date.
 
     Each table goes directly after the paragraph, so several end up in falling spec order.
@@ -72,21 +74,21 @@ def append_tables(template_runs: DataFrame, reports: DataFrame, resolved: DataFr
     return _blocks(blocks, F.when(F.col("sub_pos") == 0, F.col("filled.text")))
 
 
-def place_charts(blocks: DataFrame, slices: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+def place_charts(blocks: DataFrame, slices: DataFrame, specs: Sequence[ChartSpec]) -> DataFrame:
     """Give each chart with slices to the first paragraph that still holds its placeholder, in spec order.
 
     Removing one placeholder can destroy or complete another, so the charts of a report go in one
     after the other. Each changes a single paragraph; with n charts, only the first n paragraphs that
     hold a placeholder can ever receive it. Those few are folded over, however long the template is.
     """
-    charts, n_charts = specs_literal(charts_in(specs)), len(charts_in(specs))
+    charts = specs_literal(specs)
     candidates = (
         blocks.where(_in_body())
         .select("template_id", "workbook_id", "block_pos", "block_text", "charts", F.inline(charts))
         .where(F.col("block_text").contains(F.col("placeholder")))
     )
     holders = (
-        top_rows(candidates, ["template_id", "spec_id"], ["block_pos"], n_charts, "place")
+        top_rows(candidates, ["template_id", "spec_id"], ["block_pos"], len(specs), "place")
         .groupBy("template_id", "workbook_id")
         .agg(F.sort_array(F.collect_set(F.struct("block_pos", "block_text", "charts"))).alias("holders"))
     )
@@ -128,7 +130,9 @@ def _paragraphs(
         .groupBy("workbook_id")
         .agg(F.sort_array(F.collect_list(F.struct("spec_id", "placeholder", "n_rows"))).alias("tables"))
     )
-    mentioned = F.filter(specs_literal(specs), lambda spec: _in_body() & F.col("original").contains(spec["placeholder"]))
+    mentioned = F.filter(
+        specs_literal(specs), lambda spec: _in_body() & F.col("original").contains(spec["placeholder"])
+    )
     return texts.select(*PARAGRAPH, "text", mentioned["spec_id"].alias("mentions")).join(
         reports.join(tables, "workbook_id", "left"), "template_id"
     )

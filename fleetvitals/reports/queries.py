@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from fleetvitals.plans import shipped
 from fleetvitals.plans.specs import Spec, charts_in, load_specs, tables_in
 from fleetvitals.reports import audit, charts, pairing, placement, tables
-from fleetvitals.reports.build import Layout, StoredReports, Templates, Workbooks, build_reports, draft_reports
+from fleetvitals.reports.build import Layout, ReportJob
 from fleetvitals.reports.end_to_end import run_health_check
+from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.placement import PARAGRAPH
 from fleetvitals.reports.resolution import ITEM, resolve
+from fleetvitals.reports.stored import StoredReports
 from fleetvitals.reports.typed_views import capped_chart, capped_table, volume_properties
 from fleetvitals.sources.storage import scratch_folder, stage
 from fleetvitals.sources.tables import read_spread, read_table
@@ -40,9 +42,13 @@ def _resolved(spark: SparkSession, data_dir: str, specs: Sequence[Spec]) -> Data
     return resolve(workbooks, _sheet_rows(spark, data_dir), specs)
 
 
-def _reports(spark: SparkSession, data_dir: str, specs: Sequence[Spec], layout: Layout = Layout.REPLACE) -> StoredReports:
+def _job(spark: SparkSession, data_dir: str, mapping_name: str, layout: Layout = Layout.REPLACE) -> ReportJob:
     inputs = Templates.read(spark, data_dir), Workbooks.read(spark, data_dir)
-    return build_reports(*inputs, specs, RUN_TIME, scratch_folder(spark, "reports"), layout)
+    return ReportJob(*inputs, _specs(spark, data_dir, mapping_name), RUN_TIME, layout)
+
+
+def _reports(spark: SparkSession, data_dir: str, mapping_name: str, layout: Layout = Layout.REPLACE) -> StoredReports:
+    return _job(spark, data_dir, mapping_name, layout).run(scratch_folder(spark, "reports"))
 
 
 def _table_columns() -> list:
@@ -51,37 +57,48 @@ def _table_columns() -> list:
 
 def fleet_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full report, with tables, charts and date, for every template, and return its paragraphs."""
-    blocks = _reports(spark, data_dir, _specs(spark, data_dir, "full")).blocks
+    blocks = _reports(spark, data_dir, "full").blocks
     placed_charts = F.col("charts.placeholder").alias("charts")
     return blocks.select(*PARAGRAPH, "workbook_id", "block_text", *_table_columns(), placed_charts)
 
 
 def basic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the basic report for every template, and return its paragraphs and the tables after them."""
-    blocks = _reports(spark, data_dir, _specs(spark, data_dir, "basic"), Layout.APPEND).blocks
+    blocks = _reports(spark, data_dir, "basic", Layout.APPEND).blocks
     return blocks.select(*PARAGRAPH, "sub_pos", "workbook_id", "block_text", *_table_columns())
 
 
 def custom_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build reports with the mapping 'custom', and return what became of every spec in every report."""
-    outcomes = _reports(spark, data_dir, _specs(spark, data_dir, "custom")).outcome_sizes()
+    outcomes = _reports(spark, data_dir, "custom").outcome_sizes()
     return outcomes.select("template_id", "spec_id", "workbook_id", "outcome", "n_placed", "n_items")
 
 
 def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw exports to full reports, and return every table cell that they show."""
-    inputs = read_spread(spark, data_dir, "export_files"), Templates.read(spark, data_dir), _specs(spark, data_dir, "full")
-    cells = run_health_check(*inputs, RUN_TIME, scratch_folder(spark, "health-check")).shown_cells()
+    files, templates = read_spread(spark, data_dir, "export_files"), Templates.read(spark, data_dir)
+    specs = _specs(spark, data_dir, "full")
+    cells = run_health_check(files, templates, specs, RUN_TIME, scratch_folder(spark, "health-check")).shown_cells()
     instance = F.col("workbook_id").alias("instance_name")
     return cells.select("template_id", "block_pos", "row_pos", "col_pos", instance, "placeholder", "cell_text")
 
 
+def place_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the full reports, and return every table cell at the paragraph that shows it."""
+    cells = _reports(spark, data_dir, "full").shown_cells()
+    return cells.select("report_name", "block_pos", "placeholder", "row_pos", "col_pos", "cell_text")
+
+
+def place_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the full reports, and return every chart slice at the paragraph that shows it."""
+    slices = _reports(spark, data_dir, "full").shown_slices()
+    return slices.select("report_name", "block_pos", "placeholder", "pos", "title", "label", "slice_value", "share")
+
+
 def unfilled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placeholders still visible in the full reports, with the cause."""
-    specs = _specs(spark, data_dir, "full")
-    inputs = Templates.read(spark, data_dir), Workbooks.read(spark, data_dir)
-    draft = draft_reports(*inputs, specs, RUN_TIME, scratch_folder(spark, "draft"))
-    return audit.leftover_tokens(stage(draft.finished_blocks(), "blocks"), specs)
+    job = _job(spark, data_dir, "full")
+    return audit.leftover_tokens(job.preview(), job.specs)
 
 
 def misplaced_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +116,13 @@ def unmatched_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.skipped(_pairing(spark, data_dir))
 
 
+def eligible_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file in the template and workbook folders: whether the report job considers it, and in how many reports."""
+    return pairing.file_usage(
+        read_table(spark, data_dir, "template_files"), read_table(spark, data_dir, "workbook_files")
+    )
+
+
 def substitute_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of all templates with the run date stamped in."""
     return placement.stamp_date(read_table(spark, data_dir, "template_runs"), RUN_TIME)
@@ -122,6 +146,18 @@ def transpose_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.transposed_grids(_sheet_rows(spark, data_dir), resolved, specs)
 
 
+def prune_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet rows that transposed tables leave out because of their heading, such as a volume called 'Finance'."""
+    specs = [spec for spec in tables_in(_specs(spark, data_dir)) if spec.transposed]
+    return tables.pruned_columns(_sheet_rows(spark, data_dir), _resolved(spark, data_dir, specs), specs)
+
+
+def label_value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each chart takes from its sheet, with the reason for any that is not drawn."""
+    specs = charts_in(_specs(spark, data_dir))
+    return charts.pie_inputs(_sheet_rows(spark, data_dir), _resolved(spark, data_dir, specs), specs)
+
+
 def chart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pie slices of every chart spec on every workbook, with their shares."""
     specs = charts_in(_specs(spark, data_dir))

@@ -10,12 +10,13 @@ from fleetvitals.operators.sheets import SHEET, sheet_outlines, sheets_named
 from fleetvitals.plans.specs import Spec, sheets_used, specs_literal
 
 ITEM = ["workbook_id", "spec_id"]
+FAILURES = ("empty_spec", "no_sheet", "bad_index")
 
 
 def resolve(workbooks: DataFrame, sheet_rows: DataFrame, specs: Sequence[Spec]) -> DataFrame:
     """One row per distinct ``workbook_id`` in ``workbooks`` and spec.
 
-    ``status`` is 'empty_spec', 'no_sheet', 'bad_index' or 'ok'. If it is 'ok', ``indexes`` and
+    ``status`` is one of the ``FAILURES`` or 'ok'. If it is 'ok', ``indexes`` and
     ``column_names`` give the selection, ``n_rows`` the rows that the result shows below its header, and
     ``n_data_rows`` the rows of the sheet. Only headers and row counts are shuffled for this.
     """

@@ -48,25 +48,38 @@ def plain_grids(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec
 
 
 def transposed_grids(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
-    """Pick columns, flip the table, drop columns with an unusable heading and keep the first rows.
+    """Pick columns, flip the table, drop columns with an unusable heading and keep the first rows."""
+    columns = _flipped(sheet_rows, resolved, specs).where(is_usable_heading(F.col("heading")))
+    return (
+        running_totals(columns, ITEM, ["row_no"], row_slices(sheet_rows, _flipped_sheets(specs)), {"col_pos": F.lit(1)})
+        .select(*ITEM, "col_pos", F.posexplode("column").alias("row_pos", "cell_text"))
+        .select(*ITEM, F.col("row_pos").cast("long"), "col_pos", "cell_text")
+    )
+
+
+def pruned_columns(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+    """The sheet rows that ``transposed_grids`` drops, each with its heading and the reason."""
+    heading = F.col("heading")
+    reason = F.when(heading == NULL_TEXT, "null").when(has_text(heading), "contains_nan").otherwise("blank")
+    dropped = _flipped(sheet_rows, resolved, specs).where(~is_usable_heading(heading))
+    return dropped.select(*ITEM, "row_no", "heading", reason.alias("reason"))
+
 
-    Each sheet row becomes one column of the result on its own, so flipping needs no pivot.
-    """
-    names = sheets_used(spec for spec in tables_in(specs) if spec.transposed)
+def _flipped_sheets(specs: Sequence[Spec]) -> list[str]:
+    return sheets_used(spec for spec in tables_in(specs) if spec.transposed)
+
+
+def _flipped(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+    """Each sheet row as one ``column`` of the transposed table, from its ``heading`` down. No pivot is needed."""
     tables = working(resolved, "transposed").select(*SHEET, "spec_id", "indexes", "n_rows", "n_data_rows")
     texts = F.transform("indexes", lambda index: _cell_text(index, F.col("row_no") == 0))
     column = F.when(F.col("n_data_rows") == 0, F.array_prepend(texts, EMPTY_TRANSPOSE_HEADING)).otherwise(texts)
-    columns = (
-        sheets_named(sheet_rows, names)
+    return (
+        sheets_named(sheet_rows, _flipped_sheets(specs))
         .where(F.col("row_no") >= 0)
         .join(tables, SHEET)
         .select(*SHEET, "spec_id", "row_no", F.slice(column, 1, F.col("n_rows").cast("int") + 1).alias("column"))
-        .where(is_usable_heading(F.get("column", 0)))
-    )
-    return (
-        running_totals(columns, ITEM, ["row_no"], row_slices(sheet_rows, names), {"col_pos": F.lit(1)})
-        .select(*ITEM, "col_pos", F.posexplode("column").alias("row_pos", "cell_text"))
-        .select(*ITEM, F.col("row_pos").cast("long"), "col_pos", "cell_text")
+        .withColumn("heading", F.get("column", 0))
     )
 
 

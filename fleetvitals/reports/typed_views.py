@@ -18,7 +18,9 @@ from fleetvitals.reports.tables import is_usable_heading
 def capped_table(sheet_rows: DataFrame, spec: TableSpec, **types: str) -> DataFrame:
     """The first ``max_rows`` rows of a plain table. Each ``name=type`` describes the next selected column."""
     positions = spec.columns or range(len(types))
-    columns = [read_as(_cell(position), types[name]).alias(name) for name, position in zip(types, positions, strict=True)]
+    columns = [
+        read_as(_cell(position), types[name]).alias(name) for name, position in zip(types, positions, strict=True)
+    ]
     return _first_rows(sheet_rows, spec).select("workbook_id", "pos", *columns)
 
 

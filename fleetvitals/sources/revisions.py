@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.sources.storage import child_names, exists, stage, touch, write_table
+from fleetvitals.operators.evaluation import cached
+from fleetvitals.sources.storage import child_names, exists, touch, write_table
 
 _FOLDER_PREFIX = "revision="
 _MARKER = "_COMPLETE"
@@ -42,12 +43,11 @@ class RevisionLog:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def append(self, revision: int, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` as this revision, unless it is complete already, and return a scan of it."""
+    def append(self, revision: int, rows: DataFrame) -> None:
+        """Add ``rows`` as this revision, unless it is complete already."""
         if not self._is_complete(revision):
             self.write(revision, rows)
             self.mark_complete(revision)
-        return self.read_range(revision, revision).drop("revision")
 
     def write(self, revision: int, rows: DataFrame) -> DataFrame:
         """Write a revision without marking it complete, and return a scan of it."""
@@ -98,10 +98,11 @@ class KeyedTable:
 
     def upsert(self, revision: int, rows: DataFrame) -> None:
         """Replace the rows of every key in ``rows``. Repeating a complete revision does nothing."""
-        if revision > 0 and revision % self._snapshot_every == 0:
-            rows = stage(rows, "upsert")
-            rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
-        self._log.append(revision, rows)
+        if revision == 0 or revision % self._snapshot_every:
+            self._log.append(revision, rows)
+            return
+        with cached(rows):
+            self._log.append(revision, rows.unionByName(self.read().join(rows, self._keys, "left_anti")))
 
 
 def without_superseded(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.ingest.exports import FILE, SECTION, all_records, check_exports, list_exports, read_exports, unreadable
-from fleetvitals.operators.evaluation import side_by_side, spread
+from fleetvitals.operators.evaluation import cached, side_by_side, spread
 from fleetvitals.sources.revisions import KeyedTable, RevisionLog
 from fleetvitals.streaming.jobs import AggregatingJob, StreamJob
 
@@ -43,26 +43,14 @@ class ExportIngestion(StreamJob):
         return source
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        files = read_exports(list_exports(spread(batch))).persist()
-        records = all_records(files, "file_id", *FILE, "section", "modified_at")
-        counts = files.select(
-            *SECTION,
-            F.col("reason").isNull().cast("long").alias("n_files"),
-            F.col("reason").isNotNull().cast("long").alias("n_quarantined"),
-            "n_rows",
-            F.size(F.array_compact(F.flatten("records"))).alias("n_values"),
-            F.sort_array("header").alias("column_names"),
-            F.col("modified_at").alias("newest_file"),
-        )
-        try:
+        with cached(read_exports(list_exports(spread(batch)))) as files:
+            records = all_records(files, "file_id", *FILE, "section", "modified_at")
             side_by_side(
                 files.sparkSession,
                 lambda: self._records.append(batch_id, records.sortWithinPartitions("section", *FILE, "record_no")),
                 lambda: self._quarantine.append(batch_id, unreadable(files, "section", "modified_at")),
             )
-            self._totals.append(batch_id, _summed(counts))
-        finally:
-            files.unpersist()
+            self._totals.append(batch_id, _summed(_file_counts(files)))
 
     def result(self) -> DataFrame:
         """The running totals per instance and section."""
@@ -127,6 +115,18 @@ class ReportReadiness(AggregatingJob):
         )
 
 
+def _file_counts(files: DataFrame) -> DataFrame:
+    return files.select(
+        *SECTION,
+        F.col("reason").isNull().cast("long").alias("n_files"),
+        F.col("reason").isNotNull().cast("long").alias("n_quarantined"),
+        "n_rows",
+        F.size(F.array_compact(F.flatten("records"))).alias("n_values"),
+        F.sort_array("header").alias("column_names"),
+        F.col("modified_at").alias("newest_file"),
+    )
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*SECTION).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),

@@ -4,34 +4,25 @@ Host names are compared without surrounding white space or ASCII case. One workb
 another if one of its own servers is among the other's clients.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import ascii_lower, strip
 from fleetvitals.functions.values import to_number
 from fleetvitals.operators.components import connected_components
-from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.operators.graph import Graph, nearest_goal, page_rank
 from fleetvitals.operators.ordering import with_group_totals
-from fleetvitals.operators.sheets import headers, named_columns, sheets_named
+from fleetvitals.operators.sheets import headers, named_columns_of_sheets, sheets_named
 from fleetvitals.sources.storage import stage
 
 _CONNECTIONS = "Connection Counts by IP Address"
-
-
-def client_hosts(sheet_rows: DataFrame) -> DataFrame:
-    """The distinct (workbook_id, host) of the clients that connect to each workbook's servers."""
-    return _hosts(named_columns(sheet_rows, _CONNECTIONS, name="host_name"), F.col("name"))
-
-
-def own_hosts(sheet_rows: DataFrame) -> DataFrame:
-    """The distinct (workbook_id, host) that each workbook's servers run on."""
-    return _hosts(named_columns(sheet_rows, "Version Info", name="Server Name"), F.substring_index("name", "\\", 1))
-
-
-def dependency_graph(sheet_rows: DataFrame) -> Graph:
-    """An edge from each workbook to every other one that it depends on."""
-    return Graph.through_keys(own_hosts(sheet_rows).toDF("source", "key"), client_hosts(sheet_rows).toDF("target", "key"))
+_VERSION = "Version Info"
+_VOLUMES = "Volume Info"
+_COLUMNS = {
+    _CONNECTIONS: {"client": "host_name"},
+    _VERSION: {"server": "Server Name"},
+    _VOLUMES: {"free_percent": "Space Free %"},
+}
 
 
 def client_groups(sheet_rows: DataFrame) -> DataFrame:
@@ -40,9 +31,11 @@ def client_groups(sheet_rows: DataFrame) -> DataFrame:
     The users of a client are linked to the smallest of them only. That connects the same workbooks
     as linking every pair would, even for a monitoring host that the whole fleet shares.
     """
-    uses = stage(with_group_totals(client_hosts(sheet_rows), ["host"], first_user=F.min("workbook_id")), "clients")
-    components = connected_components(uses.select("workbook_id", "first_user")).toDF("workbook_id", "component")
-    first_uses = uses.where("workbook_id = first_user").groupBy("workbook_id").agg(F.count("*").alias("n_first_uses"))
+    clients = _hosts(_facts(sheet_rows, _CONNECTIONS), "client")
+    first_users = clients.groupBy("host").agg(F.min("workbook_id").alias("first_user"))
+    links = clients.join(first_users, "host").select("workbook_id", "first_user")
+    components = connected_components(links).toDF("workbook_id", "component")
+    first_uses = first_users.groupBy("first_user").count().toDF("workbook_id", "n_first_uses")
     members = (
         headers(sheets_named(sheet_rows, [_CONNECTIONS]))
         .join(components, "workbook_id", "left")
@@ -56,18 +49,34 @@ def client_groups(sheet_rows: DataFrame) -> DataFrame:
 
 def exposed_to_full_disks(sheet_rows: DataFrame, min_free_percent: float = 10) -> DataFrame:
     """The workbooks with a volume below ``min_free_percent``, and all that depend on one, however indirectly."""
-    volumes = named_columns(sheet_rows, "Volume Info", free="Space Free %")
-    at_risk = volumes.where(to_number(F.col("free")) < min_free_percent).select(F.col("workbook_id").alias("node"))
-    return nearest_goal(dependency_graph(sheet_rows), at_risk).toDF("workbook_id", "hops", "source_id")
+    facts = _facts(sheet_rows, _CONNECTIONS, _VERSION, _VOLUMES)
+    at_risk = facts.where(F.col("free_percent") < min_free_percent).select(F.col("workbook_id").alias("node"))
+    return nearest_goal(_dependency_graph(facts), at_risk).toDF("workbook_id", "hops", "source_id")
 
 
 def criticality(sheet_rows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each workbook's number of direct dependents and its PageRank along dependencies."""
     nodes = sheet_rows.select(F.col("workbook_id").alias("node"))
-    ranks = page_rank(dependency_graph(sheet_rows), nodes, iterations, damping)
+    ranks = page_rank(_dependency_graph(_facts(sheet_rows, _CONNECTIONS, _VERSION)), nodes, iterations, damping)
     return ranks.toDF("workbook_id", "n_dependents", "score")
 
 
-def _hosts(rows: DataFrame, name: Column) -> DataFrame:
-    hosts = compute_once(rows, host=ascii_lower(strip(name)))
-    return hosts.where(F.col("host") != "").select("workbook_id", "host").distinct()
+def _facts(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
+    """The distinct (workbook_id, client, own_host, free_percent) of some of the ``_COLUMNS``, read in one pass."""
+    cells = named_columns_of_sheets(sheets_named(sheet_rows, sheets), _COLUMNS)
+    facts = cells.select(
+        "workbook_id",
+        ascii_lower(strip(F.col("client"))).alias("client"),
+        ascii_lower(strip(F.substring_index("server", "\\", 1))).alias("own_host"),
+        to_number(F.col("free_percent")).alias("free_percent"),
+    )
+    return stage(facts.distinct(), "hosts")
+
+
+def _hosts(facts: DataFrame, role: str) -> DataFrame:
+    return facts.where(F.col(role) != "").select("workbook_id", F.col(role).alias("host"))
+
+
+def _dependency_graph(facts: DataFrame) -> Graph:
+    own_hosts, clients = _hosts(facts, "own_host"), _hosts(facts, "client")
+    return Graph.through_keys(own_hosts.toDF("source", "key"), clients.toDF("target", "key"))

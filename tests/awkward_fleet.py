@@ -15,26 +15,102 @@ NAMES = ["Sales", "sales", "Finance", "NONE", " nan ", "Büro", "\U0001f4be", "\
 FLAGS = ["True", "false", "TRUE", "False"]
 CLOCKS = ["3/10/2024 2:30:00 AM", " 03/09/2024 12:00:01 PM", "2/30/2024 1:00:00 AM", "1/2/2024 12:15:00 AM"]
 HOSTS = [f"host{number}" for number in range(9)] + ["HOST1", "\N{NO-BREAK SPACE}host2 ", "Äpp", "äpp"]
-JUNK = [None, "", " ", "\N{EM SPACE}", "NULL", "1,204", "12%", "1d", "inf", "1e100", "7\n", 'say "hi"', "a\r\nb", "D:\\"]
+JUNK = [
+    None,
+    "",
+    " ",
+    "\N{EM SPACE}",
+    "NULL",
+    "1,204",
+    "12%",
+    "1d",
+    "inf",
+    "1e100",
+    "7\n",
+    'say "hi"',
+    "a\r\nb",
+    "D:\\",
+]
 
 SECTIONS = {
-    "Volume Info": {"volume_mount_point": ["d:\\", "D:\\data\\", "E:\\"], "Available Size (GB)": NUMBERS, "Space Free %": NUMBERS[2:4] * 4 + NUMBERS},
-    "File Sizes and Space": {"Physical Name": ["D:\\a", "d:\\DATA\\b", "F:\\c"], "Total Size in MB": NUMBERS, "growth": INTEGERS, "is_percent_growth": FLAGS},
-    "CPU Usage by Database": {"CPU Rank": INTEGERS, "Database Name": NAMES, "CPU Time (ms)": INTEGERS, "CPU Percent": NUMBERS},
-    "IO Usage By Database": {"I/O Rank": INTEGERS, "Database Name": NAMES, "Total I/O (MB)": NUMBERS, "Total I/O %": NUMBERS},
-    "Total Buffer Usage by Database": {"Rank": INTEGERS, "Database Name": NAMES, "Cached Size (MB)": ["0"], "Percent": NUMBERS},
-    "IO Stats By File": {"Database Name": ["as of <collect_date>"], "num_of_reads": INTEGERS, "io_stall_read_ms": INTEGERS},
+    "Volume Info": {
+        "volume_mount_point": ["d:\\", "D:\\data\\", "E:\\"],
+        "Available Size (GB)": NUMBERS,
+        "Space Free %": NUMBERS[2:4] * 4 + NUMBERS,
+    },
+    "File Sizes and Space": {
+        "Physical Name": ["D:\\a", "d:\\DATA\\b", "F:\\c"],
+        "Total Size in MB": NUMBERS,
+        "growth": INTEGERS,
+        "is_percent_growth": FLAGS,
+    },
+    "CPU Usage by Database": {
+        "CPU Rank": INTEGERS,
+        "Database Name": NAMES,
+        "CPU Time (ms)": INTEGERS,
+        "CPU Percent": NUMBERS,
+    },
+    "IO Usage By Database": {
+        "I/O Rank": INTEGERS,
+        "Database Name": NAMES,
+        "Total I/O (MB)": NUMBERS,
+        "Total I/O %": NUMBERS,
+    },
+    "Total Buffer Usage by Database": {
+        "Rank": INTEGERS,
+        "Database Name": NAMES,
+        "Cached Size (MB)": ["0"],
+        "Percent": NUMBERS,
+    },
+    "IO Stats By File": {
+        "Database Name": ["as of <collect_date>"],
+        "num_of_reads": INTEGERS,
+        "io_stall_read_ms": INTEGERS,
+    },
     "Connection Counts by IP Address": {"client_net_address": NAMES, "host_name": HOSTS},
     "Version Info": {"Server Name": [f"{host}\\MAIN" for host in HOSTS]},
     "Top Waits": {"WaitType": NAMES, "Wait_Sec": ["1", "2", "0.5", "0"]},
     "Configuration Values": {"name": NAMES[:3], "value_in_use": INTEGERS},
-    "Last Backup By Database": {"Database": NAMES, "Recovery Model": ["FULL", "full"], "Last Full Backup": CLOCKS, "Last Log Backup": CLOCKS},
-    "SQL Server Agent Jobs": {"Job Name": NAMES, "Job Enabled": ["1", "01"], "Sched Enabled": ["1", "1", "0"], "next_run_date": ["20240310", "20240310", "20240230", "0"], "next_run_time": ["23000", "23000", "500", "60"]},
-    "AlwaysOn AG Status": {"AG Name": ["g"], "database_name": NAMES[:2], "is_primary_replica": FLAGS, "last_hardened_lsn": ["1" + "0" * 24, "1" + "0" * 23 + "7", "9" * 38], "last_commit_time": CLOCKS},
-    "Recent Full Backups": {"Database Name": NAMES, "Uncompressed Backup Size (MB)": INTEGERS, "Compression Ratio": NUMBERS, "is_copy_only": FLAGS, "Backup Finish Date": CLOCKS},
+    "Last Backup By Database": {
+        "Database": NAMES,
+        "Recovery Model": ["FULL", "full"],
+        "Last Full Backup": CLOCKS,
+        "Last Log Backup": CLOCKS,
+    },
+    "SQL Server Agent Jobs": {
+        "Job Name": NAMES,
+        "Job Enabled": ["1", "01"],
+        "Sched Enabled": ["1", "1", "0"],
+        "next_run_date": ["20240310", "20240310", "20240230", "0"],
+        "next_run_time": ["23000", "23000", "500", "60"],
+    },
+    "AlwaysOn AG Status": {
+        "AG Name": ["g"],
+        "database_name": NAMES[:2],
+        "is_primary_replica": FLAGS,
+        "last_hardened_lsn": ["1" + "0" * 24, "1" + "0" * 23 + "7", "9" * 38],
+        "last_commit_time": CLOCKS,
+    },
+    "Recent Full Backups": {
+        "Database Name": NAMES,
+        "Uncompressed Backup Size (MB)": INTEGERS,
+        "Compression Ratio": NUMBERS,
+        "is_copy_only": FLAGS,
+        "Backup Finish Date": CLOCKS,
+    },
     "Table Sizes": {"Schema Name": NAMES[:2], "ObjectName": NAMES, "RowCount": INTEGERS},
-    "Index Fragmentation": {"Object Name": NAMES[:2], "index_id": ["1", "2"], "avg_fragmentation_in_percent": NUMBERS, "page_count": ["999", "1000"]},
-    "Overall Index Usage - Writes": {"ObjectName": NAMES[:2], "index_id": ["1", "02"], "Writes": INTEGERS, "Total Reads": ["0", "0", "1"]},
+    "Index Fragmentation": {
+        "Object Name": NAMES[:2],
+        "index_id": ["1", "2"],
+        "avg_fragmentation_in_percent": NUMBERS,
+        "page_count": ["999", "1000"],
+    },
+    "Overall Index Usage - Writes": {
+        "ObjectName": NAMES[:2],
+        "index_id": ["1", "02"],
+        "Writes": INTEGERS,
+        "Total Reads": ["0", "0", "1"],
+    },
     "Top Worker Time Queries": {"Database Name": NAMES, "Short Query Text": NAMES, "Total Worker Time": INTEGERS},
     "Missing Indexes": {"index_advantage": NUMBERS, "last_user_seek": CLOCKS, "Database.Schema.Table": NAMES},
 }
@@ -71,7 +147,9 @@ def _grid(random: Random, title: str) -> list[list[str | None]]:
             columns += [columns[0], (f"{columns[0][0]}.1", FLAGS), (None, NAMES)]
     n_rows = random.choice([0, 1, 2, 3, 3, 5, 5, 12, 12, 55] if title not in ("Version Info",) else [1, 2])
     junk_rate = random.choice([0, 0, 0.15])
-    rows = [[random.choice(JUNK if random.random() < junk_rate else pool) for _, pool in columns] for _ in range(n_rows)]
+    rows = [
+        [random.choice(JUNK if random.random() < junk_rate else pool) for _, pool in columns] for _ in range(n_rows)
+    ]
     return [[name for name, _ in columns], *(row[:-1] if random.random() < junk_rate else row for row in rows)]
 
 
@@ -128,10 +206,18 @@ def _templates(random: Random) -> dict[str, list]:
             limit = random.choice([None, None, 0, 2, 2, -1, -99, 5000])
             if number < 7:
                 columns = random.choice([None, [], [None], [2, 0, 9], [-1, 0, 0, None], [-5], [9], [1, 2]])
-                options = {"column_indexes": columns, "is_transposed": random.choice([None, False, True]), "max_rows": limit}
+                options = {
+                    "column_indexes": columns,
+                    "is_transposed": random.choice([None, False, True]),
+                    "max_rows": limit,
+                }
                 specs.append(spec | options | {"spec_kind": "table", "placeholder": f"<t{number}>"})
             else:
-                options = {"label_col": random.choice([None, 1]), "value_col": random.choice([None, -1, 2, 3]), "top_n": limit}
+                options = {
+                    "label_col": random.choice([None, 1]),
+                    "value_col": random.choice([None, -1, 2, 3]),
+                    "top_n": limit,
+                }
                 specs.append(spec | options | {"spec_kind": "chart", "placeholder": f"<c{number - 7}>"})
     pieces = [f"<t{number}>" for number in range(7)] + [f"<c{number}>" for number in range(5)] * 3
     pieces += ["<collect_date>", "<collect_", "date>", "<c<c0>1>", "<c<c2>3>", "<t<t0>1>", "<typo>", "text ", ""] * 2

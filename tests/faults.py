@@ -8,17 +8,9 @@ class Stopped(Exception):
     """Stands for a job that was killed."""
 
 
-def stopping_at(owner, name: str, call_no: int = 1):
-    """A context in which the ``call_no``-th call of ``owner.name`` stops the job."""
-    original, calls = getattr(owner, name), []
-
-    def stop_or_call(*args, **kwargs):
-        calls.append(args)
-        if len(calls) == call_no:
-            raise Stopped
-        return original(*args, **kwargs)
-
-    return patch.object(owner, name, stop_or_call)
+def stopping_at(owner, name: str):
+    """A context in which a call of ``owner.name`` stops the job."""
+    return patch.object(owner, name, side_effect=Stopped)
 
 
 def stored_bytes(folder: Path) -> dict[Path, bytes]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from fleetvitals.reports.build import Templates, Workbooks
+from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.sources.tables import SCHEMAS, read_table, table_path
 
 NOON = datetime(2024, 3, 1, 12)
@@ -35,7 +35,9 @@ def after(**duration: float) -> datetime:
 def write_rows(folder: Path, name: str, rows: Iterable[tuple | dict]) -> None:
     """Write an input table from tuples, or from dicts whose other columns take a default or null."""
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
-    records = [_DEFAULTS | (row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False))) for row in rows]
+    records = [
+        _DEFAULTS | (row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False))) for row in rows
+    ]
     pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
 
 

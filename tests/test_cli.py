@@ -1,9 +1,11 @@
 import json
+import zipfile
 
 import pytest
 
 from fleetvitals import cli
-from fleetvitals.reports.build import StoredReports
+from fleetvitals.reports.stored import StoredReports
+from fleetvitals.sources.tables import read_table
 from tests.comparison import assert_rows
 from tests.tables import after, write_rows
 
@@ -38,6 +40,33 @@ def test_from_a_folder_tree_to_reports(spark, run, tmp_path):
     assert_rows(cells.select("row_pos", "cell_text"), [(0, "type"), (1, "DISK"), (2, "LOCK")])
 
 
+def test_word_templates_are_imported_run_by_run(spark, run, tmp_path):
+    def paragraph(*runs: str) -> str:
+        return "<w:p>" + "".join(f"<w:r><w:rPr/><w:t>{text}</w:t></w:r>" for text in runs) + "</w:p>"
+
+    body = paragraph("&lt;cpu_", "usage&gt;") + f"<w:tbl><w:tr><w:tc>{paragraph('in a cell')}</w:tc></w:tr></w:tbl>"
+    parts = {"document": f"<w:body>{body}{paragraph()}</w:body>", "footer1": "<w:p><w:r><w:tab/><w:t/></w:r></w:p>"}
+    namespace = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+    (tmp_path / "word").mkdir()
+    with zipfile.ZipFile(tmp_path / "word/HC INS1.DOCX", "w") as document:
+        for name, content in parts.items():
+            document.writestr(f"word/{name}.xml", f'<w:part xmlns:w="{namespace}">{content}</w:part>')
+    for name in ("damaged.docx", "~$lock.docx", "notes.txt"):
+        (tmp_path / "word" / name).write_text("not an archive")
+
+    assert "2 templates, of which 1" in run("import-templates", "--folder", tmp_path / "word", "--output", tmp_path)
+    files = read_table(spark, tmp_path, "template_files")
+    runs = read_table(spark, tmp_path, "template_runs").join(files, "template_id")
+    expected = [
+        ("body", 1, 1, "<cpu_"),
+        ("body", 1, 2, "usage>"),
+        ("body", 2, 1, ""),
+        ("cell", 1, 1, "in a cell"),
+        ("footer", 1, 1, "\t"),
+    ]
+    assert_rows(runs.drop("template_id", "modified_at"), [(*row, "HC INS1.DOCX") for row in expected])
+
+
 def test_queries_can_be_listed_and_stored(spark, run, sample_fleet, tmp_path):
     assert "cpu_usage_chart" in run("list")
     run("query", "discover_instances", "--data", sample_fleet, "--output", tmp_path / "result")
@@ -46,4 +75,14 @@ def test_queries_can_be_listed_and_stored(spark, run, sample_fleet, tmp_path):
 
 def test_an_unknown_mapping_is_refused(run, sample_fleet, tmp_path):
     with pytest.raises(SystemExit, match="no mapping"):
-        run("report", "--workbooks", sample_fleet, "--templates", sample_fleet, "--mapping", "nope", "--output", tmp_path)
+        run(
+            "report",
+            "--workbooks",
+            sample_fleet,
+            "--templates",
+            sample_fleet,
+            "--mapping",
+            "nope",
+            "--output",
+            tmp_path,
+        )

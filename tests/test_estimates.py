@@ -39,7 +39,7 @@ def test_cardinality_estimates_are_close(spark, fleet):
 
 
 def test_quantile_estimates_are_close_in_rank(spark, fleet):
-    statement = "SELECT date_trunc('month', collected_at)::DATE, avg_elapsed_time FROM query_stats WHERE avg_elapsed_time >= 0"
+    statement = "SELECT date_trunc('month', collected_at)::DATE, avg_elapsed_time AS t FROM query_stats WHERE t >= 0"
     times = run_sql(statement, fleet)[1]
     estimates = approx_elapsed_quantiles(spark, fleet).collect()
     assert {row.month_start for row in estimates} == {None, *dict(times)}
@@ -49,14 +49,17 @@ def test_quantile_estimates_are_close_in_rank(spark, fleet):
         slack = 0.002 * len(values) + 1
         for quantile, estimate in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= quantile * len(values) <= bisect_right(values, estimate) + slack
+            first_rank, last_rank = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first_rank - slack <= quantile * len(values) <= last_rank + slack
 
 
 def test_backup_durations_are_predicted_far_better_than_by_the_median(spark, sample_fleet):
     predictions = queries.backup_duration_model(spark, sample_fleet).toPandas()
     statement = "SELECT median(elapsed_sec) FROM backup_sets WHERE finished_at < '2024-05-01' AND elapsed_sec > 0"
     [(usual,)] = run_sql(statement, sample_fleet)[1]
-    error, naive_error = (np.log(guess / predictions.elapsed_sec).abs().median() for guess in (predictions.predicted_sec, usual))
+    error, naive_error = (
+        np.log(guess / predictions.elapsed_sec).abs().median() for guess in (predictions.predicted_sec, usual)
+    )
     assert len(predictions) > 150
     assert error < naive_error / 3
 
@@ -83,12 +86,16 @@ def test_missing_indexes_are_ranked_well(spark, sample_fleet):
 def test_missing_index_model_with_little_to_learn_from(make, labels, probability):
     rows = [{"query_text": "select 1", "has_missing_index": label, "avg_logical_reads": -5} for label in labels]
     rows.append({"query_text": "", "has_missing_index": 1, "collected_at": after(days=60)})
-    assert_rows(score_later_statements(make.table("query_stats", rows), LATER).select("label", "probability"), [(1, probability)])
+    assert_rows(
+        score_later_statements(make.table("query_stats", rows), LATER).select("label", "probability"),
+        [(1, probability)],
+    )
 
 
 def test_wait_clusters_are_tight_and_their_distances_exact(spark, fleet):
     columns, rows = run_sql(definition("wait_times"), fleet)
-    seconds = pd.DataFrame(rows, columns=columns).pivot(index="workbook_id", columns="wait_type", values="seconds").fillna(0)
+    waits = pd.DataFrame(rows, columns=columns)
+    seconds = waits.pivot(index="workbook_id", columns="wait_type", values="seconds").fillna(0)
     profiles = seconds.div(seconds.sum(axis=1), axis=0)
     found = queries.wait_profile_clusters(spark, fleet).toPandas().set_index("workbook_id").sort_index()
 
@@ -115,6 +122,11 @@ def test_equal_wait_profiles_share_a_cluster(make, n_profiles, n_clusters):
 def test_sections_are_guessed_from_headers_alone(make):
     known = [("Disks", b"mount,size"), ("Disks", b"size,mount"), ("Typo", b"mount,size"), ("Tables", b"name,size,rows")]
     files = {f"A/H{number}$S-DQ-1-{title}-{'1' * 18}.csv": header for number, (title, header) in enumerate(known)}
-    files |= {"A/Tables.csv": b"size,mount", "A/near.csv": b"rows,name,size,extra", "A/alien.csv": b"x", "A/bad.csv": b""}
+    files |= {
+        "A/Tables.csv": b"size,mount",
+        "A/near.csv": b"rows,name,size,extra",
+        "A/alien.csv": b"x",
+        "A/bad.csv": b"",
+    }
     guesses = guess_sections(check_exports(list_exports(make.files(files))))
     assert_rows(guesses.drop("file_id"), [("Tables", "Disks"), ("near", "Tables"), ("alien", None)])

@@ -30,10 +30,14 @@ def many_tasks(spark):
 
 
 def test_a_large_group_is_summed_in_slices(spark, everything_is_hot):
-    names = sorted({"".join(Random(number).choices("aZü\N{FULLWIDTH TILDE}\N{FLOPPY DISK}", k=5)) for number in range(300)})
+    names = sorted(
+        {"".join(Random(number).choices("aZü\N{FULLWIDTH TILDE}\N{FLOPPY DISK}", k=5)) for number in range(300)}
+    )
     amounts = [number % 5 - 2 for number in range(len(names))]
     rows = spark.createDataFrame(
-        [("hot", *row) for row in zip(names, amounts, strict=True)] + [("cold", "a", 9)], "key string, name string, amount long"
+        [("hot", *row) for row in zip(names, amounts, strict=True)] + [
+            ("cold", "a", 9)
+        ], "key string, name string, amount long"
     )
     slices = text_slices(rows, ["key"], "name")
     assert rows.groupBy(slices).count().agg(F.max("count")).first()[0] < 20
@@ -63,8 +67,12 @@ def test_components_of_long_chains_and_hubs(spark, many_tasks):
 
 def test_crowded_keys_give_the_same_graph_without_their_pairs(spark, everything_is_hot):
     random = Random(4)
-    offers = [(node, "everyone") for node in range(20)] + [(random.randrange(40), f"k{random.randrange(15)}") for _ in range(35)]
-    uses = [(node, "everyone") for node in range(15, 35)] + [(random.randrange(40), f"k{random.randrange(15)}") for _ in range(20)]
+    offers = [(node, "everyone") for node in range(20)] + [
+        (random.randrange(40), f"k{random.randrange(15)}") for _ in range(35)
+    ]
+    uses = [(node, "everyone") for node in range(15, 35)] + [
+        (random.randrange(40), f"k{random.randrange(15)}") for _ in range(20)
+    ]
     offers += [(node + 1, f"chain{node}") for node in range(40, 52)]
     uses += [(node, f"chain{node}") for node in range(40, 52)]
     edges = {(source, target) for source, key in offers for target, used in uses if key == used and source != target}

@@ -6,10 +6,11 @@ import pytest
 from fleetvitals.plans.shipped import MAPPINGS
 from fleetvitals.plans.specs import ChartSpec, TableSpec, load_specs
 from fleetvitals.reports import build, end_to_end
-from fleetvitals.reports.build import Layout, StoredReports, build_reports
+from fleetvitals.reports.build import Layout, ReportJob
 from fleetvitals.reports.charts import pie_slices
 from fleetvitals.reports.pairing import pair_templates
 from fleetvitals.reports.resolution import resolve
+from fleetvitals.reports.stored import StoredReports
 from fleetvitals.reports.tables import table_grids
 from fleetvitals.sources.tables import read_table
 from tests.comparison import assert_rows
@@ -28,7 +29,10 @@ SPECS = [
 
 
 def test_shaping(make):
-    sheets = {(1, "Disks"): DISKS, (1, "Odd"): [["name", "n"], [None, "1"], ["Finance", "2"], ["a", "3"], ["a", "4", "5"]]}
+    sheets = {
+        (1, "Disks"): DISKS,
+        (1, "Odd"): [["name", "n"], [None, "1"], ["Finance", "2"], ["a", "3"], ["a", "4", "5"]],
+    }
     workbooks = make.workbooks(["w.xlsx"], sheets | {(1, "Empty"): [["a", "b"]]})
     whole = [DISKS[0], DISKS[1], ["X:", "nan", "10"]]
     cases = [
@@ -49,11 +53,22 @@ def test_shaping(make):
         for row_pos, row in enumerate(grid)
         for col_pos, text in enumerate(row, start=1)
     ]
-    assert_rows(table_grids(workbooks.sheet_rows, resolve(workbooks.files, workbooks.sheet_rows, specs), specs), expected)
+    assert_rows(
+        table_grids(workbooks.sheet_rows, resolve(workbooks.files, workbooks.sheet_rows, specs), specs), expected
+    )
 
 
 def test_a_chart_is_cut_before_unusable_rows_are_dropped(make):
-    rows = [["a", "30"], ["b", "0"], [None, "5"], ["c", "junk"], ["NONE", "9"], ["d", "-1"], [" nan ", "10"], ["f", "60"]]
+    rows = [
+        ["a", "30"],
+        ["b", "0"],
+        [None, "5"],
+        ["c", "junk"],
+        ["NONE", "9"],
+        ["d", "-1"],
+        [" nan ", "10"],
+        ["f", "60"],
+    ]
     workbooks = make.workbooks(["w.xlsx"], {(1, "S"): [["label", "value"], *rows]})
     specs = [ChartSpec(top_n, f"<{top_n}>", "S", top_n=top_n) for top_n in (0, 7, 10)]
     slices = pie_slices(workbooks.sheet_rows, resolve(workbooks.files, workbooks.sheet_rows, specs), specs)
@@ -86,7 +101,7 @@ def test_full_layout(spark, make, tmp_path):
         ("header", "<collect_date>"),
     ]
     templates = make.templates({"INS1.docx": paragraphs, "INS2.docx": paragraphs})
-    build_reports(templates, make.workbooks(["INS1.xlsx"], {(1, "Disks"): DISKS}), SPECS, RUN_DATE, str(tmp_path))
+    ReportJob(templates, make.workbooks(["INS1.xlsx"], {(1, "Disks"): DISKS}), SPECS, RUN_DATE).run(str(tmp_path))
 
     reports = StoredReports.read(spark, str(tmp_path))
     blocks = [
@@ -111,12 +126,12 @@ def test_full_layout(spark, make, tmp_path):
 
 def test_basic_layout_for_one_named_pair(make, tmp_path):
     templates = make.templates({"any.docx": [("body", "See <first><second> <pie> <collect_date>")], "INS1.docx": []})
-    inputs = templates, make.workbooks(["INS1.xlsx"], {(1, "Disks"): DISKS}), SPECS, RUN_DATE, str(tmp_path)
-    blocks = build_reports(*inputs, Layout.APPEND, only=("any.docx", "INS1.xlsx")).blocks
+    job = ReportJob(templates, make.workbooks(["INS1.xlsx"], {(1, "Disks"): DISKS}), SPECS, RUN_DATE, Layout.APPEND)
+    blocks = job.run_one("any.docx", "INS1.xlsx", str(tmp_path)).report("any.docx").blocks
     expected = [(0, "See  <pie> <collect_date>", None), (1, None, "<second>"), (2, None, "<first>")]
     assert_rows(blocks.select("sub_pos", "block_text", "table.placeholder"), expected)
     with pytest.raises(FileNotFoundError, match="other"):
-        build_reports(*inputs, only=("any.docx", "other.xlsx"))
+        job.run_one("any.docx", "other.xlsx", str(tmp_path))
 
 
 def test_a_stopped_health_check_resumes_at_the_reports(spark, make, tmp_path):
@@ -134,5 +149,7 @@ def test_a_stopped_health_check_resumes_at_the_reports(spark, make, tmp_path):
 @pytest.mark.parametrize("name", MAPPINGS)
 def test_shipped_mappings_equal_the_stored_ones(spark, sample_fleet, name):
     stored = load_specs(read_table(spark, sample_fleet, "report_specs"), name)
-    shipped, stored = ([replace(spec, spec_id=0) for spec in specs if spec.sheet_name] for specs in (MAPPINGS[name], stored))
+    shipped, stored = (
+        [replace(spec, spec_id=0) for spec in specs if spec.sheet_name] for specs in (MAPPINGS[name], stored)
+    )
     assert shipped == stored

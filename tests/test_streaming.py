@@ -1,5 +1,7 @@
 """Streams across restarts: each delivery is read by a new job, whose first attempt is stopped midway."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,8 +30,8 @@ def deliver(spark, make, tmp_path):
                 raise Stopped
 
         # Odd deliveries stop after their output is complete, even ones just before.
-        stop_at_call = 0 if len(deliveries) % 2 else 1
-        with stopping_at(RevisionLog, "mark_complete", stop_at_call), pytest.raises(StreamingQueryException, match="Stopped"):
+        earlier_stop = nullcontext() if len(deliveries) % 2 else stopping_at(RevisionLog, "mark_complete")
+        with earlier_stop, pytest.raises(StreamingQueryException, match="Stopped"):
             StopsAfterStoring(spark, folder, *options).catch_up(source)
         job = job_class(spark, folder, *options)
         job.catch_up(source)
