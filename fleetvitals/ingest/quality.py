@@ -5,7 +5,7 @@ Except for ``repetition`` these take one row per export, from ``check_exports``
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
@@ -16,15 +16,18 @@ from fleetvitals.sources.storage import stage
 _GRAINS = {0b000: "file", 0b001: "section", 0b011: "instance", 0b111: "fleet"}
 
 
-def _file_counts() -> list:
-    return [F.count("*").alias("n_files"), F.count("reason").alias("n_unreadable"), F.sum("n_rows").alias("n_rows")]
-
-
 def reconcile_counts(checked: DataFrame) -> DataFrame:
     """Files, unreadable files and data rows per file, section and instance, and for the fleet."""
     grain = F.coalesce(*(F.when(F.grouping_id() == rolled_up, name) for rolled_up, name in _GRAINS.items()))
-    counts = checked.rollup(*SECTION, "file_name").agg(grain.alias("grain"), *_file_counts())
-    return counts.select("grain", *SECTION, "file_name", "n_files", "n_unreadable", "n_rows")
+    # A row without a file counts for nothing, but yields the fleet's line even when no export has arrived.
+    no_file = checked.sparkSession.range(1, numPartitions=1).toDF("n_rows")
+    return (
+        checked.unionByName(no_file, allowMissingColumns=True)
+        .rollup(*SECTION, "file_name")
+        .agg(grain.alias("grain"), *_file_counts())
+        .where("n_files > 0 OR grain = 'fleet'")
+        .select("grain", *SECTION, "file_name", "n_files", "n_unreadable", "n_rows")
+    )
 
 
 def coverage(exports: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -85,3 +88,11 @@ def repetition(rows: DataFrame, row_cap: int) -> DataFrame:
         F.count_if("in_several_files").alias("n_cross_file"),
         F.sum(F.greatest(F.col("within_cap") - 1, F.lit(0))).alias("n_wasted"),
     )
+
+
+def _file_counts() -> list[Column]:
+    return [
+        F.count("file_name").alias("n_files"),
+        F.count("reason").alias("n_unreadable"),
+        F.sum("n_rows").alias("n_rows"),
+    ]

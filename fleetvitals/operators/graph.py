@@ -46,7 +46,7 @@ class Graph:
             return cls(stage(pairs(offers), "edges"))
 
         crowded_offers = offers.join(crowded, "key", "left_semi")
-        key_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("high", "low")))
+        key_set = F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "key"))) for seed in (1, 2)))
         members = stage(crowded_offers.groupBy("source").agg(key_set.alias("bundle"), unit), "bundles")
         bundle_keys = crowded_offers.join(members, "source").select("bundle", "key").distinct()
         bundle_edges = stage(bundle_keys.join(uses, "key").select("bundle", "target", unit).distinct(), "bundle-edges")
@@ -81,12 +81,22 @@ class Graph:
     def _gather(self, values: DataFrame, sender: str, receiver: str, aggregate: str) -> DataFrame:
         combined = F.expr(f"{aggregate} AS value")
         sent = values.toDF(sender, "value")
-        messages = sent.join(self.edges, sender)
-        if self.members is not None:
-            legs = {"source": self.members, "target": self.bundle_edges}
-            bundled = sent.join(legs[sender], sender).groupBy("bundle").agg(combined).join(legs[receiver], "bundle")
-            messages = messages.drop(sender).unionByName(bundled.drop("bundle"))
-        return messages.groupBy(receiver).agg(combined).toDF("node", "value")
+        if self.members is None:
+            return sent.join(self.edges, sender).groupBy(receiver).agg(combined).toDF("node", "value")
+
+        # Direct edges ride along as bundles that have no second leg. Reading ``values`` only once
+        # keeps the plan of several steps from doubling with each.
+        legs = {"source": self.members, "target": self.bundle_edges}
+        direct = self.edges.selectExpr(sender, "weight", f"{receiver} AS arrived", f"string({receiver}) AS bundle")
+        return (
+            sent.join(direct.unionByName(legs[sender], allowMissingColumns=True), sender)
+            .groupBy("bundle", "arrived")
+            .agg(combined)
+            .join(legs[receiver], "bundle", "left")
+            .selectExpr(f"coalesce(arrived, {receiver}) AS node", "value", "coalesce(weight, 1) AS weight")
+            .groupBy("node")
+            .agg(combined)
+        )
 
 
 def nearest_goal(graph: Graph, goals: DataFrame) -> DataFrame:

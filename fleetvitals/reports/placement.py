@@ -119,22 +119,19 @@ def _paragraphs(
     template_runs: DataFrame, reports: DataFrame, resolved: DataFrame, specs: Sequence[Spec], run_text: Column
 ) -> DataFrame:
     """Each report's paragraphs with their ``text``, ``mentions`` and the ``tables`` that work for its workbook."""
-    runs = F.sort_array(F.collect_list(F.struct("run_pos", F.col("run_text").alias("before"), run_text.alias("after"))))
-    texts = (
-        spread_by(template_runs, *PARAGRAPH)
-        .groupBy(*PARAGRAPH)
-        .agg(F.array_join(runs["before"], "").alias("original"), F.array_join(runs["after"], "").alias("text"))
-    )
     tables = (
         working(resolved, "plain", "transposed")
         .groupBy("workbook_id")
         .agg(F.sort_array(F.collect_list(F.struct("spec_id", "placeholder", "n_rows"))).alias("tables"))
     )
-    mentioned = F.filter(
-        specs_literal(specs), lambda spec: _in_body() & F.col("original").contains(spec["placeholder"])
-    )
-    return texts.select(*PARAGRAPH, "text", mentioned["spec_id"].alias("mentions")).join(
-        reports.join(tables, "workbook_id", "left"), "template_id"
+    runs = F.sort_array(F.collect_list(F.struct("run_pos", "run_text", run_text.alias("changed"))))
+    mentioned = F.filter(specs_literal(specs), lambda spec: _in_body() & F.contains("original", spec["placeholder"]))
+    return (
+        spread_by(template_runs.join(reports, "template_id"), *PARAGRAPH)
+        .groupBy(*PARAGRAPH, "report_name", "workbook_id")
+        .agg(F.array_join(runs["run_text"], "").alias("original"), F.array_join(runs["changed"], "").alias("text"))
+        .withColumn("mentions", mentioned["spec_id"])
+        .join(tables, "workbook_id", "left")
     )
 
 
