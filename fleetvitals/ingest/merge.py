@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, pick
 from fleetvitals.ingest.exports import FILE, SECTION, check_exports, data_records, read_exports, readable
-from fleetvitals.operators.evaluation import spread_by
 from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.slicing import text_slices
 
@@ -37,7 +36,10 @@ def build_manifest(exports: DataFrame) -> DataFrame:
 
 
 def section_layouts(manifest: DataFrame) -> DataFrame:
-    """Per instance and section: its first file, its counts, and its ``columns`` in first-seen order."""
+    """Per instance and section: its first file, its counts, and its ``columns`` in first-seen order.
+
+    Files are reduced to their distinct headers first, so a section gathers a few layouts however many files it has.
+    """
     per_header = (
         readable(manifest)
         .groupBy(*SECTION, "header")
@@ -71,7 +73,8 @@ def place_files(manifest: DataFrame) -> DataFrame:
 
 def rows_from_exports(exports: DataFrame, placement: DataFrame) -> DataFrame:
     """The section rows that the placed exports contribute."""
-    placed = exports.select(*FILE, "file_bytes").join(spread_by(placement, *FILE), FILE)
+    # An outer join never broadcasts the contents. The files without a placement are unreadable and give no records.
+    placed = exports.select(*FILE, "file_bytes").join(placement.drop("n_rows"), FILE, "left")
     return _section_rows(data_records(read_exports(placed, F.col("columns")), *FILE, "section", "rows_before"))
 
 

@@ -33,13 +33,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into partitions that are not merged again, for rows that are small but cause much work."""
-    spark = rows.sparkSession
-    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_partitions, *keys)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run steps that do not depend on each other as concurrent Spark jobs, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

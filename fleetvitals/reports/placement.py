@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import bind
 from fleetvitals.functions.text import occurrences
-from fleetvitals.operators.evaluation import spread_by
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.plans.specs import DATE_PLACEHOLDER, ChartSpec, Spec, specs_literal
 from fleetvitals.reports.resolution import working
@@ -127,7 +126,8 @@ def _paragraphs(
     runs = F.sort_array(F.collect_list(F.struct("run_pos", "run_text", run_text.alias("changed"))))
     mentioned = F.filter(specs_literal(specs), lambda spec: _in_body() & F.contains("original", spec["placeholder"]))
     return (
-        spread_by(template_runs.join(reports, "template_id"), *PARAGRAPH)
+        template_runs.join(reports, "template_id")
+        .repartition(*PARAGRAPH)
         .groupBy(*PARAGRAPH, "report_name", "workbook_id")
         .agg(F.array_join(runs["run_text"], "").alias("original"), F.array_join(runs["changed"], "").alias("text"))
         .withColumn("mentions", mentioned["spec_id"])

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import is_export
 from fleetvitals.functions.times import from_epoch_seconds
-from fleetvitals.operators.evaluation import spread_by
-from fleetvitals.sources.storage import qualified
+from fleetvitals.sources.storage import qualified, stage
 
 _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
+_BYTES_PER_TASK = 2 << 30
+_OPENING_COST_BYTES = 16 << 10
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,8 +35,8 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
     """One row (file_id, folder, file_name, modified_at, file_bytes) per export below ``root``.
 
     Folders are spread over tasks for listing, and files are spread again for reading, so a large
-    instance is read by the whole cluster. ``file_id`` is a hash of the path and ``modified_at``
-    is in UTC. Storage errors fail the task, which Spark then retries.
+    instance is read by the whole cluster. The listing is stored, so a retried task reads the same files.
+    ``file_id`` is a hash of the path and ``modified_at`` is in UTC.
     """
     file_system, base = open_folder(spark, root)
 
@@ -50,12 +51,13 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             for folder in batch["folder"].to_pylist():
                 files = children(f"{base}/{folder}", fs.FileType.File)
-                listing = {
+                found = {
                     "folder": pa.array([folder] * len(files), pa.string()),
                     "file_name": pa.array([info.base_name for info in files], pa.string()),
                     "modified": pa.array([info.mtime_ns // 10**9 for info in files], pa.int64()),
+                    "size": pa.array([info.size for info in files], pa.int64()),
                 }
-                yield from pa.table(listing).to_batches(_FILES_PER_BATCH)
+                yield from pa.table(found).to_batches(_FILES_PER_BATCH)
 
     def read_files(batches: Batches) -> Batches:
         for batch in batches:
@@ -69,15 +71,19 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
                     yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    listing = "folder string, file_name string, modified bigint"
-    return (
+    cores, columns = spark.sparkContext.defaultParallelism, "folder string, file_name string, modified long, size long"
+    listing = stage(
         spark.range(1, numPartitions=1)
         .mapInArrow(list_folders, "folder string")
-        .transform(spread_by, "folder")
-        .mapInArrow(list_files, listing)
-        .where(is_export(F.col("folder"), F.col("file_name")))
-        .transform(spread_by, "folder", "file_name")
-        .mapInArrow(read_files, f"{listing}, file_bytes binary")
+        .repartition(cores, "folder")
+        .mapInArrow(list_files, columns)
+        .where(is_export(F.col("folder"), F.col("file_name"))),
+        "listing",
+    )
+    cost = listing.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
+    return (
+        listing.repartition(max(cores, cost // _BYTES_PER_TASK), "folder", "file_name")
+        .mapInArrow(read_files, f"{columns}, file_bytes binary")
         .select(
             F.xxhash64("folder", "file_name").alias("file_id"),
             "folder",

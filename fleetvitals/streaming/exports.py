@@ -68,8 +68,9 @@ class ExportIngestion(StreamJob):
 class FileState(AggregatingJob):
     """Keeps ``manifest/`` at the newest change notice of every path. Deleted paths stay, marked as such."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/manifest", _MANIFEST, ["folder", "file_name"]))
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        manifest = KeyedTable(spark, f"{folder}/manifest", _MANIFEST, ["folder", "file_name"])
+        super().__init__(spark, folder, manifest, state_partitions)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         # File contents shrink to a digest before they reach a shuffle or the state store.
@@ -95,8 +96,9 @@ class ReportReadiness(AggregatingJob):
     The state holds one time per required section, so other sections need a new folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, required: Sequence[str]):
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/readiness", _READINESS, ["instance_name"]))
+    def __init__(self, spark: SparkSession, folder: str, required: Sequence[str], state_partitions: int | None = None):
+        readiness = KeyedTable(spark, f"{folder}/readiness", _READINESS, ["instance_name"])
+        super().__init__(spark, folder, readiness, state_partitions)
         self._required = sorted(set(required))
 
     def prepare(self, source: DataFrame) -> DataFrame:

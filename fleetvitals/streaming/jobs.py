@@ -10,6 +10,8 @@ from fleetvitals.sources.revisions import KeyedTable
 from fleetvitals.sources.storage import scratch_folder
 from fleetvitals.sources.tables import SCHEMAS, read_table, table_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, with the declared schema of the input ``table``."""
@@ -30,6 +32,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
+def state_partitions_for(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Enough state partitions to replay a table: two per split, up to the session's shuffle partitions."""
+    n_splits = max(read_table(spark, data_dir, table).rdd.getNumPartitions(), 1)
+    return min(2 * n_splits, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
 class StreamJob(ABC):
     """A stream that maintains tables in one folder, which also holds its checkpoint.
 
@@ -68,13 +76,27 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose ``prepare`` aggregates in Spark's state store, and which upserts the changed rows."""
+    """A job whose ``prepare`` aggregates in Spark's state store, and which upserts the changed rows.
+
+    The first start fixes the number of ``state_partitions``, by default the session's shuffle partitions.
+    Every partition is committed in every batch, so small state should have few.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, table: KeyedTable):
+    def __init__(self, spark: SparkSession, folder: str, table: KeyedTable, state_partitions: int | None):
         super().__init__(spark, folder)
         self._table = table
+        self._state_partitions = state_partitions
+
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions or usual)
+        try:
+            return super().start(source, interval)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.latest() < batch_id:

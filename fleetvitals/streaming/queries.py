@@ -7,7 +7,7 @@ from fleetvitals.sources.storage import scratch_folder
 from fleetvitals.sources.tables import read_table
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
 from fleetvitals.streaming.exports import ExportIngestion, FileState, ReportReadiness
-from fleetvitals.streaming.jobs import replay_table
+from fleetvitals.streaming.jobs import replay_table, state_partitions_for
 
 
 def stream_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +18,15 @@ def stream_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of changed files after all late, repeated and out-of-order notices."""
-    job = FileState(spark, scratch_folder(spark, "file-state"))
+    job = FileState(spark, scratch_folder(spark, "file-state"), state_partitions_for(spark, data_dir, "export_changes"))
     return job.catch_up(replay_table(spark, data_dir, "export_changes"))
 
 
 def stream_report_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each instance had every section of the full report, or which ones it still waits for."""
     required = sheets_used(load_specs(read_table(spark, data_dir, "report_specs"), "full"))
-    job = ReportReadiness(spark, scratch_folder(spark, "report-readiness"), required)
+    n_partitions = state_partitions_for(spark, data_dir, "export_files")
+    job = ReportReadiness(spark, scratch_folder(spark, "report-readiness"), required, n_partitions)
     return job.catch_up(replay_table(spark, data_dir, "export_files"))
 
 
