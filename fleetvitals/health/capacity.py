@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import ascii_upper, has_text
 from fleetvitals.functions.values import to_boolean, to_integer, to_number
 from fleetvitals.ingest.lineage import DATABASE, SERVER, latest_records
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.storage import stage
 
@@ -58,7 +59,7 @@ def volume_needs(exports: DataFrame) -> DataFrame:
         .join(lengths, SERVER)
         .where(F.col("length") <= F.length("path"))
         .withColumn("mount_point", F.substring("path", 1, F.col("length")))
-        .join(volumes, volume, "left_semi")
+        .transform(lookup, volumes, volume, "left_semi")
     )
     measures = ["n_files", "files_mb", "next_growth_mb"]
     on_deepest = top_rows(on_volumes, [*SERVER, "path"], [F.desc("length")], 1, "depth_rank")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.times import SECONDS_PER_DAY, packed_time, seconds_between
 from fleetvitals.functions.values import to_big_integer, to_boolean, to_clock_time, to_integer
 from fleetvitals.operators.evaluation import compute_once
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.sheets import named_columns
 from fleetvitals.sources.storage import stage
 
@@ -101,12 +102,13 @@ def lagging_replicas(sheet_rows: DataFrame) -> DataFrame:
     replicas = stage(replicas, "replicas")
     primaries = (
         replicas.where("is_primary")
+        .dropna(subset=database)
         .groupBy(*database)
         .agg(F.max("position").alias("primary_position"), F.max("committed_at").alias("primary_committed_at"))
     )
     return (
         replicas.where("NOT is_primary")
-        .join(primaries, database, "left")
+        .transform(lookup, primaries, database, "left")
         .select(
             "workbook_id",
             "row_no",

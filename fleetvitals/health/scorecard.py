@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import has_text
 from fleetvitals.functions.values import to_number
-from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.operators.sheets import named_columns_of_sheets
 from fleetvitals.reports.pairing import eligible_workbooks
 

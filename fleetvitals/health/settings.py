@@ -7,6 +7,7 @@ from fleetvitals.functions.file_names import workbook_name
 from fleetvitals.functions.values import to_integer
 from fleetvitals.ingest.exports import named_fields, of_section
 from fleetvitals.operators.evaluation import side_by_side
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.sheets import named_columns
 from fleetvitals.sources.storage import stage
 
@@ -21,7 +22,8 @@ def unusual_settings(sheet_rows: DataFrame) -> DataFrame:
     most_held = F.min_by("setting_value", F.struct(-F.col("n_same"), "setting_value"))
     usual = values.groupBy("setting_name").agg(most_held.alias("usual_value"))
     holders = held.groupBy("setting_name").agg(F.count_distinct("workbook_id").alias("n_workbooks"))
-    unusual = values.join(usual, "setting_name").join(holders, "setting_name").where("setting_value != usual_value")
+    compared = lookup(values, usual.join(holders, "setting_name"), ["setting_name"])
+    unusual = compared.where("setting_value != usual_value")
     return held.join(unusual, list(_FIELDS)).select("workbook_id", *_FIELDS, "usual_value", "n_same", "n_workbooks")
 
 
@@ -43,8 +45,8 @@ def changed_settings(exports: DataFrame, workbook_files: DataFrame, sheet_rows:
         .join(old.select("workbook_id").distinct(), "workbook_id")
         .select("instance_name", "workbook_id")
     )
-    old_side = old.join(compared, "workbook_id").withColumnRenamed("setting_value", "old")
-    new_side = new.join(compared, "instance_name").withColumnRenamed("setting_value", "new")
+    old_side = lookup(old, compared, ["workbook_id"]).withColumnRenamed("setting_value", "old")
+    new_side = lookup(new, compared, ["instance_name"]).withColumnRenamed("setting_value", "new")
     kind = F.when(F.size("old_values") == 0, "added").when(F.size("new_values") == 0, "removed").otherwise("changed")
     return (
         old_side.unionByName(new_side, allowMissingColumns=True)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import has_text
 from fleetvitals.functions.values import to_number, without_rounding_noise
-from fleetvitals.operators.ordering import running_totals, with_group_totals
+from fleetvitals.operators.lookups import with_group_totals
+from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.sheets import named_columns
 from fleetvitals.sources.storage import stage
 

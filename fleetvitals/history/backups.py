@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds, seconds_between
 from fleetvitals.operators.joins import as_of_join
-from fleetvitals.operators.ordering import running_totals, with_group_totals, with_previous
+from fleetvitals.operators.lookups import with_group_totals
+from fleetvitals.operators.ordering import running_totals, with_previous
 from fleetvitals.operators.slicing import number_slices, time_slices
 
 DATABASE = ["server_name", "database_name"]

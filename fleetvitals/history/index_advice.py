@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.statements import column_set
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.storage import stage
 
@@ -62,7 +63,7 @@ def _coverings(candidates: DataFrame) -> DataFrame:
     """
     by_column = candidates.withColumn("column", F.explode("equality_set"))
     uses = by_column.groupBy(*_TABLE, "column").agg(F.count("*").alias("n_uses"))
-    coverable = by_column.where(F.size("inequality_set") == 0).join(uses, [*_TABLE, "column"])
+    coverable = lookup(by_column.where(F.size("inequality_set") == 0), uses, [*_TABLE, "column"])
     narrow = top_rows(coverable, [*_TABLE, "equality_set"], ["n_uses", "column"], 1, "rarity").select(
         *_TABLE, "column", F.col("equality_set").alias("narrow_set"), F.col("included").alias("narrow_included")
     )

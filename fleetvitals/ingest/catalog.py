@@ -7,7 +7,7 @@ from fleetvitals.functions.column_types import display, fitting_types, type_name
 from fleetvitals.functions.file_names import dataset_name
 from fleetvitals.ingest.exports import SECTION, check_exports, data_records, read_exports
 from fleetvitals.ingest.merge import section_layouts
-from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.operators.lookups import lookup, with_group_totals
 from fleetvitals.sources.storage import stage
 
 
@@ -66,7 +66,8 @@ def column_catalog(exports: DataFrame) -> DataFrame:
 def displayed_rows(rows: DataFrame, sections: DataFrame) -> DataFrame:
     """Section rows with ``texts``: every cell as a report shows it, given its column's type."""
     types = sections.select(*SECTION, F.col("catalog.col_type").alias("types"))
-    return rows.join(types, SECTION).select(*SECTION, "row_pos", F.zip_with("cells", "types", display).alias("texts"))
+    texts = F.zip_with("cells", "types", display)
+    return lookup(rows, types, SECTION).select(*SECTION, "row_pos", texts.alias("texts"))
 
 
 def _profile() -> list[Column]:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.ingest.exports import FILE, list_exports
-from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports, rows_moved
+from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports, rows_moved, with_column_moves
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.operators.evaluation import spread
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.folder_tree import read_export_tree
 from fleetvitals.sources.storage import stage
@@ -45,12 +46,12 @@ def refresh(store: DatasetStore, changes: DataFrame) -> bool:
     if news.isEmpty():
         return False
 
-    affected = store.files().join(news.select("instance_name").distinct(), "instance_name", "left_semi")
+    affected = lookup(store.files(), news.select("instance_name").distinct(), ["instance_name"], "left_semi")
     kept_files = affected.join(news, FILE, "left_anti")
 
     def build_rows(manifest: DataFrame) -> DataFrame:
-        placement = stage(place_files(manifest), "placement")
-        kept_rows = rows_moved(store.rows(), store.sections(), placement.join(news, FILE, "left_anti"))
+        placement = stage(with_column_moves(place_files(manifest), store.sections()), "placement")
+        kept_rows = rows_moved(store.rows(), placement.join(news, FILE, "left_anti"))
         return rows_from_exports(news, placement).unionByName(kept_rows)
 
     store.replace_instances(build_manifest(news).unionByName(kept_files), build_rows)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, pick
 from fleetvitals.ingest.exports import FILE, SECTION, check_exports, data_records, read_exports, readable
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.slicing import text_slices
 
@@ -66,7 +67,7 @@ def place_files(manifest: DataFrame) -> DataFrame:
     slices = text_slices(manifest, SECTION, "file_name")
     return (
         running_totals(files, SECTION, ["file_name"], slices, {"rows_so_far": F.col("n_rows")})
-        .join(section_layouts(manifest).select(*SECTION, "columns"), SECTION)
+        .transform(lookup, section_layouts(manifest).select(*SECTION, "columns"), SECTION)
         .select(*FILE, "section", (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"), "n_rows", "columns")
     )
 
@@ -78,13 +79,18 @@ def rows_from_exports(exports: DataFrame, placement: DataFrame) -> DataFrame:
     return _section_rows(data_records(read_exports(placed, F.col("columns")), *FILE, "section", "rows_before"))
 
 
-def rows_moved(rows: DataFrame, sections: DataFrame, placement: DataFrame) -> DataFrame:
-    """The stored ``rows`` of stored ``sections`` under a new placement of their files."""
+def with_column_moves(placement: DataFrame, stored_sections: DataFrame) -> DataFrame:
+    """Add ``indexes``: where stored rows hold each newly merged column, or null if the columns stay as they are."""
     before, after = F.col("catalog.col_name"), F.col("columns")
-    indexes = F.when(before != after, F.transform(after, lambda name: index_of(before, name))).alias("indexes")
-    moves = placement.join(sections, SECTION).select(*FILE, "rows_before", indexes)
+    indexes = F.when(before != after, F.transform(after, lambda name: index_of(before, name)))
+    stored = lookup(placement, stored_sections.select(*SECTION, "catalog"), SECTION, "left")
+    return stored.select(*placement.columns, indexes.alias("indexes"))
+
+
+def rows_moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Stored section rows under the new placement of their files that ``with_column_moves`` gives."""
     cells = F.coalesce(pick(F.col("cells"), F.col("indexes")), "cells")
-    return _section_rows(rows.join(moves, FILE).withColumn("cells", cells))
+    return _section_rows(rows.join(moves.select(*FILE, "rows_before", "indexes"), FILE).withColumn("cells", cells))
 
 
 def _section_rows(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.ingest.exports import SECTION, check_exports, readable
-from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.sources.storage import stage
 
 _GRAINS = {0b000: "file", 0b001: "section", 0b011: "instance", 0b111: "fleet"}

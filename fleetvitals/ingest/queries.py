@@ -8,6 +8,7 @@ from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instanc
 from fleetvitals.ingest.merge import build_manifest, in_sheet_order, place_files, rows_from_exports, section_layouts
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.ingest.typed_sections import BACKUP_FIELDS, BACKUP_SECTION, load_section
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.plans.shipped import ROW_CAP
 from fleetvitals.plans.specs import load_specs, sheets_used
 from fleetvitals.sources.storage import scratch_folder, stage, write_table
@@ -76,7 +77,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "export_changes")
     refresh(store, changes)
     touched = touched_instances(changes).withColumn("touched", F.lit(True))
-    return store.grid().join(touched, "instance_name", "left").fillna({"touched": False})
+    return lookup(store.grid(), touched, ["instance_name"], "left").fillna({"touched": False})
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from fleetvitals.functions.values import read_as
 from fleetvitals.ingest.catalog import describe_sections
 from fleetvitals.ingest.exports import FILE, SECTION
 from fleetvitals.ingest.merge import DELETED, in_sheet_order, section_layouts
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.revisions import RevisionLog, without_superseded
 
 # A typed section becomes a DataFrame schema, so its width is checked. No spreadsheet has more columns.
@@ -120,7 +121,7 @@ class DatasetStore:
             for number, (name, kind, _) in enumerate(columns)
         ]
         origin = {"_instance": "instance_name", "_file": "file_name", "_pos": "row_pos"}
-        rows = self.rows().where(wanted).join(sections.select(*SECTION, indexes.alias("indexes")), SECTION)
+        rows = lookup(self.rows().where(wanted), sections.select(*SECTION, indexes.alias("indexes")), SECTION)
         return rows.select(*(F.col(source).alias(name) for name, source in origin.items()), *values)
 
     def replace_all(self, manifest: DataFrame, build_rows: RowBuilder) -> None:

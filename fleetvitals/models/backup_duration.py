@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import start_of_day
 from fleetvitals.history.backups import BACKUP
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
 _SIZES = ["uncompressed_mb", "compressed_mb"]
@@ -40,9 +41,10 @@ class DurationModel:
 
     def predict(self, backups: DataFrame) -> DataFrame:
         """Add ``predicted_sec``. A server that the model has not seen counts as ordinary."""
-        scored = self.regression.transform(_with_features(backups)).join(self.server_offsets, "server_name", "left")
+        scored = self.regression.transform(_with_features(backups))
         seconds = F.exp(F.col("prediction") + F.coalesce("offset", F.lit(0.0)))
-        return scored.select(*backups.columns, seconds.alias("predicted_sec"))
+        with_offsets = lookup(scored, self.server_offsets, ["server_name"], "left")
+        return with_offsets.select(*backups.columns, seconds.alias("predicted_sec"))
 
 
 def measured_backups(backup_sets: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.history.readings import readings, valid_samples
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
 # Scales a median absolute deviation to the standard deviation of normally distributed data.
@@ -17,7 +18,7 @@ def learn_baselines(cpu_samples: DataFrame, min_readings: int = 30) -> DataFrame
     """
     samples = valid_samples(cpu_samples)
     first = stage(samples.groupBy("server_name").agg(F.min("collected_at").alias("trained_until")), "first-collections")
-    training = samples.join(first, "server_name").where("event_time <= trained_until")
+    training = lookup(samples, first, ["server_name"]).where("event_time <= trained_until")
     server = Window.partitionBy("server_name")
     deviation = F.percentile(F.abs(F.col("sql_cpu") - F.col("usual_cpu")), 0.5, F.col("count"))
     return (
@@ -35,7 +36,7 @@ def learn_baselines(cpu_samples: DataFrame, min_readings: int = 30) -> DataFrame
 def flag_anomalies(cpu_samples: DataFrame, baselines: DataFrame, max_score: float = 6.0) -> DataFrame:
     """The later readings that lie more than ``max_score`` spreads above their server's usual level."""
     score = (F.col("sql_cpu") - F.col("usual_cpu")) / F.col("spread")
-    later = valid_samples(cpu_samples).join(baselines, "server_name").where("event_time > trained_until")
+    later = lookup(valid_samples(cpu_samples), baselines, ["server_name"]).where("event_time > trained_until")
     # The score rises with the value, so normal samples can be dropped before repeats are merged.
     high = later.where(score > max_score)
     merged = high.groupBy("server_name", "event_time", "usual_cpu", "spread").agg(F.max("sql_cpu").alias("sql_cpu"))

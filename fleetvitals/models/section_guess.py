@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.file_names import is_standard_export_name
 from fleetvitals.functions.values import without_rounding_noise
 from fleetvitals.ingest.exports import readable
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
 
@@ -19,8 +20,8 @@ def guess_sections(checked: DataFrame) -> DataFrame:
     seen = files.where("is_labelled").groupBy("names", "section").agg(F.count("*").alias("weight"))
     renamed = files.where("NOT is_labelled").withColumnRenamed("section", "named_section")
     return (
-        renamed.join(seen.groupBy("names").agg(_weightiest_section().alias("by_set")), "names", "left")
-        .join(_vote(seen, renamed.select("names").distinct()), "names", "left")
+        lookup(renamed, seen.groupBy("names").agg(_weightiest_section().alias("by_set")), ["names"], "left")
+        .transform(lookup, _vote(seen, renamed.select("names").distinct()), ["names"], "left")
         .select("file_id", "named_section", F.coalesce("by_set", "by_vote").alias("guessed_section"))
     )
 
@@ -36,7 +37,7 @@ def _vote(seen: DataFrame, name_sets: DataFrame) -> DataFrame:
     )
     return (
         name_sets.withColumn("name", F.explode("names"))
-        .join(votes, "name")
+        .transform(lookup, votes, ["name"])
         .groupBy("names", "section")
         .agg(without_rounding_noise(F.sum("vote")).alias("weight"))
         .groupBy("names")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.values import without_rounding_noise
 from fleetvitals.health.waits import wait_times
-from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.operators.lookups import lookup, with_group_totals
 from fleetvitals.sources.storage import stage
 
 # K-means sees this many of the fleet's weightiest wait types. Reported distances use all of them.
@@ -26,7 +26,7 @@ def cluster_workbooks(sheet_rows: DataFrame, n_clusters: int = 4, seed: int = 7)
     shares = stage(waits.select("workbook_id", "wait_type", share.alias("share")), "wait-shares")
     workbooks = stage(_profiles(shares), "wait-profiles")
     profiles = workbooks.groupBy("profile").agg(F.min("features").alias("features"), F.count("*").alias("weight"))
-    members = workbooks.join(_assign(profiles, n_clusters, seed), "profile").select("workbook_id", "cluster")
+    members = lookup(workbooks, _assign(profiles, n_clusters, seed), ["profile"]).select("workbook_id", "cluster")
     return _distances(shares, members)
 
 

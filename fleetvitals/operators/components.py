@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
 
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _is_made_of_stars(forest):
             return forest.select("node", F.col("parent").alias("component")).distinct()
         grandparents = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        lifted = forest.join(grandparents, "parent", "left")
+        lifted = lookup(forest, grandparents, ["parent"], "left")
         links = lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 

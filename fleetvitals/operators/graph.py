@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import literal_array
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
 CROWDED_ABOVE = 8
@@ -40,17 +41,18 @@ class Graph:
         unit = F.lit(1).alias("weight")
 
         def pairs(some_offers: DataFrame) -> DataFrame:
-            return some_offers.join(uses, "key").where("source != target").select("source", "target", unit).distinct()
+            linked = lookup(uses, some_offers, ["key"]).where("source != target")
+            return linked.select("source", "target", unit).distinct()
 
         if crowded.isEmpty():
             return cls(stage(pairs(offers), "edges"))
 
-        crowded_offers = offers.join(crowded, "key", "left_semi")
+        crowded_offers = lookup(offers, crowded, ["key"], "left_semi")
         key_set = F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "key"))) for seed in (1, 2)))
         members = stage(crowded_offers.groupBy("source").agg(key_set.alias("bundle"), unit), "bundles")
         bundle_keys = crowded_offers.join(members, "source").select("bundle", "key").distinct()
         bundle_edges = stage(bundle_keys.join(uses, "key").select("bundle", "target", unit).distinct(), "bundle-edges")
-        direct = pairs(offers.join(crowded, "key", "left_anti")).join(members.drop("weight"), "source", "left")
+        direct = pairs(lookup(offers, crowded, ["key"], "left_anti")).join(members.drop("weight"), "source", "left")
         not_implied = direct.join(bundle_edges, ["bundle", "target"], "left_anti")
         to_self = members.withColumns({"target": F.col("source"), "weight": F.lit(-1)})
         self_loops = to_self.join(bundle_edges, ["bundle", "target"], "left_semi")
@@ -74,7 +76,7 @@ class Graph:
 
         def scaled(links: DataFrame) -> DataFrame:
             weight = F.col("weight") * total / F.col("degree")
-            return stage(links.join(degrees, "source").withColumn("weight", weight).drop("degree"), "edges")
+            return stage(lookup(links, degrees, ["source"]).withColumn("weight", weight).drop("degree"), "edges")
 
         return Graph(scaled(self.edges), None if self.members is None else scaled(self.members), self.bundle_edges)
 
@@ -82,14 +84,14 @@ class Graph:
         combined = F.expr(f"{aggregate} AS value")
         sent = values.toDF(sender, "value")
         if self.members is None:
-            return sent.join(self.edges, sender).groupBy(receiver).agg(combined).toDF("node", "value")
+            return lookup(sent, self.edges, [sender]).groupBy(receiver).agg(combined).toDF("node", "value")
 
         # Direct edges ride along as bundles that have no second leg. Reading ``values`` only once
         # keeps the plan of several steps from doubling with each.
         legs = {"source": self.members, "target": self.bundle_edges}
         direct = self.edges.selectExpr(sender, "weight", f"{receiver} AS arrived", f"string({receiver}) AS bundle")
         return (
-            sent.join(direct.unionByName(legs[sender], allowMissingColumns=True), sender)
+            lookup(sent, direct.unionByName(legs[sender], allowMissingColumns=True), [sender])
             .groupBy("bundle", "arrived")
             .agg(combined)
             .join(legs[receiver], "bundle", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import epoch_seconds
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import with_previous
 from fleetvitals.operators.slicing import Slicing
 
@@ -23,8 +24,8 @@ def fan_out_join(rows: DataFrame, uses: DataFrame, keys: Sequence[str], row_id:
     needed = F.least(F.ceil(F.col("n") / OUTPUT_ROWS_PER_SALT * F.col("m")), F.col("n"))
     heavy = n_rows.join(n_uses, keys).select(*keys, needed.alias("_salts")).where(F.col("_salts") > 1)
     salts = F.coalesce("_salts", F.lit(1))
-    salted_rows = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts))
-    salted_uses = uses.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted_rows = lookup(rows, heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts))
+    salted_uses = lookup(uses, heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.drop("_salts").join(salted_uses.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 

@@ -1,4 +1,4 @@
-"""Ranks, running totals and group totals that never put a large group into one task.
+"""Ranks, running totals and previous values that never put a large group into one task.
 
 The windowed operators take a ``Slicing``. Each slice is worked on by itself, and what the other slices of
 its group contribute is joined in from a table with one row per slice. Their keys must not be null.
@@ -28,19 +28,6 @@ def top_rows(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("long"))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Put aggregates of each group beside its rows.
-
-    A window would move each group to one task. This aggregates partially and joins back. The join is
-    null-safe, which also leaves both sides free of inferred filters so that they can share shuffles.
-    """
-    renamed = {f"_group_{key}": F.col(key) for key in keys}
-    totals = rows.groupBy(*(key.alias(name) for name, key in renamed.items())).agg(
-        *(aggregate.alias(name) for name, aggregate in aggregates.items())
-    )
-    return rows.join(totals, [key.eqNullSafe(F.col(name)) for name, key in renamed.items()]).drop(*renamed)
-
-
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import full_match, has_text
 from fleetvitals.functions.values import to_number
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.sheets import SHEET, numbered_rows
 from fleetvitals.operators.slicing import Slicing
@@ -75,7 +76,7 @@ def pie_coverage(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spe
 def _points(numbered: DataFrame, resolved: DataFrame) -> DataFrame:
     charts = working(resolved, "chart").select(*SHEET, "spec_id", "title", "indexes", "n_rows")
     label, value = (F.get("cells", F.get("indexes", place)) for place in (0, 1))
-    return numbered.join(charts, SHEET).select(
+    return lookup(numbered, charts, SHEET).select(
         *SHEET,
         "spec_id",
         "row_no",

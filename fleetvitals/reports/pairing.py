@@ -14,6 +14,7 @@ from fleetvitals.functions.file_names import (
     instance_keyword,
     is_document,
 )
+from fleetvitals.operators.lookups import lookup
 
 
 def eligible_workbooks(workbook_files: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def pair_templates(template_files: DataFrame, workbook_files: DataFrame) -> Data
         "template_id", F.col("file_name").alias("report_name"), instance_keyword(F.col("file_name")).alias("keyword")
     )
     reason = F.when(F.col("keyword").isNull(), "no_keyword").when(F.col("workbook_id").isNull(), "no_workbook")
-    return templates.join(offers, "keyword", "left").withColumn("reason", reason)
+    return lookup(templates, offers, ["keyword"], "left").withColumn("reason", reason)
 
 
 def pair_directly(template_file: DataFrame, workbook_file: DataFrame) -> DataFrame:

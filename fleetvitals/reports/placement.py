@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import bind
 from fleetvitals.functions.text import occurrences
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.plans.specs import DATE_PLACEHOLDER, ChartSpec, Spec, specs_literal
 from fleetvitals.reports.resolution import working
@@ -94,7 +95,7 @@ def place_charts(blocks: DataFrame, slices: DataFrame, specs: Sequence[ChartSpec
     drawn = slices.where(F.col("pos") == 1).groupBy("workbook_id").agg(F.collect_list("spec_id").alias("drawn"))
     to_place = F.filter(charts, lambda chart: F.array_contains("drawn", chart["spec_id"]))
     changed = (
-        holders.join(drawn, "workbook_id")
+        lookup(holders, drawn, ["workbook_id"])
         .select("template_id", F.explode(F.aggregate(to_place, F.col("holders"), _place_chart)).alias("changed"))
         .select("template_id", F.lit(BODY).alias("doc_region"), "changed.block_pos", "changed")
     )
@@ -131,7 +132,7 @@ def _paragraphs(
         .groupBy(*PARAGRAPH, "report_name", "workbook_id")
         .agg(F.array_join(runs["run_text"], "").alias("original"), F.array_join(runs["changed"], "").alias("text"))
         .withColumn("mentions", mentioned["spec_id"])
-        .join(tables, "workbook_id", "left")
+        .transform(lookup, tables, ["workbook_id"], "left")
     )
 
 

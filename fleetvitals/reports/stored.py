@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.joins import fan_out_join
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.reports import pairing
 from fleetvitals.reports.resolution import FAILURES, ITEM
 from fleetvitals.sources.storage import exists
@@ -71,4 +72,4 @@ class StoredReports:
         """The outcomes with ``n_items``, the number of cells or slices that the spec put into the report."""
         sizes = self.cells.select(*ITEM).union(self.slices.select(*ITEM)).groupBy(*ITEM).count()
         n_items = F.col("n_placed") * F.coalesce("count", F.lit(0))
-        return self.outcomes.join(sizes, ITEM, "left").withColumn("n_items", n_items).drop("count")
+        return lookup(self.outcomes, sizes, ITEM, "left").withColumn("n_items", n_items).drop("count")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.column_types import NULL_TEXT
 from fleetvitals.functions.text import has_text
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.sheets import SHEET, numbered_rows, row_slices, sheets_named
 from fleetvitals.plans.specs import Spec, rows_needed, sheets_used, tables_in
@@ -35,7 +36,7 @@ def plain_grids(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec
     rows, _ = numbered_rows(sheet_rows, rows_needed([spec for spec in tables_in(specs) if not spec.transposed]))
     tables = working(resolved, "plain").select(*SHEET, "spec_id", "indexes", "n_rows")
     return (
-        rows.join(tables, SHEET)
+        lookup(rows, tables, SHEET)
         .where(F.col("pos") <= F.col("n_rows"))
         .select(*ITEM, "pos", "cells", F.posexplode("indexes").alias("place", "index"))
         .select(
@@ -77,7 +78,7 @@ def _flipped(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec])
     return (
         sheets_named(sheet_rows, _flipped_sheets(specs))
         .where(F.col("row_no") >= 0)
-        .join(tables, SHEET)
+        .transform(lookup, tables, SHEET)
         .select(*SHEET, "spec_id", "row_no", F.slice(column, 1, F.col("n_rows").cast("int") + 1).alias("column"))
         .withColumn("heading", F.get("column", 0))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.evaluation import cached
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import child_names, exists, touch, write_table
 
 _FOLDER_PREFIX = "revision="
@@ -109,4 +110,4 @@ def without_superseded(rows: DataFrame, updates: DataFrame, keys: Sequence[str])
     """Drop the ``rows`` whose key occurs in ``updates`` with a later ``revision``."""
     newest = updates.groupBy(*keys).agg(F.max("revision").alias("newest"))
     is_current = F.col("newest").isNull() | (F.col("revision") >= F.col("newest"))
-    return rows.join(newest, list(keys), "left").where(is_current).select(*rows.columns)
+    return lookup(rows, newest, keys, "left").where(is_current).drop("newest")

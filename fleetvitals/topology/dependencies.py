@@ -11,7 +11,7 @@ from fleetvitals.functions.text import ascii_lower, strip
 from fleetvitals.functions.values import to_number
 from fleetvitals.operators.components import connected_components
 from fleetvitals.operators.graph import Graph, nearest_goal, page_rank
-from fleetvitals.operators.ordering import with_group_totals
+from fleetvitals.operators.lookups import lookup, with_group_totals
 from fleetvitals.operators.sheets import headers, named_columns_of_sheets, sheets_named
 from fleetvitals.sources.storage import stage
 
@@ -33,7 +33,7 @@ def client_groups(sheet_rows: DataFrame) -> DataFrame:
     """
     clients = _hosts(_facts(sheet_rows, _CONNECTIONS), "client")
     first_users = clients.groupBy("host").agg(F.min("workbook_id").alias("first_user"))
-    links = clients.join(first_users, "host").select("workbook_id", "first_user")
+    links = lookup(clients, first_users, ["host"]).select("workbook_id", "first_user")
     components = connected_components(links).toDF("workbook_id", "component")
     first_uses = first_users.groupBy("first_user").count().toDF("workbook_id", "n_first_uses")
     members = (

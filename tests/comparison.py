@@ -1,7 +1,9 @@
 """Compare Spark results with SQL definitions or expected rows, whatever their order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(expected), f"extra {found[len(expected) :][:3]}, missing {expected[len(found) :][:3]}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan. After the result has been collected it is the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

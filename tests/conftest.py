@@ -52,3 +52,21 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(joins, "OUTPUT_ROWS_PER_SALT", 7)
     monkeypatch.setattr(graph, "CROWDED_ABOVE", 2)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make Spark treat small data as it would large: many tasks, no broadcasts, and skew from a few kilobytes."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -17,18 +17,6 @@ from tests import brute_force
 from tests.comparison import assert_rows, run_sql
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Keep small data spread over many tasks, as large data would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_a_large_group_is_summed_in_slices(spark, everything_is_hot):
     names = sorted(
         {"".join(Random(number).choices("aZü\N{FULLWIDTH TILDE}\N{FLOPPY DISK}", k=5)) for number in range(300)}
@@ -58,7 +46,7 @@ def test_a_salted_join_gives_every_pair_once(spark, everything_is_hot):
     assert_rows(fan_out_join(rows, uses, ["key"], ["row"]), rows.join(uses, "key").collect())
 
 
-def test_components_of_long_chains_and_hubs(spark, many_tasks):
+def test_components_of_long_chains_and_hubs(spark, as_if_large):
     nodes = Random(2).sample(range(-500, 500), 500)
     edges = [*pairwise(nodes[:300]), *((900, node) for node in nodes[300:450]), *pairwise(nodes[450:]), (7000, 7000)]
     found = connected_components(spark.createDataFrame(edges * 2, "a long, b long"))

@@ -1,17 +1,21 @@
-"""Every query with an SQL definition gives exactly what the definition says."""
+"""Every query with an SQL definition gives exactly what the definition says, without cross joins or row-wise Python."""
+
+import re
 
 import pytest
 
 from fleetvitals.queries import all_queries
 from fleetvitals.sql_definitions import definition, definition_files
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 DEFINED = [name for name in all_queries() if name in definition_files()]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_sample_fleet(spark, sample_fleet, name):
-    assert_matches_sql(all_queries()[name](spark, sample_fleet), definition(name), sample_fleet)
+    result = all_queries()[name](spark, sample_fleet)
+    assert_matches_sql(result, definition(name), sample_fleet)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", DEFINED)
