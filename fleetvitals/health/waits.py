@@ -39,6 +39,7 @@ def rank_waits(sheet_rows: DataFrame) -> DataFrame:
         ),
         "wait-types",
     )
+    # The order spans the whole fleet, so it is always sliced; by magnitude, which needs no sample.
     magnitude = -F.floor(F.log2(without_rounding_noise(seconds)) * _SLICES_PER_DOUBLING)
     ranked = running_totals(types, [], longest_first, magnitude, {"so_far": seconds}, {"total": seconds})
     share, cumulative_share = seconds / F.col("total"), F.col("so_far") / F.col("total")

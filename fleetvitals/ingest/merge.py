@@ -56,7 +56,7 @@ def section_layouts(manifest: DataFrame) -> DataFrame:
 
 
 def in_sheet_order(sections: DataFrame) -> DataFrame:
-    """Stored section layouts with ``section_pos``, which counts an instance's sections from 1 by their first file."""
+    """Section layouts with ``section_pos``, which counts an instance's sections from 1 by their first file."""
     slices = text_slices(sections, ["instance_name"], "first_file")
     return running_totals(sections, ["instance_name"], ["first_file"], slices, {"section_pos": F.lit(1)})
 

@@ -16,9 +16,11 @@ from fleetvitals.functions.arrays import literal_array
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
+# A key is crowded if more nodes than this offer it.
 CROWDED_ABOVE = 8
 
 _HOPS_PER_JOB = 4
+_HOPS_BETWEEN_COMPACTIONS = 64
 _RANK_STEPS_PER_JOB = 5
 
 
@@ -113,7 +115,7 @@ def nearest_goal(graph: Graph, goals: DataFrame) -> DataFrame:
         shortest = walks.groupBy("node").agg(F.min(F.struct("step", "value")).alias("best")).select("node", "best.*")
         found = stage(shortest.join(reached, "node", "left_anti"), "reach")
         reached, depth = reached.union(found), depth + _HOPS_PER_JOB
-        if depth % (16 * _HOPS_PER_JOB) == 0:
+        if depth % _HOPS_BETWEEN_COMPACTIONS == 0:
             reached = stage(reached, "reach")
         frontier = found.where(F.col("step") == depth)
     return reached.select("node", F.col("step").cast("long").alias("hops"), F.col("value").alias("goal"))
@@ -122,8 +124,8 @@ def nearest_goal(graph: Graph, goals: DataFrame) -> DataFrame:
 def page_rank(graph: Graph, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(node, in_degree, score) after exactly ``iterations`` updates from a uniform start.
 
-    A node without edges shares its score with all nodes. Done directly, that takes a global sum in
-    every update. But an update only passes scores along edges and adds the same amount to every
+    A node without outgoing edges shares its score with all nodes. Done directly, that takes a global sum
+    in every update. But an update only passes scores along edges and adds the same amount to every
     node, so the result is a weighted sum of what one unit per node becomes after 0, 1, 2, ... steps.
     The steps run without waiting for any total, and their totals then give the weights.
     """
@@ -136,17 +138,24 @@ def page_rank(graph: Graph, nodes: DataFrame, iterations: int, damping: float) -
     spread = reduce(DataFrame.union, steps)
 
     totals = dict(spread.groupBy("step").sum("value").collect())
-    added: list[float] = []
-    for _ in range(iterations + 1):
-        still_there = sum(amount * totals.get(age, 0.0) for age, amount in enumerate(added, start=1))
-        added.insert(0, (1 - still_there) / totals.get(0, 1.0))
-
-    weight = literal_array(added, "double")[F.col("step")]
+    weight = literal_array(_step_weights(totals, iterations), "double")[F.col("step")]
     scores = spread.groupBy("node").agg(F.sum(F.col("value") * weight).alias("score"))
     in_degrees = graph.sum_from_sources(nodes.withColumn("value", F.lit(1))).toDF("node", "in_degree")
     return scores.join(in_degrees, "node", "left").fillna({"in_degree": 0}).select("node", "in_degree", "score")
 
 
+def _step_weights(totals: dict[int, float], iterations: int) -> list[float]:
+    """What each update adds to every node, the latest first, given what is left of all units after each step.
+
+    Scores always sum to 1, so an update adds whatever the earlier additions have lost by then.
+    """
+    n_nodes, added = totals.get(0, 1.0), []
+    for _ in range(iterations + 1):
+        remaining = sum(amount * totals.get(age, 0.0) for age, amount in enumerate(added, start=1))
+        added.insert(0, (1 - remaining) / n_nodes)
+    return added
+
+
 def _walks(start: DataFrame, advance: Callable[[DataFrame], DataFrame], done: int, n_steps: int) -> DataFrame:
     """(node, step, value) after each of the next ``n_steps`` applications of ``advance``, in one plan."""
     results = []

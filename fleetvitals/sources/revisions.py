@@ -58,6 +58,7 @@ class RevisionLog:
         """Replace the whole table by an unmarked revision 0, and return a scan of it."""
         writer = rows.withColumn("revision", F.lit(0)).write.option("partitionOverwriteMode", "static")
         writer.partitionBy("revision").mode("overwrite").parquet(self.path)
+        # Without rows Spark makes no partition folder, but readers expect one.
         touch(self.spark, f"{self._folder(0)}/_SUCCESS")
         return self.read_range(0, 0).drop("revision")
 
