@@ -19,9 +19,8 @@ from fleetvitals.reports.end_to_end import as_workbooks, run_health_check
 from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.stored import StoredReports
 from fleetvitals.session import job_session
-from fleetvitals.sources.storage import write_table
-from fleetvitals.sources.tables import SCHEMAS, table_path
-from fleetvitals.sources.word_documents import read_template_folder
+from fleetvitals.sources.tables import SCHEMAS
+from fleetvitals.sources.word_documents import import_templates
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
 from fleetvitals.streaming.exports import ExportIngestion, FileState, ReportReadiness
 from fleetvitals.streaming.jobs import watch_folder
@@ -62,11 +61,8 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 
 def _import_templates(spark: SparkSession, arguments: Arguments) -> None:
     """Turn a folder of Word templates into the template_files and template_runs tables."""
-    files, runs = read_template_folder(spark, arguments.folder)
-    write_table(files.where("is_readable").drop("is_readable"), table_path(arguments.output, "template_files"))
-    write_table(runs, table_path(arguments.output, "template_runs"))
-    damaged = write_table(files.where("NOT is_readable"), table_path(arguments.output, "unreadable_templates"))
-    print(f"{files.count()} templates, of which {damaged.count()} could not be read")
+    files = import_templates(spark, arguments.folder, arguments.output)
+    print(f"{files.count()} templates, of which {files.where('NOT is_readable').count()} could not be read")
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:

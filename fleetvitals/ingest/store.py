@@ -23,6 +23,7 @@ from fleetvitals.ingest.exports import FILE, SECTION
 from fleetvitals.ingest.merge import DELETED, in_sheet_order, section_layouts
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.revisions import RevisionLog, without_superseded
+from fleetvitals.sources.storage import claim_output
 
 # A typed section becomes a DataFrame schema, so its width is checked. No spreadsheet has more columns.
 MAX_SECTION_WIDTH = 16_384
@@ -126,6 +127,7 @@ class DatasetStore:
 
     def replace_all(self, manifest: DataFrame, build_rows: RowBuilder) -> None:
         """Replace every dataset. ``build_rows`` turns the stored manifest into section rows."""
+        claim_output(manifest.sparkSession, self.folder, "consolidation", ["files", "rows", "sections"])
         # Restarting the manifest first takes away the completion marks of the output being replaced.
         self._write(0, manifest, build_rows, RevisionLog.restart)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import index_of
 from fleetvitals.functions.values import READERS, read_as
 from fleetvitals.ingest.exports import data_records, list_exports, of_section, read_exports
-from fleetvitals.sources.storage import stage, write_table
+from fleetvitals.sources.storage import claim_output, stage, write_table
 
 _ORIGIN = ["file_id", "record_no", "instance_name"]
 
@@ -55,6 +55,7 @@ def load_section(files: DataFrame, section: str, fields: Sequence[Field], output
 
     A record is rejected if its file lacks a field's column or a value does not fit its type. Null is no fault.
     """
+    claim_output(files.sparkSession, output_folder, "typed_load", ["valid", "rejected"])
     records = stage(_typed_records(files, section, fields), "typed-records")
     is_valid = F.size("faults") == 0
     valid = records.where(is_valid).drop("faults", "header", "cells").orderBy("instance_name", "file_id", "record_no")

@@ -1,7 +1,7 @@
 """The report job: fill templates with the tables and charts of their workbooks, and store the results."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from enum import Enum
 
@@ -16,7 +16,7 @@ from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.resolution import ITEM, resolve
 from fleetvitals.reports.stored import COMPLETION_MARK, StoredReports
 from fleetvitals.reports.tables import table_grids
-from fleetvitals.sources.storage import scratch_folder, stage, touch, write_table
+from fleetvitals.sources.storage import claim_output, scratch_folder, stage, touch, write_table
 
 
 class Layout(Enum):
@@ -71,6 +71,7 @@ class ReportJob:
         return sorted(used, key=lambda spec: spec.spec_id)
 
     def _store(self, pairs: DataFrame, folder: str) -> StoredReports:
+        claim_output(pairs.sparkSession, folder, "reports", [table.name for table in fields(StoredReports)])
         pairs = write_table(pairs, f"{folder}/templates")
         reports = pairing.paired(pairs)
         draft = self._draft(reports, f"{folder}/slices")

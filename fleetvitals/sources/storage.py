@@ -2,10 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def claim_output(spark: SparkSession, folder: str, job: str, tables: Collection[str]) -> None:
+    """Mark ``folder`` as the output of ``job``, so that its ``tables`` there may be replaced.
+
+    If the mark is missing and something has the name of one of the tables, the job did not write it and must not run.
+    """
+    mark, present = f"_OUTPUT_OF_{job.upper()}", child_names(spark, folder)
+    if mark in present:
+        return
+    if foreign := sorted(set(tables).intersection(present)):
+        raise FileExistsError(f"{folder} holds {foreign}, which this job did not write. Choose another folder.")
+    touch(spark, f"{folder}/{mark}")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of what was written."""
     rows.write.mode("overwrite").parquet(path)

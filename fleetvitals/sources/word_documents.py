@@ -1,4 +1,4 @@
-"""Read a folder of Word templates into the shape of the ``template_files`` and ``template_runs`` tables."""
+"""Read a folder of Word templates into the ``template_files`` and ``template_runs`` tables."""
 
 import io
 import sys
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetvitals.functions.file_names import TEMPLATE_EXTENSION, is_document
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import claim_output, stage, write_table
 
 # The functions below travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,13 +32,13 @@ _BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
 _RUN = pa.struct({"doc_region": pa.string(), "block_pos": pa.int64(), "run_pos": pa.int64(), "run_text": pa.string()})
 
 
-def read_template_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The listing and the text runs of the documents directly in ``folder``. ``template_id`` is a hash of the name.
+def import_templates(spark: SparkSession, word_folder: str, data_dir: str) -> DataFrame:
+    """Store the documents of ``word_folder`` in a data folder, and list them with ``is_readable``.
 
-    A document that cannot be opened has no runs, and ``is_readable`` is false for it in the listing.
+    ``template_id`` is a hash of the name. A document that cannot be opened goes to ``unreadable_templates`` instead.
     """
     file_name = F.substring_index("path", "/", -1)
-    files = spark.read.format("binaryFile").load(folder).where(is_document(file_name, TEMPLATE_EXTENSION))
+    files = spark.read.format("binaryFile").load(word_folder).where(is_document(file_name, TEMPLATE_EXTENSION))
     documents = stage(
         files.select(
             F.xxhash64(file_name).alias("template_id"),
@@ -48,8 +48,16 @@ def read_template_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, D
         ),
         "templates",
     )
-    listing = documents.withColumn("is_readable", F.col("runs").isNotNull()).drop("runs")
-    return listing, documents.select("template_id", F.inline("runs"))
+    is_readable = F.col("runs").isNotNull()
+    tables = {
+        "template_files.parquet": documents.where(is_readable).drop("runs"),
+        "template_runs.parquet": documents.select("template_id", F.inline("runs")),
+        "unreadable_templates.parquet": documents.where(~is_readable).drop("runs"),
+    }
+    claim_output(spark, data_dir, "template_import", tables)
+    for name, rows in tables.items():
+        write_table(rows, f"{data_dir}/{name}")
+    return documents.select("file_name", is_readable.alias("is_readable"))
 
 
 def _runs_of(content: Column) -> Column:

@@ -67,6 +67,19 @@ def test_word_templates_are_imported_run_by_run(spark, run, tmp_path):
     assert_rows(runs.drop("template_id", "modified_at"), [(*row, "HC INS1.DOCX") for row in expected])
 
 
+def test_loads_and_streams(spark, run, tmp_path):
+    write_rows(tmp_path, "export_files", [(1, "A", "S.csv", after(days=0), b"n\n1\nx")])
+    write_rows(tmp_path, "backup_sets", [{"database_name": "d", "finished_at": after(days=0)}, {}])
+    files, backups = tmp_path / "export_files.parquet", tmp_path / "backup_sets.parquet"
+    section = "--section", "S", "--field", "size", "n", "long"
+    assert "1 records loaded, 1 rej" in run("load-section", "--files", files, *section, "--output", tmp_path / "typed")
+    assert "1 backups in the history, 1 rows" in run("load-backups", "--backups", backups, "--output", tmp_path / "log")
+
+    spark.read.parquet(str(files)).write.parquet(str(tmp_path / "landing"))
+    run("stream", "readiness", "--source", tmp_path / "landing", "--output", tmp_path / "stream")
+    assert "Volume Info" in spark.read.parquet(str(tmp_path / "stream/readiness")).first().waiting_for
+
+
 def test_queries_can_be_listed_and_stored(spark, run, sample_fleet, tmp_path):
     assert "cpu_usage_chart" in run("list")
     run("query", "discover_instances", "--data", sample_fleet, "--output", tmp_path / "result")

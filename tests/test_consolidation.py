@@ -97,6 +97,14 @@ def test_a_late_notice_does_not_revive_a_deleted_file(make, store):
     assert_rows(store.grid(), REFRESHED_GRID)
 
 
+def test_a_folder_that_the_job_did_not_write_is_never_replaced(make, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="files"):
+        consolidate(make.files(FILES), str(tmp_path))
+    assert list(stored_bytes(tmp_path).values()) == [b"keep"]
+
+
 def test_no_exports_give_empty_datasets(make, tmp_path):
     assert consolidate(make.files({"loose.csv": b"a"}), str(tmp_path)).grid().isEmpty()
 
