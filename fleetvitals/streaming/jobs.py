@@ -1,6 +1,7 @@
 """What all streaming jobs share: their sources, and how they start and resume."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from fleetvitals.sources.storage import scratch_folder
 from fleetvitals.sources.tables import SCHEMAS, read_table, table_path
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -91,12 +93,13 @@ class AggregatingJob(StreamJob):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions or usual)
-        try:
-            return super().start(source, interval)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        with _ONE_START_AT_A_TIME:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions or usual)
+            try:
+                return super().start(source, interval)
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.latest() < batch_id:

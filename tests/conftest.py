@@ -3,8 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetvitals.operators import graph, joins, slicing
 from tests.awkward_fleet import write_awkward_fleet
+from tests.faults import tiny_limits
 from tests.tables import TableMaker
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -48,11 +48,9 @@ def make(spark, tmp_path_factory) -> TableMaker:
 
 
 @pytest.fixture
-def everything_is_hot(monkeypatch):
-    """Lower the limits so that a few rows take the paths meant for very large groups."""
-    monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 7)
-    monkeypatch.setattr(joins, "OUTPUT_ROWS_PER_SALT", 7)
-    monkeypatch.setattr(graph, "CROWDED_ABOVE", 2)
+def everything_is_hot():
+    with tiny_limits():
+        yield
 
 
 @pytest.fixture

@@ -1,8 +1,11 @@
-"""Stop jobs midway, and see what they left behind."""
+"""Put jobs under strain: stop them midway, make their groups count as large, and see what they left behind."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+from fleetvitals.operators import graph, joins, slicing
+
 
 class Stopped(Exception):
     """Stands for a job that was killed."""
@@ -13,6 +16,17 @@ def stopping_at(owner, name: str):
     return patch.object(owner, name, side_effect=Stopped)
 
 
+@contextmanager
+def tiny_limits():
+    """A context in which a few rows take the paths meant for very large groups."""
+    with (
+        patch.object(slicing, "ROWS_PER_SLICE", 7),
+        patch.object(joins, "OUTPUT_ROWS_PER_SALT", 7),
+        patch.object(graph, "CROWDED_ABOVE", 2),
+    ):
+        yield
+
+
 def stored_bytes(folder: Path) -> dict[Path, bytes]:
     """The content of every file below a folder."""
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}

@@ -1,23 +1,40 @@
-"""Every query with an SQL definition gives exactly what the definition says, without cross joins or row-wise Python."""
+"""Every query with an SQL definition gives exactly what the definition says, without cross joins or row-wise Python.
+
+Each runs on the sample fleet as it is, and on the awkward fleet with nearly every group counting as large.
+"""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from fleetvitals.queries import all_queries
 from fleetvitals.sql_definitions import definition, definition_files
 from tests.comparison import assert_matches_sql, plan_of
+from tests.faults import tiny_limits
 
 DEFINED = [name for name in all_queries() if name in definition_files()]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_fleet(spark, sample_fleet, name):
-    result = all_queries()[name](spark, sample_fleet)
-    assert_matches_sql(result, definition(name), sample_fleet)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+@pytest.fixture(scope="module", params=["sample_fleet", "awkward_fleet"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The finished comparisons of the selected queries. One small query leaves most cores idle, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> str:
+        result = all_queries()[name](spark, data_dir)
+        assert_matches_sql(result, definition(name), data_dir)
+        return plan_of(result)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    limits = tiny_limits() if request.param == "awkward_fleet" else nullcontext()
+    with limits, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_fleet_with_large_groups(spark, awkward_fleet, everything_is_hot, name):
-    assert_matches_sql(all_queries()[name](spark, awkward_fleet), definition(name), awkward_fleet)
+def test_query_equals_its_definition(comparisons, name):
+    plan = comparisons[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
