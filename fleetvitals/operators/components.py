@@ -1,7 +1,7 @@
 """Connected components in a number of passes that grows with the logarithm of the graph's size.
 
 This follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Their small-star
-step is widened to all edges that a task holds, which contracts at least as much for the same shuffle.
+step is widened to all edges that a task holds, which merges at least as much for the same shuffle.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
     while True:
-        forest = stage(_contracted_within_tasks(links), "components")
+        forest = stage(_merged_within_tasks(links), "components")
         if _is_made_of_stars(forest):
             return forest.select("node", F.col("parent").alias("component")).distinct()
         grandparents = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
@@ -38,8 +38,8 @@ def _is_made_of_stars(forest: DataFrame) -> bool:
     return extremes.where("lowest < node AND lowest != highest").isEmpty()
 
 
-def _contracted_within_tasks(links: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged_within_tasks(links: DataFrame) -> DataFrame:
+    def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = [np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
         if not chunks:
             return
@@ -56,4 +56,4 @@ def _contracted_within_tasks(links: DataFrame) -> DataFrame:
         yield pa.record_batch({"node": ids[has_parent], "parent": ids[root[has_parent]]})
 
     # Rebalancing keeps a node's links together, but splits a partition that has grown too large.
-    return links.hint("rebalance", "node").mapInArrow(contract, "node bigint, parent bigint")
+    return links.hint("rebalance", "node").mapInArrow(link_to_roots, "node bigint, parent bigint")

@@ -62,8 +62,9 @@ class ReportJob:
     def preview(self) -> DataFrame:
         """The blocks that ``run`` would store, without shaping any table."""
         pairs = stage(pairing.pair_templates(self.templates.files, self.workbooks.files), "pairs")
-        draft = self._draft(pairing.paired(pairs), scratch_folder(pairs.sparkSession, "slices"))
-        return stage(self._with_charts(draft), "blocks")
+        folder = scratch_folder(pairs.sparkSession, "preview")
+        draft = self._draft(pairing.paired(pairs), folder)
+        return self._finish_blocks(draft, folder)
 
     @property
     def _specs(self) -> list[Spec]:
@@ -74,11 +75,10 @@ class ReportJob:
         claim_output(pairs.sparkSession, folder, "reports", [table.name for table in fields(StoredReports)])
         pairs = write_table(pairs, f"{folder}/templates")
         reports = pairing.paired(pairs)
-        draft = self._draft(reports, f"{folder}/slices")
+        draft = self._draft(reports, folder)
 
         def write_text() -> tuple[DataFrame, DataFrame]:
-            blocks = self._with_charts(draft).sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
-            blocks = write_table(blocks, f"{folder}/blocks")
+            blocks = self._finish_blocks(draft, folder)
             return blocks, write_table(_outcomes(reports, draft, blocks), f"{folder}/outcomes")
 
         def write_cells() -> DataFrame:
@@ -88,24 +88,28 @@ class ReportJob:
         touch(pairs.sparkSession, f"{folder}/{COMPLETION_MARK}")
         return StoredReports(pairs, blocks, cells, draft.slices, outcomes)
 
-    def _draft(self, reports: DataFrame, slices_path: str) -> _Draft:
+    def _draft(self, reports: DataFrame, folder: str) -> _Draft:
         sheet_rows = self.workbooks.sheet_rows
         resolved = stage(resolve(reports.select("workbook_id").distinct(), sheet_rows, self._specs), "resolved")
 
         def place_tables() -> DataFrame:
             inputs = self.templates.runs, reports, resolved, self._specs
             if self.layout is Layout.REPLACE:
-                return stage(placement.replace_with_tables(*inputs, self.run_date), "blocks")
-            return stage(placement.append_tables(*inputs), "blocks")
+                blocks = placement.replace_with_tables(*inputs, self.run_date)
+            else:
+                blocks = placement.append_tables(*inputs)
+            return stage(blocks, "blocks") if charts_in(self._specs) else _write_blocks(blocks, folder)
 
         def write_slices() -> DataFrame:
-            return write_table(pie_slices(sheet_rows, resolved, self._specs), slices_path)
+            return write_table(pie_slices(sheet_rows, resolved, self._specs), f"{folder}/slices")
 
         return _Draft(resolved, *side_by_side(reports.sparkSession, place_tables, write_slices))
 
-    def _with_charts(self, draft: _Draft) -> DataFrame:
-        charts = charts_in(self._specs)
-        return placement.place_charts(draft.blocks, draft.slices, charts) if charts else draft.blocks
+    def _finish_blocks(self, draft: _Draft, folder: str) -> DataFrame:
+        """Place the charts. Without any, the draft's blocks are final and already stored."""
+        if charts := charts_in(self._specs):
+            return _write_blocks(placement.place_charts(draft.blocks, draft.slices, charts), folder)
+        return draft.blocks
 
     def _cells(self, draft: _Draft) -> DataFrame:
         placed = draft.blocks.select("workbook_id", "table.spec_id").distinct()
@@ -115,6 +119,11 @@ class ReportJob:
         return cells.withColumn("cell_text", placement.with_date(F.col("cell_text"), self.run_date))
 
 
+def _write_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+    in_document_order = blocks.sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
+    return write_table(in_document_order, f"{folder}/blocks")
+
+
 def _outcomes(reports: DataFrame, draft: _Draft, blocks: DataFrame) -> DataFrame:
     placed = F.array_compact(F.array_append("charts.spec_id", F.col("table.spec_id")))
     uses = (

@@ -1,8 +1,12 @@
 """Reading exports. The damaged files are made up for the tests."""
 
+import io
 from random import Random
 
+import pandas as pd
+
 from fleetvitals.ingest.exports import all_records, check_exports, list_exports, named_fields, read_exports, unreadable
+from fleetvitals.sources.tables import read_table
 from tests.comparison import assert_rows
 
 
@@ -40,6 +44,14 @@ def test_random_tables_survive_a_round_trip(make):
     assert records_of(make, [random.choice(["\n", "\r", "\r\n"]).join(rows).encode() for rows in lines]) == tables
 
 
+def test_sample_exports_read_as_they_do_in_pandas(spark, sample_fleet):
+    exports = read_exports(list_exports(read_table(spark, sample_fleet, "export_files")))
+    for file in exports.where("reason IS NULL").collect():
+        table = pd.read_csv(io.BytesIO(file.file_bytes), dtype=str)
+        assert file.header == list(table.columns)
+        assert file.records == table.where(table.notna(), None).to_numpy().tolist()
+
+
 def test_the_first_reason_that_applies_is_given(make):
     cases = {
         b'a\n1,2\n"\xff': ("encoding", None),
