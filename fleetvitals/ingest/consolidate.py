@@ -12,6 +12,9 @@ from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.folder_tree import read_export_tree
 from fleetvitals.sources.storage import stage
 
+# A refresh of up to this many instances names them in its scans, so that Parquet can skip the others' data.
+_MAX_PUSHED_INSTANCES = 100
+
 
 def consolidate(files: DataFrame, output_folder: str) -> DatasetStore:
     """Merge each instance's exports into one dataset of named sections, replacing earlier output.
@@ -43,15 +46,18 @@ def refresh(store: DatasetStore, changes: DataFrame) -> bool:
     of an affected instance are taken from the store and moved to their new positions.
     """
     news = stage(_newer_than_stored(changes, store.files()), "changed-exports")
-    if news.isEmpty():
+    instances = news.select("instance_name").distinct()
+    names = [name for (name,) in instances.take(_MAX_PUSHED_INSTANCES + 1)]
+    if not names:
         return False
 
-    affected = lookup(store.files(), news.select("instance_name").distinct(), ["instance_name"], "left_semi")
+    scan_filter = F.col("instance_name").isin(names) if len(names) <= _MAX_PUSHED_INSTANCES else F.lit(True)
+    affected = lookup(store.files().where(scan_filter), instances, ["instance_name"], "left_semi")
     kept_files = affected.join(news, FILE, "left_anti")
 
     def build_rows(manifest: DataFrame) -> DataFrame:
-        placement = stage(with_column_moves(place_files(manifest), store.sections()), "placement")
-        kept_rows = rows_moved(store.rows(), placement.join(news, FILE, "left_anti"))
+        placement = stage(with_column_moves(place_files(manifest), store.sections().where(scan_filter)), "placement")
+        kept_rows = rows_moved(store.rows().where(scan_filter), placement.join(news, FILE, "left_anti"))
         return rows_from_exports(news, placement).unionByName(kept_rows)
 
     store.replace_instances(build_manifest(news).unionByName(kept_files), build_rows)
