@@ -4,16 +4,21 @@ This follows Kiveris et al., "Connected Components in MapReduce and Beyond" (201
 step is widened to all edges that a task holds, which merges at least as much for the same shuffle.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
+# The functions below travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label nodes with the smallest node they are connected to, given two columns of bigint node ids.
@@ -31,6 +36,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
+def join_sets(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Merge sets within a task. ``root`` gives each element the smallest of its set; ``ends`` has a column per link."""
+    root = root.copy()
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+
+
 def _is_made_of_stars(forest: DataFrame) -> bool:
     """True once no node with a smaller neighbour has a second neighbour."""
     both_ways = forest.union(forest.select("parent", "node")).toDF("node", "neighbour")
@@ -44,14 +62,7 @@ def _merged_within_tasks(links: DataFrame) -> DataFrame:
         if not chunks:
             return
         ids, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        root = join_sets(np.arange(len(ids)), ends.reshape(2, -1))
         has_parent = root != np.arange(len(ids))
         yield pa.record_batch({"node": ids[has_parent], "parent": ids[root[has_parent]]})
 

@@ -50,8 +50,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
+    write_file(spark, path, b"")
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
