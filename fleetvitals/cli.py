@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.history.backup_history import BackupHistory
-from fleetvitals.ingest.consolidate import consolidate, pack_tree, refresh
+from fleetvitals.history.collections import FEEDS, History
+from fleetvitals.ingest.consolidate import consolidate, refresh
 from fleetvitals.ingest.store import DatasetStore
-from fleetvitals.ingest.typed_sections import Field, load_section
+from fleetvitals.ingest.typed_sections import Field, load_section, read_section
 from fleetvitals.plans.shipped import MAPPINGS
 from fleetvitals.plans.specs import Spec, load_specs, sheets_used
 from fleetvitals.queries import all_queries
 from fleetvitals.reports.build import Layout, ReportJob
-from fleetvitals.reports.end_to_end import as_workbooks, run_health_check
+from fleetvitals.reports.end_to_end import as_workbooks, refresh_health_check, run_health_check
 from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.stored import StoredReports
 from fleetvitals.session import job_session
+from fleetvitals.sources.folder_tree import read_export_tree
 from fleetvitals.sources.tables import SCHEMAS
 from fleetvitals.sources.word_documents import import_templates
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
@@ -61,8 +63,9 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 
 def _import_templates(spark: SparkSession, arguments: Arguments) -> None:
     """Turn a folder of Word templates into the template_files and template_runs tables."""
-    files = import_templates(spark, arguments.folder, arguments.output)
-    print(f"{files.count()} templates, of which {files.where('NOT is_readable').count()} could not be read")
+    imported = import_templates(spark, arguments.folder, arguments.output)
+    n_unreadable = imported.unreadable.count()
+    print(f"{imported.files.count() + n_unreadable} templates, of which {n_unreadable} could not be read")
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
@@ -83,6 +86,29 @@ def _health_check(spark: SparkSession, arguments: Arguments) -> None:
     _summarise_reports(run_health_check(*inputs, arguments.date, arguments.output, arguments.resume))
 
 
+def _refresh_reports(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply change notices to the output of a health check, and rebuild the reports that are out of date."""
+    inputs = _read(spark, "export_changes", arguments.changes), Templates.read(spark, arguments.templates)
+    _summarise_reports(refresh_health_check(*inputs, _specs(spark, arguments), arguments.date, arguments.output))
+
+
+def _read_section(spark: SparkSession, arguments: Arguments) -> None:
+    """Read one section of stored datasets as a typed table."""
+    fields = arguments.field and [Field(*field) for field in arguments.field]
+    store = DatasetStore(spark, arguments.datasets)
+    _deliver(read_section(store, arguments.section, arguments.instance, fields), arguments)
+
+
+def _load_history(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the new collections among the exports to the history tables."""
+    history = History(spark, arguments.output)
+    if arguments.adopt:
+        history.adopt(arguments.adopt)
+    history.load(_export_files(spark, arguments))
+    sizes = ", ".join(f"{history.table(name).count()} {name}" for name in FEEDS)
+    print(f"{sizes}; {history.skipped_exports().count()} exports skipped")
+
+
 def _load_section(spark: SparkSession, arguments: Arguments) -> None:
     """Load one section into a typed table and a reject table."""
     fields = [Field(*field) for field in arguments.field]
@@ -107,7 +133,10 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run one of the queries that 'list' shows."""
-    result = all_queries()[arguments.name](spark, arguments.data)
+    _deliver(all_queries()[arguments.name](spark, arguments.data), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -119,7 +148,7 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def _export_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return pack_tree(spark, arguments.tree) if arguments.tree else _read(spark, "export_files", arguments.files)
+    return read_export_tree(spark, arguments.tree) if arguments.tree else _read(spark, "export_files", arguments.files)
 
 
 def _specs(spark: SparkSession, arguments: Arguments) -> Sequence[Spec]:
@@ -150,6 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder for the job's tables")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the result; default: show its first rows")
+
+    changes = argparse.ArgumentParser(add_help=False)
+    changes.add_argument("--changes", required=True, help="an export_changes table")
+
     exports = argparse.ArgumentParser(add_help=False)
     source = exports.add_mutually_exclusive_group(required=True)
     source.add_argument("--tree", help="folder with one subfolder of CSV exports per instance")
@@ -172,7 +207,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("consolidate", _consolidate, exports, output)
-    command("refresh", _refresh, output).add_argument("--changes", required=True, help="an export_changes table")
+    command("refresh", _refresh, changes, output)
+
+    stored_section = command("read-section", _read_section, result)
+    stored_section.add_argument("--datasets", required=True, help="output folder of a consolidation")
+    stored_section.add_argument("--section", required=True, help="exact section name")
+    stored_section.add_argument("--instance", help="default: all instances")
+    stored_section.add_argument("--field", nargs=3, action="append", metavar=("NAME", "HEADER", "TYPE"))
 
     word_folder = command("import-templates", _import_templates, output)
     word_folder.add_argument("--folder", required=True, help="folder of .docx files")
@@ -187,6 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     health_check = command("health-check", _health_check, exports, templates, output)
     health_check.add_argument("--resume", action="store_true", help="keep the complete datasets of a stopped run")
 
+    command("refresh-reports", _refresh_reports, changes, templates, output)
+
+    history = command("load-history", _load_history, exports, output)
+    history.add_argument("--adopt", help="data folder whose history tables are taken over first")
+
     section = command("load-section", _load_section, exports, output)
     section.add_argument("--section", required=True, help="exact section name")
     section.add_argument("--field", nargs=3, action="append", required=True, metavar=("NAME", "HEADER", "TYPE"))
@@ -199,10 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: stop when idle")
 
-    query = command("query", _query)
+    query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="data folder with the input tables")
-    query.add_argument("--output", help="new folder for the result; default: show its first rows")
 
     commands.add_parser("list", help="List the queries.")
     return parser

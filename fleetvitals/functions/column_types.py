@@ -4,6 +4,8 @@ Each value maps to a bit set of the types that can hold it. ``bit_and`` over any
 gives the types that hold them all, so inference is one mergeable aggregate and never samples.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,22 @@ def fitting_types(text: Column) -> Column:
     )
 
 
+def column_profiles(header: Column, records: Column) -> Column:
+    """Per column of one file, the struct (n_values, fitting): its non-null values and the types that hold them all."""
+
+    def narrowed(fitting: Column, text: Column) -> Column:
+        return F.when(fitting == 0, 0).otherwise(fitting.bitwiseAND(fitting_types(text)))
+
+    def profile(values: Column) -> Column:
+        fitting = F.aggregate(F.array_distinct(values), F.lit(sum(_TYPE_BITS.values())), narrowed)
+        return F.struct(F.size(values).alias("n_values"), F.when(F.size(values) > 0, fitting).alias("fitting"))
+
+    def of_column(_: Column, index: Column) -> Column:
+        return bind(F.array_compact(F.transform(records, lambda cells: F.get(cells, index))), profile)
+
+    return F.transform(header, of_column)
+
+
 def type_name(fitting: Column) -> Column:
     """The most specific type in a bit set; 'empty' if no value contributed to it."""
     name = F.when(fitting.isNull(), "empty")
@@ -58,11 +76,17 @@ def display(text: Column, column_type: Column) -> Column:
 
 def _plain_decimal(number: Column) -> Column:
     """The shortest decimal that identifies ``number``, without an exponent or a sign on zero."""
-    # Before Java 19 a cast prints 2e23 as 1.9999999999999998E23. Jackson, which is part of every
-    # Spark distribution, has a printer that always finds the shortest digits.
-    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    shortest = F.java_method(printer, F.lit("toString"), number + 0.0, F.lit(True))
-    return bind(shortest, lambda text: F.when(text.contains("E"), _without_exponent(text)).otherwise(text))
+
+    def shortest(cast: Column) -> Column:
+        # No two decimals of up to 15 digits are the same normal double, so a cast that short is the shortest.
+        # Before Java 19 a longer one may not be: 2e23 prints as 1.9999999999999998E23. For those, Jackson,
+        # which is part of every Spark distribution, has an exact printer.
+        is_shortest = (F.octet_length(cast) <= 16) & ((F.abs(number) >= sys.float_info.min) | (number == 0))
+        printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+        return F.when(is_shortest, cast).otherwise(F.java_method(printer, F.lit("toString"), number, F.lit(True)))
+
+    digits = bind((number + 0.0).cast("string"), shortest)
+    return bind(digits, lambda text: F.when(text.contains("E"), _without_exponent(text)).otherwise(text))
 
 
 def _without_exponent(scientific: Column) -> Column:

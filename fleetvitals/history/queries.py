@@ -1,6 +1,7 @@
 """Queries about past collections, over a data folder."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,24 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.times import start_of_day
 from fleetvitals.history import backups, cpu, files, index_advice, statements
 from fleetvitals.history.backup_history import BackupHistory
+from fleetvitals.history.collections import COLLECTION, FEEDS, History
 from fleetvitals.sources.storage import scratch_folder
 from fleetvitals.sources.tables import read_spread, read_table
 
 SECOND_LOAD_FROM = date(2024, 4, 1)
 
 
+def exports_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history tables, append the collections among the exports, and return the rows that were added."""
+    history = History(spark, scratch_folder(spark, "history"))
+    history.adopt(data_dir)
+    history.load(read_spread(spark, data_dir, "export_files"))
+    tables = (history.table(name).withColumn("history_table", F.lit(name)) for name in FEEDS)
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
+    origin = ["source_file_id", "record_no", "history_table", *COLLECTION]
+    return rows.where("source_file_id IS NOT NULL").select(*origin, *rows.drop(*origin).columns)
+
+
 def io_latency_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's activity and latency between collections, allowing for server restarts."""
     return files.io_between_collections(read_table(spark, data_dir, "file_io_stats"))

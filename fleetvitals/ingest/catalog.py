@@ -3,64 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.column_types import display, fitting_types, type_name
+from fleetvitals.functions.column_types import display, type_name
 from fleetvitals.functions.file_names import dataset_name
-from fleetvitals.ingest.exports import SECTION, check_exports, data_records, read_exports
-from fleetvitals.ingest.merge import section_layouts
+from fleetvitals.ingest.exports import SECTION, readable
 from fleetvitals.operators.lookups import lookup, with_group_totals
 from fleetvitals.sources.storage import stage
 
 
-def describe_sections(layouts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add each section's ``dataset_name`` and a ``catalog`` entry per column: name, type and value count."""
-    profiles = (
-        rows.select(*SECTION, F.posexplode("cells").alias("index", "cell"))
-        .groupBy(*SECTION, "index")
-        .agg(*_profile())
-        .groupBy(*SECTION)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "n_values", "fitting"))).alias("profiles"))
+def describe_sections(manifest: DataFrame) -> DataFrame:
+    """Each section's ``dataset_name``, counts and ``catalog``: name, type and value count of its columns, in order.
+
+    The files' own column profiles add up to this, so no record is read.
+    """
+    first_column = F.col("place") == 0
+    per_column = (
+        readable(manifest)
+        .select("*", F.posexplode("profiles").alias("place", "profile"))
+        .groupBy(*SECTION, F.get("header", F.col("place")).alias("col_name"))
+        .agg(
+            F.min(F.struct("file_name", "place")).alias("first_seen"),
+            F.sum("profile.n_values").alias("n_values"),
+            F.bit_and("profile.fitting").alias("fitting"),
+            F.count_if(first_column).alias("n_files"),
+            F.sum(F.when(first_column, F.col("n_rows"))).alias("n_rows"),
+        )
     )
 
-    def entry(name: Column, profile: Column) -> Column:
+    def entry(column: Column) -> Column:
         return F.struct(
-            name.alias("col_name"),
-            type_name(profile["fitting"]).alias("col_type"),
-            F.coalesce(profile["n_values"], F.lit(0)).alias("n_values"),
-            profile["fitting"].alias("fitting"),
+            column["col_name"].alias("col_name"),
+            type_name(column["fitting"]).alias("col_type"),
+            column["n_values"].alias("n_values"),
+            column["fitting"].alias("fitting"),
         )
 
-    return layouts.join(profiles, SECTION, "left").select(
-        dataset_name(F.col("instance_name")).alias("dataset_name"),
-        *SECTION,
-        "first_file",
-        "n_files",
-        "n_rows",
-        F.zip_with("columns", F.coalesce("profiles", F.array()), entry).alias("catalog"),
+    in_order = F.sort_array(F.collect_list(F.struct("first_seen", "col_name", "n_values", "fitting")))
+    sections = per_column.groupBy(*SECTION).agg(
+        F.min("first_seen.file_name").alias("first_file"),
+        F.sum("n_files").alias("n_files"),
+        F.sum("n_rows").alias("n_rows"),
+        F.transform(in_order, entry).alias("catalog"),
     )
+    return sections.select(dataset_name(F.col("instance_name")).alias("dataset_name"), "*")
 
 
-def column_catalog(exports: DataFrame) -> DataFrame:
-    """One row per merged column of each section, with its type there and across all instances.
-
-    Values are profiled under their own file's header, so no rows have to be merged or stored for this.
-    """
-    layouts = section_layouts(check_exports(exports))
-    positions = layouts.select(*SECTION, F.posexplode("columns").alias("index", "col_name"))
-    profiles = (
-        data_records(read_exports(exports), *SECTION, "header")
-        .select(*SECTION, "header", F.posexplode("cells").alias("place", "cell"))
-        .groupBy(*SECTION, F.get("header", F.col("place")).alias("col_name"))
-        .agg(*_profile())
-    )
-    columns = stage(positions.join(profiles, [*SECTION, "col_name"], "left").fillna({"n_values": 0}), "columns")
-    return with_group_totals(columns, ["section", "col_name"], fleet_type=type_name(F.bit_and("fitting"))).select(
-        *SECTION,
-        (F.col("index") + 1).cast("long").alias("col_pos"),
-        "col_name",
-        "n_values",
-        type_name(F.col("fitting")).alias("col_type"),
-        "fleet_type",
-    )
+def column_catalog(manifest: DataFrame) -> DataFrame:
+    """One row per merged column of each section, with its type there and across all instances."""
+    entries = describe_sections(manifest).select(*SECTION, F.posexplode("catalog").alias("index", "entry"))
+    columns = stage(entries.select(*SECTION, (F.col("index") + 1).cast("long").alias("col_pos"), "entry.*"), "columns")
+    with_fleet = with_group_totals(columns, ["section", "col_name"], fleet_type=type_name(F.bit_and("fitting")))
+    return with_fleet.select(*SECTION, "col_pos", "col_name", "n_values", "col_type", "fleet_type")
 
 
 def displayed_rows(rows: DataFrame, sections: DataFrame) -> DataFrame:
@@ -68,7 +60,3 @@ def displayed_rows(rows: DataFrame, sections: DataFrame) -> DataFrame:
     types = sections.select(*SECTION, F.col("catalog.col_type").alias("types"))
     texts = F.zip_with("cells", "types", display)
     return lookup(rows, types, SECTION).select(*SECTION, "row_pos", texts.alias("texts"))
-
-
-def _profile() -> list[Column]:
-    return [F.count("cell").alias("n_values"), F.bit_and(fitting_types(F.col("cell"))).alias("fitting")]

@@ -3,38 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest.exports import FILE, list_exports
-from fleetvitals.ingest.merge import build_manifest, place_files, rows_from_exports, rows_moved, with_column_moves
+from fleetvitals.functions.file_names import section_name
+from fleetvitals.ingest.exports import FILE, list_exports, section_bucket
+from fleetvitals.ingest.merge import parse_exports
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.operators.evaluation import spread
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.folder_tree import read_export_tree
-from fleetvitals.sources.storage import stage
-
-# A refresh of up to this many instances names them in its scans, so that Parquet can skip the others' data.
-_MAX_PUSHED_INSTANCES = 100
+from fleetvitals.sources.storage import own_scratch, stage
 
 
 def consolidate(files: DataFrame, output_folder: str) -> DatasetStore:
-    """Merge each instance's exports into one dataset of named sections, replacing earlier output.
+    """Merge each instance's exports into one dataset of named sections, replacing earlier output once it is done.
 
-    An unreadable file is set aside whole with its reason, and the job goes on.
+    An unreadable file is set aside whole with its reason, and the job goes on. ``files`` is read once.
     """
-    exports = list_exports(files)
     store = DatasetStore(files.sparkSession, output_folder)
-    store.replace_all(build_manifest(exports), lambda manifest: rows_from_exports(exports, place_files(manifest)))
+    store.write(parse_exports(list_exports(files)))
     return store
 
 
 def consolidate_tree(spark: SparkSession, root_folder: str, output_folder: str) -> DatasetStore:
     """``consolidate`` for a folder with one subfolder per instance."""
-    return consolidate(pack_tree(spark, root_folder), output_folder)
+    with own_scratch(spark):
+        return consolidate(read_export_tree(spark, root_folder), output_folder)
 
 
-def pack_tree(spark: SparkSession, root_folder: str) -> DataFrame:
-    """A tree's small files as one scratch table, so that each is opened once and cannot change during a job."""
-    return spread(stage(read_export_tree(spark, root_folder), "exports"))
+def spread_by_section(files: DataFrame) -> DataFrame:
+    """``spread`` a table of files with few splits so that consolidating it writes few files."""
+    return spread(files, section_bucket(section_name(F.col("file_name"))))
 
 
 def refresh(store: DatasetStore, changes: DataFrame) -> bool:
@@ -42,25 +40,17 @@ def refresh(store: DatasetStore, changes: DataFrame) -> bool:
 
     For each path the newest version wins; on equal times a notice beats the original file and a
     greater ``change_id`` a smaller one. The store remembers versions and deletions, so notices may
-    come late, twice or split over any number of calls. Only changed files are parsed: the other rows
-    of an affected instance are taken from the store and moved to their new positions.
+    come late, twice or split over any number of calls. No stored record is read or rewritten: the
+    affected instances get their new positions, columns and types from their manifest.
     """
-    news = stage(_newer_than_stored(changes, store.files()), "changed-exports")
-    instances = news.select("instance_name").distinct()
-    names = [name for (name,) in instances.take(_MAX_PUSHED_INSTANCES + 1)]
-    if not names:
-        return False
-
-    scan_filter = F.col("instance_name").isin(names) if len(names) <= _MAX_PUSHED_INSTANCES else F.lit(True)
-    affected = lookup(store.files().where(scan_filter), instances, ["instance_name"], "left_semi")
-    kept_files = affected.join(news, FILE, "left_anti")
-
-    def build_rows(manifest: DataFrame) -> DataFrame:
-        placement = stage(with_column_moves(place_files(manifest), store.sections().where(scan_filter)), "placement")
-        kept_rows = rows_moved(store.rows().where(scan_filter), placement.join(news, FILE, "left_anti"))
-        return rows_from_exports(news, placement).unionByName(kept_rows)
-
-    store.replace_instances(build_manifest(news).unionByName(kept_files), build_rows)
+    with own_scratch(store.spark):
+        notices = stage(parse_exports(list_exports(changes).withColumnRenamed("changed_at", "modified_at")), "notices")
+        stored_files = store.of_instances(notices).files()
+        news = stage(_newer_than_stored(notices, stored_files), "changed-exports")
+        if news.isEmpty():
+            return False
+        affected = lookup(stored_files, news.select("instance_name").distinct(), ["instance_name"], "left_semi")
+        store.write(news, stage(affected.join(news, FILE, "left_anti"), "kept-files"))
     return True
 
 
@@ -69,8 +59,7 @@ def touched_instances(changes: DataFrame) -> DataFrame:
     return list_exports(changes).select("instance_name").distinct()
 
 
-def _newer_than_stored(changes: DataFrame, stored_files: DataFrame) -> DataFrame:
-    notices = list_exports(changes).withColumnRenamed("changed_at", "modified_at")
+def _newer_than_stored(notices: DataFrame, stored_files: DataFrame) -> DataFrame:
     newest = top_rows(notices, FILE, [F.desc("modified_at"), F.desc("change_id")], 1, "age")
     # Struct comparison puts null first, which lets a notice beat an original file of the same instant.
     version = F.struct("modified_at", "change_id")

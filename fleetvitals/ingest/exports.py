@@ -4,18 +4,32 @@
 work file by file, so they need no shuffle and apply to streams as well.
 """
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.csv import check_csv, read_csv
 from fleetvitals.functions.file_names import dataset_name, is_export, section_name
-from fleetvitals.operators.ordering import running_totals
-from fleetvitals.operators.slicing import text_slices
+from fleetvitals.operators.ordering import running_totals_by_text
 
 SECTION = ["instance_name", "section"]
 FILE = ["instance_name", "file_name"]
 
+# Any file name can open a new section, so stored records are partitioned by a bounded hash of it.
+SECTION_BUCKETS = 64
+
+
+def section_bucket(section: Column) -> Column:
+    """The partition that holds a section's stored records."""
+    return (F.crc32(section) % SECTION_BUCKETS).cast("int")
+
+
+def bucket_of_section(section: str) -> int:
+    """``section_bucket`` for a given name."""
+    return zlib.crc32(section.encode()) % SECTION_BUCKETS
+
 
 def instance_folders(files: DataFrame) -> DataFrame:
     """One row per direct subfolder of the root: what it holds and the dataset it will yield."""
@@ -50,8 +64,7 @@ def of_section(exports: DataFrame, section: str) -> DataFrame:
 def number_exports(exports: DataFrame) -> DataFrame:
     """The manifest of exports, with ``file_pos`` counting each instance's files from 1 by name."""
     names = exports.select("file_id", "instance_name", "file_name", "section")
-    slices = text_slices(names, ["instance_name"], "file_name")
-    numbered = running_totals(names, ["instance_name"], ["file_name"], slices, {"file_pos": F.lit(1)})
+    numbered = running_totals_by_text(names, ["instance_name"], "file_name", file_pos=F.lit(1))
     return numbered.select("file_id", "instance_name", "file_name", "file_pos", "section")
 
 

@@ -1,6 +1,6 @@
 """The server, database and collection time behind an export, which a merged section no longer shows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.file_names import export_origin, is_standard_export_name
 from fleetvitals.functions.times import packed_time
-from fleetvitals.ingest.exports import data_records, read_exports
+from fleetvitals.ingest.exports import FILE, data_records, read_exports
 from fleetvitals.operators.evaluation import compute_once
 from fleetvitals.operators.ordering import top_rows
 
@@ -22,14 +22,20 @@ def trace_exports(exports: DataFrame) -> DataFrame:
     """The origin of every export with a standard name, and whether it is the latest of its kind."""
     traced = _with_origin(exports.select("file_id", "instance_name", "file_name"))
     latest = _latest(traced).select("file_id", F.lit(True).alias("is_latest"))
+    is_latest = F.col("is_latest").isNotNull().alias("is_latest")
+    return traced.join(latest, "file_id", "left").select("file_id", *DATABASE, "title", collected_at(), is_latest)
+
+
+def collected_at() -> Column:
+    """The time that the ``stamp`` in an export's name gives; null if that is no real time."""
     day, time_of_day = F.substring("stamp", 1, 8).cast("int"), F.substring("stamp", 9, 6).cast("int")
-    return traced.join(latest, "file_id", "left").select(
-        "file_id",
-        *DATABASE,
-        "title",
-        packed_time(day, time_of_day).alias("collected_at"),
-        F.col("is_latest").isNotNull().alias("is_latest"),
-    )
+    return packed_time(day, time_of_day).alias("collected_at")
+
+
+def with_titles(exports: DataFrame, titles: Collection[str]) -> DataFrame:
+    """The exports whose standard name has one of these titles, with their origin. The test reaches the scan."""
+    candidates = exports.where(reduce(or_, (F.col("file_name").contains(f"-{title}-") for title in titles)))
+    return _with_origin(candidates).where(F.col("title").isin(list(titles)))
 
 
 def latest_records(exports: DataFrame, titles: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -37,16 +43,17 @@ def latest_records(exports: DataFrame, titles: Mapping[str, Mapping[str, str]])
 
     Each title maps aliases to its header names; an alias is null for the titles that lack it.
     If the latest export is unreadable it gives nothing; an older one does not stand in for it.
+    The latest are picked by name alone, and meet the contents only after those have shrunk to the wanted fields.
     """
     aliases = list(dict.fromkeys(alias for fields in titles.values() for alias in fields))
-    candidates = exports.where(reduce(or_, (F.col("file_name").contains(f"-{title}-") for title in titles)))
-    latest = _latest(_with_origin(candidates).where(F.col("title").isin(list(titles))))
+    candidates = with_titles(exports, titles)
 
     def wanted(title: str) -> Column:
         # No column has the empty name, so asking for it gives null.
         return F.when(F.col("title") == title, string_array([titles[title].get(alias, "") for alias in aliases]))
 
-    records = data_records(read_exports(latest, F.coalesce(*map(wanted, titles))), *DATABASE, "title")
+    parsed = read_exports(candidates, F.coalesce(*map(wanted, titles)))
+    records = data_records(parsed.join(_latest(candidates).select(*FILE), FILE), *DATABASE, "title")
     cells = (F.get("cells", index).alias(alias) for index, alias in enumerate(aliases))
     return records.select(*DATABASE, "title", *cells)
 

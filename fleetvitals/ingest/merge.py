@@ -1,29 +1,30 @@
 """Merge the exports of each instance and section into one ordered table.
 
-Column order and row offsets are worked out on the manifest, which has one narrow row per file.
-File contents then meet their placement in a join on the file, a key that cannot be skewed, and are
-split into records only after it. No step sorts or gathers a section's rows.
+A file is parsed once, and its records stay as it had them. Column order, column types and row offsets are worked
+out on the manifest, which has one narrow row per file. Records meet their placement only when they are read, in a
+join on the file, a key that cannot be skewed. No step moves raw bytes, or sorts or gathers a section's rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, pick
-from fleetvitals.ingest.exports import FILE, SECTION, check_exports, data_records, read_exports, readable
+from fleetvitals.functions.column_types import column_profiles
+from fleetvitals.ingest.exports import FILE, SECTION, data_records, read_exports, readable
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.operators.ordering import running_totals
-from fleetvitals.operators.slicing import text_slices
+from fleetvitals.operators.ordering import running_totals_by_text
 
 DELETED = "deleted"
 
 
-def build_manifest(exports: DataFrame) -> DataFrame:
-    """One row per export with its version, header and row count, or the reason and bytes if it is unreadable.
+def parse_exports(exports: DataFrame) -> DataFrame:
+    """One row per export: its version, header, column profiles and records, or the reason and bytes if unreadable.
 
-    Exports that stem from change notices bring a ``change_id``; those without bytes get the reason 'deleted'.
+    Without ``records`` and ``rejected_bytes`` this is the manifest. Exports that stem from change notices bring
+    a ``change_id``; those without bytes get the reason 'deleted'.
     """
     change_id = F.col("change_id") if "change_id" in exports.columns else F.lit(None).cast("long")
-    return check_exports(exports).select(
+    return read_exports(exports).select(
         *FILE,
         "section",
         "modified_at",
@@ -32,6 +33,8 @@ def build_manifest(exports: DataFrame) -> DataFrame:
         "n_rows",
         F.when(F.col("file_bytes").isNull(), DELETED).otherwise(F.col("reason")).alias("reason"),
         "first_bad_record",
+        column_profiles(F.col("header"), F.col("records")).alias("profiles"),
+        "records",
         F.when(F.col("reason").isNotNull(), F.col("file_bytes")).alias("rejected_bytes"),
     )
 
@@ -57,42 +60,26 @@ def section_layouts(manifest: DataFrame) -> DataFrame:
 
 def in_sheet_order(sections: DataFrame) -> DataFrame:
     """Section layouts with ``section_pos``, which counts an instance's sections from 1 by their first file."""
-    slices = text_slices(sections, ["instance_name"], "first_file")
-    return running_totals(sections, ["instance_name"], ["first_file"], slices, {"section_pos": F.lit(1)})
+    return running_totals_by_text(sections, ["instance_name"], "first_file", section_pos=F.lit(1))
 
 
 def place_files(manifest: DataFrame) -> DataFrame:
-    """Per readable file: how many rows of its section precede it, and that section's merged ``columns``."""
-    files = readable(manifest).select(*FILE, "section", "n_rows")
-    slices = text_slices(manifest, SECTION, "file_name")
-    return (
-        running_totals(files, SECTION, ["file_name"], slices, {"rows_so_far": F.col("n_rows")})
-        .transform(lookup, section_layouts(manifest).select(*SECTION, "columns"), SECTION)
-        .select(*FILE, "section", (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"), "n_rows", "columns")
+    """The manifest with ``rows_before``: how many rows of its section precede each file."""
+    placed = running_totals_by_text(manifest, SECTION, "file_name", rows_so_far=F.col("n_rows"))
+    return placed.select(*manifest.columns, (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"))
+
+
+def merged_rows(contents: DataFrame, placed: DataFrame, sections: DataFrame) -> DataFrame:
+    """The section rows of the ``placed`` files, from the version of their ``contents`` that each is ``stored_in``."""
+    header, columns = F.col("header"), F.col("columns")
+    indexes = F.when(header != columns, F.transform(columns, lambda name: index_of(header, name)))
+    layouts = sections.select(*SECTION, F.col("catalog.col_name").alias("columns"))
+    placement = lookup(placed, layouts, SECTION).select(*FILE, "stored_in", "rows_before", indexes.alias("indexes"))
+    records = data_records(contents.join(placement, [*FILE, "stored_in"]), *FILE, "section", "rows_before", "indexes")
+    return records.select(
+        *SECTION,
+        (F.col("rows_before") + F.col("record_no")).alias("row_pos"),
+        "file_name",
+        "record_no",
+        F.coalesce(pick(F.col("cells"), F.col("indexes")), "cells").alias("cells"),
     )
-
-
-def rows_from_exports(exports: DataFrame, placement: DataFrame) -> DataFrame:
-    """The section rows that the placed exports contribute."""
-    # An outer join never broadcasts the contents. The files without a placement are unreadable and give no records.
-    placed = exports.select(*FILE, "file_bytes").join(placement.drop("n_rows"), FILE, "left")
-    return _section_rows(data_records(read_exports(placed, F.col("columns")), *FILE, "section", "rows_before"))
-
-
-def with_column_moves(placement: DataFrame, stored_sections: DataFrame) -> DataFrame:
-    """Add ``indexes``: where stored rows hold each newly merged column, or null if the columns stay as they are."""
-    before, after = F.col("catalog.col_name"), F.col("columns")
-    indexes = F.when(before != after, F.transform(after, lambda name: index_of(before, name)))
-    stored = lookup(placement, stored_sections.select(*SECTION, "catalog"), SECTION, "left")
-    return stored.select(*placement.columns, indexes.alias("indexes"))
-
-
-def rows_moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    """Stored section rows under the new placement of their files that ``with_column_moves`` gives."""
-    cells = F.coalesce(pick(F.col("cells"), F.col("indexes")), "cells")
-    return _section_rows(rows.join(moves.select(*FILE, "rows_before", "indexes"), FILE).withColumn("cells", cells))
-
-
-def _section_rows(records: DataFrame) -> DataFrame:
-    row_pos = F.col("rows_before") + F.col("record_no")
-    return records.select(*SECTION, row_pos.alias("row_pos"), "file_name", "record_no", "cells")

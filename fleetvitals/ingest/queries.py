@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest import catalog, exports, lineage, quality
-from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instances
-from fleetvitals.ingest.merge import build_manifest, in_sheet_order, place_files, rows_from_exports, section_layouts
+from fleetvitals.ingest import catalog, exports, lineage, quality, typed_sections
+from fleetvitals.ingest.consolidate import consolidate, refresh, spread_by_section, touched_instances
+from fleetvitals.ingest.merge import in_sheet_order, parse_exports, place_files, section_layouts
 from fleetvitals.ingest.store import DatasetStore
-from fleetvitals.ingest.typed_sections import BACKUP_FIELDS, BACKUP_SECTION, load_section
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.plans.shipped import ROW_CAP
 from fleetvitals.plans.specs import load_specs, sheets_used
@@ -24,7 +23,8 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consolidated(spark: SparkSession, data_dir: str) -> DatasetStore:
-    return consolidate(read_spread(spark, data_dir, "export_files"), scratch_folder(spark, "datasets"))
+    files = spread_by_section(read_table(spark, data_dir, "export_files"))
+    return consolidate(files, scratch_folder(spark, "datasets"))
 
 
 def discover_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def group_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each export takes up in its merged section, to trace a row of a report back to its file."""
-    placement = place_files(stage(build_manifest(_listed(spark, data_dir)), "manifest")).where("n_rows > 0")
+    sizes = _checked(spark, data_dir).select(*exports.SECTION, "file_name", "n_rows").where("n_rows > 0")
+    placement = place_files(stage(sizes, "manifest"))
     first, last = F.col("rows_before") + 1, F.col("rows_before") + F.col("n_rows")
     return placement.select(*exports.SECTION, "file_name", first.alias("first_row_pos"), last.alias("last_row_pos"))
 
@@ -80,9 +81,15 @@ def refresh_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(store.grid(), touched, ["instance_name"], "left").fillna({"touched": False})
 
 
+def scan_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate, and read the fleet's database file sizes back from the store as a typed table."""
+    store = _consolidated(spark, data_dir)
+    return typed_sections.read_section(store, typed_sections.FILE_SIZE_SECTION, fields=typed_sections.FILE_SIZE_FIELDS)
+
+
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the catalog of merged columns, typed per instance and across the fleet."""
-    columns = catalog.column_catalog(_listed(spark, data_dir))
+    columns = catalog.column_catalog(parse_exports(_listed(spark, data_dir)))
     return write_table(columns, scratch_folder(spark, "column-catalog"))
 
 
@@ -94,8 +101,9 @@ def display_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_backup_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the recent full backups into a typed table and a reject table, and return both with their faults."""
-    files = read_spread(spark, data_dir, "export_files")
-    return load_section(files, BACKUP_SECTION, BACKUP_FIELDS, scratch_folder(spark, "backups")).all_records()
+    files, folder = read_spread(spark, data_dir, "export_files"), scratch_folder(spark, "backups")
+    loaded = typed_sections.load_section(files, typed_sections.BACKUP_SECTION, typed_sections.BACKUP_FIELDS, folder)
+    return loaded.all_records()
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +124,4 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each merged section is repetition, and how much of a report's row cap that wastes."""
-    listed = _listed(spark, data_dir)
-    placement = place_files(stage(build_manifest(listed), "manifest"))
-    return quality.repetition(rows_from_exports(listed, placement), ROW_CAP)
+    return quality.repetition(_consolidated(spark, data_dir).rows(), ROW_CAP)

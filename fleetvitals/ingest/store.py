@@ -2,74 +2,106 @@
 
 All datasets share three Parquet tables, because a folder per instance would mean millions of tiny files:
 
-    files/     the manifest: version, header and row count of each export, or why it was set aside
-    rows/      the merged rows, ordered within files by section and instance so that reads skip pages
+    contents/  each export as it was parsed: its verdict and its records, or its bytes if it was set aside;
+               partitioned by a bucket of the section, so reading a section opens no other partition
+    files/     the manifest: each export's version, header, column profiles and place in its section
     sections/  each section's counts, column order and column types
 
-A consolidation replaces all three. A refresh adds a revision that replaces only the instances it names.
+The last two are ordered by a bucket of the instance, so reading some instances skips the data of most others.
+A consolidation replaces all datasets. A refresh stores the changed files, and describes their instances anew.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.arrays import index_of
-from fleetvitals.functions.column_types import type_name
-from fleetvitals.functions.file_names import DATASET_SUFFIX
-from fleetvitals.functions.values import read_as
 from fleetvitals.ingest.catalog import describe_sections
-from fleetvitals.ingest.exports import FILE, SECTION
-from fleetvitals.ingest.merge import DELETED, in_sheet_order, section_layouts
+from fleetvitals.ingest.exports import FILE, SECTION, bucket_of_section, section_bucket
+from fleetvitals.ingest.merge import DELETED, in_sheet_order, merged_rows, place_files
+from fleetvitals.operators.evaluation import side_by_side
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.sources.revisions import RevisionLog, without_superseded
-from fleetvitals.sources.storage import claim_output
+from fleetvitals.sources.job_output import JobOutput
+from fleetvitals.sources.revisions import without_superseded
 
-# A typed section becomes a DataFrame schema, so its width is checked. No spreadsheet has more columns.
-MAX_SECTION_WIDTH = 16_384
+INSTANCE_BUCKETS = 4096
 
-_FILES = (
+_MANIFEST = (
     "instance_name string, file_name string, section string, modified_at timestamp_ntz, change_id bigint, "
-    "header array<string>, n_rows bigint, reason string, first_bad_record bigint, rejected_bytes binary"
-)
-_ROWS = "instance_name string, section string, row_pos bigint, file_name string, record_no bigint, cells array<string>"
-_SECTIONS = (
-    "dataset_name string, instance_name string, section string, first_file string, n_files bigint, n_rows bigint, "
-    "catalog array<struct<col_name: string, col_type: string, n_values: bigint, fitting: int>>"
+    "header array<string>, n_rows bigint, reason string, first_bad_record bigint, "
+    "profiles array<struct<n_values: int, fitting: int>>"
 )
+_SCHEMAS = {
+    "contents": f"{_MANIFEST}, records array<array<string>>, rejected_bytes binary, section_bucket int",
+    "files": f"{_MANIFEST}, stored_in int, rows_before bigint, instance_bucket int",
+    "sections": (
+        "dataset_name string, instance_name string, section string, first_file string, n_files bigint, n_rows bigint, "
+        "catalog array<struct<col_name: string, col_type: string, n_values: bigint, fitting: int>>, instance_bucket int"
+    ),
+}
+
+
+@dataclass(frozen=True)
+class _Selection:
+    """Some instances, and their buckets as a test that reaches the scan."""
 
-RowBuilder = Callable[[DataFrame], DataFrame]
+    instances: DataFrame
+    in_buckets: Column
 
 
+@dataclass(frozen=True)
 class DatasetStore:
     """Reads and writes the datasets in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self._files = RevisionLog(spark, f"{folder}/files", _FILES)
-        self._rows = RevisionLog(spark, f"{folder}/rows", _ROWS)
-        self._sections = RevisionLog(spark, f"{folder}/sections", _SECTIONS)
+    spark: SparkSession
+    folder: str
+    _selection: _Selection | None = None
 
-    def revision(self) -> int:
-        """0 after a consolidation, one more after each refresh, and -1 while there is no complete output."""
-        return self._files.latest()
+    def exists(self) -> bool:
+        """Whether a consolidation has finished here."""
+        return bool(self._output.revisions())
+
+    def of_instances(self, instances: DataFrame) -> "DatasetStore":
+        """A view of the datasets that the column ``instance_name`` names, be they one or millions."""
+        names = instances.select("instance_name").distinct()
+        buckets = [bucket for (bucket,) in instances.select(_instance_bucket()).distinct().collect()]
+        return replace(self, _selection=_Selection(names, F.col("instance_bucket").isin(buckets)))
 
     def files(self) -> DataFrame:
         """The manifest, including files that were unreadable or have been deleted."""
-        return self._current(self._files)
+        return self._current("files").drop("revision")
 
     def quarantine(self) -> DataFrame:
         """The files that were set aside, with their bytes and the reason."""
-        set_aside = self.files().where(F.col("reason") != DELETED)
+        is_set_aside = F.col("reason") != DELETED
+        current = self.files().where(is_set_aside)
+        set_aside = self._contents().where(is_set_aside).join(current, [*FILE, "stored_in"], "left_semi")
         return set_aside.select(*FILE, "reason", "first_bad_record", F.col("rejected_bytes").alias("file_bytes"))
 
     def sections(self) -> DataFrame:
-        """One row per section of each dataset."""
-        return self._current(self._sections)
+        """One row per section of each dataset, with the ``revision`` in which its dataset last changed."""
+        return self._current("sections")
 
-    def rows(self) -> DataFrame:
-        """The data rows of all sections, as unchanged text in their section's column order."""
-        return self._current(self._rows)
+    def rows(self, limits: Mapping[str, int | None] | None = None) -> DataFrame:
+        """Data rows as unchanged text in their section's column order.
+
+        ``limits`` names the sections to read, by default all, each with the number of its leading rows or None.
+        """
+        contents, files, sections = self._contents().where("n_rows > 0"), self.files(), self.sections()
+        if limits is None:
+            return merged_rows(contents, files, sections)
+
+        def within_limit(position: Column) -> Column:
+            capped = {name: limit for name, limit in limits.items() if limit is not None}
+            fits = (F.when(F.col("section") == name, position <= limit) for name, limit in capped.items())
+            return F.coalesce(*fits, F.lit(True))
+
+        is_wanted = F.col("section").isin(list(limits))
+        contents = contents.where(is_wanted & F.col("section_bucket").isin(list(map(bucket_of_section, limits))))
+        contents = contents.withColumn("records", F.filter("records", lambda _, index: within_limit(index + 1)))
+        files = files.where(is_wanted & within_limit(F.col("rows_before") + 1))
+        return merged_rows(contents, files, sections.where(is_wanted)).where(within_limit(F.col("row_pos")))
 
     def grid(self) -> DataFrame:
         """All sections as sheets: the column names at ``row_pos`` 0, then the data rows."""
@@ -96,63 +128,46 @@ class DatasetStore:
             F.coalesce("n_chars", F.lit(0)).alias("n_chars"),
         )
 
-    def read_section(self, section: str, dataset_name: str | None = None) -> DataFrame:
-        """One section as a table with its own column names and inferred types, of one dataset or of all.
+    def write(self, parsed: DataFrame, kept_files: DataFrame | None = None) -> None:
+        """Replace all datasets by those of the ``parsed`` exports.
 
-        Across datasets, columns are matched by name. ``_instance``, ``_file`` and ``_pos`` keep each row's origin.
+        With ``kept_files``, rows of ``files()`` that stay beside them, only the instances that occur are replaced.
         """
-        wanted = F.col("section") == section
-        if dataset_name is not None:
-            wanted &= F.col("instance_name") == dataset_name.removesuffix(DATASET_SUFFIX)
-        sections = self.sections().where(wanted)
-        columns = (
-            sections.select("instance_name", F.posexplode("catalog").alias("index", "entry"))
-            .groupBy("entry.col_name")
-            .agg(type_name(F.bit_and("entry.fitting")), F.min(F.struct("instance_name", "index")).alias("first_seen"))
-            .orderBy("first_seen")
-            .take(MAX_SECTION_WIDTH + 1)
-        )
-        if not columns:
-            raise KeyError(f"No section {section!r} in {dataset_name or 'any dataset'}.")
-        if len(columns) > MAX_SECTION_WIDTH:
-            raise ValueError(f"Section {section!r} has over {MAX_SECTION_WIDTH} columns; read it through rows().")
-        indexes = F.array(*(index_of(F.col("catalog.col_name"), name) for name, _, _ in columns))
-        values = [
-            read_as(F.get("cells", F.col("indexes")[number]), "string" if kind == "empty" else kind).alias(name)
-            for number, (name, kind, _) in enumerate(columns)
-        ]
-        origin = {"_instance": "instance_name", "_file": "file_name", "_pos": "row_pos"}
-        rows = lookup(self.rows().where(wanted), sections.select(*SECTION, indexes.alias("indexes")), SECTION)
-        return rows.select(*(F.col(source).alias(name) for name, source in origin.items()), *values)
-
-    def replace_all(self, manifest: DataFrame, build_rows: RowBuilder) -> None:
-        """Replace every dataset. ``build_rows`` turns the stored manifest into section rows."""
-        claim_output(manifest.sparkSession, self.folder, "consolidation", ["files", "rows", "sections"])
-        # Restarting the manifest first takes away the completion marks of the output being replaced.
-        self._write(0, manifest, build_rows, RevisionLog.restart)
-
-    def replace_instances(self, manifest: DataFrame, build_rows: RowBuilder) -> None:
-        """Replace the datasets of the instances in ``manifest`` and leave all other stored data as it is."""
-        revision = self.revision() + 1
-        self._write(revision, manifest, build_rows, lambda log, rows: log.write(revision, rows))
-
-    def _write(
-        self,
-        revision: int,
-        manifest: DataFrame,
-        build_rows: RowBuilder,
-        write: Callable[[RevisionLog, DataFrame], DataFrame],
-    ) -> None:
-        manifest = write(self._files, manifest)
-        rows = write(self._rows, build_rows(manifest).sortWithinPartitions("section", "instance_name", "row_pos"))
-        write(self._sections, describe_sections(section_layouts(manifest), rows))
-        self._files.mark_complete(revision)
-
-    def _current(self, log: RevisionLog) -> DataFrame:
-        revision = self.revision()
-        if revision < 0:
-            raise FileNotFoundError(f"{self.folder} holds no complete datasets; run the consolidation.")
-        rows = log.read_range(0, revision)
-        if revision > 0:
-            rows = without_superseded(rows, self._files.read_range(1, revision), ["instance_name"])
-        return rows.drop("revision")
+        with self._output.new_revision(full=kept_files is None) as revision:
+            by_section = parsed.withColumn("section_bucket", section_bucket(F.col("section")))
+            by_section = by_section.sortWithinPartitions("section_bucket", "section", *FILE)
+            stored = revision.write("contents", by_section, "section_bucket")
+            manifest = stored.drop("records", "rejected_bytes", "section_bucket")
+            manifest = manifest.withColumn("stored_in", F.lit(revision.number))
+            if kept_files is not None:
+                manifest = manifest.unionByName(kept_files.select(*manifest.columns))
+            side_by_side(
+                self.spark,
+                lambda: revision.write("files", _by_instance(place_files(manifest), "file_name")),
+                lambda: revision.write("sections", _by_instance(describe_sections(manifest), "section")),
+            )
+
+    @property
+    def _output(self) -> JobOutput:
+        return JobOutput(self.spark, self.folder, "consolidation", _SCHEMAS)
+
+    def _contents(self) -> DataFrame:
+        contents = self._output.read("contents", self._output.revisions(), _SCHEMAS["contents"])
+        return contents.withColumnRenamed("revision", "stored_in")
+
+    def _current(self, table: str) -> DataFrame:
+        revisions = self._output.revisions()
+        is_near = self._selection.in_buckets if self._selection else F.lit(True)
+        rows = self._output.read(table, revisions, _SCHEMAS[table]).where(is_near).drop("instance_bucket")
+        if len(revisions) > 1:
+            refreshed = self._output.read("files", revisions[1:], _SCHEMAS["files"]).where(is_near)
+            rows = without_superseded(rows, refreshed, ["instance_name"])
+        return lookup(rows, self._selection.instances, ["instance_name"], "left_semi") if self._selection else rows
+
+
+def _instance_bucket() -> Column:
+    return (F.crc32("instance_name") % INSTANCE_BUCKETS).cast("int")
+
+
+def _by_instance(rows: DataFrame, then_by: str) -> DataFrame:
+    return rows.withColumn("instance_bucket", _instance_bucket()).orderBy("instance_bucket", "instance_name", then_by)

@@ -1,17 +1,27 @@
-"""Load one section of the raw exports into a table with a declared schema."""
+"""Sections as typed tables: read from the stored datasets, or loaded from raw exports under a declared schema."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.arrays import index_of
+from fleetvitals.functions.arrays import index_of, pick, string_array
+from fleetvitals.functions.column_types import type_name
 from fleetvitals.functions.values import READERS, read_as
-from fleetvitals.ingest.exports import data_records, list_exports, of_section, read_exports
-from fleetvitals.sources.storage import claim_output, stage, write_table
+from fleetvitals.ingest.exports import SECTION, data_records, list_exports, of_section, read_exports
+from fleetvitals.ingest.store import DatasetStore
+from fleetvitals.operators.lookups import lookup
+from fleetvitals.sources.job_output import JobOutput
+from fleetvitals.sources.storage import stage
+
+# A section with inferred types becomes a DataFrame schema, so its width is checked. No spreadsheet has more columns.
+MAX_SECTION_WIDTH = 16_384
 
 _ORIGIN = ["file_id", "record_no", "instance_name"]
+_OWN_COLUMNS = ("instance_name", "row_pos", "source_file", "other_names", "other_cells")
 
 
 @dataclass(frozen=True)
@@ -49,20 +59,95 @@ BACKUP_FIELDS = (
     Field("finished_at", "Backup Finish Date", "timestamp"),
 )
 
+FILE_SIZE_SECTION = "File Sizes and Space"
+FILE_SIZE_FIELDS = (
+    Field("logical_name", "File Name"),
+    Field("physical_name", "Physical Name"),
+    Field("total_mb", "Total Size in MB", "double"),
+    Field("available_mb", "Available Space In MB", "double"),
+    Field("file_no", "file_id", "long"),
+    Field("filegroup_name", "Filegroup Name"),
+    Field("is_percent_growth", "is_percent_growth", "boolean"),
+    Field("growth", "growth", "long"),
+    Field("is_default", "is_default", "boolean"),
+    Field("is_read_only", "is_read_only", "boolean"),
+)
+
+
+def read_section(
+    store: DatasetStore, section: str, instance: str | None = None, fields: Sequence[Field] | None = None
+) -> DataFrame:
+    """One stored section, of one instance or of all, after the columns instance_name, row_pos and source_file.
+
+    Columns are matched by their exact header. Declared ``fields`` are null where a column is absent or a cell does
+    not fit, and the remaining columns come as ``other_names`` and ``other_cells``. Without ``fields``, every column
+    has its inferred type and a plain, unique name such as ``total_size_gb``. A column's metadata keep its ``header``.
+    An unknown section raises ``KeyError``.
+    """
+    if instance is not None:
+        store = store.of_instances(store.spark.range(1).select(F.lit(instance).alias("instance_name")))
+    is_wanted = F.lit(True) if instance is None else F.col("instance_name") == instance
+    sections = store.sections().where(is_wanted & (F.col("section") == section))
+    if sections.isEmpty():
+        raise KeyError(f"There is no section {section!r} in {'any instance' if instance is None else instance}.")
+
+    columns, names = _inferred_fields(sections) if fields is None else fields, F.col("catalog.col_name")
+    headers = string_array([field.header for field in columns])
+    other_names = F.array_except(names, headers)
+    layouts = sections.select(
+        *SECTION,
+        F.transform(headers, lambda header: index_of(names, header)).alias("indexes"),
+        other_names.alias("other_names"),
+        F.transform(other_names, lambda name: index_of(names, name)).alias("other_indexes"),
+    )
+    cells = (F.get("cells", F.get("indexes", number)) for number in count())
+    values = [read_as(next(cells), it.value_type).alias(it.name, metadata={"header": it.header}) for it in columns]
+    rest = [] if fields is None else ["other_names", pick(F.col("cells"), F.col("other_indexes")).alias("other_cells")]
+    rows = lookup(store.rows({section: None}).where(is_wanted), layouts, SECTION)
+    return rows.select("instance_name", "row_pos", F.col("file_name").alias("source_file"), *values, *rest)
+
 
 def load_section(files: DataFrame, section: str, fields: Sequence[Field], output_folder: str) -> LoadedSection:
     """Write the section's records to ``valid/``, ordered by instance, or to ``rejected/``, replacing both.
 
     A record is rejected if its file lacks a field's column or a value does not fit its type. Null is no fault.
     """
-    claim_output(files.sparkSession, output_folder, "typed_load", ["valid", "rejected"])
-    records = stage(_typed_records(files, section, fields), "typed-records")
-    is_valid = F.size("faults") == 0
-    valid = records.where(is_valid).drop("faults", "header", "cells").orderBy("instance_name", "file_id", "record_no")
-    return LoadedSection(
-        write_table(valid, f"{output_folder}/valid"),
-        write_table(records.where(~is_valid), f"{output_folder}/rejected"),
+    output = JobOutput(files.sparkSession, output_folder, "typed_load", ["valid", "rejected"])
+    with output.new_revision(full=True) as revision:
+        records, is_valid = stage(_typed_records(files, section, fields), "typed-records"), F.size("faults") == 0
+        valid = records.where(is_valid).drop("faults", "header", "cells")
+        return LoadedSection(
+            revision.write("valid", valid.orderBy("instance_name", "file_id", "record_no")),
+            revision.write("rejected", records.where(~is_valid)),
+        )
+
+
+def _inferred_fields(sections: DataFrame) -> list[Field]:
+    columns = (
+        sections.select("instance_name", F.posexplode("catalog").alias("index", "entry"))
+        .groupBy("entry.col_name")
+        .agg(type_name(F.bit_and("entry.fitting")), F.min(F.struct("instance_name", "index")).alias("first_seen"))
+        .orderBy("first_seen")
+        .take(MAX_SECTION_WIDTH + 1)
     )
+    if len(columns) > MAX_SECTION_WIDTH:
+        raise ValueError(f"The section has over {MAX_SECTION_WIDTH} columns; declare the fields to read.")
+    names = _plain_names(header for header, _, _ in columns)
+    return [Field(names[header], header, "string" if kind == "empty" else kind) for header, kind, _ in columns]
+
+
+def _plain_names(headers: Iterable[str]) -> dict[str, str]:
+    """Names in lower case that need no quoting. One that is taken gets the first free suffix from ``_2`` on."""
+    names, taken = {}, set(_OWN_COLUMNS)
+    for header in headers:
+        plain = "_".join(re.findall("[a-z0-9]+", header.lower()))
+        name = plain = plain if plain[:1].isalpha() else f"column_{plain}".rstrip("_")
+        suffixes = count(2)
+        while name in taken:
+            name = f"{plain}_{next(suffixes)}"
+        taken.add(name)
+        names[header] = name
+    return names
 
 
 def _typed_records(files: DataFrame, section: str, fields: Sequence[Field]) -> DataFrame:

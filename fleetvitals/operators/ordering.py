@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.slicing import Slicing
+from fleetvitals.operators.slicing import Slicing, sliced_by_range
 
 # Up to this rank Spark applies a limit per group in each task before it shuffles
 # (the default of spark.sql.optimizer.windowGroupLimitThreshold).
@@ -68,6 +68,12 @@ def running_totals(
     )
 
 
+def running_totals_by_text(rows: DataFrame, keys: Sequence[str], column: str, **running: Column) -> DataFrame:
+    """``running_totals`` in the order of a text that is unique within a group. It finds its own slicing."""
+    sliced, slicing = sliced_by_range(rows, keys, column)
+    return running_totals(sliced, keys, [column], slicing, running).select(*rows.columns, *running)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Order, slicing: Slicing, name: str, value: Column
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of
+from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import MAX_PUSHED_RANK, running_totals, top_rows
 from fleetvitals.operators.slicing import Slicing, number_slices
 
@@ -71,15 +72,20 @@ def row_slices(sheet_rows: DataFrame, names: Collection[str]) -> Slicing:
     return number_slices(sheets_named(sheet_rows, names), SHEET, F.col("row_no")) if names else None
 
 
-def leading_rows(sheet_rows: DataFrame, limit: int) -> DataFrame:
-    """Each sheet's first ``limit`` data rows, numbered from 1 in ``pos``, with cells cut to the sheet's width."""
-    header_width = F.when(F.col("row_no") == 0, F.size("cells"))
-    return (
-        _header_and_first(sheet_rows, limit)
-        .withColumn("width", F.first(header_width).over(Window.partitionBy(*SHEET).orderBy("row_no")))
-        .where(F.col("width").isNotNull() & (F.col("pos") > 0))
-        .select(*SHEET, "pos", F.slice("cells", 1, F.col("width")).alias("cells"))
-    )
+def leading_rows(sheet_rows: DataFrame, sheet_name: str, limit: int) -> tuple[DataFrame, Slicing]:
+    """A sheet's first ``limit`` data rows in every workbook, and their slicing.
+
+    Rows are numbered from 1 in ``pos``, and their cells are cut to the sheet's width.
+    """
+    sheet, header_width = sheets_named(sheet_rows, [sheet_name]), F.when(F.col("row_no") == 0, F.size("cells"))
+    if limit < MAX_PUSHED_RANK:
+        width = F.first(header_width).over(Window.partitionBy(*SHEET).orderBy("row_no"))
+        rows, slicing = _header_and_first(sheet, limit).withColumn("width", width), None
+    else:
+        rows, slicing = numbered_rows(sheet, {sheet_name: limit})
+        rows = lookup(rows, headers(sheet).select(*SHEET, F.size("header").alias("width")), SHEET)
+    shown = rows.where(F.col("width").isNotNull() & F.col("pos").between(1, limit))
+    return shown.select(*SHEET, "row_no", "pos", F.slice("cells", 1, F.col("width")).alias("cells")), slicing
 
 
 def numbered_rows(sheet_rows: DataFrame, limits: Mapping[str, int | None]) -> tuple[DataFrame, Slicing]:

@@ -1,26 +1,26 @@
 """Find the groups that are too large for one task, and cut them into ordered slices.
 
-A slicing is a Column that numbers the slices of large groups along their order and is null in all other
-groups, or None if no group is large. It comes from a sample and is made of literals, so a retried task
-slices the same way. A poor sample can only make tasks uneven; it cannot change a result.
+A slicing is a Column that numbers the slices of large groups along their order and is null in most other
+groups, or None if no group is large. It rests on a sample, but a retried task slices the same way. A poor
+sample can only make tasks uneven; it cannot change a result.
 
-Each function reads just the columns it is given. Pass the cheapest table in which the groups show, such as the scan.
+The sample reads just the keys. Pass the cheapest table in which the groups show, such as the scan.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.arrays import literal_array, string_array
 from fleetvitals.functions.times import epoch_seconds
+from fleetvitals.sources.storage import stage
 
 ROWS_PER_SLICE = 50_000
 
-# Bounds on what is collected. A group beyond the largest ones holds less than a thousandth of the rows.
-MAX_LARGE_GROUPS = 1000
-MAX_CUTS = 4096
-
+# Large groups are known by their hash bucket, which bounds what is collected however many there are.
+# A small group that shares such a bucket is sliced too, to no harm.
+_GROUP_BUCKETS = 1 << 16
 _SAMPLED_PER_SLICE = 50
 
 Slicing = Column | None
@@ -37,25 +37,23 @@ def time_slices(rows: DataFrame, keys: Sequence[str], column: str) -> Slicing:
     return number_slices(rows, keys, epoch_seconds(F.col(column)))
 
 
-def text_slices(rows: DataFrame, keys: Sequence[str], column: str) -> Slicing:
-    """The slicing for an order given by text that is unique within a group."""
+def sliced_by_range(rows: DataFrame, keys: Sequence[str], column: str) -> tuple[DataFrame, Slicing]:
+    """The rows, perhaps with a working column, and their slicing for any order that is unique within a group.
+
+    The rows of large groups are cut into as many ranges as they need, and stored with the number of their range.
+    """
     is_large = _in_large_group(rows, keys)
     if is_large is None:
-        return None
-    sample = rows.where(is_large).select(column).sample(min(4 / ROWS_PER_SLICE, 1.0), seed=0)
-    cuts = sorted({row[0] for row in sample.orderBy(F.xxhash64(column)).take(MAX_CUTS)})
-    halving_strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        cut = F.get(string_array(cuts), passed + stride - 1)
-        return F.when(cut <= F.col(column), passed + stride).otherwise(passed)
-
-    return F.when(is_large, F.aggregate(literal_array(halving_strides, "int"), F.lit(0), advance))
+        return rows, None
+    large = rows.where(is_large)
+    ranges = large.repartitionByRange(math.ceil(large.count() / ROWS_PER_SLICE), *keys, column)
+    numbered = stage(ranges.withColumn("_range", F.spark_partition_id()).hint("rebalance", "_range"), "ranges")
+    return numbered.unionByName(rows.where(~is_large), allowMissingColumns=True), F.col("_range")
 
 
 def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(_SAMPLED_PER_SLICE / ROWS_PER_SLICE, 1.0)
-    group = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    large = sizes.where(F.col("count") > ROWS_PER_SLICE * fraction).orderBy(F.desc("count")).take(MAX_LARGE_GROUPS)
-    return group.isin([row.group for row in large]) if large else None
+    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_GROUP_BUCKETS))
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    large = sizes.where(F.col("count") > ROWS_PER_SLICE * fraction).select(bucket).distinct().collect()
+    return bucket.isin([number for (number,) in large]) if large else None

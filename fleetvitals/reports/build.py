@@ -1,7 +1,7 @@
 """The report job: fill templates with the tables and charts of their workbooks, and store the results."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
 
@@ -14,9 +14,10 @@ from fleetvitals.reports import pairing, placement
 from fleetvitals.reports.charts import pie_slices
 from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.resolution import ITEM, resolve
-from fleetvitals.reports.stored import COMPLETION_MARK, StoredReports
+from fleetvitals.reports.stored import StoredReports, report_output
 from fleetvitals.reports.tables import table_grids
-from fleetvitals.sources.storage import claim_output, scratch_folder, stage, touch, write_table
+from fleetvitals.sources.job_output import Revision
+from fleetvitals.sources.storage import own_scratch, scratch_folder, stage
 
 
 class Layout(Enum):
@@ -39,7 +40,7 @@ class _Draft:
 class ReportJob:
     """One mapping applied to templates and workbooks on a given day.
 
-    A run replaces the reports of an earlier one in the same folder. A spec that fails for a workbook
+    Earlier reports stay readable until those that replace them are complete. A spec that fails for a workbook
     is recorded in the outcomes, and stops neither the other specs nor the other reports.
     """
 
@@ -50,45 +51,56 @@ class ReportJob:
     layout: Layout = Layout.REPLACE
 
     def run(self, output_folder: str) -> StoredReports:
-        """Build a report for every template whose name points to a workbook."""
-        return self._store(pairing.pair_templates(self.templates.files, self.workbooks.files), output_folder)
+        """Build a report for every template whose name points to a workbook, in place of all earlier reports."""
+        pairs = pairing.pair_templates(self.templates.files, self.workbooks.files)
+        with report_output(pairs.sparkSession, output_folder).new_revision(full=True) as revision:
+            return self._store(pairs, revision)
 
     def run_one(self, template_name: str, workbook_name: str, output_folder: str) -> StoredReports:
-        """Build the report of one template from one workbook, whatever their names."""
+        """Build the report of one template from one workbook, whatever their names. Other stored reports stay."""
         templates, workbooks = self.templates.named(template_name), self.workbooks.named(workbook_name)
         narrowed = replace(self, templates=templates, workbooks=workbooks)
-        return narrowed._store(pairing.pair_directly(templates.files, workbooks.files), output_folder)
+        return narrowed.rebuild(pairing.pair_directly(templates.files, workbooks.files), output_folder)
+
+    def rebuild(self, pairs: DataFrame, output_folder: str) -> StoredReports:
+        """Add, replace or take away the reports that some rows of a pairing name, and return all stored reports."""
+        output = report_output(pairs.sparkSession, output_folder)
+        earlier = output.revisions()
+        if earlier and _workbook_type(output.read("templates", earlier[:1])) != _workbook_type(pairs):
+            raise ValueError(f"Reports from datasets and from workbook files cannot share {output_folder}.")
+        with output.new_revision(full=not earlier) as revision:
+            self._store(pairs, revision)
+        return StoredReports.read(pairs.sparkSession, output_folder)
 
     def preview(self) -> DataFrame:
         """The blocks that ``run`` would store, without shaping any table."""
-        pairs = stage(pairing.pair_templates(self.templates.files, self.workbooks.files), "pairs")
-        folder = scratch_folder(pairs.sparkSession, "preview")
-        draft = self._draft(pairing.paired(pairs), folder)
-        return self._finish_blocks(draft, folder)
+        pairs = pairing.pair_templates(self.templates.files, self.workbooks.files)
+        scratch = Revision(scratch_folder(pairs.sparkSession, "preview"), 0)
+        with own_scratch(pairs.sparkSession):
+            return self._finish_blocks(self._draft(pairing.paired(stage(pairs, "pairs")), scratch), scratch)
 
     @property
     def _specs(self) -> list[Spec]:
         used = self.specs if self.layout is Layout.REPLACE else tables_in(self.specs)
         return sorted(used, key=lambda spec: spec.spec_id)
 
-    def _store(self, pairs: DataFrame, folder: str) -> StoredReports:
-        claim_output(pairs.sparkSession, folder, "reports", [table.name for table in fields(StoredReports)])
-        pairs = write_table(pairs, f"{folder}/templates")
+    def _store(self, pairs: DataFrame, revision: Revision) -> StoredReports:
+        pairs = revision.write("templates", pairs)
         reports = pairing.paired(pairs)
-        draft = self._draft(reports, folder)
+        draft = self._draft(reports, revision)
 
         def write_text() -> tuple[DataFrame, DataFrame]:
-            blocks = self._finish_blocks(draft, folder)
-            return blocks, write_table(_outcomes(reports, draft, blocks), f"{folder}/outcomes")
+            blocks = self._finish_blocks(draft, revision)
+            return blocks, revision.write("outcomes", _outcomes(reports, draft, blocks))
 
         def write_cells() -> DataFrame:
-            return write_table(self._cells(draft), f"{folder}/cells")
+            return revision.write("cells", _by_workbook(self._cells(draft)))
 
         (blocks, outcomes), cells = side_by_side(pairs.sparkSession, write_text, write_cells)
-        touch(pairs.sparkSession, f"{folder}/{COMPLETION_MARK}")
-        return StoredReports(pairs, blocks, cells, draft.slices, outcomes)
+        tables = pairs, blocks, cells, draft.slices, outcomes
+        return StoredReports(*(table.withColumn("revision", F.lit(revision.number)) for table in tables))
 
-    def _draft(self, reports: DataFrame, folder: str) -> _Draft:
+    def _draft(self, reports: DataFrame, revision: Revision) -> _Draft:
         sheet_rows = self.workbooks.sheet_rows
         resolved = stage(resolve(reports.select("workbook_id").distinct(), sheet_rows, self._specs), "resolved")
 
@@ -98,17 +110,17 @@ class ReportJob:
                 blocks = placement.replace_with_tables(*inputs, self.run_date)
             else:
                 blocks = placement.append_tables(*inputs)
-            return stage(blocks, "blocks") if charts_in(self._specs) else _write_blocks(blocks, folder)
+            return stage(blocks, "blocks") if charts_in(self._specs) else _write_blocks(blocks, revision)
 
         def write_slices() -> DataFrame:
-            return write_table(pie_slices(sheet_rows, resolved, self._specs), f"{folder}/slices")
+            return revision.write("slices", _by_workbook(pie_slices(sheet_rows, resolved, self._specs)))
 
         return _Draft(resolved, *side_by_side(reports.sparkSession, place_tables, write_slices))
 
-    def _finish_blocks(self, draft: _Draft, folder: str) -> DataFrame:
+    def _finish_blocks(self, draft: _Draft, revision: Revision) -> DataFrame:
         """Place the charts. Without any, the draft's blocks are final and already stored."""
         if charts := charts_in(self._specs):
-            return _write_blocks(placement.place_charts(draft.blocks, draft.slices, charts), folder)
+            return _write_blocks(placement.place_charts(draft.blocks, draft.slices, charts), revision)
         return draft.blocks
 
     def _cells(self, draft: _Draft) -> DataFrame:
@@ -119,9 +131,18 @@ class ReportJob:
         return cells.withColumn("cell_text", placement.with_date(F.col("cell_text"), self.run_date))
 
 
-def _write_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+def _write_blocks(blocks: DataFrame, revision: Revision) -> DataFrame:
     in_document_order = blocks.sortWithinPartitions("report_name", "doc_region", "block_pos", "sub_pos")
-    return write_table(in_document_order, f"{folder}/blocks")
+    return revision.write("blocks", in_document_order)
+
+
+def _by_workbook(items: DataFrame) -> DataFrame:
+    """Bring each workbook's items into one file, or a few if it is large, so that a reader can skip the others."""
+    return items.hint("rebalance", "workbook_id").sortWithinPartitions(*ITEM)
+
+
+def _workbook_type(pairs: DataFrame) -> str:
+    return dict(pairs.dtypes)["workbook_id"]
 
 
 def _outcomes(reports: DataFrame, draft: _Draft, blocks: DataFrame) -> DataFrame:

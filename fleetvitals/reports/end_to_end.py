@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import workbook_name
 from fleetvitals.ingest.catalog import displayed_rows
-from fleetvitals.ingest.consolidate import consolidate
+from fleetvitals.ingest.consolidate import consolidate, refresh
 from fleetvitals.ingest.exports import SECTION
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.plans.specs import Spec, rows_needed
 from fleetvitals.reports.build import ReportJob
 from fleetvitals.reports.inputs import Templates, Workbooks
+from fleetvitals.reports.pairing import pair_templates, paired
 from fleetvitals.reports.stored import StoredReports
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import own_scratch, stage
 
 
 def run_health_check(
@@ -31,24 +32,40 @@ def run_health_check(
     With ``resume``, complete datasets of a stopped run are kept and only the reports are built again.
     """
     store = DatasetStore(files.sparkSession, f"{output_folder}/datasets")
-    if not resume or store.revision() < 0:
+    if not (resume and store.exists()):
         consolidate(files, store.folder)
-    return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(f"{output_folder}/reports")
+    with own_scratch(store.spark):
+        return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(f"{output_folder}/reports")
+
+
+def refresh_health_check(
+    changes: DataFrame, templates: Templates, specs: Sequence[Spec], run_date: date, output_folder: str
+) -> StoredReports:
+    """Apply change notices to the output of ``run_health_check``, and rebuild only the reports that are out of date.
+
+    Every report remembers the versions of its template and dataset. So a rerun finds what a stopped run left
+    undone, even if the datasets hold the changes already, and does nothing once all reports are up to date.
+    """
+    store, reports_folder = DatasetStore(changes.sparkSession, f"{output_folder}/datasets"), f"{output_folder}/reports"
+    stored = StoredReports.read(store.spark, reports_folder)
+    refresh(store, changes)
+    with own_scratch(store.spark):
+        outdated = stage(stored.outdated(pair_templates(templates.files, _listing(store))), "outdated-reports")
+        if outdated.isEmpty():
+            return stored
+        needed = store.of_instances(paired(outdated).select(F.col("workbook_id").alias("instance_name")))
+        return ReportJob(templates, as_workbooks(needed, specs), specs, run_date).rebuild(outdated, reports_folder)
 
 
 def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
     """Stored datasets as workbooks, identified by instance name, with the rows that ``specs`` can show."""
     limits = rows_needed(specs)
-    is_used = F.col("section").isin(list(limits))
-    is_beyond_limit = F.lit(False)
-    for section, limit in limits.items():
-        if limit is not None:
-            is_beyond_limit |= (F.col("section") == section) & (F.col("row_pos") > limit)
-
-    sections = store.sections()
-    header_rows = sections.where(is_used).select(*SECTION, F.lit(0), "catalog.col_name")
-    data_rows = displayed_rows(store.rows().where(is_used & ~is_beyond_limit), sections.where(is_used))
-    sheet_rows = data_rows.union(header_rows).toDF("workbook_id", "sheet_name", "row_no", "cells")
-    instances = sections.select(F.col("instance_name").alias("workbook_id")).distinct()
-    files = instances.withColumn("file_name", workbook_name(F.col("workbook_id")))
-    return Workbooks(files, stage(sheet_rows, "sheets"))
+    sections = store.sections().where(F.col("section").isin(list(limits)))
+    header_rows = sections.select(*SECTION, F.lit(0), "catalog.col_name")
+    sheet_rows = displayed_rows(store.rows(limits), sections).union(header_rows)
+    return Workbooks(_listing(store), stage(sheet_rows.toDF("workbook_id", "sheet_name", "row_no", "cells"), "sheets"))
+
+
+def _listing(store: DatasetStore) -> DataFrame:
+    datasets = store.sections().select(F.col("instance_name").alias("workbook_id"), "revision").distinct()
+    return datasets.withColumn("file_name", workbook_name(F.col("workbook_id")))

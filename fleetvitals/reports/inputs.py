@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.word_documents import imported_templates
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,9 @@ class Templates:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Templates":
-        """The two tables of a data folder."""
+        """The templates that were last imported into a folder, or else the two tables of a data folder."""
+        if imported := imported_templates(spark, data_dir):
+            return cls(imported.files, imported.runs)
         return cls(read_table(spark, data_dir, "template_files"), read_table(spark, data_dir, "template_runs"))
 
     def named(self, file_name: str) -> "Templates":

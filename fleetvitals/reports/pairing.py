@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import (
@@ -38,16 +38,20 @@ def pair_templates(template_files: DataFrame, workbook_files: DataFrame) -> Data
     """
     offers = (
         eligible_workbooks(workbook_files)
-        .select("file_name", "workbook_id", F.explode(contained_keywords(F.col("file_name"))).alias("keyword"))
+        .withColumn("keyword", F.explode(contained_keywords(F.col("file_name"))))
         .groupBy("keyword")
         .agg(
             F.min_by("workbook_id", "file_name").alias("workbook_id"),
             F.min("file_name").alias("workbook_name"),
             F.count("*").alias("n_candidates"),
+            F.min_by(_version(workbook_files), "file_name").alias("workbook_version"),
         )
     )
     templates = eligible_templates(template_files).select(
-        "template_id", F.col("file_name").alias("report_name"), instance_keyword(F.col("file_name")).alias("keyword")
+        "template_id",
+        F.col("file_name").alias("report_name"),
+        _version(template_files).alias("template_version"),
+        instance_keyword(F.col("file_name")).alias("keyword"),
     )
     reason = F.when(F.col("keyword").isNull(), "no_keyword").when(F.col("workbook_id").isNull(), "no_workbook")
     return lookup(templates, offers, ["keyword"], "left").withColumn("reason", reason)
@@ -60,9 +64,11 @@ def pair_directly(template_file: DataFrame, workbook_file: DataFrame) -> DataFra
         nothing.alias("keyword"),
         "template_id",
         F.col("file_name").alias("report_name"),
+        _version(template_file).alias("template_version"),
         workbook_file.select("workbook_id").scalar().alias("workbook_id"),
         workbook_file.select("file_name").scalar().alias("workbook_name"),
         F.lit(1).cast("long").alias("n_candidates"),
+        workbook_file.select(_version(workbook_file)).scalar().alias("workbook_version"),
         nothing.alias("reason"),
     )
 
@@ -110,3 +116,8 @@ def skipped(pairing: DataFrame) -> DataFrame:
     """The templates that get no report, with the reason."""
     without_workbook = pairing.where(F.col("reason").isNotNull())
     return without_workbook.select("template_id", F.col("report_name").alias("file_name"), "keyword", "reason")
+
+
+def _version(files: DataFrame) -> Column:
+    """What changes whenever a listed file does: the ``revision`` of a dataset, or else the time of modification."""
+    return F.col("revision" if "revision" in files.columns else "modified_at").cast("string")

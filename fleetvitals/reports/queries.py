@@ -1,26 +1,29 @@
 """Report queries over a data folder. Those that store reports do so in a new scratch folder."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.ingest.consolidate import spread_by_section
 from fleetvitals.plans import shipped
 from fleetvitals.plans.specs import Spec, charts_in, load_specs, tables_in
 from fleetvitals.reports import audit, charts, pairing, placement, tables
 from fleetvitals.reports.build import Layout, ReportJob
-from fleetvitals.reports.end_to_end import run_health_check
+from fleetvitals.reports.end_to_end import refresh_health_check, run_health_check
 from fleetvitals.reports.inputs import Templates, Workbooks
 from fleetvitals.reports.placement import PARAGRAPH
 from fleetvitals.reports.resolution import ITEM, resolve
 from fleetvitals.reports.stored import StoredReports
 from fleetvitals.reports.typed_views import capped_chart, capped_table, volume_properties
 from fleetvitals.sources.storage import scratch_folder, stage
-from fleetvitals.sources.tables import read_spread, read_table
+from fleetvitals.sources.tables import read_table
 
 # Queries give the same result whenever they run. The jobs they call take the run time as an argument.
 RUN_TIME = datetime(2024, 8, 6, 9, 30)
+REBUILD_DATE = date(2024, 9, 3)
 
 
 def _specs(spark: SparkSession, data_dir: str, mapping_name: str | None = None) -> list[Spec]:
@@ -51,15 +54,39 @@ def _reports(spark: SparkSession, data_dir: str, mapping_name: str, layout: Layo
     return _job(spark, data_dir, mapping_name, layout).run(scratch_folder(spark, "reports"))
 
 
+def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_by_section(read_table(spark, data_dir, "export_files"))
+
+
+def _health_check_settings(spark: SparkSession, data_dir: str) -> tuple[Templates, list[Spec], date, str]:
+    specs = _specs(spark, data_dir, "full")
+    return Templates.read(spark, data_dir), specs, RUN_TIME, scratch_folder(spark, "health-check")
+
+
+def _paragraph_columns() -> list:
+    return [*PARAGRAPH, "workbook_id", "block_text", *_table_columns(), F.col("charts.placeholder").alias("charts")]
+
+
 def _table_columns() -> list:
     return [F.col("table.placeholder").alias("table_token"), F.col("table.n_rows").alias("table_rows")]
 
 
 def fleet_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full report, with tables, charts and date, for every template, and return its paragraphs."""
-    blocks = _reports(spark, data_dir, "full").blocks
-    placed_charts = F.col("charts.placeholder").alias("charts")
-    return blocks.select(*PARAGRAPH, "workbook_id", "block_text", *_table_columns(), placed_charts)
+    return _reports(spark, data_dir, "full").blocks.select(*_paragraph_columns())
+
+
+def rebuild_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all reports, redo the first of the most shared workbook with the mapping 'custom', and list all again."""
+    job, folder = _job(spark, data_dir, "full"), scratch_folder(spark, "reports")
+    reports = job.run(folder)
+    workbooks = reports.templates.where("reason IS NULL").groupBy("workbook_id", "workbook_name")
+    uses = workbooks.agg(F.count("*").alias("n_reports"), F.min_by("report_name", "template_id").alias("report_name"))
+    if chosen := uses.orderBy(F.desc("n_reports"), "workbook_id").first():
+        custom_job = replace(job, specs=_specs(spark, data_dir, "custom"), run_date=REBUILD_DATE)
+        reports = custom_job.run_one(chosen.report_name, chosen.workbook_name, folder)
+    is_rebuilt = (F.col("revision") > 0).alias("rebuilt")
+    return reports.block_sizes().select(*_paragraph_columns(), "n_cells", "n_slices", is_rebuilt)
 
 
 def basic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +103,29 @@ def custom_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw exports to full reports, and return every table cell that they show."""
-    files, templates = read_spread(spark, data_dir, "export_files"), Templates.read(spark, data_dir)
-    specs = _specs(spark, data_dir, "full")
-    cells = run_health_check(files, templates, specs, RUN_TIME, scratch_folder(spark, "health-check")).shown_cells()
+    cells = run_health_check(_export_files(spark, data_dir), *_health_check_settings(spark, data_dir)).shown_cells()
     instance = F.col("workbook_id").alias("instance_name")
     return cells.select("template_id", "block_pos", "row_pos", "col_pos", instance, "placeholder", "cell_text")
 
 
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw exports to reports, apply the change notices, and return the table cells that read differently."""
+    settings = _health_check_settings(spark, data_dir)
+    before = run_health_check(_export_files(spark, data_dir), *settings)
+    after = refresh_health_check(read_table(spark, data_dir, "export_changes"), *settings)
+    return after.cells_changed_since(before).selectExpr(
+        "template_id",
+        "block_pos",
+        "row_pos",
+        "col_pos",
+        "coalesce(new.placeholder, old.placeholder) AS placeholder",
+        "old.workbook_id AS old_instance",
+        "new.workbook_id AS new_instance",
+        "old.cell_text AS old_text",
+        "new.cell_text AS new_text",
+    )
+
+
 def place_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full reports, and return every table cell at the paragraph that shows it."""
     cells = _reports(spark, data_dir, "full").shown_cells()

@@ -2,32 +2,45 @@
 
     templates/  every template with its report name and workbook, or the reason it was skipped
     blocks/     each report's paragraphs and tables in document order, with the charts they hold
-    cells/      the text grid of every table that some report shows
-    slices/     the slices of every chart
+    cells/      the text grid of every table that some report shows, clustered by workbook
+    slices/     the slices of every chart, clustered by workbook
     outcomes/   what became of each spec in each report
 
-Many templates can share a workbook, so cells and slices are stored once per workbook and spec,
-and joined on reading to the blocks that show them.
+A report belongs to the ``revision`` that last built it. Many templates can share a workbook, so a revision stores
+cells and slices once per workbook and spec, and they are joined on reading to the blocks that show them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.evaluation import side_by_side
 from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.reports import pairing
 from fleetvitals.reports.resolution import FAILURES, ITEM
-from fleetvitals.sources.storage import exists
+from fleetvitals.sources.job_output import JobOutput
+from fleetvitals.sources.revisions import without_superseded
+from fleetvitals.sources.storage import stage
 
-# Lies in the table that a run replaces first, so it vanishes as soon as a new run starts.
-COMPLETION_MARK = "templates/_COMPLETE"
+# The reason under which a revision takes away the report of a template that is no longer listed.
+WITHDRAWN = "withdrawn"
+
+_STORED_ITEM = ["revision", *ITEM]
+_CELL = ["template_id", "block_pos", "sub_pos", "row_pos", "col_pos"]
+
+
+def report_output(spark: SparkSession, folder: str) -> JobOutput:
+    """The revisions of the reports in a folder."""
+    return JobOutput(spark, folder, "report", [table.name for table in fields(StoredReports)])
 
 
 @dataclass(frozen=True)
 class StoredReports:
-    """The tables of one run, and views of them."""
+    """The reports of a folder at one moment, and views of them. Later runs do not change what it shows."""
 
     templates: DataFrame
     blocks: DataFrame
@@ -37,16 +50,42 @@ class StoredReports:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "StoredReports":
-        """Open the output of a finished run."""
-        if not exists(spark, f"{folder}/{COMPLETION_MARK}"):
-            raise FileNotFoundError(f"{folder} holds no complete reports; run the report job.")
-        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
+        """Open the reports as the last finished run left them."""
+        output = report_output(spark, folder)
+        revisions = output.revisions()
+        stored = cls(*side_by_side(spark, *(partial(output.read, table, revisions) for table in output.tables)))
+        if len(revisions) == 1:
+            return stored
+        rebuilt = stored.templates.where(F.col("revision") > revisions[0])
+        templates, blocks, outcomes = (
+            without_superseded(table, rebuilt, ["report_name"])
+            for table in (stored.templates, stored.blocks, stored.outcomes)
+        )
+        templates = templates.where(~F.col("reason").eqNullSafe(WITHDRAWN))
+        cells, slices = (_among(it, templates, ["revision", "workbook_id"]) for it in (stored.cells, stored.slices))
+        return cls(templates, blocks, cells, slices, outcomes)
 
     def report(self, report_name: str) -> "StoredReports":
-        """Just the report stored under this name, which is its template's file name."""
-        is_wanted = F.col("report_name") == report_name
-        narrowed = {name: getattr(self, name).where(is_wanted) for name in ("templates", "blocks", "outcomes")}
-        return replace(self, **narrowed)
+        """Just the report stored under its template's file name, with only the cells and slices that it shows."""
+        is_named = F.col("report_name") == report_name
+        found = self.templates.where(is_named & F.col("reason").isNull()).first()
+        if found is None:
+            raise KeyError(f"There is no report {report_name!r}.")
+        is_current, of_workbook = F.col("revision") == found.revision, F.col("workbook_id") == found.workbook_id
+        named = {name: getattr(self, name).where(is_current & is_named) for name in ("templates", "blocks", "outcomes")}
+        own = replace(self, **named)
+        return replace(
+            own,
+            cells=_among(self.cells.where(is_current & of_workbook), own._table_places(), ["spec_id"]),
+            slices=_among(self.slices.where(is_current & of_workbook), own._chart_places(), ["spec_id"]),
+        )
+
+    def outdated(self, pairs: DataFrame) -> DataFrame:
+        """The rows of a new pairing that differ from the stored one, and a ``WITHDRAWN`` row for each that it lacks."""
+        stored = self.templates.select(*pairs.columns)
+        gone = stored.join(pairs, "report_name", "left_anti").withColumn("reason", F.lit(WITHDRAWN))
+        inputs = ["report_name", "template_id", "template_version", "workbook_id", "workbook_version", "reason"]
+        return lookup(pairs, stored.select(*inputs), inputs, "left_anti").unionByName(gone)
 
     def skipped_templates(self) -> DataFrame:
         """The templates that got no report, with the reason."""
@@ -58,18 +97,54 @@ class StoredReports:
 
     def shown_cells(self) -> DataFrame:
         """Every cell of every table at each place where a report shows it."""
-        places = self.blocks.where(F.col("table").isNotNull()).select(
-            "template_id", "report_name", "block_pos", "sub_pos", "workbook_id", "table.spec_id", "table.placeholder"
-        )
-        return fan_out_join(self.cells, places, ITEM, ["row_pos", "col_pos"])
+        return fan_out_join(self.cells, self._table_places(), _STORED_ITEM, ["row_pos", "col_pos"])
 
     def shown_slices(self) -> DataFrame:
         """Every slice of every chart at the paragraph where a report shows it."""
-        places = self.blocks.select("template_id", "report_name", "block_pos", "workbook_id", F.inline("charts"))
-        return fan_out_join(self.slices, places, ITEM, ["pos"])
+        return fan_out_join(self.slices, self._chart_places(), _STORED_ITEM, ["pos"])
 
     def outcome_sizes(self) -> DataFrame:
         """The outcomes with ``n_items``, the number of cells or slices that the spec put into the report."""
-        sizes = self.cells.select(*ITEM).union(self.slices.select(*ITEM)).groupBy(*ITEM).count()
-        n_items = F.col("n_placed") * F.coalesce("count", F.lit(0))
-        return lookup(self.outcomes, sizes, ITEM, "left").withColumn("n_items", n_items).drop("count")
+        n_items = F.col("n_placed") * F.zeroifnull("count")
+        return lookup(self.outcomes, self._sizes(), _STORED_ITEM, "left").withColumn("n_items", n_items).drop("count")
+
+    def block_sizes(self) -> DataFrame:
+        """The blocks with ``n_cells`` and ``n_slices``: how many are stored for their table and for their charts."""
+        block = ["template_id", "doc_region", "block_pos", "sub_pos"]
+        shown = F.explode(F.array_compact(F.array_append("charts.spec_id", F.col("table.spec_id")))).alias("spec_id")
+        items = lookup(self.blocks.select(*block, "revision", "workbook_id", shown), self._sizes(), _STORED_ITEM)
+        sized = self.blocks.join(items.groupBy(*block).agg(F.sum("count").alias("count")), block, "left")
+        size, is_table = F.zeroifnull("count"), F.col("table").isNotNull()
+        sizes = {"n_cells": F.when(is_table, size).otherwise(0), "n_slices": F.when(is_table, 0).otherwise(size)}
+        return sized.withColumns(sizes).drop("count")
+
+    def cells_changed_since(self, earlier: "StoredReports") -> DataFrame:
+        """The places where a table cell has come, gone, or got another text or workbook since an earlier reading.
+
+        ``old`` and ``new`` hold (workbook_id, placeholder, cell_text), or null. Only rebuilt reports are compared.
+        """
+
+        def cells_of(own: StoredReports, other: StoredReports, name: str) -> DataFrame:
+            build = ["report_name", "revision"]
+            rebuilt = stage(own.templates.join(other.templates, build, "left_anti"), "rebuilt-reports")
+            cells = _among(own.cells, rebuilt, ["revision", "workbook_id"])
+            shown = replace(own, blocks=_among(own.blocks, rebuilt, build), cells=cells).shown_cells()
+            return shown.select(*_CELL, F.struct("workbook_id", "placeholder", "cell_text").alias(name))
+
+        both = cells_of(earlier, self, "old").join(cells_of(self, earlier, "new"), _CELL, "full")
+        return both.where("NOT (old.cell_text <=> new.cell_text AND old.workbook_id <=> new.workbook_id)")
+
+    def _table_places(self) -> DataFrame:
+        place = ["template_id", "report_name", "block_pos", "sub_pos", "revision", "workbook_id"]
+        return self.blocks.where(F.col("table").isNotNull()).select(*place, "table.spec_id", "table.placeholder")
+
+    def _chart_places(self) -> DataFrame:
+        place = ["template_id", "report_name", "block_pos", "revision", "workbook_id"]
+        return self.blocks.select(*place, F.inline("charts"))
+
+    def _sizes(self) -> DataFrame:
+        return self.cells.select(*_STORED_ITEM).union(self.slices.select(*_STORED_ITEM)).groupBy(*_STORED_ITEM).count()
+
+
+def _among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -10,6 +10,7 @@ from fleetvitals.functions.column_types import NULL_TEXT
 from fleetvitals.functions.values import read_as, to_number
 from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.sheets import SHEET, data_rows, headers, leading_rows, row_slices, sheets_named
+from fleetvitals.operators.slicing import Slicing
 from fleetvitals.plans.specs import ChartSpec, TableSpec
 from fleetvitals.reports.charts import pie
 from fleetvitals.reports.tables import is_usable_heading
@@ -21,19 +22,22 @@ def capped_table(sheet_rows: DataFrame, spec: TableSpec, **types: str) -> DataFr
     columns = [
         read_as(_cell(position), types[name]).alias(name) for name, position in zip(types, positions, strict=True)
     ]
-    return _first_rows(sheet_rows, spec).select("workbook_id", "pos", *columns)
+    rows, _ = _first_rows(sheet_rows, spec)
+    return rows.select("workbook_id", "pos", *columns)
 
 
 def capped_chart(sheet_rows: DataFrame, spec: ChartSpec) -> DataFrame:
     """The slices of a chart of the first ``top_n`` rows."""
-    points = _first_rows(sheet_rows, spec).select(
+    rows, slicing = _first_rows(sheet_rows, spec)
+    points = rows.select(
         *SHEET,
+        "row_no",
         "pos",
         F.lit(spec.shown_title).alias("title"),
         _cell(spec.label_col).alias("label"),
         to_number(_cell(spec.value_col)).alias("slice_value"),
     )
-    return pie(points, SHEET, slicing=None).drop("sheet_name")
+    return pie(points, SHEET, slicing).drop("sheet_name")
 
 
 def volume_properties(sheet_rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -58,10 +62,10 @@ def volume_properties(sheet_rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _first_rows(sheet_rows: DataFrame, spec: TableSpec | ChartSpec) -> DataFrame:
+def _first_rows(sheet_rows: DataFrame, spec: TableSpec | ChartSpec) -> tuple[DataFrame, Slicing]:
     if spec.rows_needed is None:
         raise ValueError(f"{spec.placeholder} has no row cap; use the grids and slices of a full report.")
-    return leading_rows(sheets_named(sheet_rows, [spec.sheet_name]), spec.rows_needed)
+    return leading_rows(sheet_rows, spec.sheet_name, spec.rows_needed)
 
 
 def _cell(position: int) -> Column:

@@ -1,25 +1,37 @@
-"""Read a folder tree of exports into the shape of the ``export_files`` table.
+"""Read folders of small files into tables with a row per file.
 
-Spark's file sources skip empty files and names that begin with an underscore, and take ``[`` for
-a pattern. Both occur among exports, so tasks list and read the tree with Arrow's file systems.
+Spark's file sources skip empty files and names that begin with an underscore or a dot, and take ``[`` for a
+pattern. All of these occur among exports and templates, so tasks list and read them with Arrow's file systems.
 """
 
+import os
+import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetvitals.functions.file_names import is_export
 from fleetvitals.functions.times import from_epoch_seconds
 from fleetvitals.sources.storage import qualified, stage
 
+# The functions below travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
 _BYTES_PER_TASK = 2 << 30
 _OPENING_COST_BYTES = 16 << 10
 
+_ENTRIES = pa.schema(
+    {"folder": pa.string(), "file_name": pa.string(), "is_file": pa.bool_(), "modified": pa.int64(), "size": pa.int64()}
+)
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -32,38 +44,39 @@ def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One row (file_id, folder, file_name, modified_at, file_bytes) per export below ``root``.
+    """The exports below ``root``, as ``read_files`` gives them. The instance folders are listed side by side."""
+    folders = list_folders(spark, root).where("NOT is_file").select(F.col("file_name").alias("folder"))
+    entries = list_folders(spark, root, folders.repartition(spark.sparkContext.defaultParallelism, "folder"))
+    return read_files(entries.where(is_export(F.col("folder"), F.col("file_name"))), root)
 
-    Folders are spread over tasks for listing, and files are spread again for reading, so a large
-    instance is read by the whole cluster. The listing is stored, so a retried task reads the same files.
-    ``file_id`` is a hash of the path and ``modified_at`` is in UTC.
-    """
+
+def list_folders(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """A row (folder, file_name, is_file, modified, size) per entry of ``root``, or of each ``folder`` below it."""
     file_system, base = open_folder(spark, root)
 
-    def children(path: str, kind: fs.FileType) -> list[fs.FileInfo]:
-        return [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.type == kind]
+    def list_entries(batches: Batches) -> Batches:
+        names = (folder for batch in batches for folder in batch["folder"].to_pylist())
+        entries = ((folder, *entry) for folder in names for entry in _entries(file_system, _path(base, folder)))
+        while some := list(islice(entries, _FILES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=_ENTRIES)
 
-    def list_folders(_: Batches) -> Batches:
-        names = [info.base_name for info in children(base, fs.FileType.Directory)]
-        yield from pa.table({"folder": pa.array(names, pa.string())}).to_batches(_FILES_PER_BATCH)
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")) if folders is None else folders
+    return folders.mapInArrow(list_entries, from_arrow_schema(_ENTRIES))
 
-    def list_files(batches: Batches) -> Batches:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                files = children(f"{base}/{folder}", fs.FileType.File)
-                found = {
-                    "folder": pa.array([folder] * len(files), pa.string()),
-                    "file_name": pa.array([info.base_name for info in files], pa.string()),
-                    "modified": pa.array([info.mtime_ns // 10**9 for info in files], pa.int64()),
-                    "size": pa.array([info.size for info in files], pa.int64()),
-                }
-                yield from pa.table(found).to_batches(_FILES_PER_BATCH)
-
-    def read_files(batches: Batches) -> Batches:
+
+def read_files(entries: DataFrame, root: str) -> DataFrame:
+    """One row (file_id, folder, file_name, modified_at, file_bytes) per file among entries from ``list_folders``.
+
+    Files are spread over tasks for reading, so a large folder is read by the whole cluster. The listing is stored,
+    so a retried task reads the same files. ``file_id`` is a hash of the path and ``modified_at`` is in UTC.
+    """
+    file_system, base = open_folder(entries.sparkSession, root)
+
+    def add_bytes(batches: Batches) -> Batches:
         for batch in batches:
             contents, size = [], 0
             for end, file in enumerate(batch.to_pylist(), start=1):
-                with file_system.open_input_file(f"{base}/{file['folder']}/{file['file_name']}") as stream:
+                with file_system.open_input_file(_path(base, file["folder"], file["file_name"])) as stream:
                     contents.append(stream.read())
                 size += len(contents[-1])
                 if size >= _BYTES_PER_BATCH or end == len(batch):
@@ -71,19 +84,12 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
                     yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    cores, columns = spark.sparkContext.defaultParallelism, "folder string, file_name string, modified long, size long"
-    listing = stage(
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_folders, "folder string")
-        .repartition(cores, "folder")
-        .mapInArrow(list_files, columns)
-        .where(is_export(F.col("folder"), F.col("file_name"))),
-        "listing",
-    )
+    listing = stage(entries.where("is_file"), "listing")
     cost = listing.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(entries.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
     return (
-        listing.repartition(max(cores, cost // _BYTES_PER_TASK), "folder", "file_name")
-        .mapInArrow(read_files, f"{columns}, file_bytes binary")
+        listing.repartition(n_tasks, "folder", "file_name")
+        .mapInArrow(add_bytes, from_arrow_schema(_ENTRIES.append(pa.field("file_bytes", pa.binary()))))
         .select(
             F.xxhash64("folder", "file_name").alias("file_id"),
             "folder",
@@ -92,3 +98,18 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
             "file_bytes",
         )
     )
+
+
+def _path(*parts: str) -> str:
+    return "/".join(filter(None, parts))
+
+
+def _entries(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool, int, int]]:
+    """The files and subfolders of a folder. A mounted one is streamed; Arrow can list others only as a whole."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        infos = (file_system.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        infos = file_system.get_file_info(fs.FileSelector(path))
+    for info in infos:
+        if info.type in (fs.FileType.File, fs.FileType.Directory):
+            yield info.base_name, info.is_file, (info.mtime_ns or 0) // 10**9, info.size or 0

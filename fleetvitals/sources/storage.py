@@ -2,27 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_folders_of_block: ContextVar[list[str] | None] = ContextVar("folders_of_block", default=None)
 
-def claim_output(spark: SparkSession, folder: str, job: str, tables: Collection[str]) -> None:
-    """Mark ``folder`` as the output of ``job``, so that its ``tables`` there may be replaced.
 
-    If the mark is missing and something has the name of one of the tables, the job did not write it and must not run.
-    """
-    mark, present = f"_OUTPUT_OF_{job.upper()}", child_names(spark, folder)
-    if mark in present:
-        return
-    if foreign := sorted(set(tables).intersection(present)):
-        raise FileExistsError(f"{folder} holds {foreign}, which this job did not write. Choose another folder.")
-    touch(spark, f"{folder}/{mark}")
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a Parquet table into a new or empty folder and return a scan of it."""
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -34,15 +25,35 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder below the shared checkpoint folder. It is removed when the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """Make a new folder below the shared checkpoint folder.
+
+    It is removed when the application ends or, unless it is ``lasting``, with the enclosing ``own_scratch`` block.
+    """
     folder = f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if not lasting and (made := _folders_of_block.get()) is not None:
+        made.append(folder)
     return path.toString()
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as it ends. Nothing that outlives the block may read them."""
+    made = []
+    outer = _folders_of_block.set(made)
+    try:
+        yield
+    finally:
+        _folders_of_block.reset(outer)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with a scheme, resolved the way Spark resolves it."""
     return _locate(spark, path)[1].toString()
@@ -63,6 +74,16 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

@@ -13,6 +13,7 @@ SCHEMAS = {
     "sheet_rows": "workbook_id bigint, sheet_name string, row_no bigint, cells array<string>",
     "template_files": "template_id bigint, file_name string, modified_at timestamp_ntz",
     "template_runs": "template_id bigint, doc_region string, block_pos bigint, run_pos bigint, run_text string",
+    "template_documents": "document_id bigint, file_name string, modified_at timestamp_ntz, file_bytes binary",
     "report_specs": (
         "spec_id bigint, mapping_name string, spec_kind string, placeholder string, sheet_name string, "
         "column_indexes array<int>, is_transposed boolean, max_rows int, "

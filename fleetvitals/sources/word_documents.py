@@ -1,89 +1,68 @@
-"""Read a folder of Word templates into the ``template_files`` and ``template_runs`` tables."""
+"""Import a folder of Word templates as the ``template_files`` and ``template_runs`` that the report job reads."""
 
-import io
-import sys
-import zipfile
-import zlib
-from collections.abc import Iterator
-from xml.etree import ElementTree
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetvitals.functions.file_names import TEMPLATE_EXTENSION, is_document
-from fleetvitals.sources.storage import claim_output, stage, write_table
-
-# The functions below travel with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
-
-# Each region's parts in the archive, by the start of their name, and the path to its paragraphs there.
-_REGIONS = {
-    "body": ("word/document", f"{_WORD}body/{_WORD}p"),
-    "cell": ("word/document", f"{_WORD}body/{_WORD}tbl/{_WORD}tr/{_WORD}tc/{_WORD}p"),
-    "footer": ("word/footer", f"{_WORD}p"),
-    "header": ("word/header", f"{_WORD}p"),
+from fleetvitals.functions.word_text import word_runs
+from fleetvitals.sources.folder_tree import list_folders, read_files
+from fleetvitals.sources.job_output import JobOutput
+from fleetvitals.sources.storage import stage
+from fleetvitals.sources.tables import SCHEMAS
+
+_TABLES = {
+    "template_files": SCHEMAS["template_files"],
+    "template_runs": SCHEMAS["template_runs"],
+    "unreadable_templates": "file_name string, modified_at timestamp_ntz, status string, file_bytes binary",
 }
-_BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
-_RUN = pa.struct({"doc_region": pa.string(), "block_pos": pa.int64(), "run_pos": pa.int64(), "run_text": pa.string()})
-
-
-def import_templates(spark: SparkSession, word_folder: str, data_dir: str) -> DataFrame:
-    """Store the documents of ``word_folder`` in a data folder, and list them with ``is_readable``.
 
-    ``template_id`` is a hash of the name. A document that cannot be opened goes to ``unreadable_templates`` instead.
-    """
-    file_name = F.substring_index("path", "/", -1)
-    files = spark.read.format("binaryFile").load(word_folder).where(is_document(file_name, TEMPLATE_EXTENSION))
-    documents = stage(
-        files.select(
-            F.xxhash64(file_name).alias("template_id"),
-            file_name.alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            _runs_of(F.col("content")).alias("runs"),
-        ),
-        "templates",
-    )
-    is_readable = F.col("runs").isNotNull()
-    tables = {
-        "template_files.parquet": documents.where(is_readable).drop("runs"),
-        "template_runs.parquet": documents.select("template_id", F.inline("runs")),
-        "unreadable_templates.parquet": documents.where(~is_readable).drop("runs"),
-    }
-    claim_output(spark, data_dir, "template_import", tables)
-    for name, rows in tables.items():
-        write_table(rows, f"{data_dir}/{name}")
-    return documents.select("file_name", is_readable.alias("is_readable"))
-
-
-def _runs_of(content: Column) -> Column:
-    def read_batch(documents: pa.Array) -> pa.Array:
-        return pa.array(map(_runs_or_none, documents.to_pylist()), pa.list_(_RUN))
 
-    return F.arrow_udf(read_batch, from_arrow_type(pa.list_(_RUN)))(content)
+class ImportedTemplates(NamedTuple):
+    """The stored tables of an import. ``unreadable`` templates keep their bytes and are 'empty' or 'damaged'."""
 
+    files: DataFrame
+    runs: DataFrame
+    unreadable: DataFrame
 
-def _runs_or_none(content: bytes) -> list[tuple] | None:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(_runs(archive))
-    except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError):
-        return None
+    def account(self) -> DataFrame:
+        """Every template by name with its ``status``: a row per run, or a single one if it has none."""
+        runs = self.files.join(self.runs, "template_id", "left").withColumn("status", F.lit("ok"))
+        named = runs.select("file_name", "status", *self.runs.drop("template_id").columns)
+        return named.unionByName(self.unreadable.select("file_name", "status"), allowMissingColumns=True)
 
 
-def _runs(archive: zipfile.ZipFile) -> Iterator[tuple]:
-    for region, (part_name, path) in _REGIONS.items():
-        parts = [archive.read(name) for name in sorted(archive.namelist()) if name.startswith(part_name)]
-        paragraphs = [paragraph for part in parts for paragraph in ElementTree.fromstring(part).findall(path)]
-        for block_pos, paragraph in enumerate(paragraphs, start=1):
-            texts = [_text(run) for run in paragraph.iter(f"{_WORD}r")]
-            for run_pos, text in enumerate(texts or [""], start=1):
-                yield region, block_pos, run_pos, text
+def import_templates(spark: SparkSession, word_folder: str, output_folder: str) -> ImportedTemplates:
+    """Store the text of every template in ``word_folder``, in place of an earlier import.
 
-
-def _text(run: ElementTree.Element) -> str:
-    return "".join((child.text or "") if child.tag == f"{_WORD}t" else _BREAKS.get(child.tag, "") for child in run)
+    ``template_id`` is a hash of the name. A template that cannot be read is set aside whole, and the job goes on.
+    """
+    with _output(spark, output_folder).new_revision(full=True) as revision:
+        entries = list_folders(spark, word_folder).where(is_document(F.col("file_name"), TEMPLATE_EXTENSION))
+        is_readable, content = F.col("runs").isNotNull(), F.col("file_bytes")
+        documents = stage(
+            read_files(entries, word_folder)
+            .withColumnRenamed("file_id", "template_id")
+            .withColumn("runs", word_runs(content))
+            .withColumn("file_bytes", F.when(~is_readable, content)),
+            "templates",
+        )
+        status = F.when(F.length(content) == 0, "empty").otherwise("damaged").alias("status")
+        unreadable = documents.where(~is_readable).select("file_name", "modified_at", status, content)
+        revision.write("template_files", documents.where(is_readable).select("template_id", "file_name", "modified_at"))
+        revision.write("template_runs", documents.select("template_id", F.inline("runs")))
+        revision.write("unreadable_templates", unreadable)
+    return imported_templates(spark, output_folder)
+
+
+def imported_templates(spark: SparkSession, folder: str) -> ImportedTemplates | None:
+    """What the last finished import stored in a folder, if any."""
+    output = _output(spark, folder)
+    if revisions := output.revisions():
+        return ImportedTemplates(*(output.read(name, revisions, _TABLES[name]).drop("revision") for name in _TABLES))
+    return None
+
+
+def _output(spark: SparkSession, folder: str) -> JobOutput:
+    return JobOutput(spark, folder, "template_import", _TABLES)

@@ -22,6 +22,7 @@ _CLOCK = _spelled(r"\d\d?/\d\d?/\d\d\d\d \d\d?:\d\d:\d\d [AP]M")
 
 _MACROS = {
     "column": "cells[list_position(header, @)]",
+    "spelled": "cells[list_position(spelled, @)]",
     "integer": f"TRY_CAST({_INTEGER} AS BIGINT)",
     "big_integer": f"TRY_CAST({_INTEGER} AS DECIMAL(38, 0))",
     "number": f"nullif(nullif(TRY_CAST({_NUMBER} AS DOUBLE), 'inf'::DOUBLE), '-inf'::DOUBLE)",

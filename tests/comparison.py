@@ -1,13 +1,14 @@
 """Compare Spark results with SQL definitions or expected rows, whatever their order."""
 
-import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from fleetvitals.sources.tables import SCHEMAS, table_path
 
@@ -41,9 +42,25 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 def plan_of(result: DataFrame) -> str:
     """The formatted physical plan. After the result has been collected it is the one that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def plan_nodes(plan: str, kind: str) -> list[str]:
+    """The details of a formatted plan's nodes whose name matches ``kind``."""
+    return [node for node in map(str.strip, plan.split("\n\n")) if re.match(rf"\(\d+\) (?:{kind})\b", node)]
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the plans of all tables that are written within the block, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
 
 
 def _order(row: tuple) -> tuple:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_fleet import write_awkward_fleet
 from tests.faults import tiny_limits
-from tests.tables import TableMaker
+from tests.tables import TableMaker, write_rows
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -47,6 +47,19 @@ def make(spark, tmp_path_factory) -> TableMaker:
     return TableMaker(spark, tmp_path_factory)
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Run a query on a new data folder that holds the given tables."""
+
+    def run_query(query, **tables):
+        folder = tmp_path_factory.mktemp("data")
+        for name, rows in tables.items():
+            write_rows(folder, name, rows)
+        return query(spark, str(folder))
+
+    return run_query
+
+
 @pytest.fixture
 def everything_is_hot():
     with tiny_limits():

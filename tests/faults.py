@@ -1,5 +1,6 @@
 """Put jobs under strain: stop them midway, make their groups count as large, and see what they left behind."""
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -27,6 +28,11 @@ def tiny_limits():
         yield
 
 
+def make_unreadable(files: Iterable[Path]) -> None:
+    """Spoil stored files, so that any job which opens them fails."""
+    assert [file.write_bytes(bytes(file.stat().st_size)) for file in files]
+
+
 def stored_bytes(folder: Path) -> dict[Path, bytes]:
     """The content of every file below a folder."""
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}

@@ -41,6 +41,22 @@ def write_rows(folder: Path, name: str, rows: Iterable[tuple | dict]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
 
 
+def file_rows(contents: Mapping[str, bytes]) -> list[tuple]:
+    """``export_files`` from paths and their bytes, numbered from 1."""
+    paths = enumerate((path.rpartition("/") for path in contents), start=1)
+    return [(number, path[0], path[2], NOON, contents["".join(path)]) for number, path in paths]
+
+
+def sheet_rows(sheets: Mapping[tuple[int, str], list[list]]) -> list[tuple]:
+    """``sheet_rows`` from each (workbook_id, sheet_name)'s header and data rows, numbered with gaps."""
+    return [(*sheet, 3 * number, cells) for sheet, lines in sheets.items() for number, cells in enumerate(lines)]
+
+
+def with_columns(names: str, *rows: tuple) -> list[dict]:
+    """Rows that give only the columns in ``names``, which are separated by spaces."""
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
 class TableMaker:
     """Makes input DataFrames that are backed by Parquet, like real ones."""
 
@@ -54,15 +70,10 @@ class TableMaker:
         return read_table(self._spark, str(folder), name)
 
     def files(self, contents: Mapping[str, bytes]) -> DataFrame:
-        """``export_files`` from paths and their bytes, numbered from 1."""
-        paths = enumerate((path.rpartition("/") for path in contents), start=1)
-        rows = [(number, path[0], path[2], NOON, contents["".join(path)]) for number, path in paths]
-        return self.table("export_files", rows)
+        return self.table("export_files", file_rows(contents))
 
     def sheets(self, sheets: Mapping[tuple[int, str], list[list]]) -> DataFrame:
-        """``sheet_rows`` from each (workbook_id, sheet_name)'s header and data rows, numbered with gaps."""
-        rows = [(*sheet, 3 * number, cells) for sheet, lines in sheets.items() for number, cells in enumerate(lines)]
-        return self.table("sheet_rows", rows)
+        return self.table("sheet_rows", sheet_rows(sheets))
 
     def workbooks(self, names: Iterable[str], sheets: Mapping[tuple[int, str], list[list]]) -> Workbooks:
         return Workbooks(self.table("workbook_files", enumerate(names, start=1)), self.sheets(sheets))

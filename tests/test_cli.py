@@ -1,13 +1,12 @@
 import json
-import zipfile
 
 import pytest
 
 from fleetvitals import cli
 from fleetvitals.reports.stored import StoredReports
-from fleetvitals.sources.tables import read_table
 from tests.comparison import assert_rows
 from tests.tables import after, write_rows
+from tests.word_files import document, paragraph
 
 
 @pytest.fixture
@@ -40,31 +39,21 @@ def test_from_a_folder_tree_to_reports(spark, run, tmp_path):
     assert_rows(cells.select("row_pos", "cell_text"), [(0, "type"), (1, "DISK"), (2, "LOCK")])
 
 
-def test_word_templates_are_imported_run_by_run(spark, run, tmp_path):
-    def paragraph(*runs: str) -> str:
-        return "<w:p>" + "".join(f"<w:r><w:rPr/><w:t>{text}</w:t></w:r>" for text in runs) + "</w:p>"
-
-    body = paragraph("&lt;cpu_", "usage&gt;") + f"<w:tbl><w:tr><w:tc>{paragraph('in a cell')}</w:tc></w:tr></w:tbl>"
-    parts = {"document": f"<w:body>{body}{paragraph()}</w:body>", "footer1": "<w:p><w:r><w:tab/><w:t/></w:r></w:p>"}
-    namespace = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+def test_from_word_templates_to_refreshed_reports(spark, run, tmp_path):
     (tmp_path / "word").mkdir()
-    with zipfile.ZipFile(tmp_path / "word/HC INS1.DOCX", "w") as document:
-        for name, content in parts.items():
-            document.writestr(f"word/{name}.xml", f'<w:part xmlns:w="{namespace}">{content}</w:part>')
+    (tmp_path / "word/HC_INS1.DOCX").write_bytes(document(paragraph("&lt;conn_", "count&gt;")))
     for name in ("damaged.docx", "~$lock.docx", "notes.txt"):
         (tmp_path / "word" / name).write_text("not an archive")
+    export = "Connection Counts by IP Address.csv"
+    write_rows(tmp_path, "export_files", [(1, "INS1", export, after(days=0), b"n\n1")])
+    write_rows(tmp_path, "export_changes", [(1, "INS1", export, after(days=1), b"n\n2")])
+    where = "--templates", tmp_path / "templates", "--output", tmp_path / "out"
 
-    assert "2 templates, of which 1" in run("import-templates", "--folder", tmp_path / "word", "--output", tmp_path)
-    files = read_table(spark, tmp_path, "template_files")
-    runs = read_table(spark, tmp_path, "template_runs").join(files, "template_id")
-    expected = [
-        ("body", 1, 1, "<cpu_"),
-        ("body", 1, 2, "usage>"),
-        ("body", 2, 1, ""),
-        ("cell", 1, 1, "in a cell"),
-        ("footer", 1, 1, "\t"),
-    ]
-    assert_rows(runs.drop("template_id", "modified_at"), [(*row, "HC INS1.DOCX") for row in expected])
+    assert "2 templates, of which 1" in run("import-templates", "--folder", tmp_path / "word", "--output", where[1])
+    assert "1 reports" in run("health-check", "--files", tmp_path / "export_files.parquet", *where)
+    assert "1 reports" in run("refresh-reports", "--changes", tmp_path / "export_changes.parquet", *where)
+    assert_rows(StoredReports.read(spark, f"{tmp_path}/out/reports").shown_cells().select("cell_text"), ["n", "2"])
+    assert "INS1" in run("read-section", "--datasets", tmp_path / "out/datasets", "--section", export[:-4])
 
 
 def test_loads_and_streams(spark, run, tmp_path):
@@ -74,6 +63,7 @@ def test_loads_and_streams(spark, run, tmp_path):
     section = "--section", "S", "--field", "size", "n", "long"
     assert "1 records loaded, 1 rej" in run("load-section", "--files", files, *section, "--output", tmp_path / "typed")
     assert "1 backups in the history, 1 rows" in run("load-backups", "--backups", backups, "--output", tmp_path / "log")
+    assert "0 cpu_samples" in run("load-history", "--files", files, "--output", tmp_path / "history")
 
     spark.read.parquet(str(files)).write.parquet(str(tmp_path / "landing"))
     run("stream", "readiness", "--source", tmp_path / "landing", "--output", tmp_path / "stream")

@@ -1,14 +1,16 @@
 """Building and refreshing stored datasets. The damaged files are made up for the tests."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
 from fleetvitals.ingest import store as store_module
 from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
-from fleetvitals.ingest.typed_sections import Field, load_section
-from tests.comparison import assert_rows
-from tests.faults import Stopped, stopping_at, stored_bytes
+from fleetvitals.ingest.exports import bucket_of_section
+from fleetvitals.ingest.typed_sections import Field, load_section, read_section
+from tests.comparison import assert_rows, plan_nodes, recorded_plans
+from tests.faults import Stopped, make_unreadable, stopping_at, stored_bytes
 from tests.tables import NOON, after
 
 FILES = {
@@ -56,23 +58,56 @@ def test_datasets_keep_order_origin_types_and_rejects(store):
     assert_rows(store.quarantine(), [("A", "3-Waits.csv", "long_record", 1, b"d\n1,2")])
     assert_rows(store.files().where("section = 'Waits'").select("n_rows"), [(2,), (0,), (0,), (1,), (1,)])
 
-    one = store.read_section("Waits", "B_healthcheck_info")
-    assert one.dtypes[3:] == [("b", "decimal(38,0)"), ("a.b c", "string")]
-    assert_rows(one, [("B", "Waits.csv", 1, Decimal("9" * 25), "x")])
-    fleet = store.read_section("Waits")
-    assert fleet.dtypes[3:] == [("a", "bigint"), ("b", "double"), ("c", "string"), ("a.b c", "string")]
+    one = read_section(store, "Waits", "B")
+    assert one.dtypes[3:] == [("b", "decimal(38,0)"), ("a_b_c", "string")]
+    assert_rows(one, [("B", 1, "Waits.csv", Decimal("9" * 25), "x")])
+    fleet = read_section(store, "Waits")
+    assert fleet.dtypes[3:] == [("a", "bigint"), ("b", "double"), ("c", "string"), ("a_b_c", "string")]
     assert_rows(fleet.select("a", "b"), [(1, 2.0), (1, 2.0), (4, 3.5), (None, 1e25)])
-    with pytest.raises(KeyError):
-        store.read_section("waits")
+    with pytest.raises(KeyError, match="no section 'waits'"):
+        read_section(store, "waits")
+    with pytest.raises(KeyError, match="in B"):
+        read_section(store, "Disks", "B")
 
 
-def test_a_stopped_rerun_is_not_readable_and_the_next_replaces_everything(make, store):
+def test_every_column_of_a_section_can_be_selected(make, tmp_path):
+    files = {"A/S.csv": "name,_pos,row pos,%,7 €\nx,1,2,3,4".encode(), "B/S.csv": b"Name,name,name \ny,5,z"}
+    store = consolidate(make.files(files), str(tmp_path))
+    section = read_section(store, "S")
+    headers = {field.name: field.metadata["header"] for field in section.schema[3:]}
+    assert list(headers) == ["name", "pos", "row_pos_2", "column", "column_7", "name_2", "name_3"]
+    assert list(headers.values()) == ["name", "_pos", "row pos", "%", "7 €", "Name", "name "]
+    assert_rows(section.select("name", "name_2", "pos", "row_pos"), [("x", None, 1, 1), ("5", "y", None, 1)])
+
+    declared = read_section(store, "S", "B", [Field("size", "name", "long"), Field("absent", "_pos")])
+    assert_rows(declared, [("B", 1, "S.csv", 5, None, ["Name", "name "], ["y", "z"])])
+
+
+def test_a_section_is_read_from_its_own_partition_alone(store, tmp_path):
+    make_unreadable((tmp_path / "contents").glob(f"*/section_bucket={bucket_of_section('Disks')}/*.parquet"))
+    assert read_section(store, "Waits").count() == 4
+    assert_rows(store.rows({"Waits": 1}).select("instance_name", "row_pos"), [("A", 1), ("B", 1)])
+
+
+@pytest.mark.parametrize("n_instances", [1, 500])
+def test_a_refresh_of_any_size_prunes_the_manifest_and_reads_no_stored_record(make, tmp_path, n_instances):
+    store = consolidate(make.files({f"I{number}/2-S.csv": b"a\n1" for number in range(600)}), str(tmp_path))
+    make_unreadable((tmp_path / "contents").rglob("*.parquet"))
+    notices = [(number, f"I{number}", "1-S.csv", NOON, b"b,a\nx,.5") for number in range(n_instances)]
+    with recorded_plans() as plans:
+        refresh(store, make.table("export_changes", notices))
+    manifest_scans = [node for plan in plans for node in plan_nodes(plan, "Scan parquet") if "instance_bucket" in node]
+    assert manifest_scans and all(re.search(r"(In|EqualTo)\(instance_bucket", node) for node in manifest_scans)
+    types = store.sections().groupBy("catalog.col_type").count()
+    assert_rows(types, [(["string", "double"], n_instances), (["long"], 600 - n_instances)])
+
+
+def test_a_stopped_rerun_leaves_the_earlier_datasets_and_the_next_replaces_everything(make, store):
     refresh(store, make.table("export_changes", CHANGES))
     files = make.files({"Z/Other.csv": b"a\n1"})
     with stopping_at(store_module, "describe_sections"), pytest.raises(Stopped):
         consolidate(files, store.folder)
-    with pytest.raises(FileNotFoundError):
-        store.grid()
+    assert_rows(store.grid(), REFRESHED_GRID)
     consolidate(files, store.folder)
     assert_rows(store.grid(), [("Z", "Other", 0, None, ["a"]), ("Z", "Other", 1, "Other.csv", ["1"])])
 

@@ -9,12 +9,16 @@ from fleetvitals.reports import build, end_to_end
 from fleetvitals.reports.build import Layout, ReportJob
 from fleetvitals.reports.charts import pie_slices
 from fleetvitals.reports.pairing import pair_templates
+from fleetvitals.reports.queries import refresh_reports
 from fleetvitals.reports.resolution import resolve
 from fleetvitals.reports.stored import StoredReports
 from fleetvitals.reports.tables import table_grids
+from fleetvitals.reports.typed_views import capped_chart, capped_table
 from fleetvitals.sources.tables import read_table
-from tests.comparison import assert_rows
-from tests.faults import Stopped, stopping_at
+from fleetvitals.sql_definitions import assemble, definition
+from tests.comparison import assert_rows, plan_nodes, plan_of, run_sql
+from tests.faults import Stopped, stopping_at, stored_bytes
+from tests.tables import after
 
 RUN_DATE = date(2024, 1, 2)
 DISKS = [["mount", "fs", "gb"], ["Y:", "ext", "30"], ["X:", None, "10"]]
@@ -134,6 +138,75 @@ def test_basic_layout_for_one_named_pair(make, tmp_path):
         job.run_one("any.docx", "other.xlsx", str(tmp_path))
 
 
+def test_one_report_is_rebuilt_and_read_as_a_unit(spark, make, tmp_path):
+    def shown(name: str) -> tuple[list, int]:
+        report = StoredReports.read(spark, folder).report(name)
+        assert report.shown_cells().count() == len(cells := report.cells.collect())
+        return sorted(cell.cell_text for cell in cells), report.slices.count()
+
+    both = [("body", "<first>"), ("body", "<pie>")]
+    templates = make.templates({"a_INS1.docx": both, "b_INS1.docx": both, "c_INS1.docx": [("body", "<second>")]})
+    workbooks = make.workbooks(["INS1.xlsx", "INS2.xlsx"], {(1, "Disks"): DISKS, (2, "Disks"): DISKS[:1]})
+    job, folder = ReportJob(templates, workbooks, SPECS, RUN_DATE), str(tmp_path)
+    job.run(folder)
+    before, other_job = stored_bytes(tmp_path), replace(job, specs=[TableSpec(2, "<first>", "Disks", (1,))])
+
+    with stopping_at(build, "table_grids"):
+        with pytest.raises(Stopped):
+            other_job.run_one("a_INS1.docx", "INS1.xlsx", folder)
+        with pytest.raises(Stopped):
+            other_job.run(folder)
+    assert shown("a_INS1.docx") == (["Y:", "mount"], 2)
+
+    for _ in range(2):
+        reports = other_job.run_one("a_INS1.docx", "INS1.xlsx", folder)
+    assert shown("a_INS1.docx") == (["ext", "fs", "nan"], 0)
+    assert shown("b_INS1.docx") == (["Y:", "mount"], 2)
+    assert_rows(reports.failed_specs().select("report_name"), [("b_INS1.docx",), ("c_INS1.docx",)])
+    assert before.items() < stored_bytes(tmp_path).items()
+    scans = plan_nodes(plan_of(reports.report("c_INS1.docx").shown_cells()), "Scan parquet")
+    assert {"EqualTo(workbook_id,1)" in scan for scan in scans if "/cells/" in scan} == {True}
+    with pytest.raises(KeyError):
+        reports.report("unknown.docx")
+
+
+def test_a_refresh_rebuilds_only_outdated_reports_and_completes_after_a_stop(spark, make, tmp_path):
+    instances = ["INS1", "INS2", "INS3", "INS40"]
+    files = make.files({f"{name}/Disks.csv": b"mount\n7" for name in instances})
+    names = ["INS1.docx", "INS2.docx", "INS3.docx", "INS4.docx", "INS5.docx"]
+    settings = make.templates(dict.fromkeys(names, [("body", "<first>")])), SPECS, RUN_DATE, str(tmp_path)
+    notices = [("INS2", "x-Disks.csv", b"mount\n.5"), ("INS3", "Disks.csv", None)]
+    notices += [("AINS4", "Disks.csv", b"mount\n7"), ("INS5", "Disks.csv", b"mount")]
+    changes = make.table("export_changes", [(n, *it[:2], after(days=1), it[2]) for n, it in enumerate(notices)])
+    before = end_to_end.run_health_check(files, *settings)
+
+    with stopping_at(build, "table_grids"), pytest.raises(Stopped):
+        end_to_end.refresh_health_check(changes, *settings)
+    assert StoredReports.read(spark, f"{tmp_path}/reports").shown_cells().count() == 8
+    reports = end_to_end.refresh_health_check(changes, *settings)
+    assert_rows(
+        reports.cells_changed_since(before).select("template_id", "old.cell_text", "new.cell_text", "new.workbook_id"),
+        [(2, "7", "7.0", "INS2"), (3, "mount", None, None), (3, "7", None, None)]
+        + [(4, "mount", "mount", "AINS4"), (4, "7", "7", "AINS4"), (5, None, "mount", "INS5")],
+    )
+    assert_rows(reports.templates.where("revision = 0").select("report_name"), [("INS1.docx",)])
+    assert_rows(reports.skipped_templates().select("file_name"), [("INS3.docx",)])
+
+    refreshed = stored_bytes(tmp_path)
+    end_to_end.refresh_health_check(changes, *settings)
+    assert stored_bytes(tmp_path) == refreshed
+    fewer = end_to_end.refresh_health_check(changes, settings[0].named("INS1.docx"), *settings[1:])
+    assert_rows(fewer.blocks.select("report_name"), [("INS1.docx",)])
+
+
+def test_typed_views_take_a_cap_of_thousands(make, everything_is_hot):
+    sheets = make.sheets({(1, "S"): [["label", "value"], *(["x", "1", "beyond"] for _ in range(5001))]})
+    table = capped_table(sheets, TableSpec(1, "<t>", "S", (1, 2), max_rows=5000), value="long", beyond="string")
+    assert_rows(table, [(1, pos, 1, None) for pos in range(1, 5001)])
+    chart = capped_chart(sheets, ChartSpec(2, "<c>", "S", top_n=1000))
+    assert_rows(chart.select("pos", "share"), [(pos, 0.001) for pos in range(1, 1001)])
+
+
 def test_a_stopped_health_check_resumes_at_the_reports(spark, make, tmp_path):
     files = make.files({"INS1/Disks.csv": b"mount,fs,gb\n<collect_date>,ext, 007\nX:,,2.50"})
     inputs = files, make.templates({"INS1.docx": [("body", "<first>"), ("body", "<second>")]}), SPECS, RUN_DATE
@@ -146,6 +219,18 @@ def test_a_stopped_health_check_resumes_at_the_reports(spark, make, tmp_path):
     assert_rows(reports.shown_cells().select("cell_text"), [("mount",), ("01.2024",), ("gb",), ("7.0",), ("2.5",)])
 
 
+def test_refreshed_reports_differ_as_two_full_builds_do(spark, sample_fleet):
+    refreshed = assemble("-- uses: files_after_changes as export_files, exports_to_reports\nFROM exports_to_reports")
+    old, new = (
+        {row[:4]: row[4:] for row in run_sql(statement, sample_fleet)[1]}
+        for statement in (definition("exports_to_reports"), refreshed)
+    )
+    sides = [(place, old.get(place, [None] * 3), new.get(place, [None] * 3)) for place in old.keys() | new.keys()]
+    expected = [(*at, b[1] or a[1], a[0], b[0], a[2], b[2]) for at, a, b in sides if (a[0], a[2]) != (b[0], b[2])]
+    assert expected
+    assert_rows(refresh_reports(spark, sample_fleet), expected)
+
+
 @pytest.mark.parametrize("name", MAPPINGS)
 def test_shipped_mappings_equal_the_stored_ones(spark, sample_fleet, name):
     stored = load_specs(read_table(spark, sample_fleet, "report_specs"), name)
