@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import literal_array
 from fleetvitals.llm.corpus import doc_id, text_or_empty, whole_row, words
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.operators.ordering import running_totals
-from fleetvitals.operators.slicing import text_slices
+from fleetvitals.operators.ordering import running_totals_by_text
 from fleetvitals.sources.storage import stage
 
 # Sums in this type do not depend on the order of their terms, so reruns agree.
@@ -45,8 +44,8 @@ class Mix:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows (source, weight) that give the sources the weights of ``cycle`` in turn, by code point and null last."""
     name = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("name")
-    sources = stage(docs.select("source").distinct().select("source", name, F.lit(0).alias("all")), "sources")
-    numbered = running_totals(sources, ["all"], ["name"], text_slices(sources, ["all"], "name"), {"place": F.lit(1)})
+    sources = stage(docs.select("source").distinct().select("source", name), "sources")
+    numbered = running_totals_by_text(sources, [], "name", place=F.lit(1))
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.get(literal_array(cycle, "double"), turn).alias("weight"))
 

@@ -34,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
             for source in package.rglob("*.py"):
                 sources.write(source, source.relative_to(package.parent))
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+        path = f"{scratch_folder(spark, 'code', lasting=True)}/{package.name}-{uuid.uuid4().hex}.zip"
         write_file(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
