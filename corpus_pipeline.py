@@ -19,7 +19,7 @@ from fleetvitals.llm.mixing import cyclic_weights, mix_documents
 from fleetvitals.llm.packing import pack_documents
 from fleetvitals.llm.simhash import drop_near_copies
 from fleetvitals.session import job_session
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import own_scratch, scratch_folder, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. Each one's result is stored and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        result_folder = scratch_folder(spark, name)
+        with own_scratch(spark):
+            docs = write_table(apply(spark, docs, sf_dir), result_folder)
     return docs
 
 
