@@ -42,7 +42,7 @@ class BackupHistory:
 
     def rejected(self) -> DataFrame:
         """The distinct rows without a database or a finish time."""
-        return self._rejected.read()
+        return self._rejected.read().drop("revision")
 
     def _upsert(self, sightings: DataFrame) -> None:
         revision = self._history.latest() + 1
@@ -56,7 +56,7 @@ class BackupHistory:
 
     def _set_aside(self, rows: DataFrame) -> None:
         revision = self._rejected.latest() + 1
-        unseen = rows.subtract(self._rejected.read())
+        unseen = rows.subtract(self.rejected())
         if revision == 0 or not unseen.isEmpty():
             self._rejected.append(revision, unseen)
 

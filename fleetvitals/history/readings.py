@@ -12,6 +12,7 @@ from fleetvitals.functions.times import epoch_seconds, from_epoch_seconds
 QUARTER_HOUR = 900
 
 _MINUTES = [f"minute_{minute}" for minute in range(QUARTER_HOUR // 60)]
+PACKED_COLUMNS = ", ".join(["origin bigint", *(f"{name} int" for name in _MINUTES)])
 
 
 def valid_samples(cpu_samples: DataFrame) -> DataFrame:

@@ -1,89 +1,120 @@
-"""Parquet tables that change by adding ``revision=<n>`` folders and never rewrite earlier ones.
+"""Parquet tables that grow by many small, consecutively numbered revisions, such as the batches of a stream.
 
-A revision counts only once it is marked complete. A stopped job therefore leaves the table as it
-was, and its rerun writes the same revision again, so nothing is lost or repeated.
+Revision n writes the folder ``written=<n>`` and counts only once it is marked complete. A stopped job therefore
+leaves the table as it was, and its rerun writes the same revision again, so nothing is lost or repeated.
+
+Small folders are compacted the way digits carry: a revision that would be the ``FAN_IN``-th part of one tier takes
+over the rows of the others and moves up a tier. The parts that a reader opens, and the times that a row is
+rewritten, both grow with the logarithm of the number of revisions. The mark lists the parts in use; others may be
+expired.
 """
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.evaluation import cached
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.sources.storage import child_names, exists, touch, write_table
+from fleetvitals.sources.storage import exists, read_file, touch, write_file
+
+FAN_IN = 8
 
-_FOLDER_PREFIX = "revision="
-_MARKER = "_COMPLETE"
+# Partitions are listed in the mark, so their number is checked. This is over 270 years of days.
+MAX_PARTITIONS = 100_000
+
+# Per partition, the revisions that hold its rows, oldest first, each with its tier.
+Parts = dict[str, list[tuple[int, int]]]
 
 
 @dataclass(frozen=True)
 class RevisionLog:
-    """An append-only table: its content is that of all complete revisions."""
+    """An append-only table: its content is that of all complete revisions.
+
+    With ``partition_by``, a column of dates or integers, each partition is read and compacted by itself.
+    ``condense`` may shrink the rows that a compaction takes over.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    partition_by: str | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def latest(self) -> int:
-        """The number of the newest complete revision; -1 if there is none."""
-        names = child_names(self.spark, self.path)
-        started = [int(name.removeprefix(_FOLDER_PREFIX)) for name in names if name.startswith(_FOLDER_PREFIX)]
-        return next((revision for revision in sorted(started, reverse=True) if self._is_complete(revision)), -1)
+        """The number of the newest complete revision; -1 if there is none. No folder is listed for this."""
+        beyond = 1
+        while self.is_complete(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda revision: not self.is_complete(revision)) - 1
+
+    def is_complete(self, revision: int) -> bool:
+        """Whether this revision has been stored."""
+        return exists(self.spark, f"{self._folder(revision)}/_COMPLETE")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of these partitions, or of all, each with the ``revision`` that brought it."""
+        parts = self._parts(self.latest())
+        names = parts if partitions is None else partitions
+        return self._scan([self._folder(written, name) for name in names for written, _ in parts.get(name, [])])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to."""
+        if not self.partition_by:
+            return [""]
+        found = rows.select(F.col(self.partition_by).cast("string")).distinct().take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"{self.partition_by} has more than {MAX_PARTITIONS} values in one revision.")
+        return [name for (name,) in found]
+
+    def append(self, revision: int, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add ``rows`` as this revision, unless it is complete already. Pass their ``partitions`` if they are known."""
+        if self.is_complete(revision):
+            return
+        parts, taken_over = self._parts(revision - 1), []
+        for name in self.partitions_of(rows) if partitions is None else partitions:
+            own, tier = parts.setdefault(name, []), 0
+            while [earlier_tier for _, earlier_tier in own].count(tier) == FAN_IN - 1:
+                taken_over += [self._folder(own.pop()[0], name) for _ in range(FAN_IN - 1)]
+                tier += 1
+            own.append((revision, tier))
+
+        rows, by = rows.withColumn("revision", F.lit(revision).cast("long")), list(filter(None, [self.partition_by]))
+        if taken_over:
+            earlier = self._scan(taken_over)
+            rows = rows.unionByName(self.condense(earlier) if self.condense else earlier)
+        if taken_over or by:
+            rows = rows.hint("rebalance", *by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*by).parquet(self._folder(revision))
+        self.mark_complete(revision, parts)
+
+    def mark_complete(self, revision: int, parts: Parts) -> None:
+        """Make a written revision visible."""
+        write_file(self.spark, f"{self._folder(revision)}/_PARTS", json.dumps(parts).encode())
+        touch(self.spark, f"{self._folder(revision)}/_COMPLETE")
 
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-        return self.read_range(0, self.latest()).drop("revision")
+    def _parts(self, revision: int) -> Parts:
+        return json.loads(read_file(self.spark, f"{self._folder(revision)}/_PARTS")) if revision >= 0 else {}
 
-    def read_range(self, first: int, last: int) -> DataFrame:
-        """The rows of revisions ``first`` to ``last``, each with its ``revision``."""
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, revision bigint"
-        folders = [self._folder(revision) for revision in range(max(first, 0), last + 1)]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def append(self, revision: int, rows: DataFrame) -> None:
-        """Add ``rows`` as this revision, unless it is complete already."""
-        if not self._is_complete(revision):
-            self.write(revision, rows)
-            self.mark_complete(revision)
-
-    def write(self, revision: int, rows: DataFrame) -> DataFrame:
-        """Write a revision without marking it complete, and return a scan of it."""
-        return write_table(rows, self._folder(revision))
-
-    def restart(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table by an unmarked revision 0, and return a scan of it."""
-        writer = rows.withColumn("revision", F.lit(0)).write.option("partitionOverwriteMode", "static")
-        writer.partitionBy("revision").mode("overwrite").parquet(self.path)
-        # Without rows Spark makes no partition folder, but readers expect one.
-        touch(self.spark, f"{self._folder(0)}/_SUCCESS")
-        return self.read_range(0, 0).drop("revision")
-
-    def mark_complete(self, revision: int) -> None:
-        """Make a written revision visible."""
-        touch(self.spark, f"{self._folder(revision)}/{_MARKER}")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("written")
 
-    def _is_complete(self, revision: int) -> bool:
-        return exists(self.spark, f"{self._folder(revision)}/{_MARKER}")
-
-    def _folder(self, revision: int) -> str:
-        return f"{self.path}/{_FOLDER_PREFIX}{revision}"
+    def _folder(self, revision: int, partition: str = "") -> str:
+        return f"{self.path}/written={revision}" + (f"/{self.partition_by}={partition}" if partition else "")
 
 
 class KeyedTable:
-    """A table in which each revision replaces all rows of the keys that it mentions.
+    """A table in which each revision replaces all rows of the keys that it mentions, and writes only those."""
 
-    An update writes only the changed keys. Every ``snapshot_every``-th revision holds the whole
-    table, so a reader never opens more folders than that, and older ones may be expired.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
-        self._log = RevisionLog(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._log = RevisionLog(spark, path, schema, condense=self._newest)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
 
     def latest(self) -> int:
         """The number of the newest complete revision; -1 if there is none."""
@@ -91,20 +122,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        latest = self.latest()
-        snapshot = latest - latest % self._snapshot_every
-        rows = self._log.read_range(snapshot, latest)
-        if latest > snapshot:
-            rows = without_superseded(rows, self._log.read_range(snapshot + 1, latest), self._keys)
-        return rows.drop("revision")
+        return self._newest(self._log.read()).drop("revision")
 
     def upsert(self, revision: int, rows: DataFrame) -> None:
         """Replace the rows of every key in ``rows``. Repeating a complete revision does nothing."""
-        if revision == 0 or revision % self._snapshot_every:
-            self._log.append(revision, rows)
-            return
-        with cached(rows):
-            self._log.append(revision, rows.unionByName(self.read().join(rows, self._keys, "left_anti")))
+        self._log.append(revision, rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return without_superseded(rows, rows.where("revision > 0"), self._keys)
 
 
 def without_superseded(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,23 +1,32 @@
 """Streams of CPU samples.
 
-A late sample can correct a reading of months ago, so no state could ever be dropped. The readings are
-therefore kept in Parquet instead of the state store, and each batch recomputes only what it touches.
+A late sample can correct a reading of months ago, so no state could ever be dropped. The readings are therefore
+kept in Parquet instead of the state store, partitioned by day, and a batch opens only the days of its samples.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import from_epoch_seconds, seconds_between
-from fleetvitals.history.readings import QUARTER_HOUR, merge_packed, pack, reading_summary, unpack, valid_samples
-from fleetvitals.sources.revisions import KeyedTable
+from fleetvitals.history import readings
+from fleetvitals.operators.evaluation import cached
+from fleetvitals.operators.lookups import lookup
+from fleetvitals.sources.revisions import KeyedTable, RevisionLog
 from fleetvitals.streaming.jobs import StreamJob
 
-_SUMMARY = "n_readings bigint, mean_cpu double, max_cpu int"
-_WINDOWS = f"instance_name string, window_start timestamp_ntz, n_servers bigint, {_SUMMARY}"
-_EPISODES = f"server_name string, started_at timestamp_ntz, ended_at timestamp_ntz, {_SUMMARY}"
 _WINDOW = ["instance_name", "window_start"]
+_WINDOW_KEY = "instance_name string, window_start timestamp_ntz"
+_WINDOWS = f"{_WINDOW_KEY}, n_servers bigint, n_readings bigint, mean_cpu double, max_cpu int"
+_PACKED_READINGS = f"{_WINDOW_KEY}, server_name string, {readings.PACKED_COLUMNS}, day date"
+
+_READING = ["server_name", "day", "event_time"]
+_HIGH_READINGS = "server_name string, event_time timestamp_ntz, sql_cpu int, day date"
+_RUNS = (
+    "server_name string, started_at timestamp_ntz, ended_at timestamp_ntz, max_cpu int, n_readings bigint, "
+    "cpu_sum bigint"
+)
 
 
 class CpuWindows(StreamJob):
@@ -25,91 +34,110 @@ class CpuWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self._readings = RevisionLog(spark, f"{folder}/readings", _PACKED_READINGS, "day")
         self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, _WINDOW)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return valid_samples(source).select("instance_name", "server_name", "event_time", "sql_cpu")
+        return readings.valid_samples(source).select("instance_name", "server_name", "event_time", "sql_cpu")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        start = from_epoch_seconds(F.floor(F.col("origin") / QUARTER_HOUR) * QUARTER_HOUR)
-        packed = pack(batch, "instance_name", "server_name").withColumn("window_start", start)
-        days = [day for (day,) in batch.select(F.col("event_time").cast("date")).distinct().collect()]
-        stored = _remember(self, packed, batch_id, "window_start").where(F.col("day").isin(days))
-        touched = _sharing_keys_with_batch(stored, batch_id, _WINDOW)
-        windows = unpack(merge_packed(touched, *_WINDOW, "server_name"), *_WINDOW, "server_name").groupBy(*_WINDOW)
-        n_servers = F.count_distinct("server_name").alias("n_servers")
-        self._windows.upsert(batch_id, windows.agg(n_servers, *reading_summary()))
+        start = from_epoch_seconds(F.floor(F.col("origin") / readings.QUARTER_HOUR) * readings.QUARTER_HOUR)
+        packed = readings.pack(batch, "instance_name", "server_name")
+        with cached(packed.withColumns({"window_start": start, "day": start.cast("date")})) as arrived:
+            days, series = self._readings.partitions_of(arrived), [*_WINDOW, "server_name"]
+            earlier = self._readings.read(days).join(arrived.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
+            merged = readings.merge_packed(arrived.unionByName(earlier.drop("revision")), *series)
+            windows = readings.unpack(merged, *series).groupBy(*_WINDOW)
+            n_servers = F.count_distinct("server_name").alias("n_servers")
+            self._windows.upsert(batch_id, windows.agg(n_servers, *readings.reading_summary()))
+            self._readings.append(batch_id, arrived, days)
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
 
 class CpuAlerts(StreamJob):
-    """Keeps ``episodes/`` at each server's periods of sustained high CPU, including those still open.
+    """Keeps ``episodes/`` at each server's runs of high CPU, including those still open or not yet long enough.
 
-    A late sample can extend an episode or join two, so a batch replaces all episodes of the servers
-    it touches. Only high readings are kept for this. Episodes never shrink, so none needs deleting.
+    A batch works out what its samples add to the readings of their days, and merges these gains with the stored
+    runs around them. Runs only grow and join, so one that lies within a later one has been superseded.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, high_from: int = 80, max_gap_seconds: int = 120, min_readings: int = 5
     ):
         super().__init__(spark, folder)
-        self._episodes = KeyedTable(spark, f"{folder}/episodes", _EPISODES, ["server_name"])
+        self._readings = RevisionLog(spark, f"{folder}/readings", _HIGH_READINGS, "day")
+        self._runs = RevisionLog(spark, f"{folder}/episodes", _RUNS, condense=_outermost)
         self._high_from = high_from
         self._max_gap_seconds = max_gap_seconds
         self._min_readings = min_readings
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        high = valid_samples(source).where(F.col("sql_cpu") >= self._high_from)
-        return high.select("server_name", "event_time", "sql_cpu")
+        high = readings.valid_samples(source).where(F.col("sql_cpu") >= self._high_from)
+        return high.withColumn("day", F.col("event_time").cast("date")).select(*_READING, "sql_cpu")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = _remember(self, batch, batch_id, "event_time")
-        cpu = F.max("sql_cpu")
-        single_readings = (
-            _sharing_keys_with_batch(stored, batch_id, ["server_name"])
-            .groupBy("server_name", "day", F.col("event_time").alias("started_at"))
-            .agg(F.lit(1).alias("n_readings"), cpu.alias("cpu_sum"), cpu.alias("max_cpu"))
-            .withColumn("ended_at", F.col("started_at"))
-        )
-        # Each day is reduced to its runs first, so no task sorts all of a server's readings.
-        episodes = self._joined(self._joined(single_readings, ["server_name", "day"]), ["server_name"])
-        mean_cpu = (F.col("cpu_sum") / F.col("n_readings")).alias("mean_cpu")
-        sustained = episodes.where(F.col("n_readings") >= self._min_readings)
-        self._episodes.upsert(
-            batch_id, sustained.select("server_name", "started_at", "ended_at", "n_readings", mean_cpu, "max_cpu")
-        )
+        with cached(batch.groupBy(*_READING).agg(F.max("sql_cpu").alias("sql_cpu"))) as arrived:
+            days = self._readings.partitions_of(arrived)
+            # The runs go first: their gains are measured against the readings as they were before this batch.
+            gains = self._joined(_gains(arrived, self._readings.read(days)), ["server_name", "day"]).drop("day")
+            runs = self._joined(gains.unionByName(self._runs_near(arrived), allowMissingColumns=True), ["server_name"])
+            self._runs.append(batch_id, runs.where("has_gained").drop("has_gained"))
+            self._readings.append(batch_id, arrived, days)
 
     def result(self) -> DataFrame:
-        return self._episodes.read()
+        sustained = _outermost(self._runs.read().where(F.col("n_readings") >= self._min_readings))
+        mean_cpu = (F.col("cpu_sum") / F.col("n_readings")).alias("mean_cpu")
+        return sustained.select("server_name", "started_at", "ended_at", "n_readings", mean_cpu, "max_cpu")
+
+    def _runs_near(self, arrived: DataFrame) -> DataFrame:
+        """The current runs of the batch's servers around its time span. The test on time reaches the scan."""
+        gap = F.make_dt_interval(secs=F.lit(self._max_gap_seconds + 1))
+        span = arrived.agg((F.min("event_time") - gap).cast("string"), (F.max("event_time") + gap).cast("string"))
+        first, last = (F.lit(time).cast("timestamp_ntz") for time in span.first())
+        near = self._runs.read().where((F.col("ended_at") >= first) & (F.col("started_at") <= last))
+        of_servers = lookup(near, arrived.select("server_name").distinct(), ["server_name"], "left_semi")
+        return _outermost(of_servers).drop("revision")
 
     def _joined(self, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge the runs that overlap or nearly touch. Doing so by day first spares any task a server's readings."""
         in_time_order = Window.partitionBy(*keys).orderBy("started_at")
-        pause = seconds_between(F.lag("ended_at").over(in_time_order), F.col("started_at"))
+        pause = seconds_between(_latest_end_before(in_time_order), F.col("started_at"))
         return (
             runs.withColumn("follows_pause", pause > self._max_gap_seconds)
             .withColumn("run_no", F.count_if("follows_pause").over(in_time_order))
             .groupBy(*keys, "run_no")
             .agg(
                 F.min("started_at").alias("started_at"),
-                *(F.max(name).alias(name) for name in ("ended_at", "max_cpu")),
+                *(F.max(name).alias(name) for name in ("ended_at", "max_cpu", "has_gained")),
                 *(F.sum(name).alias(name) for name in ("n_readings", "cpu_sum")),
             )
+            .drop("run_no")
         )
 
 
-def _remember(job: StreamJob, rows: DataFrame, batch_id: int, time: str) -> DataFrame:
-    """Append a batch to the job's readings, which are stored by day, and return all of them.
+def _gains(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """A run of one instant for each new or raised reading, with what it adds to the count and the sum."""
+    cpu, known = F.col("sql_cpu"), F.col("known")
+    compared = arrived.join(stored.groupBy(*_READING).agg(F.max(cpu).alias("known")), _READING, "left")
+    return compared.where(known.isNull() | (cpu > known)).select(
+        "server_name",
+        "day",
+        F.col("event_time").alias("started_at"),
+        F.col("event_time").alias("ended_at"),
+        cpu.alias("max_cpu"),
+        F.lit(True).alias("has_gained"),
+        known.isNull().cast("long").alias("n_readings"),
+        (cpu - F.zeroifnull(known)).alias("cpu_sum"),
+    )
 
-    A repeated batch appends its rows twice, which is harmless because only the greatest per instant counts.
-    """
-    path = f"{job.folder}/readings"
-    rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": F.col(time).cast("date")})
-    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
-    return job.spark.read.schema(rows.schema).parquet(path)
+
+def _outermost(runs: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("server_name").orderBy("started_at", F.desc("revision"))
+    marked = runs.withColumn("is_within", F.col("ended_at") <= _latest_end_before(newest_first))
+    return marked.where("is_within IS NOT TRUE").drop("is_within")
 
 
-def _sharing_keys_with_batch(stored: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-    batch = stored.where(F.col("batch_id") == batch_id)
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+def _latest_end_before(order: WindowSpec) -> Column:
+    return F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -2,17 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
-from fleetvitals.ingest.exports import FILE, SECTION, all_records, check_exports, list_exports, read_exports, unreadable
+from fleetvitals.ingest.exports import (
+    FILE,
+    SECTION,
+    all_records,
+    bucket_of_section,
+    check_exports,
+    list_exports,
+    read_exports,
+    section_bucket,
+    unreadable,
+)
 from fleetvitals.operators.evaluation import cached, side_by_side, spread
 from fleetvitals.sources.revisions import KeyedTable, RevisionLog
 from fleetvitals.streaming.jobs import AggregatingJob, StreamJob
 
 _FILE_COLUMNS = "file_id bigint, instance_name string, file_name string, section string, modified_at timestamp_ntz"
-_RECORDS = f"{_FILE_COLUMNS}, record_no bigint, cells array<string>"
+_RECORDS = f"{_FILE_COLUMNS}, record_no bigint, cells array<string>, section_bucket int"
 _QUARANTINE = f"{_FILE_COLUMNS}, reason string, first_bad_record bigint, n_bytes bigint, file_bytes binary"
 _TOTALS = (
     "instance_name string, section string, n_files bigint, n_quarantined bigint, n_rows bigint, n_values bigint, "
@@ -30,14 +40,15 @@ _COUNTS = ["n_files", "n_quarantined", "n_rows", "n_values"]
 class ExportIngestion(StreamJob):
     """Appends the records of arriving exports to ``records/`` and unreadable files to ``quarantine/``.
 
-    ``totals/`` gets each batch's counts, so the running totals never have to scan the records.
+    Records are partitioned by a bucket of their section. ``totals/`` gets each batch's counts and sums them up
+    as it is compacted, so the running totals never have to scan the records.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._records = RevisionLog(spark, f"{folder}/records", _RECORDS)
+        self._records = RevisionLog(spark, f"{folder}/records", _RECORDS, "section_bucket")
         self._quarantine = RevisionLog(spark, f"{folder}/quarantine", _QUARANTINE)
-        self._totals = RevisionLog(spark, f"{folder}/totals", _TOTALS)
+        self._totals = RevisionLog(spark, f"{folder}/totals", _TOTALS, condense=_condensed)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source
@@ -45,12 +56,14 @@ class ExportIngestion(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(read_exports(list_exports(spread(batch)))) as files:
             records = all_records(files, "file_id", *FILE, "section", "modified_at")
+            bucket = section_bucket(F.col("section")).alias("section_bucket")
+            buckets = self._records.partitions_of(files.where("reason IS NULL").select(bucket))
             side_by_side(
                 files.sparkSession,
-                lambda: self._records.append(batch_id, records.sortWithinPartitions("section", *FILE, "record_no")),
+                lambda: self._records.append(batch_id, records.select("*", bucket), buckets),
                 lambda: self._quarantine.append(batch_id, unreadable(files, "section", "modified_at")),
+                lambda: self._totals.append(batch_id, _summed(_file_counts(files))),
             )
-            self._totals.append(batch_id, _summed(_file_counts(files)))
 
     def result(self) -> DataFrame:
         """The running totals per instance and section."""
@@ -58,11 +71,12 @@ class ExportIngestion(StreamJob):
 
     def records(self, section: str) -> DataFrame:
         """The stored records of one section. Record 0 of each file is its header."""
-        return self._records.read().where(F.col("section") == section)
+        records = self._records.read([str(bucket_of_section(section))])
+        return records.where(F.col("section") == section).drop("section_bucket", "revision")
 
     def quarantine(self) -> DataFrame:
         """The unreadable files, with their bytes and the reason."""
-        return self._quarantine.read()
+        return self._quarantine.read().drop("revision")
 
 
 class FileState(AggregatingJob):
@@ -129,9 +143,14 @@ def _file_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def _summed(counts: DataFrame) -> DataFrame:
+def _condensed(totals: DataFrame) -> DataFrame:
+    return _summed(totals, F.max("revision").alias("revision"))
+
+
+def _summed(counts: DataFrame, *more: Column) -> DataFrame:
     return counts.groupBy(*SECTION).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("column_names")))).alias("column_names"),
         F.max("newest_file").alias("newest_file"),
+        *more,
     )

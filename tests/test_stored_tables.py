@@ -1,23 +1,36 @@
 import pytest
 
 from fleetvitals.history.backup_history import BackupHistory
+from fleetvitals.operators.evaluation import side_by_side
+from fleetvitals.sources import revisions
 from fleetvitals.sources.revisions import KeyedTable, RevisionLog
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import exists, own_scratch, scratch_folder, stage
 from tests.comparison import assert_rows
 from tests.faults import Stopped, stopping_at, stored_bytes
 from tests.tables import NOON, after
 
 
-def test_a_keyed_table_replaces_whole_keys_and_reads_from_its_last_snapshot(spark, tmp_path):
+def test_a_keyed_table_replaces_whole_keys_and_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FAN_IN", 2)
     schema = "key string, value bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     assert table.read().isEmpty()
     expected = []
     for revision, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [], [("c", 5)], [("a", 6), ("a", 7)]]):
+        assert table.latest() == revision - 1
         table.upsert(revision, spark.createDataFrame(rows, schema))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_rows(table.read(), expected)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"revision=3", "revision=4"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"written=3", "written=4"}
+
+
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    outer = stage(spark.range(1), "test").inputFiles()[0]
+    with own_scratch(spark):
+        (inner,) = side_by_side(spark, lambda: stage(spark.range(1), "test").inputFiles()[0])
+        lasting = scratch_folder(spark, "test", lasting=True)
+        assert exists(spark, inner)
+    assert exists(spark, outer) and exists(spark, lasting) and not exists(spark, inner)
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

@@ -5,12 +5,13 @@ from contextlib import nullcontext
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetvitals.sources import revisions
 from fleetvitals.sources.revisions import RevisionLog
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
 from fleetvitals.streaming.exports import ExportIngestion, FileState, ReportReadiness
 from fleetvitals.streaming.jobs import watch_folder
 from tests.comparison import assert_rows
-from tests.faults import Stopped, stopping_at
+from tests.faults import Stopped, make_unreadable, stopping_at
 from tests.tables import NOON, after
 
 
@@ -81,3 +82,26 @@ def test_a_late_reading_joins_two_episodes_across_midnight(deliver):
     assert job.result().count() == 2
     job = deliver(CpuAlerts, "cpu_samples", samples((720, 91)))
     assert_rows(job.result(), [("S1", after(minutes=714), after(minutes=726), 11, 81.0, 91)])
+    job = deliver(CpuAlerts, "cpu_samples", samples((714, 91), (720, 85), (726, 80)))
+    assert_rows(job.result(), [("S1", after(minutes=714), after(minutes=726), 11, 82.0, 91)])
+
+
+@pytest.mark.parametrize("job_class", [CpuWindows, CpuAlerts])
+def test_batches_open_and_compact_only_the_readings_of_their_own_days(spark, make, tmp_path, monkeypatch, job_class):
+    monkeypatch.setattr(revisions, "FAN_IN", 2)
+    job = job_class(spark, str(tmp_path))
+    for batch_id, minutes in enumerate([range(-5000, -4995), [0], [1], [2], [3, 4]]):
+        job.store(job.prepare(make.table("cpu_samples", samples(*((minute, 90) for minute in minutes)))), batch_id)
+        make_unreadable((tmp_path / "readings/written=0").rglob("*.parquet"))
+    assert_rows(job.result().select("n_readings", "mean_cpu"), [(5, 90.0), (5, 90.0)])
+    assert len(job._readings.read([str(NOON.date())]).inputFiles()) == 1
+
+
+def test_export_batches_are_compacted_and_a_section_is_read_by_itself(spark, make, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FAN_IN", 2)
+    job = ExportIngestion(spark, str(tmp_path))
+    for batch_id in range(4):
+        job.store(make.files({f"A/{batch_id}-{section}.csv": b"a\n1" for section in "ST"}), batch_id)
+    assert_rows(job.result().select("section", "n_files", "n_rows"), [("S", 4, 4), ("T", 4, 4)])
+    assert len(job.result().inputFiles()) == len(job.records("S").inputFiles()) == 1
+    assert job.records("S").count() == 8
