@@ -65,8 +65,3 @@ READERS = {
 def read_as(text: Column, value_type: str) -> Column:
     """Read ``text`` with the reader that ``READERS`` lists under ``value_type``."""
     return READERS[value_type](text)
-
-
-def without_rounding_noise(total: Column) -> Column:
-    """A positive sum of doubles cut to 12 digits, so that ties do not depend on the order of adding."""
-    return F.format_string("%.11e", total).cast("double")

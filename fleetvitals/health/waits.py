@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.amounts import as_double, largest_first, sum_of, to_amount
 from fleetvitals.functions.text import has_text
-from fleetvitals.functions.values import to_number, without_rounding_noise
+from fleetvitals.functions.values import to_number
 from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.operators.ordering import running_totals
 from fleetvitals.operators.sheets import named_columns
@@ -14,33 +15,38 @@ _SLICES_PER_DOUBLING = 16
 
 
 def wait_times(sheet_rows: DataFrame) -> DataFrame:
-    """The positive ``wait_seconds`` per workbook and ``wait_type``."""
+    """The positive ``seconds`` per workbook and ``wait_type``, as exact amounts."""
     return (
         named_columns(sheet_rows, "Top Waits", wait_type="WaitType", seconds="Wait_Sec")
-        .withColumn("seconds", to_number(F.col("seconds")))
-        .where(has_text(F.col("wait_type")) & (F.col("seconds") > 0))
+        .where(has_text(F.col("wait_type")) & (to_number(F.col("seconds")) > 0))
+        .withColumn("seconds", to_amount(F.col("seconds")))
         .groupBy("workbook_id", "wait_type")
-        .agg(F.sum("seconds").alias("wait_seconds"))
+        .agg(sum_of(F.col("seconds")).alias("seconds"))
     )
 
 
 def rank_waits(sheet_rows: DataFrame) -> DataFrame:
     """Per wait type: its time, the workbooks it occurs and leads in, its share, and the share of it and all longer."""
-    seconds = F.col("wait_seconds")
-    longest_first = [-without_rounding_noise(seconds), F.col("wait_type")]
+    longest_first = [*largest_first(F.col("seconds")), F.col("wait_type")]
     leading = F.min_by("wait_type", F.struct(*longest_first))
     types = stage(
         with_group_totals(wait_times(sheet_rows), ["workbook_id"], leading_type=leading)
         .groupBy("wait_type")
         .agg(
-            F.sum(seconds).alias("wait_seconds"),
+            sum_of(F.col("seconds")).alias("seconds"),
             F.count("*").alias("n_workbooks"),
             F.count_if(F.col("wait_type") == F.col("leading_type")).alias("n_leading"),
         ),
         "wait-types",
     )
     # The order spans the whole fleet, so it is always sliced; by magnitude, which needs no sample.
-    magnitude = -F.floor(F.log2(without_rounding_noise(seconds)) * _SLICES_PER_DOUBLING)
-    ranked = running_totals(types, [], longest_first, magnitude, {"so_far": seconds}, {"total": seconds})
-    share, cumulative_share = seconds / F.col("total"), F.col("so_far") / F.col("total")
-    return ranked.select(*types.columns, share.alias("share"), cumulative_share.alias("cumulative_share"))
+    seconds = as_double(F.col("seconds"))
+    magnitude = -F.floor(F.log2(seconds) * _SLICES_PER_DOUBLING)
+    return running_totals(types, [], longest_first, magnitude, {"so_far": seconds}, {"total": seconds}).select(
+        "wait_type",
+        seconds.alias("wait_seconds"),
+        "n_workbooks",
+        "n_leading",
+        (seconds / F.col("total")).alias("share"),
+        (F.col("so_far") / F.col("total")).alias("cumulative_share"),
+    )

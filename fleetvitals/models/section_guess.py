@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import is_standard_export_name
-from fleetvitals.functions.values import without_rounding_noise
 from fleetvitals.ingest.exports import readable
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
@@ -27,7 +26,10 @@ def guess_sections(checked: DataFrame) -> DataFrame:
 
 
 def _vote(seen: DataFrame, name_sets: DataFrame) -> DataFrame:
-    """Each name votes for its most frequent section, with the share of its files that this section has."""
+    """Each name votes for its most frequent section, with the share of its files that this section has.
+
+    Votes add up as decimals, so the order of adding cannot decide a tie.
+    """
     votes = (
         seen.withColumn("name", F.explode("names"))
         .groupBy("name", "section")
@@ -39,7 +41,7 @@ def _vote(seen: DataFrame, name_sets: DataFrame) -> DataFrame:
         name_sets.withColumn("name", F.explode("names"))
         .transform(lookup, votes, ["name"])
         .groupBy("names", "section")
-        .agg(without_rounding_noise(F.sum("vote")).alias("weight"))
+        .agg(F.sum(F.col("vote").cast("decimal(28, 27)")).alias("weight"))
         .groupBy("names")
         .agg(_weightiest_section().alias("by_vote"))
     )

@@ -5,54 +5,62 @@ distinct profiles, weighted by their workbooks, so equal profiles always share a
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetvitals.functions.arrays import string_array
-from fleetvitals.functions.values import without_rounding_noise
+from fleetvitals.functions.amounts import ratio, sum_of
 from fleetvitals.health.waits import wait_times
 from fleetvitals.operators.lookups import lookup, with_group_totals
-from fleetvitals.sources.storage import stage
-
-# K-means sees this many of the fleet's weightiest wait types. Reported distances use all of them.
-_FEATURE_TYPES = 128
+from fleetvitals.operators.ordering import running_totals_by_text
+from fleetvitals.sources.storage import scratch_folder, stage, write_table
 
 
 def cluster_workbooks(sheet_rows: DataFrame, n_clusters: int = 4, seed: int = 7) -> DataFrame:
     """Each workbook's ``cluster_id``, the smallest workbook in its cluster, and ``distance`` to the cluster's mean."""
-    waits = with_group_totals(wait_times(sheet_rows), ["workbook_id"], total=F.sum("wait_seconds"))
-    share = F.col("wait_seconds") / F.col("total")
+    waits = with_group_totals(wait_times(sheet_rows), ["workbook_id"], total=sum_of(F.col("seconds")))
+    share = ratio(F.col("seconds"), F.col("total"))
     shares = stage(waits.select("workbook_id", "wait_type", share.alias("share")), "wait-shares")
     workbooks = stage(_profiles(shares), "wait-profiles")
-    profiles = workbooks.groupBy("profile").agg(F.min("features").alias("features"), F.count("*").alias("weight"))
-    members = lookup(workbooks, _assign(profiles, n_clusters, seed), ["profile"]).select("workbook_id", "cluster")
+    profiles = workbooks.groupBy("profile").agg(F.first("features").alias("features"), F.count("*").alias("weight"))
+    clusters = _assign(_with_vectors(profiles), n_clusters, seed)
+    members = lookup(workbooks, clusters, ["profile"]).select("workbook_id", "cluster")
     return _distances(shares, members)
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Per workbook: a hash that identifies its whole ``profile``, and its ``features`` for k-means."""
-    weights = shares.groupBy("wait_type").agg(F.sum("share").alias("weight"))
-    types = sorted(row.wait_type for row in weights.orderBy(F.desc("weight"), "wait_type").take(_FEATURE_TYPES))
-    featured = F.when(F.col("wait_type").isin(types), F.struct("wait_type", "share"))
-    features = F.transform(string_array(types), lambda name: F.coalesce(F.col("shares")[name], F.lit(0.0)))
+    """Per workbook: a hash that identifies its ``profile``, and sparse ``features`` over all wait types."""
+    types = running_totals_by_text(shares.select("wait_type").distinct(), [], "wait_type", place=F.lit(1))
+    types = stage(types.withColumn("place", (F.col("place") - 1).cast("int")), "wait-type-places")
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(types.count()).alias("size"),
+        F.col("entries.place").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
     return (
-        shares.groupBy("workbook_id")
-        .agg(
-            F.bit_xor(F.xxhash64("wait_type", without_rounding_noise(F.col("share")))).alias("profile"),
-            F.map_from_entries(F.collect_list(featured)).alias("shares"),
-        )
-        .select("workbook_id", "profile", features.alias("features"))
+        lookup(shares, types, ["wait_type"])
+        .groupBy("workbook_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("entries"))
+        .select("workbook_id", F.xxhash64("entries").alias("profile"), sparse.alias("features"))
     )
 
 
+def _with_vectors(profiles: DataFrame) -> DataFrame:
+    """Spark has no function that makes a sparse vector, but reads one from a table in which its fields are stored."""
+    folder = scratch_folder(profiles.sparkSession, "wait-vectors")
+    write_table(profiles, folder)
+    schema = StructType().add("profile", "long").add("features", VectorUDT()).add("weight", "long")
+    return profiles.sparkSession.read.schema(schema).parquet(folder)
+
+
 def _assign(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """(profile, cluster) with exactly ``n_clusters`` non-empty clusters, or one per profile if there are fewer."""
     if len(profiles.select("profile").take(n_clusters + 1)) <= n_clusters:
         return profiles.select("profile", F.col("profile").alias("cluster"))
-    points = profiles.withColumn("features", array_to_vector("features"))
-    model = KMeans(k=n_clusters, seed=seed, weightCol="weight", predictionCol="cluster").fit(points)
-    assigned = stage(model.transform(points).select("profile", "cluster"), "wait-clusters")
+    model = KMeans(k=n_clusters, seed=seed, weightCol="weight", predictionCol="cluster").fit(profiles)
+    assigned = stage(model.transform(profiles).select("profile", "cluster"), "wait-clusters")
 
     # K-means may leave a cluster empty. Giving it a profile from the largest never increases the squared error.
     for unused in range(n_clusters, 2 * n_clusters):

@@ -1,7 +1,9 @@
 """Sketches against exact counts, and models against held-out rows."""
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from datetime import date
+from statistics import multimode
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ from fleetvitals.models.backup_duration import predict_later_backups
 from fleetvitals.models.missing_index import score_later_statements
 from fleetvitals.models.section_guess import guess_sections
 from fleetvitals.models.wait_profiles import cluster_workbooks
-from fleetvitals.sql_definitions import definition
+from fleetvitals.sql_definitions import assemble, definition
 from tests.comparison import assert_rows, run_sql
 from tests.tables import after
 
@@ -119,6 +121,35 @@ def test_equal_wait_profiles_share_a_cluster(make, n_profiles, n_clusters):
     assert all(clusters[2 * profile] == clusters[2 * profile + 1] for profile in range(n_profiles))
 
 
+def test_groups_that_differ_only_in_their_rarest_wait_types_are_found(make):
+    common = [[f"common {number}", "3"] for number in range(140)]
+    sheets = {(n, "Top Waits"): [["WaitType", "Wait_Sec"], *common, [f"rare {n % 4}", "8"]] for n in range(40)}
+    assert_rows(cluster_workbooks(make.sheets(sheets)), [(n, n % 4, 0.0) for n in range(40)])
+
+
+def test_profiles_are_equal_if_their_shares_are_and_not_if_they_nearly_are(make):
+    seconds = [("1", "2"), ("0.1", "0.2"), ("1000000000.00001", "2000000000")]
+    sheets = {(n, "Top Waits"): [["WaitType", "Wait_Sec"], ["a", a], ["b", b]] for n, (a, b) in enumerate(seconds)}
+    assert_rows(cluster_workbooks(make.sheets(sheets)).drop("distance"), [(0, 0), (1, 0), (2, 2)])
+
+
+def test_renamed_exports_of_the_fleet_get_the_usual_section_of_their_header(spark, fleet):
+    exports = """-- uses: checked_exports, export_lineage
+        SELECT file_id, section, header, file_id IN (SELECT file_id FROM export_lineage)
+        FROM checked_exports WHERE reason IS NULL"""
+    seen, renamed = defaultdict(list), {}
+    for file_id, section, header, is_labelled in run_sql(assemble(exports), fleet)[1]:
+        if is_labelled:
+            seen[frozenset(header)].append(section)
+        else:
+            renamed[file_id] = frozenset(header)
+    guesses = dict(queries.section_from_header(spark, fleet).drop("named_section").collect())
+    assert guesses and guesses.keys() == renamed.keys()
+    for file_id, names in renamed.items():
+        assert names not in seen or guesses[file_id] in multimode(seen[names])
+        assert (guesses[file_id] is None) == all(map(names.isdisjoint, seen))
+
+
 def test_sections_are_guessed_from_headers_alone(make):
     known = [("Disks", b"mount,size"), ("Disks", b"size,mount"), ("Typo", b"mount,size"), ("Tables", b"name,size,rows")]
     files = {f"A/H{number}$S-DQ-1-{title}-{'1' * 18}.csv": header for number, (title, header) in enumerate(known)}
