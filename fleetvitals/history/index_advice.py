@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import string_array
 from fleetvitals.functions.statements import column_set
+from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.storage import stage
@@ -67,9 +68,10 @@ def _coverings(candidates: DataFrame) -> DataFrame:
     narrow = top_rows(coverable, [*_TABLE, "equality_set"], ["n_uses", "column"], 1, "rarity").select(
         *_TABLE, "column", F.col("equality_set").alias("narrow_set"), F.col("included").alias("narrow_included")
     )
+    narrow = stage(narrow, "narrow-indexes")
     is_another = (F.col("narrow_set") != F.col("equality_set")) | (F.size("inequality_set") > 0)
     has_all = F.size(F.array_except("narrow_set", "equality_set")) == 0
-    return by_column.join(narrow, [*_TABLE, "column"]).where(is_another & has_all)
+    return fan_out_join(by_column, narrow, [*_TABLE, "column"], _KEY_SETS).where(is_another & has_all)
 
 
 def _with_key_sets(index_advice: DataFrame) -> DataFrame:

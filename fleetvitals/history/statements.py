@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.statements import distinct_words, fingerprint
 from fleetvitals.functions.times import month_start
-from fleetvitals.operators.medians import with_earlier_median
+from fleetvitals.operators.evaluation import compute_once
+from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.operators.similarity import similar_sets
 from fleetvitals.sources.storage import stage
@@ -38,26 +39,35 @@ def costliest(query_stats: DataFrame, per_instance: int = 10) -> DataFrame:
 def regressions(query_stats: DataFrame, factor: float = 2.0, min_earlier: int = 2) -> DataFrame:
     """Collections in which a statement cost ``factor`` times the median of its earlier collections, or more."""
     statement = ["server_name", "database_name", "fingerprint"]
+    # A statement has one row per collection of its server, so its window stays short however the fleet grows.
+    earlier = Window.partitionBy(*statement).orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
     return (
         _fingerprinted(query_stats.where(F.col("avg_worker_time") > 0))
         .groupBy(*statement, "collected_at")
         .agg(F.min("avg_worker_time").alias("cost"))
-        .transform(with_earlier_median, statement, "collected_at", "cost")
-        .withColumnRenamed("earlier_median", "baseline")
+        .withColumns({"n_earlier": F.count("*").over(earlier), "baseline": F.percentile("cost", 0.5).over(earlier)})
         .where((F.col("n_earlier") >= min_earlier) & (F.col("cost") >= factor * F.col("baseline")))
         .withColumn("slowdown", F.col("cost") / F.col("baseline"))
     )
 
 
 def most_frequent(query_stats: DataFrame, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
-    """The fingerprints behind at least ``min_share`` of all rows, with exact counts of rows and servers."""
-    total = query_stats.agg(F.count("query_text")).scalar()
+    """The fingerprints behind at least ``min_share`` of all rows, with exact counts of rows and servers.
+
+    Hashes are counted first, so the text of the many rare statements is never shuffled.
+    """
+    total = query_stats.where("query_text IS NOT NULL").count()
+    is_frequent = F.col("n_rows") * min_share.denominator >= total * min_share.numerator
+    rows = compute_once(query_stats.where("query_text IS NOT NULL"), fingerprint=fingerprint(F.col("query_text")))
+    rows = rows.withColumn("hash", F.xxhash64("fingerprint"))
+    # No more than 1 / min_share hashes can be frequent.
+    frequent = F.broadcast(rows.groupBy("hash").agg(F.count("*").alias("n_rows")).where(is_frequent))
     return (
-        _fingerprinted(query_stats)
+        rows.join(frequent, "hash", "left_semi")
         .groupBy("fingerprint")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("server_name").alias("n_servers"))
-        .withColumn("total_rows", total)
-        .where(F.col("n_rows") * min_share.denominator >= F.col("total_rows") * min_share.numerator)
+        .where(is_frequent)
+        .withColumn("total_rows", F.lit(total).cast("long"))
     )
 
 
@@ -68,11 +78,11 @@ def near_duplicates(query_stats: DataFrame, threshold: Fraction = Fraction(4, 5)
     texts = texts.where(F.size("words") > 0)
     same_words = texts.groupBy("words").count().where("count > 1").select("words", "words", F.lit(1.0))
     first, second = F.col("first"), F.col("second")
+    similar = stage(similar_sets(texts, threshold).union(same_words), "similar-sets")
+    # Many fingerprints can have one set of words, so their pairs are spread over tasks.
+    halves = stage(fan_out_join(texts.toDF("first", "words_a"), similar, ["words_a"], ["first"]), "half-pairs")
     return (
-        similar_sets(texts, threshold)
-        .union(same_words)
-        .join(texts.toDF("first", "words_a"), "words_a")
-        .join(texts.toDF("second", "words_b"), "words_b")
+        fan_out_join(halves.drop("words_a"), texts.toDF("second", "words_b"), ["words_b"], ["first"])
         .where((F.col("similarity") < 1) | (first < second))
         .select(F.least(first, second), F.greatest(first, second), "similarity")
         .toDF("fingerprint_a", "fingerprint_b", "similarity")

@@ -1,9 +1,11 @@
 """An exact self-join of sets on Jaccard similarity.
 
-With all words in one order, two sets that share n words share k of them within their first
-``size - n + k`` words (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Sets meet only
-on such combinations of their rarest words. Triples stay selective even when the vocabulary is
-small, where single words would gather large groups; very long sets have too many triples and use k = 1.
+With all words in one order, two sets that share n words share k of them within their first ``size - n + k`` words
+(Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Sets meet only on triples of their rarest words, which
+stay selective even when single words would gather large groups.
+
+A long set has too many triples, so words are hashed into m classes and only triples within a class count. Of
+``2m + 1`` shared words three must fall into one class. m grows with the set, so its triples grow only linearly.
 """
 
 from fractions import Fraction
@@ -11,15 +13,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.arrays import string_array
-from fleetvitals.operators.evaluation import compute_once
+from fleetvitals.operators.joins import fan_out_join
+from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.sources.storage import stage
 
-# A pair is found through triples if its smaller set has at most this many words.
-_MAX_TRIPLE_SIZE = 40
-
-# This many of the most frequent words go last in the order; the rest are ordered by hash.
-_COMMON_WORDS = 256
+# A set gets the fewest classes, a power of two, that leave each at most this many of the words it need not share.
+_SPARE_WORDS_PER_CLASS = 4
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -28,62 +27,71 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     The result is (words_a, words_b, similarity), with each unordered pair once. Equal sets must be equal arrays.
     """
     sets = stage(sets.select("words").distinct().withColumn("id", F.monotonically_increasing_id()), "word-sets")
-    ordered = compute_once(sets, tokens=_rarest_first(sets)).select("id", "tokens", F.size("tokens").alias("size"))
-
-    size, of_smaller = F.col("size"), 2 * threshold / (1 + threshold)
-    shares_three_from = 2 // of_smaller + 1
-    smaller = _signatures(ordered, _share_of(size, of_smaller), size, shares_three_from)
-    larger = _signatures(ordered, _share_of(size, threshold), _share_of(size, threshold), shares_three_from)
-    candidates = (
-        smaller.toDF("signature", "id_a", "size_a")
-        .join(larger.toDF("signature", "id_b", "size_b"), "signature")
-        .where(F.struct("size_a", "id_a") < F.struct(F.col("size_b").alias("size_a"), F.col("id_b").alias("id_a")))
-        .where(F.col("size_a") >= _share_of(F.col("size_b"), threshold))
-        .select("id_a", "id_b")
-        .distinct()
-    )
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     return (
-        candidates.join(sets.toDF("words_a", "id_a"), "id_a")
+        candidate_pairs(sets, threshold)
+        .join(sets.toDF("words_a", "id_a"), "id_a")
         .join(sets.toDF("words_b", "id_b"), "id_b")
         .where(shared >= _share_of(either, threshold))
         .select("words_a", "words_b", (shared / either).alias("similarity"))
     )
 
 
+def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The (id_a, id_b) of the (words, id) rows that have to be compared. A crowded signature is spread over tasks."""
+    ordered = stage(_rarest_first(sets), "ordered-sets")
+    size, of_smaller = F.col("size"), 2 * threshold / (1 + threshold)
+    smaller = _signatures(ordered, _share_of(size, of_smaller), size, of_smaller).toDF("signature", "id_a", "size_a")
+    least_size = _share_of(size, threshold)
+    larger = _signatures(ordered, least_size, least_size, of_smaller).toDF("signature", "id_b", "size_b")
+    return (
+        fan_out_join(larger, smaller, ["signature"], ["id_b"])
+        .where(F.struct("size_a", "id_a") < F.struct(F.col("size_b").alias("size_a"), F.col("id_b").alias("id_a")))
+        .where(F.col("size_a") >= _share_of(F.col("size_b"), threshold))
+        .select("id_a", "id_b")
+        .distinct()
+    )
+
+
 def _share_of(count: Column, share: Fraction) -> Column:
     """``count * share`` rounded up, in integer arithmetic."""
     numerator = count.cast("long") * share.numerator + share.denominator - 1
     return F.call_function("div", numerator, F.lit(share.denominator))
 
 
-def _rarest_first(sets: DataFrame) -> Column:
-    counts = sets.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = [row.word for row in reversed(counts.orderBy(F.desc("count"), "word").take(_COMMON_WORDS))]
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """(id, tokens, size), the tokens being the hashes of a set's words, in the order of how many sets have each."""
+    uses = sets.select("id", F.explode("words").alias("word")).select("id", F.xxhash64("word").alias("token"))
+    tokens = F.sort_array(F.collect_list(F.struct("n_sets", "token")))["token"].alias("tokens")
+    return with_group_totals(uses, ["token"], n_sets=F.count("*")).groupBy("id").agg(tokens, F.count("*").alias("size"))
 
-    def sort_key(word: Column) -> Column:
-        return F.struct(F.array_position(string_array(common), word).alias("rank"), F.xxhash64(word).alias("token"))
 
-    return F.sort_array(F.transform("words", sort_key))["token"]
+def _class_bits(smaller_size: Column, of_smaller: Fraction) -> Column:
+    """The log of the classes for a pair whose smaller set has this size. Such a pair shares over two words a class."""
+    wanted = F.ceil(F.log2(F.greatest(smaller_size * float(1 - of_smaller) / _SPARE_WORDS_PER_CLASS, F.lit(1))))
+    possible = F.length(F.bin(F.greatest(_share_of(smaller_size, of_smaller) - 1, F.lit(2)))) - 2
+    return F.least(wanted, possible).cast("int")
 
 
-def _signatures(
-    ordered: DataFrame, least_shared: Column, least_smaller_size: Column, min_triple_size: int
-) -> DataFrame:
-    """(signature, id, size) for pairs whose smaller set has from ``least_smaller_size`` to ``size`` words."""
-    size = F.col("size")
+def _signatures(ordered: DataFrame, least_shared: Column, least_size: Column, of_smaller: Fraction) -> DataFrame:
+    """(signature, id, size) for pairs whose smaller set has from ``least_size`` to ``size`` words."""
+    size, n_classes = F.col("size"), F.expr("shiftleft(1, class_bits)")
     spare = (size - least_shared).cast("int")
-
-    def token(place: str) -> Column:
-        return F.get("tokens", F.col(place))
-
+    prefix = F.slice("tokens", 1, spare + 2 * n_classes + 1)
+    triple = (F.get("members", F.col(place)) for place in ("first", "second", "third"))
+    class_bits = F.sequence(_class_bits(least_size, of_smaller), _class_bits(size, of_smaller))
     triples = (
-        ordered.where((size >= min_triple_size) & (least_smaller_size <= _MAX_TRIPLE_SIZE))
-        .withColumn("third", F.explode(F.sequence(F.lit(2), F.least(spare + 2, size - 1))))
+        ordered.withColumn("class_bits", F.explode(class_bits))
+        .select("id", "size", prefix.alias("prefix"), n_classes.alias("n_classes"))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)))
+        .select("id", "size", F.expr("filter(prefix, token -> pmod(token, n_classes) = class)").alias("members"))
+        .where(F.size("members") >= 3)
+        .withColumn("third", F.explode(F.sequence(F.lit(2), F.size("members") - 1)))
         .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("third") - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
-        .select(F.xxhash64(token("first"), token("second"), token("third")), "id", "size")
+        .select(F.xxhash64(*triple), "id", "size")
     )
-    singles = ordered.where((least_smaller_size < min_triple_size) | (size > _MAX_TRIPLE_SIZE))
-    return triples.union(singles.select(F.explode(F.slice("tokens", 1, spare + 1)), "id", "size"))
+    # Sets of a few words can be similar without sharing three.
+    tiny = ordered.where(_share_of(least_size, of_smaller) < 3)
+    return triples.union(tiny.select(F.explode(F.slice("tokens", 1, spare + 1)), "id", "size"))

@@ -9,8 +9,8 @@ from fleetvitals.operators.components import connected_components
 from fleetvitals.operators.graph import Graph, nearest_goal, page_rank
 from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.ordering import running_totals, top_rows
-from fleetvitals.operators.similarity import similar_sets
-from fleetvitals.operators.slicing import text_slices
+from fleetvitals.operators.similarity import candidate_pairs, similar_sets
+from fleetvitals.operators.slicing import number_slices, sliced_by_range
 from fleetvitals.sql_definitions import definition
 from fleetvitals.topology.queries import dependency_rank
 from tests import brute_force
@@ -27,14 +27,20 @@ def test_a_large_group_is_summed_in_slices(spark, everything_is_hot):
             ("cold", "a", 9)
         ], "key string, name string, amount long"
     )
-    slices = text_slices(rows, ["key"], "name")
-    assert rows.groupBy(slices).count().agg(F.max("count")).first()[0] < 20
+    sliced, slices = sliced_by_range(rows, ["key"], "name")
+    assert sliced.groupBy(slices).count().agg(F.max("count")).first()[0] < 20
 
-    summed = running_totals(rows, ["key"], ["name"], slices, {"so_far": F.col("amount")}, {"size": F.lit(1)})
+    summed = running_totals(sliced, ["key"], ["name"], slices, {"so_far": F.col("amount")}, {"size": F.lit(1)})
     expected = [("hot", name, total, len(names)) for name, total in zip(names, accumulate(amounts), strict=True)]
     assert_rows(summed.select("key", "name", "so_far", "size"), [*expected, ("cold", "a", 9, 1)])
 
 
+def test_thousands_of_large_groups_are_all_sliced(spark, everything_is_hot):
+    rows = spark.range(30_000).selectExpr("id % 1500 AS key", "id div 1500 AS position")
+    slices = number_slices(rows, ["key"], F.col("position"))
+    assert rows.groupBy("key", slices).count().agg(F.max("count")).first()[0] == 7
+
+
 def test_a_limit_that_spark_would_not_push_down_is_refused(spark):
     with pytest.raises(ValueError, match="running_totals"):
         top_rows(spark.range(1), ["id"], ["id"], 5000, "rank")
@@ -81,7 +87,7 @@ def test_dependency_rank_of_the_sample_fleet(spark, sample_fleet):
     assert_rows(dependency_rank(spark, sample_fleet), brute_force.page_ranks(edges, [node for (node,) in nodes], 20))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1, 5)])
 def test_similar_sets_are_all_found(spark, threshold):
     random, words, sets = Random(6), [f"w{number}" for number in range(150)], set()
     for size in [1, 2, 3, 4, 5, 8, 12, 20, 36, 40, 44, 50, 100] * 2:
@@ -96,3 +102,9 @@ def test_similar_sets_are_all_found(spark, threshold):
     expected = {pair: float(similarity) for pair, similarity in similarities.items() if similarity >= threshold}
     assert {frozenset((frozenset(a), frozenset(b))): similarity for a, b, similarity in found} == expected
     assert len(found) == len(expected) > 100
+
+
+def test_long_sets_over_a_shared_vocabulary_hardly_meet(spark):
+    random, words = Random(7), [f"w{number}" for number in range(1000)]
+    sets = [(sorted(random.sample(words, 44) + [f"own{n}_{k}" for k in range(6)]), n) for n in range(4000)]
+    assert candidate_pairs(spark.createDataFrame(sets, "words array<string>, id long"), Fraction(4, 5)).count() < 4000

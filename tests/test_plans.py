@@ -3,10 +3,15 @@
 from pyspark.sql import functions as F
 
 from fleetvitals.health.queries import database_load
-from fleetvitals.ingest.queries import classify_files, export_lineage, scan_csv
+from fleetvitals.history.queries import statement_regressions
+from fleetvitals.ingest.consolidate import consolidate
+from fleetvitals.ingest.exports import list_exports
+from fleetvitals.ingest.lineage import latest_records
+from fleetvitals.ingest.queries import classify_files, export_lineage, infer_types, scan_csv
 from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.reports.queries import cpu_usage_chart
-from tests.comparison import plan_of
+from fleetvitals.sources.tables import read_table
+from tests.comparison import plan_nodes, plan_of, recorded_plans
 
 
 def test_a_chart_filters_in_the_scan_and_cuts_rows_before_its_only_shuffle(spark, sample_fleet):
@@ -27,6 +32,30 @@ def test_files_are_parsed_once_and_need_no_keyed_shuffle(spark, sample_fleet):
     assert "hashpartitioning" not in plan
 
 
+def test_consolidation_parses_once_and_never_moves_raw_bytes(spark, sample_fleet, tmp_path, as_if_large):
+    with recorded_plans() as plans:
+        plans.append(plan_of(consolidate(read_table(spark, sample_fleet, "export_files"), str(tmp_path)).grid()))
+    assert sum(len(plan_nodes(plan, "ArrowEvalPython")) for plan in plans) == 1
+    moves = [node for plan in plans for node in plan_nodes(plan, "Exchange|Sort")]
+    assert moves and not any("file_bytes" in node for node in moves)
+
+
+def test_types_are_inferred_from_one_parse(spark, sample_fleet):
+    with recorded_plans() as plans:
+        infer_types(spark, sample_fleet)
+    assert sum(len(plan_nodes(plan, "ArrowEvalPython")) for plan in plans) == 1
+
+
+def test_the_latest_exports_are_picked_without_moving_raw_bytes(spark, sample_fleet, as_if_large):
+    exports = list_exports(read_table(spark, sample_fleet, "export_files"))
+    moves = plan_nodes(plan_of(latest_records(exports, {"Table Sizes": {"name": "Table Name"}})), "Exchange|Sort")
+    assert moves and not any("file_bytes" in node for node in moves)
+
+
+def test_regressions_stay_in_the_jvm(spark, sample_fleet):
+    assert not plan_nodes(plan_of(statement_regressions(spark, sample_fleet)), r"\w*(Python|Arrow|Pandas)")
+
+
 def test_shares_reuse_the_shuffle_of_their_amounts(spark, sample_fleet, as_if_large):
     shares = database_load(spark, sample_fleet)
     shares.collect()

@@ -4,6 +4,7 @@ Each runs on the sample fleet as it is, and on the awkward fleet with nearly eve
 """
 
 import re
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 
@@ -12,14 +13,22 @@ from pyspark import inheritable_thread_target
 
 from fleetvitals.queries import all_queries
 from fleetvitals.sql_definitions import definition, definition_files
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, plan_of, recorded_plans
 from tests.faults import tiny_limits
 
 DEFINED = [name for name in all_queries() if name in definition_files()]
+UNWANTED = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that the compared queries write on their way."""
+    with recorded_plans() as plans:
+        yield plans
 
 
 @pytest.fixture(scope="module", params=["sample_fleet", "awkward_fleet"])
-def comparisons(request, spark) -> dict[str, Future]:
+def comparisons(request, spark, written_plans) -> dict[str, Future]:
     """The finished comparisons of the selected queries. One small query leaves most cores idle, so they overlap."""
     data_dir = request.getfixturevalue(request.param)
 
@@ -28,7 +37,8 @@ def comparisons(request, spark) -> dict[str, Future]:
         assert_matches_sql(result, definition(name), data_dir)
         return plan_of(result)
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in own_tests if "name" in item.callspec.params}
     limits = tiny_limits() if request.param == "awkward_fleet" else nullcontext()
     with limits, ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in sorted(selected)}
@@ -36,5 +46,8 @@ def comparisons(request, spark) -> dict[str, Future]:
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_equals_its_definition(comparisons, name):
-    plan = comparisons[name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not UNWANTED.search(comparisons[name].result())
+
+
+def test_the_steps_before_the_last_are_as_sound(comparisons, written_plans):
+    assert not [plan for plan in written_plans if UNWANTED.search(plan)]
