@@ -1,8 +1,9 @@
 """Turn texts into token ids with a ready-made model of the ``tokenizers`` library."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,17 +20,21 @@ from fleetvitals.llm.tasks import Batches, small_batches
 # A binary column of ids holds them in this type.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 500
-_PROBE = "It's  a test,\tof 12 words:\n\nnaïve ΟΔΟΣ  東京 end."
+_TEXT_BYTES_PER_STEP = 4 << 20
+_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_ENDINGS = 1024
+
+# The Latin, Greek and Cyrillic letters end here.
+_ALPHABETS_END = 0x530
+_PROBE = "It's  a TEST,\tof 12 words:\n\nnaïve ΟΔΟΣ  Жук東京 utf8 e-mail_to@Example.org... (end)."
 
 
 @dataclass(frozen=True)
 class TokenModel:
     """A tokenizer's JSON definition, and the id that ends each document.
 
-    ``word_by_word`` says that the tokenizer drops white space and never looks across it. Each worker then
-    encodes a word once and remembers its ids, which gives the same result several times faster.
+    ``word_by_word`` says that the tokenizer drops white space and encodes each run of letters by itself. Each
+    worker then encodes a word once and remembers its ids, which gives the same result several times faster.
     """
 
     definition: str = field(repr=False)
@@ -41,10 +46,9 @@ class TokenModel:
         """Read a definition on this machine. It travels with the tasks, so executors need no copy of the file."""
         definition = Path(path).read_text(encoding="utf-8")
         if word_by_word:
-            tokenizer = Tokenizer.from_str(definition)
-            apart = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-            if apart.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-                raise ValueError(f"White space matters to {path}, so it cannot encode word by word.")
+            tokenizer = _loaded(definition)
+            if next(_WordEncoder(tokenizer)(pa.array([_PROBE]))).tolist() != _plain_ids(tokenizer, _PROBE):
+                raise ValueError(f"White space matters to {path}, or letters join what follows them.")
         return cls(definition, end_id, word_by_word)
 
 
@@ -55,49 +59,83 @@ def encodable(docs: DataFrame) -> DataFrame:
 
 def encoded(batches: Batches, model: TokenModel) -> Iterator[tuple[int | None, np.ndarray]]:
     """Within a task, each document's id and its token ids. No special token is added but the end id."""
-    for batch in small_batches(batches, "text"):
-        yield from zip(batch["doc_id"].to_pylist(), _encoder(model).encode(batch["text"]), strict=True)
-
-
-class _Encoder:
-    def __init__(self, model: TokenModel):
-        self._tokenizer = Tokenizer.from_str(model.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_by_word = model.word_by_word
-        self._end = np.array([model.end_id], ID_TYPE)
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for ids in self._by_words(texts) if self._word_by_word else self._as_wholes(texts):
-            yield np.concatenate([ids, self._end])
-
-    def _as_wholes(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for text in texts.to_pylist():
-            yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.large_string())), len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, split.flatten()]))
-        calls = range(n_known, len(numbered.dictionary), _WORDS_PER_CALL)
-        new_ids = (self._ids_of(numbered.dictionary.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls)
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays([self._word_ids, *new_ids])
-        in_order = self._word_ids.take(numbered.indices[n_known:])
+    end = np.array([model.end_id], ID_TYPE)
+    for batch in small_batches(batches, "text", _TEXT_BYTES_PER_STEP):
+        for key, ids in zip(batch["doc_id"].to_pylist(), _encoder(model)(batch["text"]), strict=True):
+            yield key, np.concatenate([ids, end])
+    pa.default_memory_pool().release_unused()
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: TokenModel):
+    """The worker's function from an array of texts to their ids. It lasts from task to task."""
+    tokenizer = _loaded(model.definition)
+    if model.word_by_word:
+        return _WordEncoder(tokenizer)
+    return lambda texts: (np.array(_plain_ids(tokenizer, text), ID_TYPE) for text in texts.to_pylist())
+
+
+def _loaded(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _plain_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """By code point, what the tokenizer hands to its model for each letter that stays within its word."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        word = tokenizer.normalizer.normalize_str(f"a{letter}a") if tokenizer.normalizer else f"a{letter}a"
+        units = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else [(word, None)]
+        if len(units) == 1:
+            spellings[ord(letter)] = units[0][0][1:-1]
+    return spellings
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and remembers a bounded number of words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model, self._spellings = tokenizer.model, _letter_spellings(tokenizer)
+        self._stem = re.compile(rf"[{''.join(map(chr, self._spellings))}]++(?![^\x00-\x7f])|")
+        self._ending_ids = lru_cache(_REMEMBERED_ENDINGS)(partial(_plain_ids, tokenizer))
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        numbered = pc.dictionary_encode(split.flatten())
+        places = self._places_of(numbered.dictionary)
+        in_order = self._word_ids.take(places).take(numbered.indices)
         self._forget_rare_words()
         ids, text_ends = in_order.values.to_numpy(), in_order.offsets.to_numpy()[split.offsets.to_numpy()]
-        return [ids[start:stop] for start, stop in pairwise(text_ends)]
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        return (ids[start:stop] for start, stop in pairwise(text_ends))
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered, once the new ones have been encoded and added."""
+        # Looking up the remembered words among the batch's needs a hash table only of the latter, which are fewer.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array(map(self._ids_of, new.to_numpy(zero_copy_only=False)), self._word_ids.type)
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, new_ids])
+        return places
+
+    def _ids_of(self, word: str) -> list[int]:
+        """Normalizing and splitting cost more than the model does, so a word's leading letters go straight to it."""
+        stem = self._stem.match(word)[0]
+        tokens = self._model.tokenize(stem.translate(self._spellings)) if stem else []
+        return [token.id for token in tokens] + self._ending_ids(word[len(stem) :])
 
     def _forget_rare_words(self) -> None:
         """Frequent words are met early, so the later half is the one to drop."""
+        self._ending_ids.cache_clear()
         while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-
-
-_encoder = lru_cache(maxsize=1)(_Encoder)
