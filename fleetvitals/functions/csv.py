@@ -8,9 +8,11 @@ A field that begins with a quote runs to its closing quote, and ``""`` inside it
 quotes and backslashes are ordinary. LF, CRLF and CR end a record, and blank lines are no records.
 """
 
+import codecs
 import csv
 import io
 import sys
+from collections.abc import Iterator
 from itertools import chain, count
 
 import pyarrow as pa
@@ -59,14 +61,14 @@ def _call_once(function, result_type: pa.DataType, *arguments: Column) -> Column
 
 
 def _check_batch(files: pa.Array) -> pa.Array:
-    return pa.array([_parse(content)[0] for content in files.to_pylist()], _VERDICT)
+    return pa.array([_parse(content.as_py(), keep_records=False)[0] for content in files], _VERDICT)
 
 
 def _read_batch(files: pa.Array, *columns: pa.Array) -> pa.Array:
     verdicts, fields, record_ends, file_ends = [], [], [0], [0]
     wanted_names = columns[0].to_numpy(zero_copy_only=False) if columns else [None] * len(files)
-    for content, wanted in zip(files.to_pylist(), wanted_names, strict=True):
-        verdict, records = _parse(content)
+    for content, wanted in zip(files, wanted_names, strict=True):
+        verdict, records = _parse(content.as_py())
         verdicts.append(verdict)
         file_ends.append(file_ends[-1] + len(records))
         if records:
@@ -79,30 +81,46 @@ def _read_batch(files: pa.Array, *columns: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*pa.array(verdicts, _VERDICT).flatten(), nested], fields=list(_CONTENT))
 
 
-def _parse(content: bytes | None) -> tuple[dict, list[list[str]]]:
+def _parse(content: bytes | None, keep_records: bool = True) -> tuple[dict, list[list[str]]]:
     def unreadable(reason: str, first_bad_record: int | None = None):
         return {"reason": reason, "first_bad_record": first_bad_record, "n_rows": 0}, []
 
+    records, kept, n_rows, first_long = _records(content or b""), [], 0, None
     try:
-        text = (content or b"").decode().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        header = next(records, None)
+        for n_rows, fields in enumerate(records, start=1):
+            if len(fields) > len(header):
+                first_long = first_long or n_rows
+            if keep_records and not first_long:
+                kept.append(fields)
     except UnicodeDecodeError:
         return unreadable("encoding")
-    # The added empty line comes back as an empty record, unless a quote is still open and swallows it.
-    lines = [*io.StringIO(text, newline=""), "\n"]
-    csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(lines)
-    records = []
-    for fields in reader:
-        if len(fields) > 1 or lines[reader.line_num - 1].strip(" \t\r\n"):
-            records.append(fields)
-    if fields:
+    except EOFError:
         return unreadable("open_quote")
-    if not records:
+    if header is None:
         return unreadable("empty")
-    width = len(records[0])
-    if max(map(len, records)) > width:
-        return unreadable("long_record", next(number for number, fields in enumerate(records) if len(fields) > width))
-    return {"header": _column_names(records[0]), "n_rows": len(records) - 1}, records[1:]
+    if first_long:
+        return unreadable("long_record", first_long)
+    return {"header": _column_names(header), "n_rows": n_rows}, kept
+
+
+def _records(content: bytes) -> Iterator[list[str]]:
+    """A file's records, decoded as they are read. Raises ``EOFError`` if it ends inside quotes."""
+    line = ""
+
+    def lines() -> Iterator[str]:
+        nonlocal line
+        text = io.TextIOWrapper(io.BytesIO(content.removeprefix(codecs.BOM_UTF8)), "utf-8", newline="")
+        # The added empty line comes back as an empty record, unless a quote is still open and swallows it.
+        for line in chain(text, "\n"):
+            yield line
+
+    csv.field_size_limit(sys.maxsize)
+    for fields in csv.reader(lines()):
+        if len(fields) > 1 or line.strip(" \t\r\n"):
+            yield fields
+    if fields:
+        raise EOFError
 
 
 def _column_names(fields: list[str]) -> list[str]:

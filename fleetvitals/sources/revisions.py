@@ -1,7 +1,7 @@
 """Parquet tables that grow by many small, consecutively numbered revisions, such as the batches of a stream.
 
-Revision n writes the folder ``written=<n>`` and counts only once it is marked complete. A stopped job therefore
-leaves the table as it was, and its rerun writes the same revision again, so nothing is lost or repeated.
+Every attempt at a revision writes a new folder, which counts only once the revision is marked complete. A stopped job
+therefore leaves the table as it was, and its rerun writes the same revision again, so nothing is lost or repeated.
 
 Small folders are compacted the way digits carry: a revision that would be the ``FAN_IN``-th part of one tier takes
 over the rows of the others and moves up a tier. The parts that a reader opens, and the times that a row is
@@ -10,6 +10,7 @@ expired.
 """
 
 import json
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -25,8 +26,8 @@ FAN_IN = 8
 # Partitions are listed in the mark, so their number is checked. This is over 270 years of days.
 MAX_PARTITIONS = 100_000
 
-# Per partition, the revisions that hold its rows, oldest first, each with its tier.
-Parts = dict[str, list[tuple[int, int]]]
+# Per partition, the folders that hold its rows, oldest first, each with its tier.
+Parts = dict[str, list[tuple[str, int]]]
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class RevisionLog:
 
     def is_complete(self, revision: int) -> bool:
         """Whether this revision has been stored."""
-        return exists(self.spark, f"{self._folder(revision)}/_COMPLETE")
+        return exists(self.spark, f"{self.path}/_marks/{revision}.complete")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of these partitions, or of all, each with the ``revision`` that brought it."""
@@ -73,13 +74,13 @@ class RevisionLog:
         """Add ``rows`` as this revision, unless it is complete already. Pass their ``partitions`` if they are known."""
         if self.is_complete(revision):
             return
-        parts, taken_over = self._parts(revision - 1), []
+        written, parts, taken_over = f"{revision}_{uuid.uuid4().hex[:8]}", self._parts(revision - 1), []
         for name in self.partitions_of(rows) if partitions is None else partitions:
             own, tier = parts.setdefault(name, []), 0
             while [earlier_tier for _, earlier_tier in own].count(tier) == FAN_IN - 1:
                 taken_over += [self._folder(own.pop()[0], name) for _ in range(FAN_IN - 1)]
                 tier += 1
-            own.append((revision, tier))
+            own.append((written, tier))
 
         rows, by = rows.withColumn("revision", F.lit(revision).cast("long")), list(filter(None, [self.partition_by]))
         if taken_over:
@@ -87,17 +88,16 @@ class RevisionLog:
             rows = rows.unionByName(self.condense(earlier) if self.condense else earlier)
         if taken_over or by:
             rows = rows.hint("rebalance", *by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*by).parquet(self._folder(revision))
+        rows.write.partitionBy(*by).parquet(self._folder(written))
         self.mark_complete(revision, parts)
 
     def mark_complete(self, revision: int, parts: Parts) -> None:
         """Make a written revision visible."""
-        write_file(self.spark, f"{self._folder(revision)}/_PARTS", json.dumps(parts).encode())
-        touch(self.spark, f"{self._folder(revision)}/_COMPLETE")
+        write_file(self.spark, f"{self.path}/_marks/{revision}.json", json.dumps(parts).encode())
+        touch(self.spark, f"{self.path}/_marks/{revision}.complete")
 
     def _parts(self, revision: int) -> Parts:
-        return json.loads(read_file(self.spark, f"{self._folder(revision)}/_PARTS")) if revision >= 0 else {}
+        return json.loads(read_file(self.spark, f"{self.path}/_marks/{revision}.json")) if revision >= 0 else {}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, revision bigint"
@@ -105,8 +105,8 @@ class RevisionLog:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("written")
 
-    def _folder(self, revision: int, partition: str = "") -> str:
-        return f"{self.path}/written={revision}" + (f"/{self.partition_by}={partition}" if partition else "")
+    def _folder(self, written: str, partition: str = "") -> str:
+        return f"{self.path}/written={written}" + (f"/{self.partition_by}={partition}" if partition else "")
 
 
 class KeyedTable:

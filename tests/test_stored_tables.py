@@ -21,7 +21,7 @@ def test_a_keyed_table_replaces_whole_keys_and_is_compacted(spark, tmp_path, mon
         table.upsert(revision, spark.createDataFrame(rows, schema))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_rows(table.read(), expected)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"written=3", "written=4"}
+    assert {path.split("/")[-2].split("_")[0] for path in table.read().inputFiles()} == {"written=3", "written=4"}
 
 
 def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):

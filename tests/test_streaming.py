@@ -92,7 +92,7 @@ def test_batches_open_and_compact_only_the_readings_of_their_own_days(spark, mak
     job = job_class(spark, str(tmp_path))
     for batch_id, minutes in enumerate([range(-5000, -4995), [0], [1], [2], [3, 4]]):
         job.store(job.prepare(make.table("cpu_samples", samples(*((minute, 90) for minute in minutes)))), batch_id)
-        make_unreadable((tmp_path / "readings/written=0").rglob("*.parquet"))
+        make_unreadable(tmp_path.glob("readings/written=0_*/*/*.parquet"))
     assert_rows(job.result().select("n_readings", "mean_cpu"), [(5, 90.0), (5, 90.0)])
     assert len(job._readings.read([str(NOON.date())]).inputFiles()) == 1
 
