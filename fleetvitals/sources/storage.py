@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,23 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def stage_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with own_scratch(spark):
+        return write_table(compute(), folder)
+
+
+def keeps_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many rounds, whose first argument is a DataFrame, with ``stage_result``."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        return stage_result(rows.sparkSession, job.__name__, partial(job, rows, *arguments, **options))
+
+    return run
+
+
 def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """Make a new folder below the shared checkpoint folder.
 

@@ -13,7 +13,7 @@ from fleetvitals.operators.components import connected_components
 from fleetvitals.operators.graph import Graph, nearest_goal, page_rank
 from fleetvitals.operators.lookups import lookup, with_group_totals
 from fleetvitals.operators.sheets import headers, named_columns_of_sheets, sheets_named
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import keeps_only_its_result, stage
 
 _CONNECTIONS = "Connection Counts by IP Address"
 _VERSION = "Version Info"
@@ -25,6 +25,7 @@ _COLUMNS = {
 }
 
 
+@keeps_only_its_result
 def client_groups(sheet_rows: DataFrame) -> DataFrame:
     """Each workbook's group: all workbooks joined to it by chains of shared clients.
 
@@ -47,6 +48,7 @@ def client_groups(sheet_rows: DataFrame) -> DataFrame:
     return groups.drop("n_first_uses")
 
 
+@keeps_only_its_result
 def exposed_to_full_disks(sheet_rows: DataFrame, min_free_percent: float = 10) -> DataFrame:
     """The workbooks with a volume below ``min_free_percent``, and all that depend on one, however indirectly."""
     facts = _facts(sheet_rows, _CONNECTIONS, _VERSION, _VOLUMES)
@@ -54,6 +56,7 @@ def exposed_to_full_disks(sheet_rows: DataFrame, min_free_percent: float = 10) -
     return nearest_goal(_dependency_graph(facts), at_risk).toDF("workbook_id", "hops", "source_id")
 
 
+@keeps_only_its_result
 def criticality(sheet_rows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each workbook's number of direct dependents and its PageRank along dependencies."""
     nodes = sheet_rows.select(F.col("workbook_id").alias("node"))
