@@ -7,6 +7,7 @@ of ``docs`` unchanged, with whatever other columns they have, and every stage tu
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fleetvitals.llm.mixing import cyclic_weights, mix_documents
 from fleetvitals.llm.packing import pack_documents
 from fleetvitals.llm.simhash import drop_near_copies
 from fleetvitals.session import job_session
-from fleetvitals.sources.storage import own_scratch, scratch_folder, write_table
+from fleetvitals.sources.storage import stage_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. Each one's result is stored and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        result_folder = scratch_folder(spark, name)
-        with own_scratch(spark):
-            docs = write_table(apply(spark, docs, sf_dir), result_folder)
+        docs = stage_result(spark, name, partial(apply, spark, docs, sf_dir))
     return docs
 
 
