@@ -1,12 +1,14 @@
 """Pack tokenized documents into as few training sequences as possible, cutting only those that cannot fit one.
 
 Pieces are dealt to tasks by hash, so every task sees the corpus's own mix of lengths whatever the order of the
-input. A task packs them one bounded pool at a time (see ``bin_search``).
+input, and the repeats of a document seldom meet. A task packs one bounded pool at a time (see ``bin_search``).
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,8 @@ from fleetvitals.llm.bin_search import best_fit, improved
 from fleetvitals.llm.tasks import Batches, map_batches, map_rows, shuffle_width, task_number
 from fleetvitals.llm.tokens import TokenModel, encodable, encoded
 
-_PIECES = pa.schema(
-    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
-)
+_PLACE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
+_PIECES = pa.schema({**_PLACE, "ids": pa.binary(), "repeat": pa.int64()})
 _SEQUENCES_PER_TASK = 1 << 32
 _PIECES_PER_BATCH = 1000
 
@@ -44,9 +45,9 @@ def pack_documents(
     """
     carry = {"ids": F.col("ids")} if carry is None else carry
     pieces = _cut_pieces(docs, model, capacity).select(
-        *_PIECES.names[:-1],
+        *_PLACE,
         *(value.alias(name) for name, value in carry.items()),
-        F.xxhash64("doc_id", "piece", "ids").alias("_draw"),
+        F.xxhash64("doc_id", "piece", "ids", "repeat").alias("_draw"),
     )
     # A text has hardly more tokens than bytes.
     most_pieces = docs.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / capacity).first()[0]
@@ -74,13 +75,17 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(docs: DataFrame, model: TokenModel, capacity: int) -> DataFrame:
-    def cut(batches: Batches) -> Iterator[dict]:
-        for doc_id, ids in encoded(batches, model):
-            for piece, start in enumerate(range(0, len(ids), capacity)):
-                part = ids[start : start + capacity]
-                yield {"doc_id": doc_id, "piece": piece, "start": start, "length": len(part), "ids": part.tobytes()}
+    """The pieces. Each task numbers its rows of one id, in an order that a retry meets again, to deal them apart."""
 
-    return map_rows(encodable(docs), cut, _PIECES)
+    def cut(batches: Batches) -> Iterator[dict]:
+        for _, rows_of_id in groupby(encoded(batches, model), itemgetter(0)):
+            for repeat, (doc_id, ids) in enumerate(rows_of_id):
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    part = ids[start : start + capacity]
+                    place = {"doc_id": doc_id, "piece": piece, "start": start, "length": len(part)}
+                    yield {**place, "ids": part.tobytes(), "repeat": repeat}
+
+    return map_rows(encodable(docs).sortWithinPartitions("doc_id", "text"), cut, _PIECES)
 
 
 def _pack_pools(batches: Batches, capacity: int, pool_size: int) -> Batches:

@@ -74,8 +74,10 @@ def write_tokens(
         if first := next(documents, None):
             yield _write_shard(shared, task_number(), chain([first], documents), id_type, dictionary)
 
-    order = ["doc_id", F.xxhash64("text")]
-    shards = map_rows(texts.repartitionByRange(*order).sortWithinPartitions(*order), write_shard, _SHARDS)
+    # The input split comes last in the order, so that even one much-repeated row can fill several shards.
+    order = ["doc_id", F.xxhash64("text"), "split"]
+    ranges = texts.withColumn("split", F.spark_partition_id()).repartitionByRange(*order)
+    shards = map_rows(ranges.sortWithinPartitions(*order), write_shard, _SHARDS)
     tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("first_token", tokens_before).write.parquet(f"{folder}/shards")
     return TokenStore(docs.sparkSession, folder)

@@ -40,8 +40,8 @@ SPAM_AND_ADULT = Vocabulary(
         {"camgirl", "camgirls", "cialis", "hentai", "keygen", "levitra", "porn", "porno", "viagra", "warez", "xxx"}
     ),
     soft={
-        **dict.fromkeys(["bets", "betting", "casino", "casinos", "erotic", "escort", "escorts", "jackpot", "nude"], 1.5),
-        **dict.fromkeys(["nudes", "payday", "pills", "poker", "roulette", "sexy", "slots", "torrent"], 1.5),
+        **dict.fromkeys(["bets", "betting", "casino", "casinos", "erotic", "escort", "escorts", "jackpot"], 1.5),
+        **dict.fromkeys(["nude", "nudes", "payday", "pills", "poker", "roulette", "sexy", "slots", "torrent"], 1.5),
         **dict.fromkeys(["adult", "bet", "bonus", "cams", "crack", "dating", "loan", "loans"], 1.0),
         **dict.fromkeys(["lottery", "pharmacy", "replica", "sex", "spins", "webcam"], 1.0),
         **dict.fromkeys(["buy", "cash", "cheap", "discount", "free", "girls", "hot", "online", "win"], 0.5),

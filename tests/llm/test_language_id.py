@@ -31,7 +31,8 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
 
 
 def test_held_out_documents_of_the_sample_get_their_language(spark, sample_corpus):
-    rows = document_languages(spark, sample_corpus).join(read_corpus(spark, sample_corpus, "documents"), "doc_id").collect()
+    docs = read_corpus(spark, sample_corpus, "documents")
+    rows = document_languages(spark, sample_corpus).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.99
 

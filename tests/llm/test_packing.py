@@ -7,6 +7,7 @@ from itertools import accumulate, chain, combinations, groupby, permutations
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetvitals.llm.bin_search import best_fit, improved
 from fleetvitals.llm.corpus import read_corpus
@@ -70,6 +71,12 @@ def test_many_pools_and_tasks_waste_little_and_reruns_agree(spark, token_model):
     assert_rows(pack_documents(docs.repartition(2), token_model, capacity=256, pool_size=100), rows)
 
 
+def test_a_much_repeated_row_is_dealt_to_all_tasks(spark, token_model):
+    packed = pack_documents(documents(spark, [(1, "again")] * 900), token_model, pool_size=100)
+    sizes = [size for _, size in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) < 400
+
+
 def test_only_documents_beyond_the_capacity_are_cut(spark, token_model):
     packed = pack_documents(documents(spark, [(size, "a " * (size - 1)) for size in (8, 9, 16)]), token_model, 8)
     assert_rows(packed.select("doc_id", "start", "length"), [(8, 0, 8), (9, 0, 8), (9, 8, 1), (16, 0, 8), (16, 8, 8)])

@@ -63,7 +63,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         "pwd=h4x! and pass=w0rd": [],
         "user=ann at https://db.example": [],
         "Server=db.example;User Id=ann;Pwd=h4x!;": [("host", "db.example"), ("login", "ann"), ("password", "h4x!")],
-        "pg://ann:pw@db.example:5432/x": [("url_login", "ann"), ("url_password", "pw"), ("url_host", "db.example:5432")],
+        "pg://ann:pw@db.example:54/x": [("url_login", "ann"), ("url_password", "pw"), ("url_host", "db.example:54")],
         "login: ann\npassword: longenough": [("login", "ann"), ("assign", "longenough")],
         "user=ann\n \npwd=h4x!": [],
         "[one]\nuser=ann\n[two]\npwd=h4x!\nuid=bob": [("password", "h4x!"), ("login", "bob")],

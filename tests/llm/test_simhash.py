@@ -38,8 +38,9 @@ def components(codes: np.ndarray, max_distance: int = 3) -> list[np.ndarray]:
 def crowd_chain_and_strangers(size: int) -> np.ndarray:
     rng = random.Random(size)
     centre, link = rng.getrandbits(64), rng.getrandbits(64)
-    crowd = {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))) for _ in range(size)}
-    chain = {(link := link ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([3, 3, 4])))) for _ in range(size)}
+    bits = [1 << place for place in range(64)]
+    crowd = {centre ^ sum(rng.sample(bits, rng.randint(1, 5))) for _ in range(size)}
+    chain = {(link := link ^ sum(rng.sample(bits, rng.choice([3, 3, 4])))) for _ in range(size)}
     return np.array([*crowd, *chain, *(rng.getrandbits(64) for _ in range(size))], np.uint64)
 
 

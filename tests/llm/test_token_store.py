@@ -21,7 +21,9 @@ from fleetvitals.llm.tokens import ID_TYPE, TokenModel, encoded
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
-TEXTS = st.lists(st.text(st.sampled_from(" \t\n'sΣ\u0301\u00a0e1!") | st.characters(codec="utf-8")), min_size=1)
+TRICKY = st.sampled_from([*" \t\n'sSΣİ\u0301\u00a0e1!", "'ll", "<|endoftext|>"])
+CHARACTERS = TRICKY | st.characters(max_codepoint=0x5FF) | st.characters(codec="utf-8")
+TEXTS = st.lists(st.lists(CHARACTERS).map("".join), min_size=1)
 
 
 @settings(database=None, deadline=None)
@@ -32,6 +34,12 @@ def test_remembering_words_changes_no_id_even_while_forgetting(token_model, plai
         assert [tuple(ids) for _, ids in encoded(iter([batch]), token_model)] == list(map(plain_ids, texts))
 
 
+def test_every_letter_with_a_shortcut_is_encoded_as_the_tokenizer_does(token_model, plain_ids):
+    text = " ".join(f"{it} a{it} {it}a, {it}{it}'s" for it in map(chr, range(0x600)))
+    ((_, ids),) = encoded(iter([pa.record_batch({"doc_id": [1], "text": [text]})]), token_model)
+    assert tuple(ids) == plain_ids(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts_and_wide_ids_fit(spark, tmp_path):
     path, text = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "Two  spaces\nand a line"
     with pytest.raises(ValueError, match="White space matters"):
@@ -72,9 +80,10 @@ def test_a_folder_with_other_files_is_left_alone(tmp_path, no_documents, token_m
         write_tokens(no_documents, str(tmp_path), token_model)
 
 
-def test_a_corpus_of_one_repeated_text(spark, tmp_path, token_model, plain_ids):
-    store = write_tokens(documents(spark, [(number, "a " * 9) for number in range(900)]), str(tmp_path), token_model)
-    assert tuple(store.ids_of(899)) == plain_ids("a " * 9)
+def test_a_corpus_of_one_repeated_row_fills_several_shards(spark, tmp_path, token_model, plain_ids, as_if_large):
+    store = write_tokens(documents(spark, [(7, "a " * 9)] * 900), str(tmp_path), token_model)
+    assert tuple(store.ids_of(7)) == plain_ids("a " * 9) and store.shards().count() > 1
+    assert_rows(store.documents().select("start"), [(10 * number,) for number in range(900)])
 
 
 def test_odd_rows(odd_documents, tmp_path, token_model, plain_ids):

@@ -33,7 +33,8 @@ def test_the_longest_fitting_site_rule_decides(spark):
 
 
 def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
-    rules = [SiteRule("b", "/xy", False), SiteRule("a.b", "/", True), SiteRule("c", "/", True), SiteRule("c", "/", False)]
+    rules = [SiteRule("b", "/xy", False), SiteRule("a.b", "/", True)]
+    rules += [SiteRule("c", "/", True), SiteRule("c", "/", False)]
     judged = judge_urls(pages_at(spark, ["s://a.b/xy", "s://c/"]), rules)
     assert_rows(judged.select("rule", "verdict"), [("a.b/", "allow"), ("c/", "block")])
 
