@@ -17,6 +17,7 @@ RATIOS = {
     "capital_share": ("n_capitals", "word_chars"),
     "non_letter_share": ("n_non_letters", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
+    "doubled_share": ("n_doubled_words", "n_words"),
     "repeat_share": ("n_repeat_words", "n_words"),
 }
 
@@ -28,6 +29,7 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     n_symbols                  characters among ``#*$%&|<>``
     n_capitals, n_non_letters  upper-case letters; characters of words that are neither letters nor accents
     n_lines, n_dup_lines       lines with a word; those of them that equal an earlier line
+    n_doubled_words            words that equal the one before them
     n_repeat_words             words in a window of ``REPEAT_WINDOW`` words that occurs more than once
     """
     text, all_words, lines = F.col("_text"), F.col("_words"), F.col("_lines")
@@ -42,6 +44,7 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_doubled_words": F.size(F.filter(all_words, lambda word, at: word == F.get(all_words, at - 1))),
         "n_repeat_words": _repeat_words(all_words),
     }
     counted = compute_once(split, **{name: count.cast("long") for name, count in counts.items()})

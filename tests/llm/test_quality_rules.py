@@ -92,6 +92,18 @@ def test_the_lowest_label_counts_and_the_examples_are_bounded(spark):
     assert learn_quality_rules(docs, labels, max_examples=2).rules == ()
 
 
+def test_each_kind_of_junk_gets_its_own_rule(spark):
+    def stuttered(text: str) -> str:
+        return re.sub(WORD, r"\g<0> \g<0> \g<0>", text)
+
+    spoilers = [str, str, str.upper, stuttered]
+    docs = documents(spark, [(n, spoilers[n % 4](prose(n, 30 + n % 70).replace("\n", " "))) for n in range(200)])
+    labels = spark.createDataFrame([(n, int(n % 4 < 2)) for n in range(120)], LABELS)
+    rules = learn_quality_rules(docs, labels)
+    assert {test.feature for (test,) in rules.rules} == {"capital_share", "doubled_share"}
+    assert_rows(judge_quality(docs, rules).select("doc_id", "kept"), [(n, n % 4 < 2) for n in range(200)])
+
+
 def test_odd_rows(spark, odd_documents):
     labels = spark.createDataFrame([(1, 1), (1, 1), (None, 0), (3, 0), (6, None), (99, 0)], LABELS)
     judged = judge_quality(odd_documents, learn_quality_rules(odd_documents, labels))
