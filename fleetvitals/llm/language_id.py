@@ -89,15 +89,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return _with_guesses(docs, doc_id(), model).select("doc_id", "guess.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.05) -> DataFrame:
-    """The rows, unchanged, whose score in ``identify_languages`` is above ``min_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.05, min_chars: int = 50) -> DataFrame:
+    """The rows, unchanged, but for those that ``identify_languages`` calls ``und`` or scores ``min_score`` at most.
 
     Unrelated vectors have a cosine around 0, give or take ``dimensions ** -0.5``, and the default rejects little more
-    than those. A model without languages has nothing to go by, so it rejects only the texts without a letter.
+    than those. A word or two of any language can score that low, so a text under ``min_chars`` is not held to it.
+    A model without languages has nothing to go by, and rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _with_guesses(docs, whole_row(), model).where(F.col("guess.score") > min_score).select("row.*")
+    is_plausible = (F.col("guess.score") > min_score) | (F.length("row.text") < min_chars)
+    guessed = _with_guesses(docs, whole_row(), model)
+    return guessed.where((F.col("guess.lang_pred") != UNDETERMINED) & is_plausible).select("row.*")
 
 
 def trigrams(text: str) -> np.ndarray:

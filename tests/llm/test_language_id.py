@@ -37,13 +37,14 @@ def test_held_out_documents_of_the_sample_get_their_language(spark, sample_corpu
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.99
 
 
-def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark):
+def test_the_whole_text_decides_and_unknown_scripts_are_rejected_unless_too_short_to_tell(spark):
     model = learn_languages(documents(spark, LESSONS))
     assert (learn_languages(documents(spark, LESSONS[::-1]).coalesce(1)).prototypes == model.prototypes).all()
     mostly_german = f"{prose(50, 3000)} {prose(51, 20_000, 'de')}"
-    docs = documents(spark, [(1, mostly_german, "en"), (2, prose(52, 6, "el").upper(), "en"), (3, "これは日本語の文です")])
+    unknown = [(3, "これは日本語の文です" * 5), (4, "日本語")]
+    docs = documents(spark, [(1, mostly_german, "en"), (2, prose(52, 6, "el").upper(), "en"), *unknown])
     assert_rows(identify_languages(docs.limit(2), model).drop("score"), [(1, "de"), (2, "el")])
-    assert_rows(keep_identified(docs, model).select("doc_id"), [(1,), (2,)])
+    assert_rows(keep_identified(docs, model).select("doc_id"), [(1,), (2,), (4,)])
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -64,8 +65,8 @@ def test_odd_rows(odd_documents):
     assert model.languages == ("de", "el", "en") and len(guesses) == len(ODD_DOCUMENTS)
     undetermined = [(doc_id, "und", 0.0) for doc_id in (None, 3, 4, 5, 7)]
     assert Counter(tuple(row) for row in guesses if row.lang_pred == "und") == Counter(undetermined)
-    kept = Counter(passed_through(keep_identified(odd_documents, model, min_score=0.3)))
-    assert kept == Counter(ODD_DOCUMENTS[place] for place in (0, 1, 2, 3, 4, 5, 10, 12))
+    kept = Counter(passed_through(keep_identified(odd_documents, model)))
+    assert kept == Counter(ODD_DOCUMENTS[place] for place in (0, 1, 2, 3, 4, 5, 10, 12, 13, 14))
 
 
 def test_no_rows(no_documents):
