@@ -7,7 +7,7 @@ All datasets share three Parquet tables, because a folder per instance would mea
     files/     the manifest: each export's version, header, column profiles and place in its section
     sections/  each section's counts, column order and column types
 
-The last two are ordered by a bucket of the instance, so reading some instances skips the data of most others.
+The last two are clustered by a bucket of the instance, so reading some instances skips the data of most others.
 A consolidation replaces all datasets. A refresh stores the changed files, and describes their instances anew.
 """
 
@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.arrays import index_of, literal_array, string_array
 from fleetvitals.ingest.catalog import describe_sections
 from fleetvitals.ingest.exports import FILE, SECTION, bucket_of_section, section_bucket
 from fleetvitals.ingest.merge import DELETED, in_sheet_order, merged_rows, place_files
@@ -93,13 +94,12 @@ class DatasetStore:
             return merged_rows(contents, files, sections)
 
         def within_limit(position: Column) -> Column:
-            capped = {name: limit for name, limit in limits.items() if limit is not None}
-            fits = (F.when(F.col("section") == name, position <= limit) for name, limit in capped.items())
-            return F.coalesce(*fits, F.lit(True))
+            return F.coalesce(position <= limit, F.lit(True))
 
+        limit = F.get(literal_array(limits.values(), "bigint"), index_of(string_array(limits), F.col("section")))
         is_wanted = F.col("section").isin(list(limits))
         contents = contents.where(is_wanted & F.col("section_bucket").isin(list(map(bucket_of_section, limits))))
-        contents = contents.withColumn("records", F.filter("records", lambda _, index: within_limit(index + 1)))
+        contents = contents.withColumn("records", F.slice("records", 1, F.least(limit, "n_rows").cast("int")))
         files = files.where(is_wanted & within_limit(F.col("rows_before") + 1))
         return merged_rows(contents, files, sections.where(is_wanted)).where(within_limit(F.col("row_pos")))
 
@@ -170,4 +170,5 @@ def _instance_bucket() -> Column:
 
 
 def _by_instance(rows: DataFrame, then_by: str) -> DataFrame:
-    return rows.withColumn("instance_bucket", _instance_bucket()).orderBy("instance_bucket", "instance_name", then_by)
+    clustered = rows.withColumn("instance_bucket", _instance_bucket()).hint("rebalance", "instance_bucket")
+    return clustered.sortWithinPartitions("instance_bucket", "instance_name", then_by)
