@@ -3,7 +3,7 @@
 All datasets share three Parquet tables, because a folder per instance would mean millions of tiny files:
 
     contents/  each export as it was parsed: its verdict and its records, or its bytes if it was set aside;
-               partitioned by a bucket of the section, so reading a section opens no other partition
+               partitioned by a bucket of the section, so reading a section lists no other partition
     files/     the manifest: each export's version, header, column profiles and place in its section
     sections/  each section's counts, column order and column types
 
@@ -11,7 +11,7 @@ The last two are clustered by a bucket of the instance, so reading some instance
 A consolidation replaces all datasets. A refresh stores the changed files, and describes their instances anew.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +89,7 @@ class DatasetStore:
 
         ``limits`` names the sections to read, by default all, each with the number of its leading rows or None.
         """
-        contents, files, sections = self._contents().where("n_rows > 0"), self.files(), self.sections()
+        contents, files, sections = self._contents(limits).where("n_rows > 0"), self.files(), self.sections()
         if limits is None:
             return merged_rows(contents, files, sections)
 
@@ -98,8 +98,8 @@ class DatasetStore:
 
         limit = F.get(literal_array(limits.values(), "bigint"), index_of(string_array(limits), F.col("section")))
         is_wanted = F.col("section").isin(list(limits))
-        contents = contents.where(is_wanted & F.col("section_bucket").isin(list(map(bucket_of_section, limits))))
-        contents = contents.withColumn("records", F.slice("records", 1, F.least(limit, "n_rows").cast("int")))
+        leading_records = F.slice("records", 1, F.least(limit, "n_rows").cast("int"))
+        contents = contents.where(is_wanted).withColumn("records", leading_records)
         files = files.where(is_wanted & within_limit(F.col("rows_before") + 1))
         return merged_rows(contents, files, sections.where(is_wanted)).where(within_limit(F.col("row_pos")))
 
@@ -151,8 +151,10 @@ class DatasetStore:
     def _output(self) -> JobOutput:
         return JobOutput(self.spark, self.folder, "consolidation", _SCHEMAS)
 
-    def _contents(self) -> DataFrame:
-        contents = self._output.read("contents", self._output.revisions(), _SCHEMAS["contents"])
+    def _contents(self, sections: Collection[str] | None = None) -> DataFrame:
+        """The parsed exports in all partitions, or in those that can hold ``sections``."""
+        partitions = None if sections is None else {f"section_bucket={bucket_of_section(name)}" for name in sections}
+        contents = self._output.read("contents", self._output.revisions(), _SCHEMAS["contents"], partitions)
         return contents.withColumnRenamed("revision", "stored_in")
 
     def _current(self, table: str) -> DataFrame:

@@ -43,13 +43,21 @@ class JobOutput:
         last_full = max((number for number, kind in marks if kind == _FULL), default=0)
         return sorted(number for number, kind in marks if kind != _STARTED and number >= last_full)
 
-    def read(self, table: str, revisions: Collection[int], schema: str | None = None) -> DataFrame:
-        """The rows that these revisions wrote to a table, each with its ``revision``."""
+    def read(
+        self, table: str, revisions: Collection[int], schema: str | None = None, partitions: set[str] | None = None
+    ) -> DataFrame:
+        """The rows that these revisions wrote to a table, each with its ``revision``.
+
+        ``partitions`` names the only partition folders whose files are listed; it needs the ``schema``.
+        """
         if not revisions:
             raise FileNotFoundError(f"{self.folder} holds no complete output of the {self.job} job.")
         reader = self.spark.read.option("basePath", f"{self.folder}/{table}")
         reader = reader.schema(f"{schema}, revision int") if schema else reader
-        return reader.parquet(*(f"{self.folder}/{table}/revision={number}" for number in revisions))
+        paths = [f"{self.folder}/{table}/revision={number}" for number in revisions]
+        if partitions is not None:
+            paths = [f"{path}/{name}" for path in paths for name in child_names(self.spark, path) if name in partitions]
+        return reader.parquet(*paths)
 
     @contextmanager
     def new_revision(self, full: bool) -> Iterator[Revision]:

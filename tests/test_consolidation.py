@@ -89,6 +89,18 @@ def test_a_section_is_read_from_its_own_partition_alone(store, tmp_path):
     assert_rows(store.rows({"Waits": 1}).select("instance_name", "row_pos"), [("A", 1), ("B", 1)])
 
 
+def test_only_the_files_of_the_wanted_sections_are_listed(store):
+    folders = {path.split("/")[-2] for path in store.rows({"Waits": None}).inputFiles() if "/contents/" in path}
+    assert folders == {f"section_bucket={bucket_of_section('Waits')}"}
+
+
+def test_a_section_whose_partition_was_never_written_has_no_rows(store):
+    assert bucket_of_section("Absent") not in map(bucket_of_section, ["Waits", "Disks"])
+    assert_rows(store.rows({"Absent": None}), [])
+    with pytest.raises(KeyError):
+        read_section(store, "Absent")
+
+
 @pytest.mark.parametrize("n_instances", [1, 500])
 def test_a_refresh_of_any_size_prunes_the_manifest_and_reads_no_stored_record(make, tmp_path, n_instances):
     store = consolidate(make.files({f"I{number}/2-S.csv": b"a\n1" for number in range(600)}), str(tmp_path))
