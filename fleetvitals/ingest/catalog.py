@@ -1,6 +1,6 @@
 """Column types of merged sections, inferred from every value, and the report text that follows from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.column_types import display, type_name
@@ -28,21 +28,12 @@ def describe_sections(manifest: DataFrame) -> DataFrame:
             F.sum(F.when(first_column, F.col("n_rows"))).alias("n_rows"),
         )
     )
-
-    def entry(column: Column) -> Column:
-        return F.struct(
-            column["col_name"].alias("col_name"),
-            type_name(column["fitting"]).alias("col_type"),
-            column["n_values"].alias("n_values"),
-            column["fitting"].alias("fitting"),
-        )
-
-    in_order = F.sort_array(F.collect_list(F.struct("first_seen", "col_name", "n_values", "fitting")))
-    sections = per_column.groupBy(*SECTION).agg(
+    entry = F.struct("col_name", type_name(F.col("fitting")).alias("col_type"), "n_values", "fitting").alias("entry")
+    sections = per_column.select("*", entry).groupBy(*SECTION).agg(
         F.min("first_seen.file_name").alias("first_file"),
         F.sum("n_files").alias("n_files"),
         F.sum("n_rows").alias("n_rows"),
-        F.transform(in_order, entry).alias("catalog"),
+        F.sort_array(F.collect_list(F.struct("first_seen", "entry")))["entry"].alias("catalog"),
     )
     return sections.select(dataset_name(F.col("instance_name")).alias("dataset_name"), "*")
 
