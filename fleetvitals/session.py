@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # A job runs dozens of stages. These two cut the time to build and compile their plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs run unattended, and their plans show server names, so they serve no web page. The event log has the timings.
+    "spark.ui.enabled": "false",
 }
 
 
