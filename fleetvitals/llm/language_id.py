@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetvitals.llm.corpus import doc_id, text_or_empty, whole_row
-from fleetvitals.llm.tasks import Batches, map_batches, ship_package, small_batches
+from fleetvitals.llm.tasks import Batches, map_batches, prepare_workers, small_batches
 from fleetvitals.operators.evaluation import compute_once
 
 UNDETERMINED = "und"
@@ -162,5 +162,5 @@ def _with_guesses(docs: DataFrame, carried: Column, model: LanguageModel) -> Dat
     def guess(texts: pa.Array) -> pa.Array:
         return pa.array([model.guess(text.as_py()) for text in texts], _GUESS)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return compute_once(docs.select(carried, _valid_text().alias("text")), guess=guess("text"))

@@ -22,11 +22,18 @@ ROWS_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and have the session send them small batches.
+
+    A batch is held outside the heap twice, by the executor and by its Python worker, where Spark can neither count
+    nor spill it. A session that sets its own batch size keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BYTES_PER_BATCH)
     if spark.sparkContext in _supplied_contexts:
         return
     package, archive = Path(__file__).parents[1], io.BytesIO()
@@ -42,7 +49,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for work that calls into this library."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(schema))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetvitals.functions.text import ascii_lower
-from fleetvitals.llm.tasks import ship_package
+from fleetvitals.llm.tasks import prepare_workers
 
 _HITS = pa.struct({"strict_terms": pa.list_(pa.string()), "soft_terms": pa.list_(pa.string()), "weight": pa.float64()})
 
@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Voc
             hits.append((sorted(terms & vocabulary.strict), soft, sum(vocabulary.soft[term] for term in soft)))
         return pa.array(hits, _HITS)
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     url, parts = F.make_valid_utf8(F.coalesce("url", F.lit(""))), "://([^/?#]*)([^?#]*)"
     split = pages.select(
         "page_id",
