@@ -12,7 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, with whatever columns it has beyond these:
 
-    ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and ``pages`` (page_id, url, html).
+    ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and
+    ``benchmark`` (item_id, text).
     """
     return spark.read.parquet(table_path(data_dir, name))
 
