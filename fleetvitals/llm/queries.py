@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.corpus import read_corpus
+from fleetvitals.llm.decontamination import find_contamination
 from fleetvitals.llm.exact_dedup import exact_copy_groups
+from fleetvitals.llm.fill_in_middle import Infilling, fill_in_middle, restored
 from fleetvitals.llm.language_id import identify_languages, learn_languages
 from fleetvitals.llm.mixing import Mix, cyclic_weights, mix_quotas
 from fleetvitals.llm.packing import pack_documents
+from fleetvitals.llm.positional_index import write_index
 from fleetvitals.llm.quality_rules import judge_quality, learn_quality_rules
 from fleetvitals.llm.secret_scan import STRONG_KINDS, find_secrets
 from fleetvitals.llm.simhash import near_copy_groups
+from fleetvitals.llm.spelling import Grouping, group_spellings, word_occurrences
 from fleetvitals.llm.token_store import write_tokens
 from fleetvitals.llm.tokens import TokenModel
 from fleetvitals.llm.url_filter import SiteRule, judge_urls
@@ -31,6 +35,9 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = Mix(total_share=1.5, max_copies=2)
 SEQUENCE_TOKENS = 4096
+WINDOW_WORDS = 10
+SPELLINGS = Grouping(min_length=5, min_count=3, min_ratio=2)
+INFILLING = Infilling(percent=90, spm_percent=20, seed=1)
 
 
 def standard_tokens(tokenizer_dir: str | None = None) -> TokenModel:
@@ -119,3 +126,37 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and give each one's words that repeat the benchmark, with a digest of the items found."""
+    index = write_index(read_corpus(spark, data_dir, "documents"), f"{scratch_folder(spark, 'index')}/postings")
+    found = find_contamination(index, read_corpus(spark, data_dir, "benchmark"), WINDOW_WORDS)
+    listed_items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed_items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the more frequent spelling that it is one edit away from, if any."""
+    return group_spellings(word_occurrences(read_corpus(spark, data_dir, "documents")), SPELLINGS)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the output and of its way back."""
+    return fill_in_middle(read_corpus(spark, data_dir, "documents"), INFILLING).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form"), INFILLING), 256).alias("restored_sha256"),
+    )

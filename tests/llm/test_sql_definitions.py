@@ -9,10 +9,19 @@ from fleetvitals.sql_definitions import definition
 from tests.comparison import assert_rows
 
 
-@pytest.mark.parametrize(("query", "table"), [(queries.exact_copies, "documents"), (queries.archived_pages, "pages")])
-def test_query_equals_its_definition(spark, sample_corpus, query, table):
+@pytest.mark.parametrize(
+    ("query", "further_columns"),
+    [
+        (queries.exact_copies, []),
+        (queries.archived_pages, []),
+        (queries.benchmark_overlap, ["n_near_items"]),
+        (queries.infilling_examples, []),
+    ],
+)
+def test_query_equals_its_definition(spark, sample_corpus, query, further_columns):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(sample_corpus, table)).create_view(table)
+        for table in ("documents", "pages", "benchmark"):
+            connection.read_parquet(table_path(sample_corpus, table)).create_view(table)
         expected, result = connection.sql(definition(query.__name__)), query(spark, sample_corpus)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+        assert result.columns == expected.columns + further_columns
+        assert_rows(result.drop(*further_columns), expected.fetchall())
