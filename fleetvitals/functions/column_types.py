@@ -46,7 +46,8 @@ def column_profiles(header: Column, records: Column) -> Column:
 
     def profile(values: Column) -> Column:
         fitting = F.aggregate(F.array_distinct(values), F.lit(sum(_TYPE_BITS.values())), narrowed)
-        return F.struct(F.size(values).alias("n_values"), F.when(F.size(values) > 0, fitting).alias("fitting"))
+        n_values = F.size(values).cast("long")
+        return F.struct(n_values.alias("n_values"), F.when(n_values > 0, fitting).alias("fitting"))
 
     def of_column(_: Column, index: Column) -> Column:
         return bind(F.array_compact(F.transform(records, lambda cells: F.get(cells, index))), profile)
@@ -54,6 +55,18 @@ def column_profiles(header: Column, records: Column) -> Column:
     return F.transform(header, of_column)
 
 
+def merged_profiles(profiles_of_parts: Column) -> Column:
+    """The ``column_profiles`` of a file, from an array with those of each of its parts."""
+
+    def merged(one: Column, other: Column) -> Column:
+        fitting = F.coalesce(one.fitting.bitwiseAND(other.fitting), one.fitting, other.fitting)
+        n_values = F.coalesce(one.n_values, F.lit(0)) + other.n_values
+        return F.struct(n_values.alias("n_values"), fitting.alias("fitting"))
+
+    none = F.array().cast("array<struct<n_values: bigint, fitting: int>>")
+    return F.aggregate(profiles_of_parts, none, lambda so_far, profiles: F.zip_with(so_far, profiles, merged))
+
+
 def type_name(fitting: Column) -> Column:
     """The most specific type in a bit set; 'empty' if no value contributed to it."""
     name = F.when(fitting.isNull(), "empty")

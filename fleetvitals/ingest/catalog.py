@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.column_types import display, type_name
+from fleetvitals.functions.column_types import type_name
 from fleetvitals.functions.file_names import dataset_name
 from fleetvitals.ingest.exports import SECTION, readable
-from fleetvitals.operators.lookups import lookup, with_group_totals
+from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.sources.storage import stage
 
 
@@ -26,6 +26,7 @@ def describe_sections(manifest: DataFrame) -> DataFrame:
             F.bit_and("profile.fitting").alias("fitting"),
             F.count_if(first_column).alias("n_files"),
             F.sum(F.when(first_column, F.col("n_rows"))).alias("n_rows"),
+            F.sum(F.when(first_column, F.col("n_chars"))).alias("n_chars"),
         )
     )
     entry = F.struct("col_name", type_name(F.col("fitting")).alias("col_type"), "n_values", "fitting").alias("entry")
@@ -33,6 +34,7 @@ def describe_sections(manifest: DataFrame) -> DataFrame:
         F.min("first_seen.file_name").alias("first_file"),
         F.sum("n_files").alias("n_files"),
         F.sum("n_rows").alias("n_rows"),
+        F.sum("n_chars").alias("n_chars"),
         F.sort_array(F.collect_list(F.struct("first_seen", "entry")))["entry"].alias("catalog"),
     )
     return sections.select(dataset_name(F.col("instance_name")).alias("dataset_name"), "*")
@@ -44,10 +46,3 @@ def column_catalog(manifest: DataFrame) -> DataFrame:
     columns = stage(entries.select(*SECTION, (F.col("index") + 1).cast("long").alias("col_pos"), "entry.*"), "columns")
     with_fleet = with_group_totals(columns, ["section", "col_name"], fleet_type=type_name(F.bit_and("fitting")))
     return with_fleet.select(*SECTION, "col_pos", "col_name", "n_values", "col_type", "fleet_type")
-
-
-def displayed_rows(rows: DataFrame, sections: DataFrame) -> DataFrame:
-    """Section rows with ``texts``: every cell as a report shows it, given its column's type."""
-    types = sections.select(*SECTION, F.col("catalog.col_type").alias("types"))
-    texts = F.zip_with("cells", "types", display)
-    return lookup(rows, types, SECTION).select(*SECTION, "row_pos", texts.alias("texts"))

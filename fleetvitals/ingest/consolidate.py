@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.file_names import section_name
-from fleetvitals.ingest.exports import FILE, list_exports, section_bucket
+from fleetvitals.ingest.export_tree import RANGE_BYTES, list_export_tree, read_in_pieces
+from fleetvitals.ingest.exports import FILE, list_exports
 from fleetvitals.ingest.merge import parse_exports
-from fleetvitals.ingest.store import DatasetStore
-from fleetvitals.operators.evaluation import spread
+from fleetvitals.ingest.store import TARGET_FILE_BYTES, DatasetStore
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
-from fleetvitals.sources.folder_tree import read_export_tree
 from fleetvitals.sources.storage import own_scratch, stage
 
 
-def consolidate(files: DataFrame, output_folder: str) -> DatasetStore:
+def consolidate(files: DataFrame, output_folder: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DatasetStore:
     """Merge each instance's exports into one dataset of named sections, replacing earlier output once it is done.
 
-    An unreadable file is set aside whole with its reason, and the job goes on. ``files`` is read once.
+    An unreadable file is set aside whole with its reason, and the job goes on. ``files`` is scanned for their sizes,
+    and then parsed once.
     """
-    store = DatasetStore(files.sparkSession, output_folder)
-    store.write(parse_exports(list_exports(files)))
+    store = DatasetStore(files.sparkSession, output_folder, target_file_bytes)
+    store.write("consolidation", parse_exports(list_exports(files)))
     return store
 
 
-def consolidate_tree(spark: SparkSession, root_folder: str, output_folder: str) -> DatasetStore:
-    """``consolidate`` for a folder with one subfolder per instance."""
+def consolidate_tree(
+    spark: SparkSession,
+    root_folder: str,
+    output_folder: str,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    range_bytes: int = RANGE_BYTES,
+) -> DatasetStore:
+    """``consolidate`` for a folder with one subfolder per instance. Tasks share a file beyond ``range_bytes``."""
     with own_scratch(spark):
-        return consolidate(read_export_tree(spark, root_folder), output_folder)
-
-
-def spread_by_section(files: DataFrame) -> DataFrame:
-    """``spread`` a table of files with few splits so that consolidating it writes few files."""
-    return spread(files, section_bucket(section_name(F.col("file_name"))))
+        files = read_in_pieces(list_export_tree(spark, root_folder), root_folder, range_bytes)
+        return consolidate(files, output_folder, target_file_bytes)
 
 
 def refresh(store: DatasetStore, changes: DataFrame) -> bool:
@@ -50,7 +51,7 @@ def refresh(store: DatasetStore, changes: DataFrame) -> bool:
         if news.isEmpty():
             return False
         affected = lookup(stored_files, news.select("instance_name").distinct(), ["instance_name"], "left_semi")
-        store.write(news, stage(affected.join(news, FILE, "left_anti"), "kept-files"))
+        store.write("refresh", news, stage(affected.join(news, FILE, "left_anti"), "kept-files"))
     return True
 
 

@@ -1,44 +1,70 @@
 """Merge the exports of each instance and section into one ordered table.
 
 A file is parsed once, and its records stay as it had them. Column order, column types and row offsets are worked
-out on the manifest, which has one narrow row per file. Records meet their placement only when they are read, in a
-join on the file, a key that cannot be skewed. No step moves raw bytes, or sorts or gathers a section's rows.
+out on the manifest, which has one narrow row per file. That placement goes to the records when they are read.
+No step moves raw bytes, or sorts or gathers a section's rows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, pick
-from fleetvitals.functions.column_types import column_profiles
+from fleetvitals.functions.column_types import column_profiles, merged_profiles
 from fleetvitals.ingest.exports import FILE, SECTION, data_records, read_exports, readable
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import running_totals_by_text
 
 DELETED = "deleted"
 
+# What the manifest knows of each stored piece of an export. Most exports are one piece.
+PIECE_FIELDS = ["records_before", "n_bytes", "data_file", "data_row"]
+
+_VERSION = [*FILE, "section", "modified_at", "change_id"]
+
 
 def parse_exports(exports: DataFrame) -> DataFrame:
     """One row per export: its version, header, column profiles and records, or the reason and bytes if unreadable.
 
-    Without ``records`` and ``rejected_bytes`` this is the manifest. Exports that stem from change notices bring
-    a ``change_id``; those without bytes get the reason 'deleted'.
+    Exports that stem from change notices bring a ``change_id``; those without bytes get the reason 'deleted'.
+    Those that were read in pieces (see ``csv_ranges``) have a row per ``piece``, and their bytes are not kept.
     """
-    change_id = F.col("change_id") if "change_id" in exports.columns else F.lit(None).cast("long")
+    defaults = {
+        "change_id": F.lit(None).cast("long"),
+        "n_bytes": F.zeroifnull(F.length("file_bytes")).cast("long"),
+        "piece": F.lit(None).cast("int"),
+        "fault": F.lit(None).cast("string"),
+    }
+    exports = exports.withColumns({name: value for name, value in defaults.items() if name not in exports.columns})
     return read_exports(exports).select(
-        *FILE,
-        "section",
-        "modified_at",
-        change_id.alias("change_id"),
+        *_VERSION,
+        "piece",
+        "n_bytes",
         "header",
         "n_rows",
-        F.when(F.col("file_bytes").isNull(), DELETED).otherwise(F.col("reason")).alias("reason"),
+        F.length(F.array_join(F.flatten("records"), "")).cast("long").alias("n_chars"),
+        F.when(F.col("file_bytes").isNull(), DELETED).otherwise(F.coalesce("fault", "reason")).alias("reason"),
         "first_bad_record",
         column_profiles(F.col("header"), F.col("records")).alias("profiles"),
         "records",
-        F.when(F.col("reason").isNotNull(), F.col("file_bytes")).alias("rejected_bytes"),
+        F.when(F.col("reason").isNotNull() & F.col("piece").isNull(), F.col("file_bytes")).alias("rejected_bytes"),
     )
 
 
+def manifest_of(stored: DataFrame, has_pieces: bool) -> DataFrame:
+    """One row per export among stored rows of ``parse_exports``, with the addresses of its ``pieces``."""
+    has_data = (F.col("n_rows") > 0) | (F.col("reason") != DELETED)
+    whole = stored.where("piece IS NULL").withColumn("records_before", F.lit(0).cast("long"))
+    manifest = whole.select(
+        *_VERSION,
+        *["n_bytes", "header", "n_rows", "n_chars", "reason", "first_bad_record", "profiles"],
+        F.when(has_data, F.array(F.struct(*PIECE_FIELDS))).otherwise(F.array()).alias("pieces"),
+        F.lit(0).cast("long").alias("rows_set_aside"),
+    )
+    return manifest.unionByName(_joined_pieces(stored.where("piece IS NOT NULL"))) if has_pieces else manifest
+
+
 def section_layouts(manifest: DataFrame) -> DataFrame:
     """Per instance and section: its first file, its counts, and its ``columns`` in first-seen order.
 
@@ -69,17 +95,53 @@ def place_files(manifest: DataFrame) -> DataFrame:
     return placed.select(*manifest.columns, (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"))
 
 
-def merged_rows(contents: DataFrame, placed: DataFrame, sections: DataFrame) -> DataFrame:
-    """The section rows of the ``placed`` files, from the version of their ``contents`` that each is ``stored_in``."""
+def place_pieces(placed: DataFrame, sections: DataFrame, limit: Column, of_section: Mapping[str, Column]) -> DataFrame:
+    """One row per stored piece with rows up to ``limit``, or null for all: its address and where its records go."""
     header, columns = F.col("header"), F.col("columns")
     indexes = F.when(header != columns, F.transform(columns, lambda name: index_of(header, name)))
-    layouts = sections.select(*SECTION, F.col("catalog.col_name").alias("columns"))
-    placement = lookup(placed, layouts, SECTION).select(*FILE, "stored_in", "rows_before", indexes.alias("indexes"))
-    records = data_records(contents.join(placement, [*FILE, "stored_in"]), *FILE, "section", "rows_before", "indexes")
+    values = (value.alias(name) for name, value in of_section.items())
+    layouts = sections.select(*SECTION, F.col("catalog.col_name").alias("columns"), *values)
+    files = placed.where(F.col("n_rows") > 0).withColumn("n_wanted", F.least("n_rows", limit - F.col("rows_before")))
+    place = [*SECTION, "file_name", "stored_in", "rows_before", "n_wanted"]
+    pieces = files.select(*place, "header", F.inline("pieces")).where("records_before < n_wanted")
+    return lookup(pieces, layouts, SECTION).select(*place, *PIECE_FIELDS, indexes.alias("indexes"), *of_section)
+
+
+def merged_rows(pieces: DataFrame, *keep: str) -> DataFrame:
+    """The section rows of pieces from ``place_pieces`` that have got their ``records``."""
+    n_leading = F.least(F.col("n_wanted") - F.col("records_before"), F.size("records")).cast("int")
+    leading = pieces.withColumn("records", F.slice("records", 1, n_leading))
+    records = data_records(leading, *SECTION, "file_name", "rows_before", "records_before", "indexes", *keep)
+    record_no = F.col("records_before") + F.col("record_no")
     return records.select(
         *SECTION,
-        (F.col("rows_before") + F.col("record_no")).alias("row_pos"),
+        (F.col("rows_before") + record_no).alias("row_pos"),
         "file_name",
-        "record_no",
+        record_no.alias("record_no"),
         F.coalesce(pick(F.col("cells"), F.col("indexes")), "cells").alias("cells"),
+        *keep,
+    )
+
+
+def _joined_pieces(pieces: DataFrame) -> DataFrame:
+    """Judge and profile each file as a whole. Its pieces are narrow rows here, one per range of bytes."""
+    earlier = Window.partitionBy(*FILE).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    is_readable = F.count("reason") == 0
+
+    def if_readable(value: Column, otherwise: Column | int | None = None) -> Column:
+        return F.when(is_readable, value).otherwise(otherwise)
+
+    bad_piece = F.when(F.col("reason").isNotNull(), F.col("piece"))
+    addresses = F.sort_array(F.collect_list(F.when(F.col("n_rows") > 0, F.struct(*PIECE_FIELDS))))
+    numbered = pieces.withColumn("records_before", F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)))
+    return numbered.groupBy(*_VERSION).agg(
+        F.sum("n_bytes").alias("n_bytes"),
+        if_readable(F.min_by("header", "piece")).alias("header"),
+        if_readable(F.sum("n_rows"), 0).alias("n_rows"),
+        if_readable(F.sum("n_chars"), 0).alias("n_chars"),
+        F.min_by("reason", bad_piece).alias("reason"),
+        F.min_by(F.col("records_before") + F.col("first_bad_record"), bad_piece).alias("first_bad_record"),
+        if_readable(merged_profiles(F.collect_list("profiles"))).alias("profiles"),
+        if_readable(addresses, F.array()).alias("pieces"),
+        if_readable(F.lit(0), F.sum("n_rows")).alias("rows_set_aside"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.ingest import catalog, exports, lineage, quality, typed_sections
-from fleetvitals.ingest.consolidate import consolidate, refresh, spread_by_section, touched_instances
+from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instances
 from fleetvitals.ingest.merge import in_sheet_order, parse_exports, place_files, section_layouts
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.operators.lookups import lookup
@@ -23,8 +23,7 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consolidated(spark: SparkSession, data_dir: str) -> DatasetStore:
-    files = spread_by_section(read_table(spark, data_dir, "export_files"))
-    return consolidate(files, scratch_folder(spark, "datasets"))
+    return consolidate(read_spread(spark, data_dir, "export_files"), scratch_folder(spark, "datasets"))
 
 
 def discover_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,22 @@ def refresh_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(store.grid(), touched, ["instance_name"], "left").fillna({"touched": False})
 
 
+def compact_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate, apply the deletions and then the other notices, compact after each, and return the sections."""
+    store, changes = _consolidated(spark, data_dir), read_table(spark, data_dir, "export_changes")
+    for delivery in (changes.where("file_bytes IS NULL"), changes.where("file_bytes IS NOT NULL")):
+        refresh(store, delivery)
+        store.compact()
+    return store.grid()
+
+
+def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate, and return the account of files and rows that the run had to balance before it took effect."""
+    (ledger,) = _consolidated(spark, data_dir).ledgers().values()
+    figures = ("files_listed", "files_stored", "files_set_aside", "rows_read", "rows_stored", "rows_in_sections")
+    return spark.range(1).select(*(F.lit(getattr(ledger, name)).cast("long").alias(name) for name in figures))
+
+
 def scan_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate, and read the fleet's database file sizes back from the store as a typed table."""
     store = _consolidated(spark, data_dir)
@@ -95,8 +110,7 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merged row as the text that a report shows."""
-    store = _consolidated(spark, data_dir)
-    return catalog.displayed_rows(store.rows(), store.sections())
+    return _consolidated(spark, data_dir).displayed_rows()
 
 
 def load_backup_section(spark: SparkSession, data_dir: str) -> DataFrame:

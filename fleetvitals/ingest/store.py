@@ -2,46 +2,71 @@
 
 All datasets share three Parquet tables, because a folder per instance would mean millions of tiny files:
 
-    contents/  each export as it was parsed: its verdict and its records, or its bytes if it was set aside;
-               partitioned by a bucket of the section, so reading a section lists no other partition
-    files/     the manifest: each export's version, header, column profiles and place in its section
+    contents/  each export's records as it had them, or its bytes if it was set aside, in files of a target size
+               that each hold few sections and instances (see ``layout``)
+    files/     the manifest: each export's version, header, column profiles, place in its section and address
     sections/  each section's counts, column order and column types
 
-The last two are clustered by a bucket of the instance, so reading some instances skips the data of most others.
-A consolidation replaces all datasets. A refresh stores the changed files, and describes their instances anew.
+A read picks its exports from the manifest and fetches their records by address. It therefore opens only the data
+files that it needs, and shuffles no record. The last two tables are clustered by a bucket of the instance.
+
+A consolidation replaces all datasets. A refresh or sync stores the changed files, and describes their instances anew.
+A compaction gathers what is current into one revision again.
 """
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, literal_array, string_array
+from fleetvitals.functions.column_types import display
 from fleetvitals.ingest.catalog import describe_sections
-from fleetvitals.ingest.exports import FILE, SECTION, bucket_of_section, section_bucket
-from fleetvitals.ingest.merge import DELETED, in_sheet_order, merged_rows, place_files
-from fleetvitals.operators.evaluation import side_by_side
+from fleetvitals.ingest.exports import FILE, SECTION
+from fleetvitals.ingest.layout import FileLayout, instance_bucket
+from fleetvitals.ingest.ledger import Ledger
+from fleetvitals.ingest.merge import (
+    DELETED,
+    PIECE_FIELDS,
+    in_sheet_order,
+    manifest_of,
+    merged_rows,
+    place_files,
+    place_pieces,
+)
+from fleetvitals.operators.evaluation import observed, side_by_side, spread
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.sources.job_output import JobOutput
+from fleetvitals.sources.job_output import Expiry, JobOutput, Revision
 from fleetvitals.sources.revisions import without_superseded
+from fleetvitals.sources.row_addresses import SMALL_ROW_GROUPS, fetch_columns, with_addresses
 
-INSTANCE_BUCKETS = 4096
+TARGET_FILE_BYTES = 64 << 20
 
-_MANIFEST = (
-    "instance_name string, file_name string, section string, modified_at timestamp_ntz, change_id bigint, "
-    "header array<string>, n_rows bigint, reason string, first_bad_record bigint, "
-    "profiles array<struct<n_values: int, fitting: int>>"
-)
+# How many bytes of exports go into a stored byte: a guess for runs that cannot know it yet, and the most to count on.
+_USUAL_COMPRESSION, _BEST_COMPRESSION = 4, 16
+
+_COMPACTION = "compaction"
+_RECORDS, _REJECTED_BYTES = "records array<array<string>>", "rejected_bytes binary"
 _SCHEMAS = {
-    "contents": f"{_MANIFEST}, records array<array<string>>, rejected_bytes binary, section_bucket int",
-    "files": f"{_MANIFEST}, stored_in int, rows_before bigint, instance_bucket int",
+    "files": (
+        "instance_name string, file_name string, section string, modified_at timestamp_ntz, change_id bigint, "
+        "n_bytes bigint, header array<string>, n_rows bigint, n_chars bigint, reason string, first_bad_record bigint, "
+        "profiles array<struct<n_values: bigint, fitting: int>>, "
+        "pieces array<struct<records_before: bigint, n_bytes: bigint, data_file: string, data_row: bigint>>, "
+        "stored_in int, rows_before bigint, instance_bucket int"
+    ),
     "sections": (
-        "dataset_name string, instance_name string, section string, first_file string, n_files bigint, n_rows bigint, "
-        "catalog array<struct<col_name: string, col_type: string, n_values: bigint, fitting: int>>, instance_bucket int"
+        "dataset_name string, instance_name string, section string, first_file string, "
+        "n_files bigint, n_rows bigint, n_chars bigint, "
+        "catalog array<struct<col_name: string, col_type: string, n_values: bigint, fitting: int>>, "
+        "changed_in int, instance_bucket int"
     ),
 }
 
+Limits = Mapping[str, int | None]
+
 
 @dataclass(frozen=True)
 class _Selection:
@@ -53,12 +78,17 @@ class _Selection:
 
 @dataclass(frozen=True)
 class DatasetStore:
-    """Reads and writes the datasets in one folder."""
+    """Reads and writes the datasets in one folder. New data files get about ``target_file_bytes``."""
 
     spark: SparkSession
     folder: str
+    target_file_bytes: int = TARGET_FILE_BYTES
     _selection: _Selection | None = None
 
+    def __post_init__(self):
+        if self.target_file_bytes <= 0:
+            raise ValueError("target_file_bytes must be positive.")
+
     def exists(self) -> bool:
         """Whether a consolidation has finished here."""
         return bool(self._output.revisions())
@@ -66,42 +96,49 @@ class DatasetStore:
     def of_instances(self, instances: DataFrame) -> "DatasetStore":
         """A view of the datasets that the column ``instance_name`` names, be they one or millions."""
         names = instances.select("instance_name").distinct()
-        buckets = [bucket for (bucket,) in instances.select(_instance_bucket()).distinct().collect()]
+        buckets = [bucket for (bucket,) in instances.select(instance_bucket()).distinct().collect()]
         return replace(self, _selection=_Selection(names, F.col("instance_bucket").isin(buckets)))
 
+    def of_instance(self, name: str) -> "DatasetStore":
+        """A view of one dataset."""
+        return self.of_instances(self.spark.range(1).select(F.lit(name).alias("instance_name")))
+
     def files(self) -> DataFrame:
         """The manifest, including files that were unreadable or have been deleted."""
         return self._current("files").drop("revision")
 
+    def set_aside(self) -> DataFrame:
+        """The part of the manifest for the files that could not be read."""
+        return self.files().where(F.col("reason") != DELETED)
+
     def quarantine(self) -> DataFrame:
-        """The files that were set aside, with their bytes and the reason."""
-        is_set_aside = F.col("reason") != DELETED
-        current = self.files().where(is_set_aside)
-        set_aside = self._contents().where(is_set_aside).join(current, [*FILE, "stored_in"], "left_semi")
-        return set_aside.select(*FILE, "reason", "first_bad_record", F.col("rejected_bytes").alias("file_bytes"))
+        """The files that were set aside, with the reason and their bytes, unless they were read in pieces."""
+        set_aside, verdict = self.set_aside(), [*FILE, "reason", "first_bad_record"]
+        copied = self._fetch(set_aside.select(*verdict, "stored_in", F.inline("pieces")), _REJECTED_BYTES)
+        with_bytes = copied.select(*verdict, F.col("rejected_bytes").alias("file_bytes"))
+        return with_bytes.unionByName(set_aside.where("size(pieces) = 0").select(*verdict), allowMissingColumns=True)
 
     def sections(self) -> DataFrame:
         """One row per section of each dataset, with the ``revision`` in which its dataset last changed."""
-        return self._current("sections")
+        return self._current("sections").drop("revision").withColumnRenamed("changed_in", "revision")
 
-    def rows(self, limits: Mapping[str, int | None] | None = None) -> DataFrame:
+    def rows(self, limits: Limits | None = None, **of_section: Column) -> DataFrame:
         """Data rows as unchanged text in their section's column order.
 
         ``limits`` names the sections to read, by default all, each with the number of its leading rows or None.
+        Exports that lie wholly past a limit are not read. ``of_section`` names expressions over ``sections()`` to put
+        beside each row, which spares a join.
         """
-        contents, files, sections = self._contents(limits).where("n_rows > 0"), self.files(), self.sections()
-        if limits is None:
-            return merged_rows(contents, files, sections)
+        files, sections, limit = self.files(), self.sections(), F.lit(None).cast("long")
+        if limits is not None:
+            files, sections = (table.where(F.col("section").isin(list(limits))) for table in (files, sections))
+            limit = F.get(literal_array(limits.values(), "bigint"), index_of(string_array(limits), F.col("section")))
+        return merged_rows(self._fetch(place_pieces(files, sections, limit, of_section), _RECORDS), *of_section)
 
-        def within_limit(position: Column) -> Column:
-            return F.coalesce(position <= limit, F.lit(True))
-
-        limit = F.get(literal_array(limits.values(), "bigint"), index_of(string_array(limits), F.col("section")))
-        is_wanted = F.col("section").isin(list(limits))
-        leading_records = F.slice("records", 1, F.least(limit, "n_rows").cast("int"))
-        contents = contents.where(is_wanted).withColumn("records", leading_records)
-        files = files.where(is_wanted & within_limit(F.col("rows_before") + 1))
-        return merged_rows(contents, files, sections.where(is_wanted)).where(within_limit(F.col("row_pos")))
+    def displayed_rows(self, limits: Limits | None = None) -> DataFrame:
+        """The ``rows`` with ``texts``: every cell as a report shows it, given its column's type."""
+        rows = self.rows(limits, types=F.col("catalog.col_type"))
+        return rows.select(*SECTION, "row_pos", F.zip_with("cells", "types", display).alias("texts"))
 
     def grid(self) -> DataFrame:
         """All sections as sheets: the column names at ``row_pos`` 0, then the data rows."""
@@ -114,48 +151,81 @@ class DatasetStore:
         return header_rows.unionByName(self.rows().drop("record_no"))
 
     def contents(self) -> DataFrame:
-        """The table of contents: each dataset's sections in the order of their first file, with their sizes."""
-        numbered = in_sheet_order(self.sections())
-        sizes = self.rows().groupBy(*SECTION).agg(F.sum(F.length(F.array_join("cells", ""))).alias("n_chars"))
-        return numbered.join(sizes, SECTION, "left").select(
+        """The table of contents: each dataset's sections in the order of their first file. It reads no record."""
+        return in_sheet_order(self.sections()).select(
             "dataset_name",
             "section",
             "section_pos",
             "n_files",
             "n_rows",
             F.size("catalog").cast("long").alias("n_columns"),
-            F.aggregate("catalog.n_values", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_values"),
-            F.coalesce("n_chars", F.lit(0)).alias("n_chars"),
+            _n_values().alias("n_values"),
+            "n_chars",
+        )
+
+    def sizes(self) -> DataFrame:
+        """One row per dataset: its sections, its cells that are not null, and their code points."""
+        return self.sections().groupBy("dataset_name", "instance_name").agg(
+            F.count("*").alias("n_sections"), F.sum(_n_values()).alias("n_values"), F.sum("n_chars").alias("n_chars")
         )
 
-    def write(self, parsed: DataFrame, kept_files: DataFrame | None = None) -> None:
-        """Replace all datasets by those of the ``parsed`` exports.
+    def ledgers(self) -> dict[int, Ledger]:
+        """By revision, the accounts of the runs that the datasets now rest on."""
+        return {number: Ledger(**self._output.note(number)) for number in self._output.revisions()}
+
+    def write(self, job: str, parsed: DataFrame, kept_files: DataFrame | None = None) -> None:
+        """Replace all datasets by those of the ``parsed`` exports, provided that the run's ``Ledger`` balances.
 
         With ``kept_files``, rows of ``files()`` that stay beside them, only the instances that occur are replaced.
         """
+        layout = FileLayout.of(parsed)
         with self._output.new_revision(full=kept_files is None) as revision:
-            by_section = parsed.withColumn("section_bucket", section_bucket(F.col("section")))
-            by_section = by_section.sortWithinPartitions("section_bucket", "section", *FILE)
-            stored = revision.write("contents", by_section, "section_bucket")
-            manifest = stored.drop("records", "rejected_bytes", "section_bucket")
-            manifest = manifest.withColumn("stored_in", F.lit(revision.number))
+            stored, counts = self._write_contents(revision, layout, parsed, _USUAL_COMPRESSION)
+            manifest = manifest_of(stored, layout.has_pieces).withColumn("stored_in", F.lit(revision.number))
             if kept_files is not None:
-                manifest = manifest.unionByName(kept_files.select(*manifest.columns))
-            side_by_side(
-                self.spark,
-                lambda: revision.write("files", _by_instance(place_files(manifest), "file_name")),
-                lambda: revision.write("sections", _by_instance(describe_sections(manifest), "section")),
-            )
+                manifest = manifest.unionByName(kept_files.drop("rows_before"), allowMissingColumns=True)
+            manifest = spread(manifest, *SECTION)
+            sections = describe_sections(manifest).withColumn("changed_in", F.lit(revision.number))
+            self._finish(revision, job, counts, partial(place_files, manifest), sections)
+
+    def compact(self) -> bool:
+        """Rewrite all datasets as one revision with files of the target size, and tell whether that was needed.
+
+        No export is read or parsed again. Versions, deletions and the record of unreadable files are all kept, so
+        later refreshes end the same and no report goes out of date. The earlier files are left for ``expire``.
+        """
+        whole, ledgers = replace(self, _selection=None), self.ledgers().values()
+        if [(ledger.job, ledger.target_file_bytes) for ledger in ledgers] == [(_COMPACTION, self.target_file_bytes)]:
+            return False
+        files, sections = whole.files(), whole._current("sections").drop("revision")
+        numbered = files.select(*FILE, "section", "stored_in", F.posexplode("pieces").alias("piece", "address"))
+        pieces = numbered.select("*", "address.*").drop("address")
+        largest_run = max(ledgers, key=lambda ledger: ledger.bytes_read)
+        compression = min(max(largest_run.bytes_read / largest_run.bytes_stored, 1), _BEST_COMPRESSION)
+
+        with self._output.new_revision(full=True) as revision:
+            contents = self._fetch(pieces, f"{_RECORDS}, {_REJECTED_BYTES}").drop("stored_in", "data_file", "data_row")
+            stored, counts = self._write_contents(revision, FileLayout.of(pieces), contents, compression)
+            addresses = stored.groupBy(*FILE).agg(F.sort_array(F.collect_list(F.struct(*PIECE_FIELDS))).alias("moved"))
+            moved = files.join(addresses, FILE, "left").withColumn("moved", F.coalesce("moved", F.array()))
+            # A file that lost a piece drops out here, and the ledger then refuses the run.
+            moved = moved.where("size(moved) = size(pieces)").withColumn("pieces", F.col("moved")).drop("moved")
+            moved = moved.withColumns({"stored_in": F.lit(revision.number), "rows_set_aside": F.lit(0)})
+            self._finish(revision, _COMPACTION, counts | {"files_listed": files.count()}, lambda: moved, sections)
+        return True
+
+    def expire(self) -> Expiry:
+        """Give up the revisions that describe no current dataset, and the contents that no current export lies in."""
+        described, holding = set(), set()
+        if self.exists():
+            manifest = replace(self, _selection=None)._current("files")
+            holds_data = F.when(F.size("pieces") > 0, F.col("stored_in"))
+            described, holding = map(set, manifest.agg(F.collect_set("revision"), F.collect_set(holds_data)).first())
+        return self._output.expire(described, {"contents": holding})
 
     @property
     def _output(self) -> JobOutput:
-        return JobOutput(self.spark, self.folder, "consolidation", _SCHEMAS)
-
-    def _contents(self, sections: Collection[str] | None = None) -> DataFrame:
-        """The parsed exports in all partitions, or in those that can hold ``sections``."""
-        partitions = None if sections is None else {f"section_bucket={bucket_of_section(name)}" for name in sections}
-        contents = self._output.read("contents", self._output.revisions(), _SCHEMAS["contents"], partitions)
-        return contents.withColumnRenamed("revision", "stored_in")
+        return JobOutput(self.spark, self.folder, "consolidation", ["contents", *_SCHEMAS])
 
     def _current(self, table: str) -> DataFrame:
         revisions = self._output.revisions()
@@ -166,11 +236,61 @@ class DatasetStore:
             rows = without_superseded(rows, refreshed, ["instance_name"])
         return lookup(rows, self._selection.instances, ["instance_name"], "left_semi") if self._selection else rows
 
+    def _fetch(self, pieces: DataFrame, columns: str) -> DataFrame:
+        path = F.concat(F.lit("revision="), F.col("stored_in").cast("string"), F.lit("/"), "data_file")
+        n_files = sum(ledger.data_files for ledger in self.ledgers().values())
+        cores_per_file = max(self.spark.sparkContext.defaultParallelism // n_files, 1)
+        return fetch_columns(pieces, f"{self.folder}/contents", path, F.col("data_row"), columns, cores_per_file)
+
+    def _write_contents(
+        self, revision: Revision, layout: FileLayout, contents: DataFrame, compression: float
+    ) -> tuple[DataFrame, dict]:
+        """The stored rows with their addresses, and the first figures of the ledger."""
+        n_files = layout.files_needed(self.target_file_bytes * compression)
+        counted, totals = observed(layout.deal(contents, n_files), rows_read=F.size("records"))
+        stored = revision.write("contents", counted, **SMALL_ROW_GROUPS)
+        sizes = {"data_files": n_files, "bytes_read": layout.n_bytes, "bytes_stored": revision.bytes_of("contents")}
+        return with_addresses(stored), {"files_listed": layout.n_exports, **sizes, **totals.get}
+
+    def _finish(
+        self, revision: Revision, job: str, counts: dict, placed_files: Callable[[], DataFrame], sections: DataFrame
+    ) -> None:
+        """Write the manifest and the sections side by side, and balance the run."""
+        file_counts, section_counts = side_by_side(
+            self.spark, lambda: _write_files(revision, placed_files()), lambda: _write_sections(revision, sections)
+        )
+        ledger = Ledger(job, self.target_file_bytes, **counts, **file_counts, **section_counts)
+        ledger.check()
+        revision.write_note(asdict(ledger))
+
+
+def _write_files(revision: Revision, manifest: DataFrame) -> dict[str, int]:
+    is_new, reason = F.col("stored_in") == revision.number, F.col("reason")
+    counted, totals = observed(
+        _by_instance(manifest, "file_name"),
+        files_stored=is_new & reason.isNull(),
+        files_set_aside=is_new & (reason != DELETED),
+        files_deleted=is_new & (reason == DELETED),
+        files_kept=~is_new & reason.isNull(),
+        rows_stored=F.when(is_new, F.col("n_rows")),
+        rows_set_aside=F.col("rows_set_aside"),
+        rows_kept=F.when(~is_new, F.col("n_rows")),
+    )
+    revision.write("files", counted.drop("rows_set_aside"))
+    return totals.get
+
+
+def _write_sections(revision: Revision, sections: DataFrame) -> dict[str, int]:
+    in_sections = {"files_in_sections": F.col("n_files"), "rows_in_sections": F.col("n_rows")}
+    counted, totals = observed(_by_instance(sections), **in_sections)
+    revision.write("sections", counted)
+    return totals.get
+
 
-def _instance_bucket() -> Column:
-    return (F.crc32("instance_name") % INSTANCE_BUCKETS).cast("int")
+def _by_instance(rows: DataFrame, *then_by: str) -> DataFrame:
+    clustered = rows.withColumn("instance_bucket", instance_bucket()).hint("rebalance", "instance_bucket")
+    return clustered.sortWithinPartitions("instance_bucket", "section", "instance_name", *then_by)
 
 
-def _by_instance(rows: DataFrame, then_by: str) -> DataFrame:
-    clustered = rows.withColumn("instance_bucket", _instance_bucket()).hint("rebalance", "instance_bucket")
-    return clustered.sortWithinPartitions("instance_bucket", "instance_name", then_by)
+def _n_values() -> Column:
+    return F.aggregate("catalog.n_values", F.lit(0).cast("long"), lambda total, n: total + n)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import index_of, pick, string_array
 from fleetvitals.functions.column_types import type_name
 from fleetvitals.functions.values import READERS, read_as
-from fleetvitals.ingest.exports import SECTION, data_records, list_exports, of_section, read_exports
+from fleetvitals.ingest.exports import data_records, list_exports, of_section, read_exports
 from fleetvitals.ingest.store import DatasetStore
-from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.job_output import JobOutput
 from fleetvitals.sources.storage import stage
 
@@ -84,26 +83,23 @@ def read_section(
     has its inferred type and a plain, unique name such as ``total_size_gb``. A column's metadata keep its ``header``.
     An unknown section raises ``KeyError``.
     """
-    if instance is not None:
-        store = store.of_instances(store.spark.range(1).select(F.lit(instance).alias("instance_name")))
-    is_wanted = F.lit(True) if instance is None else F.col("instance_name") == instance
-    sections = store.sections().where(is_wanted & (F.col("section") == section))
+    store = store if instance is None else store.of_instance(instance)
+    sections = store.sections().where(F.col("section") == section)
     if sections.isEmpty():
         raise KeyError(f"There is no section {section!r} in {'any instance' if instance is None else instance}.")
 
     columns, names = _inferred_fields(sections) if fields is None else fields, F.col("catalog.col_name")
     headers = string_array([field.header for field in columns])
     other_names = F.array_except(names, headers)
-    layouts = sections.select(
-        *SECTION,
-        F.transform(headers, lambda header: index_of(names, header)).alias("indexes"),
-        other_names.alias("other_names"),
-        F.transform(other_names, lambda name: index_of(names, name)).alias("other_indexes"),
+    rows = store.rows(
+        {section: None},
+        field_indexes=F.transform(headers, lambda header: index_of(names, header)),
+        other_names=other_names,
+        other_indexes=F.transform(other_names, lambda name: index_of(names, name)),
     )
-    cells = (F.get("cells", F.get("indexes", number)) for number in count())
+    cells = (F.get("cells", F.get("field_indexes", number)) for number in count())
     values = [read_as(next(cells), it.value_type).alias(it.name, metadata={"header": it.header}) for it in columns]
     rest = [] if fields is None else ["other_names", pick(F.col("cells"), F.col("other_indexes")).alias("other_cells")]
-    rows = lookup(store.rows({section: None}).where(is_wanted), layouts, SECTION)
     return rows.select("instance_name", "row_pos", F.col("file_name").alias("source_file"), *values, *rest)
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def observed(rows: DataFrame, **amounts: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that sums each amount over them while they are written. True counts as 1.
+
+    Let no shuffle follow: only the last stage of a job counts each task once, however often it is retried.
+    """
+    observation = Observation()
+    totals = (F.coalesce(F.sum(amount.cast("long")), F.lit(0)).alias(name) for name, amount in amounts.items())
+    return rows.observe(observation, *totals), observation
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Their lineage stays, so lost partitions are computed again."""
@@ -28,7 +38,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, *by: Column) -> DataFrame:
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Let every core share CPU-heavy work on a scan with few splits. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan

@@ -2,6 +2,9 @@
 
 Sheets come as (workbook_id, sheet_name, row_no, cells). Row 0 is the header and sets the sheet's width;
 a sheet without one does not exist. Data rows have higher numbers, with gaps.
+
+Sheets whose source has numbered them already say so by a further column, ``n_data_rows``, which is set in the header
+row. Their numbers have no gaps, and they are neither counted nor sorted again.
 """
 
 from collections.abc import Collection, Mapping
@@ -29,6 +32,8 @@ def headers(sheet_rows: DataFrame) -> DataFrame:
 
 def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
     """Like ``headers``, with each sheet's ``n_data_rows`` from the same pass."""
+    if _is_numbered(sheet_rows):
+        return sheet_rows.where(F.col("row_no") == 0).select(*SHEET, _column_names().alias("header"), "n_data_rows")
     # Grouping by the header first keeps the pass over all rows a hash aggregation.
     return (
         sheet_rows.groupBy(*SHEET, F.when(F.col("row_no") == 0, F.col("cells")).alias("cells"))
@@ -97,12 +102,18 @@ def numbered_rows(sheet_rows: DataFrame, limits: Mapping[str, int | None]) -> tu
     capped = {name: limit for name, limit in limits.items() if limit is not None and limit < MAX_PUSHED_RANK}
     whole = limits.keys() - capped.keys()
     slicing = row_slices(sheet_rows, whole)
+    if _is_numbered(sheet_rows):
+        return sheets_named(sheet_rows, limits).withColumn("pos", F.col("row_no")), slicing
     first_rows = _header_and_first(sheets_named(sheet_rows, capped), max(capped.values(), default=0))
     all_rows = sheets_named(sheet_rows, whole).where(F.col("row_no") >= 0)
     is_data = (F.col("row_no") > 0).cast("long")
     return first_rows.unionByName(running_totals(all_rows, SHEET, ["row_no"], slicing, {"pos": is_data})), slicing
 
 
+def _is_numbered(sheet_rows: DataFrame) -> bool:
+    return "n_data_rows" in sheet_rows.columns
+
+
 def _column_names() -> Column:
     return F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
 

@@ -75,7 +75,7 @@ class ReportJob:
     def preview(self) -> DataFrame:
         """The blocks that ``run`` would store, without shaping any table."""
         pairs = pairing.pair_templates(self.templates.files, self.workbooks.files)
-        scratch = Revision(scratch_folder(pairs.sparkSession, "preview"), 0)
+        scratch = Revision(report_output(pairs.sparkSession, scratch_folder(pairs.sparkSession, "preview")), 0)
         with own_scratch(pairs.sparkSession):
             return self._finish_blocks(self._draft(pairing.paired(stage(pairs, "pairs")), scratch), scratch)
 

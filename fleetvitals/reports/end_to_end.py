@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import workbook_name
-from fleetvitals.ingest.catalog import displayed_rows
 from fleetvitals.ingest.consolidate import consolidate, refresh
 from fleetvitals.ingest.exports import SECTION
 from fleetvitals.ingest.store import DatasetStore
+from fleetvitals.operators.sheets import SHEET
 from fleetvitals.plans.specs import Spec, rows_needed
 from fleetvitals.reports.build import ReportJob
 from fleetvitals.reports.inputs import Templates, Workbooks
@@ -19,6 +19,11 @@ from fleetvitals.reports.stored import StoredReports
 from fleetvitals.sources.storage import own_scratch, stage
 
 
+def health_check_folders(output_folder: str) -> tuple[str, str]:
+    """Where a health check keeps its datasets and its reports."""
+    return f"{output_folder}/datasets", f"{output_folder}/reports"
+
+
 def run_health_check(
     files: DataFrame,
     templates: Templates,
@@ -31,24 +36,40 @@ def run_health_check(
 
     With ``resume``, complete datasets of a stopped run are kept and only the reports are built again.
     """
-    store = DatasetStore(files.sparkSession, f"{output_folder}/datasets")
+    datasets_folder, reports_folder = health_check_folders(output_folder)
+    store = DatasetStore(files.sparkSession, datasets_folder)
     if not (resume and store.exists()):
         consolidate(files, store.folder)
+    return build_reports(store, templates, specs, run_date, reports_folder)
+
+
+def build_reports(
+    store: DatasetStore, templates: Templates, specs: Sequence[Spec], run_date: date, reports_folder: str
+) -> StoredReports:
+    """Build a report for every template whose name points to a stored dataset, in place of all earlier reports."""
     with own_scratch(store.spark):
-        return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(f"{output_folder}/reports")
+        return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(reports_folder)
 
 
 def refresh_health_check(
     changes: DataFrame, templates: Templates, specs: Sequence[Spec], run_date: date, output_folder: str
 ) -> StoredReports:
-    """Apply change notices to the output of ``run_health_check``, and rebuild only the reports that are out of date.
+    """Apply change notices to the output of ``run_health_check``, and then ``update_reports``."""
+    datasets_folder, reports_folder = health_check_folders(output_folder)
+    store = DatasetStore(changes.sparkSession, datasets_folder)
+    refresh(store, changes)
+    return update_reports(store, templates, specs, run_date, reports_folder)
+
+
+def update_reports(
+    store: DatasetStore, templates: Templates, specs: Sequence[Spec], run_date: date, reports_folder: str
+) -> StoredReports:
+    """Rebuild only the reports that are out of date, reading only the datasets that they need.
 
     Every report remembers the versions of its template and dataset. So a rerun finds what a stopped run left
     undone, even if the datasets hold the changes already, and does nothing once all reports are up to date.
     """
-    store, reports_folder = DatasetStore(changes.sparkSession, f"{output_folder}/datasets"), f"{output_folder}/reports"
     stored = StoredReports.read(store.spark, reports_folder)
-    refresh(store, changes)
     with own_scratch(store.spark):
         outdated = stage(stored.outdated(pair_templates(templates.files, _listing(store))), "outdated-reports")
         if outdated.isEmpty():
@@ -58,12 +79,15 @@ def refresh_health_check(
 
 
 def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
-    """Stored datasets as workbooks, identified by instance name, with the rows that ``specs`` can show."""
+    """Stored datasets as workbooks, identified by instance name, with the rows that ``specs`` can show.
+
+    Headers, row counts and positions come from the store, so the report job need not count or number any sheet.
+    """
     limits = rows_needed(specs)
     sections = store.sections().where(F.col("section").isin(list(limits)))
-    header_rows = sections.select(*SECTION, F.lit(0), "catalog.col_name")
-    sheet_rows = displayed_rows(store.rows(limits), sections).union(header_rows)
-    return Workbooks(_listing(store), stage(sheet_rows.toDF("workbook_id", "sheet_name", "row_no", "cells"), "sheets"))
+    header_rows = sections.select(*SECTION, F.lit(0), "catalog.col_name", "n_rows")
+    sheet_rows = store.displayed_rows(limits).withColumn("n_rows", F.lit(None)).union(header_rows)
+    return Workbooks(_listing(store), stage(sheet_rows.toDF(*SHEET, "row_no", "cells", "n_data_rows"), "sheets"))
 
 
 def _listing(store: DatasetStore) -> DataFrame:

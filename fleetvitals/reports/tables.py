@@ -78,6 +78,7 @@ def _flipped(sheet_rows: DataFrame, resolved: DataFrame, specs: Sequence[Spec])
     return (
         sheets_named(sheet_rows, _flipped_sheets(specs))
         .where(F.col("row_no") >= 0)
+        .select(*SHEET, "row_no", "cells")
         .transform(lookup, tables, SHEET)
         .select(*SHEET, "spec_id", "row_no", F.slice(column, 1, F.col("n_rows").cast("int") + 1).alias("column"))
         .withColumn("heading", F.get("column", 0))

@@ -1,115 +1,93 @@
-"""Read folders of small files into tables with a row per file.
+"""Read folders of files into tables with a row per file.
 
-Spark's file sources skip empty files and names that begin with an underscore or a dot, and take ``[`` for a
-pattern. All of these occur among exports and templates, so tasks list and read them with Arrow's file systems.
+Listing and reading are separate steps. Files are dealt to tasks in between, so the whole cluster reads a large folder.
+Their bytes are an expression over the listing: Spark applies every filter on names, sizes and times before it opens a
+file, and opens none for a query that does not use the bytes.
 """
 
-import os
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetvitals.functions.file_names import is_export
-from fleetvitals.functions.times import from_epoch_seconds
-from fleetvitals.sources.storage import qualified, stage
+from fleetvitals.sources.folder_listing import FolderListing
+from fleetvitals.sources.storage import exists, open_folder, qualified, stage
 
 # The functions below travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 << 20
-_BYTES_PER_TASK = 2 << 30
+# Every listing task reads the names in the root, so there are not too many.
+_MAX_LISTING_TASKS = 256
+_BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_TASK = 512 << 20
 _OPENING_COST_BYTES = 16 << 10
 
-_ENTRIES = pa.schema(
-    {"folder": pa.string(), "file_name": pa.string(), "is_file": pa.bool_(), "modified": pa.int64(), "size": pa.int64()}
-)
 
-Batches = Iterator[pa.RecordBatch]
+class StoredListing(NamedTuple):
+    """A listing that a retried task finds unchanged, the tasks that reading it needs, and its largest file's size."""
 
+    files: DataFrame
+    n_tasks: int
+    largest: int
 
-def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a folder as Spark would name it, and the folder's path there."""
-    scheme, location = qualified(spark, folder).split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
 
+def list_files(spark: SparkSession, root: str, wanted: Column, in_subfolders: bool = False) -> StoredListing:
+    """A row (folder, file_name, modified_at, n_bytes) per ``wanted`` file of ``root``, or of its direct subfolders.
 
-def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The exports below ``root``, as ``read_files`` gives them. The instance folders are listed side by side."""
-    folders = list_folders(spark, root).where("NOT is_file").select(F.col("file_name").alias("folder"))
-    entries = list_folders(spark, root, folders.repartition(spark.sparkContext.defaultParallelism, "folder"))
-    return read_files(entries.where(is_export(F.col("folder"), F.col("file_name"))), root)
-
-
-def list_folders(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
-    """A row (folder, file_name, is_file, modified, size) per entry of ``root``, or of each ``folder`` below it."""
-    file_system, base = open_folder(spark, root)
+    What ``wanted`` says about the two names is pushed into the source (see ``folder_listing``).
+    """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There is no folder {root}.")
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(FolderListing)
+    n_tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS) if in_subfolders else 0
+    source = spark.read.format(FolderListing.name()).option("subfolder_tasks", n_tasks).load(qualified(spark, root))
+    return store_listing(source.where(wanted))
 
-    def list_entries(batches: Batches) -> Batches:
-        names = (folder for batch in batches for folder in batch["folder"].to_pylist())
-        entries = ((folder, *entry) for folder in names for entry in _entries(file_system, _path(base, folder)))
-        while some := list(islice(entries, _FILES_PER_BATCH)):
-            yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=_ENTRIES)
 
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")) if folders is None else folders
-    return folders.mapInArrow(list_entries, from_arrow_schema(_ENTRIES))
+def store_listing(files: DataFrame) -> StoredListing:
+    """Fix listed files in a scratch table, and measure them on the way."""
+    sizes, size = Observation(), F.col("n_bytes")
+    measured = files.observe(sizes, F.sum(size + _OPENING_COST_BYTES).alias("cost"), F.max(size).alias("largest"))
+    stored = stage(measured, "listing")
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, (sizes.get["cost"] or 0) // _BYTES_PER_TASK)
+    return StoredListing(stored, n_tasks, sizes.get["largest"] or 0)
 
 
-def read_files(entries: DataFrame, root: str) -> DataFrame:
-    """One row (file_id, folder, file_name, modified_at, file_bytes) per file among entries from ``list_folders``.
+def read_files(listing: StoredListing, root: str) -> DataFrame:
+    """The listed rows with ``file_id``, which is a hash of the path, and ``file_bytes``.
 
-    Files are spread over tasks for reading, so a large folder is read by the whole cluster. The listing is stored,
-    so a retried task reads the same files. ``file_id`` is a hash of the path and ``modified_at`` is in UTC.
+    Where a row has ``byte_ranges``, an array of starts and ends in turn, only those are read, one after the other.
     """
-    file_system, base = open_folder(entries.sparkSession, root)
+    file_system, base = open_folder(listing.files.sparkSession, root)
 
-    def add_bytes(batches: Batches) -> Batches:
-        for batch in batches:
+    @F.arrow_udf("binary")
+    def read(requests: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for paths, ranges in requests:
             contents, size = [], 0
-            for end, file in enumerate(batch.to_pylist(), start=1):
-                with file_system.open_input_file(_path(base, file["folder"], file["file_name"])) as stream:
-                    contents.append(stream.read())
-                size += len(contents[-1])
-                if size >= _BYTES_PER_BATCH or end == len(batch):
-                    listed = batch.slice(end - len(contents), len(contents))
-                    yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
+            for path, bounds in zip(paths.to_pylist(), ranges.to_pylist(), strict=True):
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(contents, pa.binary())
                     contents, size = [], 0
+                contents.append(_content(file_system, f"{base}/{path}", bounds))
+                size += len(contents[-1])
+            yield pa.array(contents, pa.binary())
+
+    files = listing.files
+    byte_ranges = F.col("byte_ranges") if "byte_ranges" in files.columns else F.lit(None).cast("array<bigint>")
+    path = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
+    dealt = files.repartition(listing.n_tasks, path, byte_ranges)
+    named = dealt.select(F.xxhash64("folder", "file_name").alias("file_id"), "*")
+    return named.withColumn("file_bytes", read(path, byte_ranges)).drop("byte_ranges")
+
 
-    listing = stage(entries.where("is_file"), "listing")
-    cost = listing.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
-    n_tasks = max(entries.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    return (
-        listing.repartition(n_tasks, "folder", "file_name")
-        .mapInArrow(add_bytes, from_arrow_schema(_ENTRIES.append(pa.field("file_bytes", pa.binary()))))
-        .select(
-            F.xxhash64("folder", "file_name").alias("file_id"),
-            "folder",
-            "file_name",
-            from_epoch_seconds(F.col("modified")).alias("modified_at"),
-            "file_bytes",
-        )
-    )
-
-
-def _path(*parts: str) -> str:
-    return "/".join(filter(None, parts))
-
-
-def _entries(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool, int, int]]:
-    """The files and subfolders of a folder. A mounted one is streamed; Arrow can list others only as a whole."""
-    if isinstance(file_system, fs.LocalFileSystem):
-        infos = (file_system.get_file_info(entry.path) for entry in os.scandir(path))
-    else:
-        infos = file_system.get_file_info(fs.FileSelector(path))
-    for info in infos:
-        if info.type in (fs.FileType.File, fs.FileType.Directory):
-            yield info.base_name, info.is_file, (info.mtime_ns or 0) // 10**9, info.size or 0
+def _content(file_system: fs.FileSystem, path: str, bounds: list[int] | None) -> bytes:
+    with file_system.open_input_file(path) as file:
+        if bounds is None:
+            return file.read()
+        return b"".join(file.read_at(end - start, start) for start, end in zip(bounds[::2], bounds[1::2], strict=True))

@@ -1,31 +1,51 @@
 """The output folder of a batch job, whose tables change together and are never written over.
 
 Every run writes ``<table>/revision=<n>`` under a new number, and counts only once it is marked complete. A stopped
-run therefore leaves the earlier output readable. A *full* revision replaces all before it, which may then be expired.
-A *partial* one replaces what it names, such as some instances or reports.
+run therefore leaves the earlier output readable. A *full* revision replaces all before it. A *partial* one replaces
+what it names, such as some instances or reports. Revisions that nothing current needs can be expired.
 """
 
-from collections.abc import Collection, Iterator
+import json
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.sources.storage import child_names, own_scratch, touch, write_table
+from fleetvitals.sources import storage
+from fleetvitals.sources.storage import child_names, own_scratch, touch
 
-_STARTED, _FULL, _PARTIAL = "started", "full", "partial"
+_STARTED, _FULL, _PARTIAL, _EXPIRED = "started", "full", "partial", "expired"
 
 
 @dataclass(frozen=True)
 class Revision:
     """A revision that is being written."""
 
-    folder: str
+    output: "JobOutput"
     number: int
 
-    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, **options) -> DataFrame:
         """Write this revision of a table and return a scan of it."""
-        return write_table(rows, f"{self.folder}/{table}/revision={self.number}", *partition_by)
+        path = self.output.path(table, self.number)
+        storage.make_own_folder(self.output.spark, path)
+        return storage.write_table(rows, path, **options)
+
+    def bytes_of(self, table: str) -> int:
+        """The size of a table that has been written."""
+        return storage.table_bytes(self.output.spark, self.output.path(table, self.number))
+
+    def write_note(self, note: dict) -> None:
+        """Keep a few facts about the run beside its marks."""
+        storage.write_file(self.output.spark, self.output.mark_path(self.number, "json"), json.dumps(note).encode())
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """The folders that nothing needs, with their bytes: those ``removed``, and those ``left`` for their owner to."""
+
+    removed: dict[str, int]
+    left: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -38,43 +58,68 @@ class JobOutput:
     tables: Collection[str]
 
     def revisions(self) -> list[int]:
-        """The complete revisions from the last full one on; none before the first run has finished."""
+        """The complete revisions from the last full one on that have not expired; none before a run has finished."""
         marks = self._marks()
-        last_full = max((number for number, kind in marks if kind == _FULL), default=0)
-        return sorted(number for number, kind in marks if kind != _STARTED and number >= last_full)
-
-    def read(
-        self, table: str, revisions: Collection[int], schema: str | None = None, partitions: set[str] | None = None
-    ) -> DataFrame:
-        """The rows that these revisions wrote to a table, each with its ``revision``.
+        last_full = max(marks[_FULL], default=0)
+        return sorted(number for number in (marks[_FULL] | marks[_PARTIAL]) - marks[_EXPIRED] if number >= last_full)
 
-        ``partitions`` names the only partition folders whose files are listed; it needs the ``schema``.
-        """
+    def read(self, table: str, revisions: Collection[int], schema: str | None = None) -> DataFrame:
+        """The rows that these revisions wrote to a table, each with its ``revision``."""
         if not revisions:
             raise FileNotFoundError(f"{self.folder} holds no complete output of the {self.job} job.")
         reader = self.spark.read.option("basePath", f"{self.folder}/{table}")
         reader = reader.schema(f"{schema}, revision int") if schema else reader
-        paths = [f"{self.folder}/{table}/revision={number}" for number in revisions]
-        if partitions is not None:
-            paths = [f"{path}/{name}" for path in paths for name in child_names(self.spark, path) if name in partitions]
-        return reader.parquet(*paths)
+        return reader.parquet(*(self.path(table, number) for number in revisions))
+
+    def note(self, number: int) -> dict:
+        """The note of a complete revision."""
+        return json.loads(storage.read_file(self.spark, self.mark_path(number, "json")))
 
     @contextmanager
     def new_revision(self, full: bool) -> Iterator[Revision]:
         """A block that writes a revision. It becomes visible if the block ends well; its scratch tables go anyway."""
-        marks = self._marks()
-        if not marks and (foreign := sorted(set(self.tables).intersection(child_names(self.spark, self.folder)))):
+        started = self._marks()[_STARTED]
+        if not started and (foreign := sorted(set(self.tables).intersection(child_names(self.spark, self.folder)))):
             raise FileExistsError(f"{self.folder} holds {foreign}, which this job did not write. Use another folder.")
-        number = max((number for number, _ in marks), default=-1) + 1
-        touch(self.spark, f"{self._marks_folder}/{number}.{_STARTED}")
+        number = max(started, default=-1) + 1
+        touch(self.spark, self.mark_path(number, _STARTED))
         with own_scratch(self.spark):
-            yield Revision(self.folder, number)
-        touch(self.spark, f"{self._marks_folder}/{number}.{_FULL if full else _PARTIAL}")
+            yield Revision(self, number)
+        touch(self.spark, self.mark_path(number, _FULL if full else _PARTIAL))
+
+    def expire(self, needed: Collection[int], needed_by_table: Mapping[str, Collection[int]] | None = None) -> Expiry:
+        """Give up all revisions, stopped ones included, but the newest and the ``needed`` ones.
+
+        A table that is read by address and not by revision has its own entry in ``needed_by_table``.
+
+        Readers are first told to pass over those revisions, so a stop at any point leaves the output readable. Then
+        the tables that this application wrote itself are removed. The library deletes nothing else: tables of other
+        applications are only named as ``left``, and can from now on be deleted in any order.
+        """
+        marks, needed, expiry = self._marks(), {*needed, *self.revisions()[-1:]}, Expiry({}, {})
+        for number in sorted(marks[_STARTED] - needed - marks[_EXPIRED]):
+            touch(self.spark, self.mark_path(number, _EXPIRED))
+        for table in self.tables:
+            present = set(child_names(self.spark, f"{self.folder}/{table}"))
+            for number in sorted(marks[_STARTED].difference((needed_by_table or {}).get(table, needed))):
+                path = self.path(table, number)
+                if f"revision={number}" in present and (size := storage.table_bytes(self.spark, path)) is not None:
+                    (expiry.removed if storage.remove_own_table(self.spark, path) else expiry.left)[path] = size
+        return expiry
+
+    def path(self, table: str, number: int) -> str:
+        """The folder of one revision of a table."""
+        return f"{self.folder}/{table}/revision={number}"
+
+    def mark_path(self, number: int, kind: str) -> str:
+        """Where a revision's mark or note lies."""
+        return f"{self._marks_folder}/{number}.{kind}"
 
     @property
     def _marks_folder(self) -> str:
         return f"{self.folder}/_revisions_of_{self.job}"
 
-    def _marks(self) -> list[tuple[int, str]]:
-        names = (name.partition(".") for name in child_names(self.spark, self._marks_folder))
-        return [(int(number), kind) for number, _, kind in names if kind in (_STARTED, _FULL, _PARTIAL)]
+    def _marks(self) -> dict[str, set[int]]:
+        names = [name.partition(".") for name in child_names(self.spark, self._marks_folder)]
+        kinds = (_STARTED, _FULL, _PARTIAL, _EXPIRED)
+        return {kind: {int(number) for number, _, its in names if its == kind and number.isdigit()} for kind in kinds}

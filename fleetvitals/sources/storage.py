@@ -1,20 +1,30 @@
 """Parquet tables and scratch space on whatever file system the cluster shares."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, wraps
+from weakref import WeakKeyDictionary
 
+from pyarrow import fs
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetvitals.sources.folder_listing import file_system_at
+
+# What a Parquet write leaves in its folder, finished or not.
+_TABLE_ENTRY = re.compile(r"part-\d+-.*\.parquet|_SUCCESS|_temporary")
+
 _folders_of_block: ContextVar[list[str] | None] = ContextVar("folders_of_block", default=None)
+_folders_of_application: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options) -> DataFrame:
     """Write a Parquet table into a new or empty folder and return a scan of it."""
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -72,6 +82,45 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+def make_own_folder(spark: SparkSession, folder: str) -> None:
+    """Make a new folder for a table, and remember that this application made it."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(f"{folder} exists already. Is another job writing there?")
+    file_system.mkdirs(path)
+    _folders_of_application.setdefault(spark.sparkContext, set()).add(path.toString())
+
+
+def remove_own_table(spark: SparkSession, folder: str) -> bool:
+    """Remove a table if this application made its folder with ``make_own_folder``, and tell whether it did.
+
+    Anything that others have put into the folder stays, and the folder with it.
+    """
+    file_system, path = _locate(spark, folder)
+    made = _folders_of_application.get(spark.sparkContext, set())
+    if path.toString() not in made:
+        return False
+    for name in filter(_TABLE_ENTRY.fullmatch, child_names(spark, folder)):
+        file_system.delete(path.suffix(f"/{name}"), True)
+    if not child_names(spark, folder):
+        file_system.delete(path, True)
+    made.remove(path.toString())
+    return True
+
+
+def table_bytes(spark: SparkSession, folder: str) -> int | None:
+    """The size of what Parquet writes have left in a folder; None if all that it holds is something else."""
+    file_system, path = open_folder(spark, folder)
+    entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
+    own = [entry for entry in entries if _TABLE_ENTRY.fullmatch(entry.path[len(path) + 1 :].partition("/")[0])]
+    return None if entries and not own else sum(entry.size or 0 for entry in own)
+
+
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system behind a folder as Spark would name it, and the folder's path there."""
+    return file_system_at(qualified(spark, folder))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with a scheme, resolved the way Spark resolves it."""
     return _locate(spark, path)[1].toString()

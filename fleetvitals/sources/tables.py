@@ -48,8 +48,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name`` of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The input table ``name`` of a data folder, without any further column that it is partitioned by."""
+    declared = [column.split()[0] for column in SCHEMAS[name].split(", ")]
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*declared)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

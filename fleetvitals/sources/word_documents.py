@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import TEMPLATE_EXTENSION, is_document
 from fleetvitals.functions.word_text import word_runs
-from fleetvitals.sources.folder_tree import list_folders, read_files
+from fleetvitals.sources.folder_tree import list_files, read_files
 from fleetvitals.sources.job_output import JobOutput
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import exists, stage
 from fleetvitals.sources.tables import SCHEMAS
 
 _TABLES = {
@@ -38,11 +38,11 @@ def import_templates(spark: SparkSession, word_folder: str, output_folder: str)
 
     ``template_id`` is a hash of the name. A template that cannot be read is set aside whole, and the job goes on.
     """
-    with _output(spark, output_folder).new_revision(full=True) as revision:
-        entries = list_folders(spark, word_folder).where(is_document(F.col("file_name"), TEMPLATE_EXTENSION))
+    with template_output(spark, output_folder).new_revision(full=True) as revision:
+        listed = list_files(spark, word_folder, is_document(F.col("file_name"), TEMPLATE_EXTENSION))
         is_readable, content = F.col("runs").isNotNull(), F.col("file_bytes")
         documents = stage(
-            read_files(entries, word_folder)
+            read_files(listed, word_folder)
             .withColumnRenamed("file_id", "template_id")
             .withColumn("runs", word_runs(content))
             .withColumn("file_bytes", F.when(~is_readable, content)),
@@ -57,12 +57,18 @@ def import_templates(spark: SparkSession, word_folder: str, output_folder: str)
 
 
 def imported_templates(spark: SparkSession, folder: str) -> ImportedTemplates | None:
-    """What the last finished import stored in a folder, if any."""
-    output = _output(spark, folder)
-    if revisions := output.revisions():
-        return ImportedTemplates(*(output.read(name, revisions, _TABLES[name]).drop("revision") for name in _TABLES))
-    return None
+    """What the last finished import or mending stored in a folder, if any. A table that it left out is empty."""
+    output = template_output(spark, folder)
+    revisions = output.revisions()
 
+    def table(name: str) -> DataFrame:
+        if exists(spark, output.path(name, revisions[-1])):
+            return output.read(name, revisions, _TABLES[name]).drop("revision")
+        return spark.createDataFrame([], _TABLES[name]).limit(0)
 
-def _output(spark: SparkSession, folder: str) -> JobOutput:
+    return ImportedTemplates(*map(table, _TABLES)) if revisions else None
+
+
+def template_output(spark: SparkSession, folder: str) -> JobOutput:
+    """The revisions of the templates in a folder."""
     return JobOutput(spark, folder, "template_import", _TABLES)

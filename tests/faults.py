@@ -33,6 +33,18 @@ def make_unreadable(files: Iterable[Path]) -> None:
     assert [file.write_bytes(bytes(file.stat().st_size)) for file in files]
 
 
+@contextmanager
+def unreadable_for_now(files: Iterable[Path]):
+    """A context in which stored files are spoilt."""
+    contents = {file: file.read_bytes() for file in files}
+    make_unreadable(contents)
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def stored_bytes(folder: Path) -> dict[Path, bytes]:
     """The content of every file below a folder."""
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}

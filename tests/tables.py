@@ -47,6 +47,14 @@ def file_rows(contents: Mapping[str, bytes]) -> list[tuple]:
     return [(number, path[0], path[2], NOON, contents["".join(path)]) for number, path in paths]
 
 
+def write_tree(root: Path, contents: Mapping[str, bytes]) -> str:
+    """Put files below ``root``, from their paths and bytes."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def sheet_rows(sheets: Mapping[tuple[int, str], list[list]]) -> list[tuple]:
     """``sheet_rows`` from each (workbook_id, sheet_name)'s header and data rows, numbered with gaps."""
     return [(*sheet, 3 * number, cells) for sheet, lines in sheets.items() for number, cells in enumerate(lines)]

@@ -7,7 +7,6 @@ import pytest
 
 from fleetvitals.ingest import store as store_module
 from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
-from fleetvitals.ingest.exports import bucket_of_section
 from fleetvitals.ingest.typed_sections import Field, load_section, read_section
 from tests.comparison import assert_rows, plan_nodes, recorded_plans
 from tests.faults import Stopped, make_unreadable, stopping_at, stored_bytes
@@ -83,19 +82,11 @@ def test_every_column_of_a_section_can_be_selected(make, tmp_path):
     assert_rows(declared, [("B", 1, "S.csv", 5, None, ["Name", "name "], ["y", "z"])])
 
 
-def test_a_section_is_read_from_its_own_partition_alone(store, tmp_path):
-    make_unreadable((tmp_path / "contents").glob(f"*/section_bucket={bucket_of_section('Disks')}/*.parquet"))
-    assert read_section(store, "Waits").count() == 4
+def test_a_limit_keeps_the_leading_rows_of_each_instance(store):
     assert_rows(store.rows({"Waits": 1}).select("instance_name", "row_pos"), [("A", 1), ("B", 1)])
 
 
-def test_only_the_files_of_the_wanted_sections_are_listed(store):
-    folders = {path.split("/")[-2] for path in store.rows({"Waits": None}).inputFiles() if "/contents/" in path}
-    assert folders == {f"section_bucket={bucket_of_section('Waits')}"}
-
-
-def test_a_section_whose_partition_was_never_written_has_no_rows(store):
-    assert bucket_of_section("Absent") not in map(bucket_of_section, ["Waits", "Disks"])
+def test_a_section_that_was_never_written_has_no_rows(store):
     assert_rows(store.rows({"Absent": None}), [])
     with pytest.raises(KeyError):
         read_section(store, "Absent")

@@ -1,14 +1,20 @@
 """The properties of query plans that the jobs rely on at scale."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from fleetvitals.health.queries import database_load
 from fleetvitals.history.queries import statement_regressions
-from fleetvitals.ingest.consolidate import consolidate
+from fleetvitals.ingest.consolidate import consolidate, refresh
 from fleetvitals.ingest.exports import list_exports
 from fleetvitals.ingest.lineage import latest_records
+from fleetvitals.ingest.merge import parse_exports
 from fleetvitals.ingest.queries import classify_files, export_lineage, infer_types, scan_csv
+from fleetvitals.ingest.typed_sections import read_section
 from fleetvitals.operators.lookups import with_group_totals
+from fleetvitals.plans.shipped import FULL_REPORT
+from fleetvitals.reports.end_to_end import as_workbooks
 from fleetvitals.reports.queries import cpu_usage_chart
 from fleetvitals.sources.tables import read_table
 from tests.comparison import plan_nodes, plan_of, recorded_plans
@@ -35,11 +41,31 @@ def test_files_are_parsed_once_and_need_no_keyed_shuffle(spark, sample_fleet):
 def test_consolidation_parses_once_and_never_moves_raw_bytes(spark, sample_fleet, tmp_path, as_if_large):
     with recorded_plans() as plans:
         plans.append(plan_of(consolidate(read_table(spark, sample_fleet, "export_files"), str(tmp_path)).grid()))
-    assert sum(len(plan_nodes(plan, "ArrowEvalPython")) for plan in plans) == 1
+    assert sum(plan.count("_read_batch(") for plan in plans) == 1
     moves = [node for plan in plans for node in plan_nodes(plan, "Exchange|Sort")]
     assert moves and not any("file_bytes" in node for node in moves)
 
 
+def test_exports_are_measured_for_their_layout_without_being_parsed(spark, sample_fleet):
+    parsed = parse_exports(list_exports(read_table(spark, sample_fleet, "export_files")))
+    assert not plan_nodes(plan_of(parsed.groupBy("section", "piece").sum("n_bytes")), "ArrowEvalPython")
+
+
+def test_records_are_shuffled_once_on_writing_and_never_on_reading(spark, sample_fleet, tmp_path, as_if_large):
+    def record_shuffles(plans: list[str]) -> int:
+        exchanges = [node for plan in plans for node in plan_nodes(plan, r"\w*Exchange")]
+        return sum(bool(re.search(r"\b(records|cells|texts|_fetched)#", node)) for node in exchanges)
+
+    with recorded_plans() as writing:
+        store = consolidate(read_table(spark, sample_fleet, "export_files"), str(tmp_path), target_file_bytes=50_000)
+    assert record_shuffles(writing) == 1
+    refresh(store, read_table(spark, sample_fleet, "export_changes"))
+    with recorded_plans() as reading:
+        as_workbooks(store, FULL_REPORT)
+    reads = store.rows(), store.of_instance("INS0000000FARM").grid(), read_section(store, "Volume Info")
+    assert record_shuffles([*reading, *map(plan_of, reads)]) == 0
+
+
 def test_types_are_inferred_from_one_parse(spark, sample_fleet):
     with recorded_plans() as plans:
         infer_types(spark, sample_fleet)
