@@ -34,10 +34,15 @@ def with_date(text: Column, run_date: date) -> Column:
     return F.replace(text, F.lit(DATE_PLACEHOLDER), F.lit(f"{run_date:%m.%Y}"))
 
 
+def dated_text(run_date: date) -> Column:
+    """A run's text ``with_date``, unless it is in a page header."""
+    return F.when(_is_dated(), with_date(F.col("run_text"), run_date)).otherwise(F.col("run_text"))
+
+
 def stamp_date(template_runs: DataFrame, run_date: date) -> DataFrame:
     """The runs with the date filled in, except in page headers, and how often that happened."""
     replaced = F.when(_is_dated(), occurrences(F.col("run_text"), DATE_PLACEHOLDER)).otherwise(0)
-    return template_runs.withColumns({"run_text": _dated_text(run_date), "n_replaced": replaced})
+    return template_runs.withColumns({"run_text": dated_text(run_date), "n_replaced": replaced})
 
 
 def replace_with_tables(
@@ -45,7 +50,7 @@ def replace_with_tables(
 ) -> DataFrame:
     """The full layout: the first working table that a paragraph mentions takes its place. Other text gets the date."""
     held = F.filter("tables", lambda table: F.array_contains("mentions", table["spec_id"]))
-    paragraphs = _paragraphs(template_runs, reports, resolved, specs, _dated_text(run_date))
+    paragraphs = _paragraphs(template_runs, reports, resolved, specs, dated_text(run_date))
     text = F.when(F.col("table").isNull(), F.col("text"))
     return _blocks(paragraphs.withColumns({"table": F.get(held, 0), "sub_pos": F.lit(0)}), text)
 
@@ -111,10 +116,6 @@ def _is_dated() -> Column:
     return F.col("doc_region").isin(*DATED_REGIONS)
 
 
-def _dated_text(run_date: date) -> Column:
-    return F.when(_is_dated(), with_date(F.col("run_text"), run_date)).otherwise(F.col("run_text"))
-
-
 def _paragraphs(
     template_runs: DataFrame, reports: DataFrame, resolved: DataFrame, specs: Sequence[Spec], run_text: Column
 ) -> DataFrame:

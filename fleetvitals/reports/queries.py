@@ -7,19 +7,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest.consolidate import spread_by_section
+from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.plans import shipped
 from fleetvitals.plans.specs import Spec, charts_in, load_specs, tables_in
 from fleetvitals.reports import audit, charts, pairing, placement, tables
 from fleetvitals.reports.build import Layout, ReportJob
-from fleetvitals.reports.end_to_end import refresh_health_check, run_health_check
+from fleetvitals.reports.end_to_end import health_check_folders, refresh_health_check, run_health_check
 from fleetvitals.reports.inputs import Templates, Workbooks
+from fleetvitals.reports.mending import mend_templates
 from fleetvitals.reports.placement import PARAGRAPH
 from fleetvitals.reports.resolution import ITEM, resolve
 from fleetvitals.reports.stored import StoredReports
 from fleetvitals.reports.typed_views import capped_chart, capped_table, volume_properties
+from fleetvitals.retention import expire_output, inventory
 from fleetvitals.sources.storage import scratch_folder, stage
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import read_spread, read_table
 
 # Queries give the same result whenever they run. The jobs they call take the run time as an argument.
 RUN_TIME = datetime(2024, 8, 6, 9, 30)
@@ -55,7 +57,7 @@ def _reports(spark: SparkSession, data_dir: str, mapping_name: str, layout: Layo
 
 
 def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_by_section(read_table(spark, data_dir, "export_files"))
+    return read_spread(spark, data_dir, "export_files")
 
 
 def _health_check_settings(spark: SparkSession, data_dir: str) -> tuple[Templates, list[Spec], date, str]:
@@ -126,6 +128,17 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expire_old_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run two health checks and a refresh into one folder, expire what they replaced, and list what remains."""
+    templates, specs, run_date, folder = _health_check_settings(spark, data_dir)
+    for mapping in (_specs(spark, data_dir, "custom"), specs):
+        run_health_check(_export_files(spark, data_dir), templates, mapping, run_date, folder)
+    refresh_health_check(read_table(spark, data_dir, "export_changes"), templates, specs, run_date, folder)
+    expire_output(spark, folder)
+    datasets, reports = health_check_folders(folder)
+    return inventory(DatasetStore(spark, datasets), StoredReports.read(spark, reports))
+
+
 def place_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full reports, and return every table cell at the paragraph that shows it."""
     cells = _reports(spark, data_dir, "full").shown_cells()
@@ -171,6 +184,12 @@ def substitute_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.stamp_date(read_table(spark, data_dir, "template_runs"), RUN_TIME)
 
 
+def mend_split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the runs of all templates with split placeholders joined, and return them with and without the date."""
+    mended = mend_templates(read_table(spark, data_dir, "template_runs"), scratch_folder(spark, "templates"))
+    return mended.withColumn("dated_text", placement.dated_text(RUN_TIME))
+
+
 def resolve_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spec against every workbook: whether it works, and which columns and how many rows it selects."""
     return _resolved(spark, data_dir, _specs(spark, data_dir)).select(*ITEM, "status", "column_names", "n_rows")

@@ -22,7 +22,7 @@ from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.reports import pairing
 from fleetvitals.reports.resolution import FAILURES, ITEM
-from fleetvitals.sources.job_output import JobOutput
+from fleetvitals.sources.job_output import Expiry, JobOutput
 from fleetvitals.sources.revisions import without_superseded
 from fleetvitals.sources.storage import stage
 
@@ -38,6 +38,15 @@ def report_output(spark: SparkSession, folder: str) -> JobOutput:
     return JobOutput(spark, folder, "report", [table.name for table in fields(StoredReports)])
 
 
+def expire_reports(spark: SparkSession, folder: str) -> Expiry:
+    """Give up the revisions that are not the last to build, skip or withdraw any report."""
+    output, needed = report_output(spark, folder), []
+    if revisions := output.revisions():
+        last_words = output.read("templates", revisions).groupBy("report_name").agg(F.max("revision").alias("revision"))
+        needed = last_words.agg(F.collect_set("revision")).first()[0]
+    return output.expire(needed)
+
+
 @dataclass(frozen=True)
 class StoredReports:
     """The reports of a folder at one moment, and views of them. Later runs do not change what it shows."""
@@ -54,14 +63,15 @@ class StoredReports:
         output = report_output(spark, folder)
         revisions = output.revisions()
         stored = cls(*side_by_side(spark, *(partial(output.read, table, revisions) for table in output.tables)))
+        is_listed = ~F.col("reason").eqNullSafe(WITHDRAWN)
         if len(revisions) == 1:
-            return stored
+            return replace(stored, templates=stored.templates.where(is_listed))
         rebuilt = stored.templates.where(F.col("revision") > revisions[0])
         templates, blocks, outcomes = (
             without_superseded(table, rebuilt, ["report_name"])
             for table in (stored.templates, stored.blocks, stored.outcomes)
         )
-        templates = templates.where(~F.col("reason").eqNullSafe(WITHDRAWN))
+        templates = templates.where(is_listed)
         cells, slices = (_among(it, templates, ["revision", "workbook_id"]) for it in (stored.cells, stored.slices))
         return cls(templates, blocks, cells, slices, outcomes)
 
@@ -118,6 +128,19 @@ class StoredReports:
         sizes = {"n_cells": F.when(is_table, size).otherwise(0), "n_slices": F.when(is_table, 0).otherwise(size)}
         return sized.withColumns(sizes).drop("count")
 
+    def sizes(self) -> DataFrame:
+        """One row per report: its paragraphs, and the table cells, their code points and the slices that it shows."""
+        cells = self.cells.select(*_STORED_ITEM, F.lit(1).alias("n_cells"), F.length("cell_text").alias("n_chars"))
+        slices = self.slices.select(*_STORED_ITEM, F.lit(1).alias("n_slices"))
+        items = cells.unionByName(slices, allowMissingColumns=True)
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_cells", "n_chars", "n_slices")]
+        shown = F.array_compact(F.array_append("charts.spec_id", F.col("table.spec_id")))
+        places = self.blocks.select("*", F.posexplode_outer(shown).alias("place", "spec_id"))
+        is_paragraph = (F.col("sub_pos") == 0) & (F.zeroifnull("place") == 0)
+        sized = lookup(places, items.groupBy(*_STORED_ITEM).agg(*totals), _STORED_ITEM, "left")
+        sizes = sized.groupBy("report_name").agg(F.count_if(is_paragraph).alias("n_paragraphs"), *totals)
+        return pairing.paired(self.templates).join(sizes, "report_name", "left").fillna(0, sizes.columns[1:])
+
     def cells_changed_since(self, earlier: "StoredReports") -> DataFrame:
         """The places where a table cell has come, gone, or got another text or workbook since an earlier reading.
 
