@@ -3,9 +3,11 @@
 A *collection* is what one server of one instance exported at one time. A history folder is a data folder whose
 tables only grow. A load skips the collections that a table holds, and writes each of the others into a single
 file. So a collection is stored wholly or not at all, and a load that is repeated after a stop adds only the rest.
+
+Tables are partitioned by the month of collection, and a load looks only into the months that arrive.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,11 +22,12 @@ from fleetvitals.functions.values import read_as
 from fleetvitals.ingest.exports import FILE, data_records, list_exports, read_exports
 from fleetvitals.ingest.lineage import collected_at, with_titles
 from fleetvitals.operators.evaluation import side_by_side
-from fleetvitals.sources.storage import exists, own_scratch, stage
+from fleetvitals.sources.storage import child_names, exists, own_scratch, stage
 from fleetvitals.sources.tables import SCHEMAS, read_table, table_path
 
 COLLECTION = ["instance_name", "server_name", "collected_at"]
 
+_MONTH = "collected_month"
 _SKIPPED = "skipped_exports"
 _SKIPPED_SCHEMA = "file_id bigint, instance_name string, file_name string, reason string"
 _READERS = {"integer": "long", "timestamp_ntz": "timestamp"}
@@ -74,8 +77,12 @@ class History:
 
     def adopt(self, data_dir: str) -> None:
         """Take over the collections of another data folder's history tables."""
-        tables = {name: read_table(self.spark, data_dir, name) for name in FEEDS}
-        side_by_side(self.spark, *(partial(self._append, name, rows, COLLECTION) for name, rows in tables.items()))
+
+        def adopt_table(name: str) -> None:
+            rows = read_table(self.spark, data_dir, name)
+            self._append(name, rows, _months_of(rows))
+
+        side_by_side(self.spark, *(partial(adopt_table, name) for name in FEEDS))
 
     def load(self, files: DataFrame) -> None:
         """Append the records of new collections among ``files``. A value that does not fit its column is null."""
@@ -85,10 +92,11 @@ class History:
             parsed = stage(read_exports(titled).withColumn("reason", reason).drop("file_bytes"), "collections")
             usable = parsed.where("reason IS NULL")
             skipped = parsed.where("reason IS NOT NULL").select("file_id", *FILE, "reason").union(_unnamed(files))
+            months = _months_of(usable)
             side_by_side(
                 self.spark,
-                partial(self._append, _SKIPPED, skipped, [*FILE, "reason"]),
-                *(partial(self._append, name, _typed_records(usable, name), COLLECTION) for name in FEEDS),
+                partial(self._record_skipped, skipped),
+                *(partial(self._append, name, _typed_records(usable, name), months) for name in FEEDS),
             )
 
     def table(self, name: str) -> DataFrame:
@@ -96,16 +104,35 @@ class History:
         schema = _SKIPPED_SCHEMA if name == _SKIPPED else f"source_file_id bigint, record_no bigint, {SCHEMAS[name]}"
         if not exists(self.spark, table_path(self.folder, name)):
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        return self.spark.read.schema(schema).parquet(table_path(self.folder, name)).drop(_MONTH)
 
     def skipped_exports(self) -> DataFrame:
         """The exports of the tables' titles that were unreadable or had no collection time, with the reason."""
         return self.table(_SKIPPED)
 
-    def _append(self, name: str, rows: DataFrame, unit: list[str]) -> None:
-        new = rows.join(self.table(name).select(*unit).distinct(), unit, "left_anti").repartition(*unit)
-        writer = new.sortWithinPartitions(*unit).write.option("maxRecordsPerFile", 0)
-        writer.mode("append").parquet(table_path(self.folder, name))
+    def _append(self, name: str, rows: DataFrame, months: Collection[int]) -> None:
+        path = table_path(self.folder, name)
+        entries = child_names(self.spark, path)
+        if any(entry.endswith(".parquet") for entry in entries):
+            raise ValueError(f"{path} is not partitioned by month. Adopt its folder into a new history.")
+        if partitions := [f"{path}/{_MONTH}={month}" for month in months if f"{_MONTH}={month}" in entries]:
+            held = self.spark.read.schema(SCHEMAS[name]).parquet(*partitions)
+            rows = rows.join(held.select(*COLLECTION).distinct(), COLLECTION, "left_anti")
+        new = rows.withColumn(_MONTH, _month()).repartition(*COLLECTION).sortWithinPartitions(_MONTH, *COLLECTION)
+        new.write.option("maxRecordsPerFile", 0).partitionBy(_MONTH).mode("append").parquet(path)
+
+    def _record_skipped(self, skipped: DataFrame) -> None:
+        new = skipped.join(self.skipped_exports(), [*FILE, "reason"], "left_anti")
+        new.hint("rebalance").write.mode("append").parquet(table_path(self.folder, _SKIPPED))
+
+
+def _month() -> Column:
+    return F.year("collected_at") * 100 + F.month("collected_at")
+
+
+def _months_of(rows: DataFrame) -> list[int]:
+    """The months of collection, as in 202408. The calendar bounds their number."""
+    return rows.agg(F.collect_set(_month())).first()[0]
 
 
 def _unnamed(files: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from unittest.mock import patch
 import pytest
 
 from fleetvitals.history.collections import History
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_rows
-from tests.faults import Stopped
+from tests.faults import Stopped, unreadable_for_now
 
 CPU = b"Event Time,event_time,System Idle Process\n3/1/2024 1:05:09 PM,x,7\n3/1/2024 1:05:09 PM,x,7\nsoon,,2147483648"
 
@@ -45,3 +45,16 @@ def test_a_load_that_stops_and_repeats_adds_each_record_once(spark, make, tmp_pa
     assert_rows(history.table("file_io_stats").select("source_file_id", "record_no", "size_mb"), [(3, 1, 2.5)])
     skipped = [(4, "empty"), (5, "no_collection_time"), (6, "no_collection_time")]
     assert_rows(history.skipped_exports().select("file_id", "reason"), skipped)
+
+
+def test_a_load_opens_only_the_months_that_arrive(spark, make, tmp_path):
+    def collections(*stamps: str):
+        return make.files({export("H", "IO Stats By File", stamp): b"file_id\n1" for stamp in stamps})
+
+    history = History(spark, str(tmp_path))
+    history.load(collections("20240131235959", "20240201000000"))
+    with unreadable_for_now(tmp_path.glob("*/collected_month=202401/*.parquet")):
+        history.load(collections("20240201000000", "20240229120000", "20240301120000"))
+    stored = read_table(spark, str(tmp_path), "file_io_stats")
+    assert_rows(stored.selectExpr("month(collected_at)"), [(1,), (2,), (2,), (3,)])
+    assert len(stored.columns) == len(SCHEMAS["file_io_stats"].split(", "))
