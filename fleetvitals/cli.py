@@ -9,18 +9,27 @@ from pyspark.sql import functions as F
 
 from fleetvitals.history.backup_history import BackupHistory
 from fleetvitals.history.collections import FEEDS, History
-from fleetvitals.ingest.consolidate import consolidate, refresh
-from fleetvitals.ingest.store import DatasetStore
+from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
+from fleetvitals.ingest.export_tree import read_export_tree
+from fleetvitals.ingest.store import TARGET_FILE_BYTES, DatasetStore
+from fleetvitals.ingest.sync import sync_tree
 from fleetvitals.ingest.typed_sections import Field, load_section, read_section
 from fleetvitals.plans.shipped import MAPPINGS
 from fleetvitals.plans.specs import Spec, load_specs, sheets_used
 from fleetvitals.queries import all_queries
 from fleetvitals.reports.build import Layout, ReportJob
-from fleetvitals.reports.end_to_end import as_workbooks, refresh_health_check, run_health_check
+from fleetvitals.reports.end_to_end import (
+    as_workbooks,
+    build_reports,
+    health_check_folders,
+    refresh_health_check,
+    update_reports,
+)
 from fleetvitals.reports.inputs import Templates, Workbooks
+from fleetvitals.reports.mending import mend_templates
 from fleetvitals.reports.stored import StoredReports
+from fleetvitals.retention import expire_output
 from fleetvitals.session import job_session
-from fleetvitals.sources.folder_tree import read_export_tree
 from fleetvitals.sources.tables import SCHEMAS
 from fleetvitals.sources.word_documents import import_templates
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
@@ -50,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _consolidate(spark: SparkSession, arguments: Arguments) -> None:
     """Merge each instance's exports into a stored dataset."""
-    _summarise_datasets(consolidate(_export_files(spark, arguments), arguments.output))
+    _summarise_datasets(_consolidated(spark, arguments, arguments.output))
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
@@ -61,6 +70,34 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     _summarise_datasets(store)
 
 
+def _sync(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring the stored datasets in the output folder up to date with their tree, opening only what has changed."""
+    store = DatasetStore(spark, arguments.output)
+    _sync_datasets(store, arguments.tree, arguments.instance)
+    _summarise_datasets(store)
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the stored datasets in the output folder as one revision of well-sized files."""
+    store = DatasetStore(spark, arguments.output, arguments.file_mb << 20)
+    was_needed = store.compact()
+    (ledger,) = store.ledgers().values()
+    print(f"{'Compacted' if was_needed else 'Already compact'}: {ledger.bytes_stored} bytes, {ledger.data_files} files")
+
+
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Give up replaced and unfinished datasets and reports, and print the folders that can now be deleted."""
+    for folder, size in expire_output(spark, arguments.output).left.items():
+        print(f"{size}\t{folder}")
+
+
+def _mend_templates(spark: SparkSession, arguments: Arguments) -> None:
+    """Store templates with the placeholders that an editor has split over runs joined again."""
+    templates = Templates.read(spark, arguments.templates)
+    mended = mend_templates(templates.runs, arguments.output, templates.files)
+    print(f"{mended.agg(F.sum('n_joined')).first()[0] or 0} placeholders joined")
+
+
 def _import_templates(spark: SparkSession, arguments: Arguments) -> None:
     """Turn a folder of Word templates into the template_files and template_runs tables."""
     imported = import_templates(spark, arguments.folder, arguments.output)
@@ -82,14 +119,25 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
 
 def _health_check(spark: SparkSession, arguments: Arguments) -> None:
     """Consolidate the exports and build the reports in one run."""
-    inputs = _export_files(spark, arguments), Templates.read(spark, arguments.templates), _specs(spark, arguments)
-    _summarise_reports(run_health_check(*inputs, arguments.date, arguments.output, arguments.resume))
+    settings = Templates.read(spark, arguments.templates), _specs(spark, arguments), arguments.date
+    datasets, reports = health_check_folders(arguments.output)
+    store = DatasetStore(spark, datasets)
+    if not (arguments.resume and store.exists()):
+        _consolidated(spark, arguments, datasets)
+    _summarise_reports(build_reports(store, *settings, reports))
 
 
 def _refresh_reports(spark: SparkSession, arguments: Arguments) -> None:
-    """Apply change notices to the output of a health check, and rebuild the reports that are out of date."""
-    inputs = _read(spark, "export_changes", arguments.changes), Templates.read(spark, arguments.templates)
-    _summarise_reports(refresh_health_check(*inputs, _specs(spark, arguments), arguments.date, arguments.output))
+    """Apply change notices or a changed tree to the output of a health check, and rebuild outdated reports."""
+    settings = Templates.read(spark, arguments.templates), _specs(spark, arguments), arguments.date
+    if arguments.changes:
+        changes = _read(spark, "export_changes", arguments.changes)
+        _summarise_reports(refresh_health_check(changes, *settings, arguments.output))
+    else:
+        datasets, reports = health_check_folders(arguments.output)
+        store = DatasetStore(spark, datasets)
+        _sync_datasets(store, arguments.tree)
+        _summarise_reports(update_reports(store, *settings, reports))
 
 
 def _read_section(spark: SparkSession, arguments: Arguments) -> None:
@@ -151,6 +199,17 @@ def _export_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return read_export_tree(spark, arguments.tree) if arguments.tree else _read(spark, "export_files", arguments.files)
 
 
+def _consolidated(spark: SparkSession, arguments: Arguments, folder: str) -> DatasetStore:
+    if arguments.tree:
+        return consolidate_tree(spark, arguments.tree, folder, arguments.file_mb << 20)
+    return consolidate(_read(spark, "export_files", arguments.files), folder, arguments.file_mb << 20)
+
+
+def _sync_datasets(store: DatasetStore, tree: str, instance: str | None = None) -> None:
+    sync = sync_tree(store, tree, instance)
+    print(f"{sync.added} exports added, {sync.changed} changed, {sync.removed} removed")
+
+
 def _specs(spark: SparkSession, arguments: Arguments) -> Sequence[Spec]:
     if not arguments.specs:
         specs = MAPPINGS.get(arguments.mapping)
@@ -167,7 +226,7 @@ def _specs(spark: SparkSession, arguments: Arguments) -> Sequence[Spec]:
 def _summarise_datasets(store: DatasetStore) -> None:
     totals = store.sections().agg(F.count_distinct("dataset_name"), F.count("*"), F.sum("n_rows"))
     datasets, sections, rows = totals.first()
-    print(f"{datasets} datasets, {sections} sections, {rows or 0} rows, {store.quarantine().count()} files set aside")
+    print(f"{datasets} datasets, {sections} sections, {rows or 0} rows, {store.set_aside().count()} files set aside")
 
 
 def _summarise_reports(reports: StoredReports) -> None:
@@ -182,8 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the result; default: show its first rows")
 
-    changes = argparse.ArgumentParser(add_help=False)
-    changes.add_argument("--changes", required=True, help="an export_changes table")
+    file_size = argparse.ArgumentParser(add_help=False)
+    file_size.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="target size of data files")
 
     exports = argparse.ArgumentParser(add_help=False)
     source = exports.add_mutually_exclusive_group(required=True)
@@ -206,8 +265,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("consolidate", _consolidate, exports, output)
-    command("refresh", _refresh, changes, output)
+    command("consolidate", _consolidate, exports, output, file_size)
+    command("refresh", _refresh, output).add_argument("--changes", required=True, help="an export_changes table")
+
+    sync = command("sync", _sync, output)
+    sync.add_argument("--tree", required=True, help="folder with one subfolder of CSV exports per instance")
+    sync.add_argument("--instance", help="default: all instances")
+
+    command("compact", _compact, output, file_size)
+    command("expire", _expire, output)
 
     stored_section = command("read-section", _read_section, result)
     stored_section.add_argument("--datasets", required=True, help="output folder of a consolidation")
@@ -218,6 +284,9 @@ def _parser() -> argparse.ArgumentParser:
     word_folder = command("import-templates", _import_templates, output)
     word_folder.add_argument("--folder", required=True, help="folder of .docx files")
 
+    mending = command("mend-templates", _mend_templates, output)
+    mending.add_argument("--templates", required=True, help="data folder with template_files and template_runs")
+
     report = command("report", _report, templates, output)
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--datasets", help="output folder of a consolidation")
@@ -225,10 +294,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--layout", choices=[layout.value for layout in Layout], help="default: 'append' for 'basic'")
     report.add_argument("--only", nargs=2, metavar=("TEMPLATE", "WORKBOOK"), help="pair just these two file names")
 
-    health_check = command("health-check", _health_check, exports, templates, output)
+    health_check = command("health-check", _health_check, exports, templates, output, file_size)
     health_check.add_argument("--resume", action="store_true", help="keep the complete datasets of a stopped run")
 
-    command("refresh-reports", _refresh_reports, changes, templates, output)
+    source = command("refresh-reports", _refresh_reports, templates, output).add_mutually_exclusive_group(required=True)
+    source.add_argument("--changes", help="an export_changes table")
+    source.add_argument("--tree", help="the folder of exports, to be listed again")
 
     history = command("load-history", _load_history, exports, output)
     history.add_argument("--adopt", help="data folder whose history tables are taken over first")

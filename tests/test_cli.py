@@ -5,7 +5,7 @@ import pytest
 from fleetvitals import cli
 from fleetvitals.reports.stored import StoredReports
 from tests.comparison import assert_rows
-from tests.tables import after, write_rows
+from tests.tables import after, write_rows, write_tree
 from tests.word_files import document, paragraph
 
 
@@ -56,6 +56,24 @@ def test_from_word_templates_to_refreshed_reports(spark, run, tmp_path):
     assert "INS1" in run("read-section", "--datasets", tmp_path / "out/datasets", "--section", export[:-4])
 
 
+def test_upkeep_of_a_health_check_whose_tree_changes(spark, run, tmp_path):
+    export = "INS1/Connection Counts by IP Address.csv"
+    tree, datasets = write_tree(tmp_path / "tree", {export: b"n\n1"}), tmp_path / "out/datasets"
+    write_rows(tmp_path, "template_files", [(1, "HC_INS1.docx")])
+    write_rows(tmp_path, "template_runs", [(1, "body", 1, 1, "<conn_"), (1, "body", 1, 2, "count>")])
+    where = "--tree", tree, "--templates", tmp_path / "mended", "--output", tmp_path / "out"
+
+    assert "1 placeholders joined" in run("mend-templates", "--templates", tmp_path, "--output", tmp_path / "mended")
+    run("health-check", *where)
+    write_tree(tmp_path / "tree", {export: b"n\n2"})
+    assert "0 exports added, 1 changed, 0 removed" in run("refresh-reports", *where)
+    assert "0 exports added, 0 changed, 0 removed" in run("sync", "--tree", tree, "--output", datasets)
+    assert run("compact", "--output", datasets).startswith("Compacted")
+    assert run("compact", "--output", datasets).startswith("Already compact")
+    run("expire", "--output", tmp_path / "out")
+    assert_rows(StoredReports.read(spark, f"{tmp_path}/out/reports").shown_cells().select("cell_text"), ["n", "2"])
+
+
 def test_loads_and_streams(spark, run, tmp_path):
     write_rows(tmp_path, "export_files", [(1, "A", "S.csv", after(days=0), b"n\n1\nx")])
     write_rows(tmp_path, "backup_sets", [{"database_name": "d", "finished_at": after(days=0)}, {}])
