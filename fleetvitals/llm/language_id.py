@@ -4,12 +4,16 @@ This follows Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexin
 vector of +1 and -1. A trigram's vector is the product of its letters' vectors, each rotated by its place, and
 a text's profile is the sum over its trigrams. A language's prototype is the sum of its texts' profiles, so
 training is one aggregation over all of them, and the model's size does not depend on the corpus or its alphabets.
+
+Trigrams tell languages apart, but a word or two may share hardly any with a prototype. Whether a text belongs to any
+known language is therefore judged by a second profile, of its single letters, which is as clear at every length.
 """
 
 import hashlib
 import sys
 import unicodedata
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache
 
@@ -22,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from fleetvitals.llm.corpus import doc_id, text_or_empty, whole_row
 from fleetvitals.llm.tasks import Batches, map_batches, prepare_workers, small_batches
 from fleetvitals.operators.evaluation import compute_once
+from fleetvitals.sources.storage import stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -32,22 +37,25 @@ _TRAINING_BYTES_PER_STEP = 4 << 20
 _GAP = ord(" ")
 
 _PARTIAL_SUMS = pa.schema({"lang": pa.string(), "dimension": pa.int64(), "total": pa.int64()})
-_GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "letter_score": pa.float64()})
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Languages in code point order, and a prototype of length 1 for each."""
+    """Languages in code point order, and for each a prototype of length 1 of its trigrams and one of its letters."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    letter_prototypes: np.ndarray
 
-    def guess(self, text: str) -> tuple[str, float]:
-        """The language whose prototype is nearest to the text's profile, and their cosine, or 0 if that is negative."""
+    def guess(self, text: str) -> tuple[str, float, float]:
+        """The language nearest to the text by trigrams, that cosine, and the best one by letters. None is negative."""
         if not self.languages or not _has_letter(text):
-            return UNDETERMINED, 0.0
-        cosines = (self.prototypes * _unit(profile(trigrams(text), self.prototypes.shape[1]))).sum(axis=1)
-        return self.languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0)
+            return UNDETERMINED, 0.0, 0.0
+        of_trigrams, of_letters = map(_unit, _both_profiles(trigrams(text), self.prototypes.shape[1]))
+        cosines = (self.prototypes * of_trigrams).sum(axis=1)
+        best = cosines.max(), (self.letter_prototypes * of_letters).sum(axis=1).max()
+        return self.languages[cosines.argmax()], *(min(max(float(cosine), 0.0), 1.0) for cosine in best)
 
 
 def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
@@ -66,8 +74,8 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
                     grams[lang].append(trigrams(text))
             while grams:
                 lang, found = grams.popitem()
-                total = profile(np.concatenate(found), dimensions)
-                yield pa.record_batch([[lang] * dimensions, np.arange(dimensions), total], schema=_PARTIAL_SUMS)
+                total = np.concatenate(_both_profiles(np.concatenate(found), dimensions))
+                yield pa.record_batch([[lang] * len(total), np.arange(len(total)), total], schema=_PARTIAL_SUMS)
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", _valid_text().alias("text"))
     parts = map_batches(labelled, partial_sums, _PARTIAL_SUMS)
@@ -76,7 +84,9 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
     prototypes = dict(sorted(sums.groupBy("lang").agg(in_order).take(MAX_LANGUAGES + 1)))
     if len(prototypes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    return LanguageModel(tuple(prototypes), np.array([_unit(total) for total in prototypes.values()]))
+    of_trigrams = np.array([_unit(total[:dimensions]) for total in prototypes.values()])
+    of_letters = np.array([_unit(total[dimensions:]) for total in prototypes.values()])
+    return LanguageModel(tuple(prototypes), of_trigrams, of_letters)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -86,21 +96,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the first language by code point. Ids may be null or repeated. No rows give no rows. Other
     columns are ignored.
     """
-    return _with_guesses(docs, doc_id(), model).select("doc_id", "guess.*")
+    return _with_guesses(docs, doc_id(), model).select("doc_id", "guess.lang_pred", "guess.score")
+
 
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.0,
+    min_letter_score: float = 0.1,
+    languages: Collection[str] | None = None,
+    rejects_folder: str | None = None,
+) -> DataFrame:
+    """The rows, unchanged, whose text is in one of ``languages``, or in any that the model knows, and scores enough.
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.05, min_chars: int = 50) -> DataFrame:
-    """The rows, unchanged, but for those that ``identify_languages`` calls ``und`` or scores ``min_score`` at most.
+    One rule holds at all lengths. Unrelated vectors have a cosine around 0, give or take ``dimensions ** -0.5``, so the
+    defaults reject little more than texts without a letter or in an unknown script. Raising ``min_score`` also rejects
+    unknown languages in a known script, along with very short texts. A model without languages has no scores to go by,
+    and rejects only the texts without a letter. Ids play no part, and repeated rows fare alike.
 
-    Unrelated vectors have a cosine around 0, give or take ``dimensions ** -0.5``, and the default rejects little more
-    than those. A word or two of any language can score that low, so a text under ``min_chars`` is not held to it.
-    A model without languages has nothing to go by, and rejects only the texts without a letter.
+    A new ``rejects_folder`` gets the (doc_id, lang_pred, score, letter_score) of each rejected row, from the same pass.
     """
+    guessed, language = _with_guesses(docs, whole_row(), model), F.col("guess.lang_pred")
+    is_similar = (F.col("guess.score") >= min_score) & (F.col("guess.letter_score") >= min_letter_score)
+    is_kept = (language != UNDETERMINED) & is_similar
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    is_plausible = (F.col("guess.score") > min_score) | (F.length("row.text") < min_chars)
-    guessed = _with_guesses(docs, whole_row(), model)
-    return guessed.where((F.col("guess.lang_pred") != UNDETERMINED) & is_plausible).select("row.*")
+        is_kept = F.coalesce("row.text", F.lit("")).rlike(r"\p{L}")
+    if languages is not None:
+        is_kept &= language.isin(list(languages))
+    if rejects_folder:
+        guessed = stage(guessed.select("row", "guess"), "guesses")
+        guessed.where(~is_kept).select("row.doc_id", "guess.*").write.parquet(rejects_folder)
+    return guessed.where(is_kept).select("row.*")
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -123,18 +149,35 @@ def profile(grams: np.ndarray, dimensions: int) -> np.ndarray:
     return len(grams) - 2 * negatives.astype(np.int64)
 
 
+def letter_profile(grams: np.ndarray, dimensions: int) -> np.ndarray:
+    """The sum of the vectors of a text's letters. Each of them is the middle of one trigram."""
+    middles = (grams >> _BITS_PER_LETTER & (1 << _BITS_PER_LETTER) - 1).astype(np.int32)
+    letters, counts = np.unique(middles, return_counts=True)
+    counts = np.where(letters == _GAP, 0, counts).astype(np.min_scalar_type(len(grams)))
+    negatives = np.einsum("l,ld->d", counts, np.unpackbits(_letter_vectors(letters, dimensions), axis=1))
+    return int(counts.sum()) - 2 * negatives.astype(np.int64)
+
+
 @cache
 def letter_vector(code_point: int, dimensions: int) -> bytes:
     """A letter's random bits. They are a hash of the letter, so every task has the same without sharing them."""
     return hashlib.shake_128(code_point.to_bytes(4, "big")).digest(dimensions // 8)
 
 
+def _both_profiles(grams: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    return profile(grams, dimensions), letter_profile(grams, dimensions)
+
+
+def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
+    packed = b"".join(letter_vector(letter, dimensions) for letter in letters.tolist())
+    return np.frombuffer(packed, np.uint8).reshape(len(letters), -1)
+
+
 def _bound(grams: np.ndarray, dimensions: int) -> np.ndarray:
     """A row of bits per trigram. A letter's bits are rotated by one byte for each letter that follows it."""
     by_place = np.stack([grams >> 2 * _BITS_PER_LETTER, grams >> _BITS_PER_LETTER, grams]) % (1 << _BITS_PER_LETTER)
     alphabet, letters = np.unique(by_place, return_inverse=True)
-    vectors = np.frombuffer(b"".join(letter_vector(letter, dimensions) for letter in alphabet.tolist()), np.uint8)
-    vectors, (first, middle, last) = vectors.reshape(len(alphabet), -1), letters.reshape(by_place.shape)
+    vectors, (first, middle, last) = _letter_vectors(alphabet, dimensions), letters.reshape(by_place.shape)
     return np.roll(vectors, 2, axis=1)[first] ^ np.roll(vectors, 1, axis=1)[middle] ^ vectors[last]
 
 

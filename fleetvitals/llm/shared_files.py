@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from fleetvitals.sources.folder_tree import open_folder
-from fleetvitals.sources.storage import child_names
+from fleetvitals.sources.storage import child_names, open_folder
 
 _BUFFER_BYTES = 1 << 20
 

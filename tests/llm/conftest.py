@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from fleetvitals.llm.queries import standard_tokens
 from fleetvitals.llm.tokens import TokenModel
+from fleetvitals.sources.tables import table_path
 from tests.llm.corpora import ODD_DOCUMENTS, documents, with_clashing_columns
 
 
@@ -41,3 +42,16 @@ def plain_ids(token_model) -> Callable[[str | None], tuple[int, ...]]:
     """A text's ids as the tokenizer gives them for the whole text, and the end id."""
     tokenizer = Tokenizer.from_str(token_model.definition)
     return cache(lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, token_model.end_id))
+
+
+@pytest.fixture
+def ask_corpus(spark, tmp_path_factory):
+    """Run a query on a new data folder that holds the given DataFrames as tables."""
+
+    def run_query(query, **tables: DataFrame) -> DataFrame:
+        folder = str(tmp_path_factory.mktemp("corpus"))
+        for name, rows in tables.items():
+            rows.write.parquet(table_path(folder, name))
+        return query(spark, folder)
+
+    return run_query

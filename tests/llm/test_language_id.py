@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 
@@ -8,6 +9,7 @@ from fleetvitals.llm.language_id import (
     identify_languages,
     keep_identified,
     learn_languages,
+    letter_profile,
     letter_vector,
     profile,
     trigrams,
@@ -19,15 +21,23 @@ from tests.llm.corpora import ODD_DOCUMENTS, SYLLABLES, documents, passed_throug
 LESSONS = [(number, prose(number, 200, lang), lang) for number in range(8) for lang in SYLLABLES]
 
 
-def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
+def plain_profile(text: str, dimensions: int) -> np.ndarray:
     def rotated(letter: str, places: int) -> np.ndarray:
-        bits = np.unpackbits(np.frombuffer(letter_vector(ord(letter), 128), np.uint8))
+        bits = np.unpackbits(np.frombuffer(letter_vector(ord(letter), dimensions), np.uint8))
         return np.roll(1 - 2 * bits.astype(int), 8 * places)
 
-    plain = " " + "ab ä𐐨c " * 50
+    plain = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
     triples = zip(plain, plain[1:], plain[2:], strict=False)
-    expected = sum(rotated(first, 2) * rotated(middle, 1) * rotated(last, 0) for first, middle, last in triples)
-    assert (profile(trigrams("AB, 12 Ä𐐀c!\n" * 50), 128) == expected).all()
+    return sum(rotated(first, 2) * rotated(middle, 1) * rotated(last, 0) for first, middle, last in triples)
+
+
+def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
+    assert (profile(trigrams("AB, 12 Ä𐐀c!\n" * 50), 128) == plain_profile("ab ä𐐨c " * 50, 128)).all()
+
+
+def test_a_letter_profile_is_the_sum_of_letter_vectors():
+    bits = [np.unpackbits(np.frombuffer(letter_vector(ord(letter), 128), np.uint8)) for letter in "abä" * 200]
+    assert (letter_profile(trigrams("Ab, 1 Ä!" * 200), 128) == sum(1 - 2 * it.astype(int) for it in bits)).all()
 
 
 def test_held_out_documents_of_the_sample_get_their_language(spark, sample_corpus):
@@ -37,14 +47,45 @@ def test_held_out_documents_of_the_sample_get_their_language(spark, sample_corpu
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.99
 
 
-def test_the_whole_text_decides_and_unknown_scripts_are_rejected_unless_too_short_to_tell(spark):
+def test_the_whole_text_decides_and_unknown_scripts_are_rejected_at_any_length(spark):
     model = learn_languages(documents(spark, LESSONS))
     assert (learn_languages(documents(spark, LESSONS[::-1]).coalesce(1)).prototypes == model.prototypes).all()
     mostly_german = f"{prose(50, 3000)} {prose(51, 20_000, 'de')}"
     unknown = [(3, "これは日本語の文です" * 5), (4, "日本語")]
     docs = documents(spark, [(1, mostly_german, "en"), (2, prose(52, 6, "el").upper(), "en"), *unknown])
     assert_rows(identify_languages(docs.limit(2), model).drop("score"), [(1, "de"), (2, "el")])
-    assert_rows(keep_identified(docs, model).select("doc_id"), [(1,), (2,), (4,)])
+    assert_rows(keep_identified(docs, model).select("doc_id"), [(1,), (2,)])
+
+
+def test_no_length_decides_whether_a_text_is_kept(spark):
+    model = learn_languages(documents(spark, LESSONS))
+    known, unknown = prose(70, 40), "Съешь же ещё этих мягких французских булок, да выпей чаю. " * 2
+    docs = documents(spark, [(length, text[:length]) for text in (known, unknown) for length in range(1, 100)])
+    assert_rows(keep_identified(docs, model).select("text"), [(known[:length],) for length in range(1, 100)])
+
+
+def test_languages_can_be_selected_and_the_rejects_are_stored(spark, tmp_path):
+    model = learn_languages(documents(spark, LESSONS))
+    docs = documents(spark, [(1, prose(60, 30)), (2, prose(61, 30, "de")), (3, None)])
+    kept = keep_identified(docs, model, languages=["de", "el"], rejects_folder=str(tmp_path / "rejects"))
+    assert_rows(kept, docs.where("doc_id = 2").collect())
+    expected = identify_languages(docs.where("doc_id != 2"), model).collect()
+    assert_rows(spark.read.parquet(str(tmp_path / "rejects")).drop("letter_score"), expected)
+
+
+def test_predictions_equal_plain_cosines_with_summed_profiles(spark, ask_corpus):
+    rows = [(number, prose(number, 1 + number, lang), lang) for number, lang in enumerate([*SYLLABLES] * 12)]
+    is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id, _, _ in rows}
+    taught = [(plain_profile(text, 2048), lang) for doc_id, text, lang in rows if not is_held_out[doc_id]]
+    prototypes = {lang: sum(vector for vector, its_lang in taught if its_lang == lang) for lang in SYLLABLES}
+
+    def guess(text: str) -> tuple[str, float]:
+        own = plain_profile(text, 2048)
+        cosines = {lang: own @ it / np.linalg.norm(own) / np.linalg.norm(it) for lang, it in prototypes.items()}
+        return max(cosines, key=cosines.get), float(max(*cosines.values(), 0))
+
+    expected = [(doc_id, is_held_out[doc_id], *guess(text)) for doc_id, text, _ in rows]
+    assert_rows(ask_corpus(document_languages, documents=documents(spark, rows)), expected)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
