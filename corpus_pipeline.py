@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--languages en de] [--rejects FOLDER]
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return rows
 of ``docs`` unchanged, with whatever other columns they have, and every stage turns no rows into no rows.
@@ -23,28 +23,48 @@ from fleetvitals.session import job_session
 from fleetvitals.sources.storage import stage_result
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language that ``docs`` is labelled with."""
-    return keep_identified(docs, learn_languages(docs.where(~standard.is_held_out())))
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, **options) -> DataFrame:
+    """Drop the texts that are null, have no letter, or resemble no language that any row of ``docs`` is labelled with.
+
+    Texts of any length are learned from and judged whole. Ids play no part, and repeated rows all fare alike. A tie
+    between languages goes to the first by code point. ``options`` are those of ``keep_identified``.
+    """
+    return keep_identified(docs, learn_languages(docs), **options)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows with one text, keep one with the largest id. Null counts as empty."""
+    """Of the rows with one text, keep exactly one: that with the largest id.
+
+    Texts of any length are compared whole, and null counts as empty. A null id wins only against other null ids.
+    Rows that tie on the id are told apart by a hash of their other columns.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep one row with the smallest id. Wordless texts are one group."""
+    """Of each group of linked SimHash fingerprints, keep exactly one row: that with the smallest id.
+
+    Texts of any length count whole. Null, empty and wordless ones are one group. Null ids come last, and rows that tie
+    on the id are told apart by a hash of their content.
+    """
     return drop_near_copies(docs, standard.SHINGLE_WORDS, standard.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat rows until each source, null included, has its share of the words. Repeats keep their id."""
+    """Drop or repeat rows until each source, null included, has its share of the words. Copies keep their id.
+
+    A text of any length is taken whole or not at all, and null or wordless ones go. Ids may be null or tie; rows that
+    repeat each other are drawn one by one.
+    """
     return mix_documents(docs, cyclic_weights(docs, standard.SOURCE_WEIGHTS), standard.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, repeats included: one row per piece, with its ids and its place in a sequence."""
+    """Tokenize and pack every row: one row per piece, with its ids and its place in a sequence.
+
+    A null or empty text is just the end id, and only one that is longer than a sequence is cut. Rows with null or tied
+    ids and repeated rows are each packed in full. Other columns are left behind.
+    """
     carry = {"ids_crc32": F.crc32("ids"), "ids": F.col("ids")}
     packed = pack_documents(docs, standard.standard_tokens(), standard.SEQUENCE_TOKENS, carry=carry)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
@@ -59,11 +79,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, **language_options) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. Each one's result is stored and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage_result(spark, name, partial(apply, spark, docs, sf_dir))
+        options = language_options if apply is keep_known_languages else {}
+        docs = stage_result(spark, name, partial(apply, spark, docs, sf_dir, **options))
     return docs
 
 
@@ -72,8 +93,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--languages", nargs="+", help="keep only these; default: all labelled languages")
+    parser.add_argument("--rejects", help="a new folder for the id, language and score of each rejected document")
     arguments = parser.parse_args()
-    run(job_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    options = {"languages": arguments.languages, "rejects_folder": arguments.rejects}
+    run(job_session("corpus-pipeline"), arguments.data, **options).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
