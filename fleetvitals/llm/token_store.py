@@ -10,6 +10,7 @@ A store is a folder of:
 """
 
 import hashlib
+import math
 import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
@@ -34,8 +35,9 @@ _HEADER = struct.Struct("<8sB32s")
 _ENTRY = struct.Struct("<?qQQQ")
 _DICTIONARY = "dictionary.zstd"
 
-# Longer documents gain little from a dictionary, so it is not trained on them.
-_SHORT_TEXT_BYTES = 16 << 10
+# The dictionary is for short frames, so the ids of a longer document are sampled in stretches of that size.
+_STRETCH_BYTES = 4 << 10
+_ENTRIES_PER_READ = 1 << 15
 _MIN_SAMPLES = 16
 _MIN_DICTIONARY_BYTES = 256
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 10
@@ -54,18 +56,26 @@ class _Entry(NamedTuple):
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, model: TokenModel, sample_documents: int = 1000, dictionary_bytes: int = 110 << 10
+    docs: DataFrame,
+    folder: str,
+    model: TokenModel,
+    sample_documents: int = 1000,
+    dictionary_bytes: int = 110 << 10,
+    shard_text_bytes: int = 64 << 20,
 ) -> "TokenStore":
     """Encode (doc_id, text) rows into a store in a new or empty folder that all executors share.
 
-    Only the dictionary comes from a sample, of at most ``sample_documents`` short documents.
+    Only the dictionary comes from a sample: at most ``sample_documents`` stretches of up to 4 KB of ids, from documents
+    of any length. There are enough shards for each to take ``shard_text_bytes`` of text on average, or less.
+
     Every row is stored whole, repeats included; a null or empty text is just the end id. Null ids come
     first, and texts that share an id are ordered by their hash. No rows give an empty store. Other columns
     are ignored.
     """
     texts, shared = encodable(docs), SharedFolder.create(docs.sparkSession, folder)
     id_type = _narrowest_id_type(model)
-    dictionary = _trained(_sample_ids(texts, model, id_type, sample_documents), dictionary_bytes)
+    n_texts, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    dictionary = _trained(_sample_ids(texts, n_texts, model, id_type, sample_documents), dictionary_bytes)
     with shared.writing(_DICTIONARY) as file:
         file.write(dictionary)
 
@@ -76,7 +86,8 @@ def write_tokens(
 
     # The input split comes last in the order, so that even one much-repeated row can fill several shards.
     order = ["doc_id", F.xxhash64("text"), "split"]
-    ranges = texts.withColumn("split", F.spark_partition_id()).repartitionByRange(*order)
+    n_shards = max(math.ceil(n_bytes / shard_text_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    ranges = texts.withColumn("split", F.spark_partition_id()).repartitionByRange(n_shards, *order)
     shards = map_rows(ranges.sortWithinPartitions(*order), write_shard, _SHARDS)
     tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("first_token", tokens_before).write.parquet(f"{folder}/shards")
@@ -127,14 +138,16 @@ def _narrowest_id_type(model: TokenModel) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
-def _sample_ids(texts: DataFrame, model: TokenModel, id_type: np.dtype, limit: int) -> list[bytes]:
-    def serialize(batches: Batches) -> Iterator[dict]:
-        return ({"ids": ids.astype(id_type).tobytes()} for _, ids in encoded(batches, model))
+def _sample_ids(texts: DataFrame, n_texts: int, model: TokenModel, id_type: np.dtype, limit: int) -> list[bytes]:
+    def cut_into_stretches(batches: Batches) -> Iterator[dict]:
+        for _, ids in encoded(batches, model):
+            stored = ids.astype(id_type).tobytes()
+            yield from ({"ids": stored[at : at + _STRETCH_BYTES]} for at in range(0, len(stored), _STRETCH_BYTES))
 
-    # Thinning comes first, or every task would send ``limit`` texts to the one that picks the sample.
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(texts.count(), 1)))
-    sample = texts.where((draw < 2 * limit) & (F.octet_length("text") <= _SHORT_TEXT_BYTES))
-    return [row.ids for row in map_rows(sample.orderBy(draw, "text").limit(limit), serialize, _SAMPLES).collect()]
+    # Rows are thinned before they are encoded, and each by itself, so that a corpus of repeats yields a sample too.
+    thinned = texts.sample(min(2 * limit / max(n_texts, 1), 1.0), seed=0)
+    stretches = map_rows(thinned, cut_into_stretches, _SAMPLES).withColumn("draw", F.rand(0))
+    return [row.ids for row in stretches.orderBy("draw").take(limit)]
 
 
 def _trained(samples: list[bytes], max_bytes: int) -> bytes:
@@ -175,7 +188,10 @@ class _ShardReader:
         self._decompressor = zstandard.ZstdDecompressor(dict_data=_loaded(dictionary))
 
     def entries(self) -> Iterator[_Entry]:
-        return map(_Entry._make, _ENTRY.iter_unpack(self._index.read(0, self._index.size)))
+        step = _ENTRIES_PER_READ * _ENTRY.size
+        for offset in range(0, self._index.size, step):
+            block = self._index.read(offset, min(step, self._index.size - offset))
+            yield from map(_Entry._make, _ENTRY.iter_unpack(block))
 
     def first_entry_from(self, doc_id: int) -> _Entry:
         return self._entry(bisect_left(range(self._index.size // _ENTRY.size), (True, doc_id), key=self._entry))

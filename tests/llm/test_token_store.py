@@ -1,3 +1,4 @@
+import math
 import os
 import zlib
 from collections import Counter
@@ -74,6 +75,20 @@ def test_the_dictionary_shrinks_short_documents_and_guards_them(spark, tmp_path,
         store.ids_of(2)
 
 
+def test_long_documents_alone_get_a_dictionary_and_shards_follow_the_bytes(spark, tmp_path, token_model, plain_ids):
+    texts = [prose(number, 3500) for number in range(40)]
+    store = write_tokens(documents(spark, enumerate(texts)), str(tmp_path), token_model, shard_text_bytes=100_000)
+    assert min(map(len, texts)) > 20_000 and (tmp_path / "dictionary.zstd").stat().st_size > 1000
+    assert store.shards().count() == math.ceil(sum(map(len, texts)) / 100_000)
+    assert_rows(store.documents().select("doc_id", "n_tokens"), enumerate(len(plain_ids(text)) for text in texts))
+
+
+def test_an_index_is_read_to_its_end_in_blocks(spark, tmp_path, token_model):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'' AS text")
+    stored = write_tokens(docs, str(tmp_path), token_model).documents()
+    assert stored.where("doc_id = start").count() == 120_000
+
+
 def test_a_folder_with_other_files_is_left_alone(tmp_path, no_documents, token_model):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
