@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import literal_array
 from fleetvitals.llm.corpus import doc_id, text_or_empty, whole_row, words
+from fleetvitals.llm.tasks import shuffle_width
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import running_totals_by_text
 from fleetvitals.sources.storage import stage
@@ -24,6 +25,9 @@ from fleetvitals.sources.storage import stage
 # Sums in this type do not depend on the order of their terms, so reruns agree.
 _EXACT = "decimal(28, 9)"
 
+_EQUAL_ROWS = ["row_key", "variant"]
+_COPIES_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -55,25 +59,62 @@ def mix_quotas(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
     ``weights`` has the columns (source, weight); a source without a positive weight there gets nothing. Sizes and
     targets are in words of whole texts. Null is a source like any other. A null or wordless text has size 0 and
-    no copies. The draw depends only on the seed, id and text, so reruns agree, ids may be null, and rows that
-    repeat each other are drawn together. No rows give no rows. Other columns are ignored.
+    no copies. The draw depends only on the seed, id and text, so reruns agree and ids may be null. Rows that repeat
+    each other are numbered and drawn one by one. No rows give no rows. Other columns are ignored.
     """
-    sized = stage(_sized(docs, mix, doc_id()), "sizes")
+    sized, _ = _drawn_apart(stage(_sized(docs, mix, doc_id(), F.xxhash64(doc_id()).alias("variant")), "sizes"))
     planned = lookup(sized, _plan(sized, weights, mix), ["source"])
     return planned.select("doc_id", "source", "size", "source_size", "target", _copies(mix).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Each row, with all its columns, as many times as ``mix_quotas`` says."""
-    plan = _plan(stage(_sized(docs, mix), "sizes"), weights, mix)
-    planned = lookup(_sized(docs, mix, whole_row()), plan, ["source"])
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies(mix).cast("int")))).select("row.*")
+    variant = F.xxhash64(F.to_json(F.struct("*").withField("text", F.isnull("text"))), "text").alias("variant")
+    sized, repeats = _drawn_apart(stage(_sized(docs, mix, variant), "sizes"))
+    plan, rows = _plan(sized, weights, mix), _sized(docs, mix, variant, whole_row())
+    if repeats is None:
+        return _copied(lookup(rows, plan, ["source"]), _copies(mix))
+
+    # Equal rows need not be told apart: one stands for all, and is copied as often as they are together.
+    quotas = lookup(repeats, plan, ["source"]).groupBy(*_EQUAL_ROWS).agg(F.sum(_copies(mix)).alias("copies"))
+    quotas = stage(quotas, "repeat-quotas")
+    singles = lookup(lookup(rows, quotas, _EQUAL_ROWS, "left_anti"), plan, ["source"])
+    delegates = lookup(rows, quotas.where("copies > 0"), _EQUAL_ROWS).dropDuplicates(_EQUAL_ROWS)
+    countdown = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_BLOCK))).alias("still_to_copy")
+    blocks = delegates.select("row", "variant", countdown)
+    blocks = blocks.repartition(shuffle_width(docs.sparkSession), "variant", "still_to_copy")
+    return _copied(singles, _copies(mix)).union(_copied(blocks, F.least("still_to_copy", F.lit(_COPIES_PER_BLOCK))))
+
+
+def _copied(rows: DataFrame, copies: Column) -> DataFrame:
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")
 
 
 def _sized(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), doc_id(), text_or_empty()), 12)
-    size = F.size(words(text_or_empty())).cast("long")
-    return docs.select(*carried, "source", size.alias("size"), ((random_bits + 0.5) / 2.0**52).alias("draw"))
+    """Rows with ``size``, ``draw``, and a ``row_key`` that those with the same id, text and source share."""
+    hashed, size = F.xxhash64(F.lit(mix.seed), doc_id(), text_or_empty()), F.size(words(text_or_empty())).cast("long")
+    row_key = F.xxhash64(hashed, F.isnull("source"), "source").alias("row_key")
+    return docs.select(*carried, "source", size.alias("size"), _uniform(hashed).alias("draw"), row_key)
+
+
+def _uniform(hashed: Column) -> Column:
+    return (F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52
+
+
+def _drawn_apart(sized: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """All rows, with a draw of its own for each repeat of a ``row_key``, and just those repeats if there are any.
+
+    Repeats are numbered in the order of their ``variant``. Which of two equal ones gets which number cannot matter.
+    """
+    repeated = stage(sized.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows")
+    if repeated.isEmpty():
+        return sized, None
+    order = F.concat_ws(":", F.hex("variant"), F.hex(F.monotonically_increasing_id()))
+    ordered = stage(lookup(sized, repeated, ["row_key"], "left_semi").withColumn("turn", order), "repeats")
+    numbered = running_totals_by_text(ordered, ["row_key"], "turn", number=F.lit(1))
+    repeats = numbered.withColumn("draw", _uniform(F.xxhash64("row_key", "number"))).select(*sized.columns)
+    repeats = stage(repeats, "numbered-repeats")
+    return lookup(sized, repeated, ["row_key"], "left_anti").union(repeats), repeats
 
 
 def _plan(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetvitals.llm import mixing
 from fleetvitals.llm.corpus import WORD, read_corpus
 from fleetvitals.llm.mixing import Mix, _sized, cyclic_weights, mix_documents, mix_quotas
 from fleetvitals.llm.queries import MIX, SOURCE_WEIGHTS, source_mix
@@ -69,6 +70,17 @@ def test_unweighted_sources_get_nothing_and_a_budget_beyond_the_caps_is_not_spen
     assert_rows(quotas.select("source", "target", "copies"), [("a", 9.0, 3), *((name, 0.0, 0) for name in "bcd")])
 
 
+def test_repeated_rows_are_drawn_one_by_one_whatever_the_partitioning(spark, everything_is_hot, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_BLOCK", 64)
+    rows = [(1, "w " * 10, lang, "s") for lang in ("en", "de") for _ in range(500)] + [(2, "x " * 10, None, "s")]
+    docs, weights = documents(spark, rows), spark.createDataFrame([("s", 1.0)], WEIGHTS)
+    n_copies = mix_quotas(docs, weights, MIX).agg(F.sum("copies")).first()[0]
+    assert abs(10 * n_copies - 1.5 * 10_010) <= 5
+    mixed = mix_documents(docs, weights, MIX).collect()
+    assert len(mixed) == n_copies and all(500 < sum(row.lang == lang for row in mixed) < 1000 for lang in ("en", "de"))
+    assert_rows(mix_documents(documents(spark, rows[::-1]).repartition(5), weights, MIX), mixed)
+
+
 def test_odd_rows(odd_documents):
     sizes = Counter()
     for _, text, _, source in ODD_DOCUMENTS:
