@@ -1,7 +1,7 @@
 """Allow or block pages by their URL: first by site rules, then by a weighted vocabulary of unwanted terms."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -27,25 +27,36 @@ class SiteRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Lower-case terms. One strict term blocks a URL, as do two or more soft terms that weigh ``limit`` together."""
+    """Lower-case terms. One strict term blocks a URL, as do two or more soft terms that weigh ``limit`` together.
+
+    ``spellings`` leads from other forms, such as plurals, to the term that they count as.
+    """
 
     strict: frozenset[str]
     soft: Mapping[str, float]
     limit: float = 2.0
+    spellings: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := set(self.spellings.values()).difference(self.strict, self.soft):
+            raise ValueError(f"There are spellings of {sorted(unknown)}, which are not terms.")
 
 
 # Terms of adult, gambling, drug-selling and piracy sites. The soft ones have innocent uses too, the lighter ones many.
 SPAM_AND_ADULT = Vocabulary(
-    strict=frozenset(
-        {"camgirl", "camgirls", "cialis", "hentai", "keygen", "levitra", "porn", "porno", "viagra", "warez", "xxx"}
-    ),
+    strict=frozenset({"camgirl", "cialis", "hentai", "keygen", "levitra", "porn", "viagra", "warez", "xxx"}),
     soft={
-        **dict.fromkeys(["bets", "betting", "casino", "casinos", "erotic", "escort", "escorts", "jackpot"], 1.5),
-        **dict.fromkeys(["nude", "nudes", "payday", "pills", "poker", "roulette", "sexy", "slots", "torrent"], 1.5),
-        **dict.fromkeys(["adult", "bet", "bonus", "cams", "crack", "dating", "loan", "loans"], 1.0),
-        **dict.fromkeys(["lottery", "pharmacy", "replica", "sex", "spins", "webcam"], 1.0),
+        **dict.fromkeys(["casino", "erotic", "escort", "jackpot", "nude", "payday", "pills", "poker"], 1.5),
+        **dict.fromkeys(["roulette", "sexy", "slots", "torrent"], 1.5),
+        **dict.fromkeys(["adult", "bet", "bonus", "cams", "crack", "dating", "loan", "lottery", "pharmacy"], 1.0),
+        **dict.fromkeys(["replica", "sex", "spins", "webcam"], 1.0),
         **dict.fromkeys(["buy", "cash", "cheap", "discount", "free", "girls", "hot", "online", "win"], 0.5),
     },
+    spellings={
+        **{f"{term}s": term for term in ["bet", "camgirl", "casino", "escort", "loan", "nude"]},
+        "betting": "bet",
+        "porno": "porn",
+    },
 )
 
 
@@ -59,13 +70,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Voc
     """
 
     @F.arrow_udf(from_arrow_type(_HITS))
-    def search(urls: pa.Array) -> pa.Array:
-        finder, hits = TermFinder([*vocabulary.strict, *vocabulary.soft]), []
-        for url in urls.to_pylist():
-            terms = finder.terms_in(unquote(url).casefold())
-            soft = sorted(terms - vocabulary.strict)
-            hits.append((sorted(terms & vocabulary.strict), soft, sum(vocabulary.soft[term] for term in soft)))
-        return pa.array(hits, _HITS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = TermFinder([*vocabulary.strict, *vocabulary.soft, *vocabulary.spellings])
+        for urls in batches:
+            yield pa.array([_hits(url, finder, vocabulary) for url in urls.to_pylist()], _HITS)
 
     prepare_workers(pages.sparkSession)
     url, parts = F.make_valid_utf8(F.coalesce("url", F.lit(""))), "://([^/?#]*)([^?#]*)"
@@ -110,6 +118,12 @@ class TermFinder:
         return found
 
 
+def _hits(url: str, finder: TermFinder, vocabulary: Vocabulary) -> tuple[list[str], list[str], float]:
+    terms = {vocabulary.spellings.get(found, found) for found in finder.terms_in(unquote(url).casefold())}
+    soft = sorted(terms - vocabulary.strict)
+    return sorted(terms & vocabulary.strict), soft, sum(vocabulary.soft[term] for term in soft)
+
+
 def _deciding_rule(rules: Sequence[SiteRule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     outcomes = [

@@ -1,11 +1,14 @@
+import random
 import re
+from urllib.parse import unquote
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetvitals.llm.queries import SITE_RULES
-from fleetvitals.llm.url_filter import SiteRule, TermFinder, Vocabulary, judge_urls
+from fleetvitals.llm.corpus import read_corpus
+from fleetvitals.llm.queries import SITE_RULES, url_verdicts
+from fleetvitals.llm.url_filter import SPAM_AND_ADULT, SiteRule, TermFinder, Vocabulary, judge_urls
 from tests.comparison import assert_rows
 from tests.llm.corpora import PAGES, with_clashing_columns
 
@@ -54,6 +57,33 @@ def test_one_strict_or_several_distinct_soft_terms_block(spark):
     assert_rows(judged.select("page_id", "verdict"), enumerate(cases.values()))
 
 
+def test_the_spellings_of_a_term_count_once(spark):
+    judged = judge_urls(pages_at(spark, ["https://bank.example/loans/loan-calculator", "https://casinos.example/bets"]))
+    assert_rows(judged.select("verdict", "soft_terms"), [("allow", ["loan"]), ("block", ["bet", "casino"])])
+
+
+def plainly_judged(page_id: int, url: str | None) -> tuple:
+    """Try every rule, and every spelling in every run of letters."""
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host, words = host.encode().lower().decode(), SPAM_AND_ADULT
+    fitting = [rule for rule in SITE_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    spellings = {term: term for term in (*words.strict, *words.soft)} | words.spellings
+    others, runs = f"(?:{'|'.join(spellings)})*", re.findall(r"[^\W\d_]+", unquote(url or "").casefold())
+    terms = {term for it, term in spellings.items() for run in runs if re.fullmatch(others + it + others, run)}
+    strict, soft = sorted(terms & words.strict), sorted(terms - words.strict)
+    allow = rule.allow if rule else not strict and (len(soft) < 2 or sum(map(words.soft.get, soft)) < words.limit)
+    return page_id, host, path, rule and rule.host + rule.path, "allow" if allow else "block", strict, soft
+
+
+def test_the_sample_and_jumbled_addresses_are_judged_as_by_brute_force(spark, sample_corpus, ask_corpus):
+    rng, bits = random.Random(0), ["/", "-", ".net/", ".org/fr/", "s", "Bet", "loan", "free", "casino", "p%6Frn", "es"]
+    urls = [row.url for row in read_corpus(spark, sample_corpus, "pages").select("url").collect()]
+    urls += ["http://" + "".join(rng.choices(bits, k=7)) for _ in range(1000)]
+    expected = [plainly_judged(number, url) for number, url in enumerate(urls)]
+    assert_rows(ask_corpus(url_verdicts, pages=pages_at(spark, urls)), expected)
+
+
 @settings(database=None, deadline=None)
 @given(st.text("ab-", max_size=14), st.sets(st.text("ab", min_size=1, max_size=3), max_size=4))
 def test_terms_count_only_in_runs_of_letters_made_wholly_of_terms(text, terms):
