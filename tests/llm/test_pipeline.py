@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from fleetvitals.llm.queries import is_held_out
 from fleetvitals.sources.storage import stage
+from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, passed_through, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -32,6 +34,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
     assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
 
 
+def test_a_labelled_language_is_kept_whatever_the_ids_of_its_documents(spark):
+    rare = documents(spark, [(number, "これは日本語の文です" * 9, "ja") for number in range(12)]).where(is_held_out())
+    docs = documents(spark, [(100 + number, prose(number, 80), "en") for number in range(12)]).union(rare)
+    assert rare.count() > 0
+    assert_rows(STAGES["language_id"](spark, docs, ""), docs.collect())
+
+
 @pytest.mark.parametrize("name", list(STAGES)[:-1])
 def test_odd_rows_pass_through_a_stage_unchanged(spark, odd_documents, name):
     kept = passed_through(STAGES[name](spark, odd_documents, ""))

@@ -1,12 +1,14 @@
 import re
+import unicodedata
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.corpus import WORD, read_corpus
 from fleetvitals.llm.decision_list import DecisionList, Threshold, learn_rules
-from fleetvitals.llm.quality_rules import judge_quality, learn_quality_rules
+from fleetvitals.llm.quality_rules import FEATURES, judge_quality, learn_quality_rules
 from fleetvitals.llm.queries import quality_verdicts
 from tests.comparison import assert_rows, plan_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
@@ -30,9 +32,37 @@ def numbered_words(first: int, count: int) -> str:
     return " ".join(f"w{number}" for number in range(first, first + count))
 
 
-def test_counts_of_the_sample_equal_a_plain_count(spark, sample_corpus):
-    docs = read_corpus(spark, sample_corpus, "documents").collect()
-    assert_rows(quality_verdicts(spark, sample_corpus).select(COUNTS), [counted(doc.doc_id, doc.text) for doc in docs])
+def plain_features(text: str) -> dict[str, float]:
+    _, n_words, n_chars, n_symbols, n_dup_lines, n_repeated, _ = counted(None, text)
+    words, n_lines = re.findall(WORD, text), sum(bool(re.search(WORD, line)) for line in text.split("\n"))
+    categories = list(map(unicodedata.category, "".join(words)))
+    return {
+        "n_words": n_words,
+        "mean_word_length": n_chars / n_words,
+        "words_per_line": n_words / n_lines,
+        "symbol_share": n_symbols / n_chars,
+        "capital_share": categories.count("Lu") / n_chars,
+        "non_letter_share": sum(category[0] not in "LM" for category in categories) / n_chars,
+        "dup_line_share": n_dup_lines / n_lines,
+        "doubled_share": sum(one == other for one, other in pairwise(words)) / n_words,
+        "repeat_share": n_repeated / n_words,
+    }
+
+
+def test_counts_features_and_verdicts_of_the_sample_equal_plain_ones(spark, sample_corpus):
+    docs, labels = (read_corpus(spark, sample_corpus, name) for name in ("documents", "labels"))
+    texts, learned = dict(docs.select("doc_id", "text").collect()), learn_quality_rules(docs, labels)
+    counts = [counted(doc_id, text) for doc_id, text in texts.items()]
+    features = {doc_id: plain_features(texts[doc_id]) for doc_id, *_, failed in counts if not failed}
+
+    def is_kept(doc_id: int) -> bool:
+        own = features.get(doc_id)
+        return bool(own) and not any(all(test.holds(own[test.feature]) for test in rule) for rule in learned.rules)
+
+    verdicts = quality_verdicts(spark, sample_corpus).select(*COUNTS, "kept")
+    assert_rows(verdicts, [(*row, is_kept(row[0])) for row in counts])
+    measured = judge_quality(docs, learned).where("NOT base_failed").select("doc_id", *FEATURES)
+    assert_rows(measured, [(doc_id, *map(own.get, FEATURES)) for doc_id, own in features.items()])
 
 
 def test_fixed_rules_at_their_boundaries(spark):

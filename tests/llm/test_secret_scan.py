@@ -1,10 +1,11 @@
 import hashlib
 import random
 import re
+from bisect import bisect_right
 
 from fleetvitals.llm.corpus import read_corpus
 from fleetvitals.llm.queries import document_secrets
-from fleetvitals.llm.secret_scan import STRONG_KINDS, find_secrets
+from fleetvitals.llm.secret_scan import PARTS, STRONG_KINDS, find_secrets
 from tests.comparison import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents
 
@@ -35,14 +36,42 @@ def findings(spark, texts, **options) -> list[list[tuple[str, str]]]:
     return [[(kind, texts[row.doc_id][start:end]) for kind, start, end in row.spans] for row in rows]
 
 
-def test_the_sample_equals_a_plain_search(spark, sample_corpus):
+def all_spans(text: str, reach: int = 200) -> list[tuple]:
+    """The strong spans, and the weak ones that a comparison with every other candidate completes."""
+    found = [(part, *match.span(1)) for part in PARTS for match in re.finditer(part.pattern, text, re.ASCII)]
+    scope_starts, strong = [start for part, start, _ in found if part.kind == "scope"], strong_spans(text)
+    candidates = [
+        (part, start, end, bisect_right(scope_starts, start))
+        for part, start, end in found
+        if part.kind != "scope" and end - start >= part.min_length
+        if not (part.needs and any(span[1:] == (start, end) for span in strong))
+    ]
+    reported = [
+        (part.kind, start, end)
+        for part, start, end, scope in candidates
+        if not part.needs
+        or any(
+            other.role in part.needs and its_scope == scope and max(start, its_start) - min(end, its_end) <= reach
+            for other, its_start, its_end, its_scope in candidates
+        )
+    ]
+    return sorted(reported, key=lambda span: span[1])
+
+
+def test_the_sample_and_jumbled_credentials_equal_a_search_of_all_pairs(spark, sample_corpus, ask_corpus):
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(":".join(map(str, span)) for span in spans)
+
+    bits = ["user=ann", "pwd=h4x!", "token=longenough", "host=db.example", "pg://bob:pw@db", ACCESS_ID, BARE_KEY]
+    rng, fillers = random.Random(0), ["\n\n", "\n[next]\n", "😀" * 40, "é" * 90, "." * 180, "-" * 195]
+    texts = [doc.text for doc in read_corpus(spark, sample_corpus, "documents").collect()]
+    texts += [" ".join(rng.choices(bits + fillers, k=20)) for _ in range(300)]
     expected = []
-    for doc in read_corpus(spark, sample_corpus, "documents").collect():
-        spans = strong_spans(doc.text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
-        expected.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    assert_rows(document_secrets(spark, sample_corpus).drop("spans"), expected)
+    for doc_id, text in enumerate(texts):
+        strong = strong_spans(text)
+        counts = (sum(span[0] == kind for span in strong) for kind in ("assign", "access", "hex"))
+        expected.append((doc_id, *counts, hashlib.sha256(listed(strong).encode()).hexdigest(), listed(all_spans(text))))
+    assert_rows(ask_corpus(document_secrets, documents=documents(spark, enumerate(texts))), expected)
 
 
 def test_strong_spans_in_jumbled_text(spark):

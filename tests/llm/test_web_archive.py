@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 import re
 from datetime import UTC, datetime
 from pathlib import Path
@@ -7,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.capture_index import url_key
+from fleetvitals.llm.corpus import read_corpus
+from fleetvitals.llm.queries import archived_pages
 from fleetvitals.llm.warc_records import parse_record
 from fleetvitals.llm.web_archive import NO_URL, write_archive
 from tests.comparison import assert_rows
@@ -54,6 +58,18 @@ def test_a_record_has_the_standard_layout_and_damage_shows(spark, tmp_path):
         parse_record(gzip.compress(record.replace(b"\nabc", b"\nabd")))
 
 
+def test_the_records_of_the_sample_equal_a_plain_comparison_of_payloads(spark, sample_corpus, ask_corpus):
+    pages = list(map(tuple, read_corpus(spark, sample_corpus, "pages").select("page_id", "url", "html").collect()))
+    pages += [(-1 - number, url, html) for number, url, html in [*CRAWL, (300, None, None), (301, "x", "")]]
+    first_ids, expected = {}, []
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first_id = first_ids.setdefault(payload, page_id)
+        record = ("response", None) if first_id == page_id else ("revisit", first_id)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *record))
+    assert_rows(ask_corpus(archived_pages, pages=spark.createDataFrame(pages, PAGES)), expected)
+
+
 def test_lookups_across_blocks_and_parts(spark, tmp_path, as_if_large):
     pages = spark.createDataFrame(CRAWL, PAGES)
     archive = write_archive(pages, str(tmp_path), CAPTURED_AT, lines_per_block=4)
