@@ -21,7 +21,7 @@ from fleetvitals.llm.corpus import doc_id, text_or_empty, whole_row
 from fleetvitals.llm.gray_index import GrayIndex
 from fleetvitals.llm.tasks import Batches, map_batches, small_batches
 from fleetvitals.operators.components import connected_components, join_sets
-from fleetvitals.operators.lookups import lookup
+from fleetvitals.operators.lookups import lookup, with_group_totals
 from fleetvitals.sources.storage import stage
 
 _SEED = 42
@@ -53,14 +53,20 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_copy_groups``, with all its columns: that with the smallest id.
 
-    Null ids come last. Rows that share the id are told apart by a hash of their content.
+    Null ids come last. Rows that share the id are told apart by a hash of their content. The texts are joined only to
+    the keys of dropped and repeated rows, so they are not shuffled while those are few.
     """
-    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key")
-    kept = _members(docs, shingle_words, max_distance, bucket_size).groupBy("component").agg(first)
-    tie_break = F.xxhash64(F.to_json(F.col("row").withField("text", F.col("row.text").isNull())))
-    # Merging repeated rows before the shuffle leaves the rest partitioned for the join, so texts move once.
-    rows = docs.select(_row_key(), whole_row()).groupBy("row_key").agg(F.min_by("row", tie_break).alias("row"))
-    return rows.join(kept, "row_key").select("row.*")
+    members = _members(docs, shingle_words, max_distance, bucket_size)
+    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    keys = with_group_totals(members.groupBy("component", "doc_id", "row_key").count(), ["component"], kept_key=first)
+    unusual = keys.where("row_key != kept_key OR count > 1").selectExpr("row_key", "row_key = kept_key AS stays")
+    unusual, rows = stage(unusual, "near-copies"), docs.select(_row_key(), whole_row())
+    kept = lookup(rows, unusual, ["row_key"], "left_anti")
+    if not (repeated := unusual.where("stays")).isEmpty():
+        tie_break = F.xxhash64(F.to_json(F.col("row").withField("text", F.col("row.text").isNull())))
+        repeats = lookup(rows, repeated, ["row_key"], "left_semi")
+        kept = kept.union(repeats.groupBy("row_key").agg(F.min_by("row", tie_break)))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
