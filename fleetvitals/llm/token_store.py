@@ -147,7 +147,7 @@ def _sample_ids(texts: DataFrame, n_texts: int, model: TokenModel, id_type: np.d
     # Rows are thinned before they are encoded, and each by itself, so that a corpus of repeats yields a sample too.
     thinned = texts.sample(min(2 * limit / max(n_texts, 1), 1.0), seed=0)
     stretches = map_rows(thinned, cut_into_stretches, _SAMPLES).withColumn("draw", F.rand(0))
-    return [row.ids for row in stretches.orderBy("draw").take(limit)]
+    return stretches.orderBy("draw").limit(limit).agg(F.collect_list("ids")).first()[0]
 
 
 def _trained(samples: list[bytes], max_bytes: int) -> bytes:
