@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.arrays import index_of
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import MAX_PUSHED_RANK, running_totals, top_rows
-from fleetvitals.operators.slicing import Slicing, number_slices
+from fleetvitals.operators.slicing import Slicing, counted_slices, number_slices
 
 SHEET = ["workbook_id", "sheet_name"]
 
@@ -33,7 +33,7 @@ def headers(sheet_rows: DataFrame) -> DataFrame:
 def sheet_outlines(sheet_rows: DataFrame) -> DataFrame:
     """Like ``headers``, with each sheet's ``n_data_rows`` from the same pass."""
     if _is_numbered(sheet_rows):
-        return sheet_rows.where(F.col("row_no") == 0).select(*SHEET, _column_names().alias("header"), "n_data_rows")
+        return _counted_headers(sheet_rows).select(*SHEET, _column_names().alias("header"), "n_data_rows")
     # Grouping by the header first keeps the pass over all rows a hash aggregation.
     return (
         sheet_rows.groupBy(*SHEET, F.when(F.col("row_no") == 0, F.col("cells")).alias("cells"))
@@ -74,7 +74,12 @@ def named_columns_of_sheets(sheet_rows: DataFrame, sheets: Mapping[str, Mapping[
 
 def row_slices(sheet_rows: DataFrame, names: Collection[str]) -> Slicing:
     """The slicing by ``row_no`` of the sheets with these names."""
-    return number_slices(sheets_named(sheet_rows, names), SHEET, F.col("row_no")) if names else None
+    if not names:
+        return None
+    sheets, position = sheets_named(sheet_rows, names), F.col("row_no")
+    if _is_numbered(sheet_rows):
+        return counted_slices(_counted_headers(sheets), F.col("n_data_rows"), position)
+    return number_slices(sheets, SHEET, position)
 
 
 def leading_rows(sheet_rows: DataFrame, sheet_name: str, limit: int) -> tuple[DataFrame, Slicing]:
@@ -114,6 +119,11 @@ def _is_numbered(sheet_rows: DataFrame) -> bool:
     return "n_data_rows" in sheet_rows.columns
 
 
+def _counted_headers(sheet_rows: DataFrame) -> DataFrame:
+    """The header rows of numbered sheets. Given this test, Spark skips a source that has only data rows."""
+    return sheet_rows.where(F.col("n_data_rows").isNotNull())
+
+
 def _column_names() -> Column:
     return F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
 

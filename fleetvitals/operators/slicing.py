@@ -32,6 +32,11 @@ def number_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Sli
     return None if is_large is None else F.when(is_large, F.floor(position / ROWS_PER_SLICE))
 
 
+def counted_slices(sizes: DataFrame, size: Column, position: Column) -> Slicing:
+    """``number_slices`` without a sample, for groups whose ``size`` is known from a table with a row for each."""
+    return None if sizes.where(size > ROWS_PER_SLICE).isEmpty() else F.floor(position / ROWS_PER_SLICE)
+
+
 def time_slices(rows: DataFrame, keys: Sequence[str], column: str) -> Slicing:
     """The slicing for a series with at most a few rows per second."""
     return number_slices(rows, keys, epoch_seconds(F.col(column)))

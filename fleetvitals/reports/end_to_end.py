@@ -47,8 +47,7 @@ def build_reports(
     store: DatasetStore, templates: Templates, specs: Sequence[Spec], run_date: date, reports_folder: str
 ) -> StoredReports:
     """Build a report for every template whose name points to a stored dataset, in place of all earlier reports."""
-    with own_scratch(store.spark):
-        return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(reports_folder)
+    return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(reports_folder)
 
 
 def refresh_health_check(
@@ -82,12 +81,13 @@ def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
     """Stored datasets as workbooks, identified by instance name, with the rows that ``specs`` can show.
 
     Headers, row counts and positions come from the store, so the report job need not count or number any sheet.
+    Each of its steps reads just the sections that it shows.
     """
     limits = rows_needed(specs)
     sections = store.sections().where(F.col("section").isin(list(limits)))
     header_rows = sections.select(*SECTION, F.lit(0), "catalog.col_name", "n_rows")
     sheet_rows = store.displayed_rows(limits).withColumn("n_rows", F.lit(None)).union(header_rows)
-    return Workbooks(_listing(store), stage(sheet_rows.toDF(*SHEET, "row_no", "cells", "n_data_rows"), "sheets"))
+    return Workbooks(_listing(store), sheet_rows.toDF(*SHEET, "row_no", "cells", "n_data_rows"))
 
 
 def _listing(store: DatasetStore) -> DataFrame:

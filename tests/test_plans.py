@@ -13,6 +13,7 @@ from fleetvitals.ingest.merge import parse_exports
 from fleetvitals.ingest.queries import classify_files, export_lineage, infer_types, scan_csv
 from fleetvitals.ingest.typed_sections import read_section
 from fleetvitals.operators.lookups import with_group_totals
+from fleetvitals.operators.sheets import sheet_outlines
 from fleetvitals.plans.shipped import FULL_REPORT
 from fleetvitals.reports.end_to_end import as_workbooks
 from fleetvitals.reports.queries import cpu_usage_chart
@@ -60,10 +61,10 @@ def test_records_are_shuffled_once_on_writing_and_never_on_reading(spark, sample
         store = consolidate(read_table(spark, sample_fleet, "export_files"), str(tmp_path), target_file_bytes=50_000)
     assert record_shuffles(writing) == 1
     refresh(store, read_table(spark, sample_fleet, "export_changes"))
-    with recorded_plans() as reading:
-        as_workbooks(store, FULL_REPORT)
-    reads = store.rows(), store.of_instance("INS0000000FARM").grid(), read_section(store, "Volume Info")
-    assert record_shuffles([*reading, *map(plan_of, reads)]) == 0
+    sheets = as_workbooks(store, FULL_REPORT).sheet_rows
+    reads = store.rows(), store.of_instance("INS0000000FARM").grid(), read_section(store, "Volume Info"), sheets
+    assert record_shuffles(list(map(plan_of, reads))) == 0
+    assert not plan_nodes(plan_of(sheet_outlines(sheets)), "ArrowEvalPython")
 
 
 def test_types_are_inferred_from_one_parse(spark, sample_fleet):
