@@ -21,6 +21,7 @@ MAX_SIZED_LENGTH = 64
 
 _GOLDEN_RATIO = np.uint32(2654435769)
 _KEYS_PER_STEP = 1 << 20
+_PARITY_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,12 @@ class Alphabets:
 
     def _reduced(self, letters: np.ndarray, length: int) -> "_ReducedWords":
         """The words in the alphabet of the words of ``length``, which they are to be compared with."""
-        hashes = (letters * _GOLDEN_RATIO).astype(np.int64)
-        return _ReducedWords(hashes * self._size(length) >> 32, self._size(length))
+        return _ReducedWords(_symbols(letters, self._size(length)), self._size(length))
+
+
+def letter_parity(letters: np.ndarray) -> np.ndarray:
+    """Per row of code points, a bit for each group of letters that it has an odd number of. An edit flips up to two."""
+    return np.bitwise_xor.reduce(1 << _symbols(letters, _PARITY_BITS), axis=1)
 
 
 class _ReducedWords:
@@ -94,5 +99,9 @@ class _ReducedWords:
         return (self.heads + self.tails * self._base)[:, :, None] + self._fillers
 
 
+def _symbols(letters: np.ndarray, n_symbols: int) -> np.ndarray:
+    return (letters * _GOLDEN_RATIO).astype(np.int64) * n_symbols >> 32
+
+
 def _key(numbers: np.ndarray, length: int) -> np.ndarray:
     return numbers * (MAX_SIZED_LENGTH + 1) + length

@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import ascii_lower
 from fleetvitals.llm.corpus import doc_id
-from fleetvitals.llm.reduced_alphabet import MAX_SIZED_LENGTH, Alphabets
-from fleetvitals.llm.tasks import Batches, map_batches
-from fleetvitals.operators.evaluation import spread
+from fleetvitals.llm.reduced_alphabet import MAX_SIZED_LENGTH, Alphabets, letter_parity
+from fleetvitals.llm.tasks import Batches, map_batches, shuffle_width
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
 # The letters of ASCII, and the upper quarter of Latin-1.
 LATIN_RUN = r"[A-Za-zÀ-ÿ]+"
 
-_ENTRIES = pa.schema({"key": pa.int64(), "other_id": pa.int64(), "other": pa.string()})
-_PROBES = pa.schema({"key": pa.int64(), "word_id": pa.int64()})
+_ENTRIES = pa.schema({"key": pa.int64(), "other_parity": pa.int64(), "other_id": pa.int64(), "other": pa.string()})
+_PROBES = pa.schema({"key": pa.int64(), "is_own_key": pa.bool_(), "parity": pa.int64(), "word_id": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -90,28 +89,33 @@ def group_spellings(occurrences: DataFrame, grouping: Grouping = Grouping()) ->
 
 
 def near_pairs(vocabulary: DataFrame, alphabets: Alphabets) -> DataFrame:
-    """Rows (word_id, other_id), the smaller id first, for all words of (word_id, word) rows that are one edit apart.
+    """One row (word_id, other_id) for each two words among (word_id, word) rows that are one edit apart.
 
-    Neighbourhoods travel as keys and ids only, so a very long word is not copied for each of its neighbours.
+    Neighbourhoods travel as numbers only, so a very long word is not copied for each of its neighbours.
     """
 
     def reduce_words(batches: Batches) -> Batches:
         for batch in batches:
             for numbers, letters in alphabets.by_length(batch["word"].to_pylist()):
-                yield pa.record_batch([alphabets.own_keys(letters), *batch.take(numbers).columns], schema=_ENTRIES)
+                reduced = alphabets.own_keys(letters), letter_parity(letters)
+                yield pa.record_batch([*reduced, *batch.take(numbers).columns], schema=_ENTRIES)
 
     def generate_neighbours(batches: Batches) -> Batches:
         for batch in batches:
             for numbers, letters in alphabets.by_length(batch["word"].to_pylist()):
-                keys = np.sort(alphabets.neighbour_keys(letters), axis=1)
+                keys, own_keys = np.sort(alphabets.neighbour_keys(letters), axis=1), alphabets.own_keys(letters)
                 is_new = np.diff(keys, axis=1, prepend=keys[:, :1] - 1) != 0
-                word_ids = np.repeat(batch["word_id"].to_numpy()[numbers], is_new.sum(axis=1))
-                yield pa.record_batch([keys[is_new], word_ids], schema=_PROBES)
-
-    words = spread(vocabulary.select("word_id", "word"))
-    # Hash joins spare sorting the neighbourhoods, which are some hundred times the vocabulary.
+                # Near words lie in each other's neighbourhood, so the one with the lower key can ask for both.
+                rows, places = np.nonzero(is_new & (keys >= own_keys[:, None]))
+                asked, asking = keys[rows, places], batch["word_id"].take(numbers[rows])
+                columns = [asked, asked == own_keys[rows], letter_parity(letters)[rows], asking]
+                yield pa.record_batch(columns, schema=_PROBES)
+
+    # Neighbourhoods are some hundred times the vocabulary. So all tasks make them, and hash joins spare sorting them.
+    words = vocabulary.select("word_id", "word").repartition(shuffle_width(vocabulary.sparkSession), "word_id")
     entries = map_batches(words, reduce_words, _ENTRIES).hint("shuffle_hash")
-    candidates = map_batches(words, generate_neighbours, _PROBES).join(entries, "key").where("word_id < other_id")
+    candidates = map_batches(words, generate_neighbours, _PROBES).join(entries, "key")
+    candidates = candidates.where("(word_id < other_id OR NOT is_own_key) AND bit_count(parity ^ other_parity) <= 2")
     compared = candidates.join(words.hint("shuffle_hash"), "word_id")
     return compared.where(_is_one_edit_apart(F.col("word"), F.col("other"))).select("word_id", "other_id")
 
