@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetvitals.llm.shared_files import RangeReader, SharedFolder
-from fleetvitals.llm.tasks import Batches, map_rows, rows_of, task_number
+from fleetvitals.llm.tasks import Batches, map_rows, rows_of, shuffle_width, task_number
 from fleetvitals.llm.tokens import ID_TYPE, TokenModel, encodable, encoded
 
 _MAGIC = b"TOKZSTD1"
@@ -38,6 +38,7 @@ _DICTIONARY = "dictionary.zstd"
 # The dictionary is for short frames, so the ids of a longer document are sampled in stretches of that size.
 _STRETCH_BYTES = 4 << 10
 _ENTRIES_PER_READ = 1 << 15
+_MIN_SHARD_DOCUMENTS = 100
 _MIN_SAMPLES = 16
 _MIN_DICTIONARY_BYTES = 256
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 10
@@ -86,7 +87,8 @@ def write_tokens(
 
     # The input split comes last in the order, so that even one much-repeated row can fill several shards.
     order = ["doc_id", F.xxhash64("text"), "split"]
-    n_shards = max(math.ceil(n_bytes / shard_text_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_busy_tasks = min(shuffle_width(docs.sparkSession), math.ceil(n_texts / _MIN_SHARD_DOCUMENTS))
+    n_shards = max(math.ceil(n_bytes / shard_text_bytes), n_busy_tasks, 1)
     ranges = texts.withColumn("split", F.spark_partition_id()).repartitionByRange(n_shards, *order)
     shards = map_rows(ranges.sortWithinPartitions(*order), write_shard, _SHARDS)
     tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
