@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Files reach the CSV parser in batches, and parsed records take many times the memory of their bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A job runs dozens of stages. These two cut the time to build and compile their plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
