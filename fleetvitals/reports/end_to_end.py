@@ -74,7 +74,10 @@ def update_reports(
         if outdated.isEmpty():
             return stored
         needed = store.of_instances(paired(outdated).select(F.col("workbook_id").alias("instance_name")))
-        return ReportJob(templates, as_workbooks(needed, specs), specs, run_date).rebuild(outdated, reports_folder)
+        workbooks = as_workbooks(needed, specs)
+        # Picking some instances out of several revisions takes joins that each step of the job would repeat.
+        workbooks = Workbooks(workbooks.files, stage(workbooks.sheet_rows, "sheets"))
+        return ReportJob(templates, workbooks, specs, run_date).rebuild(outdated, reports_folder)
 
 
 def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
