@@ -2,15 +2,19 @@
 
 Only what a report can fill is read: the paragraphs of the body, of its tables' cells, and of the default footers
 and page headers. Nested tables, text boxes, content controls, tracked changes and field codes give no text.
+
+Parts are inflated and parsed as streams, so memory follows the text that is returned and not the markup around it.
 """
 
 import io
 import lzma
 import posixpath
+import re
 import struct
 import sys
 import zipfile
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import unquote
 from xml.etree import ElementTree
@@ -26,10 +30,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The namespaces of Office Open XML.
-_NAMESPACES = {"w": "http://schemas.openxmlformats.org/wordprocessingml/2006/main"}
-_WORD = f"{{{_NAMESPACES['w']}}}"
+_WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _RELATIONSHIP_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
+# Paths of elements within a part: what holds each region's paragraphs, what lies in those, and what names a margin.
+_CONTAINERS = {"body": "/document/body", "cell": "/document/body/tbl/tr/tc", "footer": "/ftr", "header": "/hdr"}
+_IN_PARAGRAPH = re.compile(rf"({'|'.join(_CONTAINERS.values())})/p(?:(?:/hyperlink)?(/r)(/\w+)?)?")
+_MARGIN_REFERENCE = re.compile(r"/document/body(?:/p/pPr)?/sectPr/(footer|header)Reference")
+# No path that matters is this long, so deep nesting need not be spelt out.
+_PATH_CHARS = 100
+
 _CHARACTERS = {f"{_WORD}tab": "\t", f"{_WORD}ptab": "\t", f"{_WORD}cr": "\n", f"{_WORD}noBreakHyphen": "-"}
 _RUNS = pa.list_(
     pa.struct({"doc_region": pa.string(), "block_pos": pa.int64(), "run_pos": pa.int64(), "run_text": pa.string()})
@@ -65,27 +75,44 @@ def read_runs(content: bytes) -> list[tuple] | None:
         (region, block_pos, run_pos, text)
         for region, paragraphs in regions.items()
         for block_pos, paragraph in enumerate(paragraphs, start=1)
-        for run_pos, text in enumerate(list(_run_texts(paragraph)) or [""], start=1)
+        for run_pos, text in enumerate(paragraph or [""], start=1)
     ]
 
 
-def _regions(archive: zipfile.ZipFile) -> dict[str, list[Element]]:
+def _regions(archive: zipfile.ZipFile) -> dict[str, list[list[str]]]:
+    """Each region's paragraphs, as the texts of their runs."""
     main_part = [part for kind, part in _related(archive, "").values() if kind == "officeDocument"][0]
-    body = _children(archive, main_part, "document", "w:body")[0]
-    sections = [*body.findall("w:p/w:pPr/w:sectPr", _NAMESPACES), *body.findall("w:sectPr", _NAMESPACES)]
-
-    def margin(reference: str, root: str) -> list[Element]:
-        named = [it for section in sections for it in section.findall(f"{reference}[@w:type='default']", _NAMESPACES)]
-        related = _related(archive, main_part) if named else {}
-        parts = dict.fromkeys(related[mention.get(_RELATIONSHIP_ID)][1] for mention in named)
-        return [paragraph for part in parts for paragraph in _children(archive, part, root, "w:p")]
-
-    return {
-        "body": body.findall("w:p", _NAMESPACES),
-        "cell": body.findall("w:tbl/w:tr/w:tc/w:p", _NAMESPACES),
-        "footer": margin("w:footerReference", "ftr"),
-        "header": margin("w:headerReference", "hdr"),
-    }
+    paragraphs, margins = _read_part(archive, main_part)
+    if _CONTAINERS["body"] not in paragraphs:
+        raise ValueError("The main part has no body.")
+    regions = {"body": paragraphs[_CONTAINERS["body"]], "cell": paragraphs[_CONTAINERS["cell"]]}
+    related = _related(archive, main_part) if margins else {}
+    for region in ("footer", "header"):
+        parts = dict.fromkeys(related[link][1] for kind, link in margins if kind == region)
+        regions[region] = [runs for part in parts for runs in _read_part(archive, part)[0][_CONTAINERS[region]]]
+    return regions
+
+
+def _read_part(archive: zipfile.ZipFile, part: str) -> tuple[dict[str, list[list[str]]], list[tuple[str, str]]]:
+    """The paragraphs of each container that occurs, and the (region, relationship id) of the default margins named."""
+    paragraphs, margins, runs, pieces = defaultdict(list), {}, [], []
+    for path, element in _elements(archive, part):
+        if place := _IN_PARAGRAPH.fullmatch(path):
+            container, run, child_of_run = place.groups()
+            if child_of_run:
+                if text := _text(element):
+                    pieces.append(text)
+            elif run:
+                runs.append("".join(pieces))
+                pieces = []
+            else:
+                paragraphs[container].append(runs)
+                runs = []
+        elif path in _CONTAINERS.values():
+            paragraphs.setdefault(path, [])
+        elif (reference := _MARGIN_REFERENCE.fullmatch(path)) and element.get(f"{_WORD}type") == "default":
+            margins.setdefault((reference[1], element.get(_RELATIONSHIP_ID)))
+    return paragraphs, list(margins)
 
 
 def _related(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -97,20 +124,24 @@ def _related(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
         path = posixpath.normpath(posixpath.join("/", folder, target)).lstrip("/")
         return path if path in present else unquote(path)
 
-    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    elements = _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"))
+    links = (element for path, element in elements if path.count("/") == 2)
     return {it.get("Id"): (it.get("Type", "").rpartition("/")[2], resolved(it.get("Target", ""))) for it in links}
 
 
-def _children(archive: zipfile.ZipFile, part: str, root: str, path: str) -> list[Element]:
-    top = ElementTree.fromstring(archive.read(part))
-    return top.findall(path, _NAMESPACES) if top.tag == _WORD + root else []
-
-
-def _run_texts(paragraph: Element) -> Iterator[str]:
-    for child in paragraph:
-        for run in child if child.tag == f"{_WORD}hyperlink" else [child]:
-            if run.tag == f"{_WORD}r":
-                yield "".join(map(_text, run))
+def _elements(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[str, Element]]:
+    """Each element as it closes, without its children, and its path. Names of other namespaces read as '*' there."""
+    ancestors, paths = [], [""]
+    with archive.open(part) as stream:
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                name = element.tag.removeprefix(_WORD) if element.tag.startswith(_WORD) else "*"
+                ancestors.append(element)
+                paths.append(f"{paths[-1]}/{name}"[:_PATH_CHARS])
+            else:
+                yield paths.pop(), ancestors.pop()
+                if ancestors:
+                    ancestors[-1].remove(element)
 
 
 def _text(element: Element) -> str:

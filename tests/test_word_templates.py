@@ -1,5 +1,6 @@
 """Reading and importing Word templates. The documents, damaged ones included, are made up for the tests."""
 
+import tracemalloc
 from random import Random
 
 import pytest
@@ -68,6 +69,23 @@ def test_no_corruption_stops_the_reader():
         assert read_runs(bytes(corrupt)) in (None, [("body", 1, 1, "text")])
 
 
+def test_memory_follows_the_text_and_not_the_markup():
+    drawing = "<x:drawing>" + f'<x:shape x:outline="{"0" * 200}"/>' * 50_000 + "</x:drawing>"
+    content = document(f"<x:p><x:r>{drawing}<x:t>caption</x:t></x:r></x:p>")
+    tracemalloc.start()
+    try:
+        runs, (_, peak) = read_runs(content), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert runs == [("body", 1, 1, "caption")]
+    assert peak < len(content) / 10
+
+
+def test_deep_nesting_gives_no_text_and_hides_none():
+    nested = "<x:sdt>" * 20_000 + paragraph("deep") + "</x:sdt>" * 20_000
+    assert read_runs(document(nested + paragraph("after"))) == [("body", 1, 1, "after")]
+
+
 def test_every_template_is_accounted_for_and_a_rerun_replaces_them(spark, tmp_path):
     word, output = tmp_path / "word", str(tmp_path / "out")
     word.mkdir()
