@@ -2,6 +2,7 @@
 
 Pieces are dealt to tasks by hash, so every task sees the corpus's own mix of lengths whatever the order of the
 input, and the repeats of a document seldom meet. A task packs one bounded pool at a time (see ``bin_search``).
+Pieces that fill a sequence by themselves pass the pool by, and ids travel in the narrowest type that holds them all.
 """
 
 import math
@@ -12,18 +13,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetvitals.llm.bin_search import best_fit, improved
 from fleetvitals.llm.tasks import Batches, map_batches, map_rows, shuffle_width, task_number
-from fleetvitals.llm.tokens import TokenModel, encodable, encoded
+from fleetvitals.llm.tokens import ID_TYPE, TokenModel, encodable, encoded
 
 _PLACE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
 _PIECES = pa.schema({**_PLACE, "ids": pa.binary(), "repeat": pa.int64()})
 _SEQUENCES_PER_TASK = 1 << 32
-_PIECES_PER_BATCH = 1000
+_PIECES_PER_BATCH = 250
 
 
 def pack_documents(
@@ -43,8 +45,8 @@ def pack_documents(
     Every row is packed, also if it is repeated or has no id, and reruns agree. A null or empty text is just
     the end id. No rows give no pieces. Other columns are ignored.
     """
-    carry = {"ids": F.col("ids")} if carry is None else carry
-    pieces = _cut_pieces(docs, model, capacity).select(
+    carry, id_type = ({"ids": F.col("ids")}, model.narrowest_id_type()) if carry is None else (carry, ID_TYPE)
+    pieces = _cut_pieces(docs, model, capacity, id_type).select(
         *_PLACE,
         *(value.alias(name) for name, value in carry.items()),
         F.xxhash64("doc_id", "piece", "ids", "repeat").alias("_draw"),
@@ -55,7 +57,7 @@ def pack_documents(
     dealt = pieces.repartitionById(n_tasks, F.pmod("_draw", F.lit(n_tasks)).cast("int"))
     dealt = dealt.sortWithinPartitions("_draw").drop("_draw")
     schema = pa.schema([*to_arrow_schema(dealt.schema), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-    return map_batches(dealt, lambda batches: _pack_pools(batches, capacity, pool_size), schema)
+    return map_batches(dealt, lambda batches: _widened(_pack(batches, capacity, pool_size), id_type), schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut_pieces(docs: DataFrame, model: TokenModel, capacity: int) -> DataFrame:
+def _cut_pieces(docs: DataFrame, model: TokenModel, capacity: int, id_type: np.dtype) -> DataFrame:
     """The pieces. Each task numbers its rows of one id, in an order that a retry meets again, to deal them apart."""
 
     def cut(batches: Batches) -> Iterator[dict]:
@@ -83,37 +85,65 @@ def _cut_pieces(docs: DataFrame, model: TokenModel, capacity: int) -> DataFrame:
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     place = {"doc_id": doc_id, "piece": piece, "start": start, "length": len(part)}
-                    yield {**place, "ids": part.tobytes(), "repeat": repeat}
+                    yield {**place, "ids": part.astype(id_type, copy=False).tobytes(), "repeat": repeat}
 
     return map_rows(encodable(docs).sortWithinPartitions("doc_id", "text"), cut, _PIECES)
 
 
-def _pack_pools(batches: Batches, capacity: int, pool_size: int) -> Batches:
-    """Pack a task's pieces. The emptiest sequence of a pool is undone and its pieces join the next pool."""
-    next_id, waiting = task_number() * _SEQUENCES_PER_TASK, []
-    for fresh, is_last in _pools(batches, pool_size):
-        pool = pa.concat_batches([*waiting, *fresh])
-        fresh.clear()
-        rows, sequence, offset = _placements(pool["length"].to_pylist(), capacity)
+def _pack(batches: Batches, capacity: int, pool_size: int) -> Batches:
+    """Pack a task's pieces. The full ones take the upper half of its sequence ids."""
+    first_id = task_number() * _SEQUENCES_PER_TASK
+    pool, next_full_id = _Pool(capacity, pool_size, first_id), first_id + _SEQUENCES_PER_TASK // 2
+    for batch in batches:
+        full = np.flatnonzero(batch["length"].to_numpy() == capacity)
+        yield from _placed(batch, full, next_full_id + np.arange(len(full)), np.zeros_like(full))
+        next_full_id += len(full)
+        yield from pool.add(batch.filter(pc.less(batch["length"], capacity)))
+    yield from pool.settle(is_last=True)
+
+
+class _Pool:
+    """Packs pieces ``size`` at a time. The emptiest sequence is undone and its pieces join the next ones."""
+
+    def __init__(self, capacity: int, size: int, first_id: int):
+        self._capacity, self._size, self._next_id = capacity, size, first_id
+        self._batches, self._room = [], size
+
+    def add(self, batch: pa.RecordBatch) -> Batches:
+        """Take up pieces, and yield those that were packed to make room."""
+        while len(batch):
+            if not self._room:
+                yield from self.settle(is_last=False)
+            taken, batch = batch[: self._room], batch[self._room :]
+            self._batches.append(taken)
+            self._room -= len(taken)
+
+    def settle(self, is_last: bool) -> Batches:
+        """Pack what has been gathered."""
+        if not self._batches:
+            return
+        pieces, self._batches = pa.concat_batches(self._batches), []
+        rows, sequence, offset = _placements(pieces["length"].to_pylist(), self._capacity)
         n_settled = len(rows) if is_last else np.searchsorted(sequence, sequence[-1])
-        for first in range(0, n_settled, _PIECES_PER_BATCH):
-            some = slice(first, min(first + _PIECES_PER_BATCH, n_settled))
-            placed = pool.take(rows[some]).append_column("sequence_id", pa.array(sequence[some] + next_id))
-            yield placed.append_column("offset", pa.array(offset[some]))
-        next_id, waiting = next_id + sequence[-1], [pool.take(rows[n_settled:])]
+        yield from _placed(pieces, rows[:n_settled], sequence[:n_settled] + self._next_id, offset[:n_settled])
+        self._batches, self._room = [pieces.take(rows[n_settled:])], self._size
+        self._next_id += sequence[-1]
+
 
+def _placed(pieces: pa.RecordBatch, rows: np.ndarray, sequence_ids: np.ndarray, offsets: np.ndarray) -> Batches:
+    for first in range(0, len(rows), _PIECES_PER_BATCH):
+        some = slice(first, first + _PIECES_PER_BATCH)
+        placed = pieces.take(rows[some]).append_column("sequence_id", pa.array(sequence_ids[some]))
+        yield placed.append_column("offset", pa.array(offsets[some]))
 
-def _pools(batches: Batches, pool_size: int) -> Iterator[tuple[list[pa.RecordBatch], bool]]:
-    pool, room = [], pool_size
+
+def _widened(batches: Batches, id_type: np.dtype) -> Batches:
+    """Bring ids that travelled as ``id_type`` back to ``ID_TYPE``."""
     for batch in batches:
-        while len(batch):
-            if not room:
-                yield pool, False
-                pool, room = [], pool_size
-            pool.append(batch[:room])
-            batch, room = batch[room:], room - len(pool[-1])
-    if pool:
-        yield pool, True
+        if id_type != ID_TYPE:
+            wide = [np.frombuffer(ids, id_type).astype(ID_TYPE).tobytes() for ids in batch["ids"].to_pylist()]
+            batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(wide, pa.binary()))
+        yield batch
 
 
 def _placements(lengths: list[int], capacity: int) -> np.ndarray:

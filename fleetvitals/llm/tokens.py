@@ -51,6 +51,11 @@ class TokenModel:
                 raise ValueError(f"White space matters to {path}, or letters join what follows them.")
         return cls(definition, end_id, word_by_word)
 
+    def narrowest_id_type(self) -> np.dtype:
+        """The smallest unsigned type that holds every id of the vocabulary, and the end id."""
+        largest = max([self.end_id, *_loaded(self.definition).get_vocab(with_added_tokens=True).values()])
+        return np.min_scalar_type(largest).newbyteorder("<")
+
 
 def encodable(docs: DataFrame) -> DataFrame:
     """The input of ``encoded``: (doc_id, text), with null texts empty and invalid UTF-8 replaced."""

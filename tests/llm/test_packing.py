@@ -2,9 +2,11 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate, chain, combinations, groupby, permutations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -82,6 +84,19 @@ def test_only_documents_beyond_the_capacity_are_cut(spark, token_model):
     assert_rows(packed.select("doc_id", "start", "length"), [(8, 0, 8), (9, 0, 8), (9, 8, 1), (16, 0, 8), (16, 8, 8)])
 
 
+def test_full_pieces_alone_each_get_a_sequence(spark, token_model):
+    rows = pack_documents(documents(spark, [(1, "a " * 4799)]), token_model, capacity=8).collect()
+    assert len(rows) == len(gapless_sequences(rows, 8)) == 600
+
+
+@pytest.mark.parametrize(("end_id", "n_bytes"), [(65_535, 2), (65_536, 4)])
+def test_ids_travel_narrow_and_arrive_whole(spark, token_model, plain_ids, end_id, n_bytes):
+    model, text = replace(token_model, end_id=end_id), prose(1, 40)
+    assert model.narrowest_id_type().itemsize == n_bytes
+    rows = pack_documents(documents(spark, [(1, text)]), model, capacity=16).collect()
+    assert sorted(row[:5] for row in rows) == pieces_of(1, (*plain_ids(text)[:-1], end_id), 16)
+
+
 def test_odd_rows(odd_documents, token_model, plain_ids):
     packed = pack_documents(odd_documents, token_model)
     rows = packed.collect()
