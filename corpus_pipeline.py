@@ -65,9 +65,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is just the end id, and only one that is longer than a sequence is cut. Rows with null or tied
     ids and repeated rows are each packed in full. Other columns are left behind.
     """
-    carry = {"ids_crc32": F.crc32("ids"), "ids": F.col("ids")}
-    packed = pack_documents(docs, standard.standard_tokens(), standard.SEQUENCE_TOKENS, carry=carry)
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    packed = pack_documents(docs, standard.standard_tokens(), standard.SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 STAGES = [
