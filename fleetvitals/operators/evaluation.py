@@ -1,8 +1,8 @@
 """Control over where, when and how often costly work is done."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -44,8 +44,16 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable) -> Iterator[Future]:
+    """Run a step as concurrent Spark jobs during a block. The block's end waits for it, and fails if it did."""
+    with ThreadPoolExecutor(1) as pool:
+        yield (running := pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+    running.result()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run steps that do not depend on each other as concurrent Spark jobs, and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    with ExitStack() as stack:
+        running = [stack.enter_context(meanwhile(spark, step)) for step in steps]
     return [step.result() for step in running]

@@ -1,6 +1,8 @@
 """The report job: fill templates with the tables and charts of their workbooks, and store the results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
@@ -8,7 +10,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.evaluation import side_by_side
+from fleetvitals.operators.evaluation import meanwhile, side_by_side
 from fleetvitals.plans.specs import DATE_PLACEHOLDER, Spec, charts_in, tables_in
 from fleetvitals.reports import pairing, placement
 from fleetvitals.reports.charts import pie_slices
@@ -29,11 +31,11 @@ class Layout(Enum):
 
 @dataclass(frozen=True)
 class _Draft:
-    """Reports whose tables have been placed and whose charts have been worked out."""
+    """Reports whose tables have been placed and whose charts are being worked out."""
 
     resolved: DataFrame
     blocks: DataFrame
-    slices: DataFrame
+    slices: Future[DataFrame]
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,8 @@ class ReportJob:
         """The blocks that ``run`` would store, without shaping any table."""
         pairs = pairing.pair_templates(self.templates.files, self.workbooks.files)
         scratch = Revision(report_output(pairs.sparkSession, scratch_folder(pairs.sparkSession, "preview")), 0)
-        with own_scratch(pairs.sparkSession):
-            return self._finish_blocks(self._draft(pairing.paired(stage(pairs, "pairs")), scratch), scratch)
+        with own_scratch(pairs.sparkSession), self._draft(pairing.paired(stage(pairs, "pairs")), scratch) as draft:
+            return self._finish_blocks(draft, scratch)
 
     @property
     def _specs(self) -> list[Spec]:
@@ -87,7 +89,6 @@ class ReportJob:
     def _store(self, pairs: DataFrame, revision: Revision) -> StoredReports:
         pairs = revision.write("templates", pairs)
         reports = pairing.paired(pairs)
-        draft = self._draft(reports, revision)
 
         def write_text() -> tuple[DataFrame, DataFrame]:
             blocks = self._finish_blocks(draft, revision)
@@ -96,11 +97,13 @@ class ReportJob:
         def write_cells() -> DataFrame:
             return revision.write("cells", _by_workbook(self._cells(draft)))
 
-        (blocks, outcomes), cells = side_by_side(pairs.sparkSession, write_text, write_cells)
-        tables = pairs, blocks, cells, draft.slices, outcomes
+        with self._draft(reports, revision) as draft:
+            (blocks, outcomes), cells = side_by_side(pairs.sparkSession, write_text, write_cells)
+        tables = pairs, blocks, cells, draft.slices.result(), outcomes
         return StoredReports(*(table.withColumn("revision", F.lit(revision.number)) for table in tables))
 
-    def _draft(self, reports: DataFrame, revision: Revision) -> _Draft:
+    @contextmanager
+    def _draft(self, reports: DataFrame, revision: Revision) -> Iterator[_Draft]:
         sheet_rows = self.workbooks.sheet_rows
         resolved = stage(resolve(reports.select("workbook_id").distinct(), sheet_rows, self._specs), "resolved")
 
@@ -115,12 +118,13 @@ class ReportJob:
         def write_slices() -> DataFrame:
             return revision.write("slices", _by_workbook(pie_slices(sheet_rows, resolved, self._specs)))
 
-        return _Draft(resolved, *side_by_side(reports.sparkSession, place_tables, write_slices))
+        with meanwhile(reports.sparkSession, write_slices) as slices:
+            yield _Draft(resolved, place_tables(), slices)
 
     def _finish_blocks(self, draft: _Draft, revision: Revision) -> DataFrame:
         """Place the charts. Without any, the draft's blocks are final and already stored."""
         if charts := charts_in(self._specs):
-            return _write_blocks(placement.place_charts(draft.blocks, draft.slices, charts), revision)
+            return _write_blocks(placement.place_charts(draft.blocks, draft.slices.result(), charts), revision)
         return draft.blocks
 
     def _cells(self, draft: _Draft) -> DataFrame:
@@ -153,7 +157,7 @@ def _outcomes(reports: DataFrame, draft: _Draft, blocks: DataFrame) -> DataFrame
         .groupBy("template_id", "spec_id")
         .agg(F.count_if(F.array_contains("placed", F.col("spec_id"))).alias("n_placed"))
     )
-    drawn = draft.slices.where(F.col("pos") == 1).select(*ITEM, F.lit(True).alias("is_drawn"))
+    drawn = draft.slices.result().where(F.col("pos") == 1).select(*ITEM, F.lit(True).alias("is_drawn"))
     outcome = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when((F.col("shape") == "chart") & F.col("is_drawn").isNull(), "empty_chart")

@@ -1,11 +1,13 @@
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 from random import Random
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.components import connected_components
+from fleetvitals.operators.evaluation import meanwhile
 from fleetvitals.operators.graph import Graph, nearest_goal, page_rank
 from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.ordering import running_totals, top_rows
@@ -52,6 +54,15 @@ def test_a_salted_join_gives_every_pair_once(spark, everything_is_hot):
     assert_rows(fan_out_join(rows, uses, ["key"], ["row"]), rows.join(uses, "key").collect())
 
 
+def test_a_step_runs_during_its_block_and_its_failure_is_not_lost(spark):
+    entered = Event()
+    with meanwhile(spark, lambda: entered.wait(timeout=30)) as step:
+        entered.set()
+    assert step.done() and step.result()
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass
+
+
 def test_components_of_long_chains_and_hubs(spark, as_if_large):
     nodes = Random(2).sample(range(-500, 500), 500)
     edges = [*pairwise(nodes[:300]), *((900, node) for node in nodes[300:450]), *pairwise(nodes[450:]), (7000, 7000)]
