@@ -61,6 +61,11 @@ class FileLayout:
         """Their size before compression."""
         return self._total("cell_bytes")
 
+    @property
+    def most_in_a_cell(self) -> int:
+        """The entries of the fullest cell. No section of an instance has more exports, since it lies in one cell."""
+        return pc.max(self.cells["n_entries"]).as_py() or 0
+
     def files_needed(self, bytes_per_file: float) -> int:
         """How many data files they fill. No export or piece is cut."""
         return max(min(math.ceil(self.n_bytes / bytes_per_file), self._total("n_entries")), 1)

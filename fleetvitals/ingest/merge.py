@@ -14,7 +14,8 @@ from fleetvitals.functions.arrays import index_of, pick
 from fleetvitals.functions.column_types import column_profiles, merged_profiles
 from fleetvitals.ingest.exports import FILE, SECTION, data_records, read_exports, readable
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.operators.ordering import running_totals_by_text
+from fleetvitals.operators.ordering import running_totals, running_totals_by_text
+from fleetvitals.operators.slicing import fits_one_task
 
 DELETED = "deleted"
 
@@ -89,9 +90,15 @@ def in_sheet_order(sections: DataFrame) -> DataFrame:
     return running_totals_by_text(sections, ["instance_name"], "first_file", section_pos=F.lit(1))
 
 
-def place_files(manifest: DataFrame) -> DataFrame:
-    """The manifest with ``rows_before``: how many rows of its section precede each file."""
-    placed = running_totals_by_text(manifest, SECTION, "file_name", rows_so_far=F.col("n_rows"))
+def place_files(manifest: DataFrame, most_files: int | None = None) -> DataFrame:
+    """The manifest with ``rows_before``: how many rows of its section precede each file.
+
+    A low bound on the files of any one section, ``most_files``, spares the search for large sections.
+    """
+    if fits_one_task(most_files):
+        placed = running_totals(manifest, SECTION, ["file_name"], None, {"rows_so_far": F.col("n_rows")})
+    else:
+        placed = running_totals_by_text(manifest, SECTION, "file_name", rows_so_far=F.col("n_rows"))
     return placed.select(*manifest.columns, (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"))
 
 

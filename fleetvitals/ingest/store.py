@@ -186,7 +186,8 @@ class DatasetStore:
                 manifest = manifest.unionByName(kept_files.drop("rows_before"), allowMissingColumns=True)
             manifest = spread(manifest, *SECTION)
             sections = describe_sections(manifest).withColumn("changed_in", F.lit(revision.number))
-            self._finish(revision, job, counts, partial(place_files, manifest), sections)
+            most_files = layout.most_in_a_cell if kept_files is None else None
+            self._finish(revision, job, counts, partial(place_files, manifest, most_files), sections)
 
     def compact(self) -> bool:
         """Rewrite all datasets as one revision with files of the target size, and tell whether that was needed.

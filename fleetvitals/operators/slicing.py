@@ -26,6 +26,11 @@ _SAMPLED_PER_SLICE = 50
 Slicing = Column | None
 
 
+def fits_one_task(most_rows: int | None) -> bool:
+    """Whether groups of at most this size need no slicing, and so no sample. None is an unknown size."""
+    return most_rows is not None and most_rows <= ROWS_PER_SLICE
+
+
 def number_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Slicing:
     """The slicing for an order given by integers that are unique within a group."""
     is_large = _in_large_group(rows, keys)

@@ -14,6 +14,7 @@ from fleetvitals.ingest.consolidate import consolidate, refresh
 from fleetvitals.ingest.layout import FileLayout
 from fleetvitals.ingest.ledger import Ledger, UnbalancedRun
 from fleetvitals.ingest.typed_sections import read_section
+from fleetvitals.operators import slicing
 from fleetvitals.sources.row_addresses import fetch_columns, with_addresses
 from tests.comparison import assert_rows
 from tests.faults import Stopped, make_unreadable, stopping_at, stored_bytes, unreadable_for_now
@@ -73,6 +74,17 @@ def test_the_table_of_contents_opens_no_data_file(wide_store):
         assert_rows(wide_store.contents().agg(F.sum("n_values"), F.sum("n_chars")), [(3000 * 120, n_chars)])
 
 
+def test_large_sections_are_searched_for_only_if_the_layout_leaves_room_for_one(make, tmp_path, everything_is_hot):
+    def section_of(n_files: int):
+        return make.files({f"A/{number}-S.csv": b"n\n1" for number in range(n_files)})
+
+    with stopping_at(slicing, "_in_large_group"):
+        store = consolidate(section_of(slicing.ROWS_PER_SLICE), str(tmp_path))
+        with pytest.raises(Stopped):
+            consolidate(section_of(slicing.ROWS_PER_SLICE + 1), str(tmp_path))
+    assert_rows(store.files().select("rows_before"), [(number,) for number in range(slicing.ROWS_PER_SLICE)])
+
+
 def test_exports_past_a_limit_are_not_read(make, tmp_path):
     store = consolidate(make.files({"A/2-S.csv": b"a\n3"}), str(tmp_path))
     make_unreadable(data_files(store))
