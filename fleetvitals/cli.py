@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from fleetvitals.history.backup_history import BackupHistory
 from fleetvitals.history.collections import FEEDS, History
 from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
-from fleetvitals.ingest.export_tree import read_export_tree
 from fleetvitals.ingest.store import TARGET_FILE_BYTES, DatasetStore
 from fleetvitals.ingest.sync import sync_tree
-from fleetvitals.ingest.typed_sections import Field, load_section, read_section
+from fleetvitals.ingest.typed_sections import Field, load_section, load_tree_section, read_section
 from fleetvitals.plans.shipped import MAPPINGS
 from fleetvitals.plans.specs import Spec, load_specs, sheets_used
 from fleetvitals.queries import all_queries
@@ -152,15 +151,21 @@ def _load_history(spark: SparkSession, arguments: Arguments) -> None:
     history = History(spark, arguments.output)
     if arguments.adopt:
         history.adopt(arguments.adopt)
-    history.load(_export_files(spark, arguments))
+    if arguments.tree:
+        history.load_tree(arguments.tree)
+    else:
+        history.load(_read(spark, "export_files", arguments.files))
     sizes = ", ".join(f"{history.table(name).count()} {name}" for name in FEEDS)
     print(f"{sizes}; {history.skipped_exports().count()} exports skipped")
 
 
 def _load_section(spark: SparkSession, arguments: Arguments) -> None:
     """Load one section into a typed table and a reject table."""
-    fields = [Field(*field) for field in arguments.field]
-    loaded = load_section(_export_files(spark, arguments), arguments.section, fields, arguments.output)
+    settings = arguments.section, [Field(*field) for field in arguments.field], arguments.output
+    if arguments.tree:
+        loaded = load_tree_section(spark, arguments.tree, *settings)
+    else:
+        loaded = load_section(_read(spark, "export_files", arguments.files), *settings)
     print(f"{loaded.valid.count()} records loaded, {loaded.rejected.count()} rejected")
 
 
@@ -195,10 +200,6 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _export_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return read_export_tree(spark, arguments.tree) if arguments.tree else _read(spark, "export_files", arguments.files)
-
-
 def _consolidated(spark: SparkSession, arguments: Arguments, folder: str) -> DatasetStore:
     if arguments.tree:
         return consolidate_tree(spark, arguments.tree, folder, arguments.file_mb << 20)

@@ -9,7 +9,8 @@ Tables are partitioned by the month of collection, and a load looks only into th
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructField, StructType
 from fleetvitals.functions.arrays import index_of
 from fleetvitals.functions.file_names import is_standard_export_name
 from fleetvitals.functions.values import read_as
-from fleetvitals.ingest.exports import FILE, data_records, list_exports, read_exports
+from fleetvitals.ingest.export_tree import RANGE_BYTES, list_export_tree, read_in_pieces
+from fleetvitals.ingest.exports import FILE, file_records, list_exports, read_pieces
 from fleetvitals.ingest.lineage import collected_at, with_titles
 from fleetvitals.operators.evaluation import side_by_side
 from fleetvitals.sources.storage import child_names, exists, own_scratch, stage
@@ -89,7 +91,7 @@ class History:
         titled = with_titles(list_exports(files), [feed.title for feed in FEEDS.values()]).select("*", collected_at())
         reason = F.coalesce("reason", F.when(F.col("collected_at").isNull(), "no_collection_time"))
         with own_scratch(self.spark):
-            parsed = stage(read_exports(titled).withColumn("reason", reason).drop("file_bytes"), "collections")
+            parsed = stage(read_pieces(titled).withColumn("reason", reason).drop("file_bytes"), "collections")
             usable = parsed.where("reason IS NULL")
             skipped = parsed.where("reason IS NOT NULL").select("file_id", *FILE, "reason").union(_unnamed(files))
             months = _months_of(usable)
@@ -99,6 +101,14 @@ class History:
                 *(partial(self._append, name, _typed_records(usable, name), months) for name in FEEDS),
             )
 
+    def load_tree(self, root_folder: str, range_bytes: int = RANGE_BYTES) -> None:
+        """``load`` for a folder tree. No other title is opened, and tasks share a file beyond ``range_bytes``."""
+        has_title = reduce(or_, (F.col("file_name").contains(feed.title) for feed in FEEDS.values()))
+        with own_scratch(self.spark):
+            listing = list_export_tree(self.spark, root_folder)
+            listing = listing._replace(files=listing.files.where(has_title))
+            self.load(read_in_pieces(listing, root_folder, range_bytes, numbered=True))
+
     def table(self, name: str) -> DataFrame:
         """One stored table; empty before its first load."""
         schema = _SKIPPED_SCHEMA if name == _SKIPPED else f"source_file_id bigint, record_no bigint, {SCHEMAS[name]}"
@@ -122,7 +132,7 @@ class History:
         new.write.option("maxRecordsPerFile", 0).partitionBy(_MONTH).mode("append").parquet(path)
 
     def _record_skipped(self, skipped: DataFrame) -> None:
-        new = skipped.join(self.skipped_exports(), [*FILE, "reason"], "left_anti")
+        new = skipped.distinct().join(self.skipped_exports(), [*FILE, "reason"], "left_anti")
         new.hint("rebalance").write.mode("append").parquet(table_path(self.folder, _SKIPPED))
 
 
@@ -156,6 +166,6 @@ def _typed_records(parsed: DataFrame, table: str) -> DataFrame:
         return read_as(text, _READERS.get(kind, kind)).try_cast(column.dataType).alias(column.name)
 
     files = parsed.where(F.col("title") == feed.title).withColumn("places", F.array(*map(place, columns)))
-    records = data_records(files, "file_id", *COLLECTION, "places").withColumnRenamed("file_id", "source_file_id")
+    records = file_records(files, "file_id", *COLLECTION, "places").withColumnRenamed("file_id", "source_file_id")
     values = (value(number, column) for number, column in enumerate(columns))
     return records.select("source_file_id", "record_no", *COLLECTION, *values)

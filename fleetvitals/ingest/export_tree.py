@@ -1,16 +1,19 @@
 """The exports in a real folder tree, which has one subfolder per instance."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.file_names import is_export, section_name
 from fleetvitals.ingest.csv_ranges import split_into_pieces
+from fleetvitals.ingest.exports import check_exports
 from fleetvitals.sources.folder_tree import StoredListing, list_files, read_files
 from fleetvitals.sources.storage import stage
 
 # An export beyond this size is read and parsed by several tasks.
 RANGE_BYTES = 8 << 20
 
+_PATH = ["folder", "file_name"]
+
 
 def list_export_tree(
     spark: SparkSession, root: str, instance: str | None = None, section: str | None = None
@@ -32,10 +35,35 @@ def read_export_tree(
     return read_files(list_export_tree(spark, root, instance, section), root)
 
 
-def read_in_pieces(listing: StoredListing, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Read listed exports for a consolidation: whole up to ``range_bytes``, and in pieces of about that size beyond."""
+def read_in_pieces(
+    listing: StoredListing, root: str, range_bytes: int = RANGE_BYTES, numbered: bool = False
+) -> DataFrame:
+    """Read listed exports: whole up to ``range_bytes``, and in pieces of about that size beyond.
+
+    A consolidation puts pieces together in its manifest. Loads that keep none ask for ``numbered`` pieces, as
+    ``read_pieces`` takes them. Large files are then checked in a pass of their own, so that no record is shuffled.
+    """
     if listing.largest > range_bytes:
         is_large = F.col("n_bytes") > range_bytes
         pieces = stage(split_into_pieces(listing.files.where(is_large), root, range_bytes, listing.n_tasks), "pieces")
+        if numbered:
+            checked = check_exports(read_files(listing._replace(files=pieces), root))
+            pieces = stage(_numbered(pieces, checked), "numbered-pieces")
         listing = listing._replace(files=listing.files.where(~is_large).unionByName(pieces, allowMissingColumns=True))
     return read_files(listing, root)
+
+
+def _numbered(pieces: DataFrame, checked: DataFrame) -> DataFrame:
+    """The pieces with ``records_before``. A file with a ``fault`` in any piece keeps one, with nothing to read."""
+    in_order = Window.partitionBy(*_PATH).orderBy("piece")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    verdicts = checked.select(
+        *_PATH,
+        "piece",
+        F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("records_before"),
+        F.first(F.coalesce("fault", "reason"), ignorenulls=True).over(whole_file).alias("fault"),
+    )
+    is_readable = F.col("fault").isNull()
+    judged = pieces.drop("fault").join(verdicts, [*_PATH, "piece"]).where(is_readable | (F.col("piece") == 0))
+    return judged.withColumn("byte_ranges", F.when(is_readable, F.col("byte_ranges")).otherwise(F.array()))

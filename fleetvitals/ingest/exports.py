@@ -81,6 +81,17 @@ def read_exports(exports: DataFrame, columns: Column | None = None) -> DataFrame
     return exports.withColumn("csv", read_csv(F.col("file_bytes"), columns)).select(*exports.columns, "csv.*")
 
 
+def read_pieces(exports: DataFrame) -> DataFrame:
+    """``read_exports`` for rows that are whole files or numbered pieces of files.
+
+    ``records_before`` counts the records of a file's earlier pieces, and ``reason`` is that of the whole file.
+    """
+    read = read_exports(exports)
+    if "records_before" not in exports.columns:
+        return read.withColumn("records_before", F.lit(0).cast("long"))
+    return read.withColumns({"records_before": F.zeroifnull("records_before"), "reason": F.coalesce("fault", "reason")})
+
+
 def readable(checked: DataFrame) -> DataFrame:
     """The files that can be read."""
     return checked.where(F.col("reason").isNull())
@@ -111,6 +122,12 @@ def data_records(read: DataFrame, *keep: str) -> DataFrame:
     return numbered.select(*keep, (F.col("index") + 1).cast("long").alias("record_no"), "cells")
 
 
+def file_records(pieces: DataFrame, *keep: str) -> DataFrame:
+    """``data_records`` for the result of ``read_pieces``, counted from the start of each file."""
+    record_no = (F.col("records_before") + F.col("record_no")).alias("record_no")
+    return data_records(pieces, *keep, "records_before").select(*keep, record_no, "cells")
+
+
 def named_fields(exports: DataFrame, *keep: str, **fields: str) -> DataFrame:
     """The data records with each ``alias=header name`` as a text column, null where a file lacks it."""
     records = data_records(read_exports(exports, string_array(list(fields.values()))), *keep)

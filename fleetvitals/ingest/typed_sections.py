@@ -5,16 +5,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, pick, string_array
 from fleetvitals.functions.column_types import type_name
 from fleetvitals.functions.values import READERS, read_as
-from fleetvitals.ingest.exports import data_records, list_exports, of_section, read_exports
+from fleetvitals.ingest.export_tree import RANGE_BYTES, list_export_tree, read_in_pieces
+from fleetvitals.ingest.exports import file_records, list_exports, of_section, read_pieces
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.sources.job_output import JobOutput
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import own_scratch, stage
 
 # A section with inferred types becomes a DataFrame schema, so its width is checked. No spreadsheet has more columns.
 MAX_SECTION_WIDTH = 16_384
@@ -118,6 +119,21 @@ def load_section(files: DataFrame, section: str, fields: Sequence[Field], output
         )
 
 
+def load_tree_section(
+    spark: SparkSession,
+    root_folder: str,
+    section: str,
+    fields: Sequence[Field],
+    output_folder: str,
+    range_bytes: int = RANGE_BYTES,
+) -> LoadedSection:
+    """``load_section`` for a folder tree. No other section is opened, and tasks share a file beyond ``range_bytes``."""
+    with own_scratch(spark):
+        listing = list_export_tree(spark, root_folder, section=section)
+        files = read_in_pieces(listing, root_folder, range_bytes, numbered=True)
+        return load_section(files, section, fields, output_folder)
+
+
 def _inferred_fields(sections: DataFrame) -> list[Field]:
     columns = (
         sections.select("instance_name", F.posexplode("catalog").alias("index", "entry"))
@@ -148,7 +164,7 @@ def _plain_names(headers: Iterable[str]) -> dict[str, str]:
 
 def _typed_records(files: DataFrame, section: str, fields: Sequence[Field]) -> DataFrame:
     exports = of_section(list_exports(files), section)
-    records = data_records(read_exports(exports), "file_id", "instance_name", "header")
+    records = file_records(read_pieces(exports), "file_id", "instance_name", "header")
 
     values, faults = {}, []
     for field in fields:

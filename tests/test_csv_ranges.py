@@ -5,7 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetvitals.history.collections import History
 from fleetvitals.ingest.consolidate import consolidate, consolidate_tree
+from fleetvitals.ingest.export_tree import list_export_tree, read_in_pieces
+from fleetvitals.ingest.exports import FILE, file_records, list_exports, read_pieces
+from fleetvitals.ingest.typed_sections import Field, load_tree_section
 from tests.comparison import assert_rows
 from tests.tables import TableMaker, write_tree
 
@@ -70,3 +74,35 @@ def test_a_large_file_with_multi_line_fields_is_shared_by_tasks_and_data_files(s
     expected = [(number + 1, [str(number), statement]) for number, statement in enumerate(statements)]
     assert_rows(store.rows().select("row_pos", "cells"), expected)
     assert_rows(store.rows({"S": 5000}).select("row_pos", "cells"), expected[:5000])
+
+
+def test_numbered_pieces_give_the_records_and_verdicts_of_whole_files(spark, make, tmp_path, contents):
+    root = write_tree(tmp_path / "tree", contents)
+    pieces = read_pieces(list_exports(read_in_pieces(list_export_tree(spark, root), root, 7, numbered=True)))
+    whole = read_pieces(list_exports(make.files(contents)))
+    assert pieces.agg(F.max("records_before")).first()[0] > 3
+    assert_rows(file_records(pieces, *FILE, "header"), file_records(whole, *FILE, "header").collect())
+    verdicts, expected = (read.where("reason IS NOT NULL").select(*FILE, "reason") for read in (pieces, whole))
+    assert_rows(verdicts, expected.collect())
+
+
+def test_a_typed_load_counts_records_across_pieces_and_drops_a_faulty_file_whole(spark, tmp_path):
+    files = {"A/S.csv": b'n\n1\n"two\nlines"\n3\n4\n', "B/S.csv": b"n\n5\n6\n7\n8,9\n", "C/S.csv": b"n\n0"}
+    root = write_tree(tmp_path / "tree", files | {"A/Other.csv": b"n\n10\n11\n"})
+    loaded = load_tree_section(spark, root, "S", [Field("n", "n", "long")], str(tmp_path / "out"), range_bytes=4)
+    valid = loaded.valid.select("instance_name", "record_no", "n")
+    assert_rows(valid, [("A", 1, 1), ("A", 3, 3), ("A", 4, 4), ("C", 1, 0)])
+    assert_rows(loaded.rejected.select("record_no", "cells"), [(2, ["two\nlines"])])
+    assert loaded.all_records().select("file_id").distinct().count() == 2
+
+
+def test_a_history_load_takes_files_in_pieces_and_lists_a_skipped_one_once(spark, tmp_path):
+    def export(host: str, day: str = "20240301") -> str:
+        return f"INS1/{host}$S-DQ-1-IO Stats By File-{day}1200000000.csv"
+
+    content = "\n".join(["file_id", *map(str, range(101, 121))]).encode()
+    files = dict.fromkeys([export("H"), export("UNDATED", "20240230"), "INS1/IO Stats By File.csv"], content)
+    history = History(spark, str(tmp_path / "history"))
+    history.load_tree(write_tree(tmp_path / "tree", files | {export("BAD"): content + b",1"}), range_bytes=10)
+    assert_rows(history.table("file_io_stats").select("record_no", "file_no"), [(n, 100 + n) for n in range(1, 21)])
+    assert_rows(history.skipped_exports().groupBy("reason").count(), [("long_record", 1), ("no_collection_time", 2)])
