@@ -77,10 +77,10 @@ def _sync(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite the stored datasets in the output folder as one revision of well-sized files."""
+    """Rewrite the stored datasets in the output folder, or what refreshes have added to them, as well-sized files."""
     store = DatasetStore(spark, arguments.output, arguments.file_mb << 20)
-    was_needed = store.compact()
-    (ledger,) = store.ledgers().values()
+    was_needed = store.compact_refreshes() if arguments.refreshes_only else store.compact()
+    *_, ledger = store.ledgers().values()
     print(f"{'Compacted' if was_needed else 'Already compact'}: {ledger.bytes_stored} bytes, {ledger.data_files} files")
 
 
@@ -273,7 +273,9 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--tree", required=True, help="folder with one subfolder of CSV exports per instance")
     sync.add_argument("--instance", help="default: all instances")
 
-    command("compact", _compact, output, file_size)
+    compact = command("compact", _compact, output, file_size)
+    compact.add_argument("--refreshes-only", action="store_true", help="leave the consolidated data where it is")
+
     command("expire", _expire, output)
 
     stored_section = command("read-section", _read_section, result)

@@ -89,6 +89,15 @@ def compact_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.grid()
 
 
+def compact_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate, apply the notices in two deliveries, compact only what those stored, and return the sections."""
+    store, changes = _consolidated(spark, data_dir), read_table(spark, data_dir, "export_changes")
+    for delivery in (changes.where("file_bytes IS NOT NULL"), changes.where("file_bytes IS NULL")):
+        refresh(store, delivery)
+    store.compact_refreshes()
+    return store.grid()
+
+
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate, and return the account of files and rows that the run had to balance before it took effect."""
     (ledger,) = _consolidated(spark, data_dir).ledgers().values()

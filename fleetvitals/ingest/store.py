@@ -11,7 +11,7 @@ A read picks its exports from the manifest and fetches their records by address.
 files that it needs, and shuffles no record. The last two tables are clustered by a bucket of the instance.
 
 A consolidation replaces all datasets. A refresh or sync stores the changed files, and describes their instances anew.
-A compaction gathers what is current into one revision again.
+A compaction gathers what is current into one revision again: all of it, or only what refreshes and syncs have stored.
 """
 
 from collections.abc import Callable, Mapping
@@ -47,7 +47,8 @@ TARGET_FILE_BYTES = 64 << 20
 # How many bytes of exports go into a stored byte: a guess for runs that cannot know it yet, and the most to count on.
 _USUAL_COMPRESSION, _BEST_COMPRESSION = 4, 16
 
-_COMPACTION = "compaction"
+_COMPACTION, _PARTIAL_COMPACTION = "compaction", "partial compaction"
+_NO_REVISION = -1
 _RECORDS, _REJECTED_BYTES = "records array<array<string>>", "rejected_bytes binary"
 _SCHEMAS = {
     "files": (
@@ -171,7 +172,7 @@ class DatasetStore:
 
     def ledgers(self) -> dict[int, Ledger]:
         """By revision, the accounts of the runs that the datasets now rest on."""
-        return {number: Ledger(**self._output.note(number)) for number in self._output.revisions()}
+        return {number: self._ledger(number) for number in self._output.revisions()}
 
     def write(self, job: str, parsed: DataFrame, kept_files: DataFrame | None = None) -> None:
         """Replace all datasets by those of the ``parsed`` exports, provided that the run's ``Ledger`` balances.
@@ -195,39 +196,50 @@ class DatasetStore:
         No export is read or parsed again. Versions, deletions and the record of unreadable files are all kept, so
         later refreshes end the same and no report goes out of date. The earlier files are left for ``expire``.
         """
-        whole, ledgers = replace(self, _selection=None), self.ledgers().values()
-        if [(ledger.job, ledger.target_file_bytes) for ledger in ledgers] == [(_COMPACTION, self.target_file_bytes)]:
+        runs = [(ledger.job, ledger.target_file_bytes) for ledger in self.ledgers().values()]
+        if runs == [(_COMPACTION, self.target_file_bytes)]:
             return False
-        files, sections = whole.files(), whole._current("sections").drop("revision")
-        numbered = files.select(*FILE, "section", "stored_in", F.posexplode("pieces").alias("piece", "address"))
-        pieces = numbered.select("*", "address.*").drop("address")
-        largest_run = max(ledgers, key=lambda ledger: ledger.bytes_read)
-        compression = min(max(largest_run.bytes_read / largest_run.bytes_stored, 1), _BEST_COMPRESSION)
-
-        with self._output.new_revision(full=True) as revision:
-            contents = self._fetch(pieces, f"{_RECORDS}, {_REJECTED_BYTES}").drop("stored_in", "data_file", "data_row")
-            stored, counts = self._write_contents(revision, FileLayout.of(pieces), contents, compression)
-            addresses = stored.groupBy(*FILE).agg(F.sort_array(F.collect_list(F.struct(*PIECE_FIELDS))).alias("moved"))
-            moved = files.join(addresses, FILE, "left").withColumn("moved", F.coalesce("moved", F.array()))
-            # A file that lost a piece drops out here, and the ledger then refuses the run.
-            moved = moved.where("size(moved) = size(pieces)").withColumn("pieces", F.col("moved")).drop("moved")
-            moved = moved.withColumns({"stored_in": F.lit(revision.number), "rows_set_aside": F.lit(0)})
-            self._finish(revision, _COMPACTION, counts | {"files_listed": files.count()}, lambda: moved, sections)
+        self._whole._rewrite(_COMPACTION, _NO_REVISION)
         return True
 
+    def compact_refreshes(self) -> bool:
+        """Like ``compact``, but only for what refreshes and syncs have stored. The work follows their bytes alone.
+
+        No data file of the first revision is opened. An earlier result of this method stays as well while it is at
+        least twice as large as all that came since. So however often this runs, the revisions that a read opens, and
+        the times that a record is rewritten, grow only with the logarithm of the refreshed bytes.
+        """
+        first = min(self._output.revisions(), default=_NO_REVISION)
+        described, holding = self._revisions_in_use(after=first)
+        ledgers = {number: self._ledger(number) for number in sorted({first, *described, *holding})}
+        last_kept = _last_worth_keeping(ledgers)
+        if is_needed := last_kept < max(ledgers):
+            self._whole._rewrite(_PARTIAL_COMPACTION, last_kept)
+        self._output.retire_all_but([first, *(number for number in described if number <= last_kept)])
+        return is_needed
+
     def expire(self) -> Expiry:
         """Give up the revisions that describe no current dataset, and the contents that no current export lies in."""
-        described, holding = set(), set()
-        if self.exists():
-            manifest = replace(self, _selection=None)._current("files")
-            holds_data = F.when(F.size("pieces") > 0, F.col("stored_in"))
-            described, holding = map(set, manifest.agg(F.collect_set("revision"), F.collect_set(holds_data)).first())
+        described, holding = self._revisions_in_use() if self.exists() else ([], [])
         return self._output.expire(described, {"contents": holding})
 
     @property
     def _output(self) -> JobOutput:
         return JobOutput(self.spark, self.folder, "consolidation", ["contents", *_SCHEMAS])
 
+    @property
+    def _whole(self) -> "DatasetStore":
+        return replace(self, _selection=None)
+
+    def _ledger(self, number: int) -> Ledger:
+        return Ledger(**self._output.note(number))
+
+    def _revisions_in_use(self, after: int = _NO_REVISION) -> tuple[list[int], list[int]]:
+        """The revisions that describe a current dataset, and those in which the data of a current export lies."""
+        manifest = self._whole._current("files").where(F.col("revision") > after)
+        holds_data = F.when((F.size("pieces") > 0) & (F.col("stored_in") > after), F.col("stored_in"))
+        return manifest.agg(F.collect_set("revision"), F.collect_set(holds_data)).first()
+
     def _current(self, table: str) -> DataFrame:
         revisions = self._output.revisions()
         is_near = self._selection.in_buckets if self._selection else F.lit(True)
@@ -243,6 +255,22 @@ class DatasetStore:
         cores_per_file = max(self.spark.sparkContext.defaultParallelism // n_files, 1)
         return fetch_columns(pieces, f"{self.folder}/contents", path, F.col("data_row"), columns, cores_per_file)
 
+    def _rewrite(self, job: str, last_kept: int) -> None:
+        """Gather in a new revision all that is current in those after ``last_kept``."""
+        is_later, must_move = F.col("revision") > last_kept, F.col("stored_in") > last_kept
+        files, sections = (self._current(table).where(is_later).drop("revision") for table in ("files", "sections"))
+        moving = files.where(must_move)
+        numbered = moving.select(*FILE, "section", "stored_in", F.posexplode("pieces").alias("piece", "address"))
+        pieces = numbered.select("*", "address.*").drop("address")
+        largest_run = max(self.ledgers().values(), key=lambda ledger: ledger.bytes_read)
+        compression = min(max(largest_run.bytes_read / largest_run.bytes_stored, 1), _BEST_COMPRESSION)
+
+        with self._output.new_revision(full=last_kept == _NO_REVISION) as revision:
+            contents = self._fetch(pieces, f"{_RECORDS}, {_REJECTED_BYTES}").drop("stored_in", "data_file", "data_row")
+            stored, counts = self._write_contents(revision, FileLayout.of(pieces), contents, compression)
+            manifest = partial(_readdressed, files, must_move, stored, revision.number)
+            self._finish(revision, job, counts | {"files_listed": moving.count()}, manifest, sections)
+
     def _write_contents(
         self, revision: Revision, layout: FileLayout, contents: DataFrame, compression: float
     ) -> tuple[DataFrame, dict]:
@@ -265,6 +293,26 @@ class DatasetStore:
         revision.write_note(asdict(ledger))
 
 
+def _last_worth_keeping(ledgers: dict[int, Ledger]) -> int:
+    """The newest partial compaction with at least twice the bytes of all later runs, or else the first revision."""
+    later_bytes = 0
+    for number, ledger in reversed(ledgers.items()):
+        if ledger.job == _PARTIAL_COMPACTION and ledger.bytes_read >= 2 * later_bytes:
+            return number
+        later_bytes += ledger.bytes_read
+    return min(ledgers)
+
+
+def _readdressed(files: DataFrame, has_moved: Column, stored: DataFrame, number: int) -> DataFrame:
+    """The manifest, in which the files that have moved point to their ``stored`` pieces in revision ``number``."""
+    addresses = stored.groupBy(*FILE).agg(F.sort_array(F.collect_list(F.struct(*PIECE_FIELDS))).alias("moved"))
+    pieces = F.when(has_moved, F.coalesce("moved", F.array())).otherwise(F.col("pieces"))
+    stored_in = F.when(has_moved, number).otherwise(F.col("stored_in"))
+    # A file that lost a piece drops out here, and the ledger then refuses the run.
+    complete = files.join(addresses, FILE, "left").where(F.size(pieces) == F.size("pieces"))
+    return complete.withColumns({"pieces": pieces, "stored_in": stored_in, "rows_set_aside": F.lit(0)}).drop("moved")
+
+
 def _write_files(revision: Revision, manifest: DataFrame) -> dict[str, int]:
     is_new, reason = F.col("stored_in") == revision.number, F.col("reason")
     counted, totals = observed(

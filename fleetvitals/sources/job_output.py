@@ -87,6 +87,16 @@ class JobOutput:
             yield Revision(self, number)
         touch(self.spark, self.mark_path(number, _FULL if full else _PARTIAL))
 
+    def retire_all_but(self, needed: Collection[int]) -> set[int]:
+        """Have readers pass over all revisions but the newest and the ``needed`` ones, and return those.
+
+        Nothing is removed, so whoever is reading the others can finish.
+        """
+        marks, kept = self._marks(), {*needed, *self.revisions()[-1:]}
+        for number in sorted(marks[_STARTED] - kept - marks[_EXPIRED]):
+            touch(self.spark, self.mark_path(number, _EXPIRED))
+        return kept
+
     def expire(self, needed: Collection[int], needed_by_table: Mapping[str, Collection[int]] | None = None) -> Expiry:
         """Give up all revisions, stopped ones included, but the newest and the ``needed`` ones.
 
@@ -96,9 +106,7 @@ class JobOutput:
         the tables that this application wrote itself are removed. The library deletes nothing else: tables of other
         applications are only named as ``left``, and can from now on be deleted in any order.
         """
-        marks, needed, expiry = self._marks(), {*needed, *self.revisions()[-1:]}, Expiry({}, {})
-        for number in sorted(marks[_STARTED] - needed - marks[_EXPIRED]):
-            touch(self.spark, self.mark_path(number, _EXPIRED))
+        marks, needed, expiry = self._marks(), self.retire_all_but(needed), Expiry({}, {})
         for table in self.tables:
             present = set(child_names(self.spark, f"{self.folder}/{table}"))
             for number in sorted(marks[_STARTED].difference((needed_by_table or {}).get(table, needed))):

@@ -68,6 +68,7 @@ def test_upkeep_of_a_health_check_whose_tree_changes(spark, run, tmp_path):
     write_tree(tmp_path / "tree", {export: b"n\n2"})
     assert "0 exports added, 1 changed, 0 removed" in run("refresh-reports", *where)
     assert "0 exports added, 0 changed, 0 removed" in run("sync", "--tree", tree, "--output", datasets)
+    assert run("compact", "--refreshes-only", "--output", datasets).startswith("Compacted")
     assert run("compact", "--output", datasets).startswith("Compacted")
     assert run("compact", "--output", datasets).startswith("Already compact")
     run("expire", "--output", tmp_path / "out")
