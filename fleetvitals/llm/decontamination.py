@@ -1,12 +1,16 @@
 """Find the training documents that repeat a benchmark, by searching a positional index for its word windows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import bind
-from fleetvitals.llm.positional_index import DOCUMENT, PositionalIndex, terms_of
+from fleetvitals.llm.corpus import whole_row
+from fleetvitals.llm.positional_index import DOCUMENT, PositionalIndex, terms_of, write_index
 from fleetvitals.operators.lookups import lookup
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import scratch_folder, stage
+
+# A term of the index before A to Z are lowered.
+_WRITTEN_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -51,9 +55,52 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, contamination: DataFrame, max_hit_share: float = 0.0) -> DataFrame:
     """The rows, unchanged, whose id has no document with over ``max_hit_share`` of its words hit. Null is an id too."""
+    return _by_id(docs, _leaked_ids(contamination, max_hit_share), "left_anti")
+
+
+def cut_contaminated(
+    docs: DataFrame, contamination: DataFrame, benchmark: DataFrame, window_words: int = 10, filler: str = "[removed]"
+) -> DataFrame:
+    """All rows, with ``filler`` in place of each run of hit words, so that one quoted question does not cost a book.
+
+    ``contamination`` is what ``find_contamination`` gave for the same benchmark and window. It only picks the ids to
+    look at: their rows are numbered and searched again, so rows with a null or repeated id each lose just their own
+    passages. Texts of any length are cut whole, and their invalid UTF-8 is replaced. All other text, null and empty
+    included, and all other columns stay as they are. No rows give no rows. A filler without a word of its own lets
+    the two sides of a cut meet, where they can form a window anew.
+    """
+    leaked, number = _leaked_ids(contamination, 0.0), F.monotonically_increasing_id().alias("doc_id")
+    suspects = stage(_by_id(docs, leaked, "left_semi").select(number, whole_row()), "suspects")
+    index = write_index(suspects.select("doc_id", "row.text"), f"{scratch_folder(docs.sparkSession, 'suspects')}/index")
+    hits = find_contamination(index, benchmark, window_words, slop=0).select("doc_id", "spans")
+    shortened = F.array_join(_between(F.make_valid_utf8("row.text"), F.col("spans")), filler)
+    text = F.when(F.size("spans") > 0, shortened).otherwise(F.col("row.text"))
+    cut = suspects.join(hits, "doc_id").select(F.col("row").withField("text", text).alias("row"))
+    return _by_id(docs, leaked, "left_anti").union(cut.select("row.*"))
+
+
+def _leaked_ids(contamination: DataFrame, max_hit_share: float) -> DataFrame:
     too_many_hits = contamination.where(F.col("n_hit") > max_hit_share * F.col("n_words"))
-    leaked = stage(too_many_hits.select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    return stage(too_many_hits.select("doc_id").distinct(), "leaked")
+
+
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+
+def _between(text: Column, spans: Column) -> Column:
+    """The stretches of a text before, between and after spans of its words, with the punctuation at their ends."""
+    gaps, terms = F.split(text, _WRITTEN_TERM), F.regexp_extract_all(text, F.lit(_WRITTEN_TERM), 0)
+    in_turn = F.array_compact(F.flatten(F.zip_with(gaps, terms, lambda gap, term: F.array(gap, term))))
+
+    def stretches(parts: Column) -> Column:
+        def stretch(first: Column, stop: Column) -> Column:
+            return F.array_join(F.slice(parts, (2 * first + 1).cast("int"), (2 * (stop - first) + 1).cast("int")), "")
+
+        n_words = F.floor(F.size(parts) / 2)
+        return F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], n_words), stretch)
+
+    return bind(in_turn, stretches)
 
 
 def _hit_spans(matches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from fleetvitals.llm.decontamination import drop_contaminated, find_contamination
+from fleetvitals.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
 from fleetvitals.llm.positional_index import PositionalIndex, write_index
 from fleetvitals.llm.postings import TERM
 from tests.comparison import assert_rows, plan_nodes, recorded_plans
@@ -59,6 +59,17 @@ def plainly_judged(docs: list[tuple], items: list[tuple], window_words: int) ->
     return judged
 
 
+def plainly_cut(docs: list[tuple], items: list[tuple], window_words: int) -> list[tuple]:
+    """The rows with their hit spans replaced from the last to the first, by the offsets of their words."""
+    cut = []
+    for (doc_id, text, *others), (*_, spans, _) in zip(docs, plainly_judged(docs, items, window_words), strict=True):
+        places = [word.span() for word in re.finditer(TERM, (text or "").encode().lower().decode())]
+        for start, end in reversed(spans):
+            text = f"{text[: places[start][0]]}[removed]{text[places[end - 1][1] :]}"
+        cut.append((doc_id, text, *others))
+    return cut
+
+
 def exact_findings(contamination):
     spans = "transform(spans, span -> array(span.start, span.end))"
     return contamination.selectExpr("doc_id", "n_words", "n_hit", spans, "item_ids")
@@ -92,6 +103,17 @@ def test_contamination_equals_brute_force(spark, tmp_path, as_if_large):
     assert_rows(exact_findings(found), plainly_judged(docs, items, 6))
 
 
+def test_passages_are_cut_out_of_each_row_even_if_ids_repeat(spark, tmp_path):
+    items = [*random_texts(4, 8, 30), (8, "What is 😀?")]
+    rows = [(key % 70, text) for key, text in random_texts(5, 100, 40)]
+    rows.append((100, '"WHAT, is 😀?" I ask: what is 😀'))
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, ITEMS)
+    found = find_contamination(write_index(docs, str(tmp_path / "index")), benchmark, window_words=6)
+    expected = plainly_cut(rows, items, 6)
+    assert expected[-1] == (100, '"[removed]?" I ask: [removed]') and 10 < len(set(expected) - set(rows)) < 90
+    assert_rows(cut_contaminated(docs, found, benchmark, window_words=6).select("doc_id", "text"), expected)
+
+
 def test_a_reformatted_item_is_near_and_no_match_spans_two_documents(spark, tmp_path):
     texts = ["So: WHAT is the-boiling point?", "what is (roughly) the boiling point", "what is the", "boiling point"]
     docs = documents(spark, enumerate(texts)).coalesce(1)
@@ -126,10 +148,13 @@ def test_odd_rows(spark, odd_documents, tmp_path):
     assert_rows(exact_findings(found), plainly_judged(ODD_DOCUMENTS, items, 10))
     kept = passed_through(drop_contaminated(odd_documents, found))
     assert sorted(kept, key=repr) == sorted((row for row in ODD_DOCUMENTS if row[0] not in (1, 2, 6, 7, -8)), key=repr)
+    cut = passed_through(cut_contaminated(odd_documents, found, benchmark))
+    assert sorted(cut, key=repr) == sorted(plainly_cut(ODD_DOCUMENTS, items, 10), key=repr)
 
 
 def test_no_rows_on_either_side(spark, no_documents, tmp_path):
     benchmark = spark.createDataFrame([(1, "a b")], ITEMS)
-    assert find_contamination(write_index(no_documents, str(tmp_path / "none")), benchmark).isEmpty()
+    found = find_contamination(write_index(no_documents, str(tmp_path / "none")), benchmark)
+    assert found.isEmpty() and cut_contaminated(no_documents, found, benchmark).isEmpty()
     index = write_index(documents(spark, [(1, "a b")]), str(tmp_path / "one"))
     assert_rows(find_contamination(index, benchmark.limit(0)), [(1, 2, 0, [], [], [])])
