@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import ascii_lower
-from fleetvitals.llm.corpus import doc_id
+from fleetvitals.llm.corpus import doc_id, whole_row
 from fleetvitals.llm.reduced_alphabet import MAX_SIZED_LENGTH, Alphabets, letter_parity
-from fleetvitals.llm.tasks import Batches, map_batches, shuffle_width
+from fleetvitals.llm.tasks import Batches, map_batches, prepare_workers, shuffle_width
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.sources.storage import stage
 
@@ -50,10 +50,8 @@ def word_occurrences(docs: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
 
     Null and empty texts have none. Repeated rows count again, whatever their id. Other columns are ignored.
     """
-    runs = docs.select(doc_id(), F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("run"))
-    # For ASCII both ways agree, and the first is several times faster.
-    word = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(ascii_lower(F.col("run")))
-    return runs.select("doc_id", word.alias("word"))
+    runs = docs.select(doc_id(), F.explode(_runs(F.col("text"), pattern)).alias("run"))
+    return runs.select("doc_id", _lowered(F.col("run")).alias("word"))
 
 
 def group_spellings(occurrences: DataFrame, grouping: Grouping = Grouping()) -> DataFrame:
@@ -88,6 +86,31 @@ def group_spellings(occurrences: DataFrame, grouping: Grouping = Grouping()) ->
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
+    """All rows, with each word of ``groups`` replaced in ``text`` by its root, capitalised as the word was.
+
+    ``groups`` are rows of ``group_spellings``. Nearness cannot tell a typo from a rarer real word, so pass only those
+    that you trust, such as ``form_n >= 50 * n``. Each text meets just the variants that it holds, so no task needs
+    them all. Texts of any length are respelled whole. Ids play no part, and repeated rows fare alike. All other text,
+    null and empty included, and all other columns stay as they are. No rows give no rows.
+    """
+
+    @F.arrow_udf("string")
+    def reassemble(changes: pa.Array) -> pa.Array:
+        return pa.array((_respelled(**change.as_py()) if change.is_valid else None for change in changes), pa.string())
+
+    prepare_workers(docs.sparkSession)
+    variants = stage(groups.where("word != root").select("word", "root"), "variants")
+    # Two texts with one hash merely share their variants, which changes neither.
+    rows, runs = docs.select(whole_row(), F.xxhash64("text").alias("key")), _runs(F.col("row.text"), pattern)
+    used = rows.select("key", F.explode(F.array_distinct(runs)).alias("run")).withColumn("word", _lowered(F.col("run")))
+    roots = lookup(used, variants, ["word"]).groupBy("key").agg(F.collect_set(F.struct("run", "root")).alias("roots"))
+    change = F.struct(F.split("row.text", pattern).alias("gaps"), runs.alias("runs"), "roots")
+    text = F.coalesce(reassemble(F.when(F.col("roots").isNotNull(), change)), "row.text")
+    respelled = lookup(rows, roots, ["key"], "left").select(F.col("row").withField("text", text).alias("row"))
+    return respelled.select("row.*")
+
+
 def near_pairs(vocabulary: DataFrame, alphabets: Alphabets) -> DataFrame:
     """One row (word_id, other_id) for each two words among (word_id, word) rows that are one edit apart.
 
@@ -120,6 +143,26 @@ def near_pairs(vocabulary: DataFrame, alphabets: Alphabets) -> DataFrame:
     return compared.where(_is_one_edit_apart(F.col("word"), F.col("other"))).select("word_id", "other_id")
 
 
+def _runs(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _lowered(run: Column) -> Column:
+    # For ASCII both ways agree, and the first is several times faster.
+    return F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(ascii_lower(run))
+
+
+def _respelled(gaps: list[str], runs: list[str], roots: list[dict[str, str]]) -> str:
+    spellings = {entry["run"]: _capitalised_like(**entry) for entry in roots}
+    return "".join(gap + spellings.get(run, run) for gap, run in zip(gaps, [*runs, ""], strict=True))
+
+
+def _capitalised_like(run: str, root: str) -> str:
+    if len(run) > 1 and run.isupper():
+        return root.upper()
+    return root[:1].upper() + root[1:] if run[0].isupper() else root
+
+
 def _is_one_edit_apart(word: Column, other: Column) -> Column:
     return F.levenshtein(word, other, 1) == 1
 

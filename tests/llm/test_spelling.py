@@ -12,9 +12,11 @@ from hypothesis import strategies as st
 from fleetvitals.llm.corpus import read_corpus
 from fleetvitals.llm.queries import spelling_variants
 from fleetvitals.llm.reduced_alphabet import Alphabets
-from fleetvitals.llm.spelling import LATIN_RUN, Grouping, group_spellings, word_occurrences
+from fleetvitals.llm.spelling import LATIN_RUN, Grouping, group_spellings, respell, word_occurrences
 from tests.comparison import assert_rows
-from tests.llm.corpora import ODD_DOCUMENTS, documents
+from tests.llm.corpora import ODD_DOCUMENTS, documents, passed_through
+
+ROOTS = "word string, root string"
 
 
 def one_edit_away(word: str, letters: set[str]) -> set[str]:
@@ -112,6 +114,26 @@ def test_no_rows(no_documents):
     assert group_spellings(word_occurrences(no_documents)).isEmpty()
 
 
+def test_variants_become_their_roots_and_keep_their_capitals(spark, as_if_large):
+    texts = ["colour " * 8, "Color, COLOR; 😀color9 colorful\n", "color colar", "lone"]
+    docs = documents(spark, enumerate(texts))
+    respelled = respell(docs, group_spellings(word_occurrences(docs), Grouping(min_count=1)))
+    expected = [texts[0], "Colour, COLOUR; 😀colour9 colorful\n", "colour colour", "lone"]
+    assert_rows(respelled.select("doc_id", "text"), enumerate(expected))
+
+
+def test_odd_rows_and_no_rows_are_respelled(spark, odd_documents, no_documents):
+    roots = {"ing": "ring", "ring": "ring", "thth": "thoth", "zuä": "zuäu", "çode": "code", "s": "is"}
+    groups = spark.createDataFrame([*roots.items(), (None, None)], ROOTS)
+    expected = [
+        (key, text and re.sub(LATIN_RUN, lambda run: roots.get(run[0], run[0]), text), *others)
+        for key, text, *others in ODD_DOCUMENTS
+    ]
+    assert expected != ODD_DOCUMENTS
+    assert sorted(passed_through(respell(odd_documents, groups)), key=repr) == sorted(expected, key=repr)
+    assert respell(no_documents, groups).isEmpty()
+
+
 def test_a_ratio_that_allows_cycles_is_refused():
     with pytest.raises(ValueError, match="above 1"):
         Grouping(min_ratio=1)
