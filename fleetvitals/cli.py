@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetvitals.history.backup_history import BackupHistory
 from fleetvitals.history.collections import FEEDS, History
 from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
+from fleetvitals.ingest.integrity import damaged_exports
 from fleetvitals.ingest.store import TARGET_FILE_BYTES, DatasetStore
 from fleetvitals.ingest.sync import sync_tree
 from fleetvitals.ingest.typed_sections import Field, load_section, load_tree_section, read_section
@@ -29,6 +30,7 @@ from fleetvitals.reports.mending import mend_templates
 from fleetvitals.reports.stored import StoredReports
 from fleetvitals.retention import expire_output
 from fleetvitals.session import job_session
+from fleetvitals.sources.storage import stage
 from fleetvitals.sources.tables import SCHEMAS
 from fleetvitals.sources.word_documents import import_templates
 from fleetvitals.streaming.cpu import CpuAlerts, CpuWindows
@@ -72,7 +74,7 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 def _sync(spark: SparkSession, arguments: Arguments) -> None:
     """Bring the stored datasets in the output folder up to date with their tree, opening only what has changed."""
     store = DatasetStore(spark, arguments.output)
-    _sync_datasets(store, arguments.tree, arguments.instance)
+    _sync_datasets(store, arguments.tree, arguments.instance, arguments.repair)
     _summarise_datasets(store)
 
 
@@ -84,6 +86,16 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     print(f"{'Compacted' if was_needed else 'Already compact'}: {ledger.bytes_stored} bytes, {ledger.data_files} files")
 
 
+def _verify(spark: SparkSession, arguments: Arguments) -> None:
+    """Check stored datasets against their manifest. If any export is damaged, list them all and fail."""
+    store = DatasetStore(spark, arguments.datasets)
+    damaged = stage(damaged_exports(store.of_instance(arguments.instance) if arguments.instance else store), "damaged")
+    if n_damaged := damaged.count():
+        _deliver(damaged, arguments)
+        raise SystemExit(f"{n_damaged} exports are damaged. 'sync --repair' reads them again from their tree.")
+    print("All exports are intact.")
+
+
 def _expire(spark: SparkSession, arguments: Arguments) -> None:
     """Give up replaced and unfinished datasets and reports, and print the folders that can now be deleted."""
     for folder, size in expire_output(spark, arguments.output).left.items():
@@ -206,9 +218,9 @@ def _consolidated(spark: SparkSession, arguments: Arguments, folder: str) -> Dat
     return consolidate(_read(spark, "export_files", arguments.files), folder, arguments.file_mb << 20)
 
 
-def _sync_datasets(store: DatasetStore, tree: str, instance: str | None = None) -> None:
-    sync = sync_tree(store, tree, instance)
-    print(f"{sync.added} exports added, {sync.changed} changed, {sync.removed} removed")
+def _sync_datasets(store: DatasetStore, tree: str, instance: str | None = None, repair: bool = False) -> None:
+    sync = sync_tree(store, tree, instance, repair=repair)
+    print(f"{sync.added} exports added, {sync.changed} changed, {sync.removed} removed, {sync.repaired} repaired")
 
 
 def _specs(spark: SparkSession, arguments: Arguments) -> Sequence[Spec]:
@@ -272,6 +284,11 @@ def _parser() -> argparse.ArgumentParser:
     sync = command("sync", _sync, output)
     sync.add_argument("--tree", required=True, help="folder with one subfolder of CSV exports per instance")
     sync.add_argument("--instance", help="default: all instances")
+    sync.add_argument("--repair", action="store_true", help="also read again the exports that 'verify' would list")
+
+    verify = command("verify", _verify, result)
+    verify.add_argument("--datasets", required=True, help="output folder of a consolidation")
+    verify.add_argument("--instance", help="default: all instances")
 
     compact = command("compact", _compact, output, file_size)
     compact.add_argument("--refreshes-only", action="store_true", help="leave the consolidated data where it is")

@@ -44,7 +44,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         "n_bytes",
         "header",
         "n_rows",
-        F.length(F.array_join(F.flatten("records"), "")).cast("long").alias("n_chars"),
+        chars_in(F.col("records")).alias("n_chars"),
         F.when(F.col("file_bytes").isNull(), DELETED).otherwise(F.coalesce("fault", "reason")).alias("reason"),
         "first_bad_record",
         column_profiles(F.col("header"), F.col("records")).alias("profiles"),
@@ -53,6 +53,11 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def chars_in(records: Column) -> Column:
+    """The code points in all cells of some records."""
+    return F.length(F.array_join(F.flatten(records), "")).cast("long")
+
+
 def manifest_of(stored: DataFrame, has_pieces: bool) -> DataFrame:
     """One row per export among stored rows of ``parse_exports``, with the addresses of its ``pieces``."""
     has_data = (F.col("n_rows") > 0) | (F.col("reason") != DELETED)

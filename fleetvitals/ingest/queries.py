@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest import catalog, exports, lineage, quality, typed_sections
+from fleetvitals.ingest import catalog, exports, integrity, lineage, quality, typed_sections
 from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instances
 from fleetvitals.ingest.merge import in_sheet_order, parse_exports, place_files, section_layouts
 from fleetvitals.ingest.store import DatasetStore
@@ -98,6 +98,13 @@ def compact_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.grid()
 
 
+def verify_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate, apply the change notices, and check what is stored for every export against the manifest."""
+    store = _consolidated(spark, data_dir)
+    refresh(store, read_table(spark, data_dir, "export_changes"))
+    return integrity.verify(store)
+
+
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate, and return the account of files and rows that the run had to balance before it took effect."""
     (ledger,) = _consolidated(spark, data_dir).ledgers().values()

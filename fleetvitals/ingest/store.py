@@ -119,6 +119,13 @@ class DatasetStore:
         with_bytes = copied.select(*verdict, F.col("rejected_bytes").alias("file_bytes"))
         return with_bytes.unionByName(set_aside.where("size(pieces) = 0").select(*verdict), allowMissingColumns=True)
 
+    def stored_pieces(self) -> DataFrame:
+        """Each address of the manifest with its ``export`` and what really lies there; null if that cannot be read."""
+        export = F.struct(*FILE, "section", "reason", "n_bytes", "n_rows", "n_chars").alias("export")
+        pieces = self.files().select(export, "stored_in", F.inline("pieces"))
+        columns = f"instance_name string, file_name string, {_RECORDS}, {_REJECTED_BYTES}"
+        return self._fetch(pieces, columns, null_if_unreadable=True)
+
     def sections(self) -> DataFrame:
         """One row per section of each dataset, with the ``revision`` in which its dataset last changed."""
         return self._current("sections").drop("revision").withColumnRenamed("changed_in", "revision")
@@ -249,11 +256,12 @@ class DatasetStore:
             rows = without_superseded(rows, refreshed, ["instance_name"])
         return lookup(rows, self._selection.instances, ["instance_name"], "left_semi") if self._selection else rows
 
-    def _fetch(self, pieces: DataFrame, columns: str) -> DataFrame:
+    def _fetch(self, pieces: DataFrame, columns: str, null_if_unreadable: bool = False) -> DataFrame:
         path = F.concat(F.lit("revision="), F.col("stored_in").cast("string"), F.lit("/"), "data_file")
         n_files = sum(ledger.data_files for ledger in self.ledgers().values())
         cores_per_file = max(self.spark.sparkContext.defaultParallelism // n_files, 1)
-        return fetch_columns(pieces, f"{self.folder}/contents", path, F.col("data_row"), columns, cores_per_file)
+        address = f"{self.folder}/contents", path, F.col("data_row")
+        return fetch_columns(pieces, *address, columns, cores_per_file, null_if_unreadable)
 
     def _rewrite(self, job: str, last_kept: int) -> None:
         """Gather in a new revision all that is current in those after ``last_kept``."""

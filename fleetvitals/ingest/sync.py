@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from fleetvitals.ingest.export_tree import RANGE_BYTES, list_export_tree, read_in_pieces
 from fleetvitals.ingest.exports import FILE, list_exports
+from fleetvitals.ingest.integrity import damaged_exports
 from fleetvitals.ingest.merge import DELETED, parse_exports
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.operators.evaluation import observed
 from fleetvitals.sources.folder_tree import store_listing
 from fleetvitals.sources.storage import own_scratch, stage
 
-_CHANGES = ("added", "changed", "removed")
+_CHANGES = ("added", "changed", "removed", "repaired")
 
 
 @dataclass(frozen=True)
 class TreeSync:
-    """How many exports a sync found ``added``, ``changed`` and ``removed``, and the manifest before and after."""
+    """The manifest before and after a sync, and how many exports were added, changed, removed and repaired."""
 
     before: DataFrame
     after: DataFrame
     added: int
     changed: int
     removed: int
+    repaired: int
 
     def account(self) -> DataFrame:
         """One row per path that is or was an export: what happened to it, and what it now contributes."""
@@ -41,12 +43,16 @@ class TreeSync:
         )
 
 
-def sync_tree(store: DatasetStore, root: str, instance: str | None = None, range_bytes: int = RANGE_BYTES) -> TreeSync:
+def sync_tree(
+    store: DatasetStore, root: str, instance: str | None = None, range_bytes: int = RANGE_BYTES, repair: bool = False
+) -> TreeSync:
     """Make the datasets, or that of one ``instance``, what consolidating ``root`` afresh would give.
 
     An export has changed if its length or its time of modification differs from the stored one, be that time later or
     earlier. Only added and changed exports are opened, and no stored record is read. If nothing has changed, nothing
     is written. A sync takes effect as a whole, and only if its ``Ledger`` balances; after a stop, run it again.
+
+    With ``repair``, all stored records in scope are verified, and unchanged exports with a fault are read again too.
     """
 
     def manifest() -> DataFrame:
@@ -55,7 +61,8 @@ def sync_tree(store: DatasetStore, root: str, instance: str | None = None, range
     in_scope = store if instance is None else store.of_instance(instance)
     before = manifest()
     with own_scratch(store.spark):
-        changes = _changes(before, list_export_tree(store.spark, root, instance).files)
+        listed = list_export_tree(store.spark, root, instance).files
+        changes = _changes(before, listed, damaged_exports(in_scope) if repair else None)
         counted, counts = observed(changes, **{kind: F.col("change_kind") == kind for kind in _CHANGES})
         changes = stage(counted, "changed-exports")
         if any(counts.get.values()):
@@ -64,8 +71,11 @@ def sync_tree(store: DatasetStore, root: str, instance: str | None = None, range
     return TreeSync(before, manifest(), **counts.get)
 
 
-def _changes(manifest: DataFrame, listed: DataFrame) -> DataFrame:
+def _changes(manifest: DataFrame, listed: DataFrame, damaged: DataFrame | None) -> DataFrame:
     compared = _compared(manifest, listed.withColumnRenamed("folder", "instance_name"))
+    if damaged is not None:
+        kind = F.expr("if(change_kind = 'unchanged' AND fault IS NOT NULL, 'repaired', change_kind)")
+        compared = compared.join(damaged.select(*FILE, "fault"), FILE, "left").withColumn("change_kind", kind)
     return compared.where("change_kind != 'unchanged'").select(
         *FILE,
         "change_kind",

@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fleetvitals.operators.evaluation import compute_once
@@ -34,19 +35,26 @@ def with_addresses(scan: DataFrame) -> DataFrame:
 
 
 def fetch_columns(
-    rows: DataFrame, folder: str, path: Column, row_number: Column, columns: str, tasks_per_file: int = 1
+    rows: DataFrame,
+    folder: str,
+    path: Column,
+    row_number: Column,
+    columns: str,
+    tasks_per_file: int = 1,
+    null_if_unreadable: bool = False,
 ) -> DataFrame:
     """Add to each row the ``columns``, given in DDL, of a row of the Parquet file at ``path`` below ``folder``.
 
-    Later filters on the other columns are applied before any file is opened.
+    Later filters on the other columns are applied before any file is opened. A missing file or row, or a page with
+    a wrong checksum, fails the task. With ``null_if_unreadable`` only the rows that depend on it get nulls instead.
     """
     file_system, base = open_folder(rows.sparkSession, folder)
     schema = StructType.fromDDL(columns)
-    names = schema.fieldNames()
+    row_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def fetch(addresses: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        return _rows_at(addresses, fs.SubTreeFileSystem(base, file_system), names)
+        return _rows_at(addresses, fs.SubTreeFileSystem(base, file_system), row_type, null_if_unreadable)
 
     # Adaptive execution would size tasks by the addresses, which say nothing about the bytes behind them.
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -55,25 +63,40 @@ def fetch_columns(
     return compute_once(in_file_order, _fetched=fetch(path, row_number)).select(*rows.columns, "_fetched.*")
 
 
-def _rows_at(addresses: Iterator[tuple], file_system: fs.FileSystem, columns: list[str]) -> Iterator[pa.Array]:
+def _rows_at(
+    addresses: Iterator[tuple], file_system: fs.FileSystem, row_type: pa.StructType, null_if_unreadable: bool
+) -> Iterator[pa.Array]:
     @lru_cache(maxsize=1)
     def opened(path: str) -> tuple[pq.ParquetFile, np.ndarray]:
-        file = pq.ParquetFile(file_system.open_input_file(path))
+        file = pq.ParquetFile(file_system.open_input_file(path), page_checksum_verification=True)
         sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
         return file, np.cumsum([0, *sizes])
 
     @lru_cache(maxsize=1)
     def row_group(path: str, group: int) -> pa.Table:
-        return opened(path)[0].read_row_group(group, columns, use_threads=False)
+        return opened(path)[0].read_row_group(group, row_type.names, use_threads=False)
 
+    def from_group(path: str, group: int, numbers: np.ndarray) -> Iterator[pa.Array]:
+        try:
+            yield from row_group(path, group).take(numbers).to_struct_array().chunks
+        except forgiven:
+            yield pa.nulls(len(numbers), row_type)
+
+    def from_file(path: str, numbers: np.ndarray) -> Iterator[pa.Array]:
+        try:
+            _, group_starts = opened(path)
+        except forgiven:
+            yield pa.nulls(len(numbers), row_type)
+            return
+        groups = np.searchsorted(group_starts, numbers, "right") - 1
+        for in_group in _runs(groups):
+            group = int(groups[in_group.start])
+            yield from from_group(path, group, numbers[in_group] - group_starts[group])
+
+    forgiven = (OSError, IndexError, pa.ArrowInvalid) if null_if_unreadable else ()
     for paths, row_numbers in addresses:
         for in_file in _runs(paths.dictionary_encode().indices.to_numpy()):
-            path, numbers = paths[in_file.start].as_py(), row_numbers[in_file].to_numpy()
-            _, group_starts = opened(path)
-            groups = np.searchsorted(group_starts, numbers, "right") - 1
-            for in_group in _runs(groups):
-                group = int(groups[in_group.start])
-                yield from row_group(path, group).take(numbers[in_group] - group_starts[group]).to_struct_array().chunks
+            yield from from_file(paths[in_file.start].as_py(), row_numbers[in_file].to_numpy())
 
 
 def _runs(values: np.ndarray) -> Iterator[slice]:

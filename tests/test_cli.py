@@ -5,6 +5,7 @@ import pytest
 from fleetvitals import cli
 from fleetvitals.reports.stored import StoredReports
 from tests.comparison import assert_rows
+from tests.faults import make_unreadable
 from tests.tables import after, write_rows, write_tree
 from tests.word_files import document, paragraph
 
@@ -75,6 +76,16 @@ def test_upkeep_of_a_health_check_whose_tree_changes(spark, run, tmp_path):
     assert_rows(StoredReports.read(spark, f"{tmp_path}/out/reports").shown_cells().select("cell_text"), ["n", "2"])
 
 
+def test_damage_fails_the_verification_until_it_is_repaired(run, tmp_path):
+    where = "--tree", write_tree(tmp_path / "tree", {"A/S.csv": b"n\n1"}), "--output", tmp_path / "out"
+    run("consolidate", *where)
+    make_unreadable(tmp_path.glob("out/contents/*/*.parquet"))
+    with pytest.raises(SystemExit, match="1 exports are damaged"):
+        run("verify", "--datasets", tmp_path / "out")
+    assert "0 removed, 1 repaired" in run("sync", "--repair", *where)
+    assert "intact" in run("verify", "--datasets", tmp_path / "out", "--instance", "A")
+
+
 def test_loads_and_streams(spark, run, tmp_path):
     write_rows(tmp_path, "export_files", [(1, "A", "S.csv", after(days=0), b"n\n1\nx")])
     write_rows(tmp_path, "backup_sets", [{"database_name": "d", "finished_at": after(days=0)}, {}])
