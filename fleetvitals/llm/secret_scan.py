@@ -19,13 +19,17 @@ IDENTIFIER, SECRET, ENDPOINT, _BOUNDARY = "identifier", "secret", "endpoint", "b
 
 
 class Part(NamedTuple):
-    """A pattern whose one group is the span, and ends where the match ends. It is weak if it ``needs`` another role."""
+    """A pattern whose one group is the value, and ends where the match ends. It is weak if it ``needs`` another role.
+
+    Its span is the value or, ``with_name``, the whole match. Lengths and distances are always those of values.
+    """
 
     kind: str
     role: str
     pattern: str
     min_length: int = 1
     needs: tuple[str, ...] = ()
+    with_name: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -37,7 +41,7 @@ _PASSWORD_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|(?:secret|access|acc
 _LOGIN_NAMES = r"user(?:_?name|[_\x20]?id)?|uid|login|account_?name|(?:client|key)_?id"
 
 PARTS = (
-    Part("assign", SECRET, f"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", min_length=8),
+    Part("assign", SECRET, f"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 8, with_name=True),
     Part("access", IDENTIFIER, "(AKIA[A-Z0-9]{12,})"),
     Part("hex", SECRET, "([0-9a-f]{32,})"),
     Part("password", SECRET, f"(?i)(?<![a-z])(?:{_PASSWORD_NAMES}){_IS}{_VALUE}", 4, (IDENTIFIER, ENDPOINT)),
@@ -58,8 +62,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     A span is (kind, start, end) in code points, the end excluded. Spans are ordered by start, then as in ``PARTS``.
     Matches of one kind are leftmost and do not overlap. Parts link if at most ``reach`` code points lie between them.
-    A weak span that coincides with a strong one is left out. Null and empty texts have no spans. Each row is
-    scanned alone, even if its id is null or repeated. No rows give no rows. Other columns are ignored.
+    The span of an assignment runs from its keyword to the end of its value. A weak span that coincides with a strong
+    part's value is left out. Null and empty texts have no spans. Each row is scanned alone, even if its id is null or
+    repeated. No rows give no rows. Other columns are ignored.
     """
     texts = docs.select(doc_id(), text_or_empty().alias("text"))
     matches = F.concat(*(_matches(F.col("text"), number) for number in range(len(PARTS)))).alias("matches")
@@ -67,7 +72,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     scanned = stage(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches), "secret-matches")
     candidates = stage(_located(scanned), "secret-candidates")
     reported = candidates.where(~_is_weak()).unionByName(_completed(candidates, reach))
-    spans = reported.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "part", "end"))).alias("spans"))
+    start = (F.col("start") - F.col("lead")).alias("start")
+    spans = reported.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(start, "part", "end"))).alias("spans"))
 
     def named(span: Column) -> Column:
         return F.struct(_of_part("kind", span.part).alias("kind"), span.start.alias("start"), span.end.alias("end"))
@@ -77,12 +83,16 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 
 def _matches(text: Column, number: int) -> Column:
-    """Per match of a part: its turn, its span's length, and how far its end lies beyond that of the last match."""
+    """Per match of a part: its turn, its value's length, and how far its end lies beyond that of the last match.
+
+    ``lead`` is how far its span begins before its value.
+    """
     pattern = PARTS[number].pattern
 
     def describe(match: Column, turn: Column) -> Column:
         length, advance = F.length(match.span).alias("length"), F.length(match.gap) + F.length(match.whole)
-        return F.struct(F.lit(number).alias("part"), turn.alias("turn"), length, advance.alias("advance"))
+        lead = (F.length(match.whole) - length if PARTS[number].with_name else F.lit(0)).alias("lead")
+        return F.struct(F.lit(number).alias("part"), turn.alias("turn"), length, lead, advance.alias("advance"))
 
     def measure(spans: Column) -> Column:
         gaps, wholes = F.slice(F.split(text, pattern), 1, F.size(spans)), F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -93,7 +103,7 @@ def _matches(text: Column, number: int) -> Column:
 
 
 def _located(scanned: DataFrame) -> DataFrame:
-    """The candidates as (row, scope, part, start, end). No window reaches beyond one text."""
+    """The candidates as (row, scope, part, start, end, lead), placed by their values. No window reaches beyond one text."""
     is_boundary = _of_part("role") == _BOUNDARY
     return (
         scanned.select("row", F.inline("matches"))
@@ -104,7 +114,7 @@ def _located(scanned: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(is_boundary).over(Window.partitionBy("row").orderBy("start")))
         .withColumn("is_known", F.bool_or(~_is_weak()).over(Window.partitionBy("row", "start", "end")))
         .where(~is_boundary & ~(_is_weak() & F.col("is_known")))
-        .select("row", "scope", "part", "start", "end")
+        .select("row", "scope", "part", "start", "end", "lead")
     )
 
 

@@ -20,9 +20,9 @@ PLAIN_PATTERNS = [
 ]
 
 
-def strong_spans(text: str) -> list[tuple]:
+def strong_spans(text: str, group: int = 0) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in PLAIN_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -39,7 +39,8 @@ def findings(spark, texts, **options) -> list[list[tuple[str, str]]]:
 def all_spans(text: str, reach: int = 200) -> list[tuple]:
     """The strong spans, and the weak ones that a comparison with every other candidate completes."""
     found = [(part, *match.span(1)) for part in PARTS for match in re.finditer(part.pattern, text, re.ASCII)]
-    scope_starts, strong = [start for part, start, _ in found if part.kind == "scope"], strong_spans(text)
+    scope_starts, strong = [start for part, start, _ in found if part.kind == "scope"], strong_spans(text, group=1)
+    match_starts = {(kind, end): start for kind, start, end in strong_spans(text)}
     candidates = [
         (part, start, end, bisect_right(scope_starts, start))
         for part, start, end in found
@@ -47,7 +48,7 @@ def all_spans(text: str, reach: int = 200) -> list[tuple]:
         if not (part.needs and any(span[1:] == (start, end) for span in strong))
     ]
     reported = [
-        (part.kind, start, end)
+        (part.kind, start if part.needs else match_starts[part.kind, end], end)
         for part, start, end, scope in candidates
         if not part.needs
         or any(
@@ -85,6 +86,21 @@ def test_strong_spans_in_jumbled_text(spark):
     assert {span[0] for spans in found for span in spans} == set(STRONG_KINDS)
 
 
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark, ask_corpus):
+    cases = [
+        (f'😀 Token = "{"ab" * 16}"', 1, 0, 1, "assign:2:43,hex:11:43"),
+        (f"my_apikey:{ACCESS_ID}", 1, 1, 0, "assign:3:30,access:10:30"),
+        ("password = 1234567", 0, 0, 0, ""),
+        ("secret=short passwd=12345678", 1, 0, 0, "assign:13:28"),
+    ]
+    found = ask_corpus(document_secrets, documents=documents(spark, enumerate(case[0] for case in cases)))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, *counts, spans) in enumerate(cases)
+    ]
+    assert_rows(found, expected)
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     cases = {
         f"{ACCESS_ID} {BARE_KEY}": [("access", ACCESS_ID), ("bare_key", BARE_KEY)],
@@ -93,7 +109,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         "user=ann at https://db.example": [],
         "Server=db.example;User Id=ann;Pwd=h4x!;": [("host", "db.example"), ("login", "ann"), ("password", "h4x!")],
         "pg://ann:pw@db.example:54/x": [("url_login", "ann"), ("url_password", "pw"), ("url_host", "db.example:54")],
-        "login: ann\npassword: longenough": [("login", "ann"), ("assign", "longenough")],
+        "login: ann\npassword: longenough": [("login", "ann"), ("assign", "password: longenough")],
         "user=ann\n \npwd=h4x!": [],
         "[one]\nuser=ann\n[two]\npwd=h4x!\nuid=bob": [("password", "h4x!"), ("login", "bob")],
     }
