@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import start_of_day
-from fleetvitals.sources.storage import stage
+from fleetvitals.sources.storage import scratch_folder, stage
 
 _EXAMPLE = ["server_name", "collected_at", "query_text"]
 _MEASURES = ["avg_logical_reads", "avg_worker_time", "avg_elapsed_time", "execution_count"]
@@ -31,7 +31,12 @@ def fit(examples: DataFrame) -> PipelineModel:
     """A lightly regularised logistic regression on ``labelled_examples``. Server names play no part."""
     features = [name for name in examples.columns if name not in (*_EXAMPLE, "label")]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)]).fit(examples)
+    model = Pipeline(stages=[assembler, LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)]).fit(examples)
+    # A new model takes its training summary into every scoring task, and with it the session, which cannot be
+    # serialised once any job has observed a metric. A saved model has no summary.
+    path = f"{scratch_folder(examples.sparkSession, 'missing-index')}/model"
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def score_later_statements(query_stats: DataFrame, train_before: date) -> DataFrame:

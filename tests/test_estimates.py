@@ -8,6 +8,7 @@ from statistics import multimode
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetvitals.health.queries import approx_column_cardinality
 from fleetvitals.history.queries import approx_elapsed_quantiles
@@ -17,6 +18,7 @@ from fleetvitals.models.backup_duration import predict_later_backups
 from fleetvitals.models.missing_index import score_later_statements
 from fleetvitals.models.section_guess import guess_sections
 from fleetvitals.models.wait_profiles import cluster_workbooks
+from fleetvitals.operators.evaluation import observed
 from fleetvitals.sql_definitions import assemble, definition
 from tests.comparison import assert_rows, run_sql
 from tests.tables import after
@@ -94,6 +96,19 @@ def test_missing_index_model_with_little_to_learn_from(make, labels, probability
     )
 
 
+def test_statements_are_scored_in_a_session_that_has_observed_metrics(spark, make):
+    counted, totals = observed(spark.range(3), n_rows=F.lit(1))
+    counted.collect()
+    assert totals.get == {"n_rows": 3}
+    rows = [
+        {"query_text": text, "has_missing_index": label, "avg_logical_reads": reads, "collected_at": after(days=days)}
+        for text, label, reads in (("select 1", 0, 1), ("select 2", 1, 100_000))
+        for days in (0, 60)
+    ]
+    scores = score_later_statements(make.table("query_stats", rows), LATER)
+    assert_rows(scores.select("label", F.round("probability", 1)), [(0, 0.0), (1, 1.0)])
+
+
 def test_wait_clusters_are_tight_and_their_distances_exact(spark, fleet):
     columns, rows = run_sql(definition("wait_times"), fleet)
     waits = pd.DataFrame(rows, columns=columns)
