@@ -7,19 +7,32 @@ from fleetvitals.functions.column_types import type_name
 from fleetvitals.functions.file_names import dataset_name
 from fleetvitals.ingest.exports import SECTION, readable
 from fleetvitals.operators.lookups import with_group_totals
+from fleetvitals.operators.slicing import large_groups
 from fleetvitals.sources.storage import stage
 
 
-def describe_sections(manifest: DataFrame) -> DataFrame:
+def describe_sections(manifest: DataFrame, most_files: int | None = None) -> DataFrame:
     """Each section's ``dataset_name``, counts and ``catalog``: name, type and value count of its columns, in order.
 
-    The files' own column profiles add up to this, so no record is read.
+    The files' own column profiles add up to this, so no record is read. Most sections have a few files, which meet
+    in one task before they are taken apart into columns. Only large sections are added up across tasks. A low bound
+    on the files of any one section, ``most_files``, spares the search for those.
     """
+    is_large = large_groups(manifest, SECTION, most_files)
+    if is_large is None:
+        return _added_up(manifest.repartition(*SECTION))
+    return _added_up(manifest.where(~is_large).repartition(*SECTION)).union(_added_up(manifest.where(is_large)))
+
+
+def _added_up(manifest: DataFrame) -> DataFrame:
     first_column = F.col("place") == 0
+    # Both aggregations sort. Names of instances tend to begin alike, so a hash in front spares comparisons of text.
+    section = ["section_hash", *SECTION]
     per_column = (
         readable(manifest)
+        .withColumn("section_hash", F.xxhash64(*SECTION))
         .select("*", F.posexplode("profiles").alias("place", "profile"))
-        .groupBy(*SECTION, F.get("header", F.col("place")).alias("col_name"))
+        .groupBy(*section, F.get("header", F.col("place")).alias("col_name"))
         .agg(
             F.min(F.struct("file_name", "place")).alias("first_seen"),
             F.sum("profile.n_values").alias("n_values"),
@@ -30,19 +43,19 @@ def describe_sections(manifest: DataFrame) -> DataFrame:
         )
     )
     entry = F.struct("col_name", type_name(F.col("fitting")).alias("col_type"), "n_values", "fitting").alias("entry")
-    sections = per_column.select("*", entry).groupBy(*SECTION).agg(
+    sections = per_column.select("*", entry).groupBy(*section).agg(
         F.min("first_seen.file_name").alias("first_file"),
         F.sum("n_files").alias("n_files"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_chars").alias("n_chars"),
         F.sort_array(F.collect_list(F.struct("first_seen", "entry")))["entry"].alias("catalog"),
     )
-    return sections.select(dataset_name(F.col("instance_name")).alias("dataset_name"), "*")
+    return sections.select(dataset_name(F.col("instance_name")).alias("dataset_name"), "*").drop("section_hash")
 
 
 def column_catalog(manifest: DataFrame) -> DataFrame:
     """One row per merged column of each section, with its type there and across all instances."""
-    entries = describe_sections(manifest).select(*SECTION, F.posexplode("catalog").alias("index", "entry"))
+    entries = _added_up(manifest).select(*SECTION, F.posexplode("catalog").alias("index", "entry"))
     columns = stage(entries.select(*SECTION, (F.col("index") + 1).cast("long").alias("col_pos"), "entry.*"), "columns")
     with_fleet = with_group_totals(columns, ["section", "col_name"], fleet_type=type_name(F.bit_and("fitting")))
     return with_fleet.select(*SECTION, "col_pos", "col_name", "n_values", "col_type", "fleet_type")

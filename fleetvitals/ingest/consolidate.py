@@ -7,7 +7,6 @@ from fleetvitals.ingest.export_tree import RANGE_BYTES, list_export_tree, read_i
 from fleetvitals.ingest.exports import FILE, list_exports
 from fleetvitals.ingest.merge import parse_exports
 from fleetvitals.ingest.store import TARGET_FILE_BYTES, DatasetStore
-from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import top_rows
 from fleetvitals.sources.storage import own_scratch, stage
 
@@ -46,12 +45,10 @@ def refresh(store: DatasetStore, changes: DataFrame) -> bool:
     """
     with own_scratch(store.spark):
         notices = stage(parse_exports(list_exports(changes).withColumnRenamed("changed_at", "modified_at")), "notices")
-        stored_files = store.of_instances(notices).files()
-        news = stage(_newer_than_stored(notices, stored_files), "changed-exports")
+        news = stage(_newer_than_stored(notices, _files_beside(store, notices)), "changed-exports")
         if news.isEmpty():
             return False
-        affected = lookup(stored_files, news.select("instance_name").distinct(), ["instance_name"], "left_semi")
-        store.write("refresh", news, stage(affected.join(news, FILE, "left_anti"), "kept-files"))
+        store.write("refresh", news, stage(_files_beside(store, news).join(news, FILE, "left_anti"), "kept-files"))
     return True
 
 
@@ -60,6 +57,11 @@ def touched_instances(changes: DataFrame) -> DataFrame:
     return list_exports(changes).select("instance_name").distinct()
 
 
+def _files_beside(store: DatasetStore, exports: DataFrame) -> DataFrame:
+    """The manifest of the exports' instances. Their names are staged, so that few need no shuffle of the manifest."""
+    return store.of_instances(stage(exports.select("instance_name").distinct(), "instances")).files()
+
+
 def _newer_than_stored(notices: DataFrame, stored_files: DataFrame) -> DataFrame:
     newest = top_rows(notices, FILE, [F.desc("modified_at"), F.desc("change_id")], 1, "age")
     # Struct comparison puts null first, which lets a notice beat an original file of the same instant.

@@ -97,8 +97,10 @@ class DatasetStore:
     def of_instances(self, instances: DataFrame) -> "DatasetStore":
         """A view of the datasets that the column ``instance_name`` names, be they one or millions."""
         names = instances.select("instance_name").distinct()
-        buckets = [bucket for (bucket,) in instances.select(instance_bucket()).distinct().collect()]
-        return replace(self, _selection=_Selection(names, F.col("instance_bucket").isin(buckets)))
+        buckets = [bucket for (bucket,) in instances.select(instance_bucket()).dropna().distinct().collect()]
+        # As text, thousands of buckets reach the JVM in one call instead of several each.
+        in_buckets = F.expr(f"instance_bucket IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+        return replace(self, _selection=_Selection(names, in_buckets))
 
     def of_instance(self, name: str) -> "DatasetStore":
         """A view of one dataset."""
@@ -193,8 +195,8 @@ class DatasetStore:
             if kept_files is not None:
                 manifest = manifest.unionByName(kept_files.drop("rows_before"), allowMissingColumns=True)
             manifest = spread(manifest, *SECTION)
-            sections = describe_sections(manifest).withColumn("changed_in", F.lit(revision.number))
             most_files = layout.most_in_a_cell if kept_files is None else None
+            sections = describe_sections(manifest, most_files).withColumn("changed_in", F.lit(revision.number))
             self._finish(revision, job, counts, partial(place_files, manifest, most_files), sections)
 
     def compact(self) -> bool:

@@ -23,7 +23,8 @@ def fan_out_join(rows: DataFrame, uses: DataFrame, keys: Sequence[str], row_id:
     both = rows.select(*keys, F.lit(True).alias("_is_row")).union(uses.select(*keys, F.lit(False)))
     n_rows, n_uses = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
     needed = F.least(F.ceil(n_rows / OUTPUT_ROWS_PER_SALT * n_uses), n_rows)
-    heavy = both.groupBy(*keys).agg(needed.alias("_salts")).where(F.col("_salts") > 1)
+    # There is at most one such key per OUTPUT_ROWS_PER_SALT rows of output, so neither side is shuffled to meet them.
+    heavy = F.broadcast(both.groupBy(*keys).agg(needed.alias("_salts")).where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
     salted_rows = lookup(rows, heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts))
     salted_uses = lookup(uses, heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

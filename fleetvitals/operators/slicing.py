@@ -31,6 +31,11 @@ def fits_one_task(most_rows: int | None) -> bool:
     return most_rows is not None and most_rows <= ROWS_PER_SLICE
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> Column | None:
+    """A test that holds for all rows of the large groups and of a few others, or None if no group is large."""
+    return None if fits_one_task(most_rows) else _in_large_group(rows, keys)
+
+
 def number_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Slicing:
     """The slicing for an order given by integers that are unique within a group."""
     is_large = _in_large_group(rows, keys)

@@ -47,7 +47,8 @@ def build_reports(
     store: DatasetStore, templates: Templates, specs: Sequence[Spec], run_date: date, reports_folder: str
 ) -> StoredReports:
     """Build a report for every template whose name points to a stored dataset, in place of all earlier reports."""
-    return ReportJob(templates, as_workbooks(store, specs), specs, run_date).run(reports_folder)
+    with own_scratch(store.spark):
+        return ReportJob(templates, _staged_workbooks(store, specs), specs, run_date).run(reports_folder)
 
 
 def refresh_health_check(
@@ -74,10 +75,7 @@ def update_reports(
         if outdated.isEmpty():
             return stored
         needed = store.of_instances(paired(outdated).select(F.col("workbook_id").alias("instance_name")))
-        workbooks = as_workbooks(needed, specs)
-        # Picking some instances out of several revisions takes joins that each step of the job would repeat.
-        workbooks = Workbooks(workbooks.files, stage(workbooks.sheet_rows, "sheets"))
-        return ReportJob(templates, workbooks, specs, run_date).rebuild(outdated, reports_folder)
+        return ReportJob(templates, _staged_workbooks(needed, specs), specs, run_date).rebuild(outdated, reports_folder)
 
 
 def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
@@ -93,6 +91,12 @@ def as_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
     return Workbooks(_listing(store), sheet_rows.toDF(*SHEET, "row_no", "cells", "n_data_rows"))
 
 
+def _staged_workbooks(store: DatasetStore, specs: Sequence[Spec]) -> Workbooks:
+    """``as_workbooks``, read once. Each step of the report job would otherwise place and fetch its records anew."""
+    workbooks = as_workbooks(store, specs)
+    return Workbooks(workbooks.files, stage(workbooks.sheet_rows, "sheets"))
+
+
 def _listing(store: DatasetStore) -> DataFrame:
     datasets = store.sections().select(F.col("instance_name").alias("workbook_id"), "revision").distinct()
     return datasets.withColumn("file_name", workbook_name(F.col("workbook_id")))

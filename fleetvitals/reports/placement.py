@@ -11,7 +11,7 @@ paragraph held before anything was placed.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import bind
@@ -125,13 +125,17 @@ def _paragraphs(
         .groupBy("workbook_id")
         .agg(F.sort_array(F.collect_list(F.struct("spec_id", "placeholder", "n_rows"))).alias("tables"))
     )
-    runs = F.sort_array(F.collect_list(F.struct("run_pos", "run_text", run_text.alias("changed"))))
+    # A window sorts the runs once. An aggregation into lists would sort them twice and serialise every list.
+    paragraph = [*PARAGRAPH, "report_name", "workbook_id"]
+    in_order = Window.partitionBy(*paragraph).orderBy("run_pos", "run_text")
+    all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    original, text = (F.array_join(F.collect_list(run).over(all_runs), "") for run in ("run_text", run_text))
     mentioned = F.filter(specs_literal(specs), lambda spec: _in_body() & F.contains("original", spec["placeholder"]))
     return (
         template_runs.join(reports, "template_id")
         .repartition(*PARAGRAPH)
-        .groupBy(*PARAGRAPH, "report_name", "workbook_id")
-        .agg(F.array_join(runs["run_text"], "").alias("original"), F.array_join(runs["changed"], "").alias("text"))
+        .select(*paragraph, original.alias("original"), text.alias("text"), F.row_number().over(in_order).alias("run"))
+        .where(F.col("run") == 1)
         .withColumn("mentions", mentioned["spec_id"])
         .transform(lookup, tables, ["workbook_id"], "left")
     )

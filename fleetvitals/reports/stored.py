@@ -150,11 +150,16 @@ class StoredReports:
         def cells_of(own: StoredReports, other: StoredReports, name: str) -> DataFrame:
             build = ["report_name", "revision"]
             rebuilt = stage(own.templates.join(other.templates, build, "left_anti"), "rebuilt-reports")
-            cells = _among(own.cells, rebuilt, ["revision", "workbook_id"])
-            shown = replace(own, blocks=_among(own.blocks, rebuilt, build), cells=cells).shown_cells()
+            in_revisions = F.col("revision").isin(rebuilt.agg(F.collect_set("revision")).first()[0])
+            cells = _among(own.cells.where(in_revisions), rebuilt, ["revision", "workbook_id"])
+            blocks = _among(own.blocks.where(in_revisions & F.col("table").isNotNull()), rebuilt, build)
+            # Showing cells reads both tables twice, so they are picked out first.
+            shown = replace(own, blocks=stage(blocks, "table-blocks"), cells=stage(cells, "table-cells")).shown_cells()
             return shown.select(*_CELL, F.struct("workbook_id", "placeholder", "cell_text").alias(name))
 
-        both = cells_of(earlier, self, "old").join(cells_of(self, earlier, "new"), _CELL, "full")
+        sides = partial(cells_of, earlier, self, "old"), partial(cells_of, self, earlier, "new")
+        old, new = side_by_side(self.cells.sparkSession, *sides)
+        both = old.join(new, _CELL, "full")
         return both.where("NOT (old.cell_text <=> new.cell_text AND old.workbook_id <=> new.workbook_id)")
 
     def _table_places(self) -> DataFrame:

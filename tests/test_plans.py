@@ -1,6 +1,7 @@
 """The properties of query plans that the jobs rely on at scale."""
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -12,13 +13,17 @@ from fleetvitals.ingest.lineage import latest_records
 from fleetvitals.ingest.merge import parse_exports
 from fleetvitals.ingest.queries import classify_files, export_lineage, infer_types, scan_csv
 from fleetvitals.ingest.typed_sections import read_section
+from fleetvitals.operators.joins import fan_out_join
 from fleetvitals.operators.lookups import with_group_totals
 from fleetvitals.operators.sheets import sheet_outlines
 from fleetvitals.plans.shipped import FULL_REPORT
-from fleetvitals.reports.end_to_end import as_workbooks
+from fleetvitals.plans.specs import ChartSpec, TableSpec
+from fleetvitals.reports.end_to_end import as_workbooks, refresh_health_check, run_health_check
 from fleetvitals.reports.queries import cpu_usage_chart
 from fleetvitals.sources.tables import read_table
-from tests.comparison import plan_nodes, plan_of, recorded_plans
+from tests.comparison import assert_rows, plan_nodes, plan_of, recorded_plans
+from tests.faults import make_unreadable
+from tests.tables import after
 
 
 def test_a_chart_filters_in_the_scan_and_cuts_rows_before_its_only_shuffle(spark, sample_fleet):
@@ -67,6 +72,34 @@ def test_records_are_shuffled_once_on_writing_and_never_on_reading(spark, sample
     assert not plan_nodes(plan_of(sheet_outlines(sheets)), "ArrowEvalPython")
 
 
+def test_a_health_check_fetches_records_once_and_compares_only_picked_cells(make, tmp_path):
+    files = make.files({f"{name}/Disks.csv": b"mount,gb\nX:,7" for name in ("INS1", "INS2")})
+    templates = make.templates(dict.fromkeys(["INS1.docx", "INS2.docx"], [("body", "<table>"), ("body", "<pie>")]))
+    specs = [TableSpec(1, "<table>", "Disks"), ChartSpec(2, "<pie>", "Disks")]
+    settings = templates, specs, date(2024, 1, 2), str(tmp_path)
+    with recorded_plans() as plans:
+        before = run_health_check(files, *settings)
+    assert sum("fetch(" in node for plan in plans for node in plan_nodes(plan, "ArrowEvalPython")) == 1
+
+    changes = make.table("export_changes", [(1, "INS2", "Disks.csv", after(days=1), b"mount,gb\nX:,8")])
+    changed = refresh_health_check(changes, *settings).cells_changed_since(before)
+    make_unreadable(tmp_path.glob("reports/cells/*/*.parquet"))
+    assert_rows(changed.select("new.workbook_id", "old.cell_text", "new.cell_text"), [("INS2", "7", "8")])
+
+
+def test_small_sections_are_described_without_shuffling_a_row_per_column(make, tmp_path, as_if_large):
+    files = make.files({f"INS{number}/Disks.csv": b"mount,gb\nX:,7" for number in range(12)})
+    with recorded_plans() as plans:
+        consolidate(files, str(tmp_path), target_file_bytes=1)
+    assert not [node for plan in plans for node in plan_nodes(plan, "Exchange") if "bit_and" in node]
+
+
+def test_a_fan_out_join_shuffles_its_rows_once(spark, as_if_large):
+    rows, uses = spark.range(9).selectExpr("id % 2 AS key", "id AS payload"), spark.range(2).toDF("key")
+    exchanges = plan_nodes(plan_of(fan_out_join(rows, uses, ["key"], ["payload"])), "Exchange")
+    assert sum("payload#" in node for node in exchanges) == 1
+
+
 def test_types_are_inferred_from_one_parse(spark, sample_fleet):
     with recorded_plans() as plans:
         infer_types(spark, sample_fleet)
