compact_datasets: shuffle addresses instead of stored records

Symptom: A compaction sent every stored record through a shuffle, and the whole manifest through up to three.
Evidence: On 0.023 GB of input compact_datasets wrote and read 646 MB of shuffle, about 367 MB of it in its two compactions and 119 MB of that for records.
Fix: Each writer fetches its own stretch of the largest revision by address, files meet their new addresses in the shuffle that clusters them, and the refreshed instances are listed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1480 s, shuffle 5.39 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.41 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 4605 -> 5069 s, shuffle 41.78 -> 15.80 GB, spill 3.73 -> 3.46 GB, read 9.25 -> 10.83 GB, longest task 43 -> 53 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -3,7 +3,8 @@
 An export's *cell* interleaves the bits of its section's and its instance's bucket, as a Z-order curve does. Cells are
 laid end to end by their bytes, and that line is cut into equal parts. Among n files, one section or one instance then
 lies in about the square root of n. Within its cell an export takes a place by hash, so an instance that holds a third
-of the fleet simply fills a third of the files.
+of the fleet simply fills a third of the files. That place is a share of the cell, so neighbours stay neighbours when
+the cell grows or shrinks, and a compaction fills each new file from few old ones.
 
 The layout needs only names and sizes, and rests on no sample. A retried task deals every export the same way.
 """
@@ -23,6 +24,8 @@ INSTANCE_BUCKETS = 4096
 # What an export's name and verdict take up, however empty it is.
 _BYTES_PER_EXPORT = 100
 
+_PLACES_IN_A_CELL = 1 << 30
+
 
 def instance_bucket() -> Column:
     """A bounded hash of ``instance_name``."""
@@ -70,17 +73,18 @@ class FileLayout:
         """How many data files they fill. No export or piece is cut."""
         return max(min(math.ceil(self.n_bytes / bytes_per_file), self._total("n_entries")), 1)
 
-    def deal(self, exports: DataFrame, n_files: int) -> DataFrame:
-        """The measured rows, with any other columns, in one sorted partition per data file."""
+    def deal(self, exports: DataFrame, n_files: int, *order: str) -> DataFrame:
+        """The measured rows, with any other columns, in one partition per data file: by cell, ``order`` and name."""
         rows = exports.withColumn("cell", _cell())
         if n_files == 1:
             dealt = rows.repartition(1)
         else:
             ends = self.cells.append_column("cell_end", pc.cumulative_sum(self.cells["cell_bytes"]))
             placed = rows.join(F.broadcast(exports.sparkSession.createDataFrame(ends)), "cell", "left")
-            position = F.col("cell_end") - 1 - F.pmod(F.xxhash64(*FILE, "piece"), "cell_bytes")
+            share = F.pmod(F.xxhash64(*FILE, F.zeroifnull("piece")), F.lit(_PLACES_IN_A_CELL)) / _PLACES_IN_A_CELL
+            position = F.col("cell_end") - 1 - F.floor(share * F.col("cell_bytes"))
             dealt = placed.repartitionById(n_files, F.zeroifnull(position / self.n_bytes * n_files).cast("int"))
-        return dealt.sortWithinPartitions("cell", "section", *FILE, "piece").select(*exports.columns)
+        return dealt.sortWithinPartitions("cell", *order, "section", *FILE, "piece").select(*exports.columns)
 
     def _total(self, column: str) -> int:
         return pc.sum(self.cells[column], min_count=0).as_py()

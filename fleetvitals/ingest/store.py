@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.arrays import index_of, literal_array, string_array
@@ -38,9 +38,11 @@ from fleetvitals.ingest.merge import (
 )
 from fleetvitals.operators.evaluation import observed, side_by_side, spread
 from fleetvitals.operators.lookups import lookup
+from fleetvitals.operators.slicing import large_groups
 from fleetvitals.sources.job_output import Expiry, JobOutput, Revision
 from fleetvitals.sources.revisions import without_superseded
-from fleetvitals.sources.row_addresses import SMALL_ROW_GROUPS, fetch_columns, with_addresses
+from fleetvitals.sources.row_addresses import SMALL_ROW_GROUPS, fetch_columns, fetch_in_place, with_addresses
+from fleetvitals.sources.storage import own_scratch, stage
 
 TARGET_FILE_BYTES = 64 << 20
 
@@ -66,6 +68,9 @@ _SCHEMAS = {
     ),
 }
 
+# Rows that are equal in these are stored together. A bucket lies in few files, and a large instance in several tasks.
+_CLUSTER = ["instance_bucket", "section"]
+
 Limits = Mapping[str, int | None]
 
 
@@ -190,14 +195,15 @@ class DatasetStore:
         """
         layout = FileLayout.of(parsed)
         with self._output.new_revision(full=kept_files is None) as revision:
-            stored, counts = self._write_contents(revision, layout, parsed, _USUAL_COMPRESSION)
+            stored, counts = self._write_contents(revision, layout, partial(layout.deal, parsed), _USUAL_COMPRESSION)
             manifest = manifest_of(stored, layout.has_pieces).withColumn("stored_in", F.lit(revision.number))
             if kept_files is not None:
                 manifest = manifest.unionByName(kept_files.drop("rows_before"), allowMissingColumns=True)
             manifest = spread(manifest, *SECTION)
             most_files = layout.most_in_a_cell if kept_files is None else None
             sections = describe_sections(manifest, most_files).withColumn("changed_in", F.lit(revision.number))
-            self._finish(revision, job, counts, partial(place_files, manifest, most_files), sections)
+            placed = partial(place_files, manifest, most_files)
+            self._finish(revision, job, counts, lambda: _by_instance(placed(), "file_name"), _by_instance(sections))
 
     def compact(self) -> bool:
         """Rewrite all datasets as one revision with files of the target size, and tell whether that was needed.
@@ -249,44 +255,80 @@ class DatasetStore:
         holds_data = F.when((F.size("pieces") > 0) & (F.col("stored_in") > after), F.col("stored_in"))
         return manifest.agg(F.collect_set("revision"), F.collect_set(holds_data)).first()
 
-    def _current(self, table: str) -> DataFrame:
-        revisions = self._output.revisions()
+    def _scan(self, table: str, revisions: list[int]) -> DataFrame:
         is_near = self._selection.in_buckets if self._selection else F.lit(True)
-        rows = self._output.read(table, revisions, _SCHEMAS[table]).where(is_near).drop("instance_bucket")
+        return self._output.read(table, revisions, _SCHEMAS[table]).where(is_near).drop("instance_bucket")
+
+    def _refreshed(self, revisions: list[int]) -> DataFrame:
+        """The instances that each revision but the first describes anew, once per file."""
+        return self._scan("files", revisions[1:]).select("instance_name", "revision")
+
+    def _current(self, table: str, refreshed: DataFrame | None = None) -> DataFrame:
+        revisions = self._output.revisions()
+        rows = self._scan(table, revisions)
         if len(revisions) > 1:
-            refreshed = self._output.read("files", revisions[1:], _SCHEMAS["files"]).where(is_near)
+            refreshed = self._refreshed(revisions) if refreshed is None else refreshed
             rows = without_superseded(rows, refreshed, ["instance_name"])
         return lookup(rows, self._selection.instances, ["instance_name"], "left_semi") if self._selection else rows
 
-    def _fetch(self, pieces: DataFrame, columns: str, null_if_unreadable: bool = False) -> DataFrame:
+    def _address(self) -> tuple[str, Column, Column]:
         path = F.concat(F.lit("revision="), F.col("stored_in").cast("string"), F.lit("/"), "data_file")
+        return f"{self.folder}/contents", path, F.col("data_row")
+
+    def _fetch(self, pieces: DataFrame, columns: str, null_if_unreadable: bool = False) -> DataFrame:
         n_files = sum(ledger.data_files for ledger in self.ledgers().values())
         cores_per_file = max(self.spark.sparkContext.defaultParallelism // n_files, 1)
-        address = f"{self.folder}/contents", path, F.col("data_row")
-        return fetch_columns(pieces, *address, columns, cores_per_file, null_if_unreadable)
+        return fetch_columns(pieces, *self._address(), columns, cores_per_file, null_if_unreadable)
+
+    def _current_after(self, last_kept: int) -> list[DataFrame]:
+        """The current files and sections of the revisions after ``last_kept``, for a job that reads them repeatedly."""
+        revisions, is_later = self._output.revisions(), F.col("revision") > last_kept
+        refreshed = stage(self._refreshed(revisions).distinct(), "refreshed") if len(revisions) > 1 else None
+        return [self._current(table, refreshed).where(is_later).drop("revision") for table in ("files", "sections")]
 
     def _rewrite(self, job: str, last_kept: int) -> None:
         """Gather in a new revision all that is current in those after ``last_kept``."""
-        is_later, must_move = F.col("revision") > last_kept, F.col("stored_in") > last_kept
-        files, sections = (self._current(table).where(is_later).drop("revision") for table in ("files", "sections"))
-        moving = files.where(must_move)
-        numbered = moving.select(*FILE, "section", "stored_in", F.posexplode("pieces").alias("piece", "address"))
-        pieces = numbered.select("*", "address.*").drop("address")
-        largest_run = max(self.ledgers().values(), key=lambda ledger: ledger.bytes_read)
-        compression = min(max(largest_run.bytes_read / largest_run.bytes_stored, 1), _BEST_COMPRESSION)
-
-        with self._output.new_revision(full=last_kept == _NO_REVISION) as revision:
-            contents = self._fetch(pieces, f"{_RECORDS}, {_REJECTED_BYTES}").drop("stored_in", "data_file", "data_row")
-            stored, counts = self._write_contents(revision, FileLayout.of(pieces), contents, compression)
-            manifest = partial(_readdressed, files, must_move, stored, revision.number)
-            self._finish(revision, job, counts | {"files_listed": moving.count()}, manifest, sections)
+        must_move = F.col("stored_in") > last_kept
+        with own_scratch(self.spark):
+            files, sections = self._current_after(last_kept)
+            moving = files.where(must_move)
+            numbered = moving.select(*FILE, "section", "stored_in", F.posexplode("pieces").alias("piece", "address"))
+            pieces = numbered.select("*", "address.*").drop("address")
+            largest_run = max(self.ledgers().values(), key=lambda ledger: ledger.bytes_read)
+            compression = min(max(largest_run.bytes_read / largest_run.bytes_stored, 1), _BEST_COMPRESSION)
+
+            with self._output.new_revision(full=last_kept == _NO_REVISION) as revision:
+                layout = FileLayout.of(pieces)
+                deal = partial(self._deal_stored, layout, pieces, last_kept)
+                stored, counts = self._write_contents(revision, layout, deal, compression)
+                manifest = partial(_readdressed, files, must_move, stored, revision.number)
+                self._finish(revision, job, counts | {"files_listed": moving.count()}, manifest, _by_instance(sections))
+
+    def _deal_stored(self, layout: FileLayout, pieces: DataFrame, last_kept: int, n_files: int) -> DataFrame:
+        """Pieces stored after ``last_kept``, with their contents, in one partition per new data file.
+
+        Usually one revision holds the bulk of them. It lies in the order of the layout already, so only its addresses
+        are dealt, and each writer reads its own stretch of it. The other revisions may be many, each spread thinly
+        over all writers, so their records are shuffled.
+        """
+        columns, address = f"{_RECORDS}, {_REJECTED_BYTES}", ["stored_in", "data_file", "data_row"]
+        sizes = {number: ledger.bytes_read for number, ledger in self.ledgers().items() if number > last_kept}
+        if 2 * max(sizes.values(), default=0) <= sum(sizes.values()):
+            return layout.deal(self._fetch(pieces, columns).drop(*address), n_files)
+
+        in_bulk = F.col("stored_in") == max(sizes, key=sizes.get)
+        shuffled = {name: f"shuffled_{name}" for name in ("records", "rejected_bytes")}
+        others = self._fetch(pieces.where(~in_bulk), columns).drop(*address).withColumnsRenamed(shuffled)
+        dealt = layout.deal(pieces.where(in_bulk).unionByName(others, allowMissingColumns=True), n_files, *address)
+        contents = {name: F.coalesce(name, other) for name, other in shuffled.items()}
+        return fetch_in_place(dealt, *self._address(), columns).withColumns(contents).drop(*address, *shuffled.values())
 
     def _write_contents(
-        self, revision: Revision, layout: FileLayout, contents: DataFrame, compression: float
+        self, revision: Revision, layout: FileLayout, deal: Callable[[int], DataFrame], compression: float
     ) -> tuple[DataFrame, dict]:
-        """The stored rows with their addresses, and the first figures of the ledger."""
+        """Store what ``deal`` gives for a number of files: the rows with their addresses, and figures of the ledger."""
         n_files = layout.files_needed(self.target_file_bytes * compression)
-        counted, totals = observed(layout.deal(contents, n_files), rows_read=F.size("records"))
+        counted, totals = observed(deal(n_files), rows_read=F.size("records"))
         stored = revision.write("contents", counted, **SMALL_ROW_GROUPS)
         sizes = {"data_files": n_files, "bytes_read": layout.n_bytes, "bytes_stored": revision.bytes_of("contents")}
         return with_addresses(stored), {"files_listed": layout.n_exports, **sizes, **totals.get}
@@ -314,19 +356,29 @@ def _last_worth_keeping(ledgers: dict[int, Ledger]) -> int:
 
 
 def _readdressed(files: DataFrame, has_moved: Column, stored: DataFrame, number: int) -> DataFrame:
-    """The manifest, in which the files that have moved point to their ``stored`` pieces in revision ``number``."""
-    addresses = stored.groupBy(*FILE).agg(F.sort_array(F.collect_list(F.struct(*PIECE_FIELDS))).alias("moved"))
-    pieces = F.when(has_moved, F.coalesce("moved", F.array())).otherwise(F.col("pieces"))
+    """The manifest, in which the files that have moved point to their ``stored`` pieces in revision ``number``.
+
+    Files meet their new addresses in the shuffle that clusters them for storage; a join would need one of its own.
+    """
+    addresses = stored.select(*FILE, "section", F.struct(*PIECE_FIELDS).alias("address"))
+    both = files.unionByName(addresses, allowMissingColumns=True).withColumn("instance_bucket", instance_bucket())
+    cluster = _CLUSTER
+    if (is_large := large_groups(files, SECTION)) is not None:
+        both, cluster = both.withColumn("salt", F.when(is_large, F.hash("file_name"))), [*_CLUSTER, "salt"]
+    moved = F.sort_array(F.collect_list("address").over(Window.partitionBy(*cluster, *FILE)))
+    matched = both.repartition(*cluster).withColumn("moved", moved).where("address IS NULL").drop("address", "salt")
+
+    pieces = F.when(has_moved, F.col("moved")).otherwise(F.col("pieces"))
     stored_in = F.when(has_moved, number).otherwise(F.col("stored_in"))
     # A file that lost a piece drops out here, and the ledger then refuses the run.
-    complete = files.join(addresses, FILE, "left").where(F.size(pieces) == F.size("pieces"))
+    complete = matched.where(F.size(pieces) == F.size("pieces"))
     return complete.withColumns({"pieces": pieces, "stored_in": stored_in, "rows_set_aside": F.lit(0)}).drop("moved")
 
 
 def _write_files(revision: Revision, manifest: DataFrame) -> dict[str, int]:
     is_new, reason = F.col("stored_in") == revision.number, F.col("reason")
     counted, totals = observed(
-        _by_instance(manifest, "file_name"),
+        manifest,
         files_stored=is_new & reason.isNull(),
         files_set_aside=is_new & (reason != DELETED),
         files_deleted=is_new & (reason == DELETED),
@@ -341,7 +393,7 @@ def _write_files(revision: Revision, manifest: DataFrame) -> dict[str, int]:
 
 def _write_sections(revision: Revision, sections: DataFrame) -> dict[str, int]:
     in_sections = {"files_in_sections": F.col("n_files"), "rows_in_sections": F.col("n_rows")}
-    counted, totals = observed(_by_instance(sections), **in_sections)
+    counted, totals = observed(sections, **in_sections)
     revision.write("sections", counted)
     return totals.get
 

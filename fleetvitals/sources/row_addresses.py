@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -48,6 +49,20 @@ def fetch_columns(
     Later filters on the other columns are applied before any file is opened. A missing file or row, or a page with
     a wrong checksum, fails the task. With ``null_if_unreadable`` only the rows that depend on it get nulls instead.
     """
+    # Adaptive execution would size tasks by the addresses, which say nothing about the bytes behind them.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = ((F.crc32(path) + row_number % tasks_per_file) % n_tasks).cast("int")
+    in_file_order = rows.repartitionById(n_tasks, task).sortWithinPartitions(path, row_number)
+    return fetch_in_place(in_file_order, folder, path, row_number, columns, null_if_unreadable)
+
+
+def fetch_in_place(
+    rows: DataFrame, folder: str, path: Column, row_number: Column, columns: str, null_if_unreadable: bool = False
+) -> DataFrame:
+    """``fetch_columns`` without its shuffle, for rows that each task already has in the order of their addresses.
+
+    Rows whose path and number are both null may stand anywhere, and get nulls.
+    """
     file_system, base = open_folder(rows.sparkSession, folder)
     schema = StructType.fromDDL(columns)
     row_type = to_arrow_type(schema)
@@ -56,11 +71,7 @@ def fetch_columns(
     def fetch(addresses: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return _rows_at(addresses, fs.SubTreeFileSystem(base, file_system), row_type, null_if_unreadable)
 
-    # Adaptive execution would size tasks by the addresses, which say nothing about the bytes behind them.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = ((F.crc32(path) + row_number % tasks_per_file) % n_tasks).cast("int")
-    in_file_order = rows.repartitionById(n_tasks, task).sortWithinPartitions(path, row_number)
-    return compute_once(in_file_order, _fetched=fetch(path, row_number)).select(*rows.columns, "_fetched.*")
+    return compute_once(rows, _fetched=fetch(path, row_number)).select(*rows.columns, "_fetched.*")
 
 
 def _rows_at(
@@ -82,7 +93,10 @@ def _rows_at(
         except forgiven:
             yield pa.nulls(len(numbers), row_type)
 
-    def from_file(path: str, numbers: np.ndarray) -> Iterator[pa.Array]:
+    def from_file(path: str | None, numbers: np.ndarray) -> Iterator[pa.Array]:
+        if path is None:
+            yield pa.nulls(len(numbers), row_type)
+            return
         try:
             _, group_starts = opened(path)
         except forgiven:
@@ -95,8 +109,12 @@ def _rows_at(
 
     forgiven = (OSError, IndexError, pa.ArrowInvalid) if null_if_unreadable else ()
     for paths, row_numbers in addresses:
-        for in_file in _runs(paths.dictionary_encode().indices.to_numpy()):
-            yield from from_file(paths[in_file.start].as_py(), row_numbers[in_file].to_numpy())
+        # Rows without an address join the run before them, so that they do not cut it into many small batches.
+        is_absent = row_numbers.is_null().to_numpy(zero_copy_only=False)
+        numbers = np.ma.array(pc.fill_null_forward(row_numbers).fill_null(0).to_numpy(), mask=is_absent)
+        files = pc.fill_null_forward(paths)
+        for in_file in _runs(files.dictionary_encode(null_encoding="encode").indices.to_numpy()):
+            yield from from_file(files[in_file.start].as_py(), numbers[in_file])
 
 
 def _runs(values: np.ndarray) -> Iterator[slice]:
