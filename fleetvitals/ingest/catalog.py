@@ -1,5 +1,7 @@
 """Column types of merged sections, inferred from every value, and the report text that follows from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,28 @@ from fleetvitals.operators.slicing import large_groups
 from fleetvitals.sources.storage import stage
 
 
-def describe_sections(manifest: DataFrame, most_files: int | None = None) -> DataFrame:
+def describe_sections(
+    manifest: DataFrame, most_files: int | None = None, cluster: Sequence[str] = SECTION
+) -> DataFrame:
     """Each section's ``dataset_name``, counts and ``catalog``: name, type and value count of its columns, in order.
 
     The files' own column profiles add up to this, so no record is read. Most sections have a few files, which meet
     in one task before they are taken apart into columns. Only large sections are added up across tasks. A low bound
-    on the files of any one section, ``most_files``, spares the search for those.
+    on the files of any one section, ``most_files``, spares the search for those. The others come out partitioned by
+    ``cluster``, columns that do not vary within a section.
     """
     is_large = large_groups(manifest, SECTION, most_files)
     if is_large is None:
-        return _added_up(manifest.repartition(*SECTION))
-    return _added_up(manifest.where(~is_large).repartition(*SECTION)).union(_added_up(manifest.where(is_large)))
+        return _added_up(manifest.repartition(*cluster), cluster)
+    small = manifest.where(~is_large).repartition(*cluster)
+    return _added_up(small, cluster).union(_added_up(manifest.where(is_large), cluster))
 
 
-def _added_up(manifest: DataFrame) -> DataFrame:
+def _added_up(manifest: DataFrame, cluster: Sequence[str] = SECTION) -> DataFrame:
     first_column = F.col("place") == 0
-    # Both aggregations sort. Names of instances tend to begin alike, so a hash in front spares comparisons of text.
-    section = ["section_hash", *SECTION]
+    # Both aggregations sort, so the cluster's own columns lead. Names of instances tend to begin alike, so a hash in
+    # front of them spares comparisons of text.
+    section = [*(name for name in cluster if name not in SECTION), "section_hash", *SECTION]
     per_column = (
         readable(manifest)
         .withColumn("section_hash", F.xxhash64(*SECTION))

@@ -5,7 +5,7 @@ out on the manifest, which has one narrow row per file. That placement goes to t
 No step moves raw bytes, or sorts or gathers a section's rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from fleetvitals.functions.column_types import column_profiles, merged_profiles
 from fleetvitals.ingest.exports import FILE, SECTION, data_records, read_exports, readable
 from fleetvitals.operators.lookups import lookup
 from fleetvitals.operators.ordering import running_totals, running_totals_by_text
-from fleetvitals.operators.slicing import fits_one_task
+from fleetvitals.operators.slicing import large_groups
 
 DELETED = "deleted"
 
@@ -95,15 +95,18 @@ def in_sheet_order(sections: DataFrame) -> DataFrame:
     return running_totals_by_text(sections, ["instance_name"], "first_file", section_pos=F.lit(1))
 
 
-def place_files(manifest: DataFrame, most_files: int | None = None) -> DataFrame:
+def place_files(manifest: DataFrame, most_files: int | None = None, cluster: Sequence[str] = SECTION) -> DataFrame:
     """The manifest with ``rows_before``: how many rows of its section precede each file.
 
-    A low bound on the files of any one section, ``most_files``, spares the search for large sections.
+    A low bound on the files of any one section, ``most_files``, spares the search for large sections. All others come
+    out partitioned and ordered by ``cluster``, columns that do not vary within a section.
     """
-    if fits_one_task(most_files):
-        placed = running_totals(manifest, SECTION, ["file_name"], None, {"rows_so_far": F.col("n_rows")})
-    else:
-        placed = running_totals_by_text(manifest, SECTION, "file_name", rows_so_far=F.col("n_rows"))
+    keys, amounts = list(dict.fromkeys([*cluster, *SECTION])), {"rows_so_far": F.col("n_rows")}
+    is_large = large_groups(manifest, SECTION, most_files)
+    small = manifest if is_large is None else manifest.where(~is_large)
+    placed = running_totals(small.repartition(*cluster), keys, ["file_name"], None, amounts)
+    if is_large is not None:
+        placed = placed.union(running_totals_by_text(manifest.where(is_large), keys, "file_name", **amounts))
     return placed.select(*manifest.columns, (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before"))
 
 

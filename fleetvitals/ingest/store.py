@@ -8,7 +8,8 @@ All datasets share three Parquet tables, because a folder per instance would mea
     sections/  each section's counts, column order and column types
 
 A read picks its exports from the manifest and fetches their records by address. It therefore opens only the data
-files that it needs, and shuffles no record. The last two tables are clustered by a bucket of the instance.
+files that it needs, and shuffles no record. The last two tables are clustered by a bucket of the instance: however
+large a revision is, a bucket lies in one of its files per section at most, unless a section needs several tasks.
 
 A consolidation replaces all datasets. A refresh or sync stores the changed files, and describes their instances anew.
 A compaction gathers what is current into one revision again: all of it, or only what refreshes and syncs have stored.
@@ -199,11 +200,11 @@ class DatasetStore:
             manifest = manifest_of(stored, layout.has_pieces).withColumn("stored_in", F.lit(revision.number))
             if kept_files is not None:
                 manifest = manifest.unionByName(kept_files.drop("rows_before"), allowMissingColumns=True)
-            manifest = spread(manifest, *SECTION)
+            manifest = spread(manifest.withColumn("instance_bucket", instance_bucket()), *_CLUSTER)
             most_files = layout.most_in_a_cell if kept_files is None else None
-            sections = describe_sections(manifest, most_files).withColumn("changed_in", F.lit(revision.number))
-            placed = partial(place_files, manifest, most_files)
-            self._finish(revision, job, counts, lambda: _by_instance(placed(), "file_name"), _by_instance(sections))
+            sections = describe_sections(manifest, most_files, _CLUSTER)
+            placed = partial(place_files, manifest, most_files, _CLUSTER)
+            self._finish(revision, job, counts, placed, sections.withColumn("changed_in", F.lit(revision.number)))
 
     def compact(self) -> bool:
         """Rewrite all datasets as one revision with files of the target size, and tell whether that was needed.
@@ -398,9 +399,9 @@ def _write_sections(revision: Revision, sections: DataFrame) -> dict[str, int]:
     return totals.get
 
 
-def _by_instance(rows: DataFrame, *then_by: str) -> DataFrame:
+def _by_instance(rows: DataFrame) -> DataFrame:
     clustered = rows.withColumn("instance_bucket", instance_bucket()).hint("rebalance", "instance_bucket")
-    return clustered.sortWithinPartitions("instance_bucket", "section", "instance_name", *then_by)
+    return clustered.sortWithinPartitions("instance_bucket", "section", "instance_name")
 
 
 def _n_values() -> Column:

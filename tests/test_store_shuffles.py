@@ -3,14 +3,16 @@
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetvitals.ingest.consolidate import consolidate, refresh
+from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
 from fleetvitals.ingest.ledger import UnbalancedRun
 from fleetvitals.ingest.store import DatasetStore
+from fleetvitals.ingest.sync import sync_tree
 from tests.comparison import assert_rows, plan_nodes, recorded_plans
-from tests.tables import NOON, after
+from tests.tables import NOON, after, write_tree
 from tests.test_consolidation import CHANGES, FILES, REFRESHED_GRID
 from tests.test_store_layout import TARGET, export
 
@@ -59,3 +61,35 @@ def test_a_compaction_of_a_folder_without_datasets_fails_and_writes_nothing(spar
     with pytest.raises(FileNotFoundError, match="no complete output"):
         DatasetStore(spark, str(tmp_path)).compact()
     assert not list(tmp_path.iterdir())
+
+
+def test_a_sync_stores_files_and_sections_from_the_tasks_that_work_them_out(spark, tmp_path):
+    root = write_tree(tmp_path / "tree", FILES)
+    with recorded_plans() as plans:
+        store = consolidate_tree(spark, root, str(tmp_path / "out"))
+        write_tree(tmp_path / "tree", {"A/0-Waits.csv": b"a\nNULL"})
+        sync = sync_tree(store, root)
+    assert shuffles_with(plans, "rows_before") == shuffles_with(plans, "catalog") == 0
+    placed = sync.account().where("instance_name = 'A' AND section = 'Waits'").select("first_row_pos")
+    assert_rows(placed, [(1,), (2,), (None,), (None,), (4,)])
+
+
+def test_the_manifest_stays_clustered_and_a_hot_instance_is_shared_by_tasks(make, tmp_path, as_if_large):
+    paths = [f"I{instance}/S{section}.csv" for instance in range(800) for section in range(2)]
+    paths += [f"FARM/{server}-S{section}.csv" for server in range(20) for section in range(20)]
+    consolidate(make.files(dict.fromkeys(paths, b"a\n1")), str(tmp_path))
+    for table in ("files", "sections"):
+        parts = [pq.ParquetFile(file).read().to_pydict() for file in (tmp_path / table).rglob("*.parquet")]
+        assert all(part["instance_bucket"] == sorted(part["instance_bucket"]) for part in parts)
+        clusters = [key for part in parts for key in set(zip(part["instance_bucket"], part["section"], strict=True))]
+        assert len(clusters) == len(set(clusters))
+        assert sum("FARM" in part["instance_name"] for part in parts) > 4
+
+
+def test_files_are_placed_in_large_and_small_sections_despite_odd_rows(make, tmp_path, everything_is_hot):
+    large = [(number, "FARM", f"{number:02}-S.csv", NOON, b"a\n1") for number in range(30)]
+    twice = [(1, "A", "S.csv", None, b"a\n1\nNULL")] * 2
+    store = consolidate(make.table("export_files", large + twice + NAMELESS), str(tmp_path))
+    places = [(f"{number:02}-S.csv", number) for number in range(30)]
+    assert_rows(store.files().select("file_name", "rows_before"), [*places, ("S.csv", 0), ("S.csv", 2)])
+    assert_rows(store.of_instance("FARM").sections().select("n_files", "n_rows"), [(30, 30)])
