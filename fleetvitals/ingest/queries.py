@@ -7,7 +7,6 @@ from fleetvitals.ingest import catalog, exports, integrity, lineage, quality, ty
 from fleetvitals.ingest.consolidate import consolidate, refresh, touched_instances
 from fleetvitals.ingest.merge import in_sheet_order, parse_exports, place_files, section_layouts
 from fleetvitals.ingest.store import DatasetStore
-from fleetvitals.operators.lookups import lookup
 from fleetvitals.plans.shipped import ROW_CAP
 from fleetvitals.plans.specs import load_specs, sheets_used
 from fleetvitals.sources.storage import scratch_folder, stage, write_table
@@ -77,7 +76,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "export_changes")
     refresh(store, changes)
     touched = touched_instances(changes).withColumn("touched", F.lit(True))
-    return lookup(store.grid(), touched, ["instance_name"], "left").fillna({"touched": False})
+    return store.grid(touched).fillna({"touched": False})
 
 
 def compact_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,26 +145,30 @@ class DatasetStore:
         Exports that lie wholly past a limit are not read. ``of_section`` names expressions over ``sections()`` to put
         beside each row, which spares a join.
         """
-        files, sections, limit = self.files(), self.sections(), F.lit(None).cast("long")
-        if limits is not None:
-            files, sections = (table.where(F.col("section").isin(list(limits))) for table in (files, sections))
-            limit = F.get(literal_array(limits.values(), "bigint"), index_of(string_array(limits), F.col("section")))
-        return merged_rows(self._fetch(place_pieces(files, sections, limit, of_section), _RECORDS), *of_section)
+        return self._rows(self.sections(), limits, of_section)
 
     def displayed_rows(self, limits: Limits | None = None) -> DataFrame:
         """The ``rows`` with ``texts``: every cell as a report shows it, given its column's type."""
         rows = self.rows(limits, types=F.col("catalog.col_type"))
         return rows.select(*SECTION, "row_pos", F.zip_with("cells", "types", display).alias("texts"))
 
-    def grid(self) -> DataFrame:
-        """All sections as sheets: the column names at ``row_pos`` 0, then the data rows."""
-        header_rows = self.sections().select(
+    def grid(self, per_instance: DataFrame | None = None) -> DataFrame:
+        """All sections as sheets: the column names at ``row_pos`` 0, then the data rows.
+
+        ``per_instance`` is left-joined on ``instance_name`` before the records are fetched, so that none is shuffled.
+        """
+        sections, beside = self.sections(), {}
+        if per_instance is not None:
+            sections = lookup(sections, per_instance, ["instance_name"], "left")
+            beside = {name: F.col(name) for name in per_instance.columns if name != "instance_name"}
+        header_rows = sections.select(
             *SECTION,
             F.lit(0).cast("long").alias("row_pos"),
             F.lit(None).cast("string").alias("file_name"),
             F.col("catalog.col_name").alias("cells"),
+            *beside,
         )
-        return header_rows.unionByName(self.rows().drop("record_no"))
+        return header_rows.unionByName(self._rows(sections, None, beside).drop("record_no"))
 
     def contents(self) -> DataFrame:
         """The table of contents: each dataset's sections in the order of their first file. It reads no record."""
@@ -266,12 +270,20 @@ class DatasetStore:
 
     def _current(self, table: str, refreshed: DataFrame | None = None) -> DataFrame:
         revisions = self._output.revisions()
-        rows = self._scan(table, revisions)
+        # Nothing supersedes the newest revision, so it passes by the join.
+        rows = self._scan(table, revisions[-1:])
         if len(revisions) > 1:
             refreshed = self._refreshed(revisions) if refreshed is None else refreshed
-            rows = without_superseded(rows, refreshed, ["instance_name"])
+            rows = rows.unionByName(without_superseded(self._scan(table, revisions[:-1]), refreshed, ["instance_name"]))
         return lookup(rows, self._selection.instances, ["instance_name"], "left_semi") if self._selection else rows
 
+    def _rows(self, sections: DataFrame, limits: Limits | None, of_section: Mapping[str, Column]) -> DataFrame:
+        files, limit = self.files(), F.lit(None).cast("long")
+        if limits is not None:
+            files, sections = (table.where(F.col("section").isin(list(limits))) for table in (files, sections))
+            limit = F.get(literal_array(limits.values(), "bigint"), index_of(string_array(limits), F.col("section")))
+        return merged_rows(self._fetch(place_pieces(files, sections, limit, of_section), _RECORDS), *of_section)
+
     def _address(self) -> tuple[str, Column, Column]:
         path = F.concat(F.lit("revision="), F.col("stored_in").cast("string"), F.lit("/"), "data_file")
         return f"{self.folder}/contents", path, F.col("data_row")

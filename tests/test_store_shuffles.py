@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetvitals.ingest.consolidate import consolidate, consolidate_tree, refresh
 from fleetvitals.ingest.ledger import UnbalancedRun
+from fleetvitals.ingest.queries import refresh_datasets
 from fleetvitals.ingest.store import DatasetStore
 from fleetvitals.ingest.sync import sync_tree
-from tests.comparison import assert_rows, plan_nodes, recorded_plans
+from tests.comparison import assert_rows, plan_nodes, plan_of, recorded_plans
 from tests.tables import NOON, after, write_tree
 from tests.test_consolidation import CHANGES, FILES, REFRESHED_GRID
 from tests.test_store_layout import TARGET, export
@@ -93,3 +94,21 @@ def test_files_are_placed_in_large_and_small_sections_despite_odd_rows(make, tmp
     places = [(f"{number:02}-S.csv", number) for number in range(30)]
     assert_rows(store.files().select("file_name", "rows_before"), [*places, ("S.csv", 0), ("S.csv", 2)])
     assert_rows(store.of_instance("FARM").sections().select("n_files", "n_rows"), [(30, 30)])
+
+
+def test_touched_instances_are_marked_without_shuffling_a_record(ask, as_if_large):
+    files = [(number, name, "S.csv", NOON, b"a,b\n1,NULL") for number, name in enumerate("ABC")]
+    notices = [(1, "A", "S.csv", after(hours=1), b"c\n2"), (2, "C", "S.csv", after(hours=-1), None)]
+    grid = ask(refresh_datasets, export_files=files, export_changes=notices * 2 + NAMELESS)
+    assert shuffles_with([plan_of(grid)], "cells") == shuffles_with([plan_of(grid)], "records") == 0
+    assert_rows(
+        grid,
+        [
+            ("A", "S", 0, None, ["c"], True),
+            ("A", "S", 1, "S.csv", ["2"], True),
+            ("B", "S", 0, None, ["a", "b"], False),
+            ("B", "S", 1, "S.csv", ["1", None], False),
+            ("C", "S", 0, None, ["a", "b"], True),
+            ("C", "S", 1, "S.csv", ["1", None], True),
+        ],
+    )
